@@ -9,7 +9,7 @@ from zenithal.operators.joins import spread
 from zenithal.plans.boundaries import boundary_table, ring_points
 from zenithal.plans.cultures import edge_table, rejected_cultures
 from zenithal.plans.exports import export_lines, exported_stars, rejected_exports
-from zenithal.plans.layers import stack_layers
+from zenithal.plans.layers import stack
 from zenithal.plans.stars import EPOCH_YEAR, clean_stars, keep_positioned
 from zenithal.sources import schemas
 from zenithal.sources.readers import SourceError, read_source
@@ -63,7 +63,7 @@ class Catalog:
             )
             for name, rows in self.tables().items()
         }
-        return stack_layers(summaries).withColumnRenamed("layer", "table_name")
+        return stack(summaries, "table_name")
 
 
 def build_catalog(

@@ -1,5 +1,7 @@
 """Writing chart layers for GIS tools: Parquet with a `wkb` geometry and a `crs` label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from zenithal.functions.formulas import choose
@@ -28,20 +30,22 @@ def observe_sky(
     catalog_path: str,
     ephemeris_path: str,
     output_path: str,
-    layer_names: tuple[str, ...] = ALL_LAYERS,
+    layer_names: Sequence[str] = ALL_LAYERS,
     ordered: bool = False,
     strict: bool = False,
+    strict_shapes: bool = False,
 ) -> dict[str, DataFrame]:
     """Draw the stored catalogue for every observation, and return the layers as read back.
 
     Each of `layer_names` replaces `<output_path>/<name>` and leaves the other layers. Invalid
-    observations are quarantined and too-short shapes dropped; `strict` fails on either instead.
+    observations are quarantined, unless `strict` makes them fail the job. Lines and rings with too
+    few points are dropped, unless `strict_shapes` does the same.
     """
     catalog = load_catalog(observations.sparkSession, catalog_path, ephemeris_path)
     quarantine_path = f"{output_path}/quarantine/observations"
     checked = check_and_quarantine(observations, catalog.ephemeris, quarantine_path, strict)
     chart_frames = frames.staged_frames(frames.accepted(checked), "obs_id", "culture_id")
-    drawn = {name: draw_layer(name, catalog, chart_frames, strict) for name in layer_names}
+    drawn = {name: draw_layer(name, catalog, chart_frames, strict_shapes) for name in layer_names}
     return write_layers(number_features(drawn) if ordered else drawn, output_path)
 
 

@@ -54,6 +54,38 @@ def fan_out(rows: DataFrame, row_key: str, cases: DataFrame, case_key: str) -> D
     return rows.repartition(lanes, *tile).join(cases.hint("merge"), tile).drop(*tile)
 
 
+def salted_join(
+    rows: DataFrame,
+    row_key: str,
+    table: DataFrame,
+    keys: list[str],
+    hot_keys: DataFrame,
+    how: str = "inner",
+    condition: str | None = None,
+) -> DataFrame:
+    """Join `rows` (inner or left) to `table`, splitting each of the `hot_keys` into `n_lanes`.
+
+    A hot key's rows are dealt into its lanes by `row_key`, and its part of the table is repeated
+    in each lane. `hot_keys` is broadcast, so the caller must bound its size.
+    """
+    hot, lanes, salted = F.broadcast(hot_keys), "coalesce(n_lanes, 1)", [*keys, "_lane"]
+    dealt = derive(rows.join(hot, keys, "left"), _lane=_one_of(lanes, row_key)).drop("n_lanes")
+    repeated = derive(table.join(hot, keys, "left"), _lane=_each_of(lanes)).drop("n_lanes")
+    dealt = dealt.repartition(task_count(rows.sparkSession), *salted)
+    return _join(dealt, repeated.hint("merge"), salted, how, condition).drop("_lane")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: str | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(table, keys, how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    terms = [*(f"{key} = {their}" for key, their in theirs.items()), f"({condition})"]
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how)
+    return joined.drop(*theirs.values())
+
+
 class Lookup:
     """A staged and measured table that other rows are joined to by key, evenly despite hot keys.
 
@@ -66,29 +98,19 @@ class Lookup:
         self.weight = weight
         self.size = self.table.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
 
-    def join(self, rows: DataFrame, row_key: str, how: str = "inner") -> DataFrame:
-        """Join `rows` (inner or left) to the table. `row_key` tells rows of one key apart.
+    def join(
+        self, rows: DataFrame, row_key: str, how: str = "inner", condition: str | None = None
+    ) -> DataFrame:
+        """Join `rows` (inner or any left kind) to the table. `row_key` tells them apart.
 
         A table within the broadcast limit is sent to the rows. Otherwise every key that makes
-        more than one task's share of the output is salted: its rows are dealt into lanes, and its
-        part of the table is repeated in each lane.
+        more than its share of the output is salted.
         """
         spark = rows.sparkSession
         if self.size <= broadcast_limit(spark):
-            return rows.join(F.broadcast(self.table), self.keys, how)
-
-        tasks = task_count(spark)
-        hot = F.broadcast(self._hot_keys(rows, shares=4 * tasks))
-        lanes = "coalesce(_lanes, 1)"
-        dealt = derive(rows.join(hot, self.keys, "left"), _lane=_one_of(lanes, row_key))
-        repeated = derive(self.table.join(hot, self.keys, "left"), _lane=_each_of(lanes))
-        salted = [*self.keys, "_lane"]
-        return (
-            dealt.drop("_lanes")
-            .repartition(tasks, *salted)
-            .join(repeated.drop("_lanes").hint("merge"), salted, how)
-            .drop("_lane")
-        )
+            return _join(rows, F.broadcast(self.table), self.keys, how, condition)
+        hot_keys = self._hot_keys(rows, shares=4 * task_count(spark))
+        return salted_join(rows, row_key, self.table, self.keys, hot_keys, how, condition)
 
     def _hot_keys(self, rows: DataFrame, shares: int) -> DataFrame:
         """The keys with more than one share of the output, so fewer than `shares` of them."""
@@ -97,7 +119,7 @@ class Lookup:
         work = stage(derive(n_rows.join(weights, self.keys), work="double(n_rows) * weight"))
         share = max(1.0, (work.agg(F.sum("work")).first()[0] or 0) / shares)
         hot = work.where(f"work > {share}")
-        return choose(hot, *self.keys, _lanes=f"least(n_rows, ceil(work / {share}))")
+        return choose(hot, *self.keys, n_lanes=f"least(n_rows, ceil(work / {share}))")
 
 
 def _one_of(count: int | str, key: str) -> str:

@@ -42,7 +42,16 @@ def closed_rings(points: DataFrame) -> DataFrame:
     counted = over_groups(points, RING, "src_pos", place=running_sum("1"), n_points=group_sum("1"))
     orders = "IF(place = 1, array(0, int(n_points)), array(int(place - 1)))"
     closed = derive(counted, vertex_order=f"explode({orders})")
-    return derive(closed, is_closing="vertex_order = n_points").drop("place", "n_points")
+    marked = derive(closed, is_closing="vertex_order = n_points", n_vertices="n_points + 1")
+    return marked.drop("place", "n_points")
+
+
+def reopen_rings(vertices: DataFrame) -> DataFrame:
+    """The points behind closed rings, such as the stored ones: all but the closing vertices."""
+    closing = vertices.groupBy(*RING).agg(F.max("vertex_order").alias("vertex_order"))
+    points = vertices.join(closing, closing.columns, "left_anti")
+    position = "id" if "id" in vertices.columns else "src_pos"
+    return choose(points, *RING, "dec_degrees", "ra_hours", src_pos=position)
 
 
 def ring_heads(points: DataFrame) -> DataFrame:
@@ -74,7 +83,7 @@ def boundary_table(raw: DataFrame, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     return with_epoch(numbered, epoch_year)
 
 
-def ring_sides(raw: DataFrame) -> DataFrame:
+def ring_sides(points: DataFrame) -> DataFrame:
     """One row per side of every ring, the shorter great-circle arc from a vertex to the next.
 
     A side runs from `ra_hours`, `dec_degrees` and the unit vector `at` to the same columns under
@@ -84,7 +93,7 @@ def ring_sides(raw: DataFrame) -> DataFrame:
     vertex_columns = ["ra_hours", "dec_degrees", *axes("at")]
     vertex = record(*vertex_columns)
     linked = over_groups(
-        derive(ring_points(raw), **CATALOG_DIRECTION),
+        derive(points, **CATALOG_DIRECTION),
         RING,
         "src_pos",
         ring_id=first("src_pos"),

@@ -4,6 +4,8 @@ Nothing is clipped here: whatever is below the horizon lies beyond radius 1. In
 `key` names the column that identifies a chart frame.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
 # GIS tools want a planar coordinate system. This is only a label: chart units are not metres.
 CHART_CRS = "EPSG:3857"
 
-LAYER_ATTRIBUTES = {STARS: ["hip", "magnitude"], EDGES: LABELS, BOUNDARIES: LABELS}
-
 SIGHT = Vector.named("sight")
 
 
@@ -120,27 +120,28 @@ def unnest_points(shapes: DataFrame, points: str, position: str) -> DataFrame:
     return rows.selectExpr("* EXCEPT (p)", "p.*")
 
 
-def encode_features(layer: str, features: DataFrame, crs: str = CHART_CRS) -> DataFrame:
-    """Replace the coordinates of a layer's features with `crs` and `wkb`."""
+def encode_features(
+    layer: str, features: DataFrame, crs: str = CHART_CRS, keep_coordinates: bool = False
+) -> DataFrame:
+    """Give a layer's features `crs` and `wkb`, in place of their plain coordinates or beside."""
     geometry, columns = {
         STARS: (wkb.point_wkb, ["x", "y"]),
         EDGES: (wkb.multi_line_wkb, ["lines"]),
         BOUNDARIES: (wkb.polygon_wkb, ["ring"]),
     }[layer]
-    return features.withColumns({"crs": F.lit(crs), "wkb": geometry(*columns)}).drop(*columns)
+    encoded = features.withColumns({"crs": F.lit(crs), "wkb": geometry(*columns)})
+    return encoded if keep_coordinates else encoded.drop(*columns)
 
 
-def stack_layers(layers: dict[str, DataFrame]) -> DataFrame:
-    """The layers as one table with a `layer` column; a column that one lacks is null there."""
-    stacked, *others = [rows.selectExpr(f"'{name}' AS layer", "*") for name, rows in layers.items()]
-    for rows in others:
-        stacked = stacked.unionByName(rows, allowMissingColumns=True)
-    return stacked
+def stack(tables: dict[str, DataFrame], label: str = "layer") -> DataFrame:
+    """Named tables as one, with the name in `label`; a column that one lacks is null there."""
+    named = (rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def summarise_layers(layers: dict[str, DataFrame], *keys: str) -> DataFrame:
     """Per `keys` and layer, what the encoded features hold: counts, size and extent."""
-    measured = stack_layers(layers).withColumn("held", wkb.measure_wkb("wkb"))
+    measured = stack(layers).withColumn("held", wkb.measure_wkb("wkb"))
     return measured.groupBy(*keys, "layer", "crs").agg(
         F.count("*").alias("n_features"),
         F.sum("held.n_points").alias("n_points"),

@@ -61,13 +61,17 @@ class Sky:
         """The vertices of all cultures' figures."""
         return cultures.figure_vertices(spread(self.sky_cultures, "culture_id"))
 
+    def ring_points(self) -> DataFrame:
+        """The usable boundary points."""
+        return boundaries.ring_points(self.boundary_points)
+
     def ring_vertices(self) -> DataFrame:
         """The vertices of all closed rings."""
-        return boundaries.closed_rings(boundaries.ring_points(self.boundary_points))
+        return boundaries.closed_rings(self.ring_points())
 
     def full_ring_sides(self) -> DataFrame:
         """The sides of all full rings."""
-        return boundaries.keep_full(boundaries.ring_sides(self.boundary_points))
+        return boundaries.keep_full(boundaries.ring_sides(self.ring_points()))
 
     def catalog(self) -> Catalog:
         """A catalogue straight from the sources, without the cost of table-wide ids."""

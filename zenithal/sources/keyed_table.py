@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zenithal.functions.formulas import choose
+from zenithal.operators.joins import prefixed
 from zenithal.operators.ordering import latest
 from zenithal.sources.storage import child_names, is_complete, replace_table
 
@@ -40,14 +42,17 @@ class KeyedTable:
 
         A number that was committed before is skipped, so a repeated micro-batch does no harm.
         """
-        snapshot = self._last("snapshots") or 0
-        last = max(snapshot, self._last("changes") or 0)
-        number = last + 1 if number is None else number
-        if number > last:
+        free = self.next_commit()
+        number = free if number is None else number
+        if number >= free:
             self._write(changes, "changes", number)
-            if number - snapshot >= COMPACT_AFTER:
+            if number - (self._last("snapshots") or 0) >= COMPACT_AFTER:
                 self.compact()
 
+    def next_commit(self) -> int:
+        """The lowest commit number that is still free."""
+        return max(self._last("snapshots") or 0, self._last("changes") or 0) + 1
+
     def compact(self) -> None:
         """Fold the waiting changes into a new snapshot. Folders with lower numbers may then go."""
         number = self._last("changes") or 0
@@ -66,11 +71,11 @@ class KeyedTable:
         waiting = [n for n in waiting if is_complete(self.spark, self._folder("changes", n))]
         if waiting:
             changes = self._scan("changes", waiting)
-            keys = list(self.keys)
-            changed = changes.select(*keys).distinct()
-            rivals = stored.join(changed, keys, "left_semi").unionByName(changes)
-            winners = latest(rivals, keys, [*self.precedence, "commit_no"])
-            stored = stored.join(changed, keys, "left_anti").unionByName(winners)
+            changed = prefixed(changes.select(*self.keys).distinct(), "changed_")
+            is_changed = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in self.keys))
+            rivals = stored.join(changed, is_changed, "left_semi").unionByName(changes)
+            winners = latest(rivals, self.keys, [*self.precedence, "commit_no"])
+            stored = stored.join(changed, is_changed, "left_anti").unionByName(winners)
         return stored.select(*StructType.fromDDL(self.schema).names, "is_deleted")
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
