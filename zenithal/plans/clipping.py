@@ -1,15 +1,19 @@
 """Figures and boundaries cut at the horizon, for charts that show only the visible sky."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT
 from zenithal.functions.formulas import choose, derive, where_derived
 from zenithal.functions.hemisphere import visible_part
+from zenithal.functions.pinches import one_handed_walk
 from zenithal.functions.projection import above_horizon
+from zenithal.functions.vectors import Vector
 from zenithal.plans.boundaries import RING
 from zenithal.plans.cultures import LABELS
 from zenithal.plans.layers import ring_lookup
 from zenithal.plans.ring_index import RingIndex
+from zenithal.plans.rings import MIDDLE, triangle_area
 from zenithal.plans.shapes import polygons
 
 
@@ -61,16 +65,24 @@ def visible_regions(index: RingIndex, frames: DataFrame, key: str) -> DataFrame:
 
 
 def _clockwise_rings(index: RingIndex) -> DataFrame:
-    """The simple rings, reversed where needed so that all run the same way around their inside."""
-    simple = index.validity().where("status = 'simple'").select(*RING)
-    facts = index.rings.join(simple, RING).select(*RING, "signed_area")
+    """The simple rings, each walked so that it runs clockwise around all of its inside."""
+    simple = index.validity().where("status = 'simple'")
+    middles = index.sides.where("vertex_order = 0").select(*RING, *MIDDLE)
     orders = "explode(IF(vertex_order = 0, array(0, int(n_sides)), array(vertex_order)))"
     rings = polygons(choose(index.sides, *RING, *AT, vertex_order=orders), *AT)
+    rings = rings.join(simple, RING).join(middles, RING)
+
+    n_distinct = "size(array_distinct(transform(ring, v -> xxhash64(v))))"
+    is_pinched = f"{n_distinct} < n_vertices - 1 - n_empty_sides"
+    rings = rings.withColumn("walk", one_handed_walk(F.expr(f"IF({is_pinched}, ring, NULL)")))
+    rings = derive(rings, ring="coalesce(transform(walk, place -> ring[place]), ring)")
+    triangle = triangle_area(Vector.named("ring[n - 1].at"), Vector.named("v.at"))
+    triangles = f"transform(ring, (v, n) -> IF(n = 0, 0, {triangle}))"
     return choose(
-        rings.join(facts, RING),
+        derive(rings, area=f"aggregate({triangles}, 0D, (sum, part) -> sum + part)"),
         *RING,
-        is_over_half_sky="coalesce(abs(signed_area) > 2 * pi(), false)",
+        is_over_half_sky="coalesce(abs(area) > 2 * pi(), false)",
         # A ring without a middle has no inside.
-        ring="""CASE WHEN signed_area IS NULL THEN slice(ring, 1, 1)
-                     WHEN signed_area > 0 THEN reverse(ring) ELSE ring END""",
+        ring="""CASE WHEN area IS NULL THEN slice(ring, 1, 1)
+                     WHEN area > 0 THEN reverse(ring) ELSE ring END""",
     )

@@ -19,7 +19,7 @@ from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import cell_of, cubes, with_cells_near
 from zenithal.operators.joins import Lookup, fan_out, prefixed
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
-from zenithal.plans.rings import END, MIDDLE, NEXT, SIGNED_AREA, START
+from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
 from zenithal.plans.stars import directions
 from zenithal.workspace import stage
 
@@ -49,7 +49,7 @@ class RingIndex:
         ring = ["ring_id", *RING, "n_sides", "has_middle", *(c for axis in FRAME for c in axis)]
         self.rings = stage(
             self.sides.groupBy(*ring).agg(
-                F.expr(f"sum({SIGNED_AREA}) AS signed_area"),
+                F.expr(f"{AREA_SQ_DEGREES} AS area_sq_degrees"),
                 F.expr(f"count_if({START} = {END}) AS n_empty_sides"),
                 # A cap under a hemisphere that holds the vertices holds the whole ring.
                 F.expr(f"IF(min(from_z) > 0, max({(AT - MIDDLE).length()}), 2) + {SLACK} AS cap"),
@@ -117,7 +117,7 @@ class RingIndex:
         Each cap is filed in a grid of about its own size, and a point looks in every grid in use.
         Sizes are powers of two from SLACK up, so there are at most 33.
         """
-        rings = self.rings.where("has_middle").drop("n_sides", "signed_area", "n_empty_sides")
+        rings = self.rings.where("has_middle").drop("n_sides", "area_sq_degrees", "n_empty_sides")
         sized = derive(rings, grid="pow(2, ceil(log2(cap)))")
         filed = with_cells_near(sized, cubes(FRAME[2], "grid"), cubes(FRAME[2], "cap"))
         grids = ", ".join(double(grid) for (grid,) in sized.select("grid").distinct().collect())
@@ -204,9 +204,9 @@ def census(index: RingIndex, stars: DataFrame, cultures: DataFrame) -> DataFrame
     so_far = f"sum(n_stars) OVER (PARTITION BY {', '.join(RING)} ORDER BY magnitude_class)"
     totals = derive(classes, n_cumulative=so_far)
     return choose(
-        totals.join(index.rings.select(*RING, "signed_area"), RING),
+        totals.join(index.rings.select(*RING, "area_sq_degrees"), RING),
         *totals.columns,
-        stars_per_sq_degree="try_divide(n_cumulative, degrees(degrees(abs(signed_area))))",
+        stars_per_sq_degree="try_divide(n_cumulative, area_sq_degrees)",
     )
 
 

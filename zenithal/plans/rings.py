@@ -24,16 +24,25 @@ SIDE_DEGREES = AT.degrees_to(NEXT)
 START = record(ra="ra_hours", dec="dec_degrees")
 END = record(ra="next_ra_hours", dec="next_dec_degrees")
 
-# Steradians of the triangle from the middle along a side, positive if it turns anticlockwise as
-# seen from outside (Van Oosterom & Strackee 1983). Differences keep tiny rings accurate.
-SIGNED_AREA = f"""2 * atan2({MIDDLE.dot((AT - MIDDLE).cross(NEXT - MIDDLE))},
-                            1 + {MIDDLE.dot(AT)} + {AT.dot(NEXT)} + {NEXT.dot(MIDDLE)})"""
+
+def triangle_area(start: Vector, end: Vector) -> str:
+    """Steradians of the triangle from the middle along a side (Van Oosterom & Strackee 1983).
+
+    It is positive if the side runs anticlockwise, as seen from outside the sphere.
+    """
+    volume = MIDDLE.dot((start - MIDDLE).cross(end - MIDDLE))
+    return f"2 * atan2({volume}, 1 + {MIDDLE.dot(start)} + {start.dot(end)} + {end.dot(MIDDLE)})"
+
+
+# Aggregates a ring's sides. Lobes that cancel, as in a bow tie, give exactly zero.
+AREA_SQ_DEGREES = f"""degrees(degrees(abs(sum({triangle_area(AT, NEXT)})))) * int(
+    abs(sum({triangle_area(AT, NEXT)})) > {ROUNDING_NOISE} * sum({(AT - NEXT).length()}))"""
 
 
 def measure_rings(sides: DataFrame) -> DataFrame:
     """Each ring's area, perimeter and middle, in degrees. No middle means no area."""
     measured = sides.groupBy(*RING, *MIDDLE).agg(
-        F.expr(f"degrees(degrees(abs(sum({SIGNED_AREA})))) AS area_sq_degrees"),
+        F.expr(f"{AREA_SQ_DEGREES} AS area_sq_degrees"),
         F.expr(f"sum({SIDE_DEGREES}) AS perimeter_degrees"),
         F.expr(f"{MIDDLE.longitude()} AS middle_ra"),
         F.expr(f"{MIDDLE.latitude()} AS middle_dec"),
