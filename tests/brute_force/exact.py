@@ -706,3 +706,19 @@ def stream_user_sessions(m: Model):
             span = session[0].row.requested_at, session[-1].row.requested_at
             times = [c.utc for c in session if c.utc]
             yield user_id, *span, len(session), min(times, default=None), max(times, default=None)
+
+
+@expected
+def adaptive_atlas_pages(m: Model):
+    def pages(stars: list, depth: int):
+        def cell(star) -> tuple:
+            places = 2**depth * (star.values[5] % 24) / 24, 2**depth * (star.values[4] + 90) / 180
+            return tuple(min(max(math.floor(place), 0), 2**depth - 1) for place in places)
+
+        for page, members in grouped(stars, cell).items():
+            if len(members) > 200 and depth < 20:
+                yield from pages(members, depth + 1)
+            else:
+                yield depth, *page, len(members), members[0].hip
+
+    return pages(m.stars, 0)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.brute_force import exact, sphere
+from tests.brute_force import exact, sphere, wkb
 from tests.brute_force.model import Chart, Model, finite, grouped
 
 LAWS = {}
@@ -93,8 +93,9 @@ def request_darkness(m: Model, rows: list):
 @law
 def clip_boundaries_to_horizon(m: Model, rows: list):
     """Areas are compared with a sum over evenly spread directions, each weighted by map scale."""
-    steps = np.arange(200_000)
-    sky = sphere.direction(steps * 137.50776405, np.degrees(np.arcsin((steps + 0.5) / 1e5 - 1)))
+    steps = np.arange(2_000_000)
+    golden_angle = 180 * (3 - math.sqrt(5))
+    sky = sphere.direction(steps * golden_angle, np.degrees(np.arcsin((steps + 0.5) / 1e6 - 1)))
     simple = [row[:2] for row in exact.validate_boundary_rings(m) if row[-1] == "simple"]
     charts = grouped(m.requests, lambda c: c.row.culture_id)
     areas = {}
@@ -105,7 +106,7 @@ def clip_boundaries_to_horizon(m: Model, rows: list):
             areas[c.id, name] = ((1 + heights[heights > 0]) ** -2).sum() * 4 * math.pi / len(sky)
     assert sorted(row[:2] for row in rows) == sorted(areas)
     for row in rows:
-        assert abs(row.chart_area - areas[row[:2]]) <= 0.001 + 0.002 * areas[row[:2]], row
+        assert abs(row.chart_area - areas[row[:2]]) <= 0.001, row
 
 
 @law
@@ -215,3 +216,28 @@ def render_chart_sheets(m: Model, rows: list):
         figures = [[point for line in lines for point in line] for lines in c.figures.values()]
         assert row.n_stars == len(c.visible(m.stars))
         assert row.n_names == sum(any(math.hypot(*p[1:]) <= 1 for p in f) for f in figures)
+
+
+@law
+def encode_layer_geometry(m: Model, rows: list):
+    wanted = {}
+    for c in m.observations:
+        for star, x, y in c.place(m.stars):
+            wanted["stars", c.id, star.hip, None, None] = wkb.POINT, [x, y]
+        for labels, lines in c.figures.items():
+            points = [[point[1:] for point in line] for line in lines]
+            wanted["constellation_edges", c.id, None, *labels] = wkb.MULTI_LINE, points
+        for labels, ring in c.polygons.items():
+            wanted["constellation_boundaries", c.id, None, *labels] = wkb.POLYGON, [ring]
+    for row in rows:
+        kind, parts = wanted.pop((row.layer, row.obs_id, row.hip, row.iau_abbreviation, row.iau_name))
+        decoded_kind, decoded_parts = wkb.decode(bytes.fromhex(row.wkb_hex))
+        assert (decoded_kind, row.crs) == (kind, "EPSG:3857")
+        for decoded, part in zip(decoded_parts, parts, strict=True):
+            assert np.allclose(decoded, part, rtol=1e-9, atol=1e-9)
+    assert not wanted
+
+
+@law
+def write_layers(m: Model, rows: list):
+    encode_layer_geometry(m, rows)

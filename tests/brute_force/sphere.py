@@ -60,8 +60,10 @@ def contains(ring: np.ndarray, points: np.ndarray) -> np.ndarray:
     if (centre := middle(ring)) is not None:
         # The nudge gives the middle itself a definite arc to its opposite point.
         outside = unit(np.array([3e-7, 5e-7, 7e-7]) - centre)
+        normals = np.cross(points, outside)
         for start, end in pairwise(ring):
-            inside ^= arcs_cross(points, outside, start, end)
+            between = np.flatnonzero((normals @ start > 0) != (normals @ end > 0))
+            inside[between] ^= arcs_cross(points[between], outside, start, end)
     return inside
 
 

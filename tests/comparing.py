@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import Row, SparkSession
 
 from zenithal.queries import all_queries
@@ -26,6 +28,14 @@ def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
         return {name: pool.submit(rows_of, name) for name in names}
 
 
+def open_duckdb(data_dir: str):
+    """An in-process DuckDB connection with a view for each table in the folder."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    return connection
+
+
 def selected_names(request) -> list[str]:
     """The `name` parameters of the selected tests in the module that `request` belongs to."""
     tests = (item for item in request.session.items if item.module is request.module)
@@ -40,8 +50,8 @@ def assert_same_rows(actual: Sequence[Row], wanted: Iterable[Sequence], toleranc
         return
     names = actual[0].__fields__
     assert len(names) == len(wanted[0])
-    columns = zip(*actual, *wanted)
-    exact = [n for n, values in enumerate(columns) if not any(isinstance(v, float) for v in values)]
+    columns = enumerate(zip(*actual, *wanted))
+    exact = [n for n, values in columns if not any(isinstance(v, float | dict) for v in values)]
 
     def key(row: Sequence) -> str:
         return repr([row[n] for n in exact])
@@ -57,6 +67,8 @@ def assert_same_rows(actual: Sequence[Row], wanted: Iterable[Sequence], toleranc
 
 
 def _is_close(a, b, full_circle: float | None, tolerance: float) -> bool:
+    if isinstance(a, Row) and isinstance(b, dict):
+        return all(_is_close(a[field], b[field], None, tolerance) for field in b)
     if not isinstance(a, float) or not isinstance(b, float):
         return False
     if full_circle and abs(math.remainder(a - b, full_circle)) <= tolerance:

@@ -16,8 +16,10 @@ from zenithal.session import build_session
 from zenithal.sources.readers import DEFAULT_CULTURE_ID, read_source
 from zenithal.sources.schemas import CHART_REQUESTS, OBSERVATIONS
 from zenithal.streaming.requests import LayerStream
+from zenithal.workspace import temporary_staging
 
 
+@temporary_staging()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)

@@ -15,6 +15,7 @@ DAYS_PER_YEAR = "365.25D"
 DISTANT_PARALLAX_MAS = "1e-6"
 
 AT, MOTION, EARTH = Vector.named("at"), Vector.named("motion"), Vector.named("earth")
+SPEED, EARTH_AU = MOTION.length(), EARTH.length()
 
 # The unit vector `at` of a row with `ra_hours` and `dec_degrees`.
 CATALOG_DIRECTION = Vector.towards("ra_hours * 15", "dec_degrees").columns("at")
@@ -52,8 +53,9 @@ def line_of_sight(years: str, star: str = "") -> Vector:
     return moved - EARTH * f"{star}parallax"
 
 
-def greatest_drift(first_day: str, last_day: str, earth_au: str) -> str:
-    """A bound on how far `line_of_sight` strays from `at` between two days."""
-    days = f"greatest(abs({first_day} - epoch_day), abs({last_day} - epoch_day))"
+def greatest_drift(
+    days: str, earth_au: str = EARTH_AU, speed: str = SPEED, parallax: str = "parallax"
+) -> str:
+    """A bound on how far `line_of_sight` strays from `at` within that many days of the epoch."""
     years = f"({days} + {earth_au} / {LIGHT_AU_PER_DAY}) / {DAYS_PER_YEAR}"
-    return f"({MOTION.length()} * {years} + parallax * {earth_au})"
+    return f"({speed} * {years} + {parallax} * {earth_au})"

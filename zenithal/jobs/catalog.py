@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zenithal.concurrency import side_by_side
 from zenithal.operators.joins import spread
 from zenithal.plans.boundaries import boundary_table, ring_points
 from zenithal.plans.cultures import edge_table, rejected_cultures
@@ -15,7 +16,7 @@ from zenithal.sources import schemas
 from zenithal.sources.readers import SourceError, read_source
 from zenithal.sources.schemas import BOUNDARIES, CATALOG_SCHEMAS, EDGES, EPHEMERIS, STARS
 from zenithal.sources.storage import is_complete, replace_table
-from zenithal.workspace import stage
+from zenithal.workspace import stage, temporary_staging
 
 
 @dataclass(frozen=True)
@@ -78,44 +79,60 @@ def build_catalog(
     All sources are checked before the first write, so a bad delivery leaves the stored catalogue
     as it was. After a stop, simply run the job again.
     """
-    star_catalog = read_source(spark, sources.star_catalog, schemas.STAR_CATALOG)
-    boundary_points = read_source(spark, sources.boundary_points, schemas.BOUNDARY_POINTS)
-    sky_cultures = read_source(spark, sources.sky_cultures, schemas.SKY_CULTURES)
-    ephemeris = read_source(spark, sources.ephemeris, EPHEMERIS)
-    _require_boundaries(boundary_points)
-    return Catalog(
-        stars=store_stars(star_catalog, catalog_path, epoch_year),
-        boundaries=store_boundaries(boundary_points, catalog_path, epoch_year),
-        edges=store_edges(sky_cultures, catalog_path, epoch_year),
-        ephemeris=store_ephemeris_once(ephemeris, ephemeris_path),
+    star_catalog, boundary_points, sky_cultures, ephemeris = side_by_side(
+        spark,
+        lambda: _with_stars(read_source(spark, sources.star_catalog, schemas.STAR_CATALOG)),
+        lambda: _with_points(read_source(spark, sources.boundary_points, schemas.BOUNDARY_POINTS)),
+        lambda: read_source(spark, sources.sky_cultures, schemas.SKY_CULTURES),
+        lambda: read_source(spark, sources.ephemeris, EPHEMERIS),
     )
+    tables = side_by_side(
+        spark,
+        lambda: store_stars(star_catalog, catalog_path, epoch_year),
+        lambda: store_boundaries(boundary_points, catalog_path, epoch_year),
+        lambda: store_edges(sky_cultures, catalog_path, epoch_year),
+        lambda: store_ephemeris_once(ephemeris, ephemeris_path),
+    )
+    return Catalog(*tables)
 
 
 def store_stars(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the stars table, unless no star has a position."""
-    if keep_positioned(raw).isEmpty():
-        raise SourceError("star_catalog holds no star with a position")
-    return replace_table(clean_stars(raw, epoch_year=epoch_year), f"{catalog_path}/{STARS}")
+    stars = clean_stars(_with_stars(raw), epoch_year=epoch_year)
+    return replace_table(stars, f"{catalog_path}/{STARS}")
 
 
+@temporary_staging()
 def store_boundaries(
     raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR
 ) -> DataFrame:
     """Replace the boundaries table, unless no point is usable."""
-    _require_boundaries(raw)
-    return replace_table(boundary_table(raw, epoch_year), f"{catalog_path}/{BOUNDARIES}")
+    boundaries = boundary_table(_with_points(raw), epoch_year)
+    return replace_table(boundaries, f"{catalog_path}/{BOUNDARIES}")
+
 
+def _with_stars(raw: DataFrame) -> DataFrame:
+    if keep_positioned(raw).isEmpty():
+        raise SourceError("star_catalog holds no star with a position")
+    return raw
 
-def _require_boundaries(raw: DataFrame) -> None:
+
+def _with_points(raw: DataFrame) -> DataFrame:
     if ring_points(raw).isEmpty():
         raise SourceError("boundary_points holds no usable original point")
+    return raw
 
 
+@temporary_staging()
 def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the table of figure vertices, and quarantine the faulty documents."""
-    cultures = spread(raw, "culture_id")
-    replace_table(rejected_cultures(cultures), f"{catalog_path}/quarantine/sky_cultures")
-    return replace_table(edge_table(cultures, epoch_year), f"{catalog_path}/{EDGES}")
+    cultures, quarantine_path = spread(raw, "culture_id"), f"{catalog_path}/quarantine/sky_cultures"
+    edges, _ = side_by_side(
+        raw.sparkSession,
+        lambda: replace_table(edge_table(cultures, epoch_year), f"{catalog_path}/{EDGES}"),
+        lambda: replace_table(rejected_cultures(cultures), quarantine_path),
+    )
+    return edges
 
 
 def store_ephemeris_once(ephemeris: DataFrame, path: str) -> DataFrame:
@@ -145,6 +162,7 @@ def _load(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+@temporary_staging()
 def ingest_exports(exports: DataFrame, destination: str) -> DataFrame:
     """Store each exported star's newest values, and quarantine the bad files and lines."""
     lines = stage(export_lines(exports))

@@ -1,20 +1,23 @@
 """Writing chart layers for GIS tools: Parquet with a `wkb` geometry and a `crs` label."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.functions.formulas import choose
+from zenithal.concurrency import side_by_side
+from zenithal.functions import wkb
+from zenithal.functions.formulas import choose, derive
 from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
 from zenithal.operators.ordering import number_rows
 from zenithal.plans import frames, layers, shapes
 from zenithal.plans.boundaries import RING, closed_rings, ring_points
-from zenithal.plans.cultures import LABELS
+from zenithal.plans.cultures import FIGURE, LABELS
 from zenithal.plans.stars import keep_positioned
 from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
 from zenithal.sources.storage import replace_table
-from zenithal.workspace import stage
+from zenithal.workspace import stage, temporary_staging
 
 ALL_LAYERS = (STARS, EDGES, BOUNDARIES)
 
@@ -25,6 +28,7 @@ FEATURE_ORDER = {
 }
 
 
+@temporary_staging()
 def observe_sky(
     observations: DataFrame,
     catalog_path: str,
@@ -44,9 +48,8 @@ def observe_sky(
     catalog = load_catalog(observations.sparkSession, catalog_path, ephemeris_path)
     quarantine_path = f"{output_path}/quarantine/observations"
     checked = check_and_quarantine(observations, catalog.ephemeris, quarantine_path, strict)
-    chart_frames = frames.staged_frames(frames.accepted(checked), "obs_id", "culture_id")
-    drawn = {name: draw_layer(name, catalog, chart_frames, strict_shapes) for name in layer_names}
-    return write_layers(number_features(drawn) if ordered else drawn, output_path)
+    chart_frames = stage(frames.chart_frames(frames.accepted(checked), "obs_id", "culture_id"))
+    return write_layers(catalog, chart_frames, output_path, layer_names, ordered, strict_shapes)
 
 
 def check_and_quarantine(
@@ -64,7 +67,7 @@ def check_and_quarantine(
 def draw_layer(
     name: str, catalog: Catalog, chart_frames: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """One layer's features, with plain coordinates, for frames keyed by `obs_id`."""
+    """One layer's features, not yet encoded, for frames keyed by `obs_id`."""
     if name == STARS:
         return layers.star_points(spread(catalog.stars, "hip"), chart_frames, "obs_id")
     wanted = chart_frames.select("culture_id").distinct()
@@ -79,22 +82,39 @@ def draw_layer(
     raise ValueError(f"There is no layer {name!r}; choose among {', '.join(ALL_LAYERS)}")
 
 
-def number_features(drawn: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Sort each layer by its key and add `feature_no`, from 1 without gaps."""
-    return {
-        name: number_rows(features, FEATURE_ORDER[name], "feature_no")
-        for name, features in drawn.items()
-    }
+def number_features(name: str, features: DataFrame) -> DataFrame:
+    """Sort a layer by its key and add `feature_no`, from 1 without gaps."""
+    return number_rows(features, FEATURE_ORDER[name], "feature_no")
+
+
+def per_layer(
+    spark: SparkSession, make: Callable[[str], DataFrame], names: Sequence[str] = ALL_LAYERS
+) -> dict[str, DataFrame]:
+    """What `make` gives for each layer's name; the layers are worked on side by side."""
+    return dict(zip(names, side_by_side(spark, *(partial(make, name) for name in names))))
 
 
+@temporary_staging()
 def write_layers(
-    drawn: dict[str, DataFrame], output_path: str, crs: str = layers.CHART_CRS
+    catalog: Catalog,
+    chart_frames: DataFrame,
+    output_path: str,
+    layer_names: Sequence[str] = ALL_LAYERS,
+    ordered: bool = False,
+    strict_shapes: bool = False,
 ) -> dict[str, DataFrame]:
-    """Encode and store each layer under its name, keeping the order of its rows."""
-    return {
-        name: replace_table(layers.encode_features(name, features, crs), f"{output_path}/{name}")
-        for name, features in drawn.items()
-    }
+    """Draw, encode and store each layer under its name, and return the layers as read back.
+
+    If `ordered`, features are numbered by key, and files read in name order give them in order.
+    """
+
+    def write(name: str) -> DataFrame:
+        features = draw_layer(name, catalog, chart_frames, strict_shapes)
+        if ordered:
+            features = number_features(name, features)
+        return replace_table(layers.encode_features(name, features), f"{output_path}/{name}")
+
+    return per_layer(chart_frames.sparkSession, write, layer_names)
 
 
 def export_sky_geometry(
@@ -108,9 +128,16 @@ def export_sky_geometry(
     figures = shapes.multi_lines(shapes.drawn_lines(edges, stars))
     vertices = closed_rings(ring_points(boundary_points))
     corners = choose(vertices, *RING, "vertex_order", x="ra_degrees", y="dec_degrees")
-    rings = shapes.name_rings(shapes.polygons(corners, "x", "y"), edges).drop("n_figure_vertices")
-    drawn = {
-        EDGES: choose(figures, "*", n_points="bigint(size(flatten(lines)))"),
-        BOUNDARIES: choose(rings, "*", n_points="bigint(size(ring))"),
+    rings = shapes.name_rings(shapes.polygons(corners, "x", "y"), edges)
+    attributes, position = [*FIGURE, "n_points"], {"x": "vertex.x", "y": "vertex.y"}
+    of_lines = layers.unnest_lines(derive(figures, n_points="bigint(size(flatten(lines)))"))
+    of_rings = layers.unnest_ring(derive(rings, n_points="bigint(size(ring))"))
+    encoded = {
+        EDGES: wkb.multi_lines(derive(of_lines, **position), attributes),
+        BOUNDARIES: wkb.polygons(derive(of_rings, **position), attributes),
     }
-    return write_layers(drawn, output_path, crs="ICRS")
+
+    def write(name: str) -> DataFrame:
+        return replace_table(derive(encoded[name], crs="'ICRS'"), f"{output_path}/{name}")
+
+    return per_layer(edges.sparkSession, write, list(encoded))

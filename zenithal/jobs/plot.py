@@ -12,9 +12,10 @@ from zenithal.plans.rings import densify
 from zenithal.plans.sheets import SheetStyle, compose_sheets
 from zenithal.sources.files import write_files
 from zenithal.sources.schemas import EDGES, STARS
-from zenithal.workspace import stage
+from zenithal.workspace import stage, temporary_staging
 
 
+@temporary_staging()
 def plot_sheets(
     observations: DataFrame,
     catalog: Catalog,

@@ -1,10 +1,12 @@
 """Keeping the stored stars, and star layers drawn from them, up to date with revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zenithal.functions import wkb
 from zenithal.functions.formulas import derive
 from zenithal.operators.joins import fan_out
-from zenithal.plans.layers import encode_features, star_points
+from zenithal.plans.layers import CHART_CRS, star_points
 from zenithal.plans.revisions import (
     REVISION_PRECEDENCE,
     rejected_revisions,
@@ -63,4 +65,4 @@ def patch_star_layer(
 
 def _features(stars: DataFrame, chart_frames: DataFrame) -> DataFrame:
     points = star_points(stars, chart_frames, "obs_id")
-    return encode_features(STARS, points, keep_coordinates=True)
+    return points.withColumns({"wkb": wkb.point("x", "y"), "crs": F.lit(CHART_CRS)})

@@ -9,11 +9,14 @@ from pyspark.sql.types import ArrayType
 
 from zenithal.functions.formulas import choose, derive
 from zenithal.session import broadcast_limit, task_count
-from zenithal.workspace import stage
+from zenithal.workspace import stage, stage_and_weigh
 
 # A table of at most this many rows may become a constant of the plan.
 CONSTANT_ROWS = 1024
 
+# A table whose files are larger than this is not broadcast, however few rows it has.
+BROADCAST_BYTES = 128 * 2**20
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before costly work; a large one is left unshuffled."""
@@ -21,6 +24,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows with distinct `keys` evenly to all tasks, ahead of work that outweighs their size.
+
+    Hashing the keys first keeps Spark from taking this for an earlier shuffle on the same keys,
+    dropping it, and then merging that one's small partitions.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def prefixed(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Prefix all column names but those in `keep`, to tell the sides of a join apart."""
     return rows.toDF(*(name if name in keep else prefix + name for name in rows.columns))
@@ -93,10 +105,12 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], weight: str = "1"):
-        self.table = stage(table)
+        self.table, n_bytes = stage_and_weigh(table)
         self.keys = list(keys)
         self.weight = weight
-        self.size = self.table.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+        self.size = math.inf
+        if n_bytes <= BROADCAST_BYTES:
+            self.size = self.table.coalesce(1).selectExpr(f"sum({weight})").collect()[0][0] or 0
 
     def join(
         self, rows: DataFrame, row_key: str, how: str = "inner", condition: str | None = None

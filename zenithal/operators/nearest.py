@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from zenithal.functions.formulas import INFINITY, choose, derive
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
-from zenithal.operators.joins import Lookup
+from zenithal.operators.joins import Lookup, deal
 from zenithal.operators.ordering import top_k
-from zenithal.session import task_count
 from zenithal.workspace import stage
 
 # Nested grids over unit vectors. The finest cells are smaller than the gap between two doubles.
@@ -30,7 +29,7 @@ def nearest_points(
     that remain are opened further. So neither an empty region nor a dense clump makes a probe
     meet more than a few cells' worth of points.
     """
-    distinct = probes.select(*probe).distinct().repartition(task_count(probes.sparkSession), *probe)
+    distinct = deal(probes.select(*probe).distinct(), *probe)
     searching = derive(stage(distinct), bound=INFINITY, parent="explode(sequence(0L, 7L))")
     leaves, cell_keys, open_points = [], [_octant(point)], points
     for side in CELL_SIDES:

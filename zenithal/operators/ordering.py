@@ -135,9 +135,10 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: str, **measures: Me
     cuts = _sample_cuts(keyed, SLICE_ROWS if keys else SAMPLES_PER_SLICE)
     if cuts:
         keyed = _with_carries(_with_slices(keyed, cuts), keys, measures)
-        window = Window.partitionBy(*keys, "_slice").orderBy("_order")
-    else:
-        window = Window.partitionBy(*keys).orderBy("_order")
+    parts = [*keys, "_slice"] if cuts else keys
+    if parts:
+        keyed = keyed.repartition(task_count(rows.sparkSession), *parts)
+    window = Window.partitionBy(*parts).orderBy("_order")
     values = [
         measure.finish(F.col(f"_carry_{name}") if cuts else F.lit(None), window).alias(name)
         for name, measure in measures.items()

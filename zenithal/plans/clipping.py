@@ -11,7 +11,7 @@ from zenithal.functions.projection import above_horizon
 from zenithal.functions.vectors import Vector
 from zenithal.plans.boundaries import RING
 from zenithal.plans.cultures import LABELS
-from zenithal.plans.layers import ring_lookup
+from zenithal.plans.layers import position_of, ring_lookup
 from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.rings import MIDDLE, triangle_area
 from zenithal.plans.shapes import polygons
@@ -22,34 +22,35 @@ def visible_strokes(figures: DataFrame, key: str) -> DataFrame:
 
     Gives its ends (`x1`, `y1`) and (`x2`, `y2`) in drawing direction, and whether it `was_cut`.
     """
-    lines = figures.selectExpr(key, *LABELS, "posexplode_outer(lines) AS (line_pos, line)")
-    strokes = lines.selectExpr("*", "posexplode(slice(line, 2, size(line))) AS (vertex_pos, b)")
-    ends = choose(strokes, key, *LABELS, "line_pos", "vertex_pos", "b", a="line[vertex_pos]")
+    lines = figures.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_pos, line)")
+    strokes = derive(lines, vertex_pos="explode(sequence(0, size(line) - 2))")
     # Distances along the stroke count from the foot, its line's nearest point to the origin. That
     # stays accurate when an end lies far out, close to the nadir.
     measured = derive(
-        ends,
-        a_is_up=above_horizon("a."),
-        b_is_up=above_horizon("b."),
-        span="nullif(sqrt(pow(b.x - a.x, 2) + pow(b.y - a.y, 2)), 0)",
-        along_x="(b.x - a.x) / span",
-        along_y="(b.y - a.y) / span",
-        foot="(a.x * b.y - a.y * b.x) / span",
+        derive(strokes, a="line[vertex_pos]", b="line[vertex_pos + 1]"),
+        **position_of("a.", "a_"),
+        **position_of("b.", "b_"),
+        a_is_up=above_horizon("a_"),
+        b_is_up=above_horizon("b_"),
+        span="sqrt(pow(b_x - a_x, 2) + pow(b_y - a_y, 2))",
+        along_x="try_divide(b_x - a_x, span)",
+        along_y="try_divide(b_y - a_y, span)",
+        foot="try_divide(a_x * b_y - a_y * b_x, span)",
         half_chord="sqrt(greatest(1 - foot * foot, 0))",
     )
-    has_piece = """span IS NOT NULL AND (a_is_up AND b_is_up
-        OR greatest(a.x * along_x + a.y * along_y, -half_chord)
-            < least(b.x * along_x + b.y * along_y, half_chord))"""
+    has_piece = """span > 0 AND (a_is_up AND b_is_up
+        OR greatest(a_x * along_x + a_y * along_y, -half_chord)
+            < least(b_x * along_x + b_y * along_y, half_chord))"""
     return choose(
         where_derived(measured, has_piece),
         key,
         *LABELS,
         "line_pos",
         "vertex_pos",
-        x1="IF(a_is_up, a.x, foot * along_y - half_chord * along_x)",
-        y1="IF(a_is_up, a.y, -foot * along_x - half_chord * along_y)",
-        x2="IF(b_is_up, b.x, foot * along_y + half_chord * along_x)",
-        y2="IF(b_is_up, b.y, -foot * along_x + half_chord * along_y)",
+        x1="IF(a_is_up, a_x, foot * along_y - half_chord * along_x)",
+        y1="IF(a_is_up, a_y, -foot * along_x - half_chord * along_y)",
+        x2="IF(b_is_up, b_x, foot * along_y + half_chord * along_x)",
+        y2="IF(b_is_up, b_y, -foot * along_x + half_chord * along_y)",
         was_cut="NOT (a_is_up AND b_is_up)",
     )
 

@@ -40,8 +40,12 @@ def with_earth_position(instants: DataFrame, ephemeris: DataFrame) -> DataFrame:
     """Add `day_no`, `day_part` and Earth's barycentric position `earth` at `d_tt`, if known."""
     today, tomorrow = Vector.named("today"), Vector.named("tomorrow")
     dated = derive(instants, day_no="floor(d_tt)", day_part="d_tt - floor(d_tt)")
-    sampled = dated.join(daily_steps(body_samples(ephemeris, "earth")), "day_no", "left")
-    return derive(sampled, **between(today, tomorrow).columns("earth")).drop(*today, *tomorrow)
+    samples = body_samples(ephemeris, "earth").select("day_no", *POSITION)
+    sampled = dated.join(samples.toDF("day_no", *today), "day_no", "left").join(
+        samples.toDF("next_day", *tomorrow), F.expr("next_day = day_no + 1"), "left"
+    )
+    placed = derive(sampled, **between(today, tomorrow).columns("earth"))
+    return placed.drop("next_day", *today, *tomorrow)
 
 
 def covered_days(ephemeris: DataFrame) -> DataFrame:

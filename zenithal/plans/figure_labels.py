@@ -6,11 +6,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.projection import above_horizon
 from zenithal.plans.clipping import visible_strokes
 from zenithal.plans.cultures import LABELS
+from zenithal.plans.layers import position_of
 from zenithal.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
@@ -30,22 +32,22 @@ _PLACED = """iau_abbreviation STRING, iau_name STRING, anchor_x DOUBLE, anchor_y
 
 def anchors(figures: DataFrame, key: str) -> DataFrame:
     """How much of each drawn figure is up, and the mean position of its visible stars."""
-    counted = derive(
-        figures,
-        stars="array_distinct(flatten(lines))",
-        visible=f"filter(stars, star -> {above_horizon('star.')})",
+    # Sorting puts the visits of one star next to each other.
+    listed = derive(figures, stars="sort_array(flatten(lines))")
+    visits = listed.selectExpr("*", "posexplode_outer(stars) AS (place, star)")
+    placed = derive(
+        visits.where("NOT star.hip <=> get(stars, place - 1).hip"),
+        **position_of("star."),
+        is_up=above_horizon(),
     )
-    return choose(
-        counted,
-        key,
-        *LABELS,
-        n_stars="bigint(size(stars))",
-        n_visible="bigint(size(visible))",
-        visibility="""CASE n_visible WHEN 0 THEN 'hidden' WHEN n_stars THEN 'whole'
-                                     ELSE 'partial' END""",
-        label_x="try_divide(aggregate(visible.x, 0D, (sum, x) -> sum + x), n_visible)",
-        label_y="try_divide(aggregate(visible.y, 0D, (sum, y) -> sum + y), n_visible)",
+    counted = placed.groupBy(key, *LABELS).agg(
+        F.count("*").alias("n_stars"),
+        F.count_if("is_up").alias("n_visible"),
+        *(F.expr(f"avg(IF(is_up, {axis}, NULL)) AS label_{axis}") for axis in "xy"),
     )
+    visibility = """CASE n_visible WHEN 0 THEN 'hidden' WHEN n_stars THEN 'whole'
+                                   ELSE 'partial' END AS visibility"""
+    return counted.selectExpr("* EXCEPT (label_x, label_y)", visibility, "label_x", "label_y")
 
 
 def place_names(figures: DataFrame, stars: DataFrame, key: str) -> DataFrame:

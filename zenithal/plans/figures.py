@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zenithal.functions.formulas import choose, derive, double, record
 from zenithal.functions.vectors import Vector, axes
 from zenithal.operators.components import connected_components
-from zenithal.operators.joins import Lookup, as_constant
+from zenithal.operators.joins import Lookup, as_constant, deal
 from zenithal.operators.ordering import top_k
 from zenithal.operators.routes import shortest_routes
 from zenithal.plans.boundaries import RING, ring_heads
@@ -16,7 +16,6 @@ from zenithal.plans.cultures import FIGURE
 from zenithal.plans.ephemeris import POSITION, body_samples, positions_after
 from zenithal.plans.shapes import LINE_VERTICES, drawn_lines, figure_names, figure_stars
 from zenithal.plans.stars import HAS_POSITION, directions
-from zenithal.session import task_count
 from zenithal.workspace import stage
 
 # The lower-case Greek alphabet, in order.
@@ -72,7 +71,7 @@ def name_mismatches(ring_points: DataFrame, edges: DataFrame) -> DataFrame:
 def greek_labels(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Each figure's brightest stars, labelled with a Greek letter and the abbreviation."""
     figures = figure_stars(edges, stars.select("magnitude", "hip"))
-    by_brightness = "sort_array(filter(stars, star -> star.magnitude IS NOT NULL))"
+    by_brightness = "filter(stars, star -> star.magnitude IS NOT NULL)"
     lettered = figures.selectExpr(
         *FIGURE, f"posexplode(slice({by_brightness}, 1, {len(GREEK_LETTERS)})) AS (place, star)"
     )
@@ -107,7 +106,7 @@ def best_days(edges: DataFrame, stars: DataFrame, ephemeris: DataFrame, year: in
         **Vector.named("total").mean_direction("size(stars)").columns("heading"),
     )
     searched = derive(
-        figures.repartition(task_count(edges.sparkSession), *FIGURE).withColumn("days", days),
+        deal(figures, *FIGURE).withColumn("days", days),
         nearness=f"transform(days, day -> {heading.dot(Vector.named('day.sun'))})",
         best="get(days, int(array_position(nearness, array_min(nearness))) - 1)",
     )

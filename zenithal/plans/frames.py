@@ -15,8 +15,8 @@ from zenithal.functions.formulas import derive, finite_or_null
 from zenithal.functions.projection import AXIS_COLUMNS, CENTRE, chart_axes
 from zenithal.functions.times import parse_utc, time_scales
 from zenithal.functions.vectors import Vector
+from zenithal.operators.joins import deal
 from zenithal.plans.ephemeris import with_earth_position
-from zenithal.session import task_count
 from zenithal.workspace import stage
 
 FRAME_COLUMNS = [*INSTANT_COLUMNS, *AXIS_COLUMNS]
@@ -110,5 +110,4 @@ def chart_frames(instants: DataFrame, *kept: str) -> DataFrame:
 
 def staged_frames(instants: DataFrame, key: str, *kept: str) -> DataFrame:
     """Chart frames, computed once and dealt evenly over the cluster, ready to be drawn on."""
-    dealt = instants.repartition(task_count(instants.sparkSession), key)
-    return stage(chart_frames(dealt, key, *kept))
+    return stage(chart_frames(deal(instants, key), key, *kept))

@@ -2,6 +2,10 @@
 
 Nothing is clipped here: whatever is below the horizon lies beyond radius 1. In every function,
 `key` names the column that identifies a chart frame.
+
+A multi-line or polygon is one row that holds its ordered vertices and its chart's frame. Vertices
+get their `x` and `y` as they are unnested, because Spark compiles formulas over rows but only
+interprets them inside arrays.
 """
 
 from functools import reduce
@@ -10,30 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions import wkb
-from zenithal.functions.astrometry import line_of_sight, years_of_motion
-from zenithal.functions.formulas import choose, derive, record, where_derived
-from zenithal.functions.projection import above_horizon, chart_position
-from zenithal.functions.vectors import Vector
+from zenithal.functions.astrometry import greatest_drift, line_of_sight, years_of_motion
+from zenithal.functions.formulas import choose, derive, where_derived
+from zenithal.functions.projection import CENTRE, above_horizon, chart_position
+from zenithal.functions.vectors import Vector, axes
+from zenithal.operators.grid import Box
 from zenithal.operators.joins import Lookup, fan_out
 from zenithal.plans.cultures import LABELS
+from zenithal.plans.frames import FRAME_COLUMNS
 from zenithal.plans.stars import star_states
-from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
+from zenithal.sources.schemas import EDGES, STARS
 
 # GIS tools want a planar coordinate system. This is only a label: chart units are not metres.
 CHART_CRS = "EPSG:3857"
 
 SIGHT = Vector.named("sight")
 
+_BOX = Box.around(axes("at"))
+_GAP_TO_NADIR = f"sqrt({_BOX.nearest_squared(Box.at(CENTRE, '-'))})"
+
+# A direction has no chart position only within about 1e-8 radians of the nadir.
+_NADIR_MARGIN = "1e-6"
+
+
+def sight_of(star: str = "", name: str = "") -> dict[str, str]:
+    """Formulas for the vector `<name>sight` of a star at a row's instant.
 
-def with_sight(pairs: DataFrame) -> DataFrame:
-    """Add the vector `sight` to rows that hold both a star's state and an instant."""
-    return derive(pairs, years=years_of_motion(), **line_of_sight("years").columns("sight"))
+    `star` qualifies the columns of its state, as in "vertex." for the fields of a struct.
+    """
+    sight = line_of_sight(f"{name}years", star).columns(f"{name}sight")
+    return {f"{name}years": years_of_motion(star), **sight}
 
 
-def with_chart_position(pairs: DataFrame) -> DataFrame:
-    """Add `x` and `y` to rows that hold both a star's state and a frame."""
-    sighted = with_sight(pairs)
-    return derive(sighted, sight_length=SIGHT.length(), **chart_position(SIGHT, "sight_length"))
+def position_of(star: str = "", name: str = "") -> dict[str, str]:
+    """Formulas for `<name>x` and `<name>y` of a star on a row's frame."""
+    sight = Vector.named(f"{name}sight")
+    position = chart_position(sight, f"{name}sight_length")
+    return {
+        **sight_of(star, name),
+        f"{name}sight_length": sight.length(),
+        **{name + axis: formula for axis, formula in position.items()},
+    }
 
 
 def stars_per_frame(stars: DataFrame, frames: DataFrame, key: str) -> DataFrame:
@@ -43,13 +64,13 @@ def stars_per_frame(stars: DataFrame, frames: DataFrame, key: str) -> DataFrame:
 
 def astrometric_positions(stars: DataFrame, instants: DataFrame, key: str) -> DataFrame:
     """Where each star is seen from Earth's centre at each instant, in degrees."""
-    sighted = with_sight(stars_per_frame(stars, instants, key))
+    sighted = derive(stars_per_frame(stars, instants, key), **sight_of())
     return choose(sighted, key, "hip", ra_degrees=SIGHT.longitude(), dec_degrees=SIGHT.latitude())
 
 
 def star_points(stars: DataFrame, frames: DataFrame, key: str) -> DataFrame:
     """Every star's `x` and `y` on every chart; both are null for a star exactly underfoot."""
-    placed = with_chart_position(stars_per_frame(stars, frames, key))
+    placed = derive(stars_per_frame(stars, frames, key), **position_of())
     return placed.select(key, "hip", "magnitude", "x", "y")
 
 
@@ -60,77 +81,98 @@ def keep_above_horizon(points: DataFrame) -> DataFrame:
 
 def figure_lookup(figure_shapes: DataFrame) -> Lookup:
     """Figure shapes, prepared to be drawn on any number of charts."""
-    return Lookup(figure_shapes, ["culture_id"], weight="size(flatten(lines))")
+    bounded = derive(
+        figure_shapes,
+        stars="flatten(lines)",
+        n_vertices="size(stars)",
+        top_speed=f"array_max(transform(stars, star -> {Vector.named('star.motion').length()}))",
+        top_parallax="array_max(stars.parallax)",
+        top_epoch="greatest(array_max(stars.epoch_day), -array_min(stars.epoch_day))",
+        **_box_of("stars"),
+    )
+    return Lookup(bounded.drop("stars"), ["culture_id"], weight="n_vertices")
 
 
 def ring_lookup(ring_shapes: DataFrame) -> Lookup:
     """Ring shapes, prepared to be drawn on any number of charts."""
-    return Lookup(ring_shapes, ["culture_id"], weight="size(ring)")
+    bounded = derive(ring_shapes, n_vertices="size(ring)", **_box_of("ring"))
+    return Lookup(bounded, ["culture_id"], weight="n_vertices")
+
+
+def _box_of(vertices: str) -> dict[str, str]:
+    """A shape's bounding box, which spares most shapes the search for a vertex underfoot."""
+    corners = {"array_min": _BOX.lows, "array_max": _BOX.highs}
+    return {
+        name: f"{end}({vertices}.{axis})"
+        for end, names in corners.items()
+        for name, axis in zip(names, axes("at"))
+    }
 
 
 def figure_lines(figures: Lookup, frames: DataFrame, key: str, *kept: str) -> DataFrame:
-    """One row per chart and figure of its culture, whose `lines` are arrays of (hip, x, y).
+    """One multi-line per chart and figure of its culture, as `lines` of stars in drawing order.
 
     A line through the point underfoot has no picture and is left out.
     """
-    timed = record("star", years=years_of_motion("star."))
-    sighted = record(hip="v.star.hip", **line_of_sight("v.years", "v.star.").columns("sight"))
-    sight = Vector.named("v.sight")
-    placed = record(hip="v.hip", **chart_position(sight, sight.length()))
-    line = f"transform(transform(transform(line, star -> {timed}), v -> {sighted}), v -> {placed})"
-    drawn = choose(
-        figures.join(frames, key),
-        key,
-        *kept,
-        *LABELS,
-        lines=f"filter(transform(lines, line -> {line}), line -> {_is_placed('line')})",
-    )
+    sight = line_of_sight(years_of_motion("star."), "star.")
+    is_placed = f"{chart_position(sight, sight.length())['x']} IS NOT NULL"
+    drift = greatest_drift("abs(d_tt) + top_epoch", speed="top_speed", parallax="top_parallax")
+    lines = f"""IF({_GAP_TO_NADIR} > 2 * {drift} + {_NADIR_MARGIN}, lines,
+                   filter(lines, line -> forall(line, star -> {is_placed})))"""
+    drawn = choose(figures.join(frames, key), key, *kept, *LABELS, *FRAME_COLUMNS, lines=lines)
     return where_derived(drawn, "size(lines) > 0")
 
 
 def boundary_polygons(rings: Lookup, frames: DataFrame, key: str, *kept: str) -> DataFrame:
-    """One row per chart and named ring of its culture, whose `ring` is an array of (x, y).
+    """One polygon per chart and named ring of its culture, as a closed `ring` of directions.
 
     Sides are straight on the chart, and the ring around the nadir comes out inside-out. A ring
     with a vertex exactly underfoot is left out.
     """
-    placed = record(**chart_position(Vector.named("v.at")))
-    drawn = choose(
-        rings.join(frames, key), key, *kept, *LABELS, ring=f"transform(ring, v -> {placed})"
+    is_placed = f"forall(ring, vertex -> 1 + {Vector.named('vertex.at').dot(CENTRE)} > 0)"
+    checked = derive(
+        rings.join(frames, key), is_whole=f"{_GAP_TO_NADIR} > {_NADIR_MARGIN} OR {is_placed}"
     )
-    return where_derived(drawn, _is_placed("ring"))
+    return where_derived(checked, "is_whole").select(key, *kept, *LABELS, *FRAME_COLUMNS, "ring")
+
+
+def unnest_lines(figures: DataFrame) -> DataFrame:
+    """One row per `vertex` of the `lines`, with `line_pos` and `vertex_pos` from 0."""
+    # The outer form keeps Spark from computing `lines` a second time to see if there are any.
+    lines = figures.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_pos, line)")
+    return lines.selectExpr("* EXCEPT (line)", "posexplode(line) AS (vertex_pos, vertex)")
 
 
-def _is_placed(points: str) -> str:
-    return f"forall({points}, point -> point.x IS NOT NULL)"
+def unnest_ring(polygons: DataFrame) -> DataFrame:
+    """One row per `vertex` of the `ring`, with `vertex_order` from 0."""
+    return polygons.selectExpr("* EXCEPT (ring)", "posexplode(ring) AS (vertex_order, vertex)")
 
 
 def line_vertices(figures: DataFrame) -> DataFrame:
-    """Unnest `lines` into one row per vertex, with `line_pos` and `vertex_pos` from 0."""
-    lines = figures.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_pos, line)")
-    return unnest_points(lines, "line", "vertex_pos")
+    """The vertices of multi-lines, each with its place in its figure, `hip`, `x` and `y`."""
+    placed = derive(unnest_lines(figures), hip="vertex.hip", **position_of("vertex."))
+    return placed.select(*_attributes(figures), "line_pos", "vertex_pos", "hip", "x", "y")
 
 
-def unnest_points(shapes: DataFrame, points: str, position: str) -> DataFrame:
-    """Unnest a non-empty array of structs into one row each, with its `position` from 0.
+def polygon_vertices(polygons: DataFrame) -> DataFrame:
+    """The vertices of polygons, each with its `vertex_order`, `x` and `y`."""
+    position = chart_position(Vector.named("vertex.at"))
+    return choose(unnest_ring(polygons), *_attributes(polygons), "vertex_order", **position)
 
-    The outer form keeps Spark from computing the array a second time to see if it is empty.
-    """
-    rows = shapes.selectExpr(f"* EXCEPT ({points})", f"posexplode_outer({points}) AS ({position}, p)")
-    return rows.selectExpr("* EXCEPT (p)", "p.*")
+
+def _attributes(features: DataFrame) -> list[str]:
+    return [name for name in features.columns if name not in ("lines", "ring", *FRAME_COLUMNS)]
 
 
-def encode_features(
-    layer: str, features: DataFrame, crs: str = CHART_CRS, keep_coordinates: bool = False
-) -> DataFrame:
-    """Give a layer's features `crs` and `wkb`, in place of their plain coordinates or beside."""
-    geometry, columns = {
-        STARS: (wkb.point_wkb, ["x", "y"]),
-        EDGES: (wkb.multi_line_wkb, ["lines"]),
-        BOUNDARIES: (wkb.polygon_wkb, ["ring"]),
-    }[layer]
-    encoded = features.withColumns({"crs": F.lit(crs), "wkb": geometry(*columns)})
-    return encoded if keep_coordinates else encoded.drop(*columns)
+def encode_features(layer: str, features: DataFrame) -> DataFrame:
+    """A layer's features as GIS tools read them: their attributes, `wkb` and `crs`."""
+    if layer == STARS:
+        encoded = features.withColumn("wkb", wkb.point("x", "y")).drop("x", "y")
+    elif layer == EDGES:
+        encoded = wkb.multi_lines(line_vertices(features), _attributes(features))
+    else:
+        encoded = wkb.polygons(polygon_vertices(features), _attributes(features))
+    return encoded.withColumn("crs", F.lit(CHART_CRS))
 
 
 def stack(tables: dict[str, DataFrame], label: str = "layer") -> DataFrame:
@@ -141,7 +183,7 @@ def stack(tables: dict[str, DataFrame], label: str = "layer") -> DataFrame:
 
 def summarise_layers(layers: dict[str, DataFrame], *keys: str) -> DataFrame:
     """Per `keys` and layer, what the encoded features hold: counts, size and extent."""
-    measured = stack(layers).withColumn("held", wkb.measure_wkb("wkb"))
+    measured = stack(layers).withColumn("held", wkb.measure("wkb"))
     return measured.groupBy(*keys, "layer", "crs").agg(
         F.count("*").alias("n_features"),
         F.sum("held.n_points").alias("n_points"),

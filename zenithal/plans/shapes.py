@@ -45,9 +45,9 @@ def figure_shapes(edges: DataFrame, stars: DataFrame, strict: bool = False) -> D
 
 
 def figure_stars(edges: DataFrame, star_values: DataFrame) -> DataFrame:
-    """One row per figure with drawn lines, with the distinct `stars` on them."""
-    figures = multi_lines(drawn_lines(edges, star_values))
-    return choose(figures, *FIGURE, stars="array_distinct(flatten(lines))")
+    """One row per figure with drawn lines, with the distinct `stars` on them in sorted order."""
+    visits = choose(drawn_lines(edges, star_values), *FIGURE, star="explode(line)")
+    return visits.groupBy(*FIGURE).agg(F.expr("sort_array(collect_set(star)) AS stars"))
 
 
 def figure_names(edges: DataFrame) -> DataFrame:

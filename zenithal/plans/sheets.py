@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.brightness import FLUX, magnitude_of
-from zenithal.functions.formulas import choose, clamp, derive, double, where_derived
+from zenithal.functions.formulas import choose, clamp, derive, double
 from zenithal.functions.projection import above_horizon, chart_square
 from zenithal.plans.clipping import visible_strokes
+from zenithal.plans.cultures import LABELS
 from zenithal.plans.figure_labels import LETTER_HEIGHT
+from zenithal.plans.layers import polygon_vertices
 
 # Sheet coordinates are printable dots: the chart spans this many, from the top left corner.
 DOTS = 1600
@@ -153,10 +155,14 @@ def _star_marks(points: DataFrame, style: SheetStyle) -> DataFrame:
 
 def _boundary_marks(polygons: DataFrame) -> DataFrame:
     """Outlines only, so that the ring around the nadir needs no care."""
-    shown = where_derived(polygons, f"exists(ring, p -> {above_horizon('p.')})")
+    rings = polygon_vertices(polygons).groupBy("obs_id", *LABELS)
+    traced = rings.agg(
+        F.expr("sort_array(collect_list((vertex_order, x, y))) AS ring"),
+        F.expr(f"any({above_horizon()}) AS is_shown"),
+    )
     corners = f"transform(ring, p -> concat({_across('p.x')}, ' ', {_down('p.y')}))"
     outline = f"""concat('<path class="boundary" d="M', array_join({corners}, 'L'), '"/>')"""
-    return _marks(shown, BOUNDARIES, outline)
+    return _marks(traced.where("is_shown"), BOUNDARIES, outline)
 
 
 def _figure_marks(figures: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from zenithal.functions.astrometry import EARTH
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.projection import CENTRE, above_horizon, chart_position
 from zenithal.functions.vectors import Vector
+from zenithal.operators.joins import deal
 from zenithal.plans import frames as framing
 from zenithal.plans.ephemeris import POSITION, between, daily_steps, usable_samples
-from zenithal.session import task_count
 from zenithal.workspace import stage
 
 # The sky is fully dark once the Sun is lower than this, in degrees.
@@ -68,8 +68,7 @@ def _turning_skies(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataF
     `doubt` bounds how much the sine of the Sun's altitude can change in half a slot; it is null
     where a sample is missing.
     """
-    dealt = instants.repartition(task_count(instants.sparkSession), key)
-    places = framing.with_pole(framing.with_centre(dealt))
+    places = framing.with_pole(framing.with_centre(deal(instants, key)))
     pole, sun = Vector.named("pole"), between(SUN_DAYS[0], SUN_DAYS[1])
     fixed = pole * pole.dot(CENTRE)
     sun_travel = f"{SUN_DAYS[0].degrees_to(SUN_DAYS[1])} + {SUN_DAYS[1].degrees_to(SUN_DAYS[2])}"

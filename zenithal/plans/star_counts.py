@@ -12,8 +12,8 @@ from zenithal.functions.astrometry import AT
 from zenithal.functions.formulas import choose, clamp, derive, double
 from zenithal.functions.projection import CENTRE
 from zenithal.functions.vectors import Vector
+from zenithal.operators.joins import deal
 from zenithal.plans.stars import directions
-from zenithal.session import task_count
 
 N_BANDS, N_COLUMNS = 270, 540
 SQUARE_DEGREES = double(180 / N_BANDS)
@@ -23,7 +23,7 @@ def estimate_visible_stars(stars: DataFrame, centres: DataFrame, key: str) -> Da
     """`n_visible`, the estimated number of stars within 90 degrees of each chart's centre."""
     charts = choose(centres, key, **_square(CENTRE, "centre_"))
     square = ["centre_band", "centre_column"]
-    squares = charts.select(*square).distinct().repartition(task_count(stars.sparkSession), *square)
+    squares = deal(charts.select(*square).distinct(), *square)
     # In each band, the visible squares are those up to `reach` columns from the centre's.
     in_bands = derive(
         derive(squares, band=f"explode(sequence(0, {N_BANDS - 1}))"),

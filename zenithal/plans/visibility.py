@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.astrometry import AT, EARTH, INSTANT_COLUMNS, greatest_drift
+from zenithal.functions.astrometry import AT, EARTH_AU, INSTANT_COLUMNS, greatest_drift
 from zenithal.functions.brightness import BRIGHTNESS_KEY, BRIGHTNESS_ORDER
 from zenithal.functions.formulas import choose, clamp, derive
 from zenithal.functions.projection import CENTRE
@@ -36,7 +36,8 @@ LEADERS_PER_RANK = 16
 SHORTLIST_STARS = 1000
 
 _LOWEST, _HIGHEST = Box.around(CENTRE).dot_range(AT)
-_LEEWAY = f"({greatest_drift('first_day', 'last_day', 'earth_au')} + 1e-9)"
+_MOST_DAYS = "greatest(abs(first_day - epoch_day), abs(last_day - epoch_day))"
+_LEEWAY = f"({greatest_drift(_MOST_DAYS, 'earth_au')} + 1e-9)"
 _MAY_BE_UP = f"{_HIGHEST} >= -{_LEEWAY}"
 _IS_SURELY_UP = f"{_LOWEST} > {_LEEWAY}"
 
@@ -137,12 +138,12 @@ def _zones(zoned: DataFrame, *kept: str) -> DataFrame:
         *Box.aggregates(CENTRE),
         F.min("d_tt").alias("first_day"),
         F.max("d_tt").alias("last_day"),
-        F.expr(f"max({EARTH.length()}) AS earth_au"),
+        F.expr(f"max({EARTH_AU}) AS earth_au"),
     )
 
 
 def _place(zoned: DataFrame, stars_by_zone: DataFrame, key: str, *kept: str) -> DataFrame:
-    placed = layers.with_chart_position(Lookup(stars_by_zone, ["zone"]).join(zoned, key))
+    placed = derive(Lookup(stars_by_zone, ["zone"]).join(zoned, key), **layers.position_of())
     return layers.keep_above_horizon(placed.select(key, *kept, "hip", "magnitude", "x", "y"))
 
 
@@ -169,7 +170,8 @@ def daily_arcs(stars: DataFrame, instants: DataFrame, key: str) -> DataFrame:
         zenith_dec=f"90 - {pole.degrees_to(CENTRE)}",
     )
     arcs = derive(
-        layers.with_sight(layers.stars_per_frame(stars, places, key)),
+        layers.stars_per_frame(stars, places, key),
+        **layers.sight_of(),
         star_dec=f"90 - {pole.degrees_to(layers.SIGHT)}",
         max_altitude="90 - abs(zenith_dec - star_dec)",
         min_altitude="abs(zenith_dec + star_dec) - 90",

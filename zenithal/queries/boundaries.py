@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.concurrency import side_by_side
 from zenithal.operators.joins import spread
 from zenithal.plans import ring_index, rings
 from zenithal.plans.boundaries import keep_full, ring_sides
@@ -58,8 +59,8 @@ def constellation_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def zenith_and_nadir_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constellation overhead for each request, and the one underfoot."""
     sky = Sky(spark, data_dir)
-    index = RingIndex(sky.full_ring_sides())
-    return ring_index.rings_overhead_and_underfoot(index, sky.request_frames(), "request_id")
+    index, frames = side_by_side(spark, sky.ring_index, sky.request_frames)
+    return ring_index.rings_overhead_and_underfoot(index, frames, "request_id")
 
 
 def _official_rings(sky: Sky) -> tuple[RingIndex, DataFrame]:

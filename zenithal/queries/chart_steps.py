@@ -4,6 +4,8 @@ Steps that need only a time and place run over all requests. Those that involve
 catalogue run over the observations.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.functions.astrometry import AT, EARTH
@@ -14,7 +16,7 @@ from zenithal.jobs import observe
 from zenithal.operators.joins import Lookup, spread
 from zenithal.plans import frames, layers, shapes
 from zenithal.plans.boundaries import RING
-from zenithal.plans.cultures import FIGURE
+from zenithal.plans.cultures import FIGURE, LABELS
 from zenithal.plans.ephemeris import with_earth_position
 from zenithal.plans.layers import SIGHT
 from zenithal.plans.stars import directions
@@ -68,7 +70,7 @@ def pair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star's unit vector from Earth's centre at every observation."""
-    sighted = layers.with_sight(_stars_per_observation(Sky(spark, data_dir)))
+    sighted = derive(_stars_per_observation(Sky(spark, data_dir)), **layers.sight_of())
     return choose(sighted, "obs_id", "hip", **(SIGHT / SIGHT.length()).columns("direction"))
 
 
@@ -82,7 +84,7 @@ def project_stereographic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star on every observation's chart, as a point `geometry`."""
-    placed = layers.with_chart_position(_stars_per_observation(Sky(spark, data_dir)))
+    placed = derive(_stars_per_observation(Sky(spark, data_dir)), **layers.position_of())
     point = "IF(x IS NULL, NULL, struct(x, y))"
     return choose(placed, "obs_id", "hip", "magnitude", geometry=point)
 
@@ -122,25 +124,29 @@ def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the observations' three layers, with `crs` and hexadecimal WKB."""
-    drawn = Sky(spark, data_dir).observation_layers()
-    return _listed({name: layers.encode_features(name, rows) for name, rows in drawn.items()})
+    return _listed(_each_drawn_layer(Sky(spark, data_dir), layers.encode_features))
 
 
 def order_layer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the observations' three layers, numbered in key order."""
-    numbered = observe.number_features(Sky(spark, data_dir).observation_layers())
-    return layers.stack(numbered).drop("magnitude", "x", "y", "lines", "ring")
+    numbered = _each_drawn_layer(Sky(spark, data_dir), observe.number_features)
+    return layers.stack(numbered).select("layer", "feature_no", "obs_id", "hip", *LABELS)
 
 
 def write_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the observations' three layers, and list the features that are read back."""
-    drawn = Sky(spark, data_dir).observation_layers()
-    return _listed(observe.write_layers(drawn, fresh_folder(spark, "layers")))
+    catalog, chart_frames = Sky(spark, data_dir).catalog_and_frames()
+    return _listed(observe.write_layers(catalog, chart_frames, fresh_folder(spark, "layers")))
 
 
 def _stars_per_observation(sky: Sky) -> DataFrame:
     return layers.stars_per_frame(spread(sky.stars(), "hip"), sky.observation_frames(), "obs_id")
 
 
+def _each_drawn_layer(sky: Sky, step: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    inputs = sky.catalog_and_frames()
+    return observe.per_layer(sky.spark, lambda name: step(name, observe.draw_layer(name, *inputs)))
+
+
 def _listed(encoded: dict[str, DataFrame]) -> DataFrame:
     return derive(layers.stack(encoded), wkb_hex="hex(wkb)").drop("wkb")

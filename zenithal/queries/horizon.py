@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import derive
 from zenithal.operators.joins import spread
 from zenithal.plans import clipping, figure_labels, solar_system, visibility
-from zenithal.plans.layers import CHART_CRS
-from zenithal.plans.ring_index import RingIndex
+from zenithal.plans.layers import CHART_CRS, figure_lines
 from zenithal.plans.star_counts import estimate_visible_stars
 from zenithal.plans.visibility import NAKED_EYE_MAGNITUDE
 from zenithal.queries.sky import Sky
@@ -69,28 +69,28 @@ def request_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_figures_to_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strokes of each request's figures, cut at the horizon circle."""
-    sky = Sky(spark, data_dir)
-    return clipping.visible_strokes(sky.request_figures(sky.request_frames()), "request_id")
+    return clipping.visible_strokes(Sky(spark, data_dir).request_figures(), "request_id")
 
 
 def clip_boundaries_to_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each request's boundaries as fillable shapes cut at the horizon; list their areas."""
     sky = Sky(spark, data_dir)
-    index = RingIndex(sky.full_ring_sides())
-    regions = clipping.visible_regions(index, sky.request_frames(), "request_id")
+    index, frames = side_by_side(spark, sky.ring_index, sky.request_frames)
+    regions = clipping.visible_regions(index, frames, "request_id")
     stored = replace_table(derive(regions, crs=f"'{CHART_CRS}'"), fresh_folder(spark, "regions"))
     return stored.select("request_id", "iau_abbreviation", "chart_area")
 
 
 def figure_label_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each figure is up for each request, and where its name belongs."""
-    sky = Sky(spark, data_dir)
-    return figure_labels.anchors(sky.request_figures(sky.request_frames()), "request_id")
+    return figure_labels.anchors(Sky(spark, data_dir).request_figures(), "request_id")
 
 
 def place_figure_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box for each visible figure's name, clear of naked-eye stars, lines and other names."""
     sky = Sky(spark, data_dir)
-    chart_frames, bright = sky.request_frames(), sky.bright_stars(NAKED_EYE_MAGNITUDE)
-    stars = visibility.stars_above_horizon(bright, chart_frames, "request_id")
-    return figure_labels.place_names(sky.request_figures(chart_frames), stars, "request_id")
+    figures, frames = side_by_side(spark, sky.figure_lookup, sky.request_frames)
+    bright = sky.bright_stars(NAKED_EYE_MAGNITUDE)
+    stars = visibility.stars_above_horizon(bright, frames, "request_id")
+    drawn = figure_lines(figures, frames, "request_id")
+    return figure_labels.place_names(drawn, stars, "request_id")

@@ -4,11 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import double
 from zenithal.jobs.catalog import Catalog, CatalogSources
-from zenithal.jobs.observe import ALL_LAYERS, draw_layer
-from zenithal.operators.joins import spread
+from zenithal.operators.joins import Lookup, spread
 from zenithal.plans import boundaries, cultures, frames, layers, shapes
+from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.stars import clean_stars
 from zenithal.sources import schemas
 from zenithal.sources.readers import read_source
@@ -73,6 +74,10 @@ class Sky:
         """The sides of all full rings."""
         return boundaries.keep_full(boundaries.ring_sides(self.ring_points()))
 
+    def ring_index(self) -> RingIndex:
+        """An index of all full rings."""
+        return RingIndex(self.full_ring_sides())
+
     def catalog(self) -> Catalog:
         """A catalogue straight from the sources, without the cost of table-wide ids."""
         return Catalog(self.stars(), self.ring_vertices(), stage(self.edges()), self.ephemeris)
@@ -90,10 +95,11 @@ class Sky:
         """The chart frames of the observations."""
         return frames.chart_frames(self.accepted_observations(), "obs_id", *kept)
 
-    def observation_layers(self) -> dict[str, DataFrame]:
-        """The three layers of the observations' charts, with plain coordinates."""
-        catalog, chart_frames = self.catalog(), stage(self.observation_frames("culture_id"))
-        return {name: draw_layer(name, catalog, chart_frames) for name in ALL_LAYERS}
+    def catalog_and_frames(self) -> tuple[Catalog, DataFrame]:
+        """All that is needed to draw the observations' three layers."""
+        return side_by_side(
+            self.spark, self.catalog, lambda: stage(self.observation_frames("culture_id"))
+        )
 
     def request_frames(self) -> DataFrame:
         """The chart frames of the requests, staged."""
@@ -106,7 +112,15 @@ class Sky:
             layers.star_points(stars, self.observation_frames(), "obs_id")
         )
 
-    def request_figures(self, request_frames: DataFrame) -> DataFrame:
+    def figure_lookup(self) -> Lookup:
+        """All cultures' figures, ready to be drawn."""
+        return layers.figure_lookup(shapes.figure_shapes(self.edges(), self.stars()))
+
+    def ring_lookup(self) -> Lookup:
+        """All cultures' named rings, ready to be drawn."""
+        return layers.ring_lookup(shapes.ring_shapes(self.ring_vertices(), self.edges()))
+
+    def request_figures(self) -> DataFrame:
         """The multi-line of each figure on each of the requests' charts."""
-        figures = layers.figure_lookup(shapes.figure_shapes(self.edges(), self.stars()))
+        figures, request_frames = side_by_side(self.spark, self.figure_lookup, self.request_frames)
         return layers.figure_lines(figures, request_frames, "request_id")

@@ -1,0 +1 @@
+SELECT obs_id, hip, magnitude, if(x IS NULL, NULL, struct_pack(x, y)) AS geometry FROM star_layer

@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS_SETTING = "spark.zenithal.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Results never depend on these; they only make jobs quicker or tidier.
 RECOMMENDED_SETTINGS = {

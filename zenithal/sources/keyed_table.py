@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from zenithal.functions.formulas import choose
 from zenithal.operators.joins import prefixed
 from zenithal.operators.ordering import latest
-from zenithal.sources.storage import child_names, is_complete, replace_table
+from zenithal.sources.storage import child_names, is_complete, read_folders, replace_table
 
 # Once this many change sets wait, they are folded into a new snapshot.
 COMPACT_AFTER = 16
@@ -89,12 +89,15 @@ class KeyedTable:
         replace_table(records, self._folder(kind, number))
 
     def _scan(self, kind: str, numbers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, is_deleted BOOLEAN, commit_no BIGINT")
-        return reader.parquet(*(self._folder(kind, number) for number in numbers))
+        folders = [self._folder(kind, number) for number in numbers]
+        schema = f"{self.schema}, is_deleted BOOLEAN, commit_no BIGINT"
+        return read_folders(self.spark, folders, schema)
 
     def _last(self, kind: str) -> int | None:
-        newest_first = reversed(self._numbers(kind))
-        return next((n for n in newest_first if is_complete(self.spark, self._folder(kind, n))), None)
+        for number in reversed(self._numbers(kind)):
+            if is_complete(self.spark, self._folder(kind, number)):
+                return number
+        return None
 
     def _numbers(self, kind: str) -> list[int]:
         names = child_names(self.spark, f"{self.path}/{kind}")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark writes this file last, so a folder without it is unfinished.
@@ -33,17 +34,22 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that is written bit by bit; before the first write it has no rows."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    paths = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return read_folders(spark, [path] if exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The declared columns of the Parquet files in any number of folders, even none."""
+    fields = StructType.fromDDL(schema)
+    if not paths:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    return spark.read.schema(fields).parquet(*paths).select(*fields.names)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -54,7 +60,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -62,10 +68,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, resolved the way Spark resolves it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop FileSystem and Path objects of `path`; PySpark has no public way to them."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,13 +3,20 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.sources.storage import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
@@ -40,15 +47,45 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and return them from there.
+    """Write `rows` to a fresh folder and return them from there.
 
     This computes them once, cuts their lineage, and gives later joins a true size to plan with,
     which a checkpoint would not.
     """
+    return _stage(rows)[0]
+
+
+def stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The staged rows, and how many bytes their files take."""
+    staged, path = _stage(rows)
+    file_system, location = locate(rows.sparkSession, path)
+    return staged, file_system.getContentSummary(location).getLength()
+
+
+def _stage(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if (temporary := _temporary_tables.get()) is not None:
+        temporary.append(locate(spark, path))
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove, at the end of a block or decorated function, the tables that it staged.
+
+    Use it around work whose results are stored elsewhere. Other staged tables stay, as
+    checkpoints do, because a DataFrame may still read them.
+    """
+    staged_here = []
+    token = _temporary_tables.set(staged_here)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for file_system, location in staged_here:
+            file_system.delete(location, True)
 
 
 def freeze(rows: DataFrame) -> DataFrame:
