@@ -1,14 +1,20 @@
 """Running queries for the tests, and comparing their rows whatever the order."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from zenithal.queries import all_queries
+from zenithal.session import BROADCAST_ROWS_SETTING
+
+# Settings under which every join takes the way that it takes when both its sides are huge.
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Columns whose values wrap around, and where.
 FULL_CIRCLE = {
@@ -17,6 +23,25 @@ FULL_CIRCLE = {
 }
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply some session settings for the length of a block."""
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
     """Collect the named queries' rows, a few at a time, since small queries leave cores idle."""
     queries = all_queries()

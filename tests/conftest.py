@@ -6,12 +6,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.comparing", "tests.brute_force.laws")
-
 from tests.brute_force.model import Model
+from tests.comparing import NO_BROADCASTS, settings_of
 from tests.odd_sky import odd_tables, write_table
+from zenithal.jobs.catalog import build_catalog
 from zenithal.queries.sky import Sky
-from zenithal.session import BROADCAST_ROWS_SETTING, build_session
+from zenithal.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -59,12 +59,17 @@ def model(odd_dir) -> Model:
     return Model(odd_dir)
 
 
+@pytest.fixture(scope="session")
+def stored(spark, sky, tmp_path_factory) -> tuple[str, str]:
+    """The paths of the catalogue and ephemeris built from the odd tables."""
+    home = tmp_path_factory.mktemp("stored")
+    paths = str(home / "catalog"), str(home / "ephemeris")
+    build_catalog(spark, sky.catalog_sources(), *paths)
+    return paths
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(spark) -> Iterator[None]:
     """Makes every join take the way that it takes when both its sides are huge."""
-    limits = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for setting, value in limits.items():
-        spark.conf.set(setting, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting)
+    with settings_of(spark, NO_BROADCASTS):
+        yield

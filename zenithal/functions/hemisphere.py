@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zenithal.functions.batches import run_lengths
 from zenithal.functions.projection import CENTRE, EAST, NORTH
 from zenithal.functions.wkb import MULTI_POLYGON, POLYGON, counted_parts, counted_points, tagged
 from zenithal.session import ship_with_tasks
@@ -57,8 +58,7 @@ def cut_at_horizon(rings: pa.Array, is_over_half_sky: pa.Array, *axes: pa.Array)
 
     # Every loop is a polygon of its own, except for a hole in the whole disc.
     is_hole = is_whole_disc[loop_shape] & (np.diff(loop_shape, prepend=-1) == 0)
-    loops_per_polygon = np.diff(np.flatnonzero(~is_hole), append=len(is_hole))
-    polygons = tagged(POLYGON, counted_parts(counted_points(x, y, n_points), loops_per_polygon))
+    polygons = tagged(POLYGON, counted_parts(counted_points(x, y, n_points), run_lengths(~is_hole)))
     n_polygons = np.bincount(loop_shape[~is_hole], minlength=len(rings))
     encoded = tagged(MULTI_POLYGON, counted_parts(polygons, n_polygons))
     parts = {"chart_area": np.maximum(area, 0.0), "wkb": pc.if_else(n_polygons > 0, encoded, None)}

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
-from zenithal.operators.joins import spread
+from zenithal.operators.joins import Lookup, spread
+from zenithal.plans import layers, shapes
 from zenithal.plans.boundaries import boundary_table, ring_points
 from zenithal.plans.cultures import edge_table, rejected_cultures
 from zenithal.plans.exports import export_lines, exported_stars, rejected_exports
-from zenithal.plans.layers import stack
 from zenithal.plans.stars import EPOCH_YEAR, clean_stars, keep_positioned
 from zenithal.sources import schemas
 from zenithal.sources.readers import SourceError, read_source
@@ -47,6 +47,14 @@ class Catalog:
             EPHEMERIS.name: self.ephemeris,
         }
 
+    def figure_lookup(self) -> Lookup:
+        """All cultures' figures, ready to be drawn on any number of charts."""
+        return layers.figure_lookup(shapes.figure_shapes(self.edges, self.stars))
+
+    def ring_lookup(self) -> Lookup:
+        """All cultures' named rings, ready to be drawn on any number of charts."""
+        return layers.ring_lookup(shapes.ring_shapes(self.boundaries, self.edges))
+
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` under their stored names."""
         for name, rows in self.tables().items():
@@ -64,7 +72,7 @@ class Catalog:
             )
             for name, rows in self.tables().items()
         }
-        return stack(summaries, "table_name")
+        return layers.stack(summaries, "table_name")
 
 
 def build_catalog(

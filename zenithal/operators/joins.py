@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import choose, derive, double
 from zenithal.session import broadcast_limit, task_count
 from zenithal.workspace import stage, stage_and_weigh
 
@@ -17,6 +17,9 @@ CONSTANT_ROWS = 1024
 # A table whose files are larger than this is not broadcast, however few rows it has.
 BROADCAST_BYTES = 128 * 2**20
 
+# Salting aims at this many equal shares of the work per task, so that chance evens out.
+SHARES_PER_TASK = 4
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before costly work; a large one is left unshuffled."""
@@ -75,16 +78,25 @@ def salted_join(
     how: str = "inner",
     condition: str | None = None,
 ) -> DataFrame:
-    """Join `rows` (inner or left) to `table`, splitting each of the `hot_keys` into `n_lanes`.
+    """Join `rows` (inner or any left kind) to `table`, sharing each of the `hot_keys` among tasks.
 
-    A hot key's rows are dealt into its lanes by `row_key`, and its part of the table is repeated
-    in each lane. `hot_keys` is broadcast, so the caller must bound its size.
+    A hot key's rows are dealt by `row_key` into `n_lanes`, and its rows of the table into
+    `n_parts`; every lane then meets every part on its own. Only an inner join can take more than
+    one part. `hot_keys` is broadcast, so the caller must bound its size.
     """
-    hot, lanes, salted = F.broadcast(hot_keys), "coalesce(n_lanes, 1)", [*keys, "_lane"]
-    dealt = derive(rows.join(hot, keys, "left"), _lane=_one_of(lanes, row_key)).drop("n_lanes")
-    repeated = derive(table.join(hot, keys, "left"), _lane=_each_of(lanes)).drop("n_lanes")
-    dealt = dealt.repartition(task_count(rows.sparkSession), *salted)
-    return _join(dealt, repeated.hint("merge"), salted, how, condition).drop("_lane")
+    tasks, hot = task_count(rows.sparkSession), F.broadcast(hot_keys)
+    lanes, parts = "coalesce(n_lanes, 1)", "coalesce(n_parts, 1)"
+    # Rows with a null key match nothing, so they may go anywhere.
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    own_lane = _one_of(f"IF({has_null}, {tasks}, {lanes})", row_key)
+    own_part = f"IF({parts} = 1, 0, {_one_of(parts, ', '.join(table.columns))})"
+    left = choose(rows.join(hot, keys, "left"), *rows.columns, _lane=own_lane, _part=_each_of(parts))
+    right = choose(
+        table.join(hot, keys, "left"), *table.columns, _lane=_each_of(lanes), _part=own_part
+    )
+    salted = [*keys, "_lane", "_part"]
+    joined = _join(left.repartition(tasks, *salted), right.hint("merge"), salted, how, condition)
+    return joined.drop("_lane", "_part")
 
 
 def _join(
@@ -111,6 +123,7 @@ class Lookup:
         self.size = math.inf
         if n_bytes <= BROADCAST_BYTES:
             self.size = self.table.coalesce(1).selectExpr(f"sum({weight})").collect()[0][0] or 0
+        self.is_small = self.size <= broadcast_limit(table.sparkSession)
 
     def join(
         self, rows: DataFrame, row_key: str, how: str = "inner", condition: str | None = None
@@ -118,22 +131,29 @@ class Lookup:
         """Join `rows` (inner or any left kind) to the table. `row_key` tells them apart.
 
         A table within the broadcast limit is sent to the rows. Otherwise every key that makes
-        more than its share of the output is salted.
+        more than its share of the output is salted, which takes one more pass over `rows`.
         """
-        spark = rows.sparkSession
-        if self.size <= broadcast_limit(spark):
+        if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how, condition)
-        hot_keys = self._hot_keys(rows, shares=4 * task_count(spark))
+        hot_keys = self._hot_keys(rows, can_split_table=how == "inner")
         return salted_join(rows, row_key, self.table, self.keys, hot_keys, how, condition)
 
-    def _hot_keys(self, rows: DataFrame, shares: int) -> DataFrame:
-        """The keys with more than one share of the output, so fewer than `shares` of them."""
+    def _hot_keys(self, rows: DataFrame, can_split_table: bool) -> DataFrame:
+        """The keys with more than one share of the output or of the table, which are thus few."""
+        shares = SHARES_PER_TASK * task_count(rows.sparkSession)
         n_rows = rows.groupBy(*self.keys).agg(F.count("*").alias("n_rows"))
         weights = self.table.groupBy(*self.keys).agg(F.expr(f"sum({self.weight}) AS weight"))
-        work = stage(derive(n_rows.join(weights, self.keys), work="double(n_rows) * weight"))
-        share = max(1.0, (work.agg(F.sum("work")).first()[0] or 0) / shares)
-        hot = work.where(f"work > {share}")
-        return choose(hot, *self.keys, n_lanes=f"least(n_rows, ceil(work / {share}))")
+        sizes = stage(n_rows.join(weights, self.keys, "left").fillna({"weight": 1}))
+        work = "double(n_rows) * weight"
+        totals = sizes.selectExpr(f"sum({work})", "sum(weight)").first()
+        work_share, table_share = (double(max(1, (total or 0) / shares)) for total in totals)
+        split = choose(
+            sizes,
+            *self.keys,
+            n_parts=f"ceil(weight / {table_share})" if can_split_table else "1",
+            n_lanes=f"least(n_rows, ceil({work} / {work_share} / n_parts))",
+        )
+        return split.where("n_lanes * n_parts > 1")
 
 
 def _one_of(count: int | str, key: str) -> str:

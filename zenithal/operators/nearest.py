@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from zenithal.functions.formulas import INFINITY, choose, derive
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
-from zenithal.operators.joins import Lookup, deal
+from zenithal.operators.joins import Lookup
 from zenithal.operators.ordering import top_k
+from zenithal.session import task_count
 from zenithal.workspace import stage
 
 # Nested grids over unit vectors. The finest cells are smaller than the gap between two doubles.
@@ -29,29 +30,35 @@ def nearest_points(
     that remain are opened further. So neither an empty region nor a dense clump makes a probe
     meet more than a few cells' worth of points.
     """
-    distinct = deal(probes.select(*probe).distinct(), *probe)
-    searching = derive(stage(distinct), bound=INFINITY, parent="explode(sequence(0L, 7L))")
+    distinct = stage(probes.select(*probe).distinct())
+    searching = derive(distinct, bound=INFINITY, parent="explode(sequence(0L, 7L))")
+    here, box = Box.at(probe), Box.around(point)
+    cell_bound = f"min(IF(n_points >= {k}, {box.farthest_squared(here)}, NULL))"
     leaves, cell_keys, open_points = [], [_octant(point)], points
     for side in CELL_SIDES:
         cell_keys.append(cell_of(cubes(point, side)))
-        cells = _summarise_cells(open_points, point, cell_keys)
-        kept = stage(_cells_within_bound(searching, probe, cells, Box.around(point), k))
-        leaves.append(kept.where("is_leaf"))
-        searching = choose(kept.where("NOT is_leaf"), *probe, "bound", parent="cell")
+        cells = Lookup(_summarise_cells(open_points, point, cell_keys), ["parent"])
+        near = _within_bound(searching, probe, cells, cell_bound, box.nearest_squared(here))
+        kept = stage(choose(near, *probe, "bound", "is_leaf", parent="cell"))
+        leaves.append(kept.where("is_leaf").drop("is_leaf"))
+        searching = kept.where("NOT is_leaf").drop("is_leaf")
         if searching.isEmpty():
             break
         opened = searching.select("parent").distinct()
         open_points = points.join(opened, F.expr(f"{cell_keys[-1]} = parent"), "left_semi")
 
     searches = reduce(DataFrame.unionByName, leaves)
-    in_cells = derive(points, cell=f"explode(array({', '.join(cell_keys[1:])}))")
-    wanted = in_cells.join(searches.select("cell").distinct(), "cell", "left_semi")
+    in_cells = derive(points, parent=f"explode(array({', '.join(cell_keys[1:])}))")
+    wanted = Lookup(searches.select("parent").distinct(), ["parent"])
     # Of any number of points at one position, only the first k can be among the k nearest.
-    contenders = top_k(wanted, ["cell", *point], [key], k).drop("rank")
-    pairs = Lookup(contenders, ["cell"]).join(searches, probe.x)
-    distance = Box.at(probe).farthest_squared(Box.at(point))
-    ranked = top_k(pairs.where(f"{distance} <= bound"), list(probe), [distance, key], k)
-    return ranked.select(*probe, "rank", *points.columns)
+    contenders = top_k(wanted.join(in_cells, key, "left_semi"), ["parent", *point], [key], k)
+    # The nearest points of k separate classes are k points, and so give a much tighter bound.
+    distance = here.farthest_squared(Box.at(point))
+    classes = (f"min(IF(pmod(hash({key}), {k}) = {n}, {distance}, {INFINITY}))" for n in range(k))
+    point_bound = f"greatest(0, {', '.join(classes)})"
+    contenders = Lookup(contenders.drop("rank"), ["parent"])
+    near = _within_bound(searches, probe, contenders, point_bound, distance)
+    return top_k(near, list(probe), [distance, key], k).select(*probe, "rank", *points.columns)
 
 
 def _octant(point: Vector) -> str:
@@ -68,16 +75,18 @@ def _summarise_cells(points: DataFrame, point: Vector, cell_keys: list[str]) ->
     return derive(cells, is_leaf=is_leaf)
 
 
-def _cells_within_bound(
-    searching: DataFrame, probe: Vector, cells: DataFrame, box: Box, k: int
+def _within_bound(
+    searching: DataFrame, probe: Vector, children: Lookup, new_bound: str, distance: str
 ) -> DataFrame:
-    """Tighten each probe's squared `bound` on the next grid, and keep the cells inside it.
+    """Tighten each probe's squared `bound` by an aggregate, and keep the children inside it.
 
-    Searches meet their cells twice, so that only the few pairs that pass are ever written.
+    Searches meet their children twice, so that only the few pairs that pass are ever sorted or
+    written.
     """
-    children, here = Lookup(cells, ["parent"]), Box.at(probe)
-    offered = f"least(bound, IF(n_points >= {k}, {box.farthest_squared(here)}, NULL))"
+    searching = searching.repartition(task_count(searching.sparkSession), *probe)
     offers = children.join(searching, probe.x).groupBy(*probe)
-    tightened = searching.drop("bound").join(offers.agg(F.expr(f"min({offered}) bound")), [*probe])
-    kept = children.join(tightened, probe.x).where(f"{box.nearest_squared(here)} <= bound")
-    return kept.select(*probe, "bound", "cell", "is_leaf")
+    bounds = offers.agg(F.expr(f"least(min(bound), {new_bound}) AS bound"))
+    tightened = searching.drop("bound").join(bounds, list(probe))
+    if not children.is_small:
+        tightened = stage(tightened)
+    return children.join(tightened, probe.x).where(f"{distance} <= bound")

@@ -1,5 +1,6 @@
 """Joining points that lie within a fixed distance of each other."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.operators.grid import Sides, cell_of, sum_of_squares, with_cells_near
-from zenithal.operators.joins import prefixed, salted_join
+from zenithal.operators.joins import SHARES_PER_TASK, prefixed, salted_join
+from zenithal.session import task_count
 
 # Cells are this many reaches wide. Wider cells copy fewer points over their borders but hold
 # more candidates.
 CELL_REACHES = 8
 
-# A cell with more points than this is dealt into lanes of about this many.
+# A cell with more points than this is split, on both sides, until it fills the cluster.
 LANE_POINTS = 512
 SAMPLE_ONE_IN = 64
 MOST_SALTED_CELLS = 10_000
@@ -55,7 +57,9 @@ def near_join(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key:
     seeking = with_cells_near(left, sides, margins=scaled(reaches, 1 + 1e-9))
     settled = derive(right, cell=cell_of(sides))
     sampled = settled.where(f"pmod(hash({key}), {SAMPLE_ONE_IN}) = 0").groupBy("cell").count()
-    lanes = choose(sampled, "cell", n_lanes=f"ceil(count * {SAMPLE_ONE_IN} / {LANE_POINTS})")
+    most = math.isqrt(SHARES_PER_TASK * task_count(left.sparkSession)) + 1
+    wanted = f"least(ceil(count * {SAMPLE_ONE_IN} / {LANE_POINTS}), {most})"
+    lanes = choose(sampled, "cell", n_lanes=wanted, n_parts=wanted)
     crowded = lanes.where("n_lanes > 1").orderBy(F.desc("n_lanes"), "cell").limit(MOST_SALTED_CELLS)
     others = prefixed(settled, "other_", keep=["cell"])
     candidates = salted_join(others, f"other_{key}", seeking, ["cell"], crowded)

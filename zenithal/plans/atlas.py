@@ -1,7 +1,7 @@
 """Dividing the sky into atlas pages, by quartering every page that holds too many stars."""
 
+import math
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from zenithal.functions.brightness import BRIGHTNESS_KEY
 from zenithal.functions.formulas import choose, clamp, derive
 from zenithal.operators.joins import Lookup
+from zenithal.workspace import stage
 
 PAGE = ["page_depth", "page_x", "page_y"]
 
 # Depths that one count of the stars decides. A task then sums at most 4 ** 6 counts at a time.
-DEPTHS_PER_PASS = 7
+MOST_DEPTHS_PER_PASS = 7
 
 
 def assign_pages(stars: DataFrame, capacity: int = 200, max_depth: int = 20) -> DataFrame:
@@ -29,16 +30,23 @@ def assign_pages(stars: DataFrame, capacity: int = 200, max_depth: int = 20) ->
         fine_y=clamp(f"floor({per_side} * (dec_degrees + 90) / 180)", 0, per_side - 1),
     )
     columns, paged = pending.columns, []
-    for depths in batched(range(max_depth + 1), DEPTHS_PER_PASS):
+    depths = range(min(MOST_DEPTHS_PER_PASS, max_depth + 1))
+    while True:
         cell = {f"cell_{a}": f"shiftright(fine_{a}, {max_depth - depths[-1]})" for a in "xy"}
         celled = derive(pending, **cell)
         counts = celled.groupBy(*cell).count()
         cells = Lookup(_page_depths(counts, depths, capacity, max_depth), list(cell))
         placed = cells.join(celled, "hip")
         paged.append(placed.where("page_depth IS NOT NULL"))
-        if cells.table.where("page_depth IS NULL").isEmpty():
+        fullness = cells.table.where("page_depth IS NULL").agg(F.avg("count")).first()[0]
+        if fullness is None:
             break
         pending = placed.where("page_depth IS NULL").select(*columns)
+        if not cells.is_small:
+            pending = stage(pending)
+        # Go only a little deeper than evenly spread stars would need, so cells stay few.
+        n_depths = min(round(math.log(fullness / capacity, 4)) + 2, MOST_DEPTHS_PER_PASS)
+        depths = range(depths.stop, min(depths.stop + n_depths, max_depth + 1))
     return choose(
         reduce(DataFrame.unionByName, paged),
         *stars.columns,
@@ -47,7 +55,7 @@ def assign_pages(stars: DataFrame, capacity: int = 200, max_depth: int = 20) ->
     )
 
 
-def _page_depths(counts: DataFrame, depths: tuple, capacity: int, max_depth: int) -> DataFrame:
+def _page_depths(counts: DataFrame, depths: range, capacity: int, max_depth: int) -> DataFrame:
     """For cells counted at the last of `depths`, the first depth at which theirs is a page."""
 
     def ancestor(depth: int) -> str:
@@ -60,7 +68,7 @@ def _page_depths(counts: DataFrame, depths: tuple, capacity: int, max_depth: int
     )
     otherwise = max_depth if depths[-1] == max_depth else "NULL"
     rooted = derive(counts, root=ancestor(depths[0])).repartition("root")
-    return choose(rooted, "cell_x", "cell_y", page_depth=f"CASE {cases} ELSE {otherwise} END")
+    return choose(rooted, *counts.columns, page_depth=f"CASE {cases} ELSE {otherwise} END")
 
 
 def page_index(paged_stars: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import choose, derive, where_derived
 from zenithal.operators.ordering import latest
-from zenithal.plans.stars import clean_stars
-from zenithal.sources.schemas import STAR_CATALOG, STAR_EXPORT_HEADERS
+from zenithal.plans.stars import HAS_POSITION, with_star_columns
+from zenithal.sources.schemas import STAR_CATALOG, STAR_COLUMNS, STAR_EXPORT_HEADERS
 
 # Of several lines for one star, the one with the greatest of these wins.
 LINE_PRECEDENCE = ["landed_at", "file_id", "line_no"]
@@ -107,4 +107,5 @@ def rejected_exports(lines: DataFrame) -> DataFrame:
 
 def exported_stars(lines: DataFrame) -> DataFrame:
     """Each star's newest good line with a position, cleaned, and where that line came from."""
-    return latest(clean_stars(lines, *LINE_PRECEDENCE), ["hip"], LINE_PRECEDENCE)
+    stars = with_star_columns(where_derived(lines, HAS_POSITION))
+    return latest(stars.select(*STAR_COLUMNS, *LINE_PRECEDENCE), ["hip"], LINE_PRECEDENCE)

@@ -1,34 +1,19 @@
 """Where the names of figures go on a chart."""
 
-import math
-from itertools import product
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import choose, derive, double
+from zenithal.functions.lettering import find_room
 from zenithal.functions.projection import above_horizon
 from zenithal.plans.clipping import visible_strokes
 from zenithal.plans.cultures import LABELS
 from zenithal.plans.layers import position_of
-from zenithal.session import ship_with_tasks, task_count
-
-ship_with_tasks(__name__)
+from zenithal.session import task_count
 
 # The size of lettering in chart units, where the horizon has radius 1.
 LETTER_WIDTH, LETTER_HEIGHT = 0.012, 0.022
 
-# Ink is tracked on a grid of this many squares a side. A name keeps one square clear around it.
-INK_SQUARES = 400
-
-# A name moves in steps of this length, by at most this many steps.
-MOVE_STEP, MOST_STEPS = 0.02, 25
-
-_PLACED = """iau_abbreviation STRING, iau_name STRING, anchor_x DOUBLE, anchor_y DOUBLE,
-             width DOUBLE, height DOUBLE, label_x DOUBLE, label_y DOUBLE, is_clear BOOLEAN"""
-
 
 def anchors(figures: DataFrame, key: str) -> DataFrame:
     """How much of each drawn figure is up, and the mean position of its visible stars."""
@@ -58,71 +43,25 @@ def place_names(figures: DataFrame, stars: DataFrame, key: str) -> DataFrame:
     `label_y`). One that finds no room stays at its anchor, with `is_clear` false.
     """
     names = choose(
-        anchors(figures, key),
+        anchors(figures, key).where("n_visible > 0"),
         key,
         *LABELS,
         "n_visible",
-        anchor_x="label_x",
-        anchor_y="label_y",
-        width=f"greatest(length(iau_name), 1) * {LETTER_WIDTH}D",
-        height=f"{LETTER_HEIGHT}D",
+        x1="label_x",
+        y1="label_y",
+        x2="label_x",
+        y2="label_y",
+        width=f"greatest(length(iau_name), 1) * {double(LETTER_WIDTH)}",
+        height=double(LETTER_HEIGHT),
     )
     strokes = visible_strokes(figures, key).select(key, "x1", "y1", "x2", "y2")
-    ink = strokes.union(stars.select(key, "x", "y", "x", "y")).withColumnRenamed(key, "chart")
-    tasks = task_count(figures.sparkSession)
-    charts = names.repartition(tasks, key).groupBy(key)
-    charts = charts.cogroup(ink.repartition(tasks, "chart").groupBy("chart"))
-    moves = _moves_by_length()
-    return charts.applyInArrow(
-        lambda names, ink: _place_on_chart(names, ink, moves), f"{key} BIGINT, {_PLACED}"
+    ink = strokes.union(stars.select(key, "x", "y", "x", "y"))
+    # Figures with the most visible stars choose first.
+    charts = (
+        names.unionByName(ink, allowMissingColumns=True)
+        .repartition(task_count(figures.sparkSession), key)
+        .sortWithinPartitions(key, F.desc("n_visible"), *LABELS)
     )
-
-
-def _moves_by_length() -> list[tuple[float, float]]:
-    steps = product(range(-MOST_STEPS, MOST_STEPS + 1), repeat=2)
-    by_length = sorted((math.hypot(right, up), right, up) for right, up in steps)
-    return [(r * MOVE_STEP, u * MOVE_STEP) for length, r, u in by_length if length <= MOST_STEPS]
-
-
-def _place_on_chart(names: pa.Table, ink: pa.Table, moves: list) -> pa.Table:
-    """Figures with the most visible stars choose first."""
-    names = names.filter(names["anchor_x"].is_valid())
-    names = names.sort_by([("n_visible", "descending"), *((name, "ascending") for name in LABELS)])
-    inked = _ink_grid(*(ink[name].to_numpy() for name in ("x1", "y1", "x2", "y2")))
-    wishes = zip(*(names[name].to_pylist() for name in ("anchor_x", "anchor_y", "width", "height")))
-    spots = [_claim_spot(inked, moves, *wish) for wish in wishes]
-    x, y, is_clear = np.array(spots, dtype=float).reshape(-1, 3).T
-    kept = {name: names[name] for name in names.column_names if name != "n_visible"}
-    return pa.table(kept | {"label_x": x, "label_y": y, "is_clear": is_clear > 0})
-
-
-def _ink_grid(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) -> np.ndarray:
-    """Mark points along every stroke, no more than one square apart."""
-    n_marks = (np.hypot(x2 - x1, y2 - y1) * INK_SQUARES / 2).astype(int) + 2
-    stroke = np.repeat(np.arange(len(x1)), n_marks)
-    part = (np.arange(len(stroke)) - (np.cumsum(n_marks) - n_marks)[stroke]) / (n_marks[stroke] - 1)
-    columns, rows = (
-        ((start[stroke] + (end - start)[stroke] * part + 1) * INK_SQUARES / 2).astype(int)
-        for start, end in ((x1, x2), (y1, y2))
-    )
-    inked = np.zeros((INK_SQUARES + 1, INK_SQUARES + 1), dtype=bool)
-    inked[rows, columns] = True
-    return inked
-
-
-def _claim_spot(
-    inked: np.ndarray, moves: list, anchor_x: float, anchor_y: float, width: float, height: float
-) -> tuple[float, float, bool]:
-    def squares(middle: float, size: float, margin: int) -> slice:
-        low = int((middle - size / 2 + 1) * INK_SQUARES / 2) - margin
-        return slice(max(low, 0), int((middle + size / 2 + 1) * INK_SQUARES / 2) + margin + 1)
-
-    spot = anchor_x, anchor_y, False
-    for right, up in moves:
-        x, y = anchor_x + right, anchor_y + up
-        is_on_chart = math.hypot(abs(x) + width / 2, abs(y) + height / 2) <= 1
-        if is_on_chart and not inked[squares(y, height, 1), squares(x, width, 1)].any():
-            spot = x, y, True
-            break
-    inked[squares(spot[1], height, 0), squares(spot[0], width, 0)] = True
-    return spot
+    schema = f"{charts.schema.toDDL()}, label_x DOUBLE, label_y DOUBLE, is_clear BOOLEAN"
+    placed = charts.mapInArrow(find_room, schema).drop("n_visible", "x2", "y2")
+    return placed.withColumnsRenamed({"x1": "anchor_x", "y1": "anchor_y"})

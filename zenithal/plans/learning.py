@@ -25,9 +25,13 @@ IS_RESERVED = "hip % 5 = 0"
 # From the hottest stars to the coolest.
 SPECTRAL_CLASSES = "OBAFGKM"
 
-# Clues to a star's class, and when each applies. The difference between the two magnitudes only
-# restates the colour, so it is used just where that is missing.
-CLUES = {"colour": "true", "band_difference": "colour IS NULL", "reduced_motion": "true"}
+# Clues to a star's class. The difference between the two magnitudes only restates the colour, so
+# it is used just where that is missing.
+CLUES = {
+    "redness": "colour",
+    "band_difference": "IF(colour IS NULL, visual - instrument, NULL)",
+    "reduced_motion": "coalesce(visual, instrument) + 5 * speed / ln(10)",
+}
 
 
 @dataclass(frozen=True)
@@ -42,20 +46,19 @@ class Learned:
 
 def _with_inputs(stars: DataFrame) -> DataFrame:
     """Add the models' inputs: null if missing, else in a range that keeps predictions finite."""
-    speed = "sqrt(pow(ra_mas_per_year, 2) + pow(dec_mas_per_year, 2))"
-    ranges = {
-        "instrument": ("inst_mag", -30, 40),
-        "colour": ("b_v", -1, 4),
-        "nearness": ("asinh(parallax_mas)", -10, 10),
-        "uncertainty": ("asinh(e_plx)", 0, 10),
-        "speed": (f"asinh({speed})", 0, 12),
-    }
+
+    def held(value: str, low: float, high: float) -> str:
+        return f"IF({is_finite(value)}, {clamp(value, low, high)}, NULL)"
+
     return derive(
         stars,
-        **{
-            name: f"IF({is_finite(value)}, {clamp(value, low, high)}, NULL)"
-            for name, (value, low, high) in ranges.items()
-        },
+        visual=held("magnitude", -30, 40),
+        instrument=held("inst_mag", -30, 40),
+        colour=held("b_v", -1, 4),
+        nearness=f"ln({held('parallax_mas', 1, 10_000)})",
+        uncertainty=f"ln({held('e_plx', 0.01, 1000)})",
+        motion="sqrt(pow(ra_mas_per_year, 2) + pow(dec_mas_per_year, 2))",
+        speed=f"ln({held('motion', 1, 100_000)})",
     )
 
 
@@ -69,7 +72,7 @@ def learn_magnitudes(stars: DataFrame) -> Learned:
     rows = derive(
         _with_inputs(stars),
         is_held_out=f"magnitude IS NOT NULL AND {IS_RESERVED}",
-        correction=f"{clamp('magnitude', -30, 40)} - coalesce(instrument, 0)",
+        correction="visual - coalesce(instrument, 0)",
     )
     # The power 0 of an input is a term for its being known.
     calibrated = ["1", "instrument", *(f"pow(colour, {power})" for power in range(4))]
@@ -115,9 +118,7 @@ def learn_spectral_classes(stars: DataFrame) -> Learned:
         _with_inputs(stars),
         label=f"IF(left(sp_type, 1) IN ({letters}), left(sp_type, 1), NULL)",
         is_held_out=f"label IS NOT NULL AND {IS_RESERVED}",
-        visual=f"IF(magnitude IS NULL, NULL, {clamp('magnitude', -30, 40)})",
-        band_difference="visual - instrument",
-        reduced_motion="coalesce(visual, instrument) + 5 * speed / ln(10)",
+        **CLUES,
     )
     moments = [F.expr(f"{m}({clue}) AS {m}_{clue}") for clue in CLUES for m in ("avg", "var_pop")]
     training = rows.where("label IS NOT NULL AND NOT is_held_out").groupBy("label")
@@ -136,11 +137,11 @@ def learn_spectral_classes(stars: DataFrame) -> Learned:
 
 def _log_posterior(known: Row, classes: list[Row]) -> str:
     terms = [double(math.log(known.n_stars))]
-    for clue, applies in CLUES.items():
+    for clue in CLUES:
         if all(other[f"avg_{clue}"] is not None for other in classes):
             mean, variance = double(known[f"avg_{clue}"]), double(known[f"var_pop_{clue}"] + 1e-4)
-            surprise = f"(pow({clue} - {mean}, 2) / {variance} + ln({variance})) / 2"
-            terms.append(f"coalesce(IF({applies}, {surprise}, NULL), 0)")
+            surprise = f"pow({clue} - {mean}, 2) * (0.5D / {variance}) + ln({variance}) / 2"
+            terms.append(f"coalesce({surprise}, 0)")
     return " - ".join(terms)
 
 

@@ -72,14 +72,22 @@ class RingIndex:
             heading_y="IF(off_axis > 0, local_y / off_axis, 0)",
             wedge=f"coalesce(pmod({_wedge('atan2(heading_y, heading_x)')}, n_wedges), 0)",
         ).select(*kept, "ring_id", "wedge", "local_z", "off_axis", "heading_x", "heading_y")
-        wedges = Lookup(self._sides_by_wedge(*FROM, *TO), ["ring_id", "wedge"])
+        wedges = Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
         crossings = wedges.join(placed, key).where(_crosses_meridian_below())
         return crossings.groupBy(*kept).count().where("count % 2 = 1").drop("count")
 
     def validity(self) -> DataFrame:
         """Each ring's counts of vertices, empty sides and crossings, and its `status`."""
-        ends = [f"{START} AS head", f"{END} AS tail"]
-        sides = self._sides_by_wedge("vertex_order", "first_wedge", "span", *FROM, *TO, *ends)
+        normal = FROM.cross(TO - FROM)
+        sides = self._sides_by_wedge(
+            "vertex_order",
+            "n_wedges",
+            "first_wedge",
+            "span",
+            head=START,
+            tail=END,
+            **(normal / normal.length()).columns("normal"),
+        )
         wedges = Lookup(sides.where("head != tail"), ["ring_id", "wedge"])
         others = prefixed(wedges.table, "other_", keep=wedges.keys)
         crossings = (
@@ -99,7 +107,7 @@ class RingIndex:
                             WHEN n_crossings > 0 THEN 'self_crossing' ELSE 'simple' END""",
         )
 
-    def _sides_by_wedge(self, *kept: str) -> DataFrame:
+    def _sides_by_wedge(self, *kept: str, **formulas: str) -> DataFrame:
         """One row per side and `wedge` it passes through: `span` of them from `first_wedge`."""
         spanned = derive(
             self.sides.join(self.rings.select("ring_id", "n_wedges"), "ring_id"),
@@ -109,7 +117,8 @@ class RingIndex:
             span="least(highest - lowest + 1, n_wedges)",
         )
         passed = derive(spanned, step="explode(sequence(0L, span - 1))")
-        return choose(passed, "ring_id", "n_wedges", *kept, wedge="(first_wedge + step) % n_wedges")
+        wedge = "(first_wedge + step) % n_wedges"
+        return choose(passed, "ring_id", *FROM, *TO, *kept, wedge=wedge, **formulas)
 
     def _within_caps(self, points: DataFrame, key: str) -> DataFrame:
         """Each point beside the rings whose bounding cap holds it.
@@ -166,15 +175,13 @@ def _crosses_meridian_below() -> str:
 
 def _sides_cross() -> str:
     """Whether each side's ends straddle the other's great circle, on the same half of the sky."""
-    other_from, other_to = Vector.named("other_from"), Vector.named("other_to")
 
-    def side_of(point: Vector, start: Vector, end: Vector) -> str:
-        normal = start.cross(end - start)
-        offset = normal.dot(point - start)
-        return f"IF(abs({offset}) > {TOUCHING} * {normal.length()}, sign({offset}), 0)"
+    def side_of(end: str, normal: str) -> str:
+        offset = Vector.named(end).dot(Vector.named(normal))
+        return f"IF(abs({offset}) > {TOUCHING}, sign({offset}), 0)"
 
-    return f"""abs({side_of(other_to, FROM, TO)} - {side_of(other_from, FROM, TO)}
-        + {side_of(FROM, other_from, other_to)} - {side_of(TO, other_from, other_to)}) = 4"""
+    return f"""abs({side_of("other_to", "normal")} - {side_of("other_from", "normal")}
+                   + {side_of("from", "other_normal")} - {side_of("to", "other_normal")}) = 4"""
 
 
 def stars_in_rings(

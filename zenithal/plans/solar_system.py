@@ -68,7 +68,7 @@ def _turning_skies(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataF
     `doubt` bounds how much the sine of the Sun's altitude can change in half a slot; it is null
     where a sample is missing.
     """
-    places = framing.with_pole(framing.with_centre(deal(instants, key)))
+    places = framing.with_pole(deal(framing.with_centre(instants), key))
     pole, sun = Vector.named("pole"), between(SUN_DAYS[0], SUN_DAYS[1])
     fixed = pole * pole.dot(CENTRE)
     sun_travel = f"{SUN_DAYS[0].degrees_to(SUN_DAYS[1])} + {SUN_DAYS[1].degrees_to(SUN_DAYS[2])}"

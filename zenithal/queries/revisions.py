@@ -33,4 +33,5 @@ def refresh_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = revisions.patchable_star_layer(spark, fresh_folder(spark, "star-layer"))
     revisions.store_star_layer(layer, spread(sky.stars(), "hip"), chart_frames)
     touched = revisions.patch_star_layer(layer, sky.stars(), sky.star_revisions, chart_frames)
-    return touched.join(layer.read().drop("crs", "wkb"), ["obs_id", "hip"], "left")
+    features = layer.read(among=touched.select("hip")).drop("crs", "wkb")
+    return touched.join(features, ["obs_id", "hip"], "left")

@@ -59,24 +59,30 @@ class KeyedTable:
         if number > (self._last("snapshots") or 0):
             self._write(self.records(), "snapshots", number)
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        return self.records().where("NOT is_deleted").drop("is_deleted")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows that the table holds now; see `records` for `among`."""
+        return self.records(among).where("NOT is_deleted").drop("is_deleted")
 
-    def records(self) -> DataFrame:
-        """The winning record of every key, deleted or not. Only changed keys are ranked."""
+    def records(self, among: DataFrame | None = None) -> DataFrame:
+        """The winning record of every key, deleted or not. Only changed keys are ranked.
+
+        `among` may hold some of the key columns, to read just the keys that match one of its rows.
+        """
         snapshot = self._last("snapshots")
         stored = self._scan("snapshots", [] if snapshot is None else [snapshot])
         waiting = [n for n in self._numbers("changes") if n > (snapshot or 0)]
         waiting = [n for n in waiting if is_complete(self.spark, self._folder("changes", n))]
-        if waiting:
-            changes = self._scan("changes", waiting)
-            changed = prefixed(changes.select(*self.keys).distinct(), "changed_")
-            is_changed = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in self.keys))
-            rivals = stored.join(changed, is_changed, "left_semi").unionByName(changes)
-            winners = latest(rivals, self.keys, [*self.precedence, "commit_no"])
-            stored = stored.join(changed, is_changed, "left_anti").unionByName(winners)
-        return stored.select(*StructType.fromDDL(self.schema).names, "is_deleted")
+        changes = self._scan("changes", waiting)
+        if among is not None:
+            stored = self._winners(_matching(stored.union(changes), among, "left_semi"))
+        elif waiting:
+            changed = changes.select(*self.keys)
+            rivals = _matching(stored, changed, "left_semi").union(changes)
+            stored = _matching(stored, changed, "left_anti").union(self._winners(rivals))
+        return stored.drop("commit_no")
+
+    def _winners(self, records: DataFrame) -> DataFrame:
+        return latest(records, self.keys, [*self.precedence, "commit_no"])
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         columns = {
@@ -105,3 +111,8 @@ class KeyedTable:
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/{number:010d}"
+
+
+def _matching(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    is_same = " AND ".join(f"{key} <=> wanted_{key}" for key in keys.columns)
+    return records.join(prefixed(keys.distinct(), "wanted_"), F.expr(is_same), how)

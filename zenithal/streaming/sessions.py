@@ -46,8 +46,7 @@ class SessionStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the requests into their users' stored sessions."""
-        users = batch.select("user_id").distinct()
-        stored = self.sessions.read().join(users, "user_id", "left_semi")
+        stored = self.sessions.read(among=batch.select("user_id"))
         self.sessions.commit(session_changes(stored, batch, self.gap_minutes), batch_id + 1)
 
     def result(self) -> DataFrame:
