@@ -9,7 +9,16 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 
 from tests.brute_force import sphere
-from tests.brute_force.model import MAS, Chart, Model, brightness, clean, components, finite, grouped
+from tests.brute_force.model import (
+    MAS,
+    Chart,
+    Model,
+    brightness,
+    clean,
+    components,
+    finite,
+    grouped,
+)
 
 EXPECTED = {}
 
@@ -123,7 +132,8 @@ def stream_chart_frames(m: Model):
 
 @expected
 def star_layer(m: Model):
-    return [(c.id, s.hip, s.magnitude, x, y) for c in m.observations for s, x, y in c.place(m.stars)]
+    for c in m.observations:
+        yield from ((c.id, star.hip, star.magnitude, x, y) for star, x, y in c.place(m.stars))
 
 
 @expected
@@ -217,7 +227,8 @@ def export_sky_geometry(m: Model):
     for figure in m.figures:
         if figure[:2] in m.full_rings:
             ring = m.rings[figure[:2]]
-            yield "constellation_boundaries", *figure, len(ring), f"000000000300000001{listed(ring)}"
+            wkb = f"000000000300000001{listed(ring)}"
+            yield "constellation_boundaries", *figure, len(ring), wkb
 
 
 @expected
@@ -319,7 +330,8 @@ def densify_boundaries(m: Model):
 @expected
 def simplify_boundaries(m: Model):
     def between(at: np.ndarray, first: int, last: int) -> list[int]:
-        off = {n: sphere.degrees_from_arc(at[n], at[first], at[last]) for n in range(first + 1, last)}
+        inner = range(first + 1, last)
+        off = {n: sphere.degrees_from_arc(at[n], at[first], at[last]) for n in inner}
         most = max(off.values(), default=0)
         far = min((n for n in off if off[n] >= most - 1e-9), default=None)
         if far is None or off[far] <= 1:
@@ -428,7 +440,8 @@ def consensus_figure_links(m: Model):
 
 @expected
 def star_hop_distances(m: Model):
-    links = [(*ends, d) for *pair, _, _, _, d in consensus_figure_links(m) for ends in permutations(pair)]
+    one_way = [(a, b, length) for a, b, *_, length in consensus_figure_links(m)]
+    links = one_way + [(b, a, length) for a, b, length in one_way]
     hops = {star.hip: 0 for star in m.down_to(2)}
     degrees, is_settled = dict.fromkeys(hops, 0.0), False
     while not is_settled:
@@ -487,7 +500,8 @@ def brightest_visible_stars(m: Model):
         for start in range(0, len(stars), 100):
             if len(found) < 10:
                 found += c.visible(stars[start : start + 100])
-        yield from ((c.id, n, s.hip, s.magnitude, x, y) for n, (s, x, y) in enumerate(found[:10], 1))
+        for rank, (star, x, y) in enumerate(found[:10], 1):
+            yield c.id, rank, star.hip, star.magnitude, x, y
 
 
 @expected

@@ -202,7 +202,8 @@ def place_figure_names(m: Model, rows: list):
         lines = [np.linspace(s[5:7], s[7:9], 500) for s in strokes.get(request_id, [])]
         x, y = np.vstack([stars, *lines]).T
         for n in names:
-            assert not ((abs(x - n.label_x) < n.width / 2) & (abs(y - n.label_y) < n.height / 2)).any()
+            is_level = abs(y - n.label_y) < n.height / 2
+            assert (abs(x[is_level] - n.label_x) >= n.width / 2).all()
             assert math.hypot(abs(n.label_x) + n.width / 2, abs(n.label_y) + n.height / 2) <= 1
         for a, b in combinations(names, 2):
             is_beside = abs(a.label_x - b.label_x) >= (a.width + b.width) / 2
@@ -230,7 +231,8 @@ def encode_layer_geometry(m: Model, rows: list):
         for labels, ring in c.polygons.items():
             wanted["constellation_boundaries", c.id, None, *labels] = wkb.POLYGON, [ring]
     for row in rows:
-        kind, parts = wanted.pop((row.layer, row.obs_id, row.hip, row.iau_abbreviation, row.iau_name))
+        feature = row.layer, row.obs_id, row.hip, row.iau_abbreviation, row.iau_name
+        kind, parts = wanted.pop(feature)
         decoded_kind, decoded_parts = wkb.decode(bytes.fromhex(row.wkb_hex))
         assert (decoded_kind, row.crs) == (kind, "EPSG:3857")
         for decoded, part in zip(decoded_parts, parts, strict=True):

@@ -100,7 +100,8 @@ class Chart:
         self.eps = 84381.406 - 46.836769 * t
         drift = np.polyval([1.3915817, 4612.156534, 0.014506], t)
         drift += self.dpsi * math.cos(math.radians(self.eps / 3600))
-        self.gast = (360 * (0.7790572732640 + 1.00273781191135448 * self.d_ut1) + drift / 3600) % 360
+        spin = 0.7790572732640 + 1.00273781191135448 * self.d_ut1
+        self.gast = (360 * spin + drift / 3600) % 360
         turns = [
             (3, np.polyval([0.01801828, 0.2988499, 2306.083227, 2.650545], t)),
             (2, -np.polyval([-0.04182264, -0.4294934, 2004.191903, 0], t)),
@@ -269,10 +270,10 @@ class Model:
     @cached_property
     def figures(self) -> dict[tuple, list[list[int]]]:
         """The star numbers of each figure's lines, by ascending segment."""
-        return {
-            figure: [[e[4] for e in line] for _, line in sorted(grouped(es, lambda e: e[3]).items())]
-            for figure, es in grouped(self.edges, lambda edge: edge[:3]).items()
-        }
+        figures = defaultdict(list)
+        for key, line in sorted(grouped(self.edges, lambda edge: edge[:4]).items()):
+            figures[key[:3]].append([edge[4] for edge in line])
+        return dict(figures)
 
     @cached_property
     def drawn_figures(self) -> dict[tuple, list[list[Row]]]:

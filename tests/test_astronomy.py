@@ -103,7 +103,9 @@ def test_a_whole_chart_keeps_its_known_positions(spark, obs_time):
         [("earth", day, -0.298, -0.890, -0.386) for day in (8554, 8555)],
         ["body", "day_no", "x_au", "y_au", "z_au"],
     )
-    place = derive(spark.range(1), obs_time=obs_time, latitude="-21.232989D", longitude="-44.998945D")
+    place = derive(
+        spark.range(1), obs_time=obs_time, latitude="-21.232989D", longitude="-44.998945D"
+    )
     chart = frames.chart_frames(frames.accepted(frames.check(place, ephemeris)), "id")
     points = layers.star_points(clean_stars(catalog), chart, "id").collect()
     assert {row.hip: pytest.approx((row.x, row.y), abs=2e-6) for row in points} == {

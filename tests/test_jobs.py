@@ -93,12 +93,13 @@ def test_layers_are_stored_in_order_and_rewritten_one_at_a_time(spark, sky, stor
 
 
 def test_a_strict_run_fails_on_an_invalid_observation(sky, stored, tmp_path):
+    observations = sky.observations.where("obs_id IN (5, 10)")
     with pytest.raises(InvalidTimeOrPlace, match="bad_latitude"):
-        observe_sky(sky.observations.where("obs_id IN (5, 10)"), *stored, str(tmp_path), strict=True)
+        observe_sky(observations, *stored, str(tmp_path), strict=True)
     assert not files_in(tmp_path)
 
 
-def test_daily_layers_recover_from_a_crash_before_the_ledger_entry(spark, sky, model, stored, tmp_path):
+def test_daily_layers_survive_a_crash_before_a_ledger_entry(spark, sky, model, stored, tmp_path):
     daily = DailyLayers(load_catalog(spark, *stored), str(tmp_path), days_per_step=6)
     assert daily.run(sky.chart_requests, max_steps=1) == 3
     complete = files_in(tmp_path / EDGES)
@@ -141,7 +142,9 @@ def test_exports_land_as_files_and_their_faults_are_quarantined(spark, sky, mode
         assert {row.reject_reason for row in own if row.line_no is None} == {file.status} - {"ok"}
 
 
-def test_revisions_merge_alike_in_any_batches_and_across_compaction(spark, sky, model, tmp_path, monkeypatch):
+def test_revisions_merge_alike_in_any_batches_and_across_compaction(
+    spark, sky, model, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     stars = revisions.revisable_stars(spark, str(tmp_path))
     stars.create(sky.stars())

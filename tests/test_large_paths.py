@@ -6,7 +6,13 @@ import pytest
 
 from tests.brute_force import exact
 from tests.brute_force.model import Model
-from tests.comparing import NO_BROADCASTS, assert_same_rows, run_queries, selected_names, settings_of
+from tests.comparing import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    run_queries,
+    selected_names,
+    settings_of,
+)
 from tests.odd_sky import odd_tables, write_table
 from zenithal.operators import ordering
 from zenithal.plans import simplify, star_labels, visibility
@@ -55,11 +61,11 @@ def test_query_gives_the_same_rows_with_salted_joins_and_sliced_groups(name, res
     assert_same_rows(results[name].result(), exact.EXPECTED[name](model))
 
 
-def test_the_brightest_stars_are_found_when_the_catalogue_is_one_patch(spark, tmp_path, monkeypatch):
+def test_the_brightest_stars_are_found_in_a_catalogue_of_one_patch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(visibility, "SHORTLIST_STARS", 15)
-    chance = random.Random(5)
+    uniform = random.Random(5).uniform
     patch = [
-        {"hip": n, "vmag": n % 7, "ra_icrs": chance.uniform(0, 60), "de_icrs": chance.uniform(0, 50)}
+        {"hip": n, "vmag": n % 7, "ra_icrs": uniform(0, 60), "de_icrs": uniform(0, 50)}
         for n in range(400)
     ]
     for source, rows in odd_tables():

@@ -63,7 +63,8 @@ def rings_of(spark, rings: dict[str, list[tuple]]):
 
 
 def test_a_star_underfoot_keeps_its_feature_without_a_geometry(stars, chart_over_the_seam):
-    encoded = layers.encode_features(STARS, layers.star_points(stars, chart_over_the_seam, "obs_id"))
+    points = layers.star_points(stars, chart_over_the_seam, "obs_id")
+    encoded = layers.encode_features(STARS, points)
     assert {row.hip for row in encoded.collect() if row.wkb is None} == {3}
     summary = layers.summarise_layers({STARS: encoded}, "obs_id").first()
     assert (summary.n_features, summary.n_points, summary.wkb_bytes) == (3, 2, 42)

@@ -81,7 +81,8 @@ def test_a_large_lookup_shares_a_key_that_is_hot_on_either_side_among_tasks(
     spark, nothing_fits_a_broadcast, n_rows, n_table_rows
 ):
     table = choose(spark.range(n_table_rows), part="id", owner="0")
-    joined = joins.Lookup(table, ["owner"]).join(stage(derive(spark.range(n_rows), owner="0")), "id")
+    rows = stage(derive(spark.range(n_rows), owner="0"))
+    joined = joins.Lookup(table, ["owner"]).join(rows, "id")
     per_task = Counter(joined.selectExpr("spark_partition_id()").collect())
     assert per_task.total() == 3000 and max(per_task.values()) < 0.7 * 3000
 
@@ -114,7 +115,7 @@ def test_near_join_finds_each_pair_once_in_salted_cells(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("min_neighbours", [1, 4])
-def test_clusters_are_exact_when_crowds_stand_in_for_their_points(spark, monkeypatch, min_neighbours):
+def test_clusters_are_exact_when_crowds_replace_their_points(spark, monkeypatch, min_neighbours):
     monkeypatch.setattr(density, "CROWD_POINTS", 8)
     points = scattered(min_neighbours)
     neighbours = neighbours_of(points)
@@ -167,13 +168,14 @@ def test_components_join_up_a_long_chain_and_a_hub_across_blocks(spark, monkeypa
     links = list(pairwise(chance.sample(range(-300, 300), 600)))
     links += [(1000, 1000 + n) for n in range(200)] + [(2000, 2001), (3000, 3000)]
     rows = spark.createDataFrame([(*link, n) for n, link in enumerate(links)], ["a", "b", "block"])
-    lowest = {node: max(-300, node // 1000 * 1000) if node >= 300 else -300 for node in sum(links, ())}
+    lowest = {node: node // 1000 * 1000 if node >= 1000 else -300 for node in sum(links, ())}
     assert sorted(connected.connected_components(rows).collect()) == sorted(lowest.items())
 
 
 def test_routes_cross_blocks_and_the_fewest_hops_need_not_be_the_shortest(spark, monkeypatch):
     monkeypatch.setattr(routes, "BLOCK_LINKS", 20)
-    links = [(n, n + 1, 1.0, n // 100) for n in range(300)] + [(0, 300, 999.0, 7), (800, 801, 1.0, 7)]
+    links = [(n, n + 1, 1.0, n // 100) for n in range(300)]
+    links += [(0, 300, 999.0, 7), (800, 801, 1.0, 7)]
     rows = spark.createDataFrame(links, ["a", "b", "length", "district"])
     found = routes.shortest_routes(rows, spark.createDataFrame([(0,), (555,)], ["node"]))
     wanted = [(n, min(n, 301 - n), float(n)) for n in range(301)]

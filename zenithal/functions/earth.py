@@ -48,9 +48,9 @@ EARTH_TO_SKY_DEGREES = [
 
 def site_direction(latitude: str, longitude: str) -> dict[str, str]:
     """`geocentric_latitude` and the Earth-fixed unit vector `site` of a WGS84 place."""
+    squashed = f"pow(1 - {WGS84_FLATTENING}, 2) * sin(radians({latitude}))"
     return {
-        "geocentric_latitude": f"""degrees(atan2(
-            pow(1 - {WGS84_FLATTENING}, 2) * sin(radians({latitude})), cos(radians({latitude}))))""",
+        "geocentric_latitude": f"degrees(atan2({squashed}, cos(radians({latitude}))))",
         **Vector.towards(longitude, "geocentric_latitude").columns("site"),
     }
 

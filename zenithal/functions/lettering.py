@@ -26,7 +26,8 @@ def find_room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each name `label_x`, `label_y` and `is_clear`; names choose in the order they come.
 
     The first column names the chart, and each chart's rows are together. A row with a `width` and
-    `height` is a name that wants to be at (`x1`, `y1`); any other is ink from there to (`x2`, `y2`).
+    `height` is a name that wants to be at (`x2`, `y2`). Any other is a stroke of ink that ends
+    there and starts at (`x1`, `y1`).
     """
     steps = range(-FARTHEST_SQUARES, FARTHEST_SQUARES + 1, STEP_SQUARES)
     by_length = sorted((math.hypot(*move), move) for move in product(steps, steps))
@@ -44,10 +45,8 @@ def find_room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 inked = _inked_rows(chart[:2, ~names], chart[2:4, ~names])
                 spots += [_claim(inked, moves, *wish) for wish in chart[2:, names].T.tolist()]
         x, y, is_clear = np.array(spots, dtype=float).reshape(-1, 3).T
-        placed = batch.filter(is_name).append_column("label_x", pa.array(x))
-        yield placed.append_column("label_y", pa.array(y)).append_column(
-            "is_clear", pa.array(is_clear > 0)
-        )
+        placed = dict(zip(batch.column_names, batch.filter(is_name).columns))
+        yield pa.record_batch(placed | {"label_x": x, "label_y": y, "is_clear": is_clear > 0})
 
 
 def _inked_rows(starts: np.ndarray, ends: np.ndarray) -> list[int]:

@@ -90,10 +90,9 @@ def salted_join(
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     own_lane = _one_of(f"IF({has_null}, {tasks}, {lanes})", row_key)
     own_part = f"IF({parts} = 1, 0, {_one_of(parts, ', '.join(table.columns))})"
-    left = choose(rows.join(hot, keys, "left"), *rows.columns, _lane=own_lane, _part=_each_of(parts))
-    right = choose(
-        table.join(hot, keys, "left"), *table.columns, _lane=_each_of(lanes), _part=own_part
-    )
+    left, right = rows.join(hot, keys, "left"), table.join(hot, keys, "left")
+    left = choose(left, *rows.columns, _lane=own_lane, _part=_each_of(parts))
+    right = choose(right, *table.columns, _lane=_each_of(lanes), _part=own_part)
     salted = [*keys, "_lane", "_part"]
     joined = _join(left.repartition(tasks, *salted), right.hint("merge"), salted, how, condition)
     return joined.drop("_lane", "_part")

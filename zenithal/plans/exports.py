@@ -24,9 +24,10 @@ def export_lines(exports: DataFrame) -> DataFrame:
     or its values under the star catalogue's column names. Every report and table about exports
     derives from this one pass over their text.
     """
+    numbered = "IF(header_fault IS NULL, array_prepend(all_lines, ''), array(''))"
     lines = _with_headers(exports).selectExpr(
         "* EXCEPT (file_text, all_lines, header, headings)",
-        "posexplode(IF(header_fault IS NULL, array_prepend(all_lines, ''), array(''))) AS (n, line)",
+        f"posexplode({numbered}) AS (n, line)",
     )
     measured = [name for name in STAR_EXPORT_HEADERS if name != "hip"]
     are_numbers = " AND ".join(f"{name}_text RLIKE r'{DECIMAL_OR_EMPTY}'" for name in measured)
@@ -101,7 +102,8 @@ def rejected_exports(lines: DataFrame) -> DataFrame:
         "line_text",
         reject_reason="line_fault",
     )
-    bad_files = choose(file_report(lines).where("status != 'ok'"), "file_id", reject_reason="status")
+    failed = file_report(lines).where("status != 'ok'")
+    bad_files = choose(failed, "file_id", reject_reason="status")
     return bad_lines.unionByName(bad_files, allowMissingColumns=True)
 
 

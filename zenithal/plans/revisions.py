@@ -57,7 +57,8 @@ def star_versions(stars: DataFrame, revisions: DataFrame) -> DataFrame:
     decisive = stage(latest(revision_records(revisions), ["hip", "revised_at"], ["revision_id"]))
     revised = decisive.select("hip").distinct()
     originals = choose(stars, "hip", valid_from="cast(NULL AS TIMESTAMP_NTZ)", state=values)
-    later = choose(decisive, "hip", valid_from="revised_at", state=f"IF(is_deleted, NULL, {values})")
+    unless_deleted = f"IF(is_deleted, NULL, {values})"
+    later = choose(decisive, "hip", valid_from="revised_at", state=unless_deleted)
     states = stage(originals.join(revised, "hip", "left_semi").unionByName(later))
 
     in_time = f"coalesce({micros_since_j2000('valid_from')}, {-(2**63)}L)"

@@ -143,7 +143,7 @@ def _stars_per_observation(sky: Sky) -> DataFrame:
     return layers.stars_per_frame(spread(sky.stars(), "hip"), sky.observation_frames(), "obs_id")
 
 
-def _each_drawn_layer(sky: Sky, step: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+def _each_drawn_layer(sky: Sky, step: Callable[..., DataFrame]) -> dict[str, DataFrame]:
     inputs = sky.catalog_and_frames()
     return observe.per_layer(sky.spark, lambda name: step(name, observe.draw_layer(name, *inputs)))
 

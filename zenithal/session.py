@@ -42,7 +42,8 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution sizes tasks by their input, so it would pack such a step into too few.
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(configured)) if configured.isdigit() else cores
 
 
 def ship_with_tasks(module_name: str) -> None:
