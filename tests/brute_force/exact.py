@@ -538,6 +538,41 @@ def solar_system_layer(m: Model):
             yield c.id, body, distance, x, y, bool(distance and math.hypot(x, y) <= 1)
 
 
+@expected
+def moon_phases(m: Model):
+    to_ecliptic = sphere.rotation(1, 23.4393)
+    for c in m.requests:
+        moon, sun = m.position("moon", c.d_tt), m.position("sun", c.d_tt)
+        if moon is not None and sun is not None:
+            to_moon, to_sun = sphere.unit(moon - c.earth), sphere.unit(sun - c.earth)
+            lit = (1 - to_moon @ sphere.unit(sun - moon)) / 2
+            ahead, behind = (sphere.angles(to_ecliptic @ v) for v in (to_moon, to_sun))
+            is_waxing = (ahead[0] - behind[0]) % 360 < 180
+            yield c.id, sphere.degrees_between(to_moon, to_sun), lit, is_waxing
+
+
+@expected
+def body_constellations(m: Model):
+    charts = {c.id: c for c in m.requests}
+    seen = [(charts[number], body) for number, body, au, *_ in solar_system_layer(m) if au]
+    for culture_id, sights in grouped(seen, lambda sight: sight[0].row.culture_id).items():
+        points = sphere.unit(np.array([m.position(body, c.d_tt) - c.earth for c, body in sights]))
+        for ring in (ring for ring in m.full_rings if ring[0] == culture_id):
+            for n in np.flatnonzero(sphere.contains(m.full_rings[ring], points)):
+                yield sights[n][0].id, sights[n][1], *ring
+
+
+@expected
+def body_star_conjunctions(m: Model):
+    passes = defaultdict(list)
+    for (body, day), position in m.samples.items():
+        if (offset := position - m.samples.get(("earth", day), position)).any():
+            for star, degrees in m.near(sphere.unit(offset), 0.25):
+                passes[body, star.hip, star.magnitude].append((degrees, day))
+    for pair, days in passes.items():
+        yield *pair, len(days), date(2000, 1, 1) + timedelta(min(days)[1]), min(days)[0]
+
+
 @expected
 def clip_figures_to_horizon(m: Model):
     for (*stroke, _, ax, ay), (*_, vertex_pos, _, bx, by) in pairwise(figure_layer(m)):

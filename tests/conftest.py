@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,17 +17,16 @@ from zenithal.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a time zone with clock changes, which must make no difference."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "3",
-            "spark.default.parallelism": "3",
-            "spark.driver.memory": "8g",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    """A session in a time zone with clock changes, whose workers cannot import the package."""
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "8g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -35,7 +35,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.abspath(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """A small set of source tables, made up for the tests and packed with odd and corrupted rows."""
 
+import cmath
 import json
 import math
 import random
@@ -134,7 +135,7 @@ def _exports(stars: list[dict]) -> list[dict]:
         f"{header}\n{'9' * 19},1,1,1,1,1,1\n{'9' * 18},1,1,1,1,1,1\n4,1,1,1,1,1\n4,1,1,1,1,1,1,",
         f"{header}\n5,1,1,1,1,1,1\r6,1,1,1,1,1,1\n8,1,1,1,1,1,1\r",
         f"{header},HIP\n1,1,1,1,1,1,1,1",
-        f"﻿{header}\n1,1,1,1,1,1,1",
+        f"\ufeff{header}\n1,1,1,1,1,1,1",
         header.lower() + "\n1,1,1,1,1,1,1",
         header,
         "<html>busy</html>",
@@ -322,11 +323,17 @@ def _ephemeris() -> list[dict]:
     rows = []
     for day in range(9120, 9510):
         year_angle = math.radians(100.46 + 0.985609 * day)
-        orbits = {"earth": (1, year_angle), "Earth": (1, year_angle), "sun": (0.005, day / 700)}
-        for body, (au, angle) in (orbits | {"mars": (1.5, day / 109), "": (5, day / 690)}).items():
-            x, y = au * math.cos(angle), au * math.sin(angle)
-            if (body, day) == ("earth", 9230):
-                x = NAN
+        earth = cmath.rect(1, year_angle)
+        in_ecliptic = {
+            "earth": earth,
+            "Earth": earth,
+            "moon": earth + cmath.rect(0.00257, day / 4.35),
+            "sun": cmath.rect(0.005, day / 700),
+            "mars": cmath.rect(1.5, day / 109),
+            "": cmath.rect(5, day / 690),
+        }
+        for body, place in in_ecliptic.items():
+            x, y = NAN if (body, day) == ("earth", 9230) else place.real, place.imag
             if (body, day) not in missing:
                 position = {"x_au": x, "y_au": 0.9175 * y, "z_au": 0.3978 * y}
                 rows.append({"body": body, "day_no": day} | position)

@@ -142,15 +142,17 @@ def test_exports_land_as_files_and_their_faults_are_quarantined(spark, sky, mode
         assert {row.reject_reason for row in own if row.line_no is None} == {file.status} - {"ok"}
 
 
+@pytest.mark.parametrize(("share", "folded_into"), [(0, "snapshot"), (100, "digest")])
 def test_revisions_merge_alike_in_any_batches_and_across_compaction(
-    spark, sky, model, tmp_path, monkeypatch
+    spark, sky, model, tmp_path, monkeypatch, share, folded_into
 ):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", share)
     stars = revisions.revisable_stars(spark, str(tmp_path))
     stars.create(sky.stars())
     for batch in ("hour(revised_at) >= 12", "hour(revised_at) >= 6", "hour(revised_at) < 9"):
         revisions.merge_revisions(stars, sky.star_revisions.where(batch))
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert any(tmp_path.glob(f"commits/*2-{folded_into}"))
     assert_same_rows(stars.read().drop("revised_at").collect(), exact.merge_star_revisions(model))
     kinds = spark.read.parquet(f"{tmp_path}/quarantine").select("change_kind").distinct()
     assert set(kinds.collect()) == {("UPSERT",), (None,)}
@@ -160,7 +162,7 @@ def test_a_merge_that_stops_midway_leaves_the_earlier_table_readable(spark, sky,
     stars = revisions.revisable_stars(spark, str(tmp_path))
     stars.create(sky.stars())
     revisions.merge_revisions(stars, sky.star_revisions)
-    next(tmp_path.glob("changes/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("commits/*-changes/_SUCCESS")).unlink()
     earlier = stars.read().drop("revised_at", "revision_id")
     assert_same_rows(earlier.collect(), exact.catalog_stars(model))
 

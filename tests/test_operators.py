@@ -13,7 +13,16 @@ from tests.brute_force.model import components, grouped
 from tests.comparing import plan_of
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.vectors import Vector
-from zenithal.operators import colouring, density, joins, nearest, ordering, proximity, routes
+from zenithal.operators import (
+    colouring,
+    density,
+    joins,
+    nearest,
+    ordering,
+    proximity,
+    ranking,
+    routes,
+)
 from zenithal.operators import components as connected
 from zenithal.operators.proximity import Reach
 from zenithal.workspace import stage
@@ -56,8 +65,8 @@ def test_rows_are_numbered_in_order_without_gaps(spark, n_rows):
 
 def test_top_k_cuts_each_group_before_the_shuffle(spark):
     rows = derive(spark.range(100), owner="id % 2")
-    assert "Partial" in plan_of(ordering.top_k(rows, ["owner"], ["-id"], 3))
-    assert sorted(ordering.latest(rows, ["owner"], ["id"]).collect()) == [(98, 0), (99, 1)]
+    assert "Partial" in plan_of(ranking.top_k(rows, ["owner"], ["-id"], 3))
+    assert sorted(ranking.latest(rows, ["owner"], ["id"]).collect()) == [(98, 0), (99, 1)]
 
 
 @pytest.mark.parametrize("n_cases", [0, 4, 23])

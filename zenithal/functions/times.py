@@ -1,5 +1,8 @@
 """Typed times and astronomical time scales. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
+DAY_ZERO = date(2000, 1, 1)
 J2000 = "TIMESTAMP_NTZ '2000-01-01 12:00:00'"
 
 # Terrestrial Time minus UTC since 2017. Using it back to 1972 moves a chart by under 0.0001".
@@ -30,3 +33,13 @@ def time_scales(utc: str, dut1_seconds: str) -> dict[str, str]:
         "d_ut1": f"d_utc + {dut1_seconds} / 86400",
         "d_tt": f"d_utc + {TT_MINUS_UTC_SECONDS}D / 86400",
     }
+
+
+def day_number(day: date) -> int:
+    """The ephemeris `day_no` whose sample falls on that date."""
+    return (day - DAY_ZERO).days
+
+
+def date_of(day_no: str) -> str:
+    """The date on which an ephemeris sample falls."""
+    return f"date_add(DATE '{DAY_ZERO}', int({day_no}))"

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
@@ -144,15 +144,26 @@ def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEA
 
 
 def store_ephemeris_once(ephemeris: DataFrame, path: str) -> DataFrame:
-    """Store the ephemeris unless a complete copy is there, and return the stored copy.
-
-    Files are sorted by body and day, so a scan for one body skips the rest by their statistics.
-    Folders per body would not do: they cannot keep an empty name, nor case on every file system.
-    """
+    """Store the ephemeris by body unless a complete copy is there, and return the stored copy."""
     spark = ephemeris.sparkSession
     if not is_complete(spark, path):
-        replace_table(ephemeris.orderBy("body", "day_no"), path)
-    return _load(spark, path, EPHEMERIS.schema)
+        filed = ephemeris.withColumn("folder", _body_folder(F.col("body")))
+        replace_table(filed.hint("rebalance", "folder"), path, partition_by=["folder"])
+    return load_ephemeris(spark, path)
+
+
+def load_ephemeris(spark: SparkSession, path: str, body: str | None = None) -> DataFrame:
+    """Open the stored ephemeris, or only one body's part of it."""
+    samples = _load(spark, path, f"{EPHEMERIS.schema}, folder STRING")
+    if body is not None:
+        is_in_folder = F.col("folder") == _body_folder(F.lit(body))
+        samples = samples.where(is_in_folder & (F.col("body") == body))
+    return samples.drop("folder")
+
+
+def _body_folder(body: Column) -> Column:
+    """Not every name survives as a folder's, so the exact one stays in the files."""
+    return F.concat(F.lit("of_"), F.regexp_replace(F.left(body, F.lit(40)), "[^a-z0-9]", "_"))
 
 
 def load_catalog(spark: SparkSession, catalog_path: str, ephemeris_path: str) -> Catalog:
@@ -161,7 +172,7 @@ def load_catalog(spark: SparkSession, catalog_path: str, ephemeris_path: str) ->
         _load(spark, f"{catalog_path}/{name}", CATALOG_SCHEMAS[name])
         for name in (STARS, BOUNDARIES, EDGES)
     )
-    return Catalog(stars, boundaries, edges, _load(spark, ephemeris_path, EPHEMERIS.schema))
+    return Catalog(stars, boundaries, edges, load_ephemeris(spark, ephemeris_path))
 
 
 def _load(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.concurrency import side_by_side
 from zenithal.functions import wkb
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import choose, derive, record
 from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
 from zenithal.operators.ordering import number_rows
@@ -117,6 +117,7 @@ def write_layers(
     return per_layer(chart_frames.sparkSession, write, layer_names)
 
 
+@temporary_staging()
 def export_sky_geometry(
     star_catalog: DataFrame, boundary_points: DataFrame, edges: DataFrame, output_path: str
 ) -> dict[str, DataFrame]:
@@ -124,8 +125,8 @@ def export_sky_geometry(
 
     This reads the raw sources, since degrees do not survive the trip through hours bit for bit.
     """
-    stars = choose(keep_positioned(star_catalog), "hip", x="ra_icrs", y="de_icrs")
-    figures = shapes.multi_lines(shapes.drawn_lines(edges, stars))
+    star = record(x="ra_icrs", y="de_icrs")
+    figures = shapes.multi_lines(shapes.drawn_lines(edges, keep_positioned(star_catalog), star))
     vertices = closed_rings(ring_points(boundary_points))
     corners = choose(vertices, *RING, "vertex_order", x="ra_degrees", y="dec_degrees")
     rings = shapes.name_rings(shapes.polygons(corners, "x", "y"), edges)

@@ -22,9 +22,10 @@ SHARES_PER_TASK = 4
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores before costly work; a large one is left unshuffled."""
+    """Share a scan of a few small files among all cores; any other is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    leaves_cores_idle = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if leaves_cores_idle else scan
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
@@ -130,19 +131,23 @@ class Lookup:
         """Join `rows` (inner or any left kind) to the table. `row_key` tells them apart.
 
         A table within the broadcast limit is sent to the rows. Otherwise every key that makes
-        more than its share of the output is salted, which takes one more pass over `rows`.
+        more than its share of the output is salted, which takes one more pass over `rows` unless
+        `row_key` is itself a key.
         """
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how, condition)
-        hot_keys = self._hot_keys(rows, can_split_table=how == "inner")
+        hot_keys = self._hot_keys(rows, row_key, can_split_table=how == "inner")
         return salted_join(rows, row_key, self.table, self.keys, hot_keys, how, condition)
 
-    def _hot_keys(self, rows: DataFrame, can_split_table: bool) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, row_key: str, can_split_table: bool) -> DataFrame:
         """The keys with more than one share of the output or of the table, which are thus few."""
         shares = SHARES_PER_TASK * task_count(rows.sparkSession)
-        n_rows = rows.groupBy(*self.keys).agg(F.count("*").alias("n_rows"))
         weights = self.table.groupBy(*self.keys).agg(F.expr(f"sum({self.weight}) AS weight"))
-        sizes = stage(n_rows.join(weights, self.keys, "left").fillna({"weight": 1}))
+        if row_key in self.keys:
+            sizes = stage(derive(weights, n_rows="1"))
+        else:
+            n_rows = rows.groupBy(*self.keys).agg(F.count("*").alias("n_rows"))
+            sizes = stage(n_rows.join(weights, self.keys, "left").fillna({"weight": 1}))
         work = "double(n_rows) * weight"
         totals = sizes.selectExpr(f"sum({work})", "sum(weight)").first()
         work_share, table_share = (double(max(1, (total or 0) / shares)) for total in totals)

@@ -1,5 +1,6 @@
 """The exact k nearest points to each of many probes, however unevenly the points lie."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,16 @@ from zenithal.functions.formulas import INFINITY, choose, derive
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
 from zenithal.operators.joins import Lookup
-from zenithal.operators.ordering import top_k
+from zenithal.operators.ranking import top_k
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
-# Nested grids over unit vectors. The finest cells are smaller than the gap between two doubles.
-CELL_SIDES = [4.0**-level for level in range(1, 28)]
-
-# A cell with at most this many points is searched point by point.
+# A cell is searched point by point if it has at most this many, or if they all but coincide.
 LEAF_POINTS = 256
+LEAF_EXTENT = 1e-15
+
+# Each grid has about this many cells across the widest cell that it opens.
+CELLS_ACROSS = 4
 
 
 def nearest_points(
@@ -35,15 +37,16 @@ def nearest_points(
     here, box = Box.at(probe), Box.around(point)
     cell_bound = f"min(IF(n_points >= {k}, {box.farthest_squared(here)}, NULL))"
     leaves, cell_keys, open_points = [], [_octant(point)], points
-    for side in CELL_SIDES:
+    extent = 1.0
+    while extent is not None:
+        side = 2 ** math.ceil(math.log2(extent)) / CELLS_ACROSS
         cell_keys.append(cell_of(cubes(point, side)))
         cells = Lookup(_summarise_cells(open_points, point, cell_keys), ["parent"])
         near = _within_bound(searching, probe, cells, cell_bound, box.nearest_squared(here))
-        kept = stage(choose(near, *probe, "bound", "is_leaf", parent="cell"))
-        leaves.append(kept.where("is_leaf").drop("is_leaf"))
-        searching = kept.where("NOT is_leaf").drop("is_leaf")
-        if searching.isEmpty():
-            break
+        kept = stage(choose(near, *probe, "bound", "extent_to_open", parent="cell"))
+        leaves.append(kept.where("extent_to_open IS NULL").drop("extent_to_open"))
+        searching = kept.where("extent_to_open IS NOT NULL").drop("extent_to_open")
+        extent = kept.agg(F.max("extent_to_open")).first()[0]
         opened = searching.select("parent").distinct()
         open_points = points.join(opened, F.expr(f"{cell_keys[-1]} = parent"), "left_semi")
 
@@ -70,9 +73,10 @@ def _summarise_cells(points: DataFrame, point: Vector, cell_keys: list[str]) ->
     """The occupied cells of the last grid in `cell_keys`, each with its parent, count and box."""
     grouped = derive(points, parent=cell_keys[-2], cell=cell_keys[-1]).groupBy("parent", "cell")
     cells = grouped.agg(F.count("*").alias("n_points"), *Box.aggregates(point))
-    box, is_finest = Box.around(point), len(cell_keys) > len(CELL_SIDES)
-    is_leaf = f"{is_finest} OR n_points <= {LEAF_POINTS} OR {box.farthest_squared(box)} = 0"
-    return derive(cells, is_leaf=is_leaf)
+    box = Box.around(point)
+    extent = f"greatest({', '.join(f'{high} - {low}' for low, high in zip(box.lows, box.highs))})"
+    is_leaf = f"n_points <= {LEAF_POINTS} OR {extent} <= {LEAF_EXTENT}"
+    return derive(cells, extent_to_open=f"IF({is_leaf}, NULL, {extent})")
 
 
 def _within_bound(

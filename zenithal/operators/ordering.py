@@ -1,6 +1,7 @@
 """Ranks, running sums and neighbours in ordered groups, however large one group is."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -13,31 +14,13 @@ from zenithal.session import task_count
 from zenithal.workspace import freeze
 
 # Groups of fewer rows than this, give or take, are left in one piece.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 16
 SLICES_PER_TASK = 2
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str = "rank"
-) -> DataFrame:
-    """Each group's first `k` rows by the ascending `order` formulas, with a rank from 1.
-
-    For k up to 1000 Spark cuts every group to k rows in each task before the shuffle, so a hot
-    group costs no more than a cold one.
-    """
-    window = Window.partitionBy(*keys).orderBy(*map(F.expr, order))
-    return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
-
-
-def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Each group's row with the greatest `precedence` columns; null is the least value."""
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort the whole table and number it from 1 without gaps, keeping it distributed.
 
@@ -129,7 +112,7 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: str, **measures: Me
     are cut into slices along `order`; each slice gets its own window, and one summary row per
     slice carries totals and edge values across the cuts. With no keys the table is one group.
 
-    `rows` is read up to three times, so stage it first if it is costly.
+    `rows` is also counted and sampled, so stage it first if it is costly.
     """
     keyed = derive(rows, _order=order, _group=f"xxhash64({', '.join(['0', *keys])})")
     cuts = _sample_cuts(keyed, SLICE_ROWS if keys else SAMPLES_PER_SLICE)
@@ -148,10 +131,14 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: str, **measures: Me
 
 def _sample_cuts(keyed: DataFrame, slice_rows: int) -> list[tuple]:
     """Sorted (group, order) values at which slices begin; their number is bounded by the tasks."""
+    n_rows = keyed.count()
+    if n_rows <= slice_rows:
+        return []
     most = task_count(keyed.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
+    one_in = math.ceil(max(slice_rows / SAMPLES_PER_SLICE, n_rows / most))
     sample = (
         keyed.selectExpr("_group", "_order", "xxhash64(_group, _order) AS draw")
-        .where(f"pmod(draw, {max(1, slice_rows // SAMPLES_PER_SLICE)}) = 0")
+        .where(f"pmod(draw, {one_in}) = 0")
         .orderBy("draw")
         .limit(most)
         .collect()
@@ -183,10 +170,11 @@ def _with_carries(
     """Add `_carry_<name>` per measure. There are at most two summaries per cut to broadcast."""
     summaries = (
         sliced.where("_is_cut")
-        .groupBy(*keys, "_slice")
+        .groupBy("_is_cut", *keys, "_slice")
         .agg(*(measure.summarise.alias(name) for name, measure in measures.items()))
     )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
+    # `_is_cut` is always true here. It spares a keyless call Spark's warning about large windows.
+    slices = Window.partitionBy("_is_cut", *keys).orderBy("_slice")
     carries = summaries.select(
         *(F.col(key).alias(f"_of_{key}") for key in [*keys, "_slice"]),
         *(m.carry(F.col(name), slices).alias(f"_carry_{name}") for name, m in measures.items()),

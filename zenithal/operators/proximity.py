@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.operators.grid import Sides, cell_of, sum_of_squares, with_cells_near
-from zenithal.operators.joins import SHARES_PER_TASK, prefixed, salted_join
+from zenithal.operators.joins import SHARES_PER_TASK, Lookup, prefixed, salted_join
 from zenithal.session import task_count
 
 # Cells are this many reaches wide. Wider cells copy fewer points over their borders but hold
@@ -53,9 +53,7 @@ def near_join(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key:
     point at most once. `key` identifies a right point. Crowded cells, which a sample finds, are
     salted; that only moves work between tasks and never changes the pairs.
     """
-    sides = scaled(reaches, CELL_REACHES)
-    seeking = with_cells_near(left, sides, margins=scaled(reaches, 1 + 1e-9))
-    settled = derive(right, cell=cell_of(sides))
+    seeking, settled = _in_cells(left, right, reaches)
     sampled = settled.where(f"pmod(hash({key}), {SAMPLE_ONE_IN}) = 0").groupBy("cell").count()
     most = math.isqrt(SHARES_PER_TASK * task_count(left.sparkSession)) + 1
     wanted = f"least(ceil(count * {SAMPLE_ONE_IN} / {LANE_POINTS}), {most})"
@@ -64,3 +62,18 @@ def near_join(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key:
     others = prefixed(settled, "other_", keep=["cell"])
     candidates = salted_join(others, f"other_{key}", seeking, ["cell"], crowded)
     return candidates.where(within(reaches)).drop("cell")
+
+
+def narrow_down(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key: str) -> DataFrame:
+    """Drop the right points that are far from all left ones, if that needs no shuffle of them."""
+    seeking, settled = _in_cells(left, right, reaches)
+    wanted = Lookup(seeking.select("cell").distinct(), ["cell"])
+    return wanted.join(settled, key, "left_semi").drop("cell") if wanted.is_small else right
+
+
+def _in_cells(
+    left: DataFrame, right: DataFrame, reaches: Sequence[Reach]
+) -> tuple[DataFrame, DataFrame]:
+    sides = scaled(reaches, CELL_REACHES)
+    seeking = with_cells_near(left, sides, margins=scaled(reaches, 1 + 1e-9))
+    return seeking, derive(right, cell=cell_of(sides))

@@ -11,8 +11,8 @@ from zenithal.functions.vectors import Vector, chord
 from zenithal.operators.density import Neighbourhoods
 from zenithal.operators.grid import cell_of, cubes, sum_of_squares, with_cells_near
 from zenithal.operators.joins import Lookup
-from zenithal.operators.ordering import top_k
-from zenithal.operators.proximity import Reach, near_join
+from zenithal.operators.proximity import Reach, narrow_down, near_join
+from zenithal.operators.ranking import counted_top_k
 from zenithal.plans.stars import directions
 from zenithal.workspace import stage
 
@@ -61,9 +61,10 @@ def guide_stars(stars: DataFrame, per_field: int = 10, arcsec: float = BLEND_ARC
         .select("field_id", "hip", "magnitude")
         .join(nearness.accompanied().toDF("hip"), "hip", "left_anti")
     )
-    counts = candidates.groupBy("field_id").agg(F.count("*").alias("n_candidates"))
-    chosen = top_k(candidates, ["field_id"], BRIGHTNESS_ORDER, per_field, "star_rank")
-    return chosen.select("field_id", "star_rank", "hip", "magnitude").join(counts, "field_id")
+    chosen = counted_top_k(candidates, ["field_id"], BRIGHTNESS_ORDER, per_field)
+    return chosen.selectExpr(
+        "field_id", "rank AS star_rank", "hip", "magnitude", "n_rows AS n_candidates"
+    )
 
 
 def comoving_clusters(
@@ -85,10 +86,10 @@ def crossmatch(found: DataFrame, stars: DataFrame, arcsec: float = 2.0) -> DataF
 
     Both sides are first reduced to distinct positions, so copies never multiply.
     """
-    asking = stage(directions(found, "hip"))
-    sites = directions(stars, "hip").groupBy(*AT)
+    asking, reaches = stage(directions(found, "hip")), [on_sky(arcsec)]
+    sites = narrow_down(asking, directions(stars, "hip"), reaches, "hip").groupBy(*AT)
     sites = stage(sites.agg(F.min("hip").alias("hip"), F.count("*").alias("n_stars")))
-    pairs = near_join(asking.select(*AT).distinct(), sites, [on_sky(arcsec)], "hip")
+    pairs = near_join(asking.select(*AT).distinct(), sites, reaches, "hip")
     matches = pairs.groupBy(*AT).agg(
         F.sum("other_n_stars").alias("n_stars"),
         F.expr(f"min(struct({_SEPARATION_ARCSEC} AS arcsec, other_hip AS hip)) AS nearest"),
@@ -104,21 +105,27 @@ def crossmatch(found: DataFrame, stars: DataFrame, arcsec: float = 2.0) -> DataF
     )
 
 
-def finder_points(targets: DataFrame, stars: DataFrame, degrees: float = 3.0) -> DataFrame:
-    """Every other star within that angle of each target, on a chart centred on the target.
+def stars_around(centres: DataFrame, stars: DataFrame, degrees: float) -> DataFrame:
+    """Each row of `centres` beside every star within that angle of its unit vector `centre`.
 
-    The targets are filed under the cells they reach. While they are few enough to broadcast, the
+    The centres are filed under the cells they reach. While they are few enough to broadcast, the
     catalogue is not shuffled.
     """
     reach = on_sky(degrees * 3600)
+    side = 2 * reach.distance
+    filed = with_cells_near(centres, cubes(CENTRE, side), cubes(CENTRE, reach.distance))
+    celled = derive(directions(stars, "hip", "magnitude"), cell=cell_of(cubes(AT, side)))
+    near = Lookup(filed, ["cell"]).join(celled, "hip")
+    return near.where(reach.covers(sum_of_squares(AT - CENTRE)))
+
+
+def finder_points(targets: DataFrame, stars: DataFrame, degrees: float = 3.0) -> DataFrame:
+    """Every other star within that angle of each target, on a chart centred on the target."""
     charts = choose(
         targets,
         target_hip="hip",
         **Vector.towards("ra_hours * 15", "dec_degrees").columns("centre"),
         **chart_axes("ra_hours * 15", "dec_degrees"),
     )
-    filed = with_cells_near(charts, cubes(CENTRE, reach.distance), cubes(CENTRE, reach.distance))
-    celled = derive(directions(stars, "hip", "magnitude"), cell=cell_of(cubes(AT, reach.distance)))
-    near = Lookup(filed, ["cell"]).join(celled, "hip")
-    shown = near.where(f"hip != target_hip AND {reach.covers(sum_of_squares(AT - CENTRE))}")
+    shown = stars_around(charts, stars, degrees).where("hip != target_hip")
     return choose(shown, "target_hip", "hip", "magnitude", **chart_position(AT))

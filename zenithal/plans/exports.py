@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, where_derived
-from zenithal.operators.ordering import latest
+from zenithal.operators.ranking import latest
 from zenithal.plans.stars import HAS_POSITION, with_star_columns
 from zenithal.sources.schemas import STAR_CATALOG, STAR_COLUMNS, STAR_EXPORT_HEADERS
 

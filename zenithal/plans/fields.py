@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import INFINITY, choose, derive
-from zenithal.operators.ordering import group_sum, over_groups, running_sum, top_k
+from zenithal.operators.ordering import group_sum, over_groups, running_sum
+from zenithal.operators.ranking import counted_top_k
 from zenithal.plans.stars import HAS_POSITION, name_measurements
 from zenithal.workspace import stage
 
@@ -70,7 +71,5 @@ def even_sample(stars: DataFrame, per_field: int = 20, seed: int = 0) -> DataFra
     The draw is a hash of the star's number, so it does not depend on row order or on retries.
     """
     stars = stars.select("hip", "field_id", "magnitude")
-    drawn = top_k(stars, ["field_id"], [f"xxhash64({seed}, hip)", "hip"], per_field)
-    sizes = stars.groupBy(F.col("field_id").alias("field")).count()
-    weighed = drawn.join(sizes, F.expr("field_id <=> field"))
-    return choose(weighed, *stars.columns, sample_weight=f"count / least(count, {per_field})")
+    drawn = counted_top_k(stars, ["field_id"], [f"xxhash64({seed}, hip)", "hip"], per_field)
+    return choose(drawn, *stars.columns, sample_weight=f"n_rows / least(n_rows, {per_field})")

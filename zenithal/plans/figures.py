@@ -5,23 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.functions.astrometry import CATALOG_DIRECTION
 from zenithal.functions.formulas import choose, derive, double, record
+from zenithal.functions.times import date_of, day_number
 from zenithal.functions.vectors import Vector, axes
 from zenithal.operators.components import connected_components
-from zenithal.operators.joins import Lookup, as_constant, deal
-from zenithal.operators.ordering import top_k
+from zenithal.operators.joins import Lookup, as_constant
+from zenithal.operators.ranking import top_k
 from zenithal.operators.routes import shortest_routes
 from zenithal.plans.boundaries import RING, ring_heads
 from zenithal.plans.cultures import FIGURE
 from zenithal.plans.ephemeris import POSITION, body_samples, positions_after
 from zenithal.plans.shapes import LINE_VERTICES, drawn_lines, figure_names, figure_stars
-from zenithal.plans.stars import HAS_POSITION, directions
+from zenithal.plans.stars import HAS_POSITION
 from zenithal.workspace import stage
 
 # The lower-case Greek alphabet, in order.
 GREEK_LETTERS = "αβγδεζηθικλμνξοπρστυφχψω"
 
-DAY_ZERO = date(2000, 1, 1)
+_LOCATED_STAR = record("hip", **CATALOG_DIRECTION)
 
 
 def join_losses(edges: DataFrame, star_catalog: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def name_mismatches(ring_points: DataFrame, edges: DataFrame) -> DataFrame:
 
 def greek_labels(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Each figure's brightest stars, labelled with a Greek letter and the abbreviation."""
-    figures = figure_stars(edges, stars.select("magnitude", "hip"))
+    figures = figure_stars(edges, stars, record("magnitude", "hip"))
     by_brightness = "filter(stars, star -> star.magnitude IS NOT NULL)"
     lettered = figures.selectExpr(
         *FIGURE, f"posexplode(slice({by_brightness}, 1, {len(GREEK_LETTERS)})) AS (place, star)"
@@ -86,7 +88,7 @@ def greek_labels(edges: DataFrame, stars: DataFrame) -> DataFrame:
 
 def best_days(edges: DataFrame, stars: DataFrame, ephemeris: DataFrame, year: int) -> DataFrame:
     """The day of a year on which each figure stands farthest from the Sun, and that angle."""
-    first_day, last_day = ((date(year, *day) - DAY_ZERO).days for day in ((1, 1), (12, 31)))
+    first_day, last_day = day_number(date(year, 1, 1)), day_number(date(year, 12, 31))
     in_year = ephemeris.where(f"day_no BETWEEN {first_day} AND {last_day}")
     earth = positions_after(body_samples(in_year, "earth"), 0, "earth")
     to_sun = POSITION - Vector.named("earth")
@@ -100,27 +102,27 @@ def best_days(edges: DataFrame, stars: DataFrame, ephemeris: DataFrame, year: in
     heading = Vector.named("heading")
     total = Vector(*(f"aggregate(stars.{axis}, 0D, (sum, v) -> sum + v)" for axis in axes("at")))
     figures = choose(
-        figure_stars(edges, directions(stars, "hip")),
+        figure_stars(edges, stars, _LOCATED_STAR),
         *FIGURE,
         **total.columns("total"),
         **Vector.named("total").mean_direction("size(stars)").columns("heading"),
     )
     searched = derive(
-        deal(figures, *FIGURE).withColumn("days", days),
+        figures.withColumn("days", days),
         nearness=f"transform(days, day -> {heading.dot(Vector.named('day.sun'))})",
         best="get(days, int(array_position(nearness, array_min(nearness))) - 1)",
     )
     return choose(
         searched,
         *FIGURE,
-        best_date=f"date_add(DATE '{DAY_ZERO}', int(best.day_no))",
+        best_date=date_of("best.day_no"),
         elongation_degrees=heading.degrees_to(Vector.named("best.sun")),
     )
 
 
 def figure_links(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Each figure's distinct pairs of consecutive stars, lower number first, with their length."""
-    lines = drawn_lines(edges, directions(stars, "hip"))
+    lines = drawn_lines(edges, stars, _LOCATED_STAR)
     strokes = lines.selectExpr(*FIGURE, "line", "posexplode(slice(line, 2, size(line))) AS (n, b)")
     links = choose(
         derive(strokes, a="line[n]").where("a.hip != b.hip"),
@@ -161,7 +163,7 @@ def match_to_standard(edges: DataFrame, stars: DataFrame, cultures: DataFrame) -
     Figures meet only through a star they have in common, never all against all.
     """
     kinds = cultures.select("culture_id", "is_standard")
-    figures = stage(figure_stars(edges, stars.select("hip")).join(kinds, "culture_id"))
+    figures = stage(figure_stars(edges, stars).join(kinds, "culture_id"))
     members = choose(
         figures, *FIGURE, "is_standard", n_stars="size(stars)", hip="explode(stars.hip)"
     )
@@ -179,7 +181,7 @@ def match_to_standard(edges: DataFrame, stars: DataFrame, cultures: DataFrame) -
 
 def joined_groups(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """For each figure, the group of its culture's figures that hang together by shared stars."""
-    figures = choose(figure_stars(edges, stars.select("hip")), *FIGURE, hips="stars.hip")
+    figures = choose(figure_stars(edges, stars), *FIGURE, hips="stars.hip")
     figures = stage(derive(figures, node="monotonically_increasing_id()"))
     # Linking each figure to the first that holds a star connects them without listing all pairs.
     members = derive(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from zenithal.functions.brightness import BRIGHTNESS_ORDER, FLUX
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.projection import chart_square
-from zenithal.operators.ordering import top_k
+from zenithal.operators.ranking import counted_top_k, top_k
+from zenithal.workspace import stage
 
 TILE = ["obs_id", "zoom", "tile_x", "tile_y"]
 
@@ -27,16 +28,11 @@ def tile_pyramid(points: DataFrame, max_zoom: int = 6, per_tile: int = 20) -> Da
     """
     tile_x, tile_y = chart_square(2**max_zoom)
     finest = derive(points, tile_x=tile_x, tile_y=tile_y)
-    finest_tile = ["obs_id", "tile_x", "tile_y"]
-
-    def at_every_zoom(rows: DataFrame) -> DataFrame:
-        zoomed = derive(rows, zoom=f"explode(sequence(0, {max_zoom}))")
-        return derive(zoomed, **{t: f"shiftright({t}, {max_zoom} - zoom)" for t in TILE[2:]})
-
-    survivors = top_k(finest, finest_tile, BRIGHTNESS_ORDER, per_tile).drop("rank")
-    ranked = top_k(at_every_zoom(survivors), TILE, BRIGHTNESS_ORDER, per_tile, "star_rank")
-    counts = at_every_zoom(finest.groupBy(*finest_tile).count()).groupBy(*TILE)
-    tiles = ranked.join(counts.agg(F.sum("count").alias("n_in_tile")), TILE)
+    survivors = counted_top_k(finest, ["obs_id", "tile_x", "tile_y"], BRIGHTNESS_ORDER, per_tile)
+    zoomed = derive(stage(survivors), zoom=f"explode(sequence(0, {max_zoom}))")
+    zoomed = derive(zoomed, **{t: f"shiftright({t}, {max_zoom} - zoom)" for t in TILE[2:]})
+    counts = zoomed.where("rank = 1").groupBy(*TILE).agg(F.sum("n_rows").alias("n_in_tile"))
+    tiles = top_k(zoomed, TILE, BRIGHTNESS_ORDER, per_tile, "star_rank").join(counts, TILE)
     return tiles.select(*TILE, "star_rank", "hip", "n_in_tile", "magnitude", "x", "y")
 
 

@@ -89,14 +89,15 @@ def _settle(places: DataFrame, centres: np.ndarray) -> np.ndarray:
         members = _with_nearest(places, centres).groupBy("nearest.cluster_no")
         clusters = members.agg(
             F.array(*map(F.sum, AT)).alias("total"),
-            F.max(F.struct("nearest.distance", *AT)).alias("farthest"),
+            F.max("nearest.distance").alias("spread"),
+            F.array(*(F.max_by(axis, "nearest.distance") for axis in AT)).alias("farthest"),
         ).collect()
         moved = centres.copy()
         for cluster in clusters:
             moved[cluster.cluster_no] = _unit(np.array(cluster.total))
         empty = set(range(len(centres))) - {cluster.cluster_no for cluster in clusters}
         if empty:
-            moved[min(empty)] = max(cluster.farthest for cluster in clusters)[1:]
+            moved[min(empty)] = max(clusters, key=lambda cluster: cluster.spread).farthest
         elif np.linalg.norm(moved - centres, axis=1).max() <= chord(SETTLED_DEGREES):
             return centres
         centres = moved

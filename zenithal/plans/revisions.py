@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.functions.times import micros_since_j2000
-from zenithal.operators.ordering import following, latest, over_groups, previous, running_sum
+from zenithal.operators.ordering import following, over_groups, previous, running_sum
+from zenithal.operators.ranking import latest
 from zenithal.plans.stars import HAS_POSITION, with_star_columns
 from zenithal.sources.schemas import STAR_COLUMNS, STAR_VALUES
 from zenithal.workspace import stage
@@ -39,8 +40,9 @@ def rejected_revisions(revisions: DataFrame) -> DataFrame:
 def star_changes(stars: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners that really alter the `stars`, with `change_kind` added, removed or updated."""
     values = record(*STAR_VALUES)
+    revised = choose(stars.join(winners, "hip", "left_semi"), "hip", before=values)
     compared = derive(
-        winners.join(choose(stars, "hip", before=values), "hip", "left"),
+        winners.join(revised, "hip", "left"),
         change_kind=f"""CASE WHEN is_deleted THEN IF(before IS NULL, NULL, 'removed')
                              WHEN before IS NULL THEN 'added'
                              WHEN before != {values} THEN 'updated' END""",

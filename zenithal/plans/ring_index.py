@@ -63,7 +63,8 @@ class RingIndex:
 
         Gives the points' other columns, which must identify them, and `iau_abbreviation`.
         """
-        kept = [*(name for name in points.columns if name not in AT), "iau_abbreviation"]
+        identity = [name for name in points.columns if name not in AT]
+        kept = [*identity, "iau_abbreviation"]
         placed = derive(
             self._within_caps(points, key),
             **_in_frame(AT).columns("local"),
@@ -74,7 +75,9 @@ class RingIndex:
         ).select(*kept, "ring_id", "wedge", "local_z", "off_axis", "heading_x", "heading_y")
         wedges = Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
         crossings = wedges.join(placed, key).where(_crosses_meridian_below())
-        return crossings.groupBy(*kept).count().where("count % 2 = 1").drop("count")
+        # One shuffle serves this count and whatever the caller does per point.
+        tallies = crossings.repartition(*identity).groupBy(*kept).count()
+        return tallies.where("count % 2 = 1").drop("count")
 
     def validity(self) -> DataFrame:
         """Each ring's counts of vertices, empty sides and crossings, and its `status`."""

@@ -4,32 +4,40 @@ Charts then only project these arrays, so the far larger per-chart output is nev
 sorted. A shape is one row because the geometry made from it has to be one value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.functions.astrometry import STAR_STATE
 from zenithal.functions.formulas import choose, derive, record
+from zenithal.operators.joins import Lookup
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.cultures import FIGURE
-from zenithal.plans.stars import directions, star_states
+from zenithal.plans.stars import directions
+from zenithal.session import task_count
 
 LINE_VERTICES = 2
 
 
-def match_stars(edges: DataFrame, star_values: DataFrame) -> DataFrame:
-    """Give each figure vertex its star's values. An unknown star vanishes from its line."""
-    return edges.select(*FIGURE, "segment", "id", "hip").join(star_values, "hip")
+def match_stars(edges: DataFrame, stars: DataFrame) -> DataFrame:
+    """Give each figure vertex its star's columns. An unknown star vanishes from its line.
+
+    While the vertices are few enough to broadcast, the catalogue is not shuffled.
+    """
+    return Lookup(edges.select(*FIGURE, "segment", "id", "hip"), ["hip"]).join(stars, "hip")
 
 
-def drawn_lines(edges: DataFrame, star_values: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per figure and segment, whose `line` lists the `star_values` in drawing order.
+def drawn_lines(
+    edges: DataFrame, stars: DataFrame, vertex: str = "struct(hip)", strict: bool = False
+) -> DataFrame:
+    """One row per figure and segment, whose `line` lists each star's `vertex` in drawing order.
 
     A line left with a single star is dropped, or fails the job if `strict`.
     """
     lines = (
-        match_stars(edges, star_values)
-        .repartition(*FIGURE)
+        derive(match_stars(edges, stars), vertex=vertex)
+        .repartition(task_count(edges.sparkSession), *FIGURE)
         .groupBy(*FIGURE, "segment")
-        .agg(_in_order("id", record(*star_values.columns)).alias("line"))
+        .agg(_in_order("id", "vertex").alias("line"))
     )
     return _keep_long_enough(lines, "line", LINE_VERTICES, strict)
 
@@ -41,12 +49,12 @@ def multi_lines(lines: DataFrame) -> DataFrame:
 
 def figure_shapes(edges: DataFrame, stars: DataFrame, strict: bool = False) -> DataFrame:
     """Every figure as lines of stars that are ready to be placed on any chart."""
-    return multi_lines(drawn_lines(edges, star_states(stars).drop("magnitude"), strict))
+    return multi_lines(drawn_lines(edges, stars, record("hip", **STAR_STATE), strict))
 
 
-def figure_stars(edges: DataFrame, star_values: DataFrame) -> DataFrame:
+def figure_stars(edges: DataFrame, stars: DataFrame, star: str = "struct(hip)") -> DataFrame:
     """One row per figure with drawn lines, with the distinct `stars` on them in sorted order."""
-    visits = choose(drawn_lines(edges, star_values), *FIGURE, star="explode(line)")
+    visits = choose(drawn_lines(edges, stars, star), *FIGURE, star="explode(line)")
     return visits.groupBy(*FIGURE).agg(F.expr("sort_array(collect_set(star)) AS stars"))
 
 
@@ -88,7 +96,7 @@ def ring_shapes(
     return named.select(*FIGURE, "ring")
 
 
-def _in_order(position: str, value: str):
+def _in_order(position: str, value: str) -> Column:
     return F.expr(f"sort_array(collect_list({record(position, value=value)})).value")
 
 

@@ -1,17 +1,27 @@
-"""The Sun, Moon and planets on a chart, and how dark the sky is."""
+"""The Sun, Moon and planets: where they stand, what they pass, and how dark the sky is."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.astrometry import EARTH
+from zenithal.functions.astrometry import AT, EARTH
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.projection import CENTRE, above_horizon, chart_position
+from zenithal.functions.times import date_of
 from zenithal.functions.vectors import Vector
 from zenithal.operators.joins import deal
 from zenithal.plans import frames as framing
-from zenithal.plans.ephemeris import POSITION, between, daily_steps, usable_samples
+from zenithal.plans.companions import stars_around
+from zenithal.plans.ephemeris import (
+    POSITION,
+    between,
+    body_samples,
+    daily_steps,
+    positions_after,
+    usable_samples,
+)
+from zenithal.plans.ring_index import RingIndex
 from zenithal.workspace import stage
 
 # The sky is fully dark once the Sun is lower than this, in degrees.
@@ -21,6 +31,9 @@ MINUTES_PER_DAY = 1440
 SLOT_MINUTES = 30
 SKY_RADIANS_PER_MINUTE = 2 * math.pi * 1.00273781191135448 / MINUTES_PER_DAY
 
+TOWARDS = Vector.named("towards")
+ECLIPTIC_POLE = Vector.towards("270D", "66.5607D")
+
 # The vector from Earth to the Sun on a row's day and on the next two.
 SUN_DAYS = [Vector.named(f"sun{day}") for day in range(3)]
 
@@ -28,19 +41,67 @@ SUN_DAYS = [Vector.named(f"sun{day}") for day in range(3)]
 def body_points(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
     """Each other body's distance from Earth and chart position, where its samples allow."""
     frames = framing.staged_frames(instants, key, "day_no", "day_part")
-    steps = daily_steps(usable_samples(ephemeris.where("body != 'earth'")), "body")
-    offset = between(Vector.named("today"), Vector.named("tomorrow")) - EARTH
-    towards = Vector.named("towards")
     placed = derive(
-        frames.join(steps, "day_no"),
-        **offset.columns("towards"),
-        distance_au=towards.length(),
-        **chart_position(towards, "distance_au"),
+        _with_bodies(frames, ephemeris),
+        **chart_position(TOWARDS, "distance_au"),
         is_up=f"coalesce({above_horizon()}, false)",
     )
     return placed.select(key, "body", "distance_au", "x", "y", "is_up")
 
 
+def _with_bodies(instants: DataFrame, ephemeris: DataFrame) -> DataFrame:
+    """Repeat each instant per other `body`, with the vector `towards` it and its `distance_au`."""
+    steps = daily_steps(usable_samples(ephemeris.where("body != 'earth'")), "body")
+    offset = between(Vector.named("today"), Vector.named("tomorrow")) - EARTH
+    return derive(
+        instants.join(steps, "day_no"), **offset.columns("towards"), distance_au=TOWARDS.length()
+    )
+
+
+def bodies_in_rings(
+    index: RingIndex, instants: DataFrame, ephemeris: DataFrame, key: str
+) -> DataFrame:
+    """The rings of each chart's culture that each body stands in at the chart's time."""
+    direction = (TOWARDS / "distance_au").columns("at")
+    points = choose(_with_bodies(instants, ephemeris), key, "body", "culture_id", **direction)
+    return index.containing(stage(points), key)
+
+
+def moon_phases(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
+    """How to draw the Moon: its angle from the Sun, the lit share of its disc, and if it waxes."""
+    moon, sun = Vector.named("moon"), Vector.named("sun")
+    both = _with_bodies(instants, ephemeris.where("body IN ('moon', 'sun')")).groupBy(key)
+    paired = both.agg(
+        *(
+            F.expr(f"max(IF(body = '{body}', {axis}, NULL)) AS {name}")
+            for body in ("moon", "sun")
+            for name, axis in TOWARDS.columns(body).items()
+        )
+    )
+    return choose(
+        paired.dropna(),
+        key,
+        elongation_degrees=sun.degrees_to(moon),
+        lit_fraction=f"(1 + cos(radians({moon.degrees_to(moon - sun)}))) / 2",
+        is_waxing=f"{sun.cross(moon).dot(ECLIPTIC_POLE)} > 0",
+    )
+
+
+def conjunctions(stars: DataFrame, ephemeris: DataFrame, degrees: float = 0.25) -> DataFrame:
+    """Per body and star, the daily samples within that angle of each other, and the closest."""
+    earth = positions_after(body_samples(ephemeris, "earth"), 0, "earth")
+    others = usable_samples(ephemeris.where("body != 'earth'")).join(earth, "day_no")
+    offset = POSITION - EARTH
+    track = choose(others, "body", "day_no", **(offset / offset.length()).columns("centre"))
+    passes = derive(stars_around(track, stars, degrees), apart=CENTRE.degrees_to(AT))
+    closest = "min(struct(apart, day_no))"
+    return passes.groupBy("body", "hip", "magnitude").agg(
+        F.count("*").alias("n_days"),
+        F.expr(f"{date_of(f'{closest}.day_no')} AS closest_date"),
+        F.expr(f"{closest}.apart AS separation_degrees"),
+    )
+
+
 def darkness(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
     """The Sun's altitude at each time and place, and the `dark_minutes` of the next 24 hours.
 

@@ -17,7 +17,7 @@ from zenithal.functions.brightness import BRIGHTNESS_KEY, BRIGHTNESS_ORDER
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.operators.grid import cell_of, cubes, sum_of_squares, with_cells_near
 from zenithal.operators.joins import Lookup
-from zenithal.operators.ordering import top_k
+from zenithal.operators.ranking import top_k
 from zenithal.session import ship_with_tasks, task_count
 from zenithal.workspace import stage
 

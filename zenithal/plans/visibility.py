@@ -18,7 +18,7 @@ from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
 from zenithal.operators.joins import Lookup, fan_out
 from zenithal.operators.nearest import nearest_points
-from zenithal.operators.ordering import top_k
+from zenithal.operators.ranking import top_k
 from zenithal.plans import frames as framing
 from zenithal.plans import layers
 from zenithal.plans.stars import directions, star_states
@@ -84,22 +84,23 @@ def brightest_above_horizon(
     stars: DataFrame, frames: DataFrame, key: str, k: int = 10
 ) -> DataFrame:
     """Each chart's `k` brightest visible stars out of the whole catalogue, with `star_rank`."""
-    states = star_states(stars.where("magnitude IS NOT NULL"))
-    placed = [_place(zoned, listed, key) for zoned, listed in _shortlists(states, frames, k)]
+    stars = stars.where("magnitude IS NOT NULL")
+    placed = [_place(zoned, listed, key) for zoned, listed in _shortlists(stars, frames, k)]
     ranked = top_k(reduce(DataFrame.union, placed), [key], BRIGHTNESS_ORDER, k, "star_rank")
     return ranked.select(key, "star_rank", "hip", "magnitude", "x", "y")
 
 
-def _shortlists(states: DataFrame, frames: DataFrame, k: int) -> Iterator[tuple[DataFrame, ...]]:
+def _shortlists(stars: DataFrame, frames: DataFrame, k: int) -> Iterator[tuple[DataFrame, ...]]:
     """Zoned frames, each time with the stars that may be among the k brightest of some zones.
 
     A zone that is sure to see k of the catalogue's leading stars needs no others. The rest, as
     when the catalogue covers only part of the sky, sift all stars and are split for as long as
     too many stars lie close to their horizon.
     """
+    states = star_states(stars)
     columns = ["zone", *states.columns]
     zoned = _in_zones(frames, ZONE_SIDES[0])
-    leaders = states.orderBy("magnitude", "hip").limit(k * LEADERS_PER_RANK)
+    leaders = star_states(stars.orderBy("magnitude", "hip").limit(k * LEADERS_PER_RANK))
     settled = _shortlist(fan_out(stage(leaders), "hip", _zones(zoned), "zone"), k)
     settled = stage(settled.where("cutoff IS NOT NULL").select(*columns))
     yield zoned, settled

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.functions.formulas import choose, derive
-from zenithal.jobs.catalog import build_catalog, load_catalog
+from zenithal.jobs import catalog
 from zenithal.operators.joins import spread
 from zenithal.plans import boundaries, cultures, stars
 from zenithal.plans.boundaries import RING
-from zenithal.plans.ephemeris import body_samples
+from zenithal.plans.ephemeris import usable_samples
 from zenithal.plans.layers import stack
 from zenithal.queries.sky import Sky
 from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
@@ -30,8 +30,10 @@ def scan_sky_culture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ephemeris_body(spark: SparkSession, data_dir: str, *, body: str = "earth") -> DataFrame:
-    """One body's usable daily positions."""
-    return body_samples(Sky(spark, data_dir).ephemeris, body)
+    """Store the ephemeris, and read back just one body's usable daily positions."""
+    path = fresh_folder(spark, "ephemeris")
+    catalog.store_ephemeris_once(Sky(spark, data_dir).ephemeris, path)
+    return usable_samples(catalog.load_ephemeris(spark, path, body))
 
 
 def filter_positioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,15 +133,15 @@ def narrow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue over an earlier build, and report the tables that stand afterwards."""
     sources, home = Sky(spark, data_dir).catalog_sources(), fresh_folder(spark, "catalog")
-    build_catalog(spark, sources, home, f"{home}/ephemeris")
-    return build_catalog(spark, sources, home, f"{home}/ephemeris").summary()
+    catalog.build_catalog(spark, sources, home, f"{home}/ephemeris")
+    return catalog.build_catalog(spark, sources, home, f"{home}/ephemeris").summary()
 
 
 def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue, open it afresh, and list all rows of its three tables."""
     home = fresh_folder(spark, "catalog")
-    build_catalog(spark, Sky(spark, data_dir).catalog_sources(), home, f"{home}/ephemeris")
-    tables = load_catalog(spark, home, f"{home}/ephemeris").tables()
+    catalog.build_catalog(spark, Sky(spark, data_dir).catalog_sources(), home, f"{home}/ephemeris")
+    tables = catalog.load_catalog(spark, home, f"{home}/ephemeris").tables()
     return stack({name: tables[name] for name in (STARS, BOUNDARIES, EDGES)}, "table_name")
 
 

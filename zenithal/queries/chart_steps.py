@@ -105,14 +105,14 @@ def join_boundary_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drawn line, as its star numbers in drawing order."""
     sky = Sky(spark, data_dir)
-    lines = shapes.drawn_lines(sky.edges(), sky.stars().select("hip"))
+    lines = shapes.drawn_lines(sky.edges(), sky.stars())
     return choose(lines, *FIGURE, "segment", hips="line.hip")
 
 
 def assemble_multilines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure, as its drawn lines of star numbers by ascending segment."""
     sky = Sky(spark, data_dir)
-    figures = shapes.multi_lines(shapes.drawn_lines(sky.edges(), sky.stars().select("hip")))
+    figures = shapes.multi_lines(shapes.drawn_lines(sky.edges(), sky.stars()))
     return choose(figures, *FIGURE, hips="transform(lines, line -> line.hip)")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import derive
 from zenithal.operators.joins import spread
-from zenithal.plans import clipping, figure_labels, solar_system, visibility
+from zenithal.plans import clipping, figure_labels, visibility
 from zenithal.plans.layers import CHART_CRS, figure_lines
 from zenithal.plans.star_counts import estimate_visible_stars
 from zenithal.plans.visibility import NAKED_EYE_MAGNITUDE
@@ -55,18 +55,6 @@ def star_daily_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return visibility.daily_arcs(spread(sky.stars(), "hip"), sky.accepted_observations(), "obs_id")
 
 
-def solar_system_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Sun, Moon and planets on each request's chart."""
-    sky = Sky(spark, data_dir)
-    return solar_system.body_points(sky.accepted_requests(), sky.ephemeris, "request_id")
-
-
-def request_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether it is dark at each request's time, and for how much of the next 24 hours."""
-    sky = Sky(spark, data_dir)
-    return solar_system.darkness(sky.accepted_requests(), sky.ephemeris, "request_id")
-
-
 def clip_figures_to_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strokes of each request's figures, cut at the horizon circle."""
     return clipping.visible_strokes(Sky(spark, data_dir).request_figures(), "request_id")

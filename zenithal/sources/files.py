@@ -14,6 +14,9 @@ from zenithal.sources.storage import qualified, replace_table
 
 ship_with_tasks(__name__)
 
+# A file that fits in one disk block gains nothing from compression.
+PLAIN_BYTES = 4096
+
 MANIFEST_SCHEMA = "file_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, stored_name STRING"
 
 
@@ -46,16 +49,17 @@ def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def land_exports(exports: DataFrame, folder: str) -> None:
-    """Put star exports in a landing folder; those whose name ends in .gz are compressed.
+    """Put star exports in a landing folder; long ones and those named .gz are compressed.
 
     Files are stored under their id, because names repeat when a file is sent again.
     """
+    is_packed = f"file_name LIKE '%.gz' OR octet_length(file_text) > {PLAIN_BYTES}"
     named = choose(
         exports,
         "file_id",
         "file_name",
         "landed_at",
-        stored_name="concat('export', file_id, IF(file_name LIKE '%.gz', '.txt.gz', '.txt'))",
+        stored_name=f"concat('export', file_id, IF({is_packed}, '.txt.gz', '.txt'))",
         text="file_text",
     )
     write_files(named, folder)

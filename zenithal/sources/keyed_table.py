@@ -5,20 +5,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from zenithal.functions.formulas import choose
+from zenithal.functions.formulas import derive
 from zenithal.operators.joins import prefixed
-from zenithal.operators.ordering import latest
-from zenithal.sources.storage import child_names, is_complete, read_folders, replace_table
+from zenithal.operators.ranking import latest
+from zenithal.sources import storage
 
-# Once this many change sets wait, they are folded into a new snapshot.
-COMPACT_AFTER = 16
+# Change sets are folded together at every commit whose number is a multiple of this.
+COMPACT_EVERY = 16
+
+# The snapshot is rewritten only once the changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot in `<path>/snapshots/<n>` and the later change sets in `<path>/changes/<n>`.
+    """A snapshot and later change sets, in the folders `<path>/commits/<number>-<kind>`.
 
     Every write goes to a new folder that counts only once it is complete, so a stop at any point
     leaves the earlier table readable. Of a key's records, the one with the greatest `precedence`
@@ -33,9 +35,9 @@ class KeyedTable:
     precedence: Sequence[str] = ()
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first rows, unless that was done before. Columns they lack are null."""
-        if self._last("snapshots") is None:
-            self._write(rows, "snapshots", 0)
+        """Store the first rows, unless the table exists already. Columns they lack are null."""
+        if self._live_folders() == ([], []):
+            self._write(rows, 0, "snapshot")
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply upserts, and deletes where `is_deleted` is true, as commit `number` (from 1).
@@ -45,19 +47,25 @@ class KeyedTable:
         free = self.next_commit()
         number = free if number is None else number
         if number >= free:
-            self._write(changes, "changes", number)
-            if number - (self._last("snapshots") or 0) >= COMPACT_AFTER:
-                self.compact()
+            self._write(changes, number, "changes")
+            if number % COMPACT_EVERY == 0:
+                self.compact(REWRITE_SHARE)
 
     def next_commit(self) -> int:
         """The lowest commit number that is still free."""
-        return max(self._last("snapshots") or 0, self._last("changes") or 0) + 1
-
-    def compact(self) -> None:
-        """Fold the waiting changes into a new snapshot. Folders with lower numbers may then go."""
-        number = self._last("changes") or 0
-        if number > (self._last("snapshots") or 0):
-            self._write(self.records(), "snapshots", number)
+        snapshot, changes = self._live_folders()
+        return max((int(name.split("-")[0]) for name in snapshot + changes), default=0) + 1
+
+    def compact(self, rewrite_share: float = 0.0) -> None:
+        """Fold the changes into a new snapshot, or into one digest while under that share of it."""
+        snapshot, changes = self._live_folders()
+        if not changes:
+            return
+        number = self.next_commit() - 1
+        if self._bytes(changes) >= rewrite_share * self._bytes(snapshot):
+            self._write(self.records(), number, "snapshot")
+        elif len(changes) > 1:
+            self._write(self._winners(self._scan(changes)), number, "digest")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows that the table holds now; see `records` for `among`."""
@@ -68,49 +76,49 @@ class KeyedTable:
 
         `among` may hold some of the key columns, to read just the keys that match one of its rows.
         """
-        snapshot = self._last("snapshots")
-        stored = self._scan("snapshots", [] if snapshot is None else [snapshot])
-        waiting = [n for n in self._numbers("changes") if n > (snapshot or 0)]
-        waiting = [n for n in waiting if is_complete(self.spark, self._folder("changes", n))]
-        changes = self._scan("changes", waiting)
+        stored, changes = map(self._scan, self._live_folders())
         if among is not None:
-            stored = self._winners(_matching(stored.union(changes), among, "left_semi"))
-        elif waiting:
+            current = self._winners(_matching(stored.union(changes), among, "left_semi"))
+        else:
             changed = changes.select(*self.keys)
             rivals = _matching(stored, changed, "left_semi").union(changes)
-            stored = _matching(stored, changed, "left_anti").union(self._winners(rivals))
-        return stored.drop("commit_no")
+            current = _matching(stored, changed, "left_anti").union(self._winners(rivals))
+        return current.drop("commit_no")
 
     def _winners(self, records: DataFrame) -> DataFrame:
         return latest(records, self.keys, [*self.precedence, "commit_no"])
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        columns = {
-            field.name: f"cast({field.name if field.name in rows.columns else 'NULL'}"
-            f" AS {field.dataType.simpleString()})"
-            for field in StructType.fromDDL(self.schema)
-        }
-        is_deleted = "is_deleted" if "is_deleted" in rows.columns else "false"
-        records = choose(rows, **columns, is_deleted=is_deleted, commit_no=f"{number}L")
-        replace_table(records, self._folder(kind, number))
-
-    def _scan(self, kind: str, numbers: list[int]) -> DataFrame:
-        folders = [self._folder(kind, number) for number in numbers]
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if any, and the change sets after it that no digest replaces."""
+        changes, is_digested = [], False
+        for name in reversed(storage.child_names(self.spark, self._folder(""))):
+            is_snapshot = name.endswith("snapshot")
+            is_needed = is_snapshot or not is_digested
+            if is_needed and storage.is_complete(self.spark, self._folder(name)):
+                if is_snapshot:
+                    return [name], changes
+                changes.append(name)
+                is_digested = name.endswith("digest")
+        return [], changes
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        layout = self._scan([])
+        records = derive(
+            layout.unionByName(rows, allowMissingColumns=True),
+            is_deleted="coalesce(is_deleted, false)",
+            commit_no=f"{number}L",
+        )
+        storage.replace_table(records.to(layout.schema), self._folder(f"{number:010d}-{kind}"))
+
+    def _scan(self, names: list[str]) -> DataFrame:
         schema = f"{self.schema}, is_deleted BOOLEAN, commit_no BIGINT"
-        return read_folders(self.spark, folders, schema)
-
-    def _last(self, kind: str) -> int | None:
-        for number in reversed(self._numbers(kind)):
-            if is_complete(self.spark, self._folder(kind, number)):
-                return number
-        return None
+        return storage.read_folders(self.spark, list(map(self._folder, names)), schema)
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = child_names(self.spark, f"{self.path}/{kind}")
-        return [int(name) for name in names if name.isdigit()]
+    def _bytes(self, names: list[str]) -> int:
+        return sum(storage.stored_bytes(self.spark, self._folder(name)) for name in names)
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}/{number:010d}"
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/commits/{name}"
 
 
 def _matching(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -66,6 +66,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, resolved the way Spark resolves it."""
     file_system, location = locate(spark, path)

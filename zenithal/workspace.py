@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.sources.storage import locate
+from zenithal.sources.storage import locate, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,8 +58,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
     """The staged rows, and how many bytes their files take."""
     staged, path = _stage(rows)
-    file_system, location = locate(rows.sparkSession, path)
-    return staged, file_system.getContentSummary(location).getLength()
+    return staged, stored_bytes(rows.sparkSession, path)
 
 
 def _stage(rows: DataFrame) -> tuple[DataFrame, str]:
