@@ -219,6 +219,13 @@ def render_chart_sheets(m: Model, rows: list):
         assert row.n_names == sum(any(math.hypot(*p[1:]) <= 1 for p in f) for f in figures)
 
 
+@law
+def make_points(m: Model, rows: list):
+    wanted = {row[:3]: (wkb.POINT, pytest.approx(row[3:], abs=1e-9)) for row in exact.star_layer(m)}
+    assert len(rows) == len(wanted)
+    assert {row[:3]: wkb.decode(bytes.fromhex(row.wkb_hex)) for row in rows} == wanted
+
+
 @law
 def encode_layer_geometry(m: Model, rows: list):
     wanted = {}

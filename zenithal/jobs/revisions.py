@@ -11,12 +11,13 @@ from zenithal.plans.revisions import (
     REVISION_PRECEDENCE,
     rejected_revisions,
     star_changes,
+    star_versions,
     winning_revisions,
 )
 from zenithal.sources.keyed_table import KeyedTable
 from zenithal.sources.schemas import CATALOG_SCHEMAS, STARS
-from zenithal.sources.storage import append_batch
-from zenithal.workspace import stage
+from zenithal.sources.storage import append_batch, replace_table
+from zenithal.workspace import stage, temporary_staging
 
 
 def revisable_stars(spark: SparkSession, path: str) -> KeyedTable:
@@ -35,6 +36,12 @@ def merge_revisions(stars: KeyedTable, revisions: DataFrame, commit_no: int | No
     stars.commit(winning_revisions(revisions), commit_no)
 
 
+@temporary_staging()
+def write_history(stars: DataFrame, revisions: DataFrame, path: str) -> DataFrame:
+    """Replace the table of all star versions, from which earlier charts can be drawn again."""
+    return replace_table(star_versions(stars, revisions), path)
+
+
 def patchable_star_layer(spark: SparkSession, path: str) -> KeyedTable:
     """The star layer at `path`, with plain coordinates beside the geometry."""
     schema = """obs_id BIGINT, hip BIGINT, magnitude DOUBLE, x DOUBLE, y DOUBLE,

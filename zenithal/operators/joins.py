@@ -139,6 +139,14 @@ class Lookup:
         hot_keys = self._hot_keys(rows, row_key, can_split_table=how == "inner")
         return salted_join(rows, row_key, self.table, self.keys, hot_keys, how, condition)
 
+    def join_itself(self, row_key: str) -> DataFrame:
+        """Each row beside those with its key, whose columns are named `other_*`.
+
+        A staged table tends to hold a hot key's rows in one file, so they are dealt out first.
+        """
+        others = deal(self.table, row_key, *self.keys) if self.is_small else self.table
+        return self.join(prefixed(others, "other_", keep=self.keys), f"other_{row_key}")
+
     def _hot_keys(self, rows: DataFrame, row_key: str, can_split_table: bool) -> DataFrame:
         """The keys with more than one share of the output or of the table, which are thus few."""
         shares = SHARES_PER_TASK * task_count(rows.sparkSession)

@@ -17,7 +17,7 @@ from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.projection import CENTRE
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import cell_of, cubes, with_cells_near
-from zenithal.operators.joins import Lookup, fan_out, prefixed
+from zenithal.operators.joins import Lookup, fan_out
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
 from zenithal.plans.stars import directions
@@ -92,9 +92,8 @@ class RingIndex:
             **(normal / normal.length()).columns("normal"),
         )
         wedges = Lookup(sides.where("head != tail"), ["ring_id", "wedge"])
-        others = prefixed(wedges.table, "other_", keep=wedges.keys)
         crossings = (
-            wedges.join(others, "other_vertex_order")
+            wedges.join_itself("vertex_order")
             .where("vertex_order < other_vertex_order")
             .where(_IS_FIRST_SHARED_WEDGE)
             .where("head NOT IN (other_head, other_tail) AND tail NOT IN (other_head, other_tail)")

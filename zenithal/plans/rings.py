@@ -96,8 +96,11 @@ def shared_borders(sides: DataFrame) -> DataFrame:
         .agg(F.expr(f"max({SIDE_DEGREES}) AS side_degrees")),
         side,
     )
-    others = choose(owners.table, *side, neighbour="iau_abbreviation", neighbour_id="ring_id")
-    shared = owners.join(others, "neighbour_id").where("ring_id != neighbour_id")
+    shared = derive(
+        owners.join_itself("ring_id").where("ring_id != other_ring_id"),
+        neighbour="other_iau_abbreviation",
+        neighbour_id="other_ring_id",
+    )
     # Decimals add up the same in any order, so both rows of a pair get the same length.
     return shared.groupBy(*RING, "neighbour", "ring_id", "neighbour_id").agg(
         F.count("*").alias("n_sides"),

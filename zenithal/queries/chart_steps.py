@@ -7,7 +7,9 @@ catalogue run over the observations.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zenithal.functions import wkb
 from zenithal.functions.astrometry import AT, EARTH
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.projection import CENTRE, chart_position
@@ -83,10 +85,9 @@ def project_stereographic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every star on every observation's chart, as a point `geometry`."""
+    """Every star on every observation's chart, as a Point in hexadecimal WKB."""
     placed = derive(_stars_per_observation(Sky(spark, data_dir)), **layers.position_of())
-    point = "IF(x IS NULL, NULL, struct(x, y))"
-    return choose(placed, "obs_id", "hip", "magnitude", geometry=point)
+    return placed.select("obs_id", "hip", "magnitude", F.hex(wkb.point("x", "y")).alias("wkb_hex"))
 
 
 def join_figure_stars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,23 +104,23 @@ def join_boundary_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drawn line, as its star numbers in drawing order."""
+    """Every drawn line, as a JSON list of its star numbers in drawing order."""
     sky = Sky(spark, data_dir)
     lines = shapes.drawn_lines(sky.edges(), sky.stars())
-    return choose(lines, *FIGURE, "segment", hips="line.hip")
+    return choose(lines, *FIGURE, "segment", hips="to_json(line.hip)")
 
 
 def assemble_multilines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure, as its drawn lines of star numbers by ascending segment."""
+    """Every figure, as a JSON list of its drawn lines by ascending segment."""
     sky = Sky(spark, data_dir)
     figures = shapes.multi_lines(shapes.drawn_lines(sky.edges(), sky.stars()))
-    return choose(figures, *FIGURE, hips="transform(lines, line -> line.hip)")
+    return choose(figures, *FIGURE, hips="to_json(transform(lines, line -> line.hip))")
 
 
 def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every full ring, as its closed lists of coordinates."""
+    """The vertices of every full ring, read back from the polygon that they were gathered into."""
     rings = shapes.polygons(Sky(spark, data_dir).ring_vertices(), "ra_hours", "dec_degrees")
-    return choose(rings, *RING, ra_hours="ring.ra_hours", dec_degrees="ring.dec_degrees")
+    return layers.unnest_ring(rings).select(*RING, "vertex_order", "vertex.*")
 
 
 def encode_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:

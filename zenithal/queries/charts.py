@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs.plot import plot_sheets
+from zenithal.jobs.publish import write_tiles
 from zenithal.plans import overviews
 from zenithal.plans.star_labels import declutter
 from zenithal.queries.sky import Sky
-from zenithal.sources.storage import replace_table
 from zenithal.workspace import fresh_folder
 
 
 def chart_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each observation's zoomable tiles with their 20 brightest stars, and list those."""
-    tiles = overviews.tile_pyramid(Sky(spark, data_dir).stars_above_horizon())
-    folders = ["obs_id", "zoom"]
-    stored = replace_table(tiles.hint("rebalance", *folders), fresh_folder(spark, "tiles"), folders)
+    stored = write_tiles(Sky(spark, data_dir).stars_above_horizon(), fresh_folder(spark, "tiles"))
     return stored.drop("magnitude", "x", "y")
 
 

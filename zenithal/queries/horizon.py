@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.concurrency import side_by_side
-from zenithal.functions.formulas import derive
+from zenithal.jobs.publish import write_visible_regions
 from zenithal.operators.joins import spread
 from zenithal.plans import clipping, figure_labels, visibility
-from zenithal.plans.layers import CHART_CRS, figure_lines
+from zenithal.plans.layers import figure_lines
 from zenithal.plans.star_counts import estimate_visible_stars
 from zenithal.plans.visibility import NAKED_EYE_MAGNITUDE
 from zenithal.queries.sky import Sky
-from zenithal.sources.storage import replace_table
 from zenithal.workspace import fresh_folder
 
 TRAIL_MAGNITUDE = 1.5
@@ -64,8 +63,7 @@ def clip_boundaries_to_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each request's boundaries as fillable shapes cut at the horizon; list their areas."""
     sky = Sky(spark, data_dir)
     index, frames = side_by_side(spark, sky.ring_index, sky.request_frames)
-    regions = clipping.visible_regions(index, frames, "request_id")
-    stored = replace_table(derive(regions, crs=f"'{CHART_CRS}'"), fresh_folder(spark, "regions"))
+    stored = write_visible_regions(index, frames, "request_id", fresh_folder(spark, "regions"))
     return stored.select("request_id", "iau_abbreviation", "chart_area")
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs import revisions
 from zenithal.operators.joins import spread
-from zenithal.plans.revisions import star_versions
 from zenithal.queries.sky import Sky
-from zenithal.sources.storage import replace_table
 from zenithal.workspace import fresh_folder, stage
 
 
@@ -22,8 +20,7 @@ def merge_star_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each star with the period in which it was valid."""
     sky = Sky(spark, data_dir)
-    versions = star_versions(sky.stars(), sky.star_revisions)
-    return replace_table(versions, fresh_folder(spark, "history"))
+    return revisions.write_history(sky.stars(), sky.star_revisions, fresh_folder(spark, "history"))
 
 
 def refresh_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:

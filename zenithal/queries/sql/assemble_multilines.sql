@@ -1,3 +1,4 @@
-SELECT culture_id, iau_abbreviation, iau_name, list(hips ORDER BY segment) AS hips
+SELECT culture_id, iau_abbreviation, iau_name,
+       '[' || string_agg(hips, ',' ORDER BY segment) || ']' AS hips
 FROM assemble_lines
 GROUP BY ALL

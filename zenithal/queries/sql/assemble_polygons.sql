@@ -1,5 +1,3 @@
-SELECT culture_id, iau_abbreviation, list(ra_hours ORDER BY vertex_order) AS ra_hours,
-       list(dec_degrees ORDER BY vertex_order) AS dec_degrees
+SELECT culture_id, iau_abbreviation, vertex_order, ra_hours, dec_degrees
 FROM ring_vertices
 WHERE n_vertices >= 4
-GROUP BY ALL

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.jobs.publish import write_atlas
 from zenithal.operators.joins import spread
 from zenithal.plans import atlas, companions, exports, fields, learning
 from zenithal.queries.sky import Sky
-from zenithal.sources.storage import replace_table
 from zenithal.workspace import fresh_folder
 
 FINDER_MAGNITUDE = 4.0
@@ -61,8 +61,7 @@ def thin_star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_atlas_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stars by atlas page of at most 200 stars, and list the pages."""
-    paged = atlas.assign_pages(Sky(spark, data_dir).stars()).sortWithinPartitions(*atlas.PAGE)
-    return atlas.page_index(replace_table(paged, fresh_folder(spark, "atlas")))
+    return atlas.page_index(write_atlas(Sky(spark, data_dir).stars(), fresh_folder(spark, "atlas")))
 
 
 def learn_missing_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
