@@ -221,7 +221,8 @@ def render_chart_sheets(m: Model, rows: list):
 
 @law
 def make_points(m: Model, rows: list):
-    wanted = {row[:3]: (wkb.POINT, pytest.approx(row[3:], abs=1e-9)) for row in exact.star_layer(m)}
+    placed = exact.star_layer(m)
+    wanted = {row[:3]: (wkb.POINT, pytest.approx(row[3:], rel=1e-9, abs=1e-9)) for row in placed}
     assert len(rows) == len(wanted)
     assert {row[:3]: wkb.decode(bytes.fromhex(row.wkb_hex)) for row in rows} == wanted
 

@@ -76,7 +76,7 @@ def assert_same_rows(actual: Sequence[Row], wanted: Iterable[Sequence], toleranc
     names = actual[0].__fields__
     assert len(names) == len(wanted[0])
     columns = enumerate(zip(*actual, *wanted))
-    exact = [n for n, values in columns if not any(isinstance(v, float | dict) for v in values)]
+    exact = [n for n, values in columns if not any(isinstance(v, float) for v in values)]
 
     def key(row: Sequence) -> str:
         return repr([row[n] for n in exact])
@@ -92,8 +92,6 @@ def assert_same_rows(actual: Sequence[Row], wanted: Iterable[Sequence], toleranc
 
 
 def _is_close(a, b, full_circle: float | None, tolerance: float) -> bool:
-    if isinstance(a, Row) and isinstance(b, dict):
-        return all(_is_close(a[field], b[field], None, tolerance) for field in b)
     if not isinstance(a, float) or not isinstance(b, float):
         return False
     if full_circle and abs(math.remainder(a - b, full_circle)) <= tolerance:

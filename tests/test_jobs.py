@@ -9,12 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import exact
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.odd_sky import write_table
 from zenithal.jobs import revisions
-from zenithal.jobs.catalog import build_catalog, ingest_exports, load_catalog, store_ephemeris_once
+from zenithal.jobs.catalog import (
+    build_catalog,
+    ingest_exports,
+    load_catalog,
+    load_ephemeris,
+    store_ephemeris_once,
+)
 from zenithal.jobs.daily_layers import DailyLayers
-from zenithal.jobs.observe import observe_sky
+from zenithal.jobs.observe import LayerOptions, observe_sky
 from zenithal.jobs.plot import plot_sheets
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.layers import star_points
@@ -68,26 +74,37 @@ def test_the_stored_catalogue_can_be_queried_in_sql(spark, model, stored):
 
 
 def test_a_half_written_ephemeris_counts_as_absent(spark, sky, stored, tmp_path):
-    path = str(tmp_path / "ephemeris")
-    sky.ephemeris.limit(3).write.parquet(path)
-    Path(path, "_SUCCESS").unlink()
+    path, bystander = str(tmp_path), tmp_path / "notes.txt"
+    bystander.touch()
+    store_ephemeris_once(sky.ephemeris.limit(3), path)
+    next(tmp_path.rglob("_SUCCESS")).unlink()
     with pytest.raises(SourceError, match="half-written"):
         load_catalog(spark, stored[0], path)
     assert store_ephemeris_once(sky.ephemeris.limit(7), path).count() == 7
     assert store_ephemeris_once(sky.ephemeris, path).count() == 7
+    assert bystander.exists()
+
+
+@pytest.mark.parametrize("body", ["earth", "Earth", ""])
+def test_one_body_is_read_back_from_its_own_folder(spark, model, stored, body):
+    samples = load_ephemeris(spark, stored[1], body)
+    assert samples.count() == sum(row.body == body for row in model.table("ephemeris"))
+    assert "PartitionFilters" in plan_of(samples)
 
 
 def test_layers_are_stored_in_order_and_rewritten_one_at_a_time(spark, sky, stored, tmp_path):
-    observe_sky(sky.observations, *stored, str(tmp_path), ordered=True)
+    observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(ordered=True))
     for layer in (STARS, EDGES, BOUNDARIES):
         parts = [pq.read_table(path) for path in sorted((tmp_path / layer).glob("*.parquet"))]
         numbers = [number for part in parts for number in part["feature_no"].to_pylist()]
         assert len(parts) > 1 and numbers == list(range(1, len(numbers) + 1))
-    reasons = spark.read.parquet(f"{tmp_path}/quarantine/observations").select("reject_reason")
+    reasons = spark.read.parquet(f"{tmp_path}/quarantine/*").select("reject_reason")
     assert sorted(reasons.collect()) == [("bad_latitude",), ("bad_time",), ("no_ephemeris",)]
 
     others = files_in(tmp_path / STARS) | files_in(tmp_path / BOUNDARIES)
-    again = observe_sky(sky.observations.where("obs_id = 10"), *stored, str(tmp_path), [EDGES])
+    only_edges = LayerOptions([EDGES], by_observation=True)
+    again = observe_sky(sky.observations.where("obs_id = 10"), *stored, str(tmp_path), only_edges)
+    assert (tmp_path / EDGES / "obs_id=10").is_dir()
     assert again[EDGES].select("obs_id").distinct().collect() == [(10,)]
     assert files_in(tmp_path / STARS) | files_in(tmp_path / BOUNDARIES) == others
 

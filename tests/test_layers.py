@@ -8,15 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.brute_force import exact
+from tests.brute_force import exact, sphere
 from tests.brute_force.wkb import MULTI_LINE, MULTI_POLYGON, POINT, decode
 from tests.comparing import assert_same_rows, plan_of, settings_of
 from zenithal.functions import wkb
 from zenithal.functions.formulas import choose, derive
+from zenithal.functions.hemisphere import cut_at_horizon
 from zenithal.functions.projection import chart_axes
 from zenithal.functions.vectors import Vector
 from zenithal.plans import clipping, layers, shapes
 from zenithal.plans.stars import clean_stars
+from zenithal.queries import chart_steps
 from zenithal.queries import layers as queries
 from zenithal.sources.schemas import STARS
 
@@ -96,6 +98,12 @@ def test_short_shapes_are_dropped_unless_strict(spark, stars):
         shapes.ring_shapes(rings, edges, strict=True).collect()
 
 
+def test_a_ring_too_long_for_one_row_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "MOST_RING_VERTICES", 3)
+    with pytest.raises(Exception, match="Too many points"):
+        shapes.polygons(rings_of(spark, {"A": [(1, 1), (2, 2), (3, 1)]}), "ra_hours").collect()
+
+
 def test_ring_vertices_can_be_repeated_per_figure_vertex(spark):
     edges = edges_of(spark, {"A": [[1, 99, 3], [3, 4, 1, 3]]})
     rings = rings_of(spark, {"A": [(1, 1), (2, 2), (3, 1)]})
@@ -114,6 +122,12 @@ def test_points_survive_encoding_bit_for_bit(points):
     assert wkb.measure_geometries(encoded).field("max_y") == y
 
 
+def test_encoded_points_hold_exactly_the_positions_of_the_star_layer(spark, odd_dir):
+    encoded = chart_steps.make_points(spark, odd_dir).collect()
+    decoded = {(*row[:3], *decode(bytes.fromhex(row.wkb_hex))[1]) for row in encoded}
+    assert decoded == set(queries.star_layer(spark, odd_dir).collect())
+
+
 def test_a_feature_may_span_many_arrow_batches(spark):
     figures = {
         number: [[(float(number), float(n)) for n in range(length)] for length in lengths]
@@ -131,7 +145,7 @@ def test_a_feature_may_span_many_arrow_batches(spark):
 
 def test_clipped_shapes_are_closed_lie_within_the_horizon_and_have_their_area(sky):
     regions = clipping.visible_regions(sky.ring_index(), sky.request_frames(), "request_id")
-    most_pieces = most_rings = 0
+    most_pieces = 0
     for row in regions.collect():
         kind, polygons = decode(row.wkb) if row.wkb else (MULTI_POLYGON, [])
         rings = [np.array(ring).T for polygon in polygons for ring in polygon]
@@ -142,8 +156,29 @@ def test_clipped_shapes_are_closed_lie_within_the_horizon_and_have_their_area(sk
         assert kind == MULTI_POLYGON and 0 <= row.chart_area <= math.pi
         assert area == pytest.approx(row.chart_area, rel=0.005, abs=0.001)
         most_pieces = max(most_pieces, len(polygons))
-        most_rings = max([most_rings, *map(len, polygons)])
-    assert most_pieces > 1 and most_rings >= 1
+    assert most_pieces > 1
+
+
+@pytest.mark.parametrize(
+    ("altitude", "holds_zenith", "area", "n_rings"),
+    [
+        (30, True, math.pi / 3, [1]),
+        (30, False, 2 * math.pi / 3, [2]),
+        (-30, True, math.pi, [1]),
+        (-30, False, 0, []),
+    ],
+)
+def test_a_ring_that_never_meets_the_horizon_gives_a_disc_a_hole_or_nothing(
+    altitude, holds_zenith, area, n_rings
+):
+    bearings = np.arange(361.0) * (-1 if holds_zenith else 1)
+    circle = sphere.direction(bearings, np.full(361, altitude))
+    rings = pa.array([[dict(zip("xyz", vertex)) for vertex in circle]])
+    is_over_half_sky = pa.array([holds_zenith == (altitude < 0)])
+    frame = [pa.array([value]) for value in np.eye(3).ravel()]
+    (part,) = cut_at_horizon(rings, is_over_half_sky, *frame).to_pylist()
+    assert part["chart_area"] == pytest.approx(area, abs=1e-4)
+    assert list(map(len, decode(part["wkb"])[1] if part["wkb"] else [])) == n_rings
 
 
 def test_a_batch_equals_its_observations_drawn_singly(sky, model):

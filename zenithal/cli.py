@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs.catalog import CatalogSources, build_catalog, load_catalog
 from zenithal.jobs.daily_layers import DailyLayers
-from zenithal.jobs.observe import ALL_LAYERS, observe_sky
+from zenithal.jobs.observe import ALL_LAYERS, LayerOptions, observe_sky
 from zenithal.jobs.plot import plot_sheets
 from zenithal.plans.stars import EPOCH_YEAR
 from zenithal.queries import all_queries
 from zenithal.session import build_session
+from zenithal.sources.files import exports_from_files
 from zenithal.sources.readers import DEFAULT_CULTURE_ID, read_source
 from zenithal.sources.schemas import CHART_REQUESTS, OBSERVATIONS
 from zenithal.streaming.requests import LayerStream
+from zenithal.streaming.stars import ExportStream, RevisionStream
 from zenithal.workspace import temporary_staging
 
 
@@ -37,24 +39,31 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _observe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the star, figure and boundary layers for some times and places."""
-    observe_sky(
-        _observations(spark, options),
-        options.catalog,
-        options.ephemeris,
-        options.output,
-        layer_names=options.layers,
-        ordered=options.ordered,
-        strict=options.strict or options.at is not None,
-    )
+    layout = LayerOptions(options.layers, options.ordered, options.by_observation)
+    observations, strict = _observations(spark, options)
+    observe_sky(observations, options.catalog, options.ephemeris, options.output, layout, strict)
 
 
 def _plot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a printable SVG sheet for each of some times and places."""
     catalog = load_catalog(spark, options.catalog, options.ephemeris)
-    observations, strict = _observations(spark, options), options.strict or options.at is not None
+    observations, strict = _observations(spark, options)
     plot_sheets(observations, catalog, options.output, strict=strict).show(truncate=False)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a stars table current from the delimited export files that land in a folder."""
+    exports = exports_from_files(spark.readStream.text(options.exports, wholetext=True))
+    ExportStream(spark, options.output).start(exports, options.every).awaitTermination()
+
+
+def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a revised copy of the catalogue's stars, from revisions that land in a folder."""
+    catalog = load_catalog(spark, options.catalog, options.ephemeris)
+    job = RevisionStream(catalog.stars, options.output)
+    job.start(job.read_folder(options.revisions), options.every).awaitTermination()
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the figure and boundary layers of a request log by day, resuming if need be."""
     catalog = load_catalog(spark, options.catalog, options.ephemeris)
@@ -76,12 +85,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _observations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _observations(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, bool]:
+    """The times and places, and whether an invalid one is an error, as a lone one always is."""
     if options.at is None:
-        return read_source(spark, options.observations, OBSERVATIONS)
+        return read_source(spark, options.observations, OBSERVATIONS), options.strict
     time, latitude, longitude = options.at
     row = (1, options.culture, time, float(latitude), float(longitude), None)
-    return spark.createDataFrame([row], OBSERVATIONS.schema)
+    return spark.createDataFrame([row], OBSERVATIONS.schema), True
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     charts.add_argument("--culture", type=int, default=DEFAULT_CULTURE_ID, help="goes with --at")
     charts.add_argument("--strict", action="store_true", help="fail on any invalid observation")
 
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
+
     build = add(_build, stored)
     build.add_argument("--stars", required=True, help="Parquet, .csv or .tsv")
     build.add_argument("--boundaries", required=True, help="Parquet, .csv or .tsv")
@@ -116,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     observe.add_argument("--output", default="output/layers")
     observe.add_argument("--layers", nargs="+", choices=ALL_LAYERS, default=ALL_LAYERS)
     observe.add_argument("--ordered", action="store_true", help="sort and number the features")
+    observe.add_argument("--by-observation", action="store_true", help="a folder for each chart")
 
     add(_plot, stored, charts).add_argument("--output", default="output/sheets")
 
@@ -123,10 +137,17 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("requests", help="the log of chart requests")
     daily.add_argument("--output", default="output/daily")
 
-    serve = add(_serve, stored)
+    serve = add(_serve, stored, streamed)
     serve.add_argument("requests", help="the folder in which requests land")
     serve.add_argument("--output", default="output/served")
-    serve.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
+
+    ingest = add(_ingest, streamed)
+    ingest.add_argument("exports", help="the folder in which export files land")
+    ingest.add_argument("--output", default="output/exported")
+
+    revise = add(_revise, stored, streamed)
+    revise.add_argument("revisions", help="the folder in which revisions land")
+    revise.add_argument("--output", default="output/revised")
 
     query = add(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

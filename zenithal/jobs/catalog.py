@@ -18,6 +18,9 @@ from zenithal.sources.schemas import BOUNDARIES, CATALOG_SCHEMAS, EDGES, EPHEMER
 from zenithal.sources.storage import is_complete, replace_table
 from zenithal.workspace import stage, temporary_staging
 
+# The table that holds the ephemeris, within the ephemeris destination.
+SAMPLES = "samples"
+
 
 @dataclass(frozen=True)
 class CatalogSources:
@@ -107,7 +110,7 @@ def build_catalog(
 def store_stars(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the stars table, unless no star has a position."""
     stars = clean_stars(_with_stars(raw), epoch_year=epoch_year)
-    return replace_table(stars, f"{catalog_path}/{STARS}")
+    return replace_table(stars, catalog_path, STARS)
 
 
 @temporary_staging()
@@ -116,7 +119,7 @@ def store_boundaries(
 ) -> DataFrame:
     """Replace the boundaries table, unless no point is usable."""
     boundaries = boundary_table(_with_points(raw), epoch_year)
-    return replace_table(boundaries, f"{catalog_path}/{BOUNDARIES}")
+    return replace_table(boundaries, catalog_path, BOUNDARIES)
 
 
 def _with_stars(raw: DataFrame) -> DataFrame:
@@ -134,11 +137,11 @@ def _with_points(raw: DataFrame) -> DataFrame:
 @temporary_staging()
 def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the table of figure vertices, and quarantine the faulty documents."""
-    cultures, quarantine_path = spread(raw, "culture_id"), f"{catalog_path}/quarantine/sky_cultures"
+    cultures = spread(raw, "culture_id")
     edges, _ = side_by_side(
         raw.sparkSession,
-        lambda: replace_table(edge_table(cultures, epoch_year), f"{catalog_path}/{EDGES}"),
-        lambda: replace_table(rejected_cultures(cultures), quarantine_path),
+        lambda: replace_table(edge_table(cultures, epoch_year), catalog_path, EDGES),
+        lambda: replace_table(rejected_cultures(cultures), catalog_path, "quarantine/sky_cultures"),
     )
     return edges
 
@@ -146,15 +149,15 @@ def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEA
 def store_ephemeris_once(ephemeris: DataFrame, path: str) -> DataFrame:
     """Store the ephemeris by body unless a complete copy is there, and return the stored copy."""
     spark = ephemeris.sparkSession
-    if not is_complete(spark, path):
+    if not is_complete(spark, f"{path}/{SAMPLES}"):
         filed = ephemeris.withColumn("folder", _body_folder(F.col("body")))
-        replace_table(filed.hint("rebalance", "folder"), path, partition_by=["folder"])
+        replace_table(filed.hint("rebalance", "folder"), path, SAMPLES, partition_by=["folder"])
     return load_ephemeris(spark, path)
 
 
 def load_ephemeris(spark: SparkSession, path: str, body: str | None = None) -> DataFrame:
     """Open the stored ephemeris, or only one body's part of it."""
-    samples = _load(spark, path, f"{EPHEMERIS.schema}, folder STRING")
+    samples = _load(spark, f"{path}/{SAMPLES}", f"{EPHEMERIS.schema}, folder STRING")
     if body is not None:
         is_in_folder = F.col("folder") == _body_folder(F.lit(body))
         samples = samples.where(is_in_folder & (F.col("body") == body))
@@ -185,5 +188,5 @@ def _load(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def ingest_exports(exports: DataFrame, destination: str) -> DataFrame:
     """Store each exported star's newest values, and quarantine the bad files and lines."""
     lines = stage(export_lines(exports))
-    replace_table(rejected_exports(lines), f"{destination}/quarantine/star_exports")
-    return replace_table(exported_stars(lines).drop("landed_at"), f"{destination}/{STARS}")
+    replace_table(rejected_exports(lines), destination, "quarantine/star_exports")
+    return replace_table(exported_stars(lines).drop("landed_at"), destination, STARS)

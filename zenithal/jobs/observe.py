@@ -1,6 +1,7 @@
 """Writing chart layers for GIS tools: Parquet with a `wkb` geometry and a `crs` label."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,39 +29,51 @@ FEATURE_ORDER = {
 }
 
 
+@dataclass(frozen=True)
+class LayerOptions:
+    """Which layers to write, and how."""
+
+    names: Sequence[str] = ALL_LAYERS
+    ordered: bool = False
+    """Number the features by key, and write files that give them in order when read by name."""
+    by_observation: bool = False
+    """Give each observation a folder of its own within a layer."""
+    strict_shapes: bool = False
+    """Fail on a line or ring with too few points, instead of dropping it."""
+
+
+DEFAULT_OPTIONS = LayerOptions()
+
+
 @temporary_staging()
 def observe_sky(
     observations: DataFrame,
     catalog_path: str,
     ephemeris_path: str,
     output_path: str,
-    layer_names: Sequence[str] = ALL_LAYERS,
-    ordered: bool = False,
+    options: LayerOptions = DEFAULT_OPTIONS,
     strict: bool = False,
-    strict_shapes: bool = False,
 ) -> dict[str, DataFrame]:
     """Draw the stored catalogue for every observation, and return the layers as read back.
 
-    Each of `layer_names` replaces `<output_path>/<name>` and leaves the other layers. Invalid
-    observations are quarantined, unless `strict` makes them fail the job. Lines and rings with too
-    few points are dropped, unless `strict_shapes` does the same.
+    Each layer replaces `<output_path>/<name>` and leaves the others. Invalid observations are
+    quarantined, unless `strict` makes them fail the job.
     """
     catalog = load_catalog(observations.sparkSession, catalog_path, ephemeris_path)
-    quarantine_path = f"{output_path}/quarantine/observations"
-    checked = check_and_quarantine(observations, catalog.ephemeris, quarantine_path, strict)
+    checked = check_and_quarantine(observations, catalog.ephemeris, output_path, strict)
     chart_frames = stage(frames.chart_frames(frames.accepted(checked), "obs_id", "culture_id"))
-    return write_layers(catalog, chart_frames, output_path, layer_names, ordered, strict_shapes)
+    return write_layers(catalog, chart_frames, output_path, options)
 
 
 def check_and_quarantine(
-    rows: DataFrame, ephemeris: DataFrame, quarantine_path: str, strict: bool = False
+    rows: DataFrame, ephemeris: DataFrame, output_path: str, strict: bool = False
 ) -> DataFrame:
-    """Check times and places, store the rejected rows with their reason, and return all rows."""
+    """Check times and places, store the rejected in `<output_path>/quarantine`, and return all."""
     checked = stage(frames.check(rows, ephemeris))
     rejects = frames.rejected(checked, rows.columns)
     if strict:
         frames.require_none(rejects)
-    replace_table(rejects, quarantine_path)
+    replace_table(rejects, output_path, "quarantine/times_and_places")
     return checked
 
 
@@ -99,22 +112,21 @@ def write_layers(
     catalog: Catalog,
     chart_frames: DataFrame,
     output_path: str,
-    layer_names: Sequence[str] = ALL_LAYERS,
-    ordered: bool = False,
-    strict_shapes: bool = False,
+    options: LayerOptions = DEFAULT_OPTIONS,
 ) -> dict[str, DataFrame]:
-    """Draw, encode and store each layer under its name, and return the layers as read back.
-
-    If `ordered`, features are numbered by key, and files read in name order give them in order.
-    """
+    """Draw, encode and store each layer under its name, and return the layers as read back."""
+    folders = ["obs_id"] if options.by_observation else []
 
     def write(name: str) -> DataFrame:
-        features = draw_layer(name, catalog, chart_frames, strict_shapes)
-        if ordered:
+        features = draw_layer(name, catalog, chart_frames, options.strict_shapes)
+        if options.ordered:
             features = number_features(name, features)
-        return replace_table(layers.encode_features(name, features), f"{output_path}/{name}")
+        encoded = layers.encode_features(name, features)
+        if options.ordered and folders:
+            encoded = encoded.sortWithinPartitions(*folders, "feature_no")
+        return replace_table(encoded, output_path, name, partition_by=folders)
 
-    return per_layer(chart_frames.sparkSession, write, layer_names)
+    return per_layer(chart_frames.sparkSession, write, options.names)
 
 
 @temporary_staging()
@@ -139,6 +151,6 @@ def export_sky_geometry(
     }
 
     def write(name: str) -> DataFrame:
-        return replace_table(derive(encoded[name], crs="'ICRS'"), f"{output_path}/{name}")
+        return replace_table(derive(encoded[name], crs="'ICRS'"), output_path, name)
 
     return per_layer(edges.sparkSession, write, list(encoded))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.jobs.catalog import Catalog
 from zenithal.jobs.observe import check_and_quarantine, draw_layer
@@ -25,17 +26,20 @@ def plot_sheets(
 ) -> DataFrame:
     """Write `<output_path>/files/chart<obs_id>.svg` per valid observation, and list the files."""
     style = style or SheetStyle()
-    quarantine_path = f"{output_path}/quarantine/observations"
-    checked = check_and_quarantine(observations, catalog.ephemeris, quarantine_path, strict)
+    checked = check_and_quarantine(observations, catalog.ephemeris, output_path, strict)
     valid = frames.accepted(checked)
-    chart_frames = frames.staged_frames(valid, "obs_id", "culture_id")
+    chart_frames = stage(frames.chart_frames(valid, "obs_id", "culture_id"))
 
-    points = layers.keep_above_horizon(draw_layer(STARS, catalog, chart_frames))
-    figures = stage(draw_layer(EDGES, catalog, chart_frames))
+    stars, figures, borders = side_by_side(
+        observations.sparkSession,
+        lambda: draw_layer(STARS, catalog, chart_frames),
+        lambda: stage(draw_layer(EDGES, catalog, chart_frames)),
+        lambda: _curved_boundaries(catalog, chart_frames),
+    )
+    points = layers.keep_above_horizon(stars)
     discs = points.where(f"magnitude <= {double(style.disc_magnitude)}")
     spots = choose(discs, "obs_id", x="round(x, 3)", y="round(y, 3)").distinct()
     names = place_names(figures, spots, "obs_id")
-    borders = _curved_boundaries(catalog, chart_frames)
     sheets = compose_sheets(valid, points, figures, borders, names, style)
     return write_files(derive(sheets, stored_name="concat('chart', obs_id, '.svg')"), output_path)
 

@@ -13,24 +13,27 @@ from zenithal.workspace import temporary_staging
 
 
 @temporary_staging()
-def write_tiles(points: DataFrame, path: str) -> DataFrame:
+def write_tiles(points: DataFrame, output_path: str) -> DataFrame:
     """Store the tile pyramid of the points above the horizon, by observation and zoom."""
     folders = ["obs_id", "zoom"]
-    return replace_table(tile_pyramid(points).hint("rebalance", *folders), path, folders)
+    tiles = tile_pyramid(points).hint("rebalance", *folders)
+    return replace_table(tiles, output_path, "tiles", partition_by=folders)
 
 
 @temporary_staging()
-def write_atlas(stars: DataFrame, path: str) -> DataFrame:
+def write_atlas(stars: DataFrame, output_path: str) -> DataFrame:
     """Store the stars with their page, so that a page's stars lie together.
 
     Pages are far too many for a folder each; a reader finds one by the files' statistics.
     """
     paged = assign_pages(stars).hint("rebalance", *PAGE)
-    return replace_table(paged.sortWithinPartitions(*PAGE), path)
+    return replace_table(paged.sortWithinPartitions(*PAGE), output_path, "atlas")
 
 
 @temporary_staging()
-def write_visible_regions(index: RingIndex, frames: DataFrame, key: str, path: str) -> DataFrame:
+def write_visible_regions(
+    index: RingIndex, frames: DataFrame, key: str, output_path: str
+) -> DataFrame:
     """Store each chart's boundaries cut at the horizon, as a layer of MultiPolygons."""
-    regions = visible_regions(index, frames, key)
-    return replace_table(regions.withColumn("crs", F.lit(CHART_CRS)), path)
+    regions = visible_regions(index, frames, key).withColumn("crs", F.lit(CHART_CRS))
+    return replace_table(regions, output_path, "visible_regions")

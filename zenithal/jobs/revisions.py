@@ -37,9 +37,9 @@ def merge_revisions(stars: KeyedTable, revisions: DataFrame, commit_no: int | No
 
 
 @temporary_staging()
-def write_history(stars: DataFrame, revisions: DataFrame, path: str) -> DataFrame:
+def write_history(stars: DataFrame, revisions: DataFrame, output_path: str) -> DataFrame:
     """Replace the table of all star versions, from which earlier charts can be drawn again."""
-    return replace_table(star_versions(stars, revisions), path)
+    return replace_table(star_versions(stars, revisions), output_path, "star_history")
 
 
 def patchable_star_layer(spark: SparkSession, path: str) -> KeyedTable:

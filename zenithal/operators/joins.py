@@ -63,11 +63,12 @@ def fan_out(rows: DataFrame, row_key: str, cases: DataFrame, case_key: str) -> D
         return rows.select("*", F.inline(constant))
 
     cases = stage(cases)
-    lanes, groups = task_count(spark), math.ceil(cases.count() / CONSTANT_ROWS)
+    tasks, groups = task_count(spark), math.ceil(cases.count() / CONSTANT_ROWS)
+    lanes = math.ceil(SHARES_PER_TASK * tasks / groups)
     tile = ["_lane", "_group"]
     rows = derive(rows, _lane=_one_of(lanes, row_key), _group=_each_of(groups))
     cases = derive(cases, _group=_one_of(groups, case_key), _lane=_each_of(lanes))
-    return rows.repartition(lanes, *tile).join(cases.hint("merge"), tile).drop(*tile)
+    return rows.repartition(tasks, *tile).join(cases.hint("merge"), tile).drop(*tile)
 
 
 def salted_join(

@@ -103,8 +103,9 @@ def _fit_linear(training: DataFrame, terms: list[str], label: str) -> str:
     assembler = VectorAssembler(inputCols=list(named), outputCol="features")
     regression = LinearRegression(labelCol=label, solver="normal", regParam=1e-6)
     model = regression.fit(assembler.transform(choose(training, label, **named)))
-    weighted = (f"{double(weight)} * {term}" for weight, term in zip(model.coefficients, terms))
-    return " + ".join([double(model.intercept), *weighted])
+    # Rounding hides the order in which the tasks' sums happened to be added.
+    weights = (double(round(weight, 6)) for weight in (model.intercept, *model.coefficients))
+    return " + ".join(f"{weight} * {term}" for weight, term in zip(weights, ["1", *terms]))
 
 
 def learn_spectral_classes(stars: DataFrame) -> Learned:

@@ -17,6 +17,9 @@ from zenithal.session import task_count
 
 LINE_VERTICES = 2
 
+# A Spark row holds at most 2 GB. A longer ring is reported before any task tries to gather it.
+MOST_RING_VERTICES = 2**25
+
 
 def match_stars(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Give each figure vertex its star's columns. An unknown star vanishes from its line.
@@ -76,7 +79,9 @@ def polygons(vertices: DataFrame, *values: str, strict: bool = False) -> DataFra
 
     A shorter ring is dropped, or fails the job if `strict`.
     """
-    rings = vertices.groupBy(*RING).agg(_in_order("vertex_order", record(*values)).alias("ring"))
+    fits = f"vertex_order < {MOST_RING_VERTICES}"
+    fitting = vertices.where(_required(fits, "Too many points for one polygon in the ring"))
+    rings = fitting.groupBy(*RING).agg(_in_order("vertex_order", record(*values)).alias("ring"))
     return _keep_long_enough(rings, "ring", FULL_RING_VERTICES, strict)
 
 
@@ -102,7 +107,12 @@ def _in_order(position: str, value: str) -> Column:
 
 def _keep_long_enough(shapes: DataFrame, points: str, fewest: int, strict: bool) -> DataFrame:
     is_long_enough = f"size({points}) >= {fewest}"
-    if not strict:
-        return shapes.where(is_long_enough)
-    complaint = f"concat('Too few points in a {points} of ', iau_abbreviation, ' in ', culture_id)"
-    return shapes.where(f"assert_true({is_long_enough}, {complaint}) IS NULL")
+    if strict:
+        return shapes.where(_required(is_long_enough, f"Too few points in a {points}"))
+    return shapes.where(is_long_enough)
+
+
+def _required(condition: str, complaint: str) -> str:
+    """A filter that keeps every row, but fails the job at one that breaks the condition."""
+    message = f"concat('{complaint} of ', iau_abbreviation, ' in culture ', culture_id)"
+    return f"assert_true({condition}, {message}) IS NULL"

@@ -34,4 +34,4 @@ def declutter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_chart_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a printable SVG sheet per observation, and list each with counts of what it shows."""
     sky = Sky(spark, data_dir)
-    return plot_sheets(sky.observations, sky.catalog(), fresh_folder(spark, "sheets"))
+    return plot_sheets(sky.observations, sky.observed().catalog(), fresh_folder(spark, "sheets"))

@@ -13,8 +13,8 @@ def validate_requests(spark: SparkSession, data_dir: str, *, strict: bool = Fals
     """Each request's parsed time and why it is rejected, if it is; `strict` fails on any such."""
     sky = Sky(spark, data_dir)
     requests = frames.distinct_requests(sky.chart_requests)
-    quarantine_path = fresh_folder(spark, "quarantine")
-    checked = check_and_quarantine(requests, sky.ephemeris, quarantine_path, strict)
+    home = fresh_folder(spark, "requests")
+    checked = check_and_quarantine(requests, sky.ephemeris, home, strict)
     return checked.select("request_id", "obs_utc", "reject_reason")
 
 

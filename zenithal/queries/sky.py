@@ -1,6 +1,8 @@
 """A folder of source tables, and the cleaned forms of them that most queries start from."""
 
+from copy import copy
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,13 @@ class Sky:
         """Where a source table lies."""
         return f"{self.folder}/{source.name}.parquet"
 
+    def observed(self) -> Self:
+        """These tables without the cultures that no observation asks for."""
+        narrowed, wanted = copy(self), self.observations.select("culture_id")
+        narrowed.sky_cultures = stage(self.sky_cultures.join(wanted, "culture_id", "left_semi"))
+        narrowed.boundary_points = self.boundary_points.join(wanted, "culture_id", "left_semi")
+        return narrowed
+
     def catalog_sources(self) -> CatalogSources:
         """The inputs of the catalogue job."""
         return CatalogSources(
@@ -97,9 +106,8 @@ class Sky:
 
     def catalog_and_frames(self) -> tuple[Catalog, DataFrame]:
         """All that is needed to draw the observations' three layers."""
-        return side_by_side(
-            self.spark, self.catalog, lambda: stage(self.observation_frames("culture_id"))
-        )
+        chart_frames = self.observation_frames("culture_id")
+        return side_by_side(self.spark, self.observed().catalog, lambda: stage(chart_frames))
 
     def request_frames(self) -> DataFrame:
         """The chart frames of the requests, staged."""

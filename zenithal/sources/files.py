@@ -29,7 +29,7 @@ def write_files(texts: DataFrame, folder: str) -> DataFrame:
     listed = derive(texts.drop("text"), n_bytes="0L").schema
     target = qualified(texts.sparkSession, f"{folder}/files")
     written = texts.mapInArrow(partial(_write_batches, target), listed)
-    return replace_table(written, f"{folder}/manifest")
+    return replace_table(written, folder, "manifest")
 
 
 def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,7 +108,7 @@ class KeyedTable:
             is_deleted="coalesce(is_deleted, false)",
             commit_no=f"{number}L",
         )
-        storage.replace_table(records.to(layout.schema), self._folder(f"{number:010d}-{kind}"))
+        storage.replace_table(records.to(layout.schema), self.path, f"commits/{number:010d}-{kind}")
 
     def _scan(self, names: list[str]) -> DataFrame:
         schema = f"{self.schema}, is_deleted BOOLEAN, commit_no BIGINT"

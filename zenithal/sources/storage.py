@@ -10,8 +10,14 @@ from pyspark.sql.types import StructType
 COMPLETE_MARKER = "_SUCCESS"
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or wholly replace the table at `path`, and return it as read back."""
+def replace_table(
+    rows: DataFrame, destination: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Create or wholly replace the table `<destination>/<name>`, and return it as read back.
+
+    Whatever else lies in the destination is left alone.
+    """
+    path = f"{destination}/{name}"
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
