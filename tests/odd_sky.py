@@ -88,6 +88,7 @@ def _stars(chance: random.Random) -> list[dict]:
         add(ra, dec, vmag=3.0)
     for ra, dec in [(10, 90), (200, 90 - ARCSEC), (20, 90 - 3 * ARCSEC), (123, -90), (3, -88)]:
         add(ra, dec, vmag=4.0)
+    add(135, -90, vmag=11.0, pm_ra=None, pm_de=0.0)
     # A chain of close stars, and two without magnitudes.
     for step in range(25):
         add(150, -40 + 4 * step * ARCSEC, vmag=9.0)

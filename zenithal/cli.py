@@ -10,11 +10,12 @@ from zenithal.jobs.catalog import CatalogSources, build_catalog, load_catalog
 from zenithal.jobs.daily_layers import DailyLayers
 from zenithal.jobs.observe import ALL_LAYERS, LayerOptions, observe_sky
 from zenithal.jobs.plot import plot_sheets
+from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.stars import EPOCH_YEAR
 from zenithal.queries import all_queries
 from zenithal.session import build_session
 from zenithal.sources.files import exports_from_files
-from zenithal.sources.readers import DEFAULT_CULTURE_ID, read_source
+from zenithal.sources.readers import DEFAULT_CULTURE_ID, SourceError, read_source
 from zenithal.sources.schemas import CHART_REQUESTS, OBSERVATIONS
 from zenithal.streaming.requests import LayerStream
 from zenithal.streaming.stars import ExportStream, RevisionStream
@@ -27,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("zenithal").setLevel(logging.INFO)
-    options.command(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.command(SparkSession.getActiveSession() or build_session(), options)
+    except (SourceError, InvalidTimeOrPlace) as fault:
+        raise SystemExit(f"zenithal: {fault}") from fault
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1 +1 @@
-"""Per-row formulas: vectors, time scales, Earth's orientation, projection and WKB."""
+"""What is computed per row: SQL formulas, and a few Arrow helpers for what SQL cannot say."""

@@ -20,16 +20,15 @@ SPEED, EARTH_AU = MOTION.length(), EARTH.length()
 # The unit vector `at` of a row with `ra_hours` and `dec_degrees`.
 CATALOG_DIRECTION = Vector.towards("ra_hours * 15", "dec_degrees").columns("at")
 
-_YEARLY_MOTION = (
-    Vector.east_at("ra_hours * 15") * "coalesce(ra_mas_per_year, 0)"
-    + Vector.north_at("ra_hours * 15", "dec_degrees") * "coalesce(dec_mas_per_year, 0)"
-) * RADIANS_PER_MAS
+_EAST, _NORTH = Vector.east_at("ra_hours * 15"), Vector.north_at("ra_hours * 15", "dec_degrees")
+_YEARLY_MOTION = _EAST * "coalesce(ra_mas_per_year, 0)" + _NORTH * "coalesce(dec_mas_per_year, 0)"
 
 # All that is needed of a star to place it at any time. The trigonometry happens here, once per
-# star, so that placing it on a chart is plain arithmetic.
+# star, so that placing it on a chart is plain arithmetic. Taking `at` from east and north
+# lets a motionless star at a pole keep its right ascension.
 STAR_STATE = {
-    **CATALOG_DIRECTION,
-    **_YEARLY_MOTION.columns("motion"),
+    **_EAST.cross(_NORTH).columns("at"),
+    **(_YEARLY_MOTION * RADIANS_PER_MAS).columns("motion"),
     "parallax": f"IF(parallax_mas > 0, parallax_mas, {DISTANT_PARALLAX_MAS}) * {RADIANS_PER_MAS}",
     "epoch_day": f"(epoch_year - 2000) * {DAYS_PER_YEAR}",
 }

@@ -1,12 +1,9 @@
 """Keeping the stored stars, and star layers drawn from them, up to date with revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zenithal.functions import wkb
-from zenithal.functions.formulas import derive
 from zenithal.operators.joins import fan_out
-from zenithal.plans.layers import CHART_CRS, star_points
+from zenithal.plans.layers import star_points
 from zenithal.plans.revisions import (
     REVISION_PRECEDENCE,
     rejected_revisions,
@@ -43,15 +40,14 @@ def write_history(stars: DataFrame, revisions: DataFrame, output_path: str) -> D
 
 
 def patchable_star_layer(spark: SparkSession, path: str) -> KeyedTable:
-    """The star layer at `path`, with plain coordinates beside the geometry."""
-    schema = """obs_id BIGINT, hip BIGINT, magnitude DOUBLE, x DOUBLE, y DOUBLE,
-                crs STRING, wkb BINARY"""
+    """The star layer at `path`; `layers.encode_features` turns what it holds into WKB."""
+    schema = "obs_id BIGINT, hip BIGINT, magnitude DOUBLE, x DOUBLE, y DOUBLE"
     return KeyedTable(spark, path, schema, ["obs_id", "hip"])
 
 
 def store_star_layer(layer: KeyedTable, stars: DataFrame, chart_frames: DataFrame) -> None:
     """Project the whole catalogue into a new layer."""
-    layer.create(_features(stars, chart_frames))
+    layer.create(star_points(stars, chart_frames, "obs_id"))
 
 
 def patch_star_layer(
@@ -65,11 +61,6 @@ def patch_star_layer(
     changes = stage(star_changes(shown, winning_revisions(revisions)))
     marks = changes.select("hip", "change_kind", "is_deleted")
     touched = fan_out(marks, "hip", chart_frames.select("obs_id"), "obs_id")
-    upserts = derive(_features(changes.where("NOT is_deleted"), chart_frames), is_deleted="false")
+    upserts = star_points(changes.where("NOT is_deleted"), chart_frames, "obs_id")
     layer.commit(upserts.unionByName(touched.where("is_deleted"), allowMissingColumns=True))
     return touched.select("obs_id", "hip", "change_kind")
-
-
-def _features(stars: DataFrame, chart_frames: DataFrame) -> DataFrame:
-    points = star_points(stars, chart_frames, "obs_id")
-    return points.withColumns({"wkb": wkb.point("x", "y"), "crs": F.lit(CHART_CRS)})

@@ -1 +1,5 @@
-"""The astronomy, as transformations from DataFrames to DataFrames."""
+"""The astronomy, as transformations from DataFrames to DataFrames.
+
+Those that must measure or reuse an intermediate result run Spark jobs when they are called, and
+stage it in the shared folder; see `zenithal.workspace`.
+"""

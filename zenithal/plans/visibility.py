@@ -16,7 +16,7 @@ from zenithal.functions.formulas import choose, clamp, derive
 from zenithal.functions.projection import CENTRE
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
-from zenithal.operators.joins import Lookup, fan_out
+from zenithal.operators.joins import Lookup, deal, fan_out
 from zenithal.operators.nearest import nearest_points
 from zenithal.operators.ranking import top_k
 from zenithal.plans import frames as framing
@@ -71,11 +71,11 @@ def star_trails(
 
     A frame beyond the ephemeris is skipped, and the others keep their `frame_no`.
     """
-    series = places.select(key, "obs_utc", "latitude", "longitude", "dut1_s")
+    series = deal(places.select(key, "obs_utc", "latitude", "longitude", "dut1_s"), key)
     series = derive(series, frame_no=f"explode(sequence(0, {n_frames - 1}))")
     timed = derive(series, obs_utc=f"obs_utc + INTERVAL {minutes_apart} MINUTES * frame_no")
     instants = framing.accepted(framing.check(timed, ephemeris))
-    frames = framing.staged_frames(instants, key, "frame_no")
+    frames = stage(framing.chart_frames(instants, key, "frame_no"))
     points = stars_above_horizon(stars, frames, key, "frame_no")
     return points.select(key, "hip", "frame_no", "x", "y")
 
