@@ -509,7 +509,8 @@ def zenith_nearest_stars(m: Model):
     hips = np.array([star.hip for star in m.stars])
     for c in m.requests:
         apart = sphere.degrees_between(m.directions, c.centre)
-        for rank, n in enumerate(np.lexsort([hips, apart])[:5], 1):
+        # Two stars at one pole share a position, though their vectors differ in the last bits.
+        for rank, n in enumerate(np.lexsort([hips, apart.round(11)])[:5], 1):
             yield c.id, rank, int(hips[n]), apart[n]
 
 

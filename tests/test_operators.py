@@ -147,6 +147,7 @@ def test_clusters_are_exact_when_crowds_replace_their_points(spark, monkeypatch,
 @pytest.mark.parametrize("n_points", [0, 3, 700])
 def test_nearest_points_are_found_beside_clumps_and_across_voids(spark, monkeypatch, n_points):
     monkeypatch.setattr(nearest, "LEAF_POINTS", 32)
+    monkeypatch.setattr(nearest, "CLUMP_POINTS", 250)
     chance = np.random.default_rng(2)
     clumps = [chance.normal((0, 80), 6, (300, 2)), chance.normal(40, 0.5, (300, 2))]
     points = sphere.direction(*np.vstack([*clumps, np.full((100, 2), 41.0)]).T)[:n_points]

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import INFINITY, choose, derive
 from zenithal.functions.vectors import Vector
-from zenithal.operators.grid import Box, cell_of, cubes
+from zenithal.operators.grid import Box, cell_of, cubes, sum_of_squares, with_cells_near
 from zenithal.operators.joins import Lookup
+from zenithal.operators.proximity import SAMPLE_ONE_IN, Reach, around
 from zenithal.operators.ranking import top_k
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
+# The first try looks far enough to find this many points per point wanted, were they even. It
+# stays away from cells with more than CLUMP_POINTS.
+POINTS_PER_RANK = 12
+CLUMP_POINTS = 10_000
+
 # A cell is searched point by point if it has at most this many, or if they all but coincide.
 LEAF_POINTS = 256
 LEAF_EXTENT = 1e-15
@@ -27,13 +33,49 @@ def nearest_points(
 ) -> DataFrame:
     """For each distinct unit vector `probe`, its `k` nearest `points` with a `rank` from 1.
 
-    Ties go to the lowest `key`. All probes descend nested grids together. Any cell with k points
-    bounds how far a probe has to look, cells beyond the bound are dropped, and only the full cells
-    that remain are opened further. So neither an empty region nor a dense clump makes a probe
-    meet more than a few cells' worth of points.
+    Ties go to the lowest `key`. One join at a radius that suits the average density settles most
+    probes. Those in a void, or beside a clump too dense to join with, search their way down.
+    """
+    probes = stage(probes.select(*probe).distinct())
+    radius = min(2, 2 * math.sqrt(POINTS_PER_RANK * k / max(1, points.count())))
+    sample = points.where(f"pmod(hash({key}), {SAMPLE_ONE_IN}) = 0")
+    hindered = _beside_clumps(probes, probe, sample, point, radius)
+    unhindered = probes.join(hindered, list(probe), "left_anti")
+    near = around(unhindered, list(probe), points, Reach(tuple(point), radius), key)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        by_distance = [sum_of_squares(probe - point), key]
+        return top_k(pairs, list(probe), by_distance, k).select(*probe, "rank", *points.columns)
+
+    found = stage(ranked(near))
+    settled = found.where(f"rank = {k}")
+    unsettled = probes.join(settled, list(probe), "left_anti")
+    if unsettled.isEmpty():
+        return found
+    farther = ranked(_search_down(stage(unsettled), probe, points, point, key, k))
+    return found.join(settled, list(probe), "left_semi").union(farther)
+
+
+def _beside_clumps(
+    probes: DataFrame, probe: Vector, sample: DataFrame, point: Vector, radius: float
+) -> DataFrame:
+    """The probes that would meet a cell of more than CLUMP_POINTS at that radius."""
+    cells = sample.groupBy(F.expr(f"{cell_of(cubes(point, 2 * radius))} AS cell")).count()
+    reaching = with_cells_near(probes, cubes(probe, 2 * radius), cubes(probe, radius))
+    clumps = cells.where(f"count * {SAMPLE_ONE_IN} > {CLUMP_POINTS}")
+    return reaching.join(clumps, "cell", "left_semi")
+
+
+def _search_down(
+    probes: DataFrame, probe: Vector, points: DataFrame, point: Vector, key: str, k: int
+) -> DataFrame:
+    """Each probe beside a few points, among which are its k nearest.
+
+    All probes descend nested grids together. Any cell with k points bounds how far a probe has to
+    look, cells beyond the bound are dropped, and only the full cells that remain are opened
+    further. So neither a void nor a clump makes a probe meet more than a few cells' worth.
     """
-    distinct = stage(probes.select(*probe).distinct())
-    searching = derive(distinct, bound=INFINITY, parent="explode(sequence(0L, 7L))")
+    searching = derive(probes, bound=INFINITY, parent="explode(sequence(0L, 7L))")
     here, box = Box.at(probe), Box.around(point)
     cell_bound = f"min(IF(n_points >= {k}, {box.farthest_squared(here)}, NULL))"
     leaves, cell_keys, open_points = [], [_octant(point)], points
@@ -60,8 +102,7 @@ def nearest_points(
     classes = (f"min(IF(pmod(hash({key}), {k}) = {n}, {distance}, {INFINITY}))" for n in range(k))
     point_bound = f"greatest(0, {', '.join(classes)})"
     contenders = Lookup(contenders.drop("rank"), ["parent"])
-    near = _within_bound(searches, probe, contenders, point_bound, distance)
-    return top_k(near, list(probe), [distance, key], k).select(*probe, "rank", *points.columns)
+    return _within_bound(searches, probe, contenders, point_bound, distance)
 
 
 def _octant(point: Vector) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
-from zenithal.operators.grid import Sides, cell_of, sum_of_squares, with_cells_near
+from zenithal.operators.grid import Sides, cell_of, cubes, sum_of_squares, with_cells_near
 from zenithal.operators.joins import SHARES_PER_TASK, Lookup, prefixed, salted_join
 from zenithal.session import task_count
 
@@ -64,6 +64,21 @@ def near_join(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key:
     return candidates.where(within(reaches)).drop("cell")
 
 
+def around(
+    centres: DataFrame, centre: Sequence[str], points: DataFrame, reach: Reach, key: str
+) -> DataFrame:
+    """Each row of `centres` beside every point within reach of its `centre` columns.
+
+    This is for far fewer centres than points. They are filed under the cells they reach, and
+    while they are few enough to broadcast, the points are not shuffled.
+    """
+    side = 2 * reach.distance
+    filed = with_cells_near(centres, cubes(centre, side), cubes(centre, reach.distance))
+    celled = derive(points, cell=cell_of(cubes(reach.columns, side)))
+    apart = sum_of_squares(f"{a} - {b}" for a, b in zip(centre, reach.columns))
+    return Lookup(filed, ["cell"]).join(celled, key).where(reach.covers(apart)).drop("cell")
+
+
 def narrow_down(left: DataFrame, right: DataFrame, reaches: Sequence[Reach], key: str) -> DataFrame:
     """Drop the right points that are far from all left ones, if that needs no shuffle of them."""
     seeking, settled = _in_cells(left, right, reaches)

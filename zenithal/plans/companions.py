@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT
 from zenithal.functions.brightness import BRIGHTNESS_KEY, BRIGHTNESS_ORDER, FLUX, magnitude_of
-from zenithal.functions.formulas import INFINITY, choose, derive, double
+from zenithal.functions.formulas import INFINITY, choose, double
 from zenithal.functions.projection import CENTRE, chart_axes, chart_position
 from zenithal.functions.vectors import Vector, chord
 from zenithal.operators.density import Neighbourhoods
-from zenithal.operators.grid import cell_of, cubes, sum_of_squares, with_cells_near
-from zenithal.operators.joins import Lookup
-from zenithal.operators.proximity import Reach, narrow_down, near_join
+from zenithal.operators.grid import sum_of_squares
+from zenithal.operators.proximity import Reach, around, narrow_down, near_join
 from zenithal.operators.ranking import counted_top_k
 from zenithal.plans.stars import directions
 from zenithal.workspace import stage
@@ -106,17 +105,9 @@ def crossmatch(found: DataFrame, stars: DataFrame, arcsec: float = 2.0) -> DataF
 
 
 def stars_around(centres: DataFrame, stars: DataFrame, degrees: float) -> DataFrame:
-    """Each row of `centres` beside every star within that angle of its unit vector `centre`.
-
-    The centres are filed under the cells they reach. While they are few enough to broadcast, the
-    catalogue is not shuffled.
-    """
-    reach = on_sky(degrees * 3600)
-    side = 2 * reach.distance
-    filed = with_cells_near(centres, cubes(CENTRE, side), cubes(CENTRE, reach.distance))
-    celled = derive(directions(stars, "hip", "magnitude"), cell=cell_of(cubes(AT, side)))
-    near = Lookup(filed, ["cell"]).join(celled, "hip")
-    return near.where(reach.covers(sum_of_squares(AT - CENTRE)))
+    """Each row of `centres` beside every star within that angle of its unit vector `centre`."""
+    points = directions(stars, "hip", "magnitude")
+    return around(centres, list(CENTRE), points, on_sky(degrees * 3600), "hip")
 
 
 def finder_points(targets: DataFrame, stars: DataFrame, degrees: float = 3.0) -> DataFrame:

@@ -39,7 +39,8 @@ def brightest_visible_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 def zenith_nearest_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stars nearest to the point overhead for each request."""
     sky = Sky(spark, data_dir)
-    return visibility.nearest_to_zenith(sky.stars(), sky.request_frames(), "request_id")
+    stars = spread(sky.stars(), "hip")
+    return visibility.nearest_to_zenith(stars, sky.request_frames(), "request_id")
 
 
 def approx_visible_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:

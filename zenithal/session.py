@@ -1,10 +1,13 @@
 """Creating a Spark session, and the few settings that the library reads from one."""
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS_SETTING = "spark.zenithal.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -42,11 +45,33 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes tasks by their input, so it would pack such a step into too few.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or ""
     cores = spark.sparkContext.defaultParallelism
     return max(cores, int(configured)) if configured.isdigit() else cores
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block get a state store per core, if one machine is all there is.
+
+    Spark's default of 200 is never coalesced, and would be most of a small micro-batch's cost. A
+    number of partitions that was set on purpose is respected.
+    """
+    is_unsized = is_single_machine(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
+    if is_unsized:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, task_count(spark))
+    try:
+        yield
+    finally:
+        if is_unsized:
+            spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's NumPy helpers along with the tasks that call them.
 

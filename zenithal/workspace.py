@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.session import is_single_machine
 from zenithal.sources.storage import locate, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,12 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current and (not configured or urlparse(configured).path.strip("./") in current):
         return current
-    context.setCheckpointDir(configured or _temporary_folder(context.master))
+    context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="zenithal-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
