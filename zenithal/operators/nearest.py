@@ -15,9 +15,9 @@ from zenithal.operators.ranking import top_k
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
-# The first try looks far enough to find this many points per point wanted, were they even. It
+# Each try looks far enough to find this many points per point wanted, were they evenly spread. It
 # stays away from cells with more than CLUMP_POINTS.
-POINTS_PER_RANK = 12
+TRIES_POINTS_PER_RANK = (10, 100)
 CLUMP_POINTS = 10_000
 
 # A cell is searched point by point if it has at most this many, or if they all but coincide.
@@ -33,27 +33,30 @@ def nearest_points(
 ) -> DataFrame:
     """For each distinct unit vector `probe`, its `k` nearest `points` with a `rank` from 1.
 
-    Ties go to the lowest `key`. One join at a radius that suits the average density settles most
+    Ties go to the lowest `key`. A join at a radius that suits the average density settles most
     probes. Those in a void, or beside a clump too dense to join with, search their way down.
     """
-    probes = stage(probes.select(*probe).distinct())
-    radius = min(2, 2 * math.sqrt(POINTS_PER_RANK * k / max(1, points.count())))
-    sample = points.where(f"pmod(hash({key}), {SAMPLE_ONE_IN}) = 0")
-    hindered = _beside_clumps(probes, probe, sample, point, radius)
-    unhindered = probes.join(hindered, list(probe), "left_anti")
-    near = around(unhindered, list(probe), points, Reach(tuple(point), radius), key)
 
     def ranked(pairs: DataFrame) -> DataFrame:
         by_distance = [sum_of_squares(probe - point), key]
         return top_k(pairs, list(probe), by_distance, k).select(*probe, "rank", *points.columns)
 
-    found = stage(ranked(near))
-    settled = found.where(f"rank = {k}")
-    unsettled = probes.join(settled, list(probe), "left_anti")
-    if unsettled.isEmpty():
-        return found
-    farther = ranked(_search_down(stage(unsettled), probe, points, point, key, k))
-    return found.join(settled, list(probe), "left_semi").union(farther)
+    n_points = max(1, points.count())
+    sample = points.where(f"pmod(hash({key}), {SAMPLE_ONE_IN}) = 0")
+    answers, unsettled = [], probes.select(*probe).distinct()
+    for points_per_rank in TRIES_POINTS_PER_RANK:
+        probes, radius = stage(unsettled), min(2, 2 * math.sqrt(points_per_rank * k / n_points))
+        hindered = _beside_clumps(probes, probe, sample, point, radius)
+        unhindered = probes.join(hindered, list(probe), "left_anti")
+        near = around(unhindered, list(probe), points, Reach(tuple(point), radius), key)
+        complete = derive(ranked(near), n_found=f"count(*) OVER (PARTITION BY {', '.join(probe)})")
+        answers.append(stage(complete.where(f"n_found = {k}").drop("n_found")))
+        unsettled = probes.join(answers[-1].where("rank = 1"), list(probe), "left_anti")
+        if unsettled.isEmpty():
+            break
+    else:
+        answers.append(ranked(_search_down(stage(unsettled), probe, points, point, key, k)))
+    return reduce(DataFrame.union, answers)
 
 
 def _beside_clumps(

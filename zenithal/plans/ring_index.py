@@ -21,6 +21,7 @@ from zenithal.operators.joins import Lookup, fan_out
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
 from zenithal.plans.stars import directions
+from zenithal.session import task_count
 from zenithal.workspace import stage
 
 # A ring's own frame, and the two ends of a side in it.
@@ -76,7 +77,8 @@ class RingIndex:
         wedges = Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
         crossings = wedges.join(placed, key).where(_crosses_meridian_below())
         # One shuffle serves this count and whatever the caller does per point.
-        tallies = crossings.repartition(*identity).groupBy(*kept).count()
+        by_point = crossings.repartition(task_count(points.sparkSession), *identity)
+        tallies = by_point.groupBy(*kept).count()
         return tallies.where("count % 2 = 1").drop("count")
 
     def validity(self) -> DataFrame:

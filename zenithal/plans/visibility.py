@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT, EARTH_AU, INSTANT_COLUMNS, greatest_drift
 from zenithal.functions.brightness import BRIGHTNESS_KEY, BRIGHTNESS_ORDER
-from zenithal.functions.formulas import choose, clamp, derive
+from zenithal.functions.formulas import choose, clamp, derive, double
 from zenithal.functions.projection import CENTRE
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import Box, cell_of, cubes
@@ -21,6 +21,7 @@ from zenithal.operators.nearest import nearest_points
 from zenithal.operators.ranking import top_k
 from zenithal.plans import frames as framing
 from zenithal.plans import layers
+from zenithal.plans.ephemeris import POSITION, body_samples
 from zenithal.plans.stars import directions, star_states
 from zenithal.workspace import stage
 
@@ -42,12 +43,34 @@ _MAY_BE_UP = f"{_HIGHEST} >= -{_LEEWAY}"
 _IS_SURELY_UP = f"{_LOWEST} > {_LEEWAY}"
 
 
-def stars_above_horizon(stars: DataFrame, frames: DataFrame, key: str, *kept: str) -> DataFrame:
-    """`hip`, `magnitude`, `x` and `y` of each of the `stars` on each chart where it is up."""
-    zoned = _in_zones(frames, ZONE_SIDES[0])
+def star_lookup(stars: DataFrame, ephemeris: DataFrame) -> Lookup:
+    """The stars, each filed under the zones where it may be up at any time of the ephemeris."""
+    bounds = choose(
+        body_samples(ephemeris, "earth"),
+        first_day="min(day_no)",
+        last_day="max(day_no)",
+        earth_au=f"max({POSITION.length()})",
+    ).first()
     states = star_states(stars)
-    sifted = fan_out(states, "hip", _zones(zoned), "zone").where(_MAY_BE_UP)
-    return _place(zoned, sifted.select("zone", *states.columns), key, *kept)
+    timed = derive(states, **{name: double(value or 0) for name, value in bounds.asDict().items()})
+    sifted = _with_every_zone(timed, ZONE_SIDES[0]).where(_MAY_BE_UP)
+    return Lookup(sifted.select("zone", *states.columns), ["zone"])
+
+
+def _with_every_zone(rows: DataFrame, side: float) -> DataFrame:
+    """Repeat each row for every zone that a centre can lie in, with the zone's box."""
+    box, origin, n_steps = Box.around(CENTRE), Box.at(["0", "0", "0"]), round(1 / side)
+    for axis, low, high in zip(CENTRE, box.lows, box.highs):
+        rows = derive(rows, step=f"explode(sequence({-n_steps - 1}, {n_steps}))")
+        places = {low: "step", axis: "step + 0.5D", high: "step + 1"}
+        rows = derive(rows, **{name: f"({at}) * {double(side)}" for name, at in places.items()})
+    on_sphere = f"1 BETWEEN {box.nearest_squared(origin)} AND {box.farthest_squared(origin)}"
+    return _in_zones(rows.where(on_sphere), side)
+
+
+def stars_above_horizon(stars: Lookup, frames: DataFrame, key: str, *kept: str) -> DataFrame:
+    """`hip`, `magnitude`, `x` and `y` of each star of a `star_lookup` on each chart it is up on."""
+    return _place(_in_zones(frames, ZONE_SIDES[0]), stars, key, *kept)
 
 
 def with_altitude_and_bearing(points: DataFrame) -> DataFrame:
@@ -75,8 +98,9 @@ def star_trails(
     series = derive(series, frame_no=f"explode(sequence(0, {n_frames - 1}))")
     timed = derive(series, obs_utc=f"obs_utc + INTERVAL {minutes_apart} MINUTES * frame_no")
     instants = framing.accepted(framing.check(timed, ephemeris))
+    # Framing and placing in one stage would make a method too long for the JVM to compile.
     frames = stage(framing.chart_frames(instants, key, "frame_no"))
-    points = stars_above_horizon(stars, frames, key, "frame_no")
+    points = stars_above_horizon(star_lookup(stars, ephemeris), frames, key, "frame_no")
     return points.select(key, "hip", "frame_no", "x", "y")
 
 
@@ -85,7 +109,10 @@ def brightest_above_horizon(
 ) -> DataFrame:
     """Each chart's `k` brightest visible stars out of the whole catalogue, with `star_rank`."""
     stars = stars.where("magnitude IS NOT NULL")
-    placed = [_place(zoned, listed, key) for zoned, listed in _shortlists(stars, frames, k)]
+    placed = [
+        _place(zoned, Lookup(listed, ["zone"]), key)
+        for zoned, listed in _shortlists(stars, frames, k)
+    ]
     ranked = top_k(reduce(DataFrame.union, placed), [key], BRIGHTNESS_ORDER, k, "star_rank")
     return ranked.select(key, "star_rank", "hip", "magnitude", "x", "y")
 
@@ -143,8 +170,8 @@ def _zones(zoned: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _place(zoned: DataFrame, stars_by_zone: DataFrame, key: str, *kept: str) -> DataFrame:
-    placed = derive(Lookup(stars_by_zone, ["zone"]).join(zoned, key), **layers.position_of())
+def _place(zoned: DataFrame, stars_by_zone: Lookup, key: str, *kept: str) -> DataFrame:
+    placed = derive(stars_by_zone.join(zoned, key), **layers.position_of())
     return layers.keep_above_horizon(placed.select(key, *kept, "hip", "magnitude", "x", "y"))
 
 

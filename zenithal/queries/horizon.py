@@ -8,7 +8,6 @@ from zenithal.operators.joins import spread
 from zenithal.plans import clipping, figure_labels, visibility
 from zenithal.plans.layers import figure_lines
 from zenithal.plans.star_counts import estimate_visible_stars
-from zenithal.plans.visibility import NAKED_EYE_MAGNITUDE
 from zenithal.queries.sky import Sky
 from zenithal.workspace import fresh_folder
 
@@ -18,8 +17,8 @@ TRAIL_MAGNITUDE = 1.5
 def visible_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's naked-eye stars above the horizon, with altitude and bearing."""
     sky = Sky(spark, data_dir)
-    bright = sky.bright_stars(NAKED_EYE_MAGNITUDE)
-    points = visibility.stars_above_horizon(bright, sky.request_frames(), "request_id")
+    bright, frames = side_by_side(spark, sky.star_lookup, sky.request_frames)
+    points = visibility.stars_above_horizon(bright, frames, "request_id")
     return visibility.with_altitude_and_bearing(points)
 
 
@@ -76,8 +75,9 @@ def figure_label_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_figure_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box for each visible figure's name, clear of naked-eye stars, lines and other names."""
     sky = Sky(spark, data_dir)
-    figures, frames = side_by_side(spark, sky.figure_lookup, sky.request_frames)
-    bright = sky.bright_stars(NAKED_EYE_MAGNITUDE)
+    bright, figures, frames = side_by_side(
+        spark, sky.star_lookup, sky.figure_lookup, sky.request_frames
+    )
     stars = visibility.stars_above_horizon(bright, frames, "request_id")
     drawn = figure_lines(figures, frames, "request_id")
     return figure_labels.place_names(drawn, stars, "request_id")

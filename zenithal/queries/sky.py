@@ -10,7 +10,7 @@ from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import double
 from zenithal.jobs.catalog import Catalog, CatalogSources
 from zenithal.operators.joins import Lookup, spread
-from zenithal.plans import boundaries, cultures, frames, layers, shapes
+from zenithal.plans import boundaries, cultures, frames, layers, shapes, visibility
 from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.stars import clean_stars
 from zenithal.sources import schemas
@@ -120,6 +120,11 @@ class Sky:
             layers.star_points(stars, self.observation_frames(), "obs_id")
         )
 
+    def star_lookup(self) -> Lookup:
+        """The naked-eye stars, ready to be drawn."""
+        bright = self.bright_stars(visibility.NAKED_EYE_MAGNITUDE)
+        return visibility.star_lookup(bright, self.ephemeris)
+
     def figure_lookup(self) -> Lookup:
         """All cultures' figures, ready to be drawn."""
         return layers.figure_lookup(shapes.figure_shapes(self.edges(), self.stars()))
