@@ -8,15 +8,19 @@ from zenithal.plans.clipping import visible_regions
 from zenithal.plans.layers import CHART_CRS
 from zenithal.plans.overviews import tile_pyramid
 from zenithal.plans.ring_index import RingIndex
+from zenithal.session import task_count
 from zenithal.sources.storage import replace_table
 from zenithal.workspace import temporary_staging
 
 
 @temporary_staging()
 def write_tiles(points: DataFrame, output_path: str) -> DataFrame:
-    """Store the tile pyramid of the points above the horizon, by observation and zoom."""
+    """Store the tile pyramid of the points above the horizon, by observation and zoom.
+
+    Each folder gets one file, since tiles are limited in number and in stars.
+    """
     folders = ["obs_id", "zoom"]
-    tiles = tile_pyramid(points).hint("rebalance", *folders)
+    tiles = tile_pyramid(points).repartition(task_count(points.sparkSession), *folders)
     return replace_table(tiles, output_path, "tiles", partition_by=folders)
 
 
