@@ -15,7 +15,7 @@ from tests.comparing import (
 )
 from tests.odd_sky import odd_tables, write_table
 from zenithal.operators import ordering
-from zenithal.plans import simplify, star_labels, visibility
+from zenithal.plans import constellations, simplify, star_labels, visibility
 from zenithal.queries import horizon
 from zenithal.sources.schemas import STAR_CATALOG
 
@@ -26,6 +26,7 @@ QUERIES = [
     "cache_ephemeris",
     "catalog_boundaries",
     "constellation_areas",
+    "constellation_census",
     "constellation_neighbours",
     "declutter_labels",
     "densify_boundaries",
@@ -50,6 +51,7 @@ def results(spark, odd_dir, request):
         patch.setattr(ordering, "SLICE_ROWS", 8)
         patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
         patch.setattr(ordering, "SLICES_PER_TASK", 12)
+        patch.setattr(constellations, "MANY_STARS", 1)
         patch.setattr(simplify, "TASK_VERTICES", 60)
         patch.setattr(star_labels, "BATCH_SAMPLES", 50)
         patch.setattr(star_labels, "SAMPLE_ONE_IN", 4)

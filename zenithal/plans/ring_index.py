@@ -7,20 +7,18 @@ share a wedge. Both questions become equi-joins on (ring, wedge), whatever the s
 """
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT
-from zenithal.functions.brightness import BRIGHTNESS_KEY
 from zenithal.functions.formulas import choose, derive, double
-from zenithal.functions.projection import CENTRE
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import cell_of, cubes, with_cells_near
-from zenithal.operators.joins import Lookup, fan_out
+from zenithal.operators.joins import Lookup
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
-from zenithal.plans.stars import directions
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
@@ -74,8 +72,7 @@ class RingIndex:
             heading_y="IF(off_axis > 0, local_y / off_axis, 0)",
             wedge=f"coalesce(pmod({_wedge('atan2(heading_y, heading_x)')}, n_wedges), 0)",
         ).select(*kept, "ring_id", "wedge", "local_z", "off_axis", "heading_x", "heading_y")
-        wedges = Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
-        crossings = wedges.join(placed, key).where(_crosses_meridian_below())
+        crossings = self._wedges.join(placed, key).where(_crosses_meridian_below())
         # One shuffle serves this count and whatever the caller does per point.
         by_point = crossings.repartition(task_count(points.sparkSession), *identity)
         tallies = by_point.groupBy(*kept).count()
@@ -125,19 +122,28 @@ class RingIndex:
         return choose(passed, "ring_id", *FROM, *TO, *kept, wedge=wedge, **formulas)
 
     def _within_caps(self, points: DataFrame, key: str) -> DataFrame:
-        """Each point beside the rings whose bounding cap holds it.
+        """Each point beside the rings whose bounding cap holds it; it looks in every grid."""
+        caps, grids = self._caps
+        listed = f"cast(array({', '.join(map(double, grids))}) AS ARRAY<DOUBLE>)"
+        looking = derive(points, grid=f"explode({listed})")
+        looking = choose(looking, *points.columns, cell=cell_of(cubes(AT, "grid")))
+        return caps.join(looking, key).where(f"{(AT - FRAME[2]).length()} <= cap")
+
+    @cached_property
+    def _caps(self) -> tuple[Lookup, list[float]]:
+        """Each ring, filed in a grid of about its cap's size, and the sizes in use.
 
-        Each cap is filed in a grid of about its own size, and a point looks in every grid in use.
-        Sizes are powers of two from SLACK up, so there are at most 33.
+        Those are powers of two from SLACK up, so there are at most 33.
         """
         rings = self.rings.where("has_middle").drop("n_sides", "area_sq_degrees", "n_empty_sides")
         sized = derive(rings, grid="pow(2, ceil(log2(cap)))")
         filed = with_cells_near(sized, cubes(FRAME[2], "grid"), cubes(FRAME[2], "cap"))
-        grids = ", ".join(double(grid) for (grid,) in sized.select("grid").distinct().collect())
-        looking = derive(points, grid=f"explode(cast(array({grids}) AS ARRAY<DOUBLE>))")
-        looking = choose(looking, *points.columns, cell=cell_of(cubes(AT, "grid")))
-        near = Lookup(filed, ["culture_id", "cell"]).join(looking, key)
-        return near.where(f"{(AT - FRAME[2]).length()} <= cap")
+        grids = [grid for (grid,) in sized.select("grid").distinct().collect()]
+        return Lookup(filed, ["culture_id", "cell"]), grids
+
+    @cached_property
+    def _wedges(self) -> Lookup:
+        return Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
 
 
 def _in_ring_frames(sides: DataFrame) -> DataFrame:
@@ -186,43 +192,3 @@ def _sides_cross() -> str:
 
     return f"""abs({side_of("other_to", "normal")} - {side_of("other_from", "normal")}
                    + {side_of("from", "other_normal")} - {side_of("to", "other_normal")}) = 4"""
-
-
-def stars_in_rings(
-    index: RingIndex, stars: DataFrame, cultures: DataFrame, *kept: str
-) -> DataFrame:
-    """Per culture and star inside any of its rings: `n_rings`, and the first one's abbreviation."""
-    points = fan_out(directions(stars, "hip", *kept), "hip", cultures, "culture_id")
-    per_star = index.containing(points, "hip").groupBy("culture_id", "hip", *kept)
-    return per_star.agg(
-        F.min("iau_abbreviation").alias("iau_abbreviation"), F.expr("int(count(*)) AS n_rings")
-    )
-
-
-def assign_stars(index: RingIndex, stars: DataFrame, cultures: DataFrame) -> DataFrame:
-    """The constellation of every star in each of the `cultures`; null for a star in none."""
-    everyone = fan_out(stars.select("hip"), "hip", cultures, "culture_id")
-    assigned = everyone.join(stars_in_rings(index, stars, cultures), ["culture_id", "hip"], "left")
-    return assigned.fillna({"n_rings": 0})
-
-
-def census(index: RingIndex, stars: DataFrame, cultures: DataFrame) -> DataFrame:
-    """Stars per constellation and whole magnitude, with running totals and their density."""
-    assigned = stars_in_rings(index, stars.where("magnitude IS NOT NULL"), cultures, "magnitude")
-    classes = assigned.groupBy(*RING, F.floor("magnitude").alias("magnitude_class")).agg(
-        F.count("*").alias("n_stars"), F.expr(f"min({BRIGHTNESS_KEY}).hip AS brightest_hip")
-    )
-    so_far = f"sum(n_stars) OVER (PARTITION BY {', '.join(RING)} ORDER BY magnitude_class)"
-    totals = derive(classes, n_cumulative=so_far)
-    return choose(
-        totals.join(index.rings.select(*RING, "area_sq_degrees"), RING),
-        *totals.columns,
-        stars_per_sq_degree="try_divide(n_cumulative, area_sq_degrees)",
-    )
-
-
-def rings_overhead_and_underfoot(index: RingIndex, frames: DataFrame, key: str) -> DataFrame:
-    """The rings of each chart's culture that contain its `sky_point` 'zenith' or 'nadir'."""
-    both = frames.selectExpr("*", "stack(2, 'zenith', 1, 'nadir', -1) AS (sky_point, sense)")
-    points = choose(both, key, "sky_point", "culture_id", **(CENTRE * "sense").columns("at"))
-    return index.containing(points, key).select(key, "sky_point", "iau_abbreviation", "culture_id")

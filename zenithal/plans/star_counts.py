@@ -9,25 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT
-from zenithal.functions.formulas import choose, clamp, derive, double
+from zenithal.functions.formulas import choose, clamp, derive
 from zenithal.functions.projection import CENTRE
-from zenithal.functions.vectors import Vector
+from zenithal.functions.squares import (
+    N_BANDS,
+    N_COLUMNS,
+    SQUARE_DEGREES,
+    all_squares,
+    middle_latitude,
+    square_of,
+)
 from zenithal.operators.joins import deal
 from zenithal.plans.stars import directions
 
-N_BANDS, N_COLUMNS = 270, 540
-SQUARE_DEGREES = double(180 / N_BANDS)
-
 
 def estimate_visible_stars(stars: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     """`n_visible`, the estimated number of stars within 90 degrees of each chart's centre."""
-    charts = choose(centres, key, **_square(CENTRE, "centre_"))
+    charts = choose(centres, key, **square_of(CENTRE, "centre_"))
     square = ["centre_band", "centre_column"]
     squares = deal(charts.select(*square).distinct(), *square)
     # In each band, the visible squares are those up to `reach` columns from the centre's.
     in_bands = derive(
         derive(squares, band=f"explode(sequence(0, {N_BANDS - 1}))"),
-        cos_reach=f"-tan({_latitude('band')}) * tan({_latitude('centre_band')})",
+        centre_slope=f"tan(radians({middle_latitude('centre_band')}))",
+        cos_reach=f"-tan(radians({middle_latitude('band')})) * centre_slope",
         reach=f"int(floor(degrees(acos({clamp('cos_reach', -1, 1)})) / {SQUARE_DEGREES}))",
         width=f"IF(cos_reach > 1, 0, least(2 * reach + 1, {N_COLUMNS}))",
         west=f"pmod(centre_column - reach, {N_COLUMNS})",
@@ -42,28 +47,10 @@ def estimate_visible_stars(stars: DataFrame, centres: DataFrame, key: str) -> Da
 
 def _running_counts(stars: DataFrame) -> DataFrame:
     """Per band, `stars_before` each column, twice around the sky so that no range has to wrap."""
-    found = choose(directions(stars), **_square(AT), n_stars="1")
-    empty = choose(
-        stars.sparkSession.range(N_BANDS * N_COLUMNS),
-        band=f"int(id DIV {N_COLUMNS})",
-        column=f"int(id % {N_COLUMNS})",
-        n_stars="0",
-    )
+    found = choose(directions(stars), **square_of(AT), n_stars="1")
+    empty = derive(all_squares(stars.sparkSession), n_stars="0")
     squares = found.union(empty).groupBy("band", "column").agg(F.sum("n_stars").alias("n_stars"))
     running = derive(squares, so_far="sum(n_stars) OVER (PARTITION BY band ORDER BY column)")
     bands = running.groupBy("band").agg(F.expr("sort_array(collect_list(so_far)) AS so_far"))
     second_turn = f"transform(so_far, n -> n + so_far[{N_COLUMNS - 1}])"
     return choose(bands, "band", stars_before=f"concat(array(0L), so_far, {second_turn})")
-
-
-def _square(direction: Vector, prefix: str = "") -> dict[str, str]:
-    band = f"floor(({direction.latitude()} + 90) / {SQUARE_DEGREES})"
-    column = f"floor({direction.longitude()} / {SQUARE_DEGREES})"
-    return {
-        f"{prefix}band": f"int(least({band}, {N_BANDS - 1}))",
-        f"{prefix}column": f"int(least({column}, {N_COLUMNS - 1}))",
-    }
-
-
-def _latitude(band: str) -> str:
-    return f"radians(({band} + 0.5D) * {SQUARE_DEGREES} - 90)"

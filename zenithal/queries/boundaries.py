@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.concurrency import side_by_side
 from zenithal.operators.joins import spread
-from zenithal.plans import ring_index, rings
+from zenithal.plans import constellations, rings
 from zenithal.plans.boundaries import keep_full, ring_sides
 from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.simplify import simplify_rings
@@ -46,21 +46,21 @@ def assign_star_constellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official constellation that every star lies in."""
     sky = Sky(spark, data_dir)
     index, cultures = _official_rings(sky)
-    return ring_index.assign_stars(index, spread(sky.stars(), "hip"), cultures)
+    return constellations.assign_stars(index, spread(sky.stars(), "hip"), cultures)
 
 
 def constellation_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars per official constellation and magnitude class, to see how deep its chart can go."""
     sky = Sky(spark, data_dir)
     index, cultures = _official_rings(sky)
-    return ring_index.census(index, spread(sky.stars(), "hip"), cultures)
+    return constellations.census(index, spread(sky.stars(), "hip"), cultures)
 
 
 def zenith_and_nadir_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constellation overhead for each request, and the one underfoot."""
     sky = Sky(spark, data_dir)
     index, frames = side_by_side(spark, sky.ring_index, sky.request_frames)
-    return ring_index.rings_overhead_and_underfoot(index, frames, "request_id")
+    return constellations.rings_overhead_and_underfoot(index, frames, "request_id")
 
 
 def _official_rings(sky: Sky) -> tuple[RingIndex, DataFrame]:
