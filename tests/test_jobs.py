@@ -22,6 +22,7 @@ from zenithal.jobs.catalog import (
 from zenithal.jobs.daily_layers import DailyLayers
 from zenithal.jobs.observe import LayerOptions, observe_sky
 from zenithal.jobs.plot import plot_sheets
+from zenithal.plans import feature_order
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.layers import star_points
 from zenithal.sources import keyed_table
@@ -92,12 +93,18 @@ def test_one_body_is_read_back_from_its_own_folder(spark, model, stored, body):
     assert "PartitionFilters" in plan_of(samples)
 
 
-def test_layers_are_stored_in_order_and_rewritten_one_at_a_time(spark, sky, stored, tmp_path):
+@pytest.mark.parametrize("many_stars", [1, 10**9])
+def test_ordered_layers_are_files_in_feature_order(sky, stored, tmp_path, monkeypatch, many_stars):
+    monkeypatch.setattr(feature_order, "MANY_STARS", many_stars)
     observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(ordered=True))
     for layer in (STARS, EDGES, BOUNDARIES):
         parts = [pq.read_table(path) for path in sorted((tmp_path / layer).glob("*.parquet"))]
         numbers = [number for part in parts for number in part["feature_no"].to_pylist()]
         assert len(parts) > 1 and numbers == list(range(1, len(numbers) + 1))
+
+
+def test_rewriting_one_layer_leaves_the_others(spark, sky, stored, tmp_path):
+    observe_sky(sky.observations, *stored, str(tmp_path))
     reasons = spark.read.parquet(f"{tmp_path}/quarantine/*").select("reject_reason")
     assert sorted(reasons.collect()) == [("bad_latitude",), ("bad_time",), ("no_ephemeris",)]
 

@@ -11,10 +11,10 @@ from zenithal.functions import wkb
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
-from zenithal.operators.ordering import number_rows
 from zenithal.plans import frames, layers, shapes
 from zenithal.plans.boundaries import RING, closed_rings, ring_points
-from zenithal.plans.cultures import FIGURE, LABELS
+from zenithal.plans.cultures import FIGURE
+from zenithal.plans.feature_order import numbered_shapes, numbered_star_points
 from zenithal.plans.stars import keep_positioned
 from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
 from zenithal.sources.storage import replace_table
@@ -22,12 +22,6 @@ from zenithal.workspace import stage, temporary_staging
 
 ALL_LAYERS = (STARS, EDGES, BOUNDARIES)
 
-FEATURE_ORDER = {
-    STARS: ["obs_id", "hip"],
-    EDGES: ["obs_id", *LABELS],
-    BOUNDARIES: ["obs_id", *LABELS],
-}
-
 
 @dataclass(frozen=True)
 class LayerOptions:
@@ -78,26 +72,27 @@ def check_and_quarantine(
 
 
 def draw_layer(
-    name: str, catalog: Catalog, chart_frames: DataFrame, strict: bool = False
+    name: str, catalog: Catalog, chart_frames: DataFrame, options: LayerOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """One layer's features, not yet encoded, for frames keyed by `obs_id`."""
+    if name not in ALL_LAYERS:
+        raise ValueError(f"There is no layer {name!r}; choose among {', '.join(ALL_LAYERS)}")
     if name == STARS:
-        return layers.star_points(spread(catalog.stars, "hip"), chart_frames, "obs_id")
+        stars = spread(catalog.stars, "hip")
+        if options.ordered:
+            return numbered_star_points(stars, chart_frames)
+        return layers.star_points(stars, chart_frames, "obs_id")
+
     wanted = chart_frames.select("culture_id").distinct()
     edges = catalog.edges.join(wanted, "culture_id", "left_semi")
     if name == EDGES:
-        figures = shapes.figure_shapes(edges, catalog.stars, strict)
-        return layers.figure_lines(layers.figure_lookup(figures), chart_frames, "obs_id")
-    if name == BOUNDARIES:
+        figures = shapes.figure_shapes(edges, catalog.stars, options.strict_shapes)
+        features = layers.figure_lines(layers.figure_lookup(figures), chart_frames, "obs_id")
+    else:
         boundaries = catalog.boundaries.join(wanted, "culture_id", "left_semi")
-        rings = shapes.ring_shapes(boundaries, edges, strict)
-        return layers.boundary_polygons(layers.ring_lookup(rings), chart_frames, "obs_id")
-    raise ValueError(f"There is no layer {name!r}; choose among {', '.join(ALL_LAYERS)}")
-
-
-def number_features(name: str, features: DataFrame) -> DataFrame:
-    """Sort a layer by its key and add `feature_no`, from 1 without gaps."""
-    return number_rows(features, FEATURE_ORDER[name], "feature_no")
+        rings = shapes.ring_shapes(boundaries, edges, options.strict_shapes)
+        features = layers.boundary_polygons(layers.ring_lookup(rings), chart_frames, "obs_id")
+    return numbered_shapes(features) if options.ordered else features
 
 
 def per_layer(
@@ -118,10 +113,7 @@ def write_layers(
     folders = ["obs_id"] if options.by_observation else []
 
     def write(name: str) -> DataFrame:
-        features = draw_layer(name, catalog, chart_frames, options.strict_shapes)
-        if options.ordered:
-            features = number_features(name, features)
-        encoded = layers.encode_features(name, features)
+        encoded = layers.encode_features(name, draw_layer(name, catalog, chart_frames, options))
         if options.ordered and folders:
             encoded = encoded.sortWithinPartitions(*folders, "feature_no")
         return replace_table(encoded, output_path, name, partition_by=folders)

@@ -18,15 +18,20 @@ SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 16
 SLICES_PER_TASK = 2
 
+# Spark numbers output files with five digits, so only this many sort rightly by name.
+ORDERED_FILES = 100_000
+
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, most_parts: int = ORDERED_FILES
+) -> DataFrame:
     """Sort the whole table and number it from 1 without gaps, keeping it distributed.
 
     The result's partitions are in order, so writing it gives files in order.
     """
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(min(task_count(rows.sparkSession), most_parts), *order)
     frozen = freeze(
         derive(
             ranged.sortWithinPartitions(*order),

@@ -57,9 +57,9 @@ def position_of(star: str = "", name: str = "") -> dict[str, str]:
     }
 
 
-def stars_per_frame(stars: DataFrame, frames: DataFrame, key: str) -> DataFrame:
+def stars_per_frame(stars: DataFrame, frames: DataFrame, key: str, *kept: str) -> DataFrame:
     """Every star's state beside every frame: the rows of a set of whole-catalogue charts."""
-    return fan_out(star_states(stars), "hip", frames, key)
+    return fan_out(star_states(stars, *kept), "hip", frames, key)
 
 
 def astrometric_positions(stars: DataFrame, instants: DataFrame, key: str) -> DataFrame:
@@ -68,10 +68,10 @@ def astrometric_positions(stars: DataFrame, instants: DataFrame, key: str) -> Da
     return choose(sighted, key, "hip", ra_degrees=SIGHT.longitude(), dec_degrees=SIGHT.latitude())
 
 
-def star_points(stars: DataFrame, frames: DataFrame, key: str) -> DataFrame:
+def star_points(stars: DataFrame, frames: DataFrame, key: str, *kept: str) -> DataFrame:
     """Every star's `x` and `y` on every chart; both are null for a star exactly underfoot."""
-    placed = derive(stars_per_frame(stars, frames, key), **position_of())
-    return placed.select(key, "hip", "magnitude", "x", "y")
+    placed = derive(stars_per_frame(stars, frames, key, *kept), **position_of())
+    return placed.select(key, "hip", "magnitude", "x", "y", *kept)
 
 
 def keep_above_horizon(points: DataFrame) -> DataFrame:

@@ -57,9 +57,9 @@ def directions(stars: DataFrame, *kept: str) -> DataFrame:
     return choose(stars, *kept, **CATALOG_DIRECTION)
 
 
-def star_states(stars: DataFrame) -> DataFrame:
-    """`hip`, `magnitude` and what is needed to place each star at any time."""
-    return choose(stars, "hip", "magnitude", **STAR_STATE)
+def star_states(stars: DataFrame, *kept: str) -> DataFrame:
+    """`hip`, `magnitude`, the `kept` columns and what is needed to place each star at any time."""
+    return choose(stars, "hip", "magnitude", *kept, **STAR_STATE)
 
 
 def shift_epoch(stars: DataFrame, epoch_year: float) -> DataFrame:

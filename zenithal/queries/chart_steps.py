@@ -4,8 +4,6 @@ Steps that need only a time and place run over all requests. Those that involve
 catalogue run over the observations.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,12 +123,13 @@ def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the observations' three layers, with `crs` and hexadecimal WKB."""
-    return _listed(_each_drawn_layer(Sky(spark, data_dir), layers.encode_features))
+    drawn = _drawn_layers(Sky(spark, data_dir), observe.DEFAULT_OPTIONS)
+    return _listed({name: layers.encode_features(name, rows) for name, rows in drawn.items()})
 
 
 def order_layer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the observations' three layers, numbered in key order."""
-    numbered = _each_drawn_layer(Sky(spark, data_dir), observe.number_features)
+    numbered = _drawn_layers(Sky(spark, data_dir), observe.LayerOptions(ordered=True))
     return layers.stack(numbered).select("layer", "feature_no", "obs_id", "hip", *LABELS)
 
 
@@ -144,9 +143,9 @@ def _stars_per_observation(sky: Sky) -> DataFrame:
     return layers.stars_per_frame(spread(sky.stars(), "hip"), sky.observation_frames(), "obs_id")
 
 
-def _each_drawn_layer(sky: Sky, step: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+def _drawn_layers(sky: Sky, options: observe.LayerOptions) -> dict[str, DataFrame]:
     inputs = sky.catalog_and_frames()
-    return observe.per_layer(sky.spark, lambda name: step(name, observe.draw_layer(name, *inputs)))
+    return observe.per_layer(sky.spark, lambda name: observe.draw_layer(name, *inputs, options))
 
 
 def _listed(encoded: dict[str, DataFrame]) -> DataFrame:
