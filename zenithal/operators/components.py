@@ -61,11 +61,12 @@ def _contract_randomly(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_in_batches(links: DataFrame) -> DataFrame:
-    merge = partial(_merge_batches, BATCH_LINKS)
+    merge = partial(merge_links, BATCH_LINKS)
     return links.select("a", "b").mapInArrow(merge, "node BIGINT, component BIGINT")
 
 
-def _merge_batches(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merge_links(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, reduce about `limit` links (`a`, `b`) at a time to (`node`, `component`)."""
     held, n_held = [], 0
     for batch in batches:
         held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
