@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -47,13 +47,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to a fresh folder and return them from there.
 
     This computes them once, cuts their lineage, and gives later joins a true size to plan with,
-    which a checkpoint would not.
+    which a checkpoint would not. A filter on the `partition_by` columns reads only its own part.
     """
-    return _stage(rows)[0]
+    return _stage(rows, partition_by)[0]
 
 
 def stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -62,10 +62,10 @@ def stage_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, stored_bytes(rows.sparkSession, path)
 
 
-def _stage(rows: DataFrame) -> tuple[DataFrame, str]:
+def _stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     if (temporary := _temporary_tables.get()) is not None:
         temporary.append(locate(spark, path))
     return spark.read.schema(rows.schema).parquet(path), path
