@@ -5,10 +5,13 @@ on what it reads back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose
-from zenithal.llm import sharding, simhash, warc
+from zenithal.llm import language_model, secret_scan, sharding, simhash, toxicity, warc
 from zenithal.llm.byte_bpe import ByteBpe
+from zenithal.llm.decontamination import find_leaks
+from zenithal.llm.quality import quality_report
 from zenithal.llm.token_shards import write_token_store
 from zenithal.operators.joins import spread
 from zenithal.workspace import fresh_folder
@@ -25,6 +28,12 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that leaks a benchmark item, once per item; clean documents are not listed."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_leaks(_documents(spark, data_dir), benchmark)
+
+
 def interleave_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 40 shards that each match the mixture of sources, and list what they hold.
 
@@ -43,6 +52,53 @@ def interleave_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being `spam` and then, knowing that, of being `toxic`.
+
+    Spam is what the labels call low quality.
+    """
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    categories = choose(labels, "doc_id", "toxic", spam="1 - quality")
+    scored = toxicity.classify(docs, toxicity.fit_chain(docs, categories, ["spam", "toxic"]))
+    return scored.select("doc_id", "toxic", "toxic_probability", "spam", "spam_probability")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those by shape."""
+    found, shapes = secret_scan.find_secrets(_documents(spark, data_dir)), secret_scan.SHAPE_KINDS
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return choose(
+        found,
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in shapes},
+        base_sha256=f"sha2({listed(f'filter(spans, s -> s.kind IN {shapes})')}, 256)",
+        spans=listed("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that learnt from nine in ten of them."""
+    docs, held_out = _documents(spark, data_dir), language_model.is_held_out()
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts, its distances from its language, and whether it is kept."""
+    return quality_report(_documents(spark, data_dir))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     return ByteBpe(spark).encode_with_digests(_documents(spark, data_dir)).drop("token_ids")

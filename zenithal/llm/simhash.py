@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from zenithal.functions.formulas import choose, derive
-from zenithal.llm.tasks import doc_id, lengths_of, offsets_of, per_row, whole_text
+from zenithal.llm.tasks import ROW_KEY, doc_id, lengths_of, offsets_of, per_row, row_key, whole_text
 from zenithal.operators.components import BATCH_LINKS, connected_components, merge_links
 from zenithal.operators.joins import Lookup
 from zenithal.workspace import stage
@@ -33,7 +33,6 @@ KEY_BLOCKS = 3
 BUCKET_SIZE = 512
 
 _VOTE_SHINGLES = 2**15
-_ROW_KEY = ["id_hash", "text_hash"]
 
 
 def near_duplicate_groups(
@@ -65,18 +64,17 @@ def drop_near_duplicates(
 
     Null ids come last, ties are settled by a hash of the row, and of repeated rows one stays.
     """
-    row_key = F.xxhash64(doc_id()).alias("id_hash"), F.xxhash64("text").alias("text_hash")
-    prints = docs.select(doc_id(), *row_key, fingerprint(docs, shingle_words).alias("fingerprint"))
-    grouped = _with_leaders(stage(prints), F.struct("doc_id", *_ROW_KEY), max_distance, bucket_size)
+    prints = docs.select(doc_id(), *row_key(), fingerprint(docs, shingle_words).alias("fingerprint"))
+    grouped = _with_leaders(stage(prints), F.struct("doc_id", *ROW_KEY), max_distance, bucket_size)
     leads = "leader.id_hash = id_hash AND leader.text_hash = text_hash"
-    members = choose(grouped.where("leader IS NOT NULL"), *_ROW_KEY, leads=leads)
-    contested = members.groupBy(*_ROW_KEY, "leads").count().where("count > 1 OR NOT leads")
-    verdicts = Lookup(contested.drop("count"), _ROW_KEY)
-    rows = verdicts.join(docs.select(F.struct("*").alias("row"), *row_key), "id_hash", "left")
+    members = choose(grouped.where("leader IS NOT NULL"), *ROW_KEY, leads=leads)
+    contested = members.groupBy(*ROW_KEY, "leads").count().where("count > 1 OR NOT leads")
+    verdicts = Lookup(contested.drop("count"), ROW_KEY)
+    rows = verdicts.join(docs.select(F.struct("*").alias("row"), *row_key()), "id_hash", "left")
     kept = rows.where("leads IS NULL").select("row.*")
     if verdicts.table.where("leads").isEmpty():
         return kept
-    repeats = Window.partitionBy(*_ROW_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
+    repeats = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
     firsts = rows.where("leads").withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
     return kept.union(firsts.select("row.*"))
 

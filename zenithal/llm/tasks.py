@@ -16,6 +16,8 @@ BATCH_BYTES = 8 * 2**20
 # Kernels make several arrays per byte of text; at this size those stay in the processor's cache.
 SLICE_BYTES = 2**18
 
+ROW_KEY = ["id_hash", "text_hash"]
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Cap the bytes of an Arrow batch, unless the session already does.
@@ -38,6 +40,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def row_key() -> list[Column]:
+    """The columns `ROW_KEY`. They are never null, and differ unless both id and text are equal."""
+    return [F.xxhash64(part).alias(name) for part, name in zip((doc_id(), "text"), ROW_KEY)]
+
+
 def per_row(
     kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = SLICE_BYTES
 ) -> Column:

@@ -2,16 +2,19 @@
 
 import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from zenithal.llm.tasks import offsets_of, ranges
+from zenithal.llm.tasks import offsets_of, ranges, run_sums
 
 # Kinds of character. Those up to IDEOGRAPH make up terms; STOP is a full stop or a comma.
 LOWER, UPPER, CASELESS, DIGIT, IDEOGRAPH, SPACE, STOP, PUNCTUATION, SYMBOL, CONTROL = range(10)
 N_KINDS = 10
 
+FAMILY_WORDS = 5
+
 _STOPS = ".,\u3001\u3002\uff0c"
 _KIND_OF_CATEGORY = {
     "Ll": LOWER,
@@ -75,6 +78,12 @@ class TextBytes:
         kinds[self.data >= 0x80] = np.repeat(np.array(known, np.uint8)[which], widths)
         return kinds
 
+    def kind_counts(self) -> np.ndarray:
+        """How many characters of each kind each text has, a row per text."""
+        kinds = np.where(self.opens_character(), self.kinds(), N_KINDS)
+        texts = np.split(kinds, self.offsets[1:-1])
+        return np.array([np.bincount(text, minlength=N_KINDS)[:N_KINDS] for text in texts])
+
 
 @dataclass(frozen=True)
 class Words:
@@ -99,6 +108,7 @@ class Words:
         buffers = offsets_of(self.lengths), self.texts.data.compress(self.is_inside)
         return pa.LargeStringArray.from_buffers(len(self.starts), *map(pa.py_buffer, buffers))
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
         heads = self.texts.packed(self.starts, self.lengths)
@@ -110,6 +120,18 @@ class Words:
         np.add.at(hashes, word, chain(mix(more), skipped))
         return hashes
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every `width` consecutive words of one text."""
+        firsts = ranges(self.offsets[:-1], np.maximum(self.counts() - width + 1, 0))
+        return firsts, window_hashes(self.hashes, width)[firsts]
+
+    def families(self) -> np.ndarray:
+        """A number per text that its copies share, and most of its near copies too."""
+        firsts, hashes = self.windows(FAMILY_WORDS)
+        families = run_sums(self.hashes, self.offsets, np.uint64)
+        np.minimum.at(families, self.owners()[firsts], hashes)
+        return families.view(np.int64)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space."""
