@@ -19,6 +19,24 @@ from zenithal.workspace import fresh_folder
 N_SHARDS = 40
 END_ID = 2
 
+# What `archive_pages` returns, as DuckDB SQL for checking small tables. Five hexadecimal digits
+# of a digest make four in base 32.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+copies AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS digest,
+           min(page_id) OVER (PARTITION BY payload) AS original
+    FROM payloads)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digest, 1 + n // 4 * 5, 5))::INT >> (15 - n % 4 * 5)) % 32]
+           FOR n IN range(32)], '') AS payload_digest,
+       IF(page_id = original, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM copies
+"""
+
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as seekable WARC bundles, and describe the records that are read back."""

@@ -38,7 +38,8 @@ _SHAPES = {
 }
 
 _NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|secret)[_-]?key"
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;]))"""
+_LONGEST_NAME = 16
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;]))"""
 
 # Where a credential stands: after its name, after an option, in a header, or in a URL.
 _CONTEXTS = re.compile(
@@ -93,12 +94,15 @@ class Scanner:
             yield from (Span(kind, *m.span()) for m in matches if len(m[group]) >= least)
 
     def _passwords(self, text: str) -> Iterator[Span]:
-        for context in _CONTEXTS.finditer(text):
-            value = context[context.lastindex]
-            if not _REFERENCE.fullmatch(value):
-                cost, _ = self.guesser.cheapest(value)
-                if cost >= self.least_cost:
-                    yield Span("password", *context.span(context.lastindex), cost)
+        position = 0
+        while context := _CONTEXTS.search(text, position):
+            start, end = context.span(context.lastindex)
+            is_reference = _REFERENCE.fullmatch(text, start, end)
+            cost = 0 if is_reference else self.guesser.cheapest(text[start:end])[0]
+            if cost >= self.least_cost:
+                yield Span("password", start, end, cost)
+            # A value may end in the next credential's name, as in "token=secret: ...".
+            position = max(start, end - _LONGEST_NAME)
 
 
 def fit_scanner(docs: DataFrame, n_words: int = 30_000, least_count: int = 3) -> Scanner:
