@@ -21,6 +21,7 @@ from tests.brute_force.model import (
 )
 
 EXPECTED = {}
+CRS = "EPSG:3857"
 
 
 def expected(function):
@@ -182,7 +183,48 @@ def observe_sky(m: Model):
         for layer, features in _features(c, c.place(m.stars)).items():
             x, y = zip(*(point for _, points in features for point in points))
             sizes = len(features), len(x), sum(n_bytes for n_bytes, _ in features)
-            yield c.id, layer, "EPSG:3857", *sizes, min(x), max(x), min(y), max(y)
+            yield c.id, layer, CRS, *sizes, min(x), max(x), min(y), max(y)
+
+
+@expected
+def export_geojson_layers(m: Model):
+    for c in m.observations:
+        for star, *point in c.place(m.stars):
+            yield "stars", c.id, star.hip, None, None, 0, 0, star.magnitude, "Point", CRS, *point
+        for labels, lines in c.figures.items():
+            feature = "constellation_edges", c.id, None, *labels
+            for line_pos, line in enumerate(lines):
+                for n, (_, *point) in enumerate(line):
+                    yield *feature, line_pos, n, None, "MultiLineString", CRS, *point
+        for labels, ring in c.polygons.items():
+            feature = "constellation_boundaries", c.id, None, *labels
+            for n, point in enumerate(ring):
+                yield *feature, 0, n, None, "Polygon", CRS, *point
+
+
+@expected
+def log_run_stages(m: Model):
+    def stage(name: str, source: str, n_out: int, n_kept: int) -> tuple:
+        return name, len(m.table(source)), n_out, len(m.table(source)) - n_kept
+
+    n_vertices, n_samples = sum(map(len, m.rings.values())), len(m.table("ephemeris"))
+    yield stage("catalog_stars", "star_catalog", len(m.stars), len(m.stars))
+    yield stage("catalog_boundaries", "boundary_points", n_vertices, n_vertices - len(m.rings))
+    yield stage("catalog_edges", "sky_cultures", len(m.edges), len({edge[0] for edge in m.edges}))
+    yield stage("cache_ephemeris", "ephemeris", n_samples, n_samples)
+    yield stage("observations", "observations", len(m.observations), len(m.observations))
+    yield "star_layer", *[len(m.stars) * len(m.observations)] * 2, 0
+    for name, shapes, drawn in (
+        ("figure_layer", m.figures, lambda c: c.figures),
+        ("boundary_layer", m.rings, lambda c: c.polygons),
+    ):
+        outputs = [
+            sum(labels[: len(shape) - 1] == shape[1:] for labels in drawn(c))
+            for c in m.observations
+            for shape in shapes
+            if shape[0] == c.row.culture_id
+        ]
+        yield name, len(outputs), sum(outputs), outputs.count(0)
 
 
 @expected
@@ -258,6 +300,22 @@ def star_history(m: Model):
         yield from ((hip, number, *period) for number, period in enumerate(periods, 1))
 
 
+@expected
+def stars_as_of(m: Model):
+    for c in m.requests:
+        table, version = dict(m.star), Counter(m.star.keys())
+        for hip, revisions in m.revisions.items():
+            made = {r.revised_at: r.star for r in revisions if r.revised_at <= c.row.requested_at}
+            for star in made.values():
+                before = table.pop(hip, None)
+                if star:
+                    table[hip] = star
+                    version[hip] += not before or before.values != star.values
+        bright = [star for star in table.values() if brightness(star)[0] <= 5]
+        for star, x, y in c.visible(bright):
+            yield c.id, star.hip, version[star.hip], star.magnitude, x, y, len(table)
+
+
 @expected
 def refresh_star_layer(m: Model):
     for hip, (*_, winner) in m.revisions.items():
@@ -566,10 +624,16 @@ def body_constellations(m: Model):
 @expected
 def body_star_conjunctions(m: Model):
     passes = defaultdict(list)
-    for (body, day), position in m.samples.items():
-        if (offset := position - m.samples.get(("earth", day), position)).any():
-            for star, degrees in m.near(sphere.unit(offset), 0.25):
-                passes[body, star.hip, star.magnitude].append((degrees, day))
+    offsets = {key: at - m.samples.get(("earth", key[1]), at) for key, at in m.samples.items()}
+    offsets = {key: offset for key, offset in offsets.items() if offset.any()}
+    for (body, day), today in offsets.items():
+        tomorrow = offsets.get((body, day + 1), today)
+        noon, midnight, next_noon = sphere.unit(np.array([today, today + tomorrow, tomorrow]))
+        for star, _ in m.near(noon, 0.25 + sphere.degrees_between(noon, next_noon)):
+            halves = (noon, midnight, day), (midnight, next_noon, day + 1)
+            closest = min((sphere.degrees_from_arc(star.at, a, b), when) for a, b, when in halves)
+            if closest[0] <= 0.25:
+                passes[body, star.hip, star.magnitude].append(closest)
     for pair, days in passes.items():
         yield *pair, len(days), date(2000, 1, 1) + timedelta(min(days)[1]), min(days)[0]
 

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -192,12 +192,11 @@ def cluster_request_places(m: Model, rows: list):
 def place_figure_names(m: Model, rows: list):
     visible = [row[:3] for row in exact.figure_label_anchors(m) if row[5] != "hidden"]
     assert sorted(row[:3] for row in rows) == sorted(visible)
-    clear = [row for row in rows if row.is_clear]
-    assert len(clear) >= 0.9 * len(rows)
+    assert all(row.is_clear for row in rows)
 
     strokes, bright = grouped(exact.clip_figures_to_horizon(m), lambda row: row[0]), m.down_to(5)
     charts = {c.id: c for c in m.requests}
-    for request_id, names in grouped(clear, lambda row: row.request_id).items():
+    for request_id, names in grouped(rows, lambda row: row.request_id).items():
         stars = np.reshape([point[1:] for point in charts[request_id].visible(bright)], (-1, 2))
         lines = [np.linspace(s[5:7], s[7:9], 500) for s in strokes.get(request_id, [])]
         x, y = np.vstack([stars, *lines]).T
@@ -210,6 +209,25 @@ def place_figure_names(m: Model, rows: list):
             assert is_beside or abs(a.label_y - b.label_y) >= (a.height + b.height) / 2
 
 
+@law
+def overlay_culture_boundaries(m: Model, rows: list):
+    n_points = 200_000
+    steps = np.arange(n_points) + 0.5
+    even = sphere.direction(steps * 137.50776405, np.degrees(np.arcsin(2 * steps / n_points - 1)))
+    simple = [row[:2] for row in exact.validate_boundary_rings(m) if row[-1] == "simple"]
+    inside = {ring: sphere.contains(m.full_rings[ring], even) for ring in simple}
+    found = {row[:4]: row.shared_sq_degrees for row in rows}
+    assert len(found) == len(rows) and min(found.values()) > 0
+    for other, official in product(simple, simple):
+        area = found.pop((*other, *official), 0)
+        if other[0] in m.standard_cultures or official[0] not in m.standard_cultures:
+            assert area == 0
+        else:
+            sampled = (inside[other] & inside[official]).mean() * 41252.96
+            assert area == pytest.approx(sampled, abs=1 + math.sqrt(sampled) / 4), (other, official)
+    assert not found
+
+
 @law
 def render_chart_sheets(m: Model, rows: list):
     assert sorted(row.obs_id for row in rows) == [c.id for c in m.observations]

@@ -25,7 +25,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def angles(vector: np.ndarray) -> tuple[float, float]:
     x, y, z = vector
-    return math.degrees(math.atan2(y, x)) % 360, math.degrees(math.atan2(z, math.hypot(x, y)))
+    # A tiny negative angle would round to 360 if the turn were not added first.
+    longitude = (math.degrees(math.atan2(y, x)) + 360) % 360
+    return longitude, math.degrees(math.atan2(z, math.hypot(x, y)))
 
 
 def degrees_between(a: np.ndarray, b: np.ndarray):

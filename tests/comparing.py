@@ -16,11 +16,11 @@ from zenithal.session import BROADCAST_ROWS_SETTING
 # Settings under which every join takes the way that it takes when both its sides are huge.
 NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# Columns whose values wrap around, and where.
-FULL_CIRCLE = {
-    "ra_hours": 24,
-    **dict.fromkeys(["ra_degrees", "centre_ra", "middle_ra", "gast", "bearing_degrees"], 360),
-}
+# Angles that are always computed, and must lie in [0, 360).
+COMPUTED_ANGLES = ["centre_ra", "middle_ra", "gast", "bearing_degrees"]
+
+# Columns in which rounding may put a value on either side of 0, and where they wrap around.
+FULL_CIRCLE = {"ra_hours": 24, **dict.fromkeys(["ra_degrees", *COMPUTED_ANGLES], 360)}
 
 
 @contextmanager
@@ -88,13 +88,16 @@ def assert_same_rows(actual: Sequence[Row], wanted: Iterable[Sequence], toleranc
     assert len(actual) == len(wanted)
     for row, other in zip(actual, wanted):
         for name, a, b in zip(names, row, other):
+            assert name not in COMPUTED_ANGLES or a is None or 0 <= a < 360, (name, row)
             assert a == b or _is_close(a, b, FULL_CIRCLE.get(name), tolerance), (name, row, other)
 
 
 def _is_close(a, b, full_circle: float | None, tolerance: float) -> bool:
     if not isinstance(a, float) or not isinstance(b, float):
         return False
-    if full_circle and abs(math.remainder(a - b, full_circle)) <= tolerance:
+    # A full turn is not 0: only values within the circle are compared around it.
+    are_within = full_circle and 0 <= min(a, b) and max(a, b) < full_circle
+    if are_within and abs(math.remainder(a - b, full_circle)) <= tolerance:
         return True
     are_nan = math.isnan(a) and math.isnan(b)
     return are_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -22,3 +22,11 @@ def test_query_gives_the_expected_rows(name, results, model):
 @pytest.mark.parametrize("name", LAWS)
 def test_query_keeps_its_laws(name, results, model):
     LAWS[name](model, results[name].result())
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "full_circle"),
+    [("astrometric_positions", "ra_degrees", 360), ("shift_catalog_epoch", "ra_hours", 24)],
+)
+def test_computed_right_ascensions_lie_within_one_turn(name, column, full_circle, results):
+    assert all(0 <= row[column] < full_circle for row in results[name].result())

@@ -1,7 +1,9 @@
 """What the batch jobs store, quarantine and leave alone, also when stopped or run again."""
 
 import gzip
+import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -10,7 +12,8 @@ import pytest
 
 from tests.brute_force import exact
 from tests.comparing import assert_same_rows, plan_of
-from tests.odd_sky import write_table
+from tests.odd_sky import START, write_table
+from zenithal.functions.formulas import derive
 from zenithal.jobs import revisions
 from zenithal.jobs.catalog import (
     build_catalog,
@@ -22,13 +25,20 @@ from zenithal.jobs.catalog import (
 from zenithal.jobs.daily_layers import DailyLayers
 from zenithal.jobs.observe import LayerOptions, observe_sky
 from zenithal.jobs.plot import plot_sheets
-from zenithal.plans import feature_order
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.layers import star_points
+from zenithal.progress import RunLog
 from zenithal.sources import keyed_table
 from zenithal.sources.files import land_exports, read_landed_exports
 from zenithal.sources.readers import SourceError
-from zenithal.sources.schemas import BOUNDARIES, BOUNDARY_POINTS, EDGES, STAR_CATALOG, STARS
+from zenithal.sources.schemas import (
+    BOUNDARIES,
+    BOUNDARY_POINTS,
+    EDGES,
+    STAR_CATALOG,
+    STAR_COLUMNS,
+    STARS,
+)
 from zenithal.workspace import stage
 
 
@@ -93,14 +103,32 @@ def test_one_body_is_read_back_from_its_own_folder(spark, model, stored, body):
     assert "PartitionFilters" in plan_of(samples)
 
 
-@pytest.mark.parametrize("many_stars", [1, 10**9])
-def test_ordered_layers_are_files_in_feature_order(sky, stored, tmp_path, monkeypatch, many_stars):
-    monkeypatch.setattr(feature_order, "MANY_STARS", many_stars)
-    observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(ordered=True))
-    for layer in (STARS, EDGES, BOUNDARIES):
+@pytest.mark.parametrize("n_copies", [1, 25])
+def test_ordered_layers_are_files_in_feature_order(sky, stored, tmp_path, n_copies):
+    copies = derive(sky.observations, copy=f"explode(sequence(1, {n_copies}))")
+    observations = derive(copies, obs_id="obs_id - 20 * copy")
+    observe_sky(observations, *stored, str(tmp_path), LayerOptions(ordered=True))
+    for layer in (EDGES, BOUNDARIES, STARS):
         parts = [pq.read_table(path) for path in sorted((tmp_path / layer).glob("*.parquet"))]
         numbers = [number for part in parts for number in part["feature_no"].to_pylist()]
         assert len(parts) > 1 and numbers == list(range(1, len(numbers) + 1))
+    keys = [(row["obs_id"], row["hip"]) for part in parts for row in part.to_pylist()]
+    assert keys == sorted(set(keys)) and len({obs_id for obs_id, _ in keys}) == 4 * n_copies
+
+
+def test_geojson_is_a_strict_feature_per_line_that_declares_its_system(sky, model, stored, tmp_path):
+    log = RunLog()
+    observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(as_geojson=True), progress=log)
+    kinds = {STARS: "Point", BOUNDARIES: "Polygon", EDGES: "MultiLineString"}
+    for layer, kind in kinds.items():
+        lines = b"".join(path.read_bytes() for path in (tmp_path / layer).glob("part-*")).splitlines()
+        features = [json.loads(line, parse_constant=pytest.fail) for line in lines]
+        assert {(f["type"], f["geometry"]["type"]) for f in features} == {("Feature", kind)}
+        assert all(f["crs"] == {"type": "name", "properties": {"name": exact.CRS}} for f in features)
+        if layer == STARS:
+            assert any(feature["properties"]["magnitude"] is None for feature in features)
+    assert {"Étoile 😀", "Second name "} <= {f["properties"]["iau_name"] for f in features}
+    assert {(stage, *tally) for stage, tally in log.tallies.items()} < set(exact.log_run_stages(model))
 
 
 def test_rewriting_one_layer_leaves_the_others(spark, sky, stored, tmp_path):
@@ -138,6 +166,15 @@ def test_daily_layers_survive_a_crash_before_a_ledger_entry(spark, sky, model, s
     assert_same_rows(daily.summary().collect(), exact.resume_request_layers(model))
 
 
+def test_requests_that_arrive_later_reopen_their_day(spark, sky, model, stored, tmp_path):
+    daily = DailyLayers(load_catalog(spark, *stored), str(tmp_path))
+    daily.run(sky.chart_requests.where("hour(received_at) < 3"))
+    daily.run(sky.chart_requests.where("hour(received_at) >= 2"))
+    assert_same_rows(daily.summary().collect(), exact.resume_request_layers(model))
+    drawn = files_in(tmp_path / EDGES)
+    assert daily.run(sky.chart_requests) == 0 and files_in(tmp_path / EDGES) == drawn
+
+
 def test_a_sheet_is_well_formed_svg_with_all_its_layers(spark, sky, stored, tmp_path):
     listed = plot_sheets(sky.observations, load_catalog(spark, *stored), str(tmp_path)).collect()
     names = set()
@@ -205,4 +242,15 @@ def test_a_patched_layer_equals_one_drawn_afresh_however_often_patched(spark, sk
     revisions.store_star_layer(layer, sky.stars(), chart_frames)
     for _ in range(2):
         revisions.patch_star_layer(layer, sky.stars(), sky.star_revisions, chart_frames)
-        assert_same_rows(layer.read().drop("crs", "wkb").collect(), afresh, tolerance=0)
+        assert_same_rows(layer.read().collect(), afresh, tolerance=0)
+
+
+def test_the_history_gives_the_whole_table_at_any_instant(spark, sky, model, tmp_path):
+    revisions.write_history(sky.stars(), sky.star_revisions, str(tmp_path))
+
+    def table(instant) -> list:
+        return revisions.load_stars_as_of(spark, str(tmp_path), instant).select(STAR_COLUMNS).collect()
+
+    assert_same_rows(table(START - timedelta(microseconds=1)), exact.catalog_stars(model))
+    last = max(made[-1].revised_at for made in model.revisions.values())
+    assert_same_rows(table(last), [row[:-1] for row in exact.merge_star_revisions(model)])

@@ -15,7 +15,7 @@ from tests.comparing import (
 )
 from tests.odd_sky import odd_tables, write_table
 from zenithal.operators import ordering
-from zenithal.plans import constellations, feature_order, simplify, star_labels, visibility
+from zenithal.plans import shapes, simplify, star_labels, visibility
 from zenithal.queries import horizon
 from zenithal.sources.schemas import STAR_CATALOG
 
@@ -25,12 +25,14 @@ QUERIES = [
     "boundary_layer",
     "cache_ephemeris",
     "catalog_boundaries",
+    "catalog_edges",
     "constellation_areas",
     "constellation_census",
     "constellation_neighbours",
     "declutter_labels",
     "densify_boundaries",
     "field_quality_report",
+    "figure_join_losses",
     "figure_layer",
     "finder_charts",
     "fit_field_star_counts",
@@ -39,6 +41,7 @@ QUERIES = [
     "simplify_boundaries",
     "star_history",
     "star_layer",
+    "stars_as_of",
     "validate_boundary_rings",
     "visible_star_layer",
     "zenith_nearest_stars",
@@ -51,8 +54,7 @@ def results(spark, odd_dir, request):
         patch.setattr(ordering, "SLICE_ROWS", 8)
         patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
         patch.setattr(ordering, "SLICES_PER_TASK", 12)
-        patch.setattr(constellations, "MANY_STARS", 1)
-        patch.setattr(feature_order, "MANY_STARS", 1)
+        patch.setattr(shapes, "PIECE_VERTICES", 3)
         patch.setattr(simplify, "TASK_VERTICES", 60)
         patch.setattr(star_labels, "BATCH_SAMPLES", 50)
         patch.setattr(star_labels, "SAMPLE_ONE_IN", 4)

@@ -16,11 +16,13 @@ from zenithal.functions.formulas import choose, derive
 from zenithal.functions.hemisphere import cut_at_horizon
 from zenithal.functions.projection import chart_axes
 from zenithal.functions.vectors import Vector
-from zenithal.plans import clipping, layers, shapes
+from zenithal.operators import joins
+from zenithal.plans import clipping, figures, geojson, layers, shapes
 from zenithal.plans.stars import clean_stars
 from zenithal.queries import chart_steps
 from zenithal.queries import layers as queries
 from zenithal.sources.schemas import STARS
+from zenithal.workspace import stage
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +76,8 @@ def test_a_star_underfoot_keeps_its_feature_without_a_geometry(stars, chart_over
 
 def test_a_line_through_the_nadir_is_left_out(spark, stars, chart_over_the_seam):
     edges = edges_of(spark, {"PART": [[1, 3], [2, 1]], "NONE": [[2, 3]]})
-    figures = layers.figure_lookup(shapes.figure_shapes(edges, stars))
-    vertices = layers.line_vertices(layers.figure_lines(figures, chart_over_the_seam, "obs_id"))
+    lookup = layers.figure_lookup(shapes.figure_shapes(edges, stars))
+    vertices = layers.line_vertices(layers.figure_lines(lookup, chart_over_the_seam, "obs_id"))
     drawn = sorted(vertices.select("iau_name", "line_pos", "vertex_pos", "hip").collect())
     assert drawn == [("PART", 0, 0, 2), ("PART", 0, 1, 1)]
 
@@ -88,6 +90,27 @@ def test_a_ring_with_a_vertex_at_the_nadir_is_left_out(spark, chart_over_the_sea
     assert [row.iau_name for row in polygons.collect()] == ["AROUND"]
 
 
+def test_a_ring_in_pieces_has_no_size_limit_and_is_still_left_out_whole(
+    spark, chart_over_the_seam, monkeypatch
+):
+    monkeypatch.setattr(shapes, "MOST_RING_VERTICES", 3)
+    monkeypatch.setattr(shapes, "PIECE_VERTICES", 2)
+    outlines = {"AT": [(170, 9), (180, 0), (190, 9)], "AROUND": [(180, -9), (170, 9), (190, 9)]}
+    edges = edges_of(spark, dict.fromkeys(outlines, [[1]]))
+    pieces = shapes.ring_pieces(derive(rings_of(spark, outlines), n_vertices="4"), edges)
+    drawn = layers.boundary_vertices(layers.ring_lookup(pieces), chart_over_the_seam, "obs_id")
+    assert sorted(drawn["iau_name", "vertex_order"].collect()) == [("AROUND", n) for n in range(4)]
+
+
+def test_a_star_underfoot_is_a_geojson_feature_with_a_null_geometry(stars, chart_over_the_seam):
+    points = layers.star_points(stars.where("hip = 3"), chart_over_the_seam, "obs_id")
+    lines = geojson.feature_lines(STARS, points)
+    assert '"geometry":null' in lines.first().value
+    (read,) = geojson.read_coordinates(STARS, lines).collect()
+    assert (read.hip, read.line_pos, read.vertex_pos) == (3, 0, 0)
+    assert read.geometry_type is read.x is read.y is None
+
+
 def test_short_shapes_are_dropped_unless_strict(spark, stars):
     edges, rings = edges_of(spark, {"A": [[1, 99]]}), rings_of(spark, {"A": [(1, 1), (2, 2)]})
     assert shapes.figure_shapes(edges, stars).isEmpty()
@@ -205,3 +228,15 @@ def test_the_vertices_of_charts_are_never_shuffled(spark, odd_dir, query):
 
 def test_a_magnitude_limit_reaches_the_scan(sky):
     assert "LessThanOrEqual(vmag,5.0)" in plan_of(sky.bright_stars(5))
+
+
+@pytest.mark.parametrize("match", [shapes.match_stars, figures.join_losses])
+def test_the_catalogue_is_sifted_and_not_shuffled_for_figures_too_many_to_broadcast(
+    sky, match, monkeypatch, nothing_fits_a_broadcast
+):
+    staged, stage_and_weigh = [], joins.stage_and_weigh
+    monkeypatch.setattr(joins, "stage_and_weigh", lambda t: staged.append(t) or stage_and_weigh(t))
+    matched = match(stage(sky.edges()), sky.star_catalog)
+    (plan,) = [plan for plan in map(plan_of, [*staged, matched]) if "star_catalog" in plan]
+    tree = plan.split("\n\n")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree and "Exchange" not in tree.split("Scan parquet")[0]

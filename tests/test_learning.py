@@ -5,9 +5,11 @@ import math
 import pytest
 
 from zenithal.functions.formulas import choose, derive
+from zenithal.jobs.publish import write_learned
 from zenithal.plans import learning
 from zenithal.plans.fields import even_sample
 from zenithal.plans.regions import cluster_places
+from zenithal.progress import RunLog
 
 MODELS = [learning.learn_magnitudes, learning.learn_spectral_classes]
 
@@ -26,6 +28,15 @@ def test_held_out_answers_change_the_reported_error_but_no_prediction(sky, learn
     assert sorted(misled.predictions.collect()) == [pytest.approx(tuple(r)) for r in predictions]
 
 
+@pytest.mark.parametrize("learn", MODELS)
+def test_the_held_out_errors_are_stored_and_told(spark, sky, learn, tmp_path, capsys):
+    predictions = write_learned(learn(sky.stars(*learning.EXTRA_INPUTS)), str(tmp_path), RunLog())
+    (report,) = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert 0 < report.n_held_out <= predictions.where("is_held_out").count()
+    assert report.model_error < report.baseline_error / 2
+    assert f"the baseline's is {report.baseline_error}" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("learn", MODELS)
 @pytest.mark.parametrize("training", ["false", "hip = 1", "hip IN (1, 2)"])
 def test_every_star_gets_a_prediction_with_next_to_nothing_to_learn_from(sky, learn, training):

@@ -96,6 +96,12 @@ def test_a_large_lookup_shares_a_key_that_is_hot_on_either_side_among_tasks(
     assert per_task.total() == 3000 and max(per_task.values()) < 0.7 * 3000
 
 
+def test_sifting_keeps_all_wanted_rows_and_few_others(spark, nothing_fits_a_broadcast):
+    wanted = choose(spark.range(3000), id="int(id * 10)")
+    kept = {row.id for row in joins.sift(spark.range(30_000), wanted, "id").collect()}
+    assert kept >= set(range(0, 30_000, 10)) and len(kept) < 3300
+
+
 def scattered(seed: int) -> list[tuple]:
     """Points in a plane: thin noise, copies, dense blobs, and two crowds that barely touch."""
     chance = np.random.default_rng(seed)
@@ -184,6 +190,7 @@ def test_components_join_up_a_long_chain_and_a_hub_across_blocks(spark, monkeypa
 
 def test_routes_cross_blocks_and_the_fewest_hops_need_not_be_the_shortest(spark, monkeypatch):
     monkeypatch.setattr(routes, "BLOCK_LINKS", 20)
+    monkeypatch.setattr(routes, "FOLD_EVERY", 2)
     links = [(n, n + 1, 1.0, n // 100) for n in range(300)]
     links += [(0, 300, 999.0, 7), (800, 801, 1.0, 7)]
     rows = spark.createDataFrame(links, ["a", "b", "length", "district"])
@@ -192,15 +199,15 @@ def test_routes_cross_blocks_and_the_fewest_hops_need_not_be_the_shortest(spark,
     assert sorted(found.collect()) == [*wanted, (800, None, None), (801, None, None)]
 
 
-def test_a_graph_too_large_for_a_task_is_still_coloured_greedily(spark, monkeypatch):
-    monkeypatch.setattr(colouring, "TASK_ADJACENCIES", 10)
+def test_a_graph_gets_the_same_greedy_colours_whether_or_not_it_fits_a_task(spark, monkeypatch):
     chance, neighbours = random.Random(4), defaultdict(set)
     for a, b in [*(chance.sample(range(60), 2) for _ in range(90)), (100, 101), (101, 102)]:
         neighbours[a].add(b)
         neighbours[b].add(a)
     rows = [(node // 100, node, other) for node, others in neighbours.items() for other in others]
-    found = colouring.greedy_colours(spark.createDataFrame(rows, ["graph", "node", "neighbour"]))
-    colours = dict(found.collect())
-    assert found.count() == len(neighbours)
+    adjacencies = stage(spark.createDataFrame(rows, ["graph", "node", "neighbour"]))
+    colours = dict(colouring.greedy_colours(adjacencies).collect())
+    monkeypatch.setattr(colouring, "TASK_ADJACENCIES", 10)
+    assert sorted(colouring.greedy_colours(adjacencies).collect()) == sorted(colours.items())
     for node, others in neighbours.items():
         assert colours[node] == min(set(range(len(others) + 1)) - {colours[o] for o in others})

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs.catalog import CatalogSources, build_catalog, load_catalog
 from zenithal.jobs.daily_layers import DailyLayers
-from zenithal.jobs.observe import ALL_LAYERS, LayerOptions, observe_sky
+from zenithal.jobs.logged_run import run_all_stages
+from zenithal.jobs.observe import ALL_LAYERS, LayerOptions, observe_sky, read_and_quarantine
 from zenithal.jobs.plot import plot_sheets
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.stars import EPOCH_YEAR
+from zenithal.progress import RunLog
 from zenithal.queries import all_queries
 from zenithal.session import build_session
 from zenithal.sources.files import exports_from_files
@@ -36,16 +38,25 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the raw sources into the stored catalogue."""
-    sources = CatalogSources(options.stars, options.boundaries, options.cultures, options.positions)
-    catalog = build_catalog(spark, sources, options.catalog, options.ephemeris, options.epoch_year)
+    stored = options.catalog, options.ephemeris
+    catalog = build_catalog(spark, _sources(options), *stored, options.epoch_year, RunLog())
     catalog.summary().show(truncate=False)
 
 
 def _observe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the star, figure and boundary layers for some times and places."""
-    layout = LayerOptions(options.layers, options.ordered, options.by_observation)
+    layout = LayerOptions(
+        options.layers, options.ordered, options.by_observation, as_geojson=options.geojson
+    )
     observations, strict = _observations(spark, options)
-    observe_sky(observations, options.catalog, options.ephemeris, options.output, layout, strict)
+    paths = options.catalog, options.ephemeris, options.output
+    observe_sky(observations, *paths, layout, strict, RunLog())
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build and observe in one go, and store what each stage read, kept and lost."""
+    paths = options.catalog, options.ephemeris, options.output
+    run_all_stages(spark, _sources(options), options.observations, *paths).show(truncate=False)
 
 
 def _plot(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,7 +82,8 @@ def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the figure and boundary layers of a request log by day, resuming if need be."""
     catalog = load_catalog(spark, options.catalog, options.ephemeris)
-    DailyLayers(catalog, options.output).run(read_source(spark, options.requests, CHART_REQUESTS))
+    requests = read_and_quarantine(spark, options.requests, CHART_REQUESTS, options.output, RunLog())
+    DailyLayers(catalog, options.output).run(requests)
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,10 +101,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _sources(options: argparse.Namespace) -> CatalogSources:
+    paths = options.stars, options.boundaries, options.cultures, options.positions
+    ids = {name: int(number) for name, number in options.culture_id}
+    return CatalogSources(*paths, ids, options.standard_culture)
+
+
 def _observations(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, bool]:
     """The times and places, and whether an invalid one is an error, as a lone one always is."""
     if options.at is None:
-        return read_source(spark, options.observations, OBSERVATIONS), options.strict
+        table = spark, options.observations, OBSERVATIONS
+        if options.strict:
+            return read_source(*table), True
+        return read_and_quarantine(*table, options.output, RunLog()), False
     time, latitude, longitude = options.at
     row = (1, options.culture, time, float(latitude), float(longitude), None)
     return spark.createDataFrame([row], OBSERVATIONS.schema), True
@@ -122,18 +143,33 @@ def _parser() -> argparse.ArgumentParser:
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
 
-    build = add(_build, stored)
-    build.add_argument("--stars", required=True, help="Parquet, .csv or .tsv")
-    build.add_argument("--boundaries", required=True, help="Parquet, .csv or .tsv")
-    build.add_argument("--cultures", required=True, help="Parquet or .json")
-    build.add_argument("--positions", required=True, help="daily positions of Earth and others")
-    build.add_argument("--epoch-year", type=float, default=EPOCH_YEAR)
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--stars", required=True, help="Parquet, .csv or .tsv")
+    raw.add_argument("--boundaries", required=True, help="Parquet, .csv or .tsv")
+    raw.add_argument("--cultures", required=True, help="Parquet or .json")
+    raw.add_argument("--positions", required=True, help="daily positions of Earth and others")
+    raw.add_argument(
+        "--culture-id",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "ID"),
+        help="the id of the culture in NAME.json; needed for each of several documents",
+    )
+    raw.add_argument("--standard-culture", type=int, default=DEFAULT_CULTURE_ID, metavar="ID")
+
+    add(_build, raw, stored).add_argument("--epoch-year", type=float, default=EPOCH_YEAR)
+
+    run = add(_run, raw, stored)
+    run.add_argument("--observations", required=True, help="a table of times and places")
+    run.add_argument("--output", default="output/layers")
 
     observe = add(_observe, stored, charts)
     observe.add_argument("--output", default="output/layers")
     observe.add_argument("--layers", nargs="+", choices=ALL_LAYERS, default=ALL_LAYERS)
     observe.add_argument("--ordered", action="store_true", help="sort and number the features")
     observe.add_argument("--by-observation", action="store_true", help="a folder for each chart")
+    observe.add_argument("--geojson", action="store_true", help="a line of GeoJSON per feature")
 
     add(_plot, stored, charts).add_argument("--output", default="output/sheets")
 

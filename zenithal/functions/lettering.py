@@ -1,8 +1,11 @@
-"""Finding room for a chart's names among its lines and stars."""
+"""Finding room for charts' names among their lines and stars.
+
+Within a chart the names must choose in turn. So many charts are worked on at once: first the
+first name of each, then the second, and so on, each trying many moves in one array operation.
+"""
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,17 @@ ship_with_tasks(__name__)
 # Ink is tracked on a grid with this many squares per chart unit, from this far out. A name keeps
 # one square clear around itself.
 SQUARES_PER_UNIT = 200
-GRID_RADIUS = 1.04
+GRID_RADIUS = 1.12
 GRID_SIDE = round(2 * GRID_RADIUS * SQUARES_PER_UNIT)
 
-# A name moves in steps of this many squares, and no farther than this many.
-STEP_SQUARES, FARTHEST_SQUARES = 4, 100
+# A name moves in steps of this many squares, as far as the opposite horizon if it must.
+STEP_SQUARES = 4
+
+CHARTS_AT_ONCE, TRIES_AT_ONCE = 512, 2**15
+
+# A row of the grid is packed into this many 64-bit words.
+_WORDS = GRID_SIDE // 64
+_LOW_BITS = np.array([2**n - 1 for n in range(65)], np.uint64)
 
 
 def find_room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,61 +38,92 @@ def find_room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     `height` is a name that wants to be at (`x2`, `y2`). Any other is a stroke of ink that ends
     there and starts at (`x1`, `y1`).
     """
-    steps = range(-FARTHEST_SQUARES, FARTHEST_SQUARES + 1, STEP_SQUARES)
-    by_length = sorted((math.hypot(*move), move) for move in product(steps, steps))
-    moves = [move for length, move in by_length if length <= FARTHEST_SQUARES]
-
-    def chart_starts(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(np.diff(batch[0].to_numpy())) + 1
-
-    for batch in whole_runs(batches, chart_starts):
+    moves = _moves_by_length()
+    for batch in _groups_of_charts(batches):
         marks = np.array([batch[name] for name in ("x1", "y1", "x2", "y2", "width", "height")])
-        is_name, spots = ~np.isnan(marks[-1]), []
-        for start, end in pairwise([0, *chart_starts(batch), len(batch)]):
-            chart, names = marks[:, start:end], is_name[start:end]
-            if names.any():
-                inked = _inked_rows(chart[:2, ~names], chart[2:4, ~names])
-                spots += [_claim(inked, moves, *wish) for wish in chart[2:, names].T.tolist()]
-        x, y, is_clear = np.array(spots, dtype=float).reshape(-1, 3).T
+        charts = np.searchsorted(_chart_starts(batch), np.arange(len(batch)), "right")
+        is_name = ~np.isnan(marks[-1])
+        ink = _ink(charts[-1] + 1, charts[~is_name], marks[:2, ~is_name], marks[2:4, ~is_name])
+        charts, wishes = charts[is_name], marks[2:, is_name]
+        turns = np.arange(len(charts)) - np.searchsorted(charts, charts)
+        chosen = np.zeros(len(charts), int)
+        for names in np.split(np.argsort(turns), np.cumsum(np.bincount(turns)))[:-1]:
+            chosen[names] = _claim(ink, moves, charts[names], wishes[:, names])
+        x, y = wishes[:2] + moves[:, np.maximum(chosen, 0)] / SQUARES_PER_UNIT
         placed = dict(zip(batch.column_names, batch.filter(is_name).columns))
-        yield pa.record_batch(placed | {"label_x": x, "label_y": y, "is_clear": is_clear > 0})
+        yield pa.record_batch(placed | {"label_x": x, "label_y": y, "is_clear": chosen >= 0})
+
+
+def _chart_starts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(np.diff(batch[0].to_numpy())) + 1
+
+
+def _groups_of_charts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in whole_runs(batches, _chart_starts):
+        batch = pa.concat_batches([*held, batch])
+        cuts = [0, *_chart_starts(batch)[CHARTS_AT_ONCE - 1 :: CHARTS_AT_ONCE]]
+        yield from (batch[start:end] for start, end in pairwise(cuts))
+        held = [batch[cuts[-1] :]]
+    yield from held
+
 
+def _moves_by_length() -> np.ndarray:
+    steps = np.arange(-2 * SQUARES_PER_UNIT, 2 * SQUARES_PER_UNIT + 1, STEP_SQUARES)
+    moves = np.reshape(np.meshgrid(steps, steps, indexing="ij"), (2, -1))
+    moves = moves[:, np.hypot(*moves) <= 2 * SQUARES_PER_UNIT]
+    return moves[:, np.argsort(np.hypot(*moves), stable=True)]
 
-def _inked_rows(starts: np.ndarray, ends: np.ndarray) -> list[int]:
-    """One bit mask per row of squares, from points along every stroke at most a square apart."""
+
+def _squares(positions: np.ndarray) -> np.ndarray:
+    return np.floor((positions + GRID_RADIUS) * SQUARES_PER_UNIT).astype(int)
+
+
+def _ink(n_charts: int, charts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All charts' grids, from points along every stroke at most a square apart."""
     n_points = (np.hypot(*(ends - starts)) * SQUARES_PER_UNIT).astype(int) + 2
     last = np.cumsum(n_points) - 1
-    inked = np.zeros((GRID_SIDE, GRID_SIDE), dtype=bool)
+    ink = np.zeros(n_charts * GRID_SIDE * _WORDS, np.uint64)
     if len(last):
         places = np.column_stack([last + 1 - n_points, last]).ravel()
-        corners = (np.dstack([starts, ends]).reshape(2, -1) + GRID_RADIUS) * SQUARES_PER_UNIT
-        columns, rows = (np.interp(np.arange(last[-1] + 1), places, c).astype(int) for c in corners)
-        inked[rows, columns] = True
-    packed = np.packbits(inked, axis=1)
-    return list(map(int.from_bytes, packed.view(f"V{packed.shape[1]}").ravel().tolist()))
-
-
-def _claim(
-    inked: list[int], moves: list, x: float, y: float, width: float, height: float
-) -> tuple[float, float, bool]:
-    """Ink the free box within the horizon that is nearest to (x, y), if there is any."""
-    left, right, bottom, top = (
-        math.floor((edge + GRID_RADIUS) * SQUARES_PER_UNIT)
-        for edge in (x - width / 2, x + width / 2, y - height / 2, y + height / 2)
-    )
-    with_margin = (1 << (right - left + 3)) - 1
-    for across, up in moves:
-        shift = GRID_SIDE - 2 - right - across
-        if shift < 0:
-            continue
-        wanted = with_margin << shift
-        for row in inked[bottom + up - 1 : top + up + 2]:
-            if row & wanted:
-                break
-        else:
-            moved_x, moved_y = x + across / SQUARES_PER_UNIT, y + up / SQUARES_PER_UNIT
-            if math.hypot(abs(moved_x) + width / 2, abs(moved_y) + height / 2) <= 1:
-                for row in range(bottom + up, top + up + 1):
-                    inked[row] |= wanted
-                return moved_x, moved_y, True
-    return x, y, False
+        corners = np.dstack([starts, ends]).reshape(2, -1)
+        columns, rows = (_squares(np.interp(np.arange(last[-1] + 1), places, c)) for c in corners)
+        words = (np.repeat(charts, n_points) * GRID_SIDE + rows) * _WORDS + (columns >> 6)
+        np.bitwise_or.at(ink, words, _LOW_BITS[columns & 63] + 1)
+    return ink
+
+
+def _claim(ink: np.ndarray, moves: np.ndarray, charts: np.ndarray, wishes: np.ndarray) -> np.ndarray:
+    """Ink the nearest free box for one name per chart. Gives each name's move, or -1 if none."""
+    centres, halves = wishes[:2], wishes[2:] / 2
+    lows, highs = _squares(centres - halves) - 1, _squares(centres + halves) + 1
+    chosen, n_tried = np.full(len(charts), -1), 0
+    while n_tried < moves.shape[1] and len(waiting := np.flatnonzero(chosen < 0)):
+        n_more = min(1 + 3 * n_tried, TRIES_AT_ONCE // len(waiting), moves.shape[1] - n_tried)
+        names, tries = np.repeat(waiting, n_more), np.tile(n_tried + np.arange(n_more), len(waiting))
+        moved = centres[:, names] + moves[:, tries] / SQUARES_PER_UNIT
+        is_within_horizon = np.hypot(*(abs(moved) + halves[:, names])) <= 1
+        names, tries = names[is_within_horizon], tries[is_within_horizon]
+        box = lows[:, names] + moves[:, tries], highs[:, names] + moves[:, tries]
+        words, bits = _footprints(charts[names], *box)
+        is_free = ~(ink[words] & bits).any(axis=(0, 1))
+        served, nearest = np.unique(names[is_free], return_index=True)
+        chosen[served] = tries[is_free][nearest]
+        n_tried += n_more
+    clear, shifts = chosen >= 0, moves[:, chosen[chosen >= 0]]
+    words, bits = _footprints(charts[clear], lows[:, clear] + shifts + 1, highs[:, clear] + shifts - 1)
+    ink[words] |= bits
+    return chosen
+
+
+def _footprints(charts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple:
+    """The words that each box covers, by row, word and box, and its bits in them.
+
+    A box that is smaller than the largest repeats its last row or word.
+    """
+    (left, bottom), (right, top) = lows, highs
+    n_rows, n_words = (top - bottom).max(initial=0), ((right >> 6) - (left >> 6)).max(initial=0)
+    rows = np.minimum(bottom + np.arange(n_rows + 1)[:, np.newaxis], top)
+    words = np.minimum((left >> 6) + np.arange(n_words + 1)[:, np.newaxis], right >> 6)
+    through, before = (_LOW_BITS.take(end - 64 * words, mode="clip") for end in (right + 1, left))
+    return (charts * GRID_SIDE + rows)[:, np.newaxis] * _WORDS + words, through & ~before

@@ -1,35 +1,51 @@
 """Building, storing and loading the catalogue that every chart is drawn from."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
+from zenithal.functions.formulas import choose
 from zenithal.operators.joins import Lookup, spread
-from zenithal.plans import layers, shapes
+from zenithal.plans import layers, shapes, tallies
 from zenithal.plans.boundaries import boundary_table, ring_points
-from zenithal.plans.cultures import edge_table, rejected_cultures
+from zenithal.plans.cultures import edge_table, rejected_cultures, staged_documents
 from zenithal.plans.exports import export_lines, exported_stars, rejected_exports
 from zenithal.plans.stars import EPOCH_YEAR, clean_stars, keep_positioned
+from zenithal.progress import UNCOUNTED, Progress
 from zenithal.sources import schemas
-from zenithal.sources.readers import SourceError, read_source
+from zenithal.sources.readers import DEFAULT_CULTURE_ID, Delivery, SourceError, read_delivery
 from zenithal.sources.schemas import BOUNDARIES, CATALOG_SCHEMAS, EDGES, EPHEMERIS, STARS
-from zenithal.sources.storage import is_complete, replace_table
+from zenithal.sources.storage import Edition, is_complete, newest_version, replace_table
 from zenithal.workspace import stage, temporary_staging
 
+SOURCES = (schemas.STAR_CATALOG, schemas.BOUNDARY_POINTS, schemas.SKY_CULTURES, EPHEMERIS)
+
 # The table that holds the ephemeris, within the ephemeris destination.
 SAMPLES = "samples"
 
 
 @dataclass(frozen=True)
 class CatalogSources:
-    """Where the four raw inputs lie, in any format that `read_source` takes."""
+    """Where the four raw inputs lie, in any format that `read_delivery` takes."""
 
     star_catalog: str
     boundary_points: str
     sky_cultures: str
     ephemeris: str
+    culture_ids: Mapping[str, int] | None = None
+    """For cultures that come as .json files: the id of each, by the file's name."""
+    standard_culture_id: int = DEFAULT_CULTURE_ID
+
+    def open(self, spark: SparkSession, source: schemas.Source) -> Delivery:
+        """One of the inputs, checked for its columns, their types and something to keep."""
+        path = getattr(self, source.name)
+        delivery = read_delivery(spark, path, source, self.culture_ids, self.standard_culture_id)
+        require_content(delivery.rows, source)
+        return delivery
 
 
 @dataclass(frozen=True)
@@ -66,50 +82,77 @@ class Catalog:
     def summary(self) -> DataFrame:
         """Rows, distinct keys and the range of keys in each table."""
         key_of = {STARS: "hip", BOUNDARIES: "id", EDGES: "id", EPHEMERIS.name: "day_no"}
-        summaries = {
-            name: rows.agg(
-                F.count("*").alias("n_rows"),
-                F.count_distinct(key_of[name]).alias("n_keys"),
-                F.min(key_of[name]).alias("min_key"),
-                F.max(key_of[name]).alias("max_key"),
-            )
-            for name, rows in self.tables().items()
-        }
-        return layers.stack(summaries, "table_name")
+        keys = {name: choose(rows, key=key_of[name], n="1") for name, rows in self.tables().items()}
+        # A row that counts for nothing gives even an empty table its line.
+        blanks = self.stars.sparkSession.range(0, 1, 1, 1).select(
+            F.explode(F.lit(list(keys))), F.lit(None), F.lit(0)
+        )
+        tables = layers.stack(keys, "table_name").union(blanks).groupBy("table_name")
+        return tables.agg(
+            F.sum("n").alias("n_rows"),
+            F.count_distinct("key").alias("n_keys"),
+            F.min("key").alias("min_key"),
+            F.max("key").alias("max_key"),
+        )
+
+
+def require_content(raw: DataFrame, source: schemas.Source) -> DataFrame:
+    """The raw rows, unless they are stars or boundary points of which none would be kept."""
+    if source is schemas.STAR_CATALOG and keep_positioned(raw).isEmpty():
+        raise SourceError("star_catalog holds no star with a position")
+    if source is schemas.BOUNDARY_POINTS and ring_points(raw).isEmpty():
+        raise SourceError("boundary_points holds no usable original point")
+    return raw
 
 
+@temporary_staging()
 def build_catalog(
     spark: SparkSession,
     sources: CatalogSources,
     catalog_path: str,
     ephemeris_path: str,
     epoch_year: float = EPOCH_YEAR,
+    progress: Progress = UNCOUNTED,
 ) -> Catalog:
     """Clean the sources and store them, replacing the three tables but never the ephemeris.
 
-    All sources are checked before the first write, so a bad delivery leaves the stored catalogue
-    as it was. After a stop, simply run the job again.
+    All sources are checked before the first write, and the tables are published together once all
+    are complete. So neither a bad delivery nor a stop harms the stored catalogue. Faulty culture
+    documents and bad lines of text go to `<catalog_path>/quarantine`.
     """
-    star_catalog, boundary_points, sky_cultures, ephemeris = side_by_side(
-        spark,
-        lambda: _with_stars(read_source(spark, sources.star_catalog, schemas.STAR_CATALOG)),
-        lambda: _with_points(read_source(spark, sources.boundary_points, schemas.BOUNDARY_POINTS)),
-        lambda: read_source(spark, sources.sky_cultures, schemas.SKY_CULTURES),
-        lambda: read_source(spark, sources.ephemeris, EPHEMERIS),
-    )
-    tables = side_by_side(
-        spark,
-        lambda: store_stars(star_catalog, catalog_path, epoch_year),
-        lambda: store_boundaries(boundary_points, catalog_path, epoch_year),
-        lambda: store_edges(sky_cultures, catalog_path, epoch_year),
-        lambda: store_ephemeris_once(ephemeris, ephemeris_path),
-    )
-    return Catalog(*tables)
+    deliveries = side_by_side(spark, *(partial(sources.open, spark, s) for s in SOURCES))
+    stars, points, cultures, samples = (delivery.rows for delivery in deliveries)
+    with Edition(spark, catalog_path) as edition:
+        stages = {
+            "catalog_stars": (
+                lambda: edition.write(clean_stars(stars, epoch_year=epoch_year), STARS),
+                partial(tallies.of_filter, stars),
+            ),
+            "catalog_boundaries": (
+                lambda: edition.write(boundary_table(points, epoch_year), BOUNDARIES),
+                partial(tallies.of_boundaries, points),
+            ),
+            "catalog_edges": (
+                lambda: _draft_edges(edition, cultures, epoch_year, progress),
+                partial(tallies.of_edges, cultures),
+            ),
+            "cache_ephemeris": (
+                lambda: store_ephemeris_once(samples, ephemeris_path),
+                partial(tallies.of_ephemeris, samples),
+            ),
+        }
+        runs = (partial(progress.run, name, *steps) for name, steps in stages.items())
+        *_, ephemeris = side_by_side(spark, *runs)
+        for source, delivery in zip(SOURCES, deliveries):
+            if delivery.bad_lines is not None:
+                name = f"quarantine/{source.name}_lines"
+                progress.quarantined(source.name, edition.write(delivery.bad_lines, name))
+    return Catalog(*map(edition.read, (STARS, BOUNDARIES, EDGES)), ephemeris)
 
 
 def store_stars(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the stars table, unless no star has a position."""
-    stars = clean_stars(_with_stars(raw), epoch_year=epoch_year)
+    stars = clean_stars(require_content(raw, schemas.STAR_CATALOG), epoch_year=epoch_year)
     return replace_table(stars, catalog_path, STARS)
 
 
@@ -118,31 +161,28 @@ def store_boundaries(
     raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR
 ) -> DataFrame:
     """Replace the boundaries table, unless no point is usable."""
-    boundaries = boundary_table(_with_points(raw), epoch_year)
+    boundaries = boundary_table(require_content(raw, schemas.BOUNDARY_POINTS), epoch_year)
     return replace_table(boundaries, catalog_path, BOUNDARIES)
 
 
-def _with_stars(raw: DataFrame) -> DataFrame:
-    if keep_positioned(raw).isEmpty():
-        raise SourceError("star_catalog holds no star with a position")
-    return raw
-
-
-def _with_points(raw: DataFrame) -> DataFrame:
-    if ring_points(raw).isEmpty():
-        raise SourceError("boundary_points holds no usable original point")
-    return raw
-
-
 @temporary_staging()
 def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the table of figure vertices, and quarantine the faulty documents."""
-    cultures = spread(raw, "culture_id")
-    edges, _ = side_by_side(
+    with Edition(raw.sparkSession, catalog_path) as edition:
+        _draft_edges(edition, raw, epoch_year, UNCOUNTED)
+    return edition.read(EDGES)
+
+
+def _draft_edges(
+    edition: Edition, raw: DataFrame, epoch_year: float, progress: Progress
+) -> DataFrame:
+    documents = staged_documents(spread(raw, "culture_id"))
+    edges, rejects = side_by_side(
         raw.sparkSession,
-        lambda: replace_table(edge_table(cultures, epoch_year), catalog_path, EDGES),
-        lambda: replace_table(rejected_cultures(cultures), catalog_path, "quarantine/sky_cultures"),
+        lambda: edition.write(edge_table(documents, epoch_year), EDGES),
+        lambda: edition.write(rejected_cultures(documents), "quarantine/sky_cultures"),
     )
+    progress.quarantined(schemas.SKY_CULTURES.name, rejects)
     return edges
 
 
@@ -157,7 +197,7 @@ def store_ephemeris_once(ephemeris: DataFrame, path: str) -> DataFrame:
 
 def load_ephemeris(spark: SparkSession, path: str, body: str | None = None) -> DataFrame:
     """Open the stored ephemeris, or only one body's part of it."""
-    samples = _load(spark, f"{path}/{SAMPLES}", f"{EPHEMERIS.schema}, folder STRING")
+    samples = _load(spark, path, SAMPLES, f"{EPHEMERIS.schema}, folder STRING")
     if body is not None:
         is_in_folder = F.col("folder") == _body_folder(F.lit(body))
         samples = samples.where(is_in_folder & (F.col("body") == body))
@@ -172,15 +212,16 @@ def _body_folder(body: Column) -> Column:
 def load_catalog(spark: SparkSession, catalog_path: str, ephemeris_path: str) -> Catalog:
     """Open what `build_catalog` stored, with the declared schemas."""
     stars, boundaries, edges = (
-        _load(spark, f"{catalog_path}/{name}", CATALOG_SCHEMAS[name])
+        _load(spark, catalog_path, name, CATALOG_SCHEMAS[name])
         for name in (STARS, BOUNDARIES, EDGES)
     )
     return Catalog(stars, boundaries, edges, load_ephemeris(spark, ephemeris_path))
 
 
-def _load(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not is_complete(spark, path):
-        raise SourceError(f"{path} is absent or half-written; build the catalogue first")
+def _load(spark: SparkSession, home: str, name: str, schema: str) -> DataFrame:
+    path = newest_version(spark, home, name)
+    if path is None:
+        raise SourceError(f"{home}/{name} is absent or half-written; build the catalogue first")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Writing chart layers for GIS tools: Parquet with a `wkb` geometry and a `crs` label."""
+"""Writing chart layers for GIS tools: Parquet with `wkb` and `crs`, or lines of GeoJSON."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,13 +11,15 @@ from zenithal.functions import wkb
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
-from zenithal.plans import frames, layers, shapes
+from zenithal.plans import frames, geojson, layers, shapes, tallies
 from zenithal.plans.boundaries import RING, closed_rings, ring_points
 from zenithal.plans.cultures import FIGURE
 from zenithal.plans.feature_order import numbered_shapes, numbered_star_points
 from zenithal.plans.stars import keep_positioned
-from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
-from zenithal.sources.storage import replace_table
+from zenithal.progress import UNCOUNTED, Progress, Tally
+from zenithal.sources.readers import read_delivery
+from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS, Source
+from zenithal.sources.storage import Edition, replace_table
 from zenithal.workspace import stage, temporary_staging
 
 ALL_LAYERS = (STARS, EDGES, BOUNDARIES)
@@ -34,6 +36,12 @@ class LayerOptions:
     """Give each observation a folder of its own within a layer."""
     strict_shapes: bool = False
     """Fail on a line or ring with too few points, instead of dropping it."""
+    as_geojson: bool = False
+    """Write a line of GeoJSON per feature instead of Parquet."""
+
+    def __post_init__(self):
+        if unknown := set(self.names) - set(ALL_LAYERS):
+            raise ValueError(f"There is no layer {min(unknown)!r}; choose among {ALL_LAYERS}")
 
 
 DEFAULT_OPTIONS = LayerOptions()
@@ -47,6 +55,7 @@ def observe_sky(
     output_path: str,
     options: LayerOptions = DEFAULT_OPTIONS,
     strict: bool = False,
+    progress: Progress = UNCOUNTED,
 ) -> dict[str, DataFrame]:
     """Draw the stored catalogue for every observation, and return the layers as read back.
 
@@ -54,20 +63,42 @@ def observe_sky(
     quarantined, unless `strict` makes them fail the job.
     """
     catalog = load_catalog(observations.sparkSession, catalog_path, ephemeris_path)
-    checked = check_and_quarantine(observations, catalog.ephemeris, output_path, strict)
-    chart_frames = stage(frames.chart_frames(frames.accepted(checked), "obs_id", "culture_id"))
-    return write_layers(catalog, chart_frames, output_path, options)
+    ephemeris = catalog.ephemeris
+
+    def frame_observations() -> DataFrame:
+        checked = check_and_quarantine(observations, ephemeris, output_path, strict, progress)
+        return stage(frames.chart_frames(frames.accepted(checked), "obs_id", "culture_id"))
+
+    tally = partial(tallies.of_filter, observations)
+    chart_frames = progress.run("observations", frame_observations, tally)
+    return write_layers(catalog, chart_frames, output_path, options, progress)
+
+
+def read_and_quarantine(
+    spark: SparkSession, path: str, source: Source, output_path: str, progress: Progress = UNCOUNTED
+) -> DataFrame:
+    """A source's sound rows; bad lines of a text file go to `<output_path>/quarantine`."""
+    delivery = read_delivery(spark, path, source)
+    if delivery.bad_lines is not None:
+        name = f"quarantine/{source.name}_lines"
+        progress.quarantined(source.name, replace_table(delivery.bad_lines, output_path, name))
+    return delivery.rows
 
 
 def check_and_quarantine(
-    rows: DataFrame, ephemeris: DataFrame, output_path: str, strict: bool = False
+    rows: DataFrame,
+    ephemeris: DataFrame,
+    output_path: str,
+    strict: bool = False,
+    progress: Progress = UNCOUNTED,
 ) -> DataFrame:
     """Check times and places, store the rejected in `<output_path>/quarantine`, and return all."""
     checked = stage(frames.check(rows, ephemeris))
     rejects = frames.rejected(checked, rows.columns)
     if strict:
         frames.require_none(rejects)
-    replace_table(rejects, output_path, "quarantine/times_and_places")
+    stored = replace_table(rejects, output_path, "quarantine/times_and_places")
+    progress.quarantined("times and places", stored)
     return checked
 
 
@@ -75,8 +106,6 @@ def draw_layer(
     name: str, catalog: Catalog, chart_frames: DataFrame, options: LayerOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """One layer's features, not yet encoded, for frames keyed by `obs_id`."""
-    if name not in ALL_LAYERS:
-        raise ValueError(f"There is no layer {name!r}; choose among {', '.join(ALL_LAYERS)}")
     if name == STARS:
         stars = spread(catalog.stars, "hip")
         if options.ordered:
@@ -108,17 +137,40 @@ def write_layers(
     chart_frames: DataFrame,
     output_path: str,
     options: LayerOptions = DEFAULT_OPTIONS,
+    progress: Progress = UNCOUNTED,
 ) -> dict[str, DataFrame]:
     """Draw, encode and store each layer under its name, and return the layers as read back."""
-    folders = ["obs_id"] if options.by_observation else []
+    spark, folders = chart_frames.sparkSession, ["obs_id"] if options.by_observation else []
+    stages = {
+        STARS: ("star_layer", partial(tallies.of_star_layer, catalog.stars)),
+        EDGES: ("figure_layer", partial(tallies.of_figure_layer, catalog.edges)),
+        BOUNDARIES: ("boundary_layer", partial(tallies.of_boundary_layer, catalog.boundaries)),
+    }
 
     def write(name: str) -> DataFrame:
-        encoded = layers.encode_features(name, draw_layer(name, catalog, chart_frames, options))
+        features = draw_layer(name, catalog, chart_frames, options)
+        if not options.as_geojson:
+            features = layers.encode_features(name, features)
         if options.ordered and folders:
-            encoded = encoded.sortWithinPartitions(*folders, "feature_no")
-        return replace_table(encoded, output_path, name, partition_by=folders)
+            features = features.sortWithinPartitions(*folders, "feature_no")
+        if options.as_geojson:
+            lines = geojson.feature_lines(name, features, *folders)
+            return edition.write(lines, name, folders, form="text")
+        return edition.write(features, name, folders)
+
+    def run(name: str) -> DataFrame:
+        stage_name, tally = stages[name]
+
+        def count(stored: DataFrame) -> Tally:
+            if options.as_geojson:
+                stored = geojson.read_features(name, stored).select("properties.*")
+            return tally(chart_frames, stored)
+
+        return progress.run(stage_name, partial(write, name), count)
 
-    return per_layer(chart_frames.sparkSession, write, options.names)
+    with Edition(spark, output_path) as edition:
+        per_layer(spark, run, options.names)
+    return {name: edition.read(name) for name in options.names}
 
 
 @temporary_staging()

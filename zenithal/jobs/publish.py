@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from zenithal.plans.atlas import PAGE, assign_pages
 from zenithal.plans.clipping import visible_regions
 from zenithal.plans.layers import CHART_CRS
+from zenithal.plans.learning import Learned
 from zenithal.plans.overviews import tile_pyramid
 from zenithal.plans.ring_index import RingIndex
+from zenithal.progress import UNCOUNTED, Progress
 from zenithal.session import task_count
-from zenithal.sources.storage import replace_table
+from zenithal.sources.storage import Edition, replace_table
 from zenithal.workspace import temporary_staging
 
 
@@ -41,3 +43,15 @@ def write_visible_regions(
     """Store each chart's boundaries cut at the horizon, as a layer of MultiPolygons."""
     regions = visible_regions(index, frames, key).withColumn("crs", F.lit(CHART_CRS))
     return replace_table(regions, output_path, "visible_regions")
+
+
+def write_learned(learned: Learned, output_path: str, progress: Progress = UNCOUNTED) -> DataFrame:
+    """Store a model's `predictions`, and beside them the `report` of its held-out errors."""
+    with Edition(learned.predictions.sparkSession, output_path) as edition:
+        edition.write(learned.predictions, "predictions")
+        edition.write(learned.report(), "report")
+    progress.tell(
+        f"On {learned.n_held_out} held-out stars the model's error is {learned.model_error} and "
+        f"the baseline's is {learned.baseline_error}; see {output_path}/report"
+    )
+    return edition.read("predictions")

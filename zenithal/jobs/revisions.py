@@ -1,8 +1,11 @@
 """Keeping the stored stars, and star layers drawn from them, up to date with revisions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.operators.joins import fan_out
+from zenithal.plans.history import stars_at
 from zenithal.plans.layers import star_points
 from zenithal.plans.revisions import (
     REVISION_PRECEDENCE,
@@ -16,6 +19,8 @@ from zenithal.sources.schemas import CATALOG_SCHEMAS, STARS
 from zenithal.sources.storage import append_batch, replace_table
 from zenithal.workspace import stage, temporary_staging
 
+HISTORY = "star_history"
+
 
 def revisable_stars(spark: SparkSession, path: str) -> KeyedTable:
     """The stars table at `path`, in which each star remembers the revision that last set it."""
@@ -36,13 +41,18 @@ def merge_revisions(stars: KeyedTable, revisions: DataFrame, commit_no: int | No
 @temporary_staging()
 def write_history(stars: DataFrame, revisions: DataFrame, output_path: str) -> DataFrame:
     """Replace the table of all star versions, from which earlier charts can be drawn again."""
-    return replace_table(star_versions(stars, revisions), output_path, "star_history")
+    return replace_table(star_versions(stars, revisions), output_path, HISTORY)
+
+
+def load_stars_as_of(spark: SparkSession, output_path: str, instant: datetime) -> DataFrame:
+    """The whole stars table as it stood at a UTC instant, from what `write_history` stored."""
+    return stars_at(spark.read.parquet(f"{output_path}/{HISTORY}"), instant)
 
 
 def patchable_star_layer(spark: SparkSession, path: str) -> KeyedTable:
     """The star layer at `path`; `layers.encode_features` turns what it holds into WKB."""
     schema = "obs_id BIGINT, hip BIGINT, magnitude DOUBLE, x DOUBLE, y DOUBLE"
-    return KeyedTable(spark, path, schema, ["obs_id", "hip"])
+    return KeyedTable(spark, path, schema, ["hip", "obs_id"])
 
 
 def store_star_layer(layer: KeyedTable, stars: DataFrame, chart_frames: DataFrame) -> None:

@@ -20,8 +20,9 @@ TASK_ADJACENCIES = 200_000
 def greedy_colours(adjacencies: DataFrame) -> DataFrame:
     """The `colour`, from 0, of each `node` in a set of separate graphs.
 
-    `adjacencies` holds (`graph`, `node`, `neighbour`) in both directions. A small graph is
-    coloured within a task and a large one by the whole cluster; row order matters to neither.
+    `adjacencies` holds (`graph`, `node`, `neighbour`) in both directions. Nodes with the most
+    neighbours go first, which tends to need the fewest colours, and a hash settles ties. That order
+    alone decides the colours, whether a graph is small enough for one task or takes the cluster.
     The adjacencies are read several times, so stage them first if they are costly.
     """
     large = adjacencies.groupBy("graph").count().where(f"count > {TASK_ADJACENCIES}")
@@ -33,17 +34,17 @@ def greedy_colours(adjacencies: DataFrame) -> DataFrame:
 
 
 def _colour_in_tasks(adjacencies: DataFrame) -> DataFrame:
-    graphs = adjacencies.repartition(task_count(adjacencies.sparkSession), "graph").groupBy("graph")
+    drawn = derive(adjacencies, draw="xxhash64(node)")
+    graphs = drawn.repartition(task_count(adjacencies.sparkSession), "graph").groupBy("graph")
     return graphs.applyInArrow(_colour_graph, "node BIGINT, colour INT")
 
 
 def _colour_graph(adjacencies: pa.Table) -> pa.Table:
-    """Nodes with the most neighbours go first, which tends to need the fewest colours."""
     neighbours = defaultdict(list)
     for node, other in zip(adjacencies["node"].to_pylist(), adjacencies["neighbour"].to_pylist()):
         neighbours[node].append(other)
-    colours = {}
-    for node in sorted(neighbours, key=lambda node: (-len(neighbours[node]), node)):
+    draws, colours = dict(zip(adjacencies["node"].to_pylist(), adjacencies["draw"].to_pylist())), {}
+    for node in sorted(neighbours, key=lambda node: (-len(neighbours[node]), draws[node], node)):
         taken = {colours.get(other) for other in neighbours[node]}
         colours[node] = next(colour for colour in count() if colour not in taken)
     nodes = pa.array(colours.keys(), pa.int64())
@@ -53,10 +54,12 @@ def _colour_graph(adjacencies: pa.Table) -> pa.Table:
 def _colour_in_waves(adjacencies: DataFrame) -> DataFrame:
     """Colour all nodes whose earlier neighbours are done, until none is left.
 
-    A hashed order keeps the waves few (Jones & Plassmann 1993).
+    Hashed ties keep the waves few (Jones & Plassmann 1993).
     """
-    waiting = adjacencies.where("(xxhash64(neighbour), neighbour) < (xxhash64(node), node)")
-    nodes = adjacencies.select("node").distinct()
+    turn = F.expr("struct(-count(*) AS fewness, xxhash64(node) AS draw, node) AS turn")
+    turns = stage(adjacencies.groupBy("node").agg(turn))
+    compared = adjacencies.join(turns, "node").join(turns.toDF("neighbour", "theirs"), "neighbour")
+    waiting, nodes = compared.where("theirs < turn").select("node", "neighbour"), turns.select("node")
     colours = stage(derive(nodes.join(waiting, "node", "left_anti"), colour="0"))
     while not (waiting := stage(waiting.join(colours, "node", "left_anti"))).isEmpty():
         seen = waiting.join(colours.toDF("neighbour", "colour"), "neighbour", "left")

@@ -110,17 +110,27 @@ def following(formula: str) -> Measure:
     )
 
 
-def over_groups(rows: DataFrame, keys: Sequence[str], order: str, **measures: Measure) -> DataFrame:
+def over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    largest_group: int | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add window `measures` per group of `keys`, ordered by a number that is unique in a group.
 
     A plain window sends a whole group to one task. Here a sample finds the large groups, which
     are cut into slices along `order`; each slice gets its own window, and one summary row per
     slice carries totals and edge values across the cuts. With no keys the table is one group.
 
-    `rows` is also counted and sampled, so stage it first if it is costly.
+    `rows` is also counted and sampled, so stage it first if it is costly. A caller who knows how
+    many rows the `largest_group` has can spare one or both of those passes.
     """
     keyed = derive(rows, _order=order, _group=f"xxhash64({', '.join(['0', *keys])})")
-    cuts = _sample_cuts(keyed, SLICE_ROWS if keys else SAMPLES_PER_SLICE)
+    slice_rows, cuts = SLICE_ROWS if keys else SAMPLES_PER_SLICE, []
+    if largest_group is None or largest_group > slice_rows:
+        n_rows = keyed.count() if keys or largest_group is None else largest_group
+        cuts = _sample_cuts(keyed, n_rows, slice_rows)
     if cuts:
         keyed = _with_carries(_with_slices(keyed, cuts), keys, measures)
     parts = [*keys, "_slice"] if cuts else keys
@@ -134,9 +144,8 @@ def over_groups(rows: DataFrame, keys: Sequence[str], order: str, **measures: Me
     return keyed.select(*rows.columns, *values)
 
 
-def _sample_cuts(keyed: DataFrame, slice_rows: int) -> list[tuple]:
+def _sample_cuts(keyed: DataFrame, n_rows: int, slice_rows: int) -> list[tuple]:
     """Sorted (group, order) values at which slices begin; their number is bounded by the tasks."""
-    n_rows = keyed.count()
     if n_rows <= slice_rows:
         return []
     most = task_count(keyed.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE

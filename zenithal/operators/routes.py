@@ -1,80 +1,83 @@
 """Shortest routes from many starting nodes through an undirected network."""
 
-import heapq
 import math
-from collections import defaultdict
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import choose
 from zenithal.operators.joins import prefixed
-from zenithal.session import ship_with_tasks
+from zenithal.session import ship_with_tasks, task_count
 from zenithal.workspace import stage
 
 ship_with_tasks(__name__)
 
-# Links are searched in blocks of about this many.
+# There is a block for every task, and more if blocks would otherwise exceed this many links.
 BLOCK_LINKS = 200_000
 
-_LABELS = "block BIGINT, node BIGINT, n_hops INT, length DOUBLE"
+# The frontiers found so far are folded into one table after this many passes.
+FOLD_EVERY = 16
 
 
 def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Each linked `node`'s fewest `n_hops` and least `length` from any of `starts`, else nulls.
 
     Links have the ends `a` and `b`, a `length`, and a `district` of bounded size that should keep
-    chains of links together. Each pass searches whole blocks of districts from the nodes they have
-    news of, then shares the best values between blocks. So passes are needed per change of block
-    along a route, not per link.
+    chains of links together. Each pass joins the frontier, the nodes that have just improved, to
+    the blocks of districts that they touch, and follows it as far as it goes within each block.
+    So passes are needed per change of block along a route, and each writes only its new frontier.
     """
     links = stage(links)
-    n_blocks = max(1, math.ceil(links.count() / BLOCK_LINKS))
+    n_blocks = max(task_count(links.sparkSession), math.ceil(links.count() / BLOCK_LINKS))
     links = choose(links, "a", "b", "length", block=f"pmod(xxhash64(district), {n_blocks})")
-    members = choose(links, "block", node="explode(array(a, b))").distinct()
-    known = derive(members, n_hops="int(NULL)", length="double(NULL)")
-    best = choose(starts, "node", n_hops="0", length="0D")
+    members = stage(choose(links, "block", node="explode(array(a, b))").distinct())
     least = [F.min("n_hops").alias("n_hops"), F.min("length").alias("length")]
-    while True:
-        compared = prefixed(known, "known_", keep=["block", "node"]).join(best, "node")
-        is_news = """known_n_hops IS NULL AND n_hops IS NOT NULL
-                     OR n_hops < known_n_hops OR length < known_length"""
-        news = stage(compared.where(is_news).select(*known.columns))
-        if news.isEmpty():
-            return known.groupBy("node").agg(*least)
-        active = links.join(news.select("block").distinct(), "block", "left_semi")
-        blocks = active.groupBy("block").cogroup(news.groupBy("block"))
-        reached = blocks.applyInArrow(_search_block, _LABELS)
-        known = stage(known.unionByName(reached).groupBy("block", "node").agg(*least))
-        best = known.groupBy("node").agg(*least)
+    linked_starts = starts.join(members, "node", "left_semi")
+    found = frontier = stage(choose(linked_starts, "node", n_hops="0", length="0D"))
+    for n_passes in count(1):
+        if frontier.isEmpty():
+            nodes = members.select("node").unionByName(found, allowMissingColumns=True)
+            return nodes.groupBy("node").agg(*least)
+        seeds = members.join(frontier, "node")
+        active = links.join(seeds.select("block"), "block", "left_semi")
+        blocks = active.groupBy("block").cogroup(seeds.groupBy("block"))
+        offers = blocks.applyInArrow(_search_block, "node BIGINT, n_hops INT, length DOUBLE")
+        frontier = stage(_improvements(offers, found))
+        found = found.union(frontier)
+        if n_passes % FOLD_EVERY == 0:
+            found = stage(found.groupBy("node").agg(*least))
 
 
-def _search_block(links: pa.Table, news: pa.Table) -> pa.Table:
-    neighbours = defaultdict(list)
-    for a, b, length in zip(*(links[name].to_pylist() for name in ("a", "b", "length"))):
-        neighbours[a].append((b, length))
-        neighbours[b].append((a, length))
-    seeds = news["node"].to_pylist()
-    hops = _dijkstra(neighbours, news["n_hops"].to_pylist(), seeds, count_hops=True)
-    lengths = _dijkstra(neighbours, news["length"].to_pylist(), seeds, count_hops=False)
-    return pa.table(
-        {
-            "block": pa.repeat(news["block"][0], len(hops)),
-            "node": pa.array(hops.keys(), pa.int64()),
-            "n_hops": pa.array(hops.values(), pa.int32()),
-            "length": pa.array(map(lengths.get, hops), pa.float64()),
-        }
-    )
+def _improvements(offers: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes that are offered fewer hops or a shorter route, with their best of both."""
+    compared = offers.join(prefixed(found, "known_", keep=["node"]), "node", "left")
+    best = compared.groupBy("node").agg(*(F.min(c).alias(c) for c in compared.columns[1:]))
+    better = best.where("known_n_hops IS NULL OR n_hops < known_n_hops OR length < known_length")
+    return choose(better, "node", **{c: f"least({c}, known_{c})" for c in ("n_hops", "length")})
 
 
-def _dijkstra(neighbours: dict, costs: list, seeds: list[int], count_hops: bool) -> dict:
-    settled, queue = {}, sorted(zip(costs, seeds))
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = cost
-            for other, length in neighbours[node]:
-                if other not in settled:
-                    heapq.heappush(queue, (cost + (1 if count_hops else length), other))
-    return settled
+def _search_block(links: pa.Table, seeds: pa.Table) -> pa.Table:
+    nodes, (a, b) = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+    order = np.argsort(np.append(a, b))
+    tails, heads = np.append(a, b)[order], np.append(b, a)[order]
+    firsts = np.searchsorted(tails, np.arange(len(nodes) + 1))
+
+    def least_costs(column: str, weights: np.ndarray) -> np.ndarray:
+        costs, frontier = np.full(len(nodes), np.inf), np.searchsorted(nodes, seeds["node"])
+        costs[frontier] = seeds[column]
+        while len(frontier):
+            ends = firsts[frontier + 1]
+            degrees = ends - firsts[frontier]
+            outgoing = np.arange(degrees.sum()) + np.repeat(ends - np.cumsum(degrees), degrees)
+            reached, offers = heads[outgoing], costs[tails[outgoing]] + weights[outgoing]
+            frontier = np.unique(reached[offers < costs[reached]])
+            np.minimum.at(costs, reached, offers)
+        return costs
+
+    hops = least_costs("n_hops", np.ones(len(order)))
+    lengths = least_costs("length", np.tile(links["length"].to_numpy(), 2)[order])
+    met = np.isfinite(hops)
+    return pa.table([nodes[met], hops[met].astype(np.int32), lengths[met]], ["node", "n_hops", "length"])

@@ -37,9 +37,10 @@ def ring_points(raw: DataFrame) -> DataFrame:
     return with_ra_hours(named)
 
 
-def closed_rings(points: DataFrame) -> DataFrame:
+def closed_rings(points: DataFrame, longest_ring: int | None = None) -> DataFrame:
     """Number each ring's points from 0 and append a copy of the first, even to a closed ring."""
-    counted = over_groups(points, RING, "src_pos", place=running_sum("1"), n_points=group_sum("1"))
+    counts = {"place": running_sum("1"), "n_points": group_sum("1")}
+    counted = over_groups(points, RING, "src_pos", longest_ring, **counts)
     orders = "IF(place = 1, array(0, int(n_points)), array(int(place - 1)))"
     closed = derive(counted, vertex_order=f"explode({orders})")
     marked = derive(closed, is_closing="vertex_order = n_points", n_vertices="n_points + 1")
@@ -66,17 +67,26 @@ def ring_heads(points: DataFrame) -> DataFrame:
 
 def rank_rings(points: DataFrame) -> DataFrame:
     """Each ring's `ring_rank` by first appearance, from 1, and the `first_id` of its vertices."""
-    heads = stage(ring_heads(points).select(*RING, "first_src_pos", "n_vertices"))
-    ranked = over_groups(
-        heads, [], "first_src_pos", ring_rank=running_sum("1"), next_id=running_sum("n_vertices")
-    )
+    return _ranked(_staged_sizes(points))
+
+
+def _staged_sizes(points: DataFrame) -> DataFrame:
+    return stage(ring_heads(points).select(*RING, "first_src_pos", "n_vertices"))
+
+
+def _ranked(sizes: DataFrame, n_rings: int | None = None) -> DataFrame:
+    sums = {"ring_rank": running_sum("1"), "next_id": running_sum("n_vertices")}
+    ranked = over_groups(sizes, [], "first_src_pos", n_rings, **sums)
     return choose(ranked, *RING, "first_src_pos", "ring_rank", first_id="next_id - n_vertices")
 
 
 def boundary_table(raw: DataFrame, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """The stored boundaries: closed rings with gap-free ids from 0, in order of appearance."""
     points = ring_points(raw)
-    vertices = closed_rings(points).join(rank_rings(points).select(*RING, "first_id"), RING)
+    sizes = _staged_sizes(points)
+    n_rings, longest_ring = sizes.selectExpr("count(*)", "max(n_vertices)").first()
+    first_ids = _ranked(sizes, n_rings).select(*RING, "first_id")
+    vertices = closed_rings(points, longest_ring).join(first_ids, RING)
     numbered = vertices.selectExpr(
         "first_id + vertex_order AS id", *RING, "dec_degrees", "ra_hours", "vertex_order"
     )

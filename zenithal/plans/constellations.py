@@ -18,9 +18,6 @@ from zenithal.plans.rings import densify
 from zenithal.plans.stars import directions
 from zenithal.workspace import stage
 
-# From this many stars on, it pays to decide whole sky squares first.
-MANY_STARS = 30 * squares.N_SQUARES
-
 # Borders are traced in steps of this many degrees to find the squares that they touch.
 TRACE_DEGREES = 0.2
 
@@ -31,14 +28,11 @@ def assign_stars(
     """Per star and each of the `cultures`: its first ring's `iau_abbreviation`, and `n_rings`.
 
     A star in no ring has null and 0, or no row unless `keep_outside`; `kept` columns must not be
-    null. In a large catalogue, stars away from all borders take their sky square's answer, and
-    only the others are shuffled.
+    null. Stars away from all borders take their sky square's answer, and only the others are
+    shuffled.
     """
     points = fan_out(directions(stars, "hip", *kept), "hip", cultures, "culture_id")
     columns = ["culture_id", "hip", *kept, "iau_abbreviation", "n_rings"]
-    if stars.count() < MANY_STARS:
-        return _first_rings(index, points, "hip", keep_outside).select(*columns)
-
     middles = fan_out(stage(_inland_squares(index)), "column", cultures, "culture_id")
     inland = Lookup(_first_rings(index, middles, "column", True), ["culture_id", *SQUARE])
     squared = derive(points, **squares.square_of(AT))

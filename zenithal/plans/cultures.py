@@ -2,14 +2,17 @@
 
 A document is `{"constellations": [{"iau", "common_name": {"english"}, "lines": [[hip, ...]]}]}`.
 It is read as VARIANT, because only that tells the star number 4 from "4", 4.0 and true.
+Its entries are then typed, with null for every token that is not a 64-bit integer.
 
 A culture is one source row, so anything grouped by culture or by figure is bounded by one row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from zenithal.functions.formulas import choose, derive, where_derived
+from zenithal.functions.documents import READING, read_documents
+from zenithal.functions.formulas import choose, derive
 from zenithal.operators.ordering import over_groups, running_sum
 from zenithal.plans.stars import EPOCH_YEAR, with_epoch
 from zenithal.workspace import stage
@@ -24,7 +27,7 @@ ENTRY_MEMBERS = {
     "lines": ("$.lines", "array<array<variant>>"),
 }
 
-IS_STAR_TOKEN = "schema_of_variant(token) <=> 'BIGINT'"
+_STAR_NUMBER = "IF(schema_of_variant(token) = 'BIGINT', try_cast(token AS BIGINT), NULL)"
 
 _STATUS = """CASE
     WHEN NOT is_one_value THEN 'bad_json'
@@ -38,12 +41,16 @@ _STATUS = """CASE
 def _member(path: str, kind: str) -> str:
     """A member of `entry`; null unless it has that type already, so 7 is not the text "7"."""
     value = f"try_variant_get(entry, '{path}', '{kind}')"
-    is_text = f"schema_of_variant(variant_get(entry, '{path}')) = 'STRING'"
-    return f"IF({is_text}, {value}, NULL)" if kind == "string" else value
+    if kind == "string":
+        return f"IF(schema_of_variant(variant_get(entry, '{path}')) = 'STRING', {value}, NULL)"
+    return f"transform({value}, line -> transform(line, token -> {_STAR_NUMBER}))"
 
 
 def parse_cultures(cultures: DataFrame) -> DataFrame:
-    """Add each document's typed `entries` and its `status`: 'ok', or the first fault found."""
+    """Add each document's typed `entries` and its `status`: 'ok', or the first fault found.
+
+    Only documents that Spark's parser turns down go to Python, where no limits apply.
+    """
     members = ", ".join(f"{_member(*shape)} AS {name}" for name, shape in ENTRY_MEMBERS.items())
     # The JSON parser ignores whatever follows the first value. So the document is parsed as the
     # first element of an array, and is one whole value only if a seal comes out as the second.
@@ -51,12 +58,30 @@ def parse_cultures(cultures: DataFrame) -> DataFrame:
         cultures,
         seal="xxhash64(doc_json)",
         sealed="try_parse_json(concat('[', doc_json, ',', seal, ']'))",
-        is_one_value="try_variant_get(sealed, '$[1]', 'bigint') <=> seal",
-        entries=f"""transform(try_variant_get(sealed, '$[0].constellations', 'array<variant>'),
-                              entry -> struct({members}))""",
+        is_read="try_variant_get(sealed, '$[1]', 'bigint') <=> seal",
+        read=f"""transform(try_variant_get(sealed, '$[0].constellations', 'array<variant>'),
+                           entry -> struct({members}))""",
+    )
+    read_again = F.arrow_udf(read_documents, from_arrow_type(READING))
+    turned_down = derive(parsed.drop("seal", "sealed"), unread="IF(is_read, NULL, doc_json)")
+    judged = derive(
+        turned_down.withColumn("again", read_again("unread")),
+        is_one_value="is_read OR again.is_json IS TRUE",
+        entries="IF(is_read, read, again.entries)",
         status=_STATUS,
     )
-    return parsed.drop("seal", "sealed", "is_one_value")
+    return judged.select(*cultures.columns, "entries", "status")
+
+
+def staged_documents(cultures: DataFrame) -> DataFrame:
+    """The documents, parsed once: sound ones keep their `entries`, and faulty ones their text."""
+    kept = derive(
+        parse_cultures(cultures),
+        doc_json="IF(status = 'ok', NULL, doc_json)",
+        entries="IF(status = 'ok', entries, NULL)",
+    )
+    star_tokens = "array_compact(flatten(flatten(entries.lines)))"
+    return stage(derive(kept, n_vertices=f"array_size({star_tokens})"))
 
 
 def culture_report(cultures: DataFrame) -> DataFrame:
@@ -65,7 +90,7 @@ def culture_report(cultures: DataFrame) -> DataFrame:
         parse_cultures(cultures),
         sound_entries="IF(status = 'ok', entries, NULL)",
         all_lines="flatten(sound_entries.lines)",
-        n_star_tokens=f"bigint(array_size(filter(flatten(all_lines), token -> {IS_STAR_TOKEN})))",
+        n_star_tokens="bigint(array_size(array_compact(flatten(all_lines))))",
     )
     return choose(
         unpacked,
@@ -78,10 +103,10 @@ def culture_report(cultures: DataFrame) -> DataFrame:
     )
 
 
-def rejected_cultures(cultures: DataFrame) -> DataFrame:
-    """The faulty documents, whole, with a `reject_reason`."""
-    faulty = where_derived(parse_cultures(cultures), "status != 'ok'")
-    return choose(faulty, *cultures.columns, reject_reason="status")
+def rejected_cultures(documents: DataFrame) -> DataFrame:
+    """The faulty ones of the `staged_documents`, whole, with a `reject_reason`."""
+    faulty = documents.where("status != 'ok'").drop("entries", "n_vertices")
+    return faulty.withColumnRenamed("status", "reject_reason")
 
 
 def culture_entries(cultures: DataFrame) -> DataFrame:
@@ -107,8 +132,7 @@ def entry_tokens(entries: DataFrame) -> DataFrame:
 
 def keep_star_tokens(tokens: DataFrame) -> DataFrame:
     """The tokens that are 64-bit JSON integers, as `hip`. A dropped token does not split a line."""
-    stars = derive(tokens.where(IS_STAR_TOKEN), hip="try_variant_get(token, '$', 'bigint')")
-    return stars.drop("token")
+    return tokens.where("token IS NOT NULL").withColumnRenamed("token", "hip")
 
 
 def figure_vertices(cultures: DataFrame) -> DataFrame:
@@ -117,15 +141,20 @@ def figure_vertices(cultures: DataFrame) -> DataFrame:
     return derive(vertices, id="shiftleft(bigint(entry_pos), 32) + token_pos")
 
 
-def edge_table(cultures: DataFrame, epoch_year: float = EPOCH_YEAR) -> DataFrame:
-    """The stored figure vertices, with gap-free ids from 0 by culture and document order."""
-    vertices = stage(figure_vertices(cultures).drop("id"))
-    sizes = stage(vertices.groupBy("culture_id").agg(F.count("*").alias("n_vertices")))
-    totals = over_groups(sizes, [], "culture_id", next_id=running_sum("n_vertices"))
-    starts = choose(totals, "culture_id", first_id="next_id - n_vertices")
-    in_document = Window.partitionBy("culture_id").orderBy("entry_pos", "segment", "token_pos")
-    placed = vertices.withColumn("place", F.row_number().over(in_document))
-    numbered = placed.join(starts, "culture_id").selectExpr(
-        "first_id + place - 1 AS id", *FIGURE, "segment", "hip"
+def edge_table(documents: DataFrame, epoch_year: float = EPOCH_YEAR) -> DataFrame:
+    """The vertices of `staged_documents`, with gap-free ids from 0 by culture and document order.
+
+    Vertices are numbered as their document is unnested, so they are never shuffled or sorted.
+    """
+    drawn = documents.where("n_vertices > 0").select("culture_id", "entries", "n_vertices")
+    totals = over_groups(drawn, [], "culture_id", next_id=running_sum("n_vertices"))
+    vertices = """flatten(transform(entries, (entry, entry_pos) ->
+        flatten(transform(entry.lines, (line, segment) ->
+            transform(array_compact(line), hip -> struct(entry_pos, segment, hip))))))"""
+    numbered = totals.selectExpr("*", f"posexplode({vertices}) AS (place, vertex)").selectExpr(
+        "next_id - n_vertices + place AS id",
+        "culture_id",
+        *(f"entries[vertex.entry_pos].{label} AS {label}" for label in ("iau", "english")),
+        "vertex.*",
     )
-    return with_epoch(numbered, epoch_year)
+    return with_epoch(label_entries(numbered).select("id", *FIGURE, "segment", "hip"), epoch_year)

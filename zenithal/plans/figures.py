@@ -10,7 +10,7 @@ from zenithal.functions.formulas import choose, derive, double, record
 from zenithal.functions.times import date_of, day_number
 from zenithal.functions.vectors import Vector, axes
 from zenithal.operators.components import connected_components
-from zenithal.operators.joins import Lookup, as_constant
+from zenithal.operators.joins import Lookup, as_constant, sift
 from zenithal.operators.ranking import top_k
 from zenithal.operators.routes import shortest_routes
 from zenithal.plans.boundaries import RING, ring_heads
@@ -32,7 +32,9 @@ def join_losses(edges: DataFrame, star_catalog: DataFrame) -> DataFrame:
     A bridge is a stroke that exists only because the vertices between its ends were lost.
     """
     known = choose(star_catalog, "hip", has_position=f"coalesce({HAS_POSITION}, false)")
-    matched = edges.join(known, "hip", "left").repartition(*FIGURE)
+    edges = stage(edges)
+    named = Lookup(sift(known, edges, "hip"), ["hip"])
+    matched = named.join(edges, "culture_id", "left").repartition(*FIGURE)
     in_line = f"PARTITION BY {', '.join(FIGURE)}, segment ORDER BY id"
     vertices = derive(
         derive(matched, survives="coalesce(has_position, false)"),

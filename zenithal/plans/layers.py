@@ -129,11 +129,24 @@ def boundary_polygons(rings: Lookup, frames: DataFrame, key: str, *kept: str) ->
     Sides are straight on the chart, and the ring around the nadir comes out inside-out. A ring
     with a vertex exactly underfoot is left out.
     """
+    whole = where_derived(_with_wholeness(rings.join(frames, key)), "is_whole")
+    return whole.select(key, *kept, *LABELS, *FRAME_COLUMNS, "ring")
+
+
+def boundary_vertices(pieces: Lookup, frames: DataFrame, key: str) -> DataFrame:
+    """The `polygon_vertices` of rings that come in pieces, so that no row holds a long ring."""
+    drawn = boundary_polygons(pieces, frames, key, "first_order")
+    if not (cut := pieces.table.where("is_cut")).isEmpty():
+        met = Lookup(cut, pieces.keys, pieces.weight).join(frames, key)
+        broken = where_derived(_with_wholeness(met), "NOT is_whole").select(key, *LABELS)
+        drawn = Lookup(broken, broken.columns).join(drawn, "first_order", "left_anti")
+    placed = derive(polygon_vertices(drawn), vertex_order="first_order + vertex_order")
+    return placed.drop("first_order")
+
+
+def _with_wholeness(drawn: DataFrame) -> DataFrame:
     is_placed = f"forall(ring, vertex -> 1 + {Vector.named('vertex.at').dot(CENTRE)} > 0)"
-    checked = derive(
-        rings.join(frames, key), is_whole=f"{_GAP_TO_NADIR} > {_NADIR_MARGIN} OR {is_placed}"
-    )
-    return where_derived(checked, "is_whole").select(key, *kept, *LABELS, *FRAME_COLUMNS, "ring")
+    return derive(drawn, is_whole=f"{_GAP_TO_NADIR} > {_NADIR_MARGIN} OR {is_placed}")
 
 
 def unnest_lines(figures: DataFrame) -> DataFrame:
@@ -151,16 +164,17 @@ def unnest_ring(polygons: DataFrame) -> DataFrame:
 def line_vertices(figures: DataFrame) -> DataFrame:
     """The vertices of multi-lines, each with its place in its figure, `hip`, `x` and `y`."""
     placed = derive(unnest_lines(figures), hip="vertex.hip", **position_of("vertex."))
-    return placed.select(*_attributes(figures), "line_pos", "vertex_pos", "hip", "x", "y")
+    return placed.select(*attributes(figures), "line_pos", "vertex_pos", "hip", "x", "y")
 
 
 def polygon_vertices(polygons: DataFrame) -> DataFrame:
     """The vertices of polygons, each with its `vertex_order`, `x` and `y`."""
     position = chart_position(Vector.named("vertex.at"))
-    return choose(unnest_ring(polygons), *_attributes(polygons), "vertex_order", **position)
+    return choose(unnest_ring(polygons), *attributes(polygons), "vertex_order", **position)
 
 
-def _attributes(features: DataFrame) -> list[str]:
+def attributes(features: DataFrame) -> list[str]:
+    """The columns of drawn features that are neither a shape nor part of its chart's frame."""
     return [name for name in features.columns if name not in ("lines", "ring", *FRAME_COLUMNS)]
 
 
@@ -169,9 +183,9 @@ def encode_features(layer: str, features: DataFrame) -> DataFrame:
     if layer == STARS:
         encoded = features.withColumn("wkb", wkb.point("x", "y")).drop("x", "y")
     elif layer == EDGES:
-        encoded = wkb.multi_lines(line_vertices(features), _attributes(features))
+        encoded = wkb.multi_lines(line_vertices(features), attributes(features))
     else:
-        encoded = wkb.polygons(polygon_vertices(features), _attributes(features))
+        encoded = wkb.polygons(polygon_vertices(features), attributes(features))
     return encoded.withColumn("crs", F.lit(CHART_CRS))
 
 

@@ -4,7 +4,6 @@ Every fifth star number is held out of training, and both the model and a simple
 scored on those stars.
 """
 
-import logging
 import math
 from dataclasses import dataclass
 
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, clamp, derive, double, is_finite, record
 
-logger = logging.getLogger(__name__)
-
 # The raw columns that the models need besides those of the stars table.
 EXTRA_INPUTS = ("e_plx", "b_v", "inst_mag", "sp_type")
 
@@ -43,6 +40,14 @@ class Learned:
     model_error: float | None
     baseline_error: float | None
 
+    def report(self) -> DataFrame:
+        """The held-out figures as a table of one row."""
+        return self.predictions.sparkSession.range(0, 1, 1, 1).select(
+            F.lit(self.n_held_out).cast("long").alias("n_held_out"),
+            F.lit(self.model_error).cast("double").alias("model_error"),
+            F.lit(self.baseline_error).cast("double").alias("baseline_error"),
+        )
+
 
 def _with_inputs(stars: DataFrame) -> DataFrame:
     """Add the models' inputs: null if missing, else in a range that keeps predictions finite."""
@@ -94,7 +99,7 @@ def learn_magnitudes(stars: DataFrame) -> Learned:
         f"avg(abs(instrument + {double(offset)} - magnitude))",
     )
     wanted = scored.where("is_held_out OR magnitude IS NULL")
-    return _report("magnitudes", wanted.select("hip", "is_held_out", "predicted_magnitude"), errors)
+    return Learned(wanted.select("hip", "is_held_out", "predicted_magnitude"), *errors.first())
 
 
 def _fit_linear(training: DataFrame, terms: list[str], label: str) -> str:
@@ -133,7 +138,7 @@ def learn_spectral_classes(stars: DataFrame) -> Learned:
         "count(*)", "avg(int(predicted_class != label))", f"avg(int('{commonest}' != label))"
     )
     wanted = scored.where("is_held_out OR label IS NULL")
-    return _report("classes", wanted.select("hip", "is_held_out", "predicted_class"), errors)
+    return Learned(wanted.select("hip", "is_held_out", "predicted_class"), *errors.first())
 
 
 def _log_posterior(known: Row, classes: list[Row]) -> str:
@@ -144,15 +149,3 @@ def _log_posterior(known: Row, classes: list[Row]) -> str:
             surprise = f"pow({clue} - {mean}, 2) * (0.5D / {variance}) + ln({variance}) / 2"
             terms.append(f"coalesce({surprise}, 0)")
     return " - ".join(terms)
-
-
-def _report(subject: str, predictions: DataFrame, errors: DataFrame) -> Learned:
-    learned = Learned(predictions, *errors.first())
-    logger.info(
-        "Learned %s: on %d held-out stars the model's error is %s and the baseline's is %s",
-        subject,
-        learned.n_held_out,
-        learned.model_error,
-        learned.baseline_error,
-    )
-    return learned

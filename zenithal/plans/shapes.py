@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import STAR_STATE
 from zenithal.functions.formulas import choose, derive, record
-from zenithal.operators.joins import Lookup
+from zenithal.operators.joins import Lookup, sift
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.cultures import FIGURE
 from zenithal.plans.stars import directions
@@ -17,16 +17,24 @@ from zenithal.session import task_count
 
 LINE_VERTICES = 2
 
-# A Spark row holds at most 2 GB. A longer ring is reported before any task tries to gather it.
+# One geometry value holds at most 2 GB. A longer ring is reported before any task gathers it.
 MOST_RING_VERTICES = 2**25
 
+# Where no single value is needed, a ring is drawn in pieces of this many vertices.
+PIECE_VERTICES = 2**12
+
 
 def match_stars(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Give each figure vertex its star's columns. An unknown star vanishes from its line.
 
-    While the vertices are few enough to broadcast, the catalogue is not shuffled.
+    The catalogue is never shuffled: either the vertices are broadcast, or the few stars that they
+    name are sifted out during the scan and then joined with the popular ones salted.
     """
-    return Lookup(edges.select(*FIGURE, "segment", "id", "hip"), ["hip"]).join(stars, "hip")
+    vertices = Lookup(edges.select(*FIGURE, "segment", "id", "hip"), ["hip"])
+    if vertices.is_small:
+        return vertices.join(stars, "hip")
+    matched = Lookup(sift(stars, vertices.table, "hip"), ["hip"]).join(vertices.table, "culture_id")
+    return matched.select(*stars.columns, *FIGURE, "segment", "id")
 
 
 def drawn_lines(
@@ -101,6 +109,16 @@ def ring_shapes(
     return named.select(*FIGURE, "ring")
 
 
+def ring_pieces(closed_rings: DataFrame, edges: DataFrame) -> DataFrame:
+    """`ring_shapes` for rings of any length: each `ring` is a piece from `first_order` on."""
+    full = closed_rings.where(f"n_vertices >= {FULL_RING_VERTICES}")
+    first_order = F.expr(f"vertex_order - vertex_order % {PIECE_VERTICES} AS first_order")
+    is_cut = F.expr(f"n_vertices > {PIECE_VERTICES} AS is_cut")
+    pieces = directions(full, *RING, "vertex_order", "n_vertices").groupBy(*RING, first_order, is_cut)
+    gathered = pieces.agg(_in_order("vertex_order", record("at_x", "at_y", "at_z")).alias("ring"))
+    return name_rings(gathered, edges).select(*FIGURE, "first_order", "is_cut", "ring")
+
+
 def _in_order(position: str, value: str) -> Column:
     return F.expr(f"sort_array(collect_list({record(position, value=value)})).value")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.astrometry import AT, EARTH
-from zenithal.functions.formulas import choose, derive, double
+from zenithal.functions.formulas import choose, clamp, derive, double, record, where_derived
 from zenithal.functions.projection import CENTRE, above_horizon, chart_position
 from zenithal.functions.times import date_of
 from zenithal.functions.vectors import Vector
@@ -27,6 +27,9 @@ from zenithal.workspace import stage
 # The sky is fully dark once the Sun is lower than this, in degrees.
 NIGHT_ALTITUDE = -18
 
+# A body's daily track is searched for stars in pieces of at most this many degrees.
+TRACK_DEGREES = 1.5
+
 MINUTES_PER_DAY = 1440
 SLOT_MINUTES = 30
 SKY_RADIANS_PER_MINUTE = 2 * math.pi * 1.00273781191135448 / MINUTES_PER_DAY
@@ -88,18 +91,57 @@ def moon_phases(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFram
 
 
 def conjunctions(stars: DataFrame, ephemeris: DataFrame, degrees: float = 0.25) -> DataFrame:
-    """Per body and star, the daily samples within that angle of each other, and the closest."""
+    """Per body and star that it passes within that angle: how often, and its closest pass.
+
+    A body moves straight from each daily sample to the next, so a pass between two samples counts.
+    `n_days` counts the daily steps that come that close, and `closest_date` is a calendar date.
+    """
+    start, step = Vector.named("start"), Vector.named("step")
+    n_pieces = f"greatest(1, ceil({start.degrees_to(start + step)} / {TRACK_DEGREES}))"
+    steps = derive(_daily_tracks(ephemeris), n_pieces=n_pieces)
+    pieces = derive(steps, piece="explode(sequence(1, n_pieces))")
+
+    def seen(day_part: str) -> Vector:
+        return start + step * day_part
+
+    def unit(vector: Vector) -> Vector:
+        return vector / vector.length()
+
+    # Equal angles, not equal times, keep every piece within reach of its middle.
+    arc, share = f"greatest(1e-9, radians({start.degrees_to(seen('1'))}))", "(piece - 0.5D) / n_pieces"
+    middle = unit(start) * f"sin(arc * (1 - {share}))" + unit(seen("1")) * f"sin(arc * {share})"
+    placed = derive(pieces, arc=arc, **middle.columns("middle"))
+    centre = unit(Vector.named("middle")).columns("centre")
+    middles = choose(placed, "body", "day_no", *start, *step, **centre)
+
+    # The angle to a star is least at an end of the step, or at its one turning point.
+    rise = f"{AT.dot(step)} * {start.dot(start)} - {AT.dot(start)} * {start.dot(step)}"
+    fall = f"{AT.dot(start)} * {step.dot(step)} - {AT.dot(step)} * {start.dot(step)}"
+    moments = (record(apart=seen(t).degrees_to(AT), day=f"day_no + {t}") for t in ("0D", "1D", "turn"))
+    passes = derive(
+        stars_around(middles, stars, degrees + TRACK_DEGREES / 2),
+        turn=clamp(f"try_divide({rise}, {fall})", 0, 1),
+        closest=f"least({', '.join(moments)})",
+    )
+    near = where_derived(passes, f"closest.apart <= {double(degrees)}")
+    return near.groupBy("body", "hip", "magnitude").agg(
+        F.count_distinct("day_no").alias("n_days"),
+        F.expr(f"{date_of('floor(min(closest).day + 0.5D)')} AS closest_date"),
+        F.expr("min(closest).apart AS separation_degrees"),
+    )
+
+
+def _daily_tracks(ephemeris: DataFrame) -> DataFrame:
+    """Each body's offset `start` from Earth, and its `step` to the next day; zero before a gap."""
     earth = positions_after(body_samples(ephemeris, "earth"), 0, "earth")
     others = usable_samples(ephemeris.where("body != 'earth'")).join(earth, "day_no")
-    offset = POSITION - EARTH
-    track = choose(others, "body", "day_no", **(offset / offset.length()).columns("centre"))
-    passes = derive(stars_around(track, stars, degrees), apart=CENTRE.degrees_to(AT))
-    closest = "min(struct(apart, day_no))"
-    return passes.groupBy("body", "hip", "magnitude").agg(
-        F.count("*").alias("n_days"),
-        F.expr(f"{date_of(f'{closest}.day_no')} AS closest_date"),
-        F.expr(f"{closest}.apart AS separation_degrees"),
+    offsets = choose(others, "body", "day_no", **dict(zip(POSITION, POSITION - EARTH)))
+    offsets = offsets.where(f"{POSITION.length()} > 0")
+    days = positions_after(offsets, 0, "start", "body").join(
+        positions_after(offsets, 1, "end", "body"), ["body", "day_no"], "left"
     )
+    step = Vector.named("end") - Vector.named("start")
+    return derive(days, **Vector(*(f"coalesce({axis}, 0)" for axis in step)).columns("step"))
 
 
 def darkness(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:

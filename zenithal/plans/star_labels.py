@@ -1,15 +1,14 @@
 """Choosing the stars that get a label: brighter ones first, and no two labels too close.
 
-The rule is sequential, but a chart has room for only so many labels. So each pass decides a
-bounded batch of a chart's brightest undecided stars in one task, and a join then rules out every
-fainter star near a new label. That leaves few stars for the next pass.
+The rule is sequential, but it is local, and a chart has room for only so many labels. So each pass
+takes a bounded batch of every chart's brightest undecided stars and cuts it into overlapping
+tiles. A tile labels the stars whose fate does not hang on anything beyond its margin. A join then
+rules out every star near a new label, which leaves few for the next pass.
 """
 
-import math
-from collections import defaultdict
 from functools import reduce
-from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,6 +26,9 @@ ship_with_tasks(__name__)
 BATCH_SAMPLES = 1000
 SAMPLE_ONE_IN = 64
 
+# The side of a tile and the width of its margin, in label spacings.
+TILE_SPACINGS, MARGIN_SPACINGS = 50, 5
+
 
 def declutter(points: DataFrame, spacing: float = 0.01) -> DataFrame:
     """The points with a magnitude that have no brighter labelled point nearer than `spacing`."""
@@ -40,30 +42,54 @@ def declutter(points: DataFrame, spacing: float = 0.01) -> DataFrame:
         marked = batch_ends.join(undecided, "hip", "left")
         in_batch = f"batch_end IS NULL OR {BRIGHTNESS_KEY} <= batch_end"
         labels.append(stage(_decide(marked.where(in_batch).select(*points.columns), spacing)))
-        if batch_ends.size == 0:
+        undecided = stage(_clear_of(undecided, labels[-1], spacing))
+        if undecided.isEmpty():
             return reduce(DataFrame.union, labels)
-        fainter = marked.where(f"NOT ({in_batch})").select(*points.columns)
-        undecided = stage(_clear_of(fainter, labels[-1], spacing))
 
 
 def _decide(batches: DataFrame, spacing: float) -> DataFrame:
-    charts = batches.repartition(2 * task_count(batches.sparkSession), "obs_id").groupBy("obs_id")
-    return charts.applyInArrow(lambda batch: _label_in_turn(batch, spacing), batches.schema)
-
-
-def _label_in_turn(batch: pa.Table, spacing: float) -> pa.Table:
-    batch = batch.sort_by([("magnitude", "ascending"), ("hip", "ascending")])
-    labels_near, chosen = defaultdict(list), []
-    for row, point in enumerate(zip(*(batch[axis].to_numpy().tolist() for axis in "xy"))):
-        column, line = int(point[0] // spacing), int(point[1] // spacing)
-        for label in labels_near[column, line]:
-            if math.dist(point, label) < spacing:
-                break
-        else:
-            chosen.append(row)
-            for square in product((column - 1, column, column + 1), (line - 1, line, line + 1)):
-                labels_near[square].append(point)
-    return batch.take(chosen)
+    """A star `is_inner` to a tile if the tile also holds every star that is near it."""
+    side, margin = double(TILE_SPACINGS * spacing), MARGIN_SPACINGS / TILE_SPACINGS
+    tiled, tile = batches, ["obs_id", "tile_x", "tile_y"]
+    for axis in "xy":
+        ends = (f"floor({axis} / {side} {sign} {double(margin)})" for sign in "-+")
+        tiled = derive(tiled, **{f"tile_{axis}": f"explode(sequence({', '.join(ends)}))"})
+    inner = double(0.5 + margin - 1.01 / TILE_SPACINGS)
+    marked = derive(
+        tiled,
+        is_own=" AND ".join(f"floor({axis} / {side}) = tile_{axis}" for axis in "xy"),
+        is_inner=" AND ".join(f"abs({a} / {side} - tile_{a} - 0.5D) < {inner}" for a in "xy"),
+    )
+    tiles = marked.repartition(task_count(batches.sparkSession), *tile).groupBy(*tile)
+    labels = tiles.applyInArrow(lambda stars: _label_tile(stars, spacing), marked.schema)
+    return labels.where("is_own").select(*batches.columns)
+
+
+def _label_tile(stars: pa.Table, spacing: float) -> pa.Table:
+    """In each wave, label all stars that no brighter contender is near, and drop those near them.
+
+    Cells are too small for two labels, so only a cell's brightest contender, its leader, can win.
+    Each star is thus compared with 25 leaders at most, however crowded the tile is.
+    """
+    stars = stars.sort_by([("magnitude", "ascending"), ("hip", "ascending")])
+    x, y, is_inner = (stars[name].to_numpy() for name in ("x", "y", "is_inner"))
+    columns, rows = (((axis - axis.min()) * 1.5 / spacing).astype(int) + 2 for axis in (x, y))
+    width, nobody = columns.max() + 3, len(stars)
+    cells, around = rows * width + columns, np.add.outer(width * np.arange(-2, 3), np.arange(-2, 3))
+    is_label, contends = np.zeros(len(stars), bool), np.ones(len(stars), bool)
+    while True:
+        contenders, leader_of = np.flatnonzero(contends), np.full((rows.max() + 3) * width, nobody)
+        np.minimum.at(leader_of, cells[contenders], contenders)
+        nearby = leader_of[cells[contenders, np.newaxis] + around.ravel()]
+        rivals, leaders = np.repeat(contenders, (nearby < nobody).sum(axis=1)), nearby[nearby < nobody]
+        is_near = np.sqrt((x[rivals] - x[leaders]) ** 2 + (y[rivals] - y[leaders]) ** 2) < spacing
+        rivals, leaders, wins = rivals[is_near], leaders[is_near], np.zeros(len(stars), bool)
+        wins[leaders] = is_inner[leaders]
+        wins[leaders[rivals < leaders]] = False
+        if not wins.any():
+            return stars.filter(is_label)
+        is_label |= wins
+        contends[rivals[wins[leaders]]] = False
 
 
 def _clear_of(points: DataFrame, labels: DataFrame, spacing: float) -> DataFrame:

@@ -6,6 +6,7 @@ from zenithal.concurrency import side_by_side
 from zenithal.operators.joins import spread
 from zenithal.plans import constellations, rings
 from zenithal.plans.boundaries import keep_full, ring_sides
+from zenithal.plans.overlay import overlay_on_standard
 from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.simplify import simplify_rings
 from zenithal.queries.sky import Sky
@@ -56,6 +57,12 @@ def constellation_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return constellations.census(index, spread(sky.stars(), "hip"), cultures)
 
 
+def overlay_culture_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area that each culture's constellations share with each official one."""
+    sky = Sky(spark, data_dir)
+    return overlay_on_standard(sky.ring_index(), sky.sky_cultures)
+
+
 def zenith_and_nadir_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constellation overhead for each request, and the one underfoot."""
     sky = Sky(spark, data_dir)

@@ -5,23 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from zenithal.functions.formulas import choose, derive
 from zenithal.jobs import catalog
 from zenithal.operators.joins import spread
+from zenithal.operators.narrowing import with_short_keys
 from zenithal.plans import boundaries, cultures, stars
 from zenithal.plans.boundaries import RING
 from zenithal.plans.ephemeris import usable_samples
 from zenithal.plans.layers import stack
 from zenithal.queries.sky import Sky
-from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
+from zenithal.sources.schemas import BOUNDARIES, BOUNDARY_POINTS, EDGES, STAR_CATALOG, STARS
 from zenithal.workspace import fresh_folder
 
 
 def scan_star_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw star catalogue, checked against its declared schema."""
-    return Sky(spark, data_dir).star_catalog
+    """The raw star catalogue, checked against its declared schema; an empty one is an error."""
+    return catalog.require_content(Sky(spark, data_dir).star_catalog, STAR_CATALOG)
 
 
 def scan_boundary_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw boundary points with their source order, checked against their declared schema."""
-    return Sky(spark, data_dir).boundary_points
+    """The raw boundary points with their source order, checked as the star catalogue is."""
+    return catalog.require_content(Sky(spark, data_dir).boundary_points, BOUNDARY_POINTS)
 
 
 def scan_sky_culture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def flatten_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every line stands, and whether it is a star number."""
     tokens = cultures.entry_tokens(_entries(spark, data_dir))
     place = ["culture_id", "entry_pos", "segment", "token_pos"]
-    return choose(tokens, *place, is_star=cultures.IS_STAR_TOKEN)
+    return choose(tokens, *place, is_star="token IS NOT NULL")
 
 
 def filter_integer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +118,14 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("table_name", "id", *RING, "vertex_order", "segment", "hip")
 
 
-def narrow_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids and star numbers as 32-bit integers, for tools that take no more; null if too large."""
-    return choose(
-        _numbered_tables(Sky(spark, data_dir)),
-        "table_name",
-        "id",
-        "vertex_order",
-        "segment",
-        short_id="try_cast(id AS INT)",
-        short_hip="try_cast(hip AS INT)",
-    )
+def narrow_keys(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Ids and star numbers beside 32-bit copies, for tools that take no more.
+
+    A row whose key does not fit `overflows`; if `strict`, it fails the job instead.
+    """
+    numbered = _numbered_tables(Sky(spark, data_dir))
+    keys = numbered.select("table_name", "id", "vertex_order", "segment", "hip")
+    return with_short_keys(keys, ["id", "hip"], strict)
 
 
 def replace_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +148,9 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_tables(sky: Sky) -> DataFrame:
+    documents = cultures.staged_documents(spread(sky.sky_cultures, "culture_id"))
     tables = {
         BOUNDARIES: boundaries.boundary_table(sky.boundary_points),
-        EDGES: cultures.edge_table(spread(sky.sky_cultures, "culture_id")),
+        EDGES: cultures.edge_table(documents),
     }
     return stack(tables, "table_name")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs import revisions
 from zenithal.operators.joins import spread
+from zenithal.plans import frames, history
+from zenithal.plans.visibility import NAKED_EYE_MAGNITUDE
 from zenithal.queries.sky import Sky
 from zenithal.workspace import fresh_folder, stage
 
@@ -23,6 +25,17 @@ def star_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.write_history(sky.stars(), sky.star_revisions, fresh_folder(spark, "history"))
 
 
+def stars_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's naked-eye stars as they were served, from the table as it stood back then."""
+    sky, moment = Sky(spark, data_dir), ("request_id", "requested_at")
+    stored = revisions.write_history(sky.stars(), sky.star_revisions, fresh_folder(spark, "history"))
+    sized = history.with_table_sizes(stage(sky.accepted_requests()), stored, *moment)
+    chart_frames = frames.staged_frames(sized, *moment, "n_table_stars")
+    bright = stored.where(stored["magnitude"] <= NAKED_EYE_MAGNITUDE)
+    points = history.points_as_of(bright, chart_frames, *moment)
+    return points.select("request_id", "hip", "version_no", "magnitude", "x", "y", "n_table_stars")
+
+
 def refresh_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star layer, patch it for the revisions, and list the features that changed."""
     sky = Sky(spark, data_dir)
@@ -30,5 +43,5 @@ def refresh_star_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = revisions.patchable_star_layer(spark, fresh_folder(spark, "star-layer"))
     revisions.store_star_layer(layer, spread(sky.stars(), "hip"), chart_frames)
     touched = revisions.patch_star_layer(layer, sky.stars(), sky.star_revisions, chart_frames)
-    features = layer.read(among=touched.select("hip")).drop("crs", "wkb")
+    features = layer.read(among=touched.select("hip"))
     return touched.join(features, ["obs_id", "hip"], "left")

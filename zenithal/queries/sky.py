@@ -129,9 +129,9 @@ class Sky:
         """All cultures' figures, ready to be drawn."""
         return layers.figure_lookup(shapes.figure_shapes(self.edges(), self.stars()))
 
-    def ring_lookup(self) -> Lookup:
-        """All cultures' named rings, ready to be drawn."""
-        return layers.ring_lookup(shapes.ring_shapes(self.ring_vertices(), self.edges()))
+    def ring_piece_lookup(self) -> Lookup:
+        """All cultures' named rings in pieces of bounded length, ready to be drawn."""
+        return layers.ring_lookup(shapes.ring_pieces(self.ring_vertices(), self.edges()))
 
     def request_figures(self) -> DataFrame:
         """The multi-line of each figure on each of the requests' charts."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.operators.joins import spread
 from zenithal.plans import solar_system
 from zenithal.queries.sky import Sky
 
@@ -32,6 +33,6 @@ def body_constellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def body_star_conjunctions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stars that each body's daily position comes within a quarter degree of, and when."""
+    """The stars that each body passes within a quarter degree of, and when."""
     sky = Sky(spark, data_dir)
-    return solar_system.conjunctions(sky.stars(), sky.ephemeris)
+    return solar_system.conjunctions(spread(sky.stars(), "hip"), sky.ephemeris)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.jobs.publish import write_atlas
+from zenithal.jobs.publish import write_atlas, write_learned
 from zenithal.operators.joins import spread
 from zenithal.plans import atlas, companions, exports, fields, learning
+from zenithal.progress import RunLog
 from zenithal.queries.sky import Sky
 from zenithal.workspace import fresh_folder
 
@@ -65,12 +66,13 @@ def adaptive_atlas_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_missing_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted magnitudes of the stars that lack one and of held-out stars; logs the errors."""
+    """Predicted magnitudes of the stars that lack one and of held-out stars, with a report."""
     stars = Sky(spark, data_dir).stars(*learning.EXTRA_INPUTS)
-    return learning.learn_magnitudes(stars).predictions
+    return write_learned(learning.learn_magnitudes(stars), fresh_folder(spark, "model"), RunLog())
 
 
 def learn_spectral_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted classes of the stars that lack one and of held-out stars; logs the errors."""
+    """Predicted classes of the stars that lack one and of held-out stars, with a report."""
     stars = Sky(spark, data_dir).stars(*learning.EXTRA_INPUTS)
-    return learning.learn_spectral_classes(stars).predictions
+    learned = learning.learn_spectral_classes(stars)
+    return write_learned(learned, fresh_folder(spark, "model"), RunLog())

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -11,6 +12,15 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS_SETTING = "spark.zenithal.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Stream state lives on the executors' disks, and only its changes are saved with each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 # Results never depend on these; they only make jobs quicker or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_starting_streams = Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -56,20 +68,24 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block get a state store per core, if one machine is all there is.
+def stream_state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, within bounded memory.
 
-    Spark's default of 200 is never coalesced, and would be most of a small micro-batch's cost. A
-    number of partitions that was set on purpose is respected.
+    On a single machine they also get just a state store per core: Spark's default of 200 is never
+    coalesced, and would be most of a small micro-batch's cost. Whatever the session sets on
+    purpose is respected.
     """
-    is_unsized = is_single_machine(spark) and not spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)
-    if is_unsized:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, task_count(spark))
-    try:
-        yield
-    finally:
-        if is_unsized:
-            spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+    sizing = {SHUFFLE_PARTITIONS_SETTING: task_count(spark)} if is_single_machine(spark) else {}
+    defaults = STATE_ON_DISK | sizing
+    with _starting_streams:
+        unset = [setting for setting in defaults if not spark.conf.get(setting, None)]
+        for setting in unset:
+            spark.conf.set(setting, defaults[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
 
 
 def ship_with_tasks(module_name: str) -> None:

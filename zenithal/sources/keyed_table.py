@@ -1,26 +1,39 @@
 """A Parquet table that takes upserts and deletes without being rewritten each time."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import derive
 from zenithal.operators.joins import prefixed
 from zenithal.operators.ranking import latest
+from zenithal.session import broadcast_limit, task_count
 from zenithal.sources import storage
 
 # Change sets are folded together at every commit whose number is a multiple of this.
 COMPACT_EVERY = 16
 
-# The snapshot is rewritten only once the changes have grown to this share of its size.
+# Changed buckets are rewritten only once the changes have grown to this share of their size.
 REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
+class _Part:
+    """One bucket of one commit."""
+
+    commit: str
+    bucket: int
+
+
+@dataclass
 class KeyedTable:
-    """A snapshot and later change sets, in the folders `<path>/commits/<number>-<kind>`.
+    """Snapshots and later change sets, in `<path>/commits/<number>-<kind>/bucket=<n>`.
+
+    Records are bucketed by a hash of the first of the `keys`, so a keyed read opens only its own
+    buckets and a snapshot holds only those that changed. A new table gets a bucket per task.
 
     Every write goes to a new folder that counts only once it is complete, so a stop at any point
     leaves the earlier table readable. Of a key's records, the one with the greatest `precedence`
@@ -33,10 +46,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    _own_commits: set[str] = field(default_factory=set, init=False, repr=False)
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, unless the table exists already. Columns they lack are null."""
-        if self._live_folders() == ([], []):
+        if not self._commits():
             self._write(rows, 0, "snapshot")
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
@@ -53,74 +67,120 @@ class KeyedTable:
 
     def next_commit(self) -> int:
         """The lowest commit number that is still free."""
-        snapshot, changes = self._live_folders()
-        return max((int(name.split("-")[0]) for name in snapshot + changes), default=0) + 1
+        return max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
 
     def compact(self, rewrite_share: float = 0.0) -> None:
-        """Fold the changes into a new snapshot, or into one digest while under that share of it."""
-        snapshot, changes = self._live_folders()
+        """Fold the changes into their buckets, or into one digest while under that share of them.
+
+        Commits that this object wrote and an earlier compaction superseded are removed, so a
+        reader has until the next compaction to finish. Those of earlier runs are left alone.
+        """
+        stored, changes = self._live_parts()
         if not changes:
             return
-        number = self.next_commit() - 1
-        if self._bytes(changes) >= rewrite_share * self._bytes(snapshot):
-            self._write(self.records(), number, "snapshot")
-        elif len(changes) > 1:
+        number, live = self.next_commit() - 1, {part.commit for part in stored + changes}
+        superseded = self._own_commits - live
+        touched = _in_buckets(stored, (part.bucket for part in changes))
+        if self._bytes(changes) >= rewrite_share * self._bytes(touched):
+            self._write(self._merged(touched, changes), number, "snapshot")
+        elif len({part.commit for part in changes}) > 1:
             self._write(self._winners(self._scan(changes)), number, "digest")
+        else:
+            return
+        for name in superseded:
+            storage.remove_own(self.spark, self._folder(name))
+        self._own_commits -= superseded
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows that the table holds now; see `records` for `among`."""
         return self.records(among).where("NOT is_deleted").drop("is_deleted")
 
     def records(self, among: DataFrame | None = None) -> DataFrame:
-        """The winning record of every key, deleted or not. Only changed keys are ranked.
+        """The winning record of every key, deleted or not. Unchanged buckets are not shuffled.
 
-        `among` may hold some of the key columns, to read just the keys that match one of its rows.
+        `among` may hold the first key column and any others, to read just the keys that match.
         """
-        stored, changes = map(self._scan, self._live_folders())
+        stored, changes = self._live_parts()
         if among is not None:
-            current = self._winners(_matching(stored.union(changes), among, "left_semi"))
+            wanted = (bucket for (bucket,) in among.select(self._bucket).distinct().collect())
+            candidates = self._scan(_in_buckets(stored + changes, wanted))
+            current = self._winners(_matching(candidates, among.distinct(), "left_semi"))
         else:
-            changed = changes.select(*self.keys)
-            rivals = _matching(stored, changed, "left_semi").union(changes)
-            current = _matching(stored, changed, "left_anti").union(self._winners(rivals))
+            touched = _in_buckets(stored, (part.bucket for part in changes))
+            current = self._scan(set(stored) - set(touched)).union(self._merged(touched, changes))
         return current.drop("commit_no")
 
+    def _merged(self, stored: list[_Part], changes: list[_Part]) -> DataFrame:
+        """Stored records are not shuffled if the changed keys fit a broadcast, and else once."""
+        old, new = self._scan(stored), self._scan(changes)
+        if not stored or new.count() > broadcast_limit(self.spark):
+            return self._winners(old.union(new))
+        changed = F.broadcast(new.select(*self.keys))
+        rivals = _matching(old, changed, "left_semi").union(new)
+        return _matching(old, changed, "left_anti").union(self._winners(rivals))
+
     def _winners(self, records: DataFrame) -> DataFrame:
         return latest(records, self.keys, [*self.precedence, "commit_no"])
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if any, and the change sets after it that no digest replaces."""
-        changes, is_digested = [], False
-        for name in reversed(storage.child_names(self.spark, self._folder(""))):
-            is_snapshot = name.endswith("snapshot")
-            is_needed = is_snapshot or not is_digested
-            if is_needed and storage.is_complete(self.spark, self._folder(name)):
-                if is_snapshot:
-                    return [name], changes
-                changes.append(name)
-                is_digested = name.endswith("digest")
-        return [], changes
+    def _commits(self) -> list[str]:
+        names = storage.child_names(self.spark, self._folder(""))
+        return [name for name in names if storage.is_complete(self.spark, self._folder(name))]
+
+    def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
+        """Each bucket's newest snapshot, and the changes that nothing newer has folded in."""
+        stored, changes, is_folded = {}, [], False
+        for name in reversed(self._commits()):
+            if name.endswith("snapshot"):
+                stored = {part.bucket: part for part in self._parts(name)} | stored
+            elif not is_folded:
+                changes += self._parts(name)
+            is_folded = is_folded or not name.endswith("changes")
+        return list(stored.values()), changes
+
+    def _parts(self, commit: str) -> list[_Part]:
+        names = storage.child_names(self.spark, self._folder(commit))
+        return [_Part(commit, int(n.split("=")[1])) for n in names if n.startswith("bucket=")]
+
+    @cached_property
+    def _bucket(self) -> Column:
+        """The number of buckets is fixed on first use, as the name of a file in `buckets`."""
+        folder = f"{self.path}/buckets"
+        if not storage.child_names(self.spark, folder):
+            storage.create_marker(self.spark, f"{folder}/{task_count(self.spark)}")
+        (n_buckets,) = map(int, storage.child_names(self.spark, folder))
+        key = F.col(self.keys[0]).cast(self._scan([]).schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("bucket")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        layout = self._scan([])
+        layout, name = self._scan([]), f"{number:010d}-{kind}"
         records = derive(
             layout.unionByName(rows, allowMissingColumns=True),
             is_deleted="coalesce(is_deleted, false)",
             commit_no=f"{number}L",
         )
-        storage.replace_table(records.to(layout.schema), self.path, f"commits/{number:010d}-{kind}")
+        bucketed = records.to(layout.schema).select("*", self._bucket).hint("rebalance", "bucket")
+        storage.replace_table(bucketed, self.path, f"commits/{name}", ["bucket"])
+        self._own_commits.add(name)
 
-    def _scan(self, names: list[str]) -> DataFrame:
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         schema = f"{self.schema}, is_deleted BOOLEAN, commit_no BIGINT"
-        return storage.read_folders(self.spark, list(map(self._folder, names)), schema)
+        return storage.read_folders(self.spark, sorted(map(self._place, parts)), schema)
+
+    def _bytes(self, parts: list[_Part]) -> int:
+        return sum(storage.stored_bytes(self.spark, self._place(part)) for part in parts)
+
+    def _place(self, part: _Part) -> str:
+        return f"{self._folder(part.commit)}/bucket={part.bucket}"
+
+    def _folder(self, commit: str) -> str:
+        return f"{self.path}/commits/{commit}"
 
-    def _bytes(self, names: list[str]) -> int:
-        return sum(storage.stored_bytes(self.spark, self._folder(name)) for name in names)
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/commits/{name}"
+def _in_buckets(parts: list[_Part], buckets: Iterable[int]) -> list[_Part]:
+    wanted = set(buckets)
+    return [part for part in parts if part.bucket in wanted]
 
 
 def _matching(records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     is_same = " AND ".join(f"{key} <=> wanted_{key}" for key in keys.columns)
-    return records.join(prefixed(keys.distinct(), "wanted_"), F.expr(is_same), how)
+    return records.join(prefixed(keys, "wanted_"), F.expr(is_same), how)

@@ -1,86 +1,139 @@
 """Reading raw sources with their declared schemas, from Parquet, delimited text or JSON."""
 
 import re
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive
 from zenithal.operators.ordering import number_rows
-from zenithal.sources.schemas import BOUNDARY_POINTS, SKY_CULTURES, STAR_CATALOG, Source
+from zenithal.sources.schemas import BOUNDARY_POINTS, SKY_CULTURES, Source
 
-# Text sources that name no culture describe this one.
+# Text sources that name no culture describe this one, and it is the standard one by default.
 DEFAULT_CULTURE_ID = 1
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
+# The types that may stand in a Parquet file for a declared one.
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+_STAND_INS = {"BIGINT": _WHOLE_NUMBERS, "DOUBLE": (*_WHOLE_NUMBERS, "float", "decimal")}
+
 
 class SourceError(ValueError):
-    """A source lacks a needed column or holds nothing usable."""
+    """A source lacks a needed column, has one of a wrong type, or holds nothing usable."""
 
 
-def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Read a file, folder or glob as `source`, failing at once if a needed column is missing.
+@dataclass(frozen=True)
+class Delivery:
+    """A source's sound rows and, if it is delimited text, its other lines with their reason."""
+
+    rows: DataFrame
+    bad_lines: DataFrame | None = None
 
-    Paths ending in .csv or .tsv, with or without .gz, are delimited text under a header; sky
-    cultures may also be .json documents, one per file. Anything else is Parquet.
+
+def read_source(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """The rows of `read_delivery`, for callers without a quarantine: a bad line is an error."""
+    delivery = read_delivery(spark, path, source)
+    if delivery.bad_lines is not None and (example := delivery.bad_lines.first()):
+        raise SourceError(f"{source.name} has a bad line: {example.asDict()}")
+    return delivery.rows
+
+
+def read_delivery(
+    spark: SparkSession,
+    path: str,
+    source: Source,
+    culture_ids: Mapping[str, int] | None = None,
+    standard_culture_id: int = DEFAULT_CULTURE_ID,
+) -> Delivery:
+    """Read a file, folder or glob as `source`, failing at once if its columns do not fit.
+
+    Paths ending in .csv or .tsv, with or without .gz, are delimited text under a header. Sky
+    cultures may also be .json documents, one per file; if there are several, `culture_ids` must
+    give the id of each by its file's name without the ending. Anything else is Parquet.
     """
     ending = re.search(r"\.(csv|tsv|json)(\.gz)?\Z", path)
     if ending is None:
-        return _read_parquet(spark, path, source)
+        return Delivery(_read_parquet(spark, path, source))
     if ending[1] in SEPARATORS:
         return _read_delimited(spark, path, source, SEPARATORS[ending[1]])
     if source is not SKY_CULTURES:
         raise SourceError(f"{source.name} cannot be read from JSON documents: {path}")
-    return _read_culture_documents(spark, path)
+    return Delivery(_read_culture_documents(spark, path, culture_ids, standard_culture_id))
 
 
 def _read_parquet(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    found = _find_columns(spark.read.parquet(path).columns, source)
-    fields = (f"`{found.get(name, name)}` {kind}" for name, kind in source.columns.items())
-    return spark.read.schema(", ".join(fields)).parquet(path).toDF(*source.columns)
-
-
-def _read_delimited(spark: SparkSession, path: str, source: Source, separator: str) -> DataFrame:
-    """Values that do not fit their column's type become null, as in a line of units."""
-    text = spark.read.csv(path, sep=separator, header=True, comment="#", enforceSchema=False)
-    defaults = {"culture_id": str(DEFAULT_CULTURE_ID)}
-    if source is BOUNDARY_POINTS and "src_pos" not in text.columns:
+    stored = dict(spark.read.parquet(path).dtypes)
+    found, fields = _find_columns(list(stored), source), []
+    for name, kind in source.columns.items():
+        actual = stored[found[name]] if name in found else kind.lower()
+        # Spark's reader takes a zoned timestamp as UTC; a cast would use the session's zone.
+        if actual == "void" or (actual, kind) == ("timestamp", "TIMESTAMP_NTZ"):
+            actual = kind.lower()
+        if actual.split("(")[0] not in (kind.lower(), *_STAND_INS.get(kind, ())):
+            raise SourceError(f"{source.name} has {name} as {actual.upper()}, not {kind}")
+        fields.append(f"`{found.get(name, name)}` {actual}")
+    rows = spark.read.schema(", ".join(fields)).parquet(path).toDF(*source.columns)
+    return choose(rows, **{name: f"cast({name} AS {kind})" for name, kind in source.columns.items()})
+
+
+def _read_delimited(spark: SparkSession, path: str, source: Source, separator: str) -> Delivery:
+    """A blank field is null. A line is bad if a field is missing, surplus or not of its type."""
+    options = {"sep": separator, "header": True, "comment": "#", "enforceSchema": False}
+    # Spark notices a wrong number of fields only if it parses them all.
+    reader = spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord="_uneven")
+    header = reader.csv(path).schema
+    headings = header.fieldNames()
+    text = reader.csv(path, schema=f"{header.toDDL()}, _uneven STRING")
+    text = derive(text, _file="_metadata.file_path")
+    if source is BOUNDARY_POINTS and "src_pos" not in headings:
         text = _number_lines(text, "src_pos")
+
+    defaults = {"culture_id": f"'{DEFAULT_CULTURE_ID}'"}
     found = _find_columns(text.columns, replace(source, optional=(*source.optional, *defaults)))
-    values = defaults | {name: f"`{spelling}`" for name, spelling in found.items()}
-    typed = choose(
-        text,
-        **{
-            name: f"try_cast({values.get(name, 'NULL')} AS {kind})"
-            for name, kind in source.columns.items()
-        },
+    fields = defaults | {name: f"`{spelling}`" for name, spelling in found.items()}
+    values, faults = {}, ["WHEN _uneven IS NOT NULL THEN 'wrong_field_count'"]
+    for name, kind in source.columns.items():
+        field = fields.get(name, "NULL")
+        values[name] = f"try_cast({field} AS {kind})"
+        is_needed = "true" if name in source.filled else f"trim({field}) != ''"
+        faults.append(f"WHEN {is_needed} AND {values[name]} IS NULL THEN 'bad_{name}'")
+    checked = derive(text, reject_reason=f"CASE {' '.join(faults)} END")
+    as_read = f"array_join(array({', '.join(f'`{h}`' for h in headings)}), '{separator}', '')"
+    bad = {"file_path": "_file", "line": f"coalesce(_uneven, {as_read})"}
+    return Delivery(
+        choose(checked.where("reject_reason IS NULL"), **values),
+        choose(checked.where("reject_reason IS NOT NULL"), "reject_reason", **bad),
     )
-    return typed.where("hip IS NOT NULL") if source is STAR_CATALOG else typed
 
 
 def _number_lines(text: DataFrame, name: str) -> DataFrame:
     """Number the rows of a text scan in file order, however the files were split into tasks."""
-    places = {
-        "_file": "_metadata.file_path",
-        "_block": "_metadata.file_block_start",
-        "_line": "monotonically_increasing_id()",
-    }
-    return number_rows(derive(text, **places), list(places), name)
+    places = {"_block": "_metadata.file_block_start", "_line": "monotonically_increasing_id()"}
+    return number_rows(derive(text, **places), ["_file", *places], name)
 
 
-def _read_culture_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Cultures are numbered in the order of their paths, and the first is the standard one."""
+def _read_culture_documents(
+    spark: SparkSession, path: str, culture_ids: Mapping[str, int] | None, standard_id: int
+) -> DataFrame:
+    """Ids never come from the order of the files, which the next file to land would change."""
     documents = choose(
         spark.read.text(path, wholetext=True),
-        path="_metadata.file_path",
         culture_name=r"regexp_replace(_metadata.file_name, r'\.json(\.gz)?$', '')",
         doc_json="value",
     )
-    numbered = number_rows(documents, ["path"], "culture_id")
-    return derive(numbered, is_standard=f"culture_id = {DEFAULT_CULTURE_ID}").select(
-        *SKY_CULTURES.columns
-    )
+    documents = derive(documents, culture_name="url_decode(replace(culture_name, '+', '%2B'))")
+    n_expected = len(culture_ids) if culture_ids else 1
+    names = [name for (name,) in documents.select("culture_name").take(n_expected + 1)]
+    ids = culture_ids or dict.fromkeys(names, DEFAULT_CULTURE_ID)
+    if not names or len({ids[name] for name in names if name in ids}) < len(names):
+        raise SourceError(f"sky_cultures needs documents with an id of their own each: {names}")
+    id_of = F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())))
+    numbered = documents.withColumn("culture_id", id_of[F.col("culture_name")].cast("long"))
+    marked = numbered.withColumn("is_standard", F.col("culture_id") == standard_id)
+    return marked.select(*SKY_CULTURES.columns)
 
 
 def _find_columns(present: list[str], source: Source) -> dict[str, str]:

@@ -11,6 +11,8 @@ class Source:
     columns: dict[str, str]
     optional: tuple[str, ...] = ()
     spellings: dict[str, str] = field(default_factory=dict)
+    filled: tuple[str, ...] = ()
+    """The columns without which a line of text is bad."""
 
     @property
     def schema(self) -> str:
@@ -52,6 +54,7 @@ STAR_CATALOG = Source(
     },
     optional=("e_plx", "b_v", "inst_mag", "sp_type", "field_id", "notes"),
     spellings=STAR_EXPORT_HEADERS,
+    filled=("hip",),
 )
 STAR_REVISIONS = Source(
     "star_revisions",
@@ -63,6 +66,7 @@ STAR_REVISIONS = Source(
         "revised_at": "TIMESTAMP_NTZ",
         "received_at": "TIMESTAMP_NTZ",
     },
+    filled=("revision_id", "hip", "revised_at", "received_at"),
 )
 STAR_EXPORTS = Source(
     "star_exports",
@@ -93,8 +97,14 @@ BOUNDARY_POINTS = Source(
         "de_icrs": "DOUBLE",
     },
     spellings={"point_type": "type", "ra_icrs": "_RA.icrs", "de_icrs": "_DE.icrs"},
+    filled=("src_pos", "culture_id"),
+)
+OBSERVATIONS = Source(
+    "observations",
+    {"obs_id": "BIGINT", **_TIME_AND_PLACE},
+    optional=("dut1_s",),
+    filled=("obs_id",),
 )
-OBSERVATIONS = Source("observations", {"obs_id": "BIGINT", **_TIME_AND_PLACE}, optional=("dut1_s",))
 CHART_REQUESTS = Source(
     "chart_requests",
     {
@@ -105,10 +115,12 @@ CHART_REQUESTS = Source(
         "received_at": "TIMESTAMP_NTZ",
     },
     optional=("dut1_s",),
+    filled=("request_id", "requested_at", "received_at"),
 )
 EPHEMERIS = Source(
     "ephemeris",
     {"body": "STRING", "day_no": "BIGINT", "x_au": "DOUBLE", "y_au": "DOUBLE", "z_au": "DOUBLE"},
+    filled=("body", "day_no"),
 )
 
 # The measured values of a stored star, in stored order.

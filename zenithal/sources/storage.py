@@ -1,6 +1,9 @@
 """Parquet tables on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +12,91 @@ from pyspark.sql.types import StructType
 # Spark writes this file last, so a folder without it is unfinished.
 COMPLETE_MARKER = "_SUCCESS"
 
+# Within a destination: the tables that are being written, and those that were replaced.
+DRAFTS, REPLACED = "_drafts", "_replaced"
+
+
+class Edition:
+    """New versions of tables in one destination, published only when all of them are complete.
+
+    Use it as a context manager. If the block fails, no stored table is touched. A table that is
+    replaced is not deleted, but moved to `<destination>/_replaced/<name>/<time>`.
+    """
+
+    def __init__(self, spark: SparkSession, destination: str):
+        self.spark, self.destination = spark, destination
+        self._stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        self._drafts = f"{destination}/{DRAFTS}/{self._stamp}"
+        self._readers: dict[str, Callable[[str], DataFrame]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        if failure is None:
+            for name in self._readers:
+                path = f"{self.destination}/{name}"
+                if exists(self.spark, path):
+                    _move(self.spark, path, f"{self.destination}/{REPLACED}/{name}/{self._stamp}")
+                _move(self.spark, f"{self._drafts}/{name}", path)
+        remove_own(self.spark, self._drafts)
+
+    def write(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), form: str = "parquet"
+    ) -> DataFrame:
+        """Draft the table `name`, and return the draft, which can be read until the block ends."""
+        draft = f"{self._drafts}/{name}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).save(draft, form)
+
+        def read(path: str) -> DataFrame:
+            stored = self.spark.read.load(path, form, rows.schema)
+            return stored.select(*rows.columns) if partition_by else stored
+
+        self._readers[name] = read
+        return read(draft)
+
+    def read(self, name: str) -> DataFrame:
+        """One of the tables, once the block has ended."""
+        return self._readers[name](f"{self.destination}/{name}")
+
 
 def replace_table(
     rows: DataFrame, destination: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Create or wholly replace the table `<destination>/<name>`, and return it as read back.
 
-    Whatever else lies in the destination is left alone.
+    This is an `Edition` of one table. Whatever else lies in the destination is left alone.
     """
-    path = f"{destination}/{name}"
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    with Edition(rows.sparkSession, destination) as edition:
+        edition.write(rows, name, partition_by)
+    return edition.read(name)
+
+
+def newest_version(spark: SparkSession, destination: str, name: str) -> str | None:
+    """Where a complete table lies, even if a job stopped just after setting it aside."""
+    path, earlier = f"{destination}/{name}", f"{destination}/{REPLACED}/{name}"
+    if not exists(spark, path) and (versions := child_names(spark, earlier)):
+        path = f"{earlier}/{versions[-1]}"
+    return path if is_complete(spark, path) else None
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder, which the caller must have made itself in this run."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name says it all."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
