@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of source tables, and works on
 all that the stage before it kept. All but the last return the columns of the documents.
+
+    python corpus_pipeline.py <folder of tables> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.llm.byte_bpe import ByteBpe
@@ -12,7 +16,8 @@ from zenithal.llm.quality import keep_good_documents
 from zenithal.llm.secret_scan import redact_secrets
 from zenithal.llm.simhash import drop_near_duplicates
 from zenithal.operators.joins import spread
-from zenithal.workspace import stage
+from zenithal.session import build_session
+from zenithal.workspace import stage, temporary_staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+@temporary_staging()
+def main() -> None:
+    """Run the pipeline and store the token ids; the tables between the stages are removed."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
