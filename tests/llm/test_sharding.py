@@ -1,5 +1,6 @@
 """Stratified shards against one plain sort."""
 
+import zlib
 from collections import Counter
 from fractions import Fraction
 
@@ -71,7 +72,9 @@ def test_no_documents_give_no_rows(no_docs, tmp_path):
 def test_the_query_fills_forty_shards_without_gaps(spark, sample_dir):
     rows = queries.interleave_shards(spark, sample_dir).collect()
     source = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    assert {r.doc_id: r.size for r in rows} == {d["doc_id"]: len(d["text"].encode()) + 16 for d in source}
+    texts = {row["doc_id"]: row["text"].encode() for row in source}
+    wanted = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert bag(row[:3] for row in rows) == bag(wanted)
     sizes = Counter(row.shard for row in rows)
     assert set(sizes) == set(range(40)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert {(r.shard, r.slot) for r in rows} == {(s, n) for s in sizes for n in range(sizes[s])}

@@ -29,12 +29,11 @@ def test_the_query_gives_every_row_its_fingerprint_and_the_least_id_of_its_group
     rows = [*ODD_ROWS, *near_copies]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     prints = [(row[0], fingerprint(row[1])) for row in rows]
-    wanted = [
-        (doc_id, f"{own:016x}", min((n for n, p in prints if p in group and n is not None), default=None))
-        for group in groups_of({own for _, own in prints})
-        for doc_id, own in prints
-        if own in group
-    ]
+    wanted = []
+    for group in groups_of({own for _, own in prints}):
+        members = [(doc_id, f"{own:016x}") for doc_id, own in prints if own in group]
+        least = min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
+        wanted += [(*member, least) for member in members]
     assert len({row[1] for row in wanted if row[2] == 200}) > 1
     assert bag(queries.simhash_groups(spark, str(tmp_path)).collect()) == bag(wanted)
 

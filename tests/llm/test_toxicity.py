@@ -91,7 +91,7 @@ def test_the_query_is_accurate_on_labels_that_it_was_not_given(spark, larger_sam
     labels = spark.read.parquet(f"{larger_sample_dir}/labels.parquet")
     labels.where("doc_id % 5 != 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{larger_sample_dir}/documents.parquet")
-    flags = {row.doc_id: row.toxic for row in queries.toxicity_chain(spark, str(tmp_path)).collect()}
+    flags = dict(queries.toxicity_chain(spark, str(tmp_path)).select("doc_id", "toxic").collect())
     outcomes = Counter((r.toxic, flags[r.doc_id]) for r in labels.where("doc_id % 5 = 0").collect())
     assert outcomes[1, True] >= 0.85 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.005 * outcomes[0, False]

@@ -49,7 +49,7 @@ def near_duplicate_groups(
     Texts without words have fingerprint 0 and so form a group. A group in which every id is null
     has a null `component_id`.
     """
-    prints = stage(docs.select(doc_id(), fingerprint(docs, shingle_words).alias("fingerprint")))
+    prints = stage(docs.select(doc_id(), fingerprint(docs, shingle_words)))
     grouped = _with_leaders(prints, F.struct("doc_id"), max_distance, bucket_size)
     return choose(grouped, "doc_id", "fingerprint", component_id="coalesce(leader.doc_id, doc_id)")
 
@@ -64,8 +64,8 @@ def drop_near_duplicates(
 
     Null ids come last, ties are settled by a hash of the row, and of repeated rows one stays.
     """
-    prints = docs.select(doc_id(), *row_key(), fingerprint(docs, shingle_words).alias("fingerprint"))
-    grouped = _with_leaders(stage(prints), F.struct("doc_id", *ROW_KEY), max_distance, bucket_size)
+    prints = stage(docs.select(doc_id(), *row_key(), fingerprint(docs, shingle_words)))
+    grouped = _with_leaders(prints, F.struct("doc_id", *ROW_KEY), max_distance, bucket_size)
     leads = "leader.id_hash = id_hash AND leader.text_hash = text_hash"
     members = choose(grouped.where("leader IS NOT NULL"), *ROW_KEY, leads=leads)
     contested = members.groupBy(*ROW_KEY, "leads").count().where("count > 1 OR NOT leads")
@@ -91,7 +91,7 @@ def fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Column:
         prints = b"".join(_fingerprint(content, shingle_words) for content in contents)
         return pa.array(np.frombuffer(prints, np.int64))
 
-    return per_row(kernel, "long", whole_text(docs))
+    return per_row(kernel, "long", whole_text(docs)).alias("fingerprint")
 
 
 def close_components(
