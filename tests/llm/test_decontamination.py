@@ -23,7 +23,8 @@ ITEMS[16] = prose(1016, 700)
 @pytest.fixture(scope="module")
 def items(spark):
     odd = [(0, ITEMS[0]), (90, None), (91, ""), (92, "the"), (None, prose(1099, 30))]
-    return spark.createDataFrame([*ITEMS.items(), *odd], ITEM_SCHEMA)
+    clashing = (f"'own' AS {name}" for name in ("question", "answer", "terms", "item", "shard"))
+    return spark.createDataFrame([*ITEMS.items(), *odd], ITEM_SCHEMA).selectExpr("*", *clashing)
 
 
 def test_search_returns_exactly_what_scoring_every_unit_returns(spark):

@@ -76,7 +76,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document row and item that it leaks, with the best passage's measures.
 
-    `benchmark` has an integer `item_id`, and either `question` and `answer` or just `text`. A text
+    `benchmark` has an integer `item_id`, and a `text` or else a `question` and an `answer`. A text
     is divided at its last "Answer:" or question mark; failing that its last third is the answer.
     An item without an answer, or without a question, is judged by the part that it has.
 
@@ -116,7 +116,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 
 def _sharded_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Each distinct `item` with its `terms`, of which `n_question` come first, and its `shard`."""
-    fields = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
+    fields = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     columns = (whole_text(benchmark, name) for name in fields)
     parsed = per_row(_parse_items, "struct<terms: array<long>, n_question: long>", *columns)
     items = benchmark.select(F.col("item_id").cast("long"), F.inline(F.array(parsed))).distinct()
