@@ -1,7 +1,7 @@
 """The formulas against published worked examples and plain geometry."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -13,8 +13,12 @@ from zenithal.functions.earth import PRECESSION, SIDEREAL_TIME, to_celestial
 from zenithal.functions.formulas import derive, double
 from zenithal.functions.projection import chart_axes, chart_position
 from zenithal.functions.vectors import Vector
-from zenithal.plans import frames, layers
+from zenithal.plans import frames, layers, solar_system
+from zenithal.plans.boundaries import ring_points, ring_sides
+from zenithal.plans.overlay import overlay_on_standard
+from zenithal.plans.ring_index import RingIndex
 from zenithal.plans.stars import clean_stars
+from zenithal.sources.schemas import BOUNDARY_POINTS, EPHEMERIS
 
 J2000_JULIAN_DAY = 2451545.0
 
@@ -116,3 +120,49 @@ def test_a_whole_chart_keeps_its_known_positions(spark, obs_time):
         5: (1.518509, -1.139453),
         6: (-0.025241, 0.008764),
     }
+
+
+def test_the_moon_passes_a_star_between_two_daily_samples(spark):
+    moon = {0: sphere.direction(0, 0), 1: sphere.direction(13, 0)}
+    samples = [("moon", day, *(0.0026 * at).tolist()) for day, at in moon.items()]
+    samples += [("earth", day, 0.0, 0.0, 0.0) for day in moon]
+    places = [(1, 8.0, 0.2), (2, 4.0, -0.1), (3, 6.5, 0.26), (4, 13.2, 0.0), (5, 13.3, 0.0)]
+    stars = spark.createDataFrame(
+        [(hip, 1.0, ra / 15, dec) for hip, ra, dec in places],
+        ["hip", "magnitude", "ra_hours", "dec_degrees"],
+    )
+    passes = solar_system.conjunctions(stars, spark.createDataFrame(samples, EPHEMERIS.schema))
+    assert {row.hip: row[3:] for row in passes.collect()} == {
+        1: (1, date(2000, 1, 2), pytest.approx(0.2)),
+        2: (1, date(2000, 1, 1), pytest.approx(0.1)),
+        4: (2, date(2000, 1, 2), pytest.approx(0.2)),
+    }
+
+
+def test_rings_with_corners_on_the_pole_and_the_equator_share_their_known_areas(spark):
+    def gore(west: float, east: float) -> list[tuple]:
+        return [(0.0, 90.0), (west, 0.0), (east, 0.0)]
+
+    rings = {
+        (1, "EAST"): gore(0.0, 90.0),
+        (1, "WEST"): gore(360.0, 270.0),
+        (1, "FAR"): gore(90.0, 260.0),
+        (2, "SEAM"): gore(340.0, 30.0),
+        (2, "SAME"): gore(0.0, 90.0)[::-1],
+        (3, "WIDE"): gore(100.0, 275.0),
+    }
+    points = [(*ring, "O", *point) for ring, outline in rings.items() for point in outline]
+    raw = spark.createDataFrame([(n, *p) for n, p in enumerate(points)], BOUNDARY_POINTS.schema)
+    cultures = spark.createDataFrame([(1, True), (2, False)], ["culture_id", "is_standard"])
+    shared = overlay_on_standard(RingIndex(ring_sides(ring_points(raw))), cultures).collect()
+    # A gore of one degree covers 180 / pi square degrees.
+    widths = {(row[1], row[3]): math.radians(row.shared_sq_degrees) for row in shared}
+    assert widths == pytest.approx(
+        {
+            ("SEAM", "EAST"): 30,
+            ("SEAM", "WEST"): 20,
+            ("SAME", "EAST"): 90,
+            ("WIDE", "FAR"): 160,
+            ("WIDE", "WEST"): 5,
+        }
+    )

@@ -116,19 +116,20 @@ def test_ordered_layers_are_files_in_feature_order(sky, stored, tmp_path, n_copi
     assert keys == sorted(set(keys)) and len({obs_id for obs_id, _ in keys}) == 4 * n_copies
 
 
-def test_geojson_is_a_strict_feature_per_line_that_declares_its_system(sky, model, stored, tmp_path):
-    log = RunLog()
-    observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(as_geojson=True), progress=log)
-    kinds = {STARS: "Point", BOUNDARIES: "Polygon", EDGES: "MultiLineString"}
-    for layer, kind in kinds.items():
-        lines = b"".join(path.read_bytes() for path in (tmp_path / layer).glob("part-*")).splitlines()
-        features = [json.loads(line, parse_constant=pytest.fail) for line in lines]
+def test_geojson_is_a_strict_self_describing_feature_per_line(sky, model, stored, tmp_path):
+    log, options = RunLog(), LayerOptions(as_geojson=True)
+    observe_sky(sky.observations, *stored, str(tmp_path), options, progress=log)
+    crs = {"type": "name", "properties": {"name": exact.CRS}}
+    for layer, kind in {STARS: "Point", BOUNDARIES: "Polygon", EDGES: "MultiLineString"}.items():
+        content = b"".join(path.read_bytes() for path in (tmp_path / layer).glob("part-*"))
+        features = [json.loads(line, parse_constant=pytest.fail) for line in content.splitlines()]
         assert {(f["type"], f["geometry"]["type"]) for f in features} == {("Feature", kind)}
-        assert all(f["crs"] == {"type": "name", "properties": {"name": exact.CRS}} for f in features)
+        assert all(feature["crs"] == crs for feature in features)
         if layer == STARS:
             assert any(feature["properties"]["magnitude"] is None for feature in features)
     assert {"Étoile 😀", "Second name "} <= {f["properties"]["iau_name"] for f in features}
-    assert {(stage, *tally) for stage, tally in log.tallies.items()} < set(exact.log_run_stages(model))
+    counted = {(name, *tally) for name, tally in log.tallies.items()}
+    assert len(counted) == 4 and counted < set(exact.log_run_stages(model))
 
 
 def test_rewriting_one_layer_leaves_the_others(spark, sky, stored, tmp_path):
@@ -249,7 +250,8 @@ def test_the_history_gives_the_whole_table_at_any_instant(spark, sky, model, tmp
     revisions.write_history(sky.stars(), sky.star_revisions, str(tmp_path))
 
     def table(instant) -> list:
-        return revisions.load_stars_as_of(spark, str(tmp_path), instant).select(STAR_COLUMNS).collect()
+        stars = revisions.load_stars_as_of(spark, str(tmp_path), instant)
+        return stars.select(STAR_COLUMNS).collect()
 
     assert_same_rows(table(START - timedelta(microseconds=1)), exact.catalog_stars(model))
     last = max(made[-1].revised_at for made in model.revisions.values())

@@ -8,9 +8,8 @@ import pyarrow as pa
 from zenithal.functions import lettering
 from zenithal.plans import star_labels
 
-MARKS = pa.schema(
-    {"chart": pa.int64(), **dict.fromkeys(["x1", "y1", "x2", "y2", "width", "height"], pa.float64())}
-)
+PLACE_AND_SIZE = ["x1", "y1", "x2", "y2", "width", "height"]
+MARKS = pa.schema({"chart": pa.int64(), **dict.fromkeys(PLACE_AND_SIZE, pa.float64())})
 
 
 def placed(marks: list[tuple]) -> list[dict]:
@@ -28,11 +27,11 @@ def test_a_name_crosses_the_whole_chart_for_the_only_room_and_the_next_finds_non
 def test_charts_that_are_lettered_together_do_not_disturb_each_other(monkeypatch):
     monkeypatch.setattr(lettering, "CHARTS_AT_ONCE", 4)
     chance = np.random.default_rng(3)
-    charts = [
-        [(chart, 0, 0, *chance.uniform(-0.1, 0.1, 2), chance.uniform(0.01, 0.9), 0.022) for _ in range(n)]
-        + [(chart, *chance.uniform(-0.7, 0.7, 4)) for _ in range(chart % 3 * 20 + (n == 0))]
-        for chart, n in enumerate(chance.integers(0, 9, 14))
-    ]
+    charts = []
+    for chart, n_names in enumerate(chance.integers(0, 9, 14)):
+        wishes = chance.uniform((-0.1, -0.1, 0.01), (0.1, 0.1, 0.9), (n_names, 3))
+        strokes = chance.uniform(-0.7, 0.7, (chart % 3 * 20 + (n_names == 0), 4))
+        charts.append([(chart, 0, 0, *w, 0.022) for w in wishes] + [(chart, *s) for s in strokes])
     assert placed(sum(charts, [])) == [row for marks in charts for row in placed(marks)]
 
 
@@ -42,7 +41,8 @@ def test_labels_are_exact_across_tiles_in_crowds_and_along_chains(spark, monkeyp
     chance = np.random.default_rng(4)
     chain = [(-9 + n / 100, 0.007 * n, 0.5) for n in range(50)]
     crowd = np.column_stack([chance.integers(0, 9, 3000), chance.normal(0, 0.06, (3000, 2))])
-    stars = [(1, hip, *star) for hip, star in enumerate([*chain, *crowd.tolist(), *[(3.0, 0.0, 0.0)] * 500])]
+    copies = [(3.0, 0.0, 0.0)] * 500
+    stars = [(1, hip, *star) for hip, star in enumerate([*chain, *crowd.tolist(), *copies])]
     wanted = []
     for star in sorted(stars, key=lambda star: (star[2], star[1])):
         if all(math.dist(star[3:], label[3:]) >= 0.01 for label in wanted):

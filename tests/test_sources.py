@@ -5,6 +5,7 @@ All faulty input here is made up for the tests.
 
 import json
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,7 +69,7 @@ def test_bad_lines_are_set_aside_with_their_reason_and_never_shifted(spark, tmp_
     path, header = tmp_path / "stars.csv", "HIP,Vmag,Plx,pmRA,pmDE,_RA.icrs,_DE.icrs,Remark"
     path.write_text("\n".join([header, '1, ,0,0,0,10,20,"a, b"', *bad]))
     delivery = read_delivery(spark, str(path), STAR_CATALOG)
-    assert delivery.rows.select("hip", "vmag", "ra_icrs", "de_icrs").collect() == [(1, None, 10, 20)]
+    assert delivery.rows["hip", "vmag", "ra_icrs", "de_icrs"].collect() == [(1, None, 10, 20)]
     assert delivery.rows.count() == 1
     assert dict(delivery.bad_lines.select("line", "reject_reason").collect()) == bad
     with pytest.raises(SourceError, match="bad line"):
@@ -106,14 +107,15 @@ def test_scanning_an_empty_source_is_an_error(spark, tmp_path, scan, source):
 def test_valid_documents_beyond_the_limits_of_sparks_parser_keep_their_figures(spark, tmp_path):
     deep, sound = "[" * 20_000 + "]" * 20_000, document(entry("Aaa", "Arrow", [[1, "4", 2]]))
     members = f'"{"x" * 21 * 2**20}"', deep, "9" * 5000, deep.replace("[]", "[1,]"), "NaN"
-    texts = [sound.replace('"made up"', member) for member in members] + [sound.replace('"4"', deep)]
+    texts = [sound.replace('"made up"', member) for member in members]
+    texts.append(sound.replace('"4"', deep))
     rows = [{"culture_id": number, "doc_json": text} for number, text in enumerate(texts)]
     table = read_source(spark, write_table(tmp_path, SKY_CULTURES, rows), SKY_CULTURES)
     documents = cultures.staged_documents(table)
     rejected = cultures.rejected_cultures(documents).select("culture_id", "reject_reason")
     assert sorted(rejected.collect()) == [(3, "bad_json"), (4, "bad_json")]
     vertices = sorted(cultures.edge_table(documents).collect())
-    assert [(v.culture_id, v.hip) for v in vertices] == [(n, h) for n in (0, 1, 2, 5) for h in (1, 2)]
+    assert [(v.culture_id, v.hip) for v in vertices] == list(product((0, 1, 2, 5), (1, 2)))
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -140,7 +142,8 @@ def test_a_keyed_table_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tm
     assert wanted.collect() == [(7, 1)]
     assert len(buckets_of(wanted)) == 1 < len(buckets_of(table.read()))
     table.compact()
-    assert {path.name for path in tmp_path.glob("commits/*1-snapshot/bucket=*")} == buckets_of(wanted)
+    rewritten = tmp_path.glob("commits/*1-snapshot/bucket=*")
+    assert {path.name for path in rewritten} == buckets_of(wanted)
     assert sorted(table.read().collect()) == [(n, n == 7) for n in range(100)]
 
 
@@ -155,7 +158,7 @@ def test_changes_too_many_to_broadcast_cost_one_scan_and_one_shuffle(
     assert sorted(table.read().collect()) == [(n, n >= 50) for n in range(150)]
 
 
-def test_superseded_commits_of_this_run_are_removed_a_compaction_later(spark, tmp_path, monkeypatch):
+def test_a_runs_superseded_commits_are_removed_a_compaction_later(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 1)
     layout = spark, str(tmp_path), "id BIGINT, value INT", ["id"]
     KeyedTable(*layout).create(derive(spark.range(1), value="0"))

@@ -56,8 +56,8 @@ SOUTH_POLE = 0.0, -math.tan(math.radians(90 + ZENITH[1]) / 2)
 
 BOW, ARROW = (1, "BBB", "Bow"), (1, "AAA", "Arrow")
 BBB = [(16.0, -20.0), (6.0, 90.0), (2.0, -90.0), (16.0, -20.0)]
-AAA = [(24.0, 0.0)] * 2
-RING_VERTICES = [(*ring, n, *v) for ring, vs in ((BOW, BBB), (ARROW, AAA)) for n, v in enumerate(vs)]
+RING_VERTICES = [(*BOW, n, *vertex) for n, vertex in enumerate(BBB)]
+RING_VERTICES += [(*ARROW, n, 24.0, 0.0) for n in range(2)]
 FIGURE_VERTICES = [(*BOW, 0, 2), (*BOW, 0, WIDE), (*BOW, 0, 1), (*BOW, 2, 1), (*BOW, 2, 2)]
 FIGURE_VERTICES += [(*ARROW, 0, 3), (*ARROW, 0, 1)]
 STORED = {1: (0.0, 0.0, 0.0, -20.0, 16.0, 1991.25), 2: (550.0, -800.0, 10300.0, 5.0, 18.0, 1991.25)}
@@ -111,7 +111,11 @@ EXPECTED = {
         *((schemas.BOUNDARIES, n, n % 4, None, None, n, None, False) for n in range(6)),
         (schemas.EDGES, 0, None, 0, 2, 0, 2, False),
         (schemas.EDGES, 1, None, 0, WIDE, 1, None, True),
-        *((schemas.EDGES, n, None, *v[3:], n, v[4], False) for n, v in enumerate(FIGURE_VERTICES[2:], 2)),
+        (schemas.EDGES, 2, None, 0, 1, 2, 1, False),
+        (schemas.EDGES, 3, None, 2, 1, 3, 1, False),
+        (schemas.EDGES, 4, None, 2, 2, 4, 2, False),
+        (schemas.EDGES, 5, None, 0, 3, 5, 3, False),
+        (schemas.EDGES, 6, None, 0, 1, 6, 1, False),
     ],
     "replace_catalog_tables": [
         (schemas.STARS, 2, 2, 1, 2),
@@ -171,7 +175,11 @@ GEOMETRIES = [
     (wkb.POLYGON, [STAR_1, NORTH_POLE, SOUTH_POLE, STAR_1]),
     (wkb.MULTI_LINE, [STAR_2, STAR_1, STAR_1, STAR_2]),
 ]
-ENCODED = {"make_points": GEOMETRIES[:2], "encode_layer_geometry": GEOMETRIES, "write_layers": GEOMETRIES}
+ENCODED = {
+    "make_points": GEOMETRIES[:2],
+    "encode_layer_geometry": GEOMETRIES,
+    "write_layers": GEOMETRIES,
+}
 
 
 @pytest.fixture(scope="module")

@@ -82,8 +82,8 @@ def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the figure and boundary layers of a request log by day, resuming if need be."""
     catalog = load_catalog(spark, options.catalog, options.ephemeris)
-    requests = read_and_quarantine(spark, options.requests, CHART_REQUESTS, options.output, RunLog())
-    DailyLayers(catalog, options.output).run(requests)
+    log = read_and_quarantine(spark, options.requests, CHART_REQUESTS, options.output, RunLog())
+    DailyLayers(catalog, options.output).run(log)
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:

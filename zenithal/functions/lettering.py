@@ -93,14 +93,16 @@ def _ink(n_charts: int, charts: np.ndarray, starts: np.ndarray, ends: np.ndarray
     return ink
 
 
-def _claim(ink: np.ndarray, moves: np.ndarray, charts: np.ndarray, wishes: np.ndarray) -> np.ndarray:
+def _claim(
+    ink: np.ndarray, moves: np.ndarray, charts: np.ndarray, wishes: np.ndarray
+) -> np.ndarray:
     """Ink the nearest free box for one name per chart. Gives each name's move, or -1 if none."""
     centres, halves = wishes[:2], wishes[2:] / 2
     lows, highs = _squares(centres - halves) - 1, _squares(centres + halves) + 1
     chosen, n_tried = np.full(len(charts), -1), 0
     while n_tried < moves.shape[1] and len(waiting := np.flatnonzero(chosen < 0)):
         n_more = min(1 + 3 * n_tried, TRIES_AT_ONCE // len(waiting), moves.shape[1] - n_tried)
-        names, tries = np.repeat(waiting, n_more), np.tile(n_tried + np.arange(n_more), len(waiting))
+        tries, names = np.reshape(np.meshgrid(n_tried + np.arange(n_more), waiting), (2, -1))
         moved = centres[:, names] + moves[:, tries] / SQUARES_PER_UNIT
         is_within_horizon = np.hypot(*(abs(moved) + halves[:, names])) <= 1
         names, tries = names[is_within_horizon], tries[is_within_horizon]
@@ -110,8 +112,9 @@ def _claim(ink: np.ndarray, moves: np.ndarray, charts: np.ndarray, wishes: np.nd
         served, nearest = np.unique(names[is_free], return_index=True)
         chosen[served] = tries[is_free][nearest]
         n_tried += n_more
-    clear, shifts = chosen >= 0, moves[:, chosen[chosen >= 0]]
-    words, bits = _footprints(charts[clear], lows[:, clear] + shifts + 1, highs[:, clear] + shifts - 1)
+    clear = chosen >= 0
+    box = ((corner + moves[:, chosen])[:, clear] for corner in (lows + 1, highs - 1))
+    words, bits = _footprints(charts[clear], *box)
     ink[words] |= bits
     return chosen
 

@@ -59,8 +59,8 @@ def _colour_in_waves(adjacencies: DataFrame) -> DataFrame:
     turn = F.expr("struct(-count(*) AS fewness, xxhash64(node) AS draw, node) AS turn")
     turns = stage(adjacencies.groupBy("node").agg(turn))
     compared = adjacencies.join(turns, "node").join(turns.toDF("neighbour", "theirs"), "neighbour")
-    waiting, nodes = compared.where("theirs < turn").select("node", "neighbour"), turns.select("node")
-    colours = stage(derive(nodes.join(waiting, "node", "left_anti"), colour="0"))
+    waiting = compared.where("theirs < turn").select("node", "neighbour")
+    colours = stage(choose(turns.join(waiting, "node", "left_anti"), "node", colour="0"))
     while not (waiting := stage(waiting.join(colours, "node", "left_anti"))).isEmpty():
         seen = waiting.join(colours.toDF("neighbour", "colour"), "neighbour", "left")
         ready = seen.groupBy("node").agg(

@@ -72,12 +72,13 @@ def fan_out(rows: DataFrame, row_key: str, cases: DataFrame, case_key: str) -> D
 
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose whole-number `key` is in `wanted`, and a few others, without a shuffle of them.
+    """The rows whose whole-number `key` is in `wanted`, and a few others, left unshuffled.
 
     The wanted keys are folded into a Bloom filter of 64-bit words, one per row of a table that
     stays within the broadcast limit however many keys there are.
     """
-    word = f"pmod(xxhash64(bigint({key})), {max(CONSTANT_ROWS, broadcast_limit(rows.sparkSession))})"
+    n_words = max(CONSTANT_ROWS, broadcast_limit(rows.sparkSession))
+    word = _one_of(n_words, f"bigint({key})")
     bits = " | ".join(f"shiftleft(1L, pmod(hash(bigint({key}), {n}), 64))" for n in range(3))
     sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     may_be_wanted = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")

@@ -80,4 +80,4 @@ def _search_block(links: pa.Table, seeds: pa.Table) -> pa.Table:
     hops = least_costs("n_hops", np.ones(len(order)))
     lengths = least_costs("length", np.tile(links["length"].to_numpy(), 2)[order])
     met = np.isfinite(hops)
-    return pa.table([nodes[met], hops[met].astype(np.int32), lengths[met]], ["node", "n_hops", "length"])
+    return pa.table({"node": nodes[met], "n_hops": np.int32(hops[met]), "length": lengths[met]})

@@ -30,6 +30,7 @@ APEX_TURNS = {"x": "0.4123D", "y": "0.2718D"}
 # Smaller overlaps, in square degrees, are rounding noise of rings that only touch.
 LEAST_OVERLAP = 1e-4
 
+_STANDARD_RING = ["standard_culture_id", "standard_abbreviation"]
 _WEDGE = double(2 * math.pi / N_WEDGES)
 
 
@@ -64,9 +65,9 @@ def overlay_on_standard(index: RingIndex, cultures: DataFrame) -> DataFrame:
         crossing=f"least(stop, start + pmod(atan2({meeting.y}, {meeting.x}) - start, pi()))",
         area=f"{lower_shadow('start', 'crossing')} + {lower_shadow('crossing', 'stop')}",
     )
-    pair = "their_culture_id AS standard_culture_id", "their_iau_abbreviation AS standard_abbreviation"
-    total = "degrees(degrees(abs(sum(sense * their_sense * area)))) AS shared_sq_degrees"
-    overlaps = shared.groupBy(*RING, *map(F.expr, pair)).agg(F.expr(total))
+    pairs = shared.groupBy(*RING, *(f"their_{name}" for name in RING))
+    totals = pairs.agg(F.expr("degrees(degrees(abs(sum(sense * their_sense * area))))"))
+    overlaps = totals.toDF(*RING, *_STANDARD_RING, "shared_sq_degrees")
     return overlaps.where(F.col("shared_sq_degrees") > LEAST_OVERLAP)
 
 
@@ -79,8 +80,8 @@ def _one_handed(sides: DataFrame) -> DataFrame:
     visits = sides.groupBy("ring_id", *AT).count()
     pinched = stage(visits.where("count > 1").select("ring_id").distinct())
     plain = sides.join(pinched, "ring_id", "left_anti").select("ring_id", *AT, *NEXT)
-    vertices = F.expr(f"sort_array(collect_list({record('vertex_order', at=record(*AT))})).at AS ring")
-    rings = sides.join(pinched, "ring_id").groupBy("ring_id").agg(vertices)
+    vertices = f"sort_array(collect_list({record('vertex_order', at=record(*AT))})).at AS ring"
+    rings = sides.join(pinched, "ring_id").groupBy("ring_id").agg(F.expr(vertices))
     closed = derive(rings, ring="array_append(ring, ring[0])")
     walked = closed.withColumn("walk", one_handed_walk(F.col("ring")))
     steps = walked.selectExpr("*", "posexplode(slice(walk, 2, size(walk))) AS (step, arrival)")

@@ -114,7 +114,8 @@ def ring_pieces(closed_rings: DataFrame, edges: DataFrame) -> DataFrame:
     full = closed_rings.where(f"n_vertices >= {FULL_RING_VERTICES}")
     first_order = F.expr(f"vertex_order - vertex_order % {PIECE_VERTICES} AS first_order")
     is_cut = F.expr(f"n_vertices > {PIECE_VERTICES} AS is_cut")
-    pieces = directions(full, *RING, "vertex_order", "n_vertices").groupBy(*RING, first_order, is_cut)
+    vertices = directions(full, *RING, "vertex_order", "n_vertices")
+    pieces = vertices.groupBy(*RING, first_order, is_cut)
     gathered = pieces.agg(_in_order("vertex_order", record("at_x", "at_y", "at_z")).alias("ring"))
     return name_rings(gathered, edges).select(*FIGURE, "first_order", "is_cut", "ring")
 

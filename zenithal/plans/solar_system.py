@@ -34,7 +34,7 @@ MINUTES_PER_DAY = 1440
 SLOT_MINUTES = 30
 SKY_RADIANS_PER_MINUTE = 2 * math.pi * 1.00273781191135448 / MINUTES_PER_DAY
 
-TOWARDS = Vector.named("towards")
+TOWARDS, START, STEP = Vector.named("towards"), Vector.named("start"), Vector.named("step")
 ECLIPTIC_POLE = Vector.towards("270D", "66.5607D")
 
 # The vector from Earth to the Sun on a row's day and on the next two.
@@ -96,30 +96,15 @@ def conjunctions(stars: DataFrame, ephemeris: DataFrame, degrees: float = 0.25)
     A body moves straight from each daily sample to the next, so a pass between two samples counts.
     `n_days` counts the daily steps that come that close, and `closest_date` is a calendar date.
     """
-    start, step = Vector.named("start"), Vector.named("step")
-    n_pieces = f"greatest(1, ceil({start.degrees_to(start + step)} / {TRACK_DEGREES}))"
-    steps = derive(_daily_tracks(ephemeris), n_pieces=n_pieces)
-    pieces = derive(steps, piece="explode(sequence(1, n_pieces))")
-
-    def seen(day_part: str) -> Vector:
-        return start + step * day_part
-
-    def unit(vector: Vector) -> Vector:
-        return vector / vector.length()
-
-    # Equal angles, not equal times, keep every piece within reach of its middle.
-    arc, share = f"greatest(1e-9, radians({start.degrees_to(seen('1'))}))", "(piece - 0.5D) / n_pieces"
-    middle = unit(start) * f"sin(arc * (1 - {share}))" + unit(seen("1")) * f"sin(arc * {share})"
-    placed = derive(pieces, arc=arc, **middle.columns("middle"))
-    centre = unit(Vector.named("middle")).columns("centre")
-    middles = choose(placed, "body", "day_no", *start, *step, **centre)
-
     # The angle to a star is least at an end of the step, or at its one turning point.
-    rise = f"{AT.dot(step)} * {start.dot(start)} - {AT.dot(start)} * {start.dot(step)}"
-    fall = f"{AT.dot(start)} * {step.dot(step)} - {AT.dot(step)} * {start.dot(step)}"
-    moments = (record(apart=seen(t).degrees_to(AT), day=f"day_no + {t}") for t in ("0D", "1D", "turn"))
+    rise = f"{AT.dot(STEP)} * {START.dot(START)} - {AT.dot(START)} * {START.dot(STEP)}"
+    fall = f"{AT.dot(START)} * {STEP.dot(STEP)} - {AT.dot(STEP)} * {START.dot(STEP)}"
+    moments = (
+        record(apart=(START + STEP * day_part).degrees_to(AT), day=f"day_no + {day_part}")
+        for day_part in ("0D", "1D", "turn")
+    )
     passes = derive(
-        stars_around(middles, stars, degrees + TRACK_DEGREES / 2),
+        stars_around(_in_pieces(_daily_tracks(ephemeris)), stars, degrees + TRACK_DEGREES / 2),
         turn=clamp(f"try_divide({rise}, {fall})", 0, 1),
         closest=f"least({', '.join(moments)})",
     )
@@ -140,8 +125,19 @@ def _daily_tracks(ephemeris: DataFrame) -> DataFrame:
     days = positions_after(offsets, 0, "start", "body").join(
         positions_after(offsets, 1, "end", "body"), ["body", "day_no"], "left"
     )
-    step = Vector.named("end") - Vector.named("start")
-    return derive(days, **Vector(*(f"coalesce({axis}, 0)" for axis in step)).columns("step"))
+    step = Vector(*(f"coalesce({axis}, 0)" for axis in Vector.named("end") - START))
+    return choose(days, "body", "day_no", *START, **step.columns("step"))
+
+
+def _in_pieces(tracks: DataFrame) -> DataFrame:
+    """Cut each day's arc into equal angles, and give the unit vector `centre` of each piece."""
+    end, middle = START + STEP, Vector.named("middle")
+    arcs = derive(tracks, arc=f"radians(greatest(1e-7, {START.degrees_to(end)}))")
+    n_pieces = f"ceil(degrees(arc) / {TRACK_DEGREES})"
+    pieces = derive(arcs, piece=f"explode(sequence(1, {n_pieces}))")
+    along = START / START.length() * "sin(arc - angle)" + end / end.length() * "sin(angle)"
+    placed = derive(pieces, angle=f"arc * (piece - 0.5D) / {n_pieces}", **along.columns("middle"))
+    return choose(placed, *tracks.columns, **(middle / middle.length()).columns("centre"))
 
 
 def darkness(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:

@@ -81,7 +81,8 @@ def _label_tile(stars: pa.Table, spacing: float) -> pa.Table:
         contenders, leader_of = np.flatnonzero(contends), np.full((rows.max() + 3) * width, nobody)
         np.minimum.at(leader_of, cells[contenders], contenders)
         nearby = leader_of[cells[contenders, np.newaxis] + around.ravel()]
-        rivals, leaders = np.repeat(contenders, (nearby < nobody).sum(axis=1)), nearby[nearby < nobody]
+        is_led = nearby < nobody
+        rivals, leaders = np.repeat(contenders, is_led.sum(axis=1)), nearby[is_led]
         is_near = np.sqrt((x[rivals] - x[leaders]) ** 2 + (y[rivals] - y[leaders]) ** 2) < spacing
         rivals, leaders, wins = rivals[is_near], leaders[is_near], np.zeros(len(stars), bool)
         wins[leaders] = is_inner[leaders]

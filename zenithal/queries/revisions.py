@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.concurrency import side_by_side
 from zenithal.jobs import revisions
 from zenithal.operators.joins import spread
 from zenithal.plans import frames, history
@@ -28,8 +29,10 @@ def star_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stars_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's naked-eye stars as they were served, from the table as it stood back then."""
     sky, moment = Sky(spark, data_dir), ("request_id", "requested_at")
-    stored = revisions.write_history(sky.stars(), sky.star_revisions, fresh_folder(spark, "history"))
-    sized = history.with_table_sizes(stage(sky.accepted_requests()), stored, *moment)
+    stored, requests = side_by_side(
+        spark, lambda: star_history(spark, data_dir), lambda: stage(sky.accepted_requests())
+    )
+    sized = history.with_table_sizes(requests, stored, *moment)
     chart_frames = frames.staged_frames(sized, *moment, "n_table_stars")
     bright = stored.where(stored["magnitude"] <= NAKED_EYE_MAGNITUDE)
     points = history.points_as_of(bright, chart_frames, *moment)

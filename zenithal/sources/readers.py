@@ -76,7 +76,8 @@ def _read_parquet(spark: SparkSession, path: str, source: Source) -> DataFrame:
             raise SourceError(f"{source.name} has {name} as {actual.upper()}, not {kind}")
         fields.append(f"`{found.get(name, name)}` {actual}")
     rows = spark.read.schema(", ".join(fields)).parquet(path).toDF(*source.columns)
-    return choose(rows, **{name: f"cast({name} AS {kind})" for name, kind in source.columns.items()})
+    widened = {name: f"cast({name} AS {kind})" for name, kind in source.columns.items()}
+    return choose(rows, **widened)
 
 
 def _read_delimited(spark: SparkSession, path: str, source: Source, separator: str) -> Delivery:
