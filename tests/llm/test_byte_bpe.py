@@ -19,7 +19,7 @@ from zenithal.llm.byte_bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, saf
 def library() -> tiktoken.Encoding:
     lines = map(bytes.split, read_vocabulary(None, DEFAULT_RANK_FILE).splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("options", [{}, {"piece_characters": 2}])
@@ -31,7 +31,8 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, odd_docs, libra
 
     encoded = ByteBpe(spark, **options).encode_with_digests(odd_docs)
     assert bag(encoded.collect()) == bag(expected(row[0], row[1] or "") for row in ODD_ROWS)
-    assert "Exchange" not in plan_of(encoded)
+    plan = plan_of(encoded)
+    assert "Exchange" not in plan and plan.count("apply(") == 2
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -43,7 +44,8 @@ def test_no_cut_changes_how_a_text_splits(text, size):
 
 def test_a_gap_too_long_for_the_splitter_still_makes_the_round_trip(spark):
     codec, text = ByteBpe(spark), "a" + " " * 1_500_000 + "b"
-    assert codec.decode(codec.encode(documents(spark, [(1, text)]))).first().decoded == text.encode()
+    encoded = codec.encode(documents(spark, [(1, text)]))
+    assert codec.decode(encoded).first().decoded == text.encode()
 
 
 def test_decoding_gives_raw_bytes_even_within_a_character(spark, library):

@@ -49,7 +49,8 @@ class ByteBpe:
         """
         codec, text = self._codec, whole_text(docs)
         token_ids = per_row(lambda texts: codec.value.encode(texts), "array<int>", text)
-        return docs.select(doc_id(), token_ids.alias("token_ids"))
+        # Without the generator, Spark would encode once more for each Python step that follows.
+        return docs.select(doc_id(), F.explode(F.array(token_ids)).alias("token_ids"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add or replace `decoded`: the raw bytes of `token_ids`, which need not be whole UTF-8.
