@@ -33,7 +33,7 @@ from zenithal.llm.tasks import (
     structs,
     whole_text,
 )
-from zenithal.llm.vocabulary import add_up
+from zenithal.llm.vocabulary import add_up, frequency_bands
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
@@ -167,13 +167,11 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.Table:
 
 
 def _measure(counts: DataFrame, head_tokens: int) -> tuple[int, _Head]:
-    """The head is cut at a power of two, so that finding it takes no sort of the vocabulary."""
-    octaves = counts.groupBy(F.length(F.bin("n"))).agg(F.min("n"), F.count("*"), F.sum("n"))
     n_tokens, n_distinct, is_in_head = 0, 0, F.lit(False)
-    for _, least, n_kinds, total in sorted(octaves.collect(), reverse=True):
-        n_tokens, n_distinct = n_tokens + total, n_distinct + n_kinds
+    for band in frequency_bands(counts):
+        n_tokens, n_distinct = n_tokens + band.total, n_distinct + band.n_kinds
         if n_distinct <= head_tokens:
-            is_in_head = F.col("n") >= least
+            is_in_head = F.col("n") >= band.least
     return n_tokens, _Head(counts.where(is_in_head).toArrow(), n_tokens, n_distinct)
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from zenithal.llm import words
 from zenithal.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, Guesser
 from zenithal.llm.tasks import doc_id, per_row, share, whole_text
-from zenithal.llm.vocabulary import term_counts
+from zenithal.llm.vocabulary import frequency_bands, term_counts
+from zenithal.workspace import stage, temporary_staging
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "password")
@@ -105,6 +106,7 @@ class Scanner:
             position = max(start, end - _LONGEST_NAME)
 
 
+@temporary_staging()
 def fit_scanner(docs: DataFrame, n_words: int = 30_000, least_count: int = 3) -> Scanner:
     """A scanner whose attacker knows the `n_words` commonest words of the whole corpus.
 
@@ -113,8 +115,12 @@ def fit_scanner(docs: DataFrame, n_words: int = 30_000, least_count: int = 3) ->
     """
     counts = term_counts(docs, split=_terms_outside_credentials)
     is_word = F.col("term").rlike(rf"^\p{{L}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$")
-    common = counts.where(F.col("n") >= least_count).where(is_word)
-    ranked = common.orderBy(F.desc("n"), "term").limit(n_words).select("term")
+    common = stage(counts.where(F.col("n") >= least_count).where(is_word))
+    n_kinds = 0
+    for band in frequency_bands(common):
+        if n_kinds < n_words:
+            least_count, n_kinds = band.least, n_kinds + band.n_kinds
+    ranked = common.where(F.col("n") >= least_count).orderBy(F.desc("n"), "term").limit(n_words)
     return Scanner(Guesser(ranked.toArrow()["term"].to_pylist()))
 
 

@@ -136,9 +136,12 @@ def _examples(
     names = [f"label{number}" for number in range(len(categories))]
     flags = (F.col(category).cast("boolean").cast("int") for category in categories)
     complete = labels.select(doc_id(), *flags).toDF("doc_id", *names).dropna()
-    agreed = [F.max(name).alias(name) for name in names]
+    agreed = complete.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in names))
+    # Thinning to about twice the bound first keeps the final choice small at any number of labels.
+    odds = min(1.0, (2 * training.most_examples + 100) / max(1, agreed.count()))
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    sample = complete.groupBy("doc_id").agg(*agreed).orderBy(draw).limit(training.most_examples)
+    thinned = agreed.where(draw <= int(odds * 2**64) - 2**63 - 1)
+    sample = thinned.orderBy(draw).limit(training.most_examples)
     texts = docs.select(doc_id(), whole_text(docs).alias("text"))
     features = F.inline(F.array(per_row(_features, _FEATURES, F.col("text"))))
     rows = Lookup(sample, ["doc_id"]).join(texts, "doc_id").select("doc_id", *names, features)

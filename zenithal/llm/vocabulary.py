@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zenithal.llm.tasks import SLICE_BYTES, lengths_of, slices, whole_text
@@ -27,6 +27,17 @@ def term_counts(
     return partial.groupBy("part", "term").agg(F.sum("n").alias("n"))
 
 
+def frequency_bands(counts: DataFrame) -> list[Row]:
+    """For each power of two, from the top: the `least` count, the `n_kinds` and their `total`.
+
+    These few rows show where to cut off the commonest words without sorting the vocabulary.
+    """
+    bands = counts.groupBy(F.length(F.bin("n"))).agg(
+        F.min("n").alias("least"), F.count("*").alias("n_kinds"), F.sum("n").alias("total")
+    )
+    return sorted(bands.collect(), key=lambda band: -band.least)
+
+
 def add_up(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Sum the last column of a task's tables by the others, as far as bounded memory allows."""
     held = []
