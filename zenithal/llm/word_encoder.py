@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -33,6 +34,9 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Those steps merely lower-case a word of these letters, so the library can be spared them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 _CALL_BYTES = 2**14
 
 
@@ -45,10 +49,12 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         self._definition = definition
         parsed = json.loads(definition)
+        self._word_end = parsed["model"].get("end_of_word_suffix")
         self._is_word_level = (
-            (parsed["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            self._word_end
+            and (parsed["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and all(token["content"].strip("<|>").isalpha() for token in parsed["added_tokens"])
+            and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in parsed["added_tokens"])
         )
         self._forget()
 
@@ -83,27 +89,50 @@ class WordEncoder:
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, counts = self._ask(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts))
-        self._ids = np.append(self._ids, ids)
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD), bool)
+        for chosen, ask in ((new[is_plain], self._ask_plain), (new[~is_plain], self._ask)):
+            entries[chosen] = len(self._words) + np.arange(len(chosen))
+            ids, counts = ask(distinct.take(chosen))
+            self._words = pa.concat_arrays([self._words, distinct.take(chosen)])
+            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(counts))
+            self._ids = np.append(self._ids, ids.astype(np.min_scalar_type(ids.max(initial=0))))
         return entries
 
+    def _ask_plain(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go into one call, and are parted again at the tokens that end a word."""
+        tokenizer, ends_word = self._for_plain_words
+        lowered, ids = pc.utf8_lower(plain), []
+        for part in slices(lengths_of(plain), _CALL_BYTES):
+            batch = [lowered[part].to_pylist()]
+            ids += tokenizer.encode_batch_fast(batch, True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
+
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.uint8)], []
+        ids, counts = [np.zeros(0, np.uint32)], []
         for part in slices(lengths_of(texts), _CALL_BYTES):
             batch = texts[part].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             answers = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(answers), np.uint32)
-            ids.append(flat.astype(np.min_scalar_type(flat.max(initial=0))))
+            ids.append(np.fromiter(chain.from_iterable(answers), np.uint32))
             counts += map(len, answers)
         return np.concatenate(ids), np.array(counts, np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _for_plain_words(self) -> tuple[Tokenizer, np.ndarray]:
+        tokenizer = self._load()
+        tokenizer.normalizer, tokenizer.pre_tokenizer = None, tokenizer.pre_tokenizer[1]
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[n for token, n in vocabulary.items() if token.endswith(self._word_end)]] = True
+        return tokenizer, ends_word
+
+    def _load(self) -> Tokenizer:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
