@@ -102,7 +102,7 @@ def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -
     """Count every token of `docs`, and train on every one of them once.
 
     In each step the tasks compute the gradient of their texts, a shuffle adds those up block by
-    block, and the driver updates the weights, whose number is fixed. With no documents there is
+    block, and the weights, whose number is fixed, are updated. With no documents there is
     only the unknown token, which is then certain.
     """
     texts = docs.select(doc_id(), whole_text(docs).alias("text"))

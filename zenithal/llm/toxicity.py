@@ -33,7 +33,7 @@ _FEATURES = "struct<family: long, traits: array<double>, cues: array<int>>"
 
 @dataclass(frozen=True)
 class Training:
-    """How a chain is fitted. The driver holds `most_examples` rows of selected cues at most."""
+    """How a chain is fitted. At most `most_examples` rows of selected cues are ever collected."""
 
     most_examples: int = 50_000
     """The bound on the labelled rows used; beyond it they are sampled by a hash of their id."""
@@ -99,7 +99,7 @@ def fit_chain(
     links, held_out, earlier = {}, {}, []
     for number, category in enumerate(categories):
         targets, out_of_fold = table[f"label{number}"].to_numpy(), np.zeros(len(table))
-        # The last round leaves out a fold that does not exist, and so gives the final model.
+        # The last fit leaves out a fold that does not exist, and so gives the final model.
         for fold in range(training.n_folds + 1):
             cues = np.array(sorted(selected[number, fold]), np.int32)
             design = _design(features, cues, earlier)

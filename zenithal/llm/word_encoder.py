@@ -54,7 +54,7 @@ class WordEncoder:
             self._word_end
             and (parsed["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in parsed["added_tokens"])
+            and all(re.fullmatch(r"<\|\w+\|>", t["content"]) for t in parsed["added_tokens"])
         )
         self._forget()
 
