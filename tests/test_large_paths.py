@@ -29,8 +29,10 @@ QUERIES = [
     "constellation_areas",
     "constellation_census",
     "constellation_neighbours",
+    "crossmatch_exports",
     "declutter_labels",
     "densify_boundaries",
+    "distinct_charts",
     "field_quality_report",
     "figure_join_losses",
     "figure_layer",

@@ -1,3 +1,3 @@
 """Spark jobs that turn star catalogues into map-ready sky layers."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,6 +10,7 @@ from zenithal.functions.projection import CENTRE, chart_axes, chart_position
 from zenithal.functions.vectors import Vector, chord
 from zenithal.operators.density import Neighbourhoods
 from zenithal.operators.grid import sum_of_squares
+from zenithal.operators.joins import Lookup
 from zenithal.operators.proximity import Reach, around, narrow_down, near_join
 from zenithal.operators.ranking import counted_top_k
 from zenithal.plans.stars import directions
@@ -94,7 +95,7 @@ def crossmatch(found: DataFrame, stars: DataFrame, arcsec: float = 2.0) -> DataF
         F.expr(f"min(struct({_SEPARATION_ARCSEC} AS arcsec, other_hip AS hip)) AS nearest"),
     )
     return choose(
-        asking.join(matches, list(AT), "left"),
+        Lookup(matches, list(AT)).join(asking, "hip", "left"),
         "hip",
         n_candidates="coalesce(n_stars, 0)",
         matched_hip="nearest.hip",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.concurrency import side_by_side
 from zenithal.functions import squares
 from zenithal.functions.astrometry import AT
 from zenithal.functions.brightness import BRIGHTNESS_KEY
@@ -10,7 +11,7 @@ from zenithal.functions.formulas import choose, derive
 from zenithal.functions.projection import CENTRE
 from zenithal.functions.squares import SQUARE
 from zenithal.functions.vectors import chord
-from zenithal.operators.joins import Lookup, fan_out
+from zenithal.operators.joins import Lookup, deal, fan_out
 from zenithal.operators.proximity import Reach, around
 from zenithal.plans.boundaries import RING
 from zenithal.plans.ring_index import RingIndex
@@ -31,13 +32,25 @@ def assign_stars(
     null. Stars away from all borders take their sky square's answer, and only the others are
     shuffled.
     """
-    points = fan_out(directions(stars, "hip", *kept), "hip", cultures, "culture_id")
+    spark = stars.sparkSession
     columns = ["culture_id", "hip", *kept, "iau_abbreviation", "n_rings"]
-    middles = fan_out(stage(_inland_squares(index)), "column", cultures, "culture_id")
-    inland = Lookup(_first_rings(index, middles, "column", True), ["culture_id", *SQUARE])
-    squared = derive(points, **squares.square_of(AT))
-    settled = inland.join(squared, "hip").where(f"{keep_outside} OR n_rings > 0")
-    near_borders = stage(inland.join(squared, "hip", "left_anti").drop(*SQUARE))
+    squared = derive(directions(stars, "hip", *kept), **squares.square_of(AT))
+    inland, points, _ = side_by_side(
+        spark,
+        lambda: Lookup(_inland_squares(index), SQUARE),
+        lambda: fan_out(squared, "hip", cultures, "culture_id"),
+        index.prepare,
+    )
+
+    def answer_squares() -> Lookup:
+        middles = derive(deal(inland.table, *SQUARE), **squares.SQUARE_MIDDLE.columns("at"))
+        asked = fan_out(middles, "column", cultures, "culture_id")
+        return Lookup(_first_rings(index, asked, "column", keep_outside), ["culture_id", *SQUARE])
+
+    answers, near_borders = side_by_side(
+        spark, answer_squares, lambda: stage(inland.join(points, "hip", "left_anti").drop(*SQUARE))
+    )
+    settled = answers.join(points, "hip")
     tested = _first_rings(index, near_borders, "hip", keep_outside)
     return settled.select(*columns).union(tested.select(*columns))
 
@@ -54,13 +67,13 @@ def _first_rings(index: RingIndex, points: DataFrame, key: str, keep_outside: bo
 
 
 def _inland_squares(index: RingIndex) -> DataFrame:
-    """The sky squares that no side passes through, each with the unit vector `at` of its middle."""
+    """The sky squares that no side passes through."""
     grid = squares.all_squares(index.sides.sparkSession)
     middles = derive(grid, **squares.SQUARE_MIDDLE.columns("at"))
     traced = directions(densify(index.sides, TRACE_DEGREES)).toDF(*CENTRE)
     reach = Reach(tuple(AT), chord(squares.SQUARE_RADIUS_DEGREES + TRACE_DEGREES / 2))
     touched = around(traced, list(CENTRE), middles, reach, "column").select(*SQUARE)
-    return middles.join(touched.distinct(), SQUARE, "left_anti")
+    return grid.join(touched.distinct(), SQUARE, "left_anti")
 
 
 def census(index: RingIndex, stars: DataFrame, cultures: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
+from zenithal.operators.joins import Lookup
 from zenithal.plans.frames import DUT1_SECONDS
 from zenithal.workspace import stage
 
@@ -29,7 +30,8 @@ def same_charts(requests: DataFrame) -> DataFrame:
     charts = wishes.groupBy(*CHART_IDENTITY).agg(
         F.min("request_id").alias("chart_id"), F.count("*").alias("n_requests")
     )
-    return wishes.join(charts, list(CHART_IDENTITY)).select("request_id", "chart_id", "n_requests")
+    matched = Lookup(charts, list(CHART_IDENTITY)).join(wishes, "request_id")
+    return matched.select("request_id", "chart_id", "n_requests")
 
 
 def daily_reach(requests: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.concurrency import side_by_side
 from zenithal.functions.astrometry import AT
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.vectors import Vector
@@ -57,11 +58,16 @@ class RingIndex:
             )
         )
 
+    def prepare(self) -> None:
+        """Build the tables that `containing` needs, unless that is done already."""
+        side_by_side(self.sides.sparkSession, lambda: self._caps, lambda: self._wedges)
+
     def containing(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and ring of its `culture_id` that contains its unit vector `at`.
 
         Gives the points' other columns, which must identify them, and `iau_abbreviation`.
         """
+        self.prepare()
         identity = [name for name in points.columns if name not in AT]
         kept = [*identity, "iau_abbreviation"]
         placed = derive(

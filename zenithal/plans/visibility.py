@@ -179,7 +179,7 @@ def nearest_to_zenith(stars: DataFrame, centres: DataFrame, key: str, k: int = 5
     """The `k` stars whose catalogue direction is nearest to each chart's centre."""
     nearest = nearest_points(centres, CENTRE, directions(stars, "hip"), AT, "hip", k)
     return choose(
-        centres.select(key, *CENTRE).join(nearest, list(CENTRE)),
+        Lookup(nearest, list(CENTRE)).join(centres.select(key, *CENTRE), key),
         key,
         star_rank="rank",
         hip="hip",

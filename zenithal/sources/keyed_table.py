@@ -50,7 +50,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, unless the table exists already. Columns they lack are null."""
-        if not self._commits():
+        if self._newest_commit() is None:
             self._write(rows, 0, "snapshot")
 
     def commit(self, changes: DataFrame, number: int | None = None) -> None:
@@ -67,7 +67,7 @@ class KeyedTable:
 
     def next_commit(self) -> int:
         """The lowest commit number that is still free."""
-        return max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
+        return (self._newest_commit() or 0) + 1
 
     def compact(self, rewrite_share: float = 0.0) -> None:
         """Fold the changes into their buckets, or into one digest while under that share of them.
@@ -122,19 +122,26 @@ class KeyedTable:
     def _winners(self, records: DataFrame) -> DataFrame:
         return latest(records, self.keys, [*self.precedence, "commit_no"])
 
-    def _commits(self) -> list[str]:
-        names = storage.child_names(self.spark, self._folder(""))
-        return [name for name in names if storage.is_complete(self.spark, self._folder(name))]
+    def _newest_first(self) -> list[str]:
+        return storage.child_names(self.spark, self._folder(""))[::-1]
+
+    def _is_complete(self, commit: str) -> bool:
+        return storage.is_complete(self.spark, self._folder(commit))
+
+    def _newest_commit(self) -> int | None:
+        complete = filter(self._is_complete, self._newest_first())
+        return next((int(name.split("-")[0]) for name in complete), None)
 
     def _live_parts(self) -> tuple[list[_Part], list[_Part]]:
         """Each bucket's newest snapshot, and the changes that nothing newer has folded in."""
         stored, changes, is_folded = {}, [], False
-        for name in reversed(self._commits()):
-            if name.endswith("snapshot"):
-                stored = {part.bucket: part for part in self._parts(name)} | stored
-            elif not is_folded:
-                changes += self._parts(name)
-            is_folded = is_folded or not name.endswith("changes")
+        for name in self._newest_first():
+            if len(stored) == self._n_buckets:
+                break
+            if name.endswith("snapshot") and self._is_complete(name):
+                stored, is_folded = {part.bucket: part for part in self._parts(name)} | stored, True
+            elif not is_folded and self._is_complete(name):
+                changes, is_folded = changes + self._parts(name), name.endswith("digest")
         return list(stored.values()), changes
 
     def _parts(self, commit: str) -> list[_Part]:
@@ -142,14 +149,20 @@ class KeyedTable:
         return [_Part(commit, int(n.split("=")[1])) for n in names if n.startswith("bucket=")]
 
     @cached_property
-    def _bucket(self) -> Column:
-        """The number of buckets is fixed on first use, as the name of a file in `buckets`."""
+    def _n_buckets(self) -> int:
+        """Fixed on first use, as the name of a file in `buckets`."""
         folder = f"{self.path}/buckets"
         if not storage.child_names(self.spark, folder):
+            if self._newest_first():
+                raise ValueError(f"{self.path} has commits, but no record of their buckets.")
             storage.create_marker(self.spark, f"{folder}/{task_count(self.spark)}")
         (n_buckets,) = map(int, storage.child_names(self.spark, folder))
+        return n_buckets
+
+    @cached_property
+    def _bucket(self) -> Column:
         key = F.col(self.keys[0]).cast(self._scan([]).schema[self.keys[0]].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("bucket")
+        return F.pmod(F.xxhash64(key), F.lit(self._n_buckets)).alias("bucket")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         layout, name = self._scan([]), f"{number:010d}-{kind}"
