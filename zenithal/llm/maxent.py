@@ -27,7 +27,8 @@ LEARNING_RATE = 2 / len(FEATURES)
 # Curvature that every weight starts with; it keeps rare histories close to the unigram model.
 PRIOR_CURVATURE = 30.0
 
-_BATCH_TOKENS = 2**14
+# Features are hashed for many tokens at once, and softmaxes taken for as many as fit in the cache.
+_BATCH_TOKENS, _SOFTMAX_TOKENS = 30_000, 1000
 _BEFORE_TEXT = -1
 
 
@@ -43,15 +44,16 @@ class MaxEnt:
         joint = np.bincount(self._outputs, masses / masses.sum(), width * width)
         log_joint = np.log(np.maximum(joint, 1e-300)).reshape(width, width)
         of_classes = np.logaddexp.reduce(log_joint, axis=1, keepdims=True)
-        self._priors = [prior.astype(np.float32) for prior in (of_classes.T, log_joint - of_classes)]
+        self._priors = np.float32(of_classes.T), np.float32(log_joint - of_classes)
         self.weights = np.zeros((2, len(FEATURES), 2**hash_bits, width), np.float32)
 
     def gains(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per token of some texts, log10 of its probability over its unigram probability."""
         gains = np.zeros(len(symbols))
-        for part, _, _, targets, priors, chances in self._softmaxes(symbols, offsets):
-            each = np.arange(len(targets)), targets
-            gains[part] += np.log(np.maximum(chances[each], 1e-37)) - priors[each]
+        for part, level, rows, given, targets in self._choices(symbols, offsets):
+            gains[part] -= self._priors[level][given, targets]
+            for few, odds, totals in self._softmaxes(level, rows, given):
+                gains[part][few] += np.log(odds[np.arange(len(odds)), targets[few]] / totals)
         return gains / np.log(10)
 
     def tally(self, symbols: np.ndarray, offsets: np.ndarray, tallies: np.ndarray) -> None:
@@ -59,12 +61,19 @@ class MaxEnt:
 
         The difference is the gradient of the log likelihood.
         """
-        n_rows = 2**self._hash_bits
-        for _, level, rows, targets, _, chances in self._softmaxes(symbols, offsets):
-            columns = np.ascontiguousarray(chances.T, np.float64)
-            for own, observed, expected in zip(rows, *tallies[:, level]):
-                np.add.at(observed.reshape(-1), own * self._width + targets, 1.0)
-                expected += np.array([np.bincount(own, column, n_rows) for column in columns]).T
+        *_, n_rows, width = self.weights.shape
+        by_output = np.zeros((2, len(FEATURES), width, n_rows))
+        for _, level, rows, given, targets in self._choices(symbols, offsets):
+            chances = np.empty((width, len(targets)))
+            for few, odds, totals in self._softmaxes(level, rows, given):
+                chances[:, few] = odds.T
+                chances[:, few] *= 1 / totals
+            for own, observed in zip(rows, tallies[0, level]):
+                np.add.at(observed.reshape(-1), own * width + targets, 1.0)
+            for output, feature in np.ndindex(width, len(FEATURES)):
+                expected = np.bincount(rows[feature], chances[output], n_rows)
+                by_output[level, feature, output] += expected
+        tallies[1] += by_output.swapaxes(2, 3)
 
     def climb(self, tallies: np.ndarray, curvature: np.ndarray) -> None:
         """Take a gradient step, scaled per weight by the `curvature` gathered over all steps."""
@@ -72,24 +81,29 @@ class MaxEnt:
         curvature += (observed + expected) / 2
         self.weights += LEARNING_RATE * (observed - expected) / (curvature + PRIOR_CURVATURE)
 
-    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens and level: the rows used, the right answers, and all chances."""
+    def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Per batch of tokens and level: the rows in use, the class given, and what was chosen."""
         symbols, counts = symbols.astype(np.int64), np.diff(offsets)
         depths = ranges(np.zeros_like(counts), counts)
         for start in range(0, len(symbols), _BATCH_TOKENS):
             part = slice(start, min(len(symbols), start + _BATCH_TOKENS))
             histories = _histories(symbols, np.arange(part.start, part.stop), depths[part])
             classes, members = np.divmod(self._outputs[symbols[part]], self._width)
-            steps = (np.zeros_like(classes), classes), (classes, members)
-            for level, (given, targets) in enumerate(steps):
-                rows = (chain(histories, given) >> (64 - self._hash_bits)).view(np.int64)
-                priors = self._priors[level].take(given, axis=0)
-                scores = priors.copy()
-                for table, own in zip(self.weights[level], rows):
-                    scores += table.take(own, axis=0)
-                chances = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
-                chances /= np.einsum("ij->i", chances)[:, np.newaxis]
-                yield part, level, rows, targets, priors, chances
+            levels = (np.zeros_like(classes), classes), (classes, members)
+            for level, (given, targets) in enumerate(levels):
+                hashes = [chain(history, given) for history in histories] if level else histories
+                rows = [(own >> (64 - self._hash_bits)).view(np.int64) for own in hashes]
+                yield part, level, rows, given, targets
+
+    def _softmaxes(self, level: int, rows: list, given: np.ndarray) -> Iterator[tuple]:
+        """For a few tokens at a time, the odds of every output and their total."""
+        for start in range(0, len(given), _SOFTMAX_TOKENS):
+            few = slice(start, start + _SOFTMAX_TOKENS)
+            scores = self._priors[level].take(given[few], axis=0)
+            for table, own in zip(self.weights[level], rows):
+                scores += table.take(own[few], axis=0)
+            odds = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+            yield few, odds, np.einsum("ij->i", odds).astype(np.float64)
 
 
 def _outputs(n_symbols: int, n_outputs: int) -> np.ndarray:
@@ -98,7 +112,8 @@ def _outputs(n_symbols: int, n_outputs: int) -> np.ndarray:
         return np.arange(n_symbols)
     n_single = max(1, 3 * n_outputs // 4)
     shared = np.geomspace(n_single, n_symbols - 1, n_outputs - n_single).round()
-    return np.searchsorted(np.append(np.arange(n_single), shared), np.arange(n_symbols), "right") - 1
+    first_symbols = np.append(np.arange(n_single), shared)
+    return np.searchsorted(first_symbols, np.arange(n_symbols), "right") - 1
 
 
 def _histories(symbols: np.ndarray, positions: np.ndarray, depths: np.ndarray) -> np.ndarray:
