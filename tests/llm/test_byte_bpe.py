@@ -31,8 +31,13 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, odd_docs, libra
 
     encoded = ByteBpe(spark, **options).encode_with_digests(odd_docs)
     assert bag(encoded.collect()) == bag(expected(row[0], row[1] or "") for row in ODD_ROWS)
-    plan = plan_of(encoded)
-    assert "Exchange" not in plan and plan.count("apply(") == 2
+    assert "Exchange" not in plan_of(encoded)
+
+
+def test_no_text_is_encoded_twice_and_digests_take_one_python_step(spark, odd_docs):
+    codec = ByteBpe(spark)
+    assert plan_of(codec.decode(codec.encode(odd_docs))).count("apply(") == 2
+    assert plan_of(codec.encode_with_digests(odd_docs)).count("apply(") == 1
 
 
 @settings(database=None, deadline=None, max_examples=500)

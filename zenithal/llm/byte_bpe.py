@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.llm.blobs import read_vocabulary
-from zenithal.llm.tasks import doc_id, lengths_of, lists, offsets_of, per_row, share, whole_text
+from zenithal.llm.tasks import (
+    doc_id,
+    lengths_of,
+    lists,
+    offsets_of,
+    per_row,
+    share,
+    structs,
+    whole_text,
+)
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -65,9 +74,12 @@ class ByteBpe:
         """`encode`, with `n_tokens` and two SHA-256 digests by which a copy can be audited.
 
         `ids_sha256` is of the decimal ids joined by spaces. `decoded_sha256` is of the bytes that
-        the ids decode to, so it equals the digest of the text.
+        the ids decode to, so it equals the digest of the text. Both ways are one Python step, as a
+        second would double the workers that every executor keeps.
         """
-        return self.decode(self.encode(docs)).selectExpr(
+        codec, kind = self._codec, "struct<token_ids: array<int>, decoded: binary>"
+        both = per_row(lambda texts: codec.value.there_and_back(texts), kind, whole_text(docs))
+        return docs.select(doc_id(), F.inline(F.array(both))).selectExpr(
             "doc_id",
             "bigint(size(token_ids)) AS n_tokens",
             "sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256) AS ids_sha256",
@@ -112,6 +124,10 @@ class _Codec:
         offsets = offsets_of([len(ids) for ids in encoded])
         return lists(np.concatenate(encoded).view(np.int32), offsets)
 
+    def there_and_back(self, texts: pa.Array) -> pa.StructArray:
+        token_ids = self.encode(texts)
+        return structs(token_ids=token_ids, decoded=self.decode(token_ids))
+
     def _encode_pieces(self, text: str) -> Iterator[np.ndarray]:
         """A huge gap would overflow the stack of tiktoken's splitter, so it is merged directly."""
         for piece in safe_pieces(text, self._piece_characters):

@@ -49,6 +49,8 @@ def add_up(counts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
                 yield from held.pop().to_batches(_BATCH_ROWS)
     if held:
         yield from _summed(held).to_batches(_BATCH_ROWS)
+    # The worker lives on, and would keep the hash tables' pages through all later steps.
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
