@@ -5,11 +5,13 @@ import os
 import re
 from functools import cached_property
 from itertools import chain
+from string import ascii_letters, ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from zenithal.llm import words
 from zenithal.llm.tasks import SLICE_BYTES, lengths_of, offsets_of, ranges, run_sums, slices
@@ -37,8 +39,19 @@ _WORD_SPLITTERS = [
 # Those steps merely lower-case a word of these letters, so the library can be spared them.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+# A visible byte is spelt as itself, and the others as the characters from U+0100 on, in order.
+_HIDDEN = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_ALPHABET = [chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256)]
+
 _CALL_BYTES = 2**14
 
+# Facts about each byte. Underscores and bars may be part of a special token, so they cut nothing.
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_SMALL = np.isin(_BYTES, list(ascii_lowercase.encode()))
+_IS_PUNCTUATION = np.isin(_BYTES, list(punctuation.encode().translate(None, b"_|")))
+_ENDS_ACCENTED = ~np.isin(_BYTES, list("×÷".encode()))
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer in a `tokenizer.json` gives, adding no special tokens.
@@ -49,9 +62,8 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         self._definition = definition
         parsed = json.loads(definition)
-        self._word_end = parsed["model"].get("end_of_word_suffix")
         self._is_word_level = (
-            self._word_end
+            parsed["model"].get("end_of_word_suffix")
             and (parsed["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (parsed["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and all(re.fullmatch(r"<\|\w+\|>", t["content"]) for t in parsed["added_tokens"])
@@ -100,14 +112,15 @@ class WordEncoder:
         return entries
 
     def _ask_plain(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many words go into one call, and are parted again at the tokens that end a word."""
-        tokenizer, ends_word = self._for_plain_words
-        lowered, ids = pc.utf8_lower(plain), []
-        for part in slices(lengths_of(plain), _CALL_BYTES):
-            batch = [lowered[part].to_pylist()]
-            ids += tokenizer.encode_batch_fast(batch, True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.uint32)
-        return ids, np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
+        """These words are spelt in the byte alphabet, and go straight to the library's model."""
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        lowered = " ".join(pc.utf8_lower(plain).to_numpy(zero_copy_only=False))
+        spelt = lowered.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        for word in spelt.split(_BYTE_ALPHABET[ord(" ")]) if spelt else ():
+            tokens = tokenize(word)
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], []
@@ -121,18 +134,6 @@ class WordEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _for_plain_words(self) -> tuple[Tokenizer, np.ndarray]:
-        tokenizer = self._load()
-        tokenizer.normalizer, tokenizer.pre_tokenizer = None, tokenizer.pre_tokenizer[1]
-        vocabulary = tokenizer.get_vocab()
-        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends_word[[n for token, n in vocabulary.items() if token.endswith(self._word_end)]] = True
-        return tokenizer, ends_word
-
-    def _load(self) -> Tokenizer:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
@@ -142,10 +143,15 @@ class WordEncoder:
 
 
 def _pieces(texts: pa.Array) -> words.Words:
-    """Split at white space, and between an ASCII letter and a full stop or comma."""
+    """Split at white space, and between a Latin letter and ASCII punctuation.
+
+    A word's capital is lowered if a small letter follows, so both spellings are one word.
+    """
     content = words.TextBytes(texts)
     data = content.data
-    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
-    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
-    cuts = np.flatnonzero(follows_letter & is_stop) + 1
-    return words.runs(content, words.is_not_space(data), cuts)
+    is_inside = words.is_not_space(data)
+    marks = np.flatnonzero((is_inside & (data < ord("a")))[2:-1]) + 2
+    before, at, after = data[marks - 1], data[marks], data[marks + 1]
+    follows_letter = _IS_LETTER[before] | (data[marks - 2] == 0xC3) & _ENDS_ACCENTED[before]
+    data[marks[_IS_LETTER[at] & _IS_SMALL[after] & ~is_inside[marks - 1]]] |= 0x20
+    return words.runs(content, is_inside, marks[follows_letter & _IS_PUNCTUATION[at]])
