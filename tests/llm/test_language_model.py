@@ -82,6 +82,20 @@ def test_the_tallies_give_the_gradient_of_the_log_likelihood():
     assert (heights[0] - heights[1]) / 0.006 == pytest.approx(slope, rel=0.01)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_an_untrained_model_expects_each_class_by_its_unigram_share(width):
+    chance, n_tokens = np.random.default_rng(2), 31_500
+    masses = chance.random(width * width)
+    model = MaxEnt(masses, width, hash_bits=6)
+    tallies = np.zeros((2, *model.weights.shape))
+    model.tally(chance.integers(0, len(masses), n_tokens), np.array([0, n_tokens]), tallies)
+    observed, expected = tallies
+    assert expected.sum(axis=-1) == pytest.approx(observed.sum(axis=-1), rel=1e-5)
+    shares = masses.reshape(width, width).sum(axis=1) / masses.sum()
+    for of_feature in expected[0]:
+        assert of_feature.sum(axis=0) == pytest.approx(n_tokens * shares, rel=1e-5)
+
+
 def test_skip_features_are_learnt_and_the_number_of_tasks_changes_nothing(spark):
     pairs = [("left", "right"), ("open", "shut")]
     texts = [f"{pairs[n % 2][0]} a{n} b{n} {pairs[n % 2][1]}" for n in range(600)]

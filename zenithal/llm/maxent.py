@@ -31,6 +31,9 @@ PRIOR_CURVATURE = 30.0
 _BATCH_TOKENS, _SOFTMAX_TOKENS = 30_000, 1000
 _BEFORE_TEXT = -1
 
+# No weight counts for more than this, so that a product of odds stays within single precision.
+_MOST_WEIGHT = 48 / len(FEATURES)
+
 
 class MaxEnt:
     """The weights for symbols of the given unigram `masses`, in `width` classes of `width`.
@@ -47,6 +50,15 @@ class MaxEnt:
         self._priors = np.float32(of_classes.T), np.float32(log_joint - of_classes)
         self.weights = np.zeros((2, len(FEATURES), 2**hash_bits, width), np.float32)
 
+    @property
+    def weights(self) -> np.ndarray:
+        """The weights; change them by assignment, which renews the odds derived from them."""
+        return self._weights
+
+    @weights.setter
+    def weights(self, weights: np.ndarray) -> None:
+        self._weights, self._odds = weights, None
+
     def gains(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per token of some texts, log10 of its probability over its unigram probability."""
         gains = np.zeros(len(symbols))
@@ -59,21 +71,25 @@ class MaxEnt:
     def tally(self, symbols: np.ndarray, offsets: np.ndarray, tallies: np.ndarray) -> None:
         """Add how often each weight's event happens to `tallies[0]`, and is expected to `[1]`.
 
-        The difference is the gradient of the log likelihood.
+        The difference is the gradient of the log likelihood. Two outputs travel as one complex
+        number, which halves the scattered additions that take most of the time.
         """
         *_, n_rows, width = self.weights.shape
-        by_output = np.zeros((2, len(FEATURES), width, n_rows))
+        n_pairs = (width + 1) // 2
+        by_pair = np.zeros((2, len(FEATURES), n_pairs, n_rows), np.complex128)
+        padded = np.zeros((_SOFTMAX_TOKENS, 2 * n_pairs), np.float32)
         for _, level, rows, given, targets in self._choices(symbols, offsets):
-            chances = np.empty((width, len(targets)))
+            chances = np.empty((n_pairs, len(targets)), np.complex128)
             for few, odds, totals in self._softmaxes(level, rows, given):
-                chances[:, few] = odds.T
-                chances[:, few] *= 1 / totals
+                np.einsum("ij,i->ij", odds, np.float32(1 / totals), out=padded[: len(odds), :width])
+                chances[:, few] = padded[: len(odds)].view(np.complex64).T
             for own, observed in zip(rows, tallies[0, level]):
                 np.add.at(observed.reshape(-1), own * width + targets, 1.0)
-            for output, feature in np.ndindex(width, len(FEATURES)):
-                expected = np.bincount(rows[feature], chances[output], n_rows)
-                by_output[level, feature, output] += expected
-        tallies[1] += by_output.swapaxes(2, 3)
+            for pair, feature in np.ndindex(n_pairs, len(FEATURES)):
+                np.add.at(by_pair[level, feature, pair], rows[feature], chances[pair])
+        for level, feature in np.ndindex(2, len(FEATURES)):
+            expected = np.ascontiguousarray(by_pair[level, feature].T).view(np.float64)
+            tallies[1, level, feature] += expected[:, :width]
 
     def climb(self, tallies: np.ndarray, curvature: np.ndarray) -> None:
         """Take a gradient step, scaled per weight by the `curvature` gathered over all steps."""
@@ -96,13 +112,18 @@ class MaxEnt:
                 yield part, level, rows, given, targets
 
     def _softmaxes(self, level: int, rows: list, given: np.ndarray) -> Iterator[tuple]:
-        """For a few tokens at a time, the odds of every output and their total."""
+        """For a few tokens at a time, the odds of every output and their total.
+
+        Multiplying odds instead of adding weights takes one exponential per weight, not per token.
+        """
+        if self._odds is None:
+            self._odds = np.exp(np.clip(self.weights, -_MOST_WEIGHT, _MOST_WEIGHT))
+        prior_odds = np.exp(self._priors[level])
         for start in range(0, len(given), _SOFTMAX_TOKENS):
             few = slice(start, start + _SOFTMAX_TOKENS)
-            scores = self._priors[level].take(given[few], axis=0)
-            for table, own in zip(self.weights[level], rows):
-                scores += table.take(own[few], axis=0)
-            odds = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+            odds = prior_odds.take(given[few], axis=0)
+            for table, own in zip(self._odds[level], rows):
+                odds *= table.take(own[few], axis=0)
             yield few, odds, np.einsum("ij->i", odds).astype(np.float64)
 
 
