@@ -69,6 +69,23 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(n_symbols):
     assert masses @ 10**gains / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_text_scores_the_same_alone_as_among_others():
+    chance, model = np.random.default_rng(3), MaxEnt(np.ones(300), width=4, hash_bits=9)
+    model.weights += chance.normal(size=model.weights.shape)
+    texts = [chance.integers(0, 300, size) for size in (1, 0, 2, 3, 29_990, 40, 1, 0)]
+    alone = [model.gains(text, np.array([0, len(text)])) for text in texts]
+    together = model.gains(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert together == pytest.approx(np.concatenate(alone), abs=1e-6)
+
+
+def test_histories_spread_evenly_over_the_rows_of_weights():
+    symbols = np.random.default_rng(4).integers(0, 2**16, 100_000)
+    model = MaxEnt(np.ones(2**16), width=4, hash_bits=7)
+    tallies = np.zeros((2, *model.weights.shape))
+    model.tally(symbols, np.array([0, len(symbols)]), tallies)
+    assert tallies[0].sum(axis=-1) == pytest.approx(len(symbols) / 2**7, rel=0.25)
+
+
 def test_the_tallies_give_the_gradient_of_the_log_likelihood():
     chance = np.random.default_rng(1)
     model, text = MaxEnt(np.ones(9), 3, 3), (chance.integers(0, 9, 50), np.array([0, 20, 50]))

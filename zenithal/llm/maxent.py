@@ -11,12 +11,14 @@ So the model is normalised over the open vocabulary, and with zero weights it is
 A token is given by its symbol: its rank by frequency, the last symbol standing for all the rest.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 
-from zenithal.llm.tasks import ranges
-from zenithal.llm.words import chain
+from zenithal.llm.words import mix
 
 # How far back the tokens of each feature lie: bigram, trigram, and two skip-grams.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
@@ -29,7 +31,10 @@ PRIOR_CURVATURE = 30.0
 
 # Features are hashed for many tokens at once, and softmaxes taken for as many as fit in the cache.
 _BATCH_TOKENS, _SOFTMAX_TOKENS = 30_000, 1000
-_BEFORE_TEXT = -1
+_CACHE_LINE = 128
+
+# Hashes are 32 bits wide. The multiplier is a prime close to 2 ** 32 over the golden ratio.
+_BEFORE_TEXT, _MULTIPLIER = np.uint32(1), np.uint32(0x9E3779B1)
 
 # No weight counts for more than this, so that a product of odds stays within single precision.
 _MOST_WEIGHT = 48 / len(FEATURES)
@@ -43,8 +48,10 @@ class MaxEnt:
 
     def __init__(self, masses: np.ndarray, width: int, hash_bits: int):
         self._width, self._hash_bits = width, hash_bits
-        self._outputs = _outputs(len(masses), width * width)
-        joint = np.bincount(self._outputs, masses / masses.sum(), width * width)
+        outputs = _outputs(len(masses), width * width)
+        self._choices_of = np.array(np.divmod(outputs, width), np.min_scalar_type(width))
+        self._keys = mix(np.arange(1, len(masses) + 1, dtype=np.uint64)).astype(np.uint32)
+        joint = np.bincount(outputs, masses / masses.sum(), width * width)
         log_joint = np.log(np.maximum(joint, 1e-300)).reshape(width, width)
         of_classes = np.logaddexp.reduce(log_joint, axis=1, keepdims=True)
         self._priors = np.float32(of_classes.T), np.float32(log_joint - of_classes)
@@ -61,11 +68,12 @@ class MaxEnt:
 
     def gains(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per token of some texts, log10 of its probability over its unigram probability."""
-        gains = np.zeros(len(symbols))
+        gains, width = np.zeros(len(symbols)), self._width
         for part, level, rows, given, targets in self._choices(symbols, offsets):
-            gains[part] -= self._priors[level][given, targets]
+            gains[part] -= self._priors[level].take(given * width + targets)
             for few, odds, totals in self._softmaxes(level, rows, given):
-                gains[part][few] += np.log(odds[np.arange(len(odds)), targets[few]] / totals)
+                chosen = odds.take(np.arange(0, odds.size, width) + targets[few])
+                gains[part][few] += np.log(chosen / totals.astype(np.float64))
         return gains / np.log(10)
 
     def tally(self, symbols: np.ndarray, offsets: np.ndarray, tallies: np.ndarray) -> None:
@@ -79,14 +87,16 @@ class MaxEnt:
         by_pair = np.zeros((2, len(FEATURES), n_pairs, n_rows), np.complex128)
         padded = np.zeros((_SOFTMAX_TOKENS, 2 * n_pairs), np.float32)
         for _, level, rows, given, targets in self._choices(symbols, offsets):
-            chances = np.empty((n_pairs, len(targets)), np.complex128)
+            chances = np.empty((n_pairs, len(targets)), np.complex64)
             for few, odds, totals in self._softmaxes(level, rows, given):
-                np.einsum("ij,i->ij", odds, np.float32(1 / totals), out=padded[: len(odds), :width])
+                np.multiply(odds, 1 / totals[:, np.newaxis], out=padded[: len(odds), :width])
                 chances[:, few] = padded[: len(odds)].view(np.complex64).T
             for own, observed in zip(rows, tallies[0, level]):
                 np.add.at(observed.reshape(-1), own * width + targets, 1.0)
-            for pair, feature in np.ndindex(n_pairs, len(FEATURES)):
-                np.add.at(by_pair[level, feature, pair], rows[feature], chances[pair])
+            for pair in range(n_pairs):
+                widened = chances[pair].astype(np.complex128)
+                for own, expected in zip(rows, by_pair[level, :, pair]):
+                    np.add.at(expected, own, widened)
         for level, feature in np.ndindex(2, len(FEATURES)):
             expected = np.ascontiguousarray(by_pair[level, feature].T).view(np.float64)
             tallies[1, level, feature] += expected[:, :width]
@@ -98,33 +108,30 @@ class MaxEnt:
         self.weights += LEARNING_RATE * (observed - expected) / (curvature + PRIOR_CURVATURE)
 
     def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per batch of tokens and level: the rows in use, the class given, and what was chosen."""
-        symbols, counts = symbols.astype(np.int64), np.diff(offsets)
-        depths = ranges(np.zeros_like(counts), counts)
-        for start in range(0, len(symbols), _BATCH_TOKENS):
-            part = slice(start, min(len(symbols), start + _BATCH_TOKENS))
-            histories = _histories(symbols, np.arange(part.start, part.stop), depths[part])
-            classes, members = np.divmod(self._outputs[symbols[part]], self._width)
-            levels = (np.zeros_like(classes), classes), (classes, members)
-            for level, (given, targets) in enumerate(levels):
-                hashes = [chain(history, given) for history in histories] if level else histories
-                rows = [(own >> (64 - self._hash_bits)).view(np.int64) for own in hashes]
-                yield part, level, rows, given, targets
-
-    def _softmaxes(self, level: int, rows: list, given: np.ndarray) -> Iterator[tuple]:
+        """Per level and batch of tokens: the rows in use, the class given, and what was chosen."""
+        histories = _histories(self._keys.take(symbols), offsets)
+        choices = self._choices_of.take(symbols, axis=1)
+        for level, start in product(range(2), range(0, len(symbols), _BATCH_TOKENS)):
+            part = slice(start, start + _BATCH_TOKENS)
+            given, hashes = level * choices[0, part], histories[:, part]
+            rows = (_extend(hashes, given) if level else hashes) >> (32 - self._hash_bits)
+            yield part, level, *(n.astype(np.int64) for n in (rows, given, choices[level, part]))
+
+    def _softmaxes(self, level: int, rows: np.ndarray, given: np.ndarray) -> Iterator[tuple]:
         """For a few tokens at a time, the odds of every output and their total.
 
         Multiplying odds instead of adding weights takes one exponential per weight, not per token.
         """
         if self._odds is None:
-            self._odds = np.exp(np.clip(self.weights, -_MOST_WEIGHT, _MOST_WEIGHT))
+            clipped = np.clip(self.weights, -_MOST_WEIGHT, _MOST_WEIGHT)
+            self._odds = np.exp(clipped, out=_aligned(clipped.shape))
         prior_odds = np.exp(self._priors[level])
         for start in range(0, len(given), _SOFTMAX_TOKENS):
             few = slice(start, start + _SOFTMAX_TOKENS)
             odds = prior_odds.take(given[few], axis=0)
             for table, own in zip(self._odds[level], rows):
                 odds *= table.take(own[few], axis=0)
-            yield few, odds, np.einsum("ij->i", odds).astype(np.float64)
+            yield few, odds, np.einsum("ij->i", odds)
 
 
 def _outputs(n_symbols: int, n_outputs: int) -> np.ndarray:
@@ -137,11 +144,22 @@ def _outputs(n_symbols: int, n_outputs: int) -> np.ndarray:
     return np.searchsorted(first_symbols, np.arange(n_symbols), "right") - 1
 
 
-def _histories(symbols: np.ndarray, positions: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, for tokens that lie `depths` into their texts."""
-    histories = np.ones((len(FEATURES), len(positions)), np.uint64)
-    for history, distances in zip(histories, FEATURES):
-        for distance in distances:
-            earlier = symbols.take(positions - distance, mode="clip")
-            history[:] = chain(history, np.where(depths >= distance, earlier, _BEFORE_TEXT))
-    return histories
+def _histories(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of hashes per feature, for the tokens with these `keys` in texts between `offsets`."""
+    firsts, earlier = offsets[offsets < len(keys)], [keys]
+    for _ in range(max(map(max, FEATURES))):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][firsts] = _BEFORE_TEXT
+    return np.array([reduce(_extend, [earlier[back] for back in feature]) for feature in FEATURES])
+
+
+def _extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hashes of histories with one more number each; their top bits are the best mixed."""
+    return ((hashes ^ (hashes >> 15)) * _MULTIPLIER + following) * _MULTIPLIER
+
+
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """Room for single-precision numbers whose rows straddle as few cache lines as can be."""
+    n_bytes = 4 * math.prod(shape)
+    room = np.empty(n_bytes + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:n_bytes].view(np.float32).reshape(shape)
