@@ -20,6 +20,9 @@ BROADCAST_BYTES = 128 * 2**20
 # Salting aims at this many equal shares of the work per task, so that chance evens out.
 SHARES_PER_TASK = 4
 
+# A group of at most this many rows is not worth sharing among tasks.
+LANE_ROWS = 100_000
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan of a few small files among all cores; any other is left unshuffled."""
@@ -183,6 +186,31 @@ class Lookup:
         return split.where("n_lanes * n_parts > 1")
 
 
+class GroupSizes:
+    """Known sizes of groups, which tell the hot ones without another pass over their rows.
+
+    `groups` is a staged table with one row per key, whose column `size` counts that key's rows.
+    """
+
+    def __init__(self, groups: DataFrame, keys: Sequence[str], size: str):
+        self.keys = list(keys)
+        measures = groups.selectExpr("count(*)", f"max({size})", f"sum({size})").first()
+        self.n_groups, self.largest, n_rows = (measure or 0 for measure in measures)
+        shares = SHARES_PER_TASK * task_count(groups.sparkSession)
+        self._share = max(LANE_ROWS, math.ceil(n_rows / shares))
+        hot = groups.where(F.col(size) > self._share)
+        self._hot_keys = choose(hot, *keys, n_parts="1", n_lanes=f"ceil({size} / {self._share})")
+
+    def join(self, rows: DataFrame, row_key: str, table: DataFrame) -> DataFrame:
+        """Join the groups' `rows`, told apart by `row_key`, to a `table` of one row per group.
+
+        Groups with more than one share of all rows are salted; they are fewer than the shares.
+        """
+        if self.largest <= self._share:
+            return rows.join(table, self.keys)
+        return salted_join(rows, row_key, table, self.keys, self._hot_keys)
+
+
 def _one_of(count: int | str, key: str) -> str:
     return f"pmod(xxhash64({key}), {count})"
 

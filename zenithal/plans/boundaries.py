@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zenithal.functions.astrometry import CATALOG_DIRECTION
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.functions.vectors import Vector, axes
+from zenithal.operators.joins import GroupSizes
 from zenithal.operators.ordering import first, following, group_sum, over_groups, running_sum
 from zenithal.plans.stars import EPOCH_YEAR, keep_positioned, with_epoch, with_ra_hours
 from zenithal.workspace import stage
@@ -84,9 +85,9 @@ def boundary_table(raw: DataFrame, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """The stored boundaries: closed rings with gap-free ids from 0, in order of appearance."""
     points = ring_points(raw)
     sizes = _staged_sizes(points)
-    n_rings, longest_ring = sizes.selectExpr("count(*)", "max(n_vertices)").first()
-    first_ids = _ranked(sizes, n_rings).select(*RING, "first_id")
-    vertices = closed_rings(points, longest_ring).join(first_ids, RING)
+    rings = GroupSizes(sizes, RING, "n_vertices")
+    first_ids = _ranked(sizes, rings.n_groups).select(*RING, "first_id")
+    vertices = rings.join(closed_rings(points, rings.largest), "vertex_order", first_ids)
     numbered = vertices.selectExpr(
         "first_id + vertex_order AS id", *RING, "dec_degrees", "ra_hours", "vertex_order"
     )

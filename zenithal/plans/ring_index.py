@@ -17,7 +17,7 @@ from zenithal.functions.astrometry import AT
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import cell_of, cubes, with_cells_near
-from zenithal.operators.joins import Lookup
+from zenithal.operators.joins import GroupSizes, Lookup
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
 from zenithal.session import task_count
@@ -116,8 +116,9 @@ class RingIndex:
 
     def _sides_by_wedge(self, *kept: str, **formulas: str) -> DataFrame:
         """One row per side and `wedge` it passes through: `span` of them from `first_wedge`."""
+        sizes = GroupSizes(self.rings, ["ring_id"], "n_sides")
         spanned = derive(
-            self.sides.join(self.rings.select("ring_id", "n_wedges"), "ring_id"),
+            sizes.join(self.sides, "vertex_order", self.rings.select("ring_id", "n_wedges")),
             lowest=_wedge(f"bearing + least(turn, 0) - {SLACK}"),
             highest=_wedge(f"bearing + greatest(turn, 0) + {SLACK}"),
             first_wedge="pmod(lowest, n_wedges)",
