@@ -6,12 +6,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, split_words
-from zenithal.llm import queries
+from zenithal.llm import language_model, queries, words
 from zenithal.llm.language_model import Training, fit_language_model, score_documents
-from zenithal.llm.maxent import MaxEnt
+from zenithal.llm.maxent import MaxEnt, histories_of
 
 SMALL = Training(head_tokens=40, width=4, hash_bits=8, n_steps=2)
 
@@ -20,6 +21,11 @@ def tokens_of(text: str | None) -> list:
     return [*split_words(lower_ascii(text)), None]
 
 
+def in_context(symbols: np.ndarray, offsets) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts between `offsets`, and their histories."""
+    return symbols, histories_of(words.mix(symbols.astype(np.uint64) + 1), np.array(offsets))
+
+
 def unigram_scores(training: list, rows: list) -> list[tuple]:
     """(doc_id, n_tokens, n_known, base_score) of each row."""
     counts = Counter(token for row in training for token in tokens_of(row[1]))
@@ -63,9 +69,9 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(n_symbols):
     model = MaxEnt(masses, width=4, hash_bits=5)
     texts = np.array([[0, n_symbols // 2, 0, last] for last in range(n_symbols)])
     offsets = 4 * np.arange(n_symbols + 1)
-    assert model.gains(texts.ravel(), offsets) == pytest.approx(0, abs=1e-5)
+    assert model.gains(*in_context(texts.ravel(), offsets)) == pytest.approx(0, abs=1e-5)
     model.weights += chance.normal(size=model.weights.shape)
-    gains = model.gains(texts.ravel(), offsets)[3::4]
+    gains = model.gains(*in_context(texts.ravel(), offsets))[3::4]
     assert masses @ 10**gains / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -73,8 +79,8 @@ def test_a_text_scores_the_same_alone_as_among_others():
     chance, model = np.random.default_rng(3), MaxEnt(np.ones(300), width=4, hash_bits=9)
     model.weights += chance.normal(size=model.weights.shape)
     texts = [chance.integers(0, 300, size) for size in (1, 0, 2, 3, 29_990, 40, 1, 0)]
-    alone = [model.gains(text, np.array([0, len(text)])) for text in texts]
-    together = model.gains(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    alone = [model.gains(*in_context(text, [0, len(text)])) for text in texts]
+    together = model.gains(*in_context(np.concatenate(texts), np.cumsum([0, *map(len, texts)])))
     assert together == pytest.approx(np.concatenate(alone), abs=1e-6)
 
 
@@ -82,13 +88,13 @@ def test_histories_spread_evenly_over_the_rows_of_weights():
     symbols = np.random.default_rng(4).integers(0, 2**16, 100_000)
     model = MaxEnt(np.ones(2**16), width=4, hash_bits=7)
     tallies = np.zeros((2, *model.weights.shape))
-    model.tally(symbols, np.array([0, len(symbols)]), tallies)
+    model.tally(*in_context(symbols, [0, len(symbols)]), tallies)
     assert tallies[0].sum(axis=-1) == pytest.approx(len(symbols) / 2**7, rel=0.25)
 
 
 def test_the_tallies_give_the_gradient_of_the_log_likelihood():
     chance = np.random.default_rng(1)
-    model, text = MaxEnt(np.ones(9), 3, 3), (chance.integers(0, 9, 50), np.array([0, 20, 50]))
+    model, text = MaxEnt(np.ones(9), 3, 3), in_context(chance.integers(0, 9, 50), [0, 20, 50])
     tallies, nudge = np.zeros((2, *model.weights.shape)), chance.normal(size=model.weights.shape)
     model.tally(*text, tallies)
     heights = []
@@ -105,7 +111,7 @@ def test_an_untrained_model_expects_each_class_by_its_unigram_share(width):
     masses = chance.random(width * width)
     model = MaxEnt(masses, width, hash_bits=6)
     tallies = np.zeros((2, *model.weights.shape))
-    model.tally(chance.integers(0, len(masses), n_tokens), np.array([0, n_tokens]), tallies)
+    model.tally(*in_context(chance.integers(0, len(masses), n_tokens), [0, n_tokens]), tallies)
     observed, expected = tallies
     assert expected.sum(axis=-1) == pytest.approx(observed.sum(axis=-1), rel=1e-5)
     shares = masses.reshape(width, width).sum(axis=1) / masses.sum()
@@ -126,6 +132,41 @@ def test_skip_features_are_learnt_and_the_number_of_tasks_changes_nothing(spark)
     assert scores[0] == pytest.approx(scores[1], rel=1e-5)
 
 
+@pytest.mark.parametrize("head_tokens", [2**18, 40])
+def test_the_rarest_words_of_a_large_vocabulary_predict_each_other(spark, head_tokens):
+    filler = [" ".join(f"w{n}" for n in range(start, 70_000, 50)) for start in range(50)] * 9
+    pairs = [f"cue{n} reply{n}" for n in range(20)]
+    docs = documents(spark, enumerate(filler + pairs * 8))
+    model = fit_language_model(docs, Training(head_tokens=head_tokens, hash_bits=15, n_steps=2))
+    crossed = [f"cue{n} reply{(n + 1) % 20}" for n in range(20)]
+    rows = sorted(score_documents(documents(spark, enumerate(pairs + crossed)), model).collect())
+    right, wrong = np.reshape([row.score for row in rows], (2, -1))
+    assert (right - wrong).mean() > 0.05
+
+
+def test_head_tail_and_unknown_tokens_have_own_chances_that_add_up_to_one(spark, monkeypatch):
+    vocabulary = [f"w{n}" for n in range(150)]
+    texts = [f"cue {word} w{n % 7}" for n, word in enumerate(vocabulary)]
+    texts += [f"{word} cue" for word in vocabulary[::2]]
+    model = fit_language_model(documents(spark, enumerate(texts)), SMALL)
+    probes = [f"cue {word}" for word in [*vocabulary, "cue", "unseen"]] + ["cue"]
+    monkeypatch.setattr(language_model, "_CLASS_TOKENS", 4)
+    rows = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
+    tokens, offsets = language_model._tokenise(pa.array(probes))
+    ranks, symbols = model.head.rank(tokens)
+    gains = model.maxent.gains(symbols, histories_of(tokens, offsets))
+    endings = (model.head.scores[ranks] + gains)[offsets[1:] - 1]
+    *continued, cue = np.array([row.score for row in rows]) - endings
+    chances = 10 ** (np.array(continued) - cue)
+    assert chances.sum() + 10 ** endings[-1] == pytest.approx(1, abs=1e-5)
+
+
+def test_the_tables_grow_with_the_corpus(spark):
+    corpora = (documents(spark, [(0, "some words " * n)]) for n in (10, 10_000, 160_000))
+    sizes = [fit_language_model(docs, SMALL).maxent.weights.shape[2] for docs in corpora]
+    assert sizes == [2**8, 2**10, 2**12]
+
+
 def test_without_training_text_only_the_unknown_token_exists(odd_docs, no_docs):
     model = fit_language_model(no_docs)
     assert score_documents(no_docs, model).collect() == []

@@ -1,26 +1,30 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it.
 
 A text's tokens are its words between ASCII white space, with A-Z lower-cased, and then one end
-token. Tokens are told apart by 64-bit hashes. The model refines a smoothed unigram model, whose
-counts stay in a Spark table however large the vocabulary grows: only its head is broadcast, and
-the rest is joined.
+token. Tokens are told apart by 64-bit hashes. The model refines a smoothed unigram model, and every
+token of the training texts is an output of its own.
+
+Only the head of the vocabulary is broadcast. The tail is dealt by hash into classes, and the
+broadcast model predicts a head token, a tail class, or the unknown token. Each tail class has a
+model of its members, which is trained within one task and stays in a Spark table.
 """
 
 import math
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.llm import words
-from zenithal.llm.maxent import MaxEnt
+from zenithal.llm.maxent import FEATURES, MaxEnt, bits_for, histories_of, level_count
 from zenithal.llm.tasks import (
     SLICE_BYTES,
     doc_id,
@@ -34,20 +38,25 @@ from zenithal.llm.tasks import (
     whole_text,
 )
 from zenithal.llm.vocabulary import add_up, frequency_bands
+from zenithal.operators.joins import Lookup
 from zenithal.session import task_count
 from zenithal.workspace import stage
 
 SMOOTHING = 0.1
 END_TOKEN = 0
 
-# Symbols are stored in two bytes each.
-_MOST_SYMBOLS = 2**16
+# Tallies are added up in blocks of this many weights, and are fetched so many blocks at once.
+_BLOCK, _BLOCKS_AT_ONCE = 2**14, 2**7
 
-# Tallies are added up in blocks of this many numbers, each block by whichever task it falls to.
-_BLOCK = 2**11
+# A tail class is sized for at most about this many tokens, and scores about as many in one call.
+_CLASS_TOKENS = 2**18
 
-_SCORES = """struct<n_tokens: long, n_in_head: long, head_score: double, gain: double,
-    rare: array<long>>"""
+_HISTORY = [f"history{number}" for number in range(len(FEATURES))]
+_VISIT = ", ".join(["tail_class INT", "token BIGINT", *(f"{name} INT" for name in _HISTORY)])
+_TAIL = "tail_class INT, tokens BINARY, counts BINARY, weights BINARY"
+_TAIL_SCORES = "row_no BIGINT, n BIGINT, gain DOUBLE"
+_SCORES = f"""struct<n_tokens: long, n_in_head: long, head_score: double, gain: double,
+    rare: array<struct<{_VISIT}, class_gain FLOAT>>>"""
 
 
 @dataclass(frozen=True)
@@ -57,65 +66,113 @@ class Training:
     head_tokens: int = 2**18
     """The most tokens whose counts are broadcast."""
     width: int = 32
-    """The number of classes, and of members in a class."""
+    """The number of outputs of one softmax."""
     hash_bits: int = 13
-    """Each feature has 2 ** hash_bits rows of weights at either level."""
+    """Each broadcast feature has at least 2 ** hash_bits rows per level; see `table_bits`."""
     n_steps: int = 6
     """The corpus is dealt into this many parts, and each makes one gradient update."""
     tokens_per_task: int = 4_000_000
     """A task reads at least about this many tokens for the gradient that it sends."""
+    rows_per_root: float = 6.0
+    """Broadcast rows per feature and level, over the square root of the training tokens."""
+
+    def table_bits(self, n_tokens: int) -> int:
+        """The hash bits of the broadcast model for a corpus of `n_tokens`.
+
+        Only histories that recur move their weights far. By Zipf's law those grow more slowly
+        than the corpus, and so do the rows.
+        """
+        return max(self.hash_bits, bits_for(self.rows_per_root * math.sqrt(n_tokens)))
 
 
 DEFAULT_TRAINING = Training()
 
 
 class _Head:
-    """The most frequent tokens, by falling count."""
+    """The broadcast symbols: frequent tokens by falling count, tail classes, the unknown token."""
 
-    def __init__(self, table: pa.Table, n_tokens: int, n_distinct: int):
+    def __init__(self, table: pa.Table, class_masses: np.ndarray, total_mass: float):
         table = table.sort_by([("n", "descending"), ("token", "ascending")])
         self._index = words.HashIndex(table["token"].to_numpy().view(np.uint64))
-        self.total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
+        self._n_frequent, self._n_classes = len(table), len(class_masses)
+        self.total_mass, self.unknown = total_mass, len(table) + len(class_masses)
         masses = table["n"].to_numpy() + SMOOTHING
-        self.scores = np.append(np.log10(masses / self.total_mass), 0)
-        own = masses[: _MOST_SYMBOLS - 1]
-        self.symbol_masses = np.append(own, max(SMOOTHING, self.total_mass - own.sum()))
+        self.scores = np.append(np.log10(masses / total_mass), 0)
+        self.symbol_masses = np.concatenate([masses, class_masses, [SMOOTHING]])
 
     def rank(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1 beyond the head; and its symbol."""
+        """Each token's rank, or -1 beyond the head; and its symbol, if it was seen in training."""
         ranks = self._index.find(tokens)
-        symbols = np.minimum(ranks.view(np.uint32), len(self.symbol_masses) - 1)
-        return ranks, symbols.astype(np.uint16)
+        symbols, rare = ranks.copy(), np.flatnonzero(ranks < 0)
+        symbols[rare] = self._n_frequent + self._classes(tokens[rare])
+        return ranks, symbols
+
+    def visits(self, tokens: np.ndarray, histories: np.ndarray) -> dict[str, np.ndarray]:
+        """The `_VISIT` columns, which take tokens beyond the head to the model of their class."""
+        columns = {"tail_class": self._classes(tokens), "token": tokens.view(np.int64)}
+        return columns | dict(zip(_HISTORY, histories.view(np.int32)))
+
+    def _classes(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens.view(np.int64) % self._n_classes).astype(np.int32)
+
+
+class _SharedMaxEnt:
+    """A broadcast model. Its weights travel apart from its code, which spares copies of them."""
+
+    def __init__(self, spark: SparkSession, maxent: MaxEnt):
+        shell = copy(maxent)
+        shell.weights = None
+        self._shell = share(spark, shell)
+        self._weights = spark.sparkContext.broadcast(maxent.weights)
+
+    @property
+    def value(self) -> MaxEnt:
+        """The model, within a task."""
+        self._shell.value.weights = self._weights.value
+        return self._shell.value
+
+    def destroy(self) -> None:
+        """Release the model everywhere."""
+        self._shell.destroy()
+        self._weights.destroy()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `fit_language_model` learnt: the `counts` of `n_tokens` tokens, and the weights."""
+    """What `fit_language_model` learnt from `n_tokens` tokens; `tail` has a row per class."""
 
-    counts: DataFrame
     n_tokens: int
     head: _Head
     maxent: MaxEnt
+    tail: DataFrame
 
 
 def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> LanguageModel:
     """Count every token of `docs`, and train on every one of them once.
 
     In each step the tasks compute the gradient of their texts, a shuffle adds those up block by
-    block, and the weights, whose number is fixed, are updated. With no documents there is
-    only the unknown token, which is then certain.
+    block, and the broadcast weights are updated. Tokens beyond the head are also shuffled to their
+    class, which takes the same steps. With no documents there is only the unknown token, which is
+    then certain.
     """
-    texts = docs.select(doc_id(), whole_text(docs).alias("text"))
+    spark, step = docs.sparkSession, F.pmod(F.xxhash64(doc_id()), F.lit(training.n_steps))
+    texts = docs.select(whole_text(docs).alias("text"), step.cast("int").alias("step"))
+    texts = stage(texts, partition_by=["step"])
     partial_counts = texts.select("text").mapInArrow(
         lambda batches: add_up(map(_count_tokens, batches)), "token BIGINT, n BIGINT"
     )
     counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, head = _measure(counts, training.head_tokens)
-    maxent = MaxEnt(head.symbol_masses, training.width, training.hash_bits)
+    maxent = MaxEnt(head.symbol_masses, training.width, training.table_bits(n_tokens))
+    shared_head = share(spark, head)
     if n_tokens:
         n_tasks = math.ceil(n_tokens / training.n_steps / training.tokens_per_task)
-        _train(maxent, texts, head, training.n_steps, min(n_tasks, task_count(docs.sparkSession)))
-    return LanguageModel(counts, n_tokens, head, maxent)
+        _train(maxent, texts, shared_head, training.n_steps, min(n_tasks, task_count(spark)))
+    visits = texts.mapInArrow(partial(_tail_visits, shared_head), f"{_VISIT}, step INT")
+    classes = visits.groupBy("tail_class")
+    tail = stage(classes.applyInArrow(lambda own: _fit_class(own, training.width), _TAIL))
+    shared_head.unpersist()
+    return LanguageModel(n_tokens, head, maxent, tail)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,15 +182,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     a token seen c times has (c + 0.1) / (N + 0.1 (V + 1)), for N tokens of V kinds in training.
     A null or empty text is just the end token.
     """
-    shared = share(docs.sparkSession, (model.head, model.maxent))
-    scores = per_row(lambda texts: _score(*shared.value, texts), _SCORES, whole_text(docs))
+    spark, texts = docs.sparkSession, whole_text(docs)
+    head, maxent = share(spark, model.head), _SharedMaxEnt(spark, model.maxent)
+    scores = per_row(lambda part: _score(head.value, maxent.value, part), _SCORES, texts)
     rows = docs.select(doc_id(), scores.alias("scores")).select("doc_id", "scores.*")
     rows = stage(derive(rows, row_no="monotonically_increasing_id()"))
 
-    visits = choose(rows, "row_no", token="explode(rare)").join(model.counts, "token")
-    rare = visits.groupBy("row_no").agg(
+    known = _score_tail(rows.selectExpr("row_no", "inline(rare)"), model)
+    rare = known.groupBy("row_no").agg(
         F.count("*").alias("n_rare_known"),
         F.expr(f"sum(log10(1 + n / {double(SMOOTHING)})) AS above_unknown"),
+        F.sum("gain").alias("rare_gain"),
     )
     unknown_score = double(math.log10(SMOOTHING / model.head.total_mass))
     return choose(
@@ -143,7 +202,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         n_known="n_in_head + coalesce(n_rare_known, 0)",
         base_score=f"""head_score + (n_tokens - n_in_head) * {unknown_score}
             + coalesce(above_unknown, 0)""",
-        score="base_score + gain",
+        score="base_score + gain + coalesce(rare_gain, 0)",
     )
 
 
@@ -167,86 +226,146 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.Table:
 
 
 def _measure(counts: DataFrame, head_tokens: int) -> tuple[int, _Head]:
-    n_tokens, n_distinct, is_in_head = 0, 0, F.lit(False)
+    n_tokens, n_distinct, is_in_head, tail_tokens, tail_kinds = 0, 0, F.lit(False), 0, 0
     for band in frequency_bands(counts):
         n_tokens, n_distinct = n_tokens + band.total, n_distinct + band.n_kinds
         if n_distinct <= head_tokens:
             is_in_head = F.col("n") >= band.least
-    return n_tokens, _Head(counts.where(is_in_head).toArrow(), n_tokens, n_distinct)
-
-
-def _train(maxent: MaxEnt, texts: DataFrame, head: _Head, n_steps: int, n_tasks: int) -> None:
-    spark = texts.sparkSession
-    shared_head = share(spark, head)
-    symbols = per_row(lambda part: _pack_symbols(shared_head.value, part), "binary", F.col("text"))
-    step = F.pmod(F.xxhash64("doc_id"), F.lit(n_steps))
-    parts = stage(texts.select(symbols.alias("symbols"), step.alias("step")), partition_by=["step"])
-    shared_head.unpersist()
-
-    curvature = np.zeros(maxent.weights.shape)
+        else:
+            tail_tokens, tail_kinds = tail_tokens + band.total, tail_kinds + band.n_kinds
+    masses = np.zeros(math.ceil(max(1, math.sqrt(tail_kinds), tail_tokens / _CLASS_TOKENS)))
+    classes = counts.where(~is_in_head).groupBy(F.pmod("token", F.lit(len(masses))))
+    for number, total, n_kinds in classes.agg(F.sum("n"), F.count("*")).collect():
+        masses[number] = total + SMOOTHING * n_kinds
+    total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
+    return n_tokens, _Head(counts.where(is_in_head).toArrow(), masses, total_mass)
+
+
+def _train(maxent: MaxEnt, texts: DataFrame, head: Broadcast, n_steps: int, n_tasks: int) -> None:
+    curvature = np.zeros_like(maxent.weights)
+    n_parts = math.ceil(maxent.weights.size / _BLOCK / _BLOCKS_AT_ONCE)
     for number in range(n_steps):
-        current = share(spark, maxent)
-        part = parts.where(F.col("step") == number).select("symbols").coalesce(n_tasks)
-        blocks = part.mapInArrow(partial(_tally, current), "block INT, tallies BINARY")
-        sums = blocks.repartition("block").mapInArrow(_add_blocks, blocks.schema).toArrow()
-        tallies = _zero_blocks(maxent)
-        if len(sums):
-            tallies[sums["block"].to_numpy()] = _unpack_blocks(sums["tallies"].combine_chunks())
-        maxent.climb(_as_tallies(tallies, maxent), curvature)
-        current.unpersist()
-
-
-def _pack_symbols(head: _Head, texts: pa.Array) -> pa.Array:
-    tokens, offsets = _tokenise(texts)
-    documents = np.split(head.rank(tokens)[1], offsets[1:-1])
-    return pa.array([symbols.tobytes() for symbols in documents], pa.binary())
-
-
-def _tally(current: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = _SharedMaxEnt(texts.sparkSession, maxent)
+        part = texts.where(F.col("step") == number).select("text").coalesce(n_tasks)
+        blocks = part.mapInArrow(partial(_tally, head, current), "block INT, tallies BINARY")
+        dealt = blocks.repartition(max(n_parts, n_tasks), "block")
+        sums = dealt.mapInArrow(_add_blocks, blocks.schema).rdd.persist(StorageLevel.DISK_ONLY)
+        # Counting adds up all parts side by side; they are then fetched one at a time.
+        sums.count()
+        for block, tallies in sums.toLocalIterator():
+            maxent.climb(np.frombuffer(tallies, np.float32), curvature, _span(block))
+        sums.unpersist().cleanShuffleDependencies()
+        current.destroy()
+
+
+def _tally(
+    head: Broadcast, current: _SharedMaxEnt, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     maxent = current.value
-    blocks = _zero_blocks(maxent)
+    tallies = np.zeros(maxent.weights.shape, np.uint32), np.zeros(maxent.weights.shape)
     for batch in batches:
-        for part in slices(lengths_of(batch["symbols"]), 4 * SLICE_BYTES):
-            packed = words.TextBytes(batch["symbols"][part])
-            symbols, offsets = packed.data.view(np.uint16), packed.offsets // 2
-            maxent.tally(symbols, offsets, _as_tallies(blocks, maxent))
-    touched = np.flatnonzero(blocks.any(axis=1))
-    yield _pack_blocks(touched, blocks.astype(np.float32)[touched])
+        for part in slices(lengths_of(batch["text"]), SLICE_BYTES):
+            tokens, offsets = _tokenise(batch["text"][part])
+            maxent.tally(head.value.rank(tokens)[1], histories_of(tokens, offsets), tallies)
+    for block in range(math.ceil(maxent.weights.size / _BLOCK)):
+        own = np.array([side.reshape(-1)[_span(block)] for side in tallies], np.float32)
+        if own.any():
+            yield _pack_block(block, own)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
-        for block, tallies in zip(batch["block"].to_pylist(), _unpack_blocks(batch["tallies"])):
-            sums[block] = sums.get(block, np.float64(0)) + tallies
-    yield _pack_blocks(np.array(list(sums), np.int32), np.array(list(sums.values()), np.float32))
+        for block, tallies in zip(batch["block"].to_pylist(), batch["tallies"]):
+            sums[block] = sums.get(block, np.float64(0)) + _unpack(tallies, np.float32)
+    for block, tallies in sums.items():
+        yield _pack_block(block, tallies)
+
+
+def _span(block: int) -> slice:
+    return slice(block * _BLOCK, (block + 1) * _BLOCK)
+
+
+def _pack_block(block: int, tallies: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": np.int32([block]), "tallies": [np.float32(tallies).tobytes()]})
 
 
-def _zero_blocks(maxent: MaxEnt) -> np.ndarray:
-    return np.zeros((math.ceil(2 * maxent.weights.size / _BLOCK), _BLOCK))
+def _unpack(packed: pa.Scalar, dtype: type) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), dtype)
 
 
-def _as_tallies(blocks: np.ndarray, maxent: MaxEnt) -> np.ndarray:
-    return blocks.reshape(-1)[: 2 * maxent.weights.size].reshape(2, *maxent.weights.shape)
+def _tail_visits(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(lengths_of(batch["text"]), SLICE_BYTES):
+            tokens, offsets = _tokenise(batch["text"][part])
+            rare = np.flatnonzero(head.value.rank(tokens)[0] < 0)
+            histories = histories_of(tokens, offsets).take(rare, axis=1)
+            steps = np.repeat(batch["step"][part].to_numpy(), np.diff(offsets))[rare]
+            yield pa.record_batch(head.value.visits(tokens[rare], histories) | {"step": steps})
+
 
+def _visit_histories(visits: pa.Table) -> np.ndarray:
+    return np.array([visits[name].to_numpy() for name in _HISTORY]).view(np.uint32)
 
-def _pack_blocks(numbers: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
-    packed = pa.array([block.tobytes() for block in blocks], pa.binary())
-    return pa.record_batch({"block": numbers.astype(np.int32), "tallies": packed})
 
+def _class_model(counts: np.ndarray, width: int) -> MaxEnt:
+    """An untrained model of a tail class, with a weight per feature for each training token."""
+    n_rows = counts.sum() / (width * level_count(len(counts), width))
+    return MaxEnt(counts + SMOOTHING, width, bits_for(n_rows))
 
-def _unpack_blocks(packed: pa.Array) -> np.ndarray:
-    return words.TextBytes(packed).data.view(np.float32).reshape(-1, _BLOCK)
+
+def _fit_class(visits: pa.Table, width: int) -> pa.Table:
+    tokens, _, members, counts = np.unique_all(visits["token"].to_numpy())
+    maxent, histories = _class_model(counts, width), _visit_histories(visits)
+    steps, curvature = visits["step"].to_numpy(), np.zeros_like(maxent.weights)
+    for step in np.unique(steps):
+        own, tallies = np.flatnonzero(steps == step), np.zeros((2, *maxent.weights.shape))
+        maxent.tally(members[own], histories.take(own, axis=1), tallies)
+        maxent.climb(tallies, curvature)
+    learnt = {"tokens": tokens, "counts": counts, "weights": maxent.weights}
+    packed = {name: [values.tobytes()] for name, values in learnt.items()}
+    return pa.table({"tail_class": visits["tail_class"][:1]} | packed)
 
 
 def _score(head: _Head, maxent: MaxEnt, texts: pa.Array) -> pa.Array:
+    """Tokens beyond the head count as unknown here; `class_gain` corrects that for a known one."""
     tokens, offsets = _tokenise(texts)
-    ranks, symbols = head.rank(tokens)
+    (ranks, symbols), histories = head.rank(tokens), histories_of(tokens, offsets)
+    gains = maxent.gains(np.where(ranks < 0, head.unknown, symbols), histories)
     rare = np.flatnonzero(ranks < 0)
+    before_rare = histories.take(rare, axis=1)
+    class_gains = (maxent.gains(symbols[rare], before_rare) - gains[rare]).astype(np.float32)
+    visits = structs(**head.visits(tokens[rare], before_rare), class_gain=class_gains)
     return structs(
         n_tokens=np.diff(offsets),
         n_in_head=run_sums(ranks >= 0, offsets),
         head_score=run_sums(head.scores[ranks], offsets, np.float64),
-        gain=run_sums(maxent.gains(symbols, offsets), offsets, np.float64),
-        rare=lists(tokens[rare].view(np.int64), np.searchsorted(rare, offsets)),
+        gain=run_sums(gains, offsets, np.float64),
+        rare=lists(visits, np.searchsorted(rare, offsets)),
+    )
+
+
+def _score_tail(visits: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `_TAIL_SCORES` of the visits by known tokens. A busy class is shared among lanes."""
+    n_lanes = F.ceil(F.count("*") / _CLASS_TOKENS).alias("lanes")
+    lanes = Lookup(visits.groupBy("tail_class").agg(n_lanes), ["tail_class"])
+    dealt = derive(lanes.join(visits, "row_no"), lane="pmod(xxhash64(row_no), lanes)")
+    copies = derive(lanes.join(model.tail, "tail_class"), lane="explode(sequence(0L, lanes - 1))")
+    dealt, copies = (rows.drop("lanes").groupBy("tail_class", "lane") for rows in (dealt, copies))
+    width = model.maxent.weights.shape[-1]
+    return dealt.cogroup(copies).applyInArrow(
+        lambda own, learnt: _score_class(own, learnt, width), _TAIL_SCORES
     )
+
+
+def _score_class(visits: pa.Table, learnt: pa.Table, width: int) -> pa.Table:
+    if not len(visits) or not len(learnt):
+        return pa.table({"row_no": np.int64([]), "n": np.int64([]), "gain": np.float64([])})
+    index = words.HashIndex(_unpack(learnt["tokens"][0], np.uint64))
+    members = index.find(visits["token"].to_numpy().view(np.uint64))
+    visits, members = visits.filter(members >= 0), members[members >= 0]
+    counts = _unpack(learnt["counts"][0], np.int64)
+    maxent = _class_model(counts, width)
+    maxent.weights = _unpack(learnt["weights"][0], np.float32).reshape(maxent.weights.shape)
+    gains = visits["class_gain"].to_numpy() + maxent.gains(members, _visit_histories(visits))
+    return pa.table({"row_no": visits["row_no"], "n": counts[members], "gain": gains})

@@ -1,25 +1,21 @@
-"""A hashed maximum-entropy model of the next token, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-    P(token | history) = P(class | history) * P(member | class, history) * P(token | member)
+    P(symbol | history) = P(class | history) * P(member | class, history)
 
-Both softmaxes add weights, found by hashing n-gram and skip features of the history, to the log
-unigram probabilities (Goodman 2001, "Classes for fast maximum entropy training"; Mikolov et al.
-2011, "Strategies for training large scale neural network language models"). A frequent token is a
-member of its own; rarer ones of like frequency share one, and divide it as the unigram model does.
-So the model is normalised over the open vocabulary, and with zero weights it is the unigram model.
-
-A token is given by its symbol: its rank by frequency, the last symbol standing for all the rest.
+Classes nest, in as many levels as it takes to make every symbol a member of its own. Each softmax
+adds weights, found by hashing n-gram and skip features of the history, to the log unigram
+probabilities (Goodman 2001, "Classes for fast maximum entropy training"; Mikolov et al. 2011,
+"Strategies for training large scale neural network language models"). So the model is normalised,
+and with zero weights it is the unigram model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import product
+from itertools import count
 
 import numpy as np
 
-from zenithal.llm.words import mix
-
 # How far back the tokens of each feature lie: bigram, trigram, and two skip-grams.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
 
@@ -31,122 +27,119 @@ PRIOR_CURVATURE = 30.0
 
 # Features are hashed for many tokens at once, and softmaxes taken for as many as fit in the cache.
 _BATCH_TOKENS, _SOFTMAX_TOKENS = 30_000, 1000
-_CACHE_LINE = 128
 
 # Hashes are 32 bits wide. The multiplier is a prime close to 2 ** 32 over the golden ratio.
 _BEFORE_TEXT, _MULTIPLIER = np.uint32(1), np.uint32(0x9E3779B1)
 
-# No weight counts for more than this, so that a product of odds stays within single precision.
-_MOST_WEIGHT = 48 / len(FEATURES)
+# No sum of weights counts for more than this, so that odds stay within single precision.
+_MOST_WEIGHT = 48
 
 
 class MaxEnt:
-    """The weights for symbols of the given unigram `masses`, in `width` classes of `width`.
+    """The weights for symbols of the given unigram `masses`, in nested classes of `width`.
 
-    `weights[level, feature, row]` holds a weight per class at level 0, and per member at level 1.
+    `weights[level, feature, row]` holds a weight per member of a class of that level. Where there
+    is room, the first symbols need no choice at the last level, so list the commonest first.
     """
 
     def __init__(self, masses: np.ndarray, width: int, hash_bits: int):
         self._width, self._hash_bits = width, hash_bits
-        outputs = _outputs(len(masses), width * width)
-        self._choices_of = np.array(np.divmod(outputs, width), np.min_scalar_type(width))
-        self._keys = mix(np.arange(1, len(masses) + 1, dtype=np.uint64)).astype(np.uint32)
-        joint = np.bincount(outputs, masses / masses.sum(), width * width)
-        log_joint = np.log(np.maximum(joint, 1e-300)).reshape(width, width)
-        of_classes = np.logaddexp.reduce(log_joint, axis=1, keepdims=True)
-        self._priors = np.float32(of_classes.T), np.float32(log_joint - of_classes)
-        self.weights = np.zeros((2, len(FEATURES), 2**hash_bits, width), np.float32)
-
-    @property
-    def weights(self) -> np.ndarray:
-        """The weights; change them by assignment, which renews the odds derived from them."""
-        return self._weights
-
-    @weights.setter
-    def weights(self, weights: np.ndarray) -> None:
-        self._weights, self._odds = weights, None
-
-    def gains(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per token of some texts, log10 of its probability over its unigram probability."""
-        gains, width = np.zeros(len(symbols)), self._width
-        for part, level, rows, given, targets in self._choices(symbols, offsets):
-            gains[part] -= self._priors[level].take(given * width + targets)
-            for few, odds, totals in self._softmaxes(level, rows, given):
-                chosen = odds.take(np.arange(0, odds.size, width) + targets[few])
-                gains[part][few] += np.log(chosen / totals.astype(np.float64))
-        return gains / np.log(10)
-
-    def tally(self, symbols: np.ndarray, offsets: np.ndarray, tallies: np.ndarray) -> None:
+        n_levels = level_count(len(masses), width)
+        self._n_alone = (width**n_levels - len(masses)) // (width - 1)
+        joint = np.bincount(self._paths(np.arange(len(masses))), masses, width**n_levels)
+        self._priors = []
+        for level in range(n_levels):
+            members = np.maximum(joint.reshape(width**level, width, -1).sum(axis=2), 1e-300)
+            self._priors.append(np.float32(members / members.sum(axis=1, keepdims=True)))
+        self.weights = np.zeros((n_levels, len(FEATURES), 2**hash_bits, width), np.float32)
+
+    def gains(self, symbols: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """Per symbol, log10 of its probability after its history over its unigram probability."""
+        gains = np.zeros(len(symbols))
+        for level, places, rows, given, targets in self._choices(symbols, histories):
+            factors = self._factors(level, rows)
+            totals = np.einsum("ij,ij->i", factors, self._priors[level].take(given, axis=0))
+            chosen = factors.take(np.arange(0, factors.size, self._width) + targets)
+            gains[places] += np.log10(chosen / totals.astype(np.float64))
+        return gains
+
+    def tally(
+        self, symbols: np.ndarray, histories: np.ndarray, tallies: Sequence[np.ndarray]
+    ) -> None:
         """Add how often each weight's event happens to `tallies[0]`, and is expected to `[1]`.
 
-        The difference is the gradient of the log likelihood. Two outputs travel as one complex
-        number, which halves the scattered additions that take most of the time.
+        The difference is the gradient of the log likelihood. With an even width, two outputs
+        travel as one complex number, which halves the scattered additions that take most time.
         """
-        *_, n_rows, width = self.weights.shape
-        n_pairs = (width + 1) // 2
-        by_pair = np.zeros((2, len(FEATURES), n_pairs, n_rows), np.complex128)
-        padded = np.zeros((_SOFTMAX_TOKENS, 2 * n_pairs), np.float32)
-        for _, level, rows, given, targets in self._choices(symbols, offsets):
-            chances = np.empty((n_pairs, len(targets)), np.complex64)
-            for few, odds, totals in self._softmaxes(level, rows, given):
-                np.multiply(odds, 1 / totals[:, np.newaxis], out=padded[: len(odds), :width])
-                chances[:, few] = padded[: len(odds)].view(np.complex64).T
-            for own, observed in zip(rows, tallies[0, level]):
-                np.add.at(observed.reshape(-1), own * width + targets, 1.0)
-            for pair in range(n_pairs):
-                widened = chances[pair].astype(np.complex128)
-                for own, expected in zip(rows, by_pair[level, :, pair]):
-                    np.add.at(expected, own, widened)
-        for level, feature in np.ndindex(2, len(FEATURES)):
-            expected = np.ascontiguousarray(by_pair[level, feature].T).view(np.float64)
-            tallies[1, level, feature] += expected[:, :width]
-
-    def climb(self, tallies: np.ndarray, curvature: np.ndarray) -> None:
-        """Take a gradient step, scaled per weight by the `curvature` gathered over all steps."""
-        observed, expected = tallies
-        curvature += (observed + expected) / 2
-        self.weights += LEARNING_RATE * (observed - expected) / (curvature + PRIOR_CURVATURE)
-
-    def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per level and batch of tokens: the rows in use, the class given, and what was chosen."""
-        histories = _histories(self._keys.take(symbols), offsets)
-        choices = self._choices_of.take(symbols, axis=1)
-        for level, start in product(range(2), range(0, len(symbols), _BATCH_TOKENS)):
-            part = slice(start, start + _BATCH_TOKENS)
-            given, hashes = level * choices[0, part], histories[:, part]
-            rows = (_extend(hashes, given) if level else hashes) >> (32 - self._hash_bits)
-            yield part, level, *(n.astype(np.int64) for n in (rows, given, choices[level, part]))
-
-    def _softmaxes(self, level: int, rows: np.ndarray, given: np.ndarray) -> Iterator[tuple]:
-        """For a few tokens at a time, the odds of every output and their total.
-
-        Multiplying odds instead of adding weights takes one exponential per weight, not per token.
+        width, (observed, expected) = self._width, tallies
+        cell, n_cells = (np.float64, width) if width % 2 else (np.complex128, width // 2)
+        one, in_row = observed.dtype.type(1), np.tile(np.arange(n_cells), _SOFTMAX_TOKENS)
+        for level, _, rows, given, targets in self._choices(symbols, histories):
+            odds = self._factors(level, rows)
+            odds *= self._priors[level].take(given, axis=0)
+            odds /= np.einsum("ij->i", odds)[:, np.newaxis]
+            chances = odds.astype(np.float64).view(cell).reshape(-1)
+            for own, seen, foreseen in zip(rows, observed[level], expected[level]):
+                np.add.at(seen.reshape(-1), own * width + targets, one)
+                cells = np.repeat(own * n_cells, n_cells)
+                cells += in_row[: len(cells)]
+                np.add.at(foreseen.view(cell).reshape(-1), cells, chances)
+
+    def climb(self, tallies: np.ndarray, curvature: np.ndarray, part: slice = slice(None)) -> None:
+        """Take a gradient step, scaled per weight by the `curvature` gathered over all steps.
+
+        `tallies` are those of one `part` of the flattened weights.
         """
-        if self._odds is None:
-            clipped = np.clip(self.weights, -_MOST_WEIGHT, _MOST_WEIGHT)
-            self._odds = np.exp(clipped, out=_aligned(clipped.shape))
-        prior_odds = np.exp(self._priors[level])
-        for start in range(0, len(given), _SOFTMAX_TOKENS):
-            few = slice(start, start + _SOFTMAX_TOKENS)
-            odds = prior_odds.take(given[few], axis=0)
-            for table, own in zip(self._odds[level], rows):
-                odds *= table.take(own[few], axis=0)
-            yield few, odds, np.einsum("ij->i", odds)
-
-
-def _outputs(n_symbols: int, n_outputs: int) -> np.ndarray:
-    """Each symbol's output: its own for the first three quarters, then ever wider ranges."""
-    if n_symbols <= n_outputs:
-        return np.arange(n_symbols)
-    n_single = max(1, 3 * n_outputs // 4)
-    shared = np.geomspace(n_single, n_symbols - 1, n_outputs - n_single).round()
-    first_symbols = np.append(np.arange(n_single), shared)
-    return np.searchsorted(first_symbols, np.arange(n_symbols), "right") - 1
-
-
-def _histories(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, for the tokens with these `keys` in texts between `offsets`."""
-    firsts, earlier = offsets[offsets < len(keys)], [keys]
+        observed, expected = tallies.reshape(2, -1)
+        weights, curvature = self.weights.reshape(-1)[part], curvature.reshape(-1)[part]
+        curvature += (observed + expected) / 2
+        weights += LEARNING_RATE * (observed - expected) / (curvature + PRIOR_CURVATURE)
+
+    def _paths(self, symbols: np.ndarray) -> np.ndarray:
+        """Each symbol's choices, as the digits of a number in base `width`."""
+        return symbols + np.minimum(symbols, self._n_alone) * (self._width - 1)
+
+    def _choices(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
+        """Per level and few tokens: their places, rows in use, class given, and member chosen."""
+        last = len(self._priors) - 1
+        for start in range(0, len(symbols), _BATCH_TOKENS):
+            places = np.arange(start, min(start + _BATCH_TOKENS, len(symbols)))
+            paths = self._paths(symbols[places].astype(np.int64))
+            hashes = histories[:, start : start + _BATCH_TOKENS]
+            for level in range(last + 1):
+                if level == last:
+                    left = np.flatnonzero(paths >= self._n_alone * self._width)
+                    places, paths, hashes = places[left], paths[left], hashes.take(left, axis=1)
+                given, targets = np.divmod(paths // self._width ** (last - level), self._width)
+                rows = _extend(hashes, given.astype(np.uint32)) >> (32 - self._hash_bits)
+                rows = rows.astype(np.int64)
+                for first in range(0, len(places), _SOFTMAX_TOKENS):
+                    few = slice(first, first + _SOFTMAX_TOKENS)
+                    yield level, places[few], rows[:, few], given[few], targets[few]
+
+    def _factors(self, level: int, rows: np.ndarray) -> np.ndarray:
+        """For a few tokens, what the history multiplies each member's unigram odds by."""
+        sums = self.weights[level, 0].take(rows[0], axis=0)
+        for table, own in zip(self.weights[level, 1:], rows[1:]):
+            sums += table.take(own, axis=0)
+        return np.exp(sums.clip(-_MOST_WEIGHT, _MOST_WEIGHT, out=sums), out=sums)
+
+
+def level_count(n_symbols: int, width: int) -> int:
+    """How many choices among `width` it takes to tell all symbols apart."""
+    if width < 2:
+        raise ValueError("A class must have at least two members.")
+    return next(n_levels for n_levels in count(1) if width**n_levels >= n_symbols)
+
+
+def bits_for(n_rows: float) -> int:
+    """The `hash_bits` that give at least so many rows."""
+    return math.ceil(math.log2(max(2, n_rows)))
+
+
+def histories_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of hashes per feature, for the hashed `tokens` of the texts between `offsets`."""
+    firsts, earlier = offsets[offsets < len(tokens)], [tokens.astype(np.uint32)]
     for _ in range(max(map(max, FEATURES))):
         earlier.append(np.roll(earlier[-1], 1))
         earlier[-1][firsts] = _BEFORE_TEXT
@@ -156,10 +149,3 @@ def _histories(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of histories with one more number each; their top bits are the best mixed."""
     return ((hashes ^ (hashes >> 15)) * _MULTIPLIER + following) * _MULTIPLIER
-
-
-def _aligned(shape: tuple[int, ...]) -> np.ndarray:
-    """Room for single-precision numbers whose rows straddle as few cache lines as can be."""
-    n_bytes = 4 * math.prod(shape)
-    room = np.empty(n_bytes + _CACHE_LINE, np.uint8)
-    return room[-room.ctypes.data % _CACHE_LINE :][:n_bytes].view(np.float32).reshape(shape)
