@@ -83,6 +83,54 @@ def test_leaks_are_found_anywhere_in_a_text_and_in_any_guise(spark, items, shard
     assert "Exchange" not in plan_of(found)
 
 
+def overlaps_by_brute_force(text: list, parts: tuple[list, list]) -> tuple | None:
+    """The overlaps at the best passage that leaks the item, trying every passage."""
+    leaks, margin = [], sum(map(len, parts))
+    for start in range(0, max(1, len(text) - 64), 64):
+        around, covered = text[max(0, start - margin) : start + 128 + margin], []
+        for part in parts:
+            width = min(4, len(part))
+            ngrams = {tuple(around[n : n + width]) for n in range(len(around))}
+            found = [n for n in range(len(part) - width + 1) if tuple(part[n:][:width]) in ngrams]
+            covered.append(len({n + k for n in found for k in range(width)}))
+        shares = [n / len(part) if part else 1.0 for n, part in zip(covered, parts)]
+        if min(shares) >= 0.5 or any(s >= 0.5 and n >= 13 for s, n in zip(shares, covered)):
+            leaks.append((sum(covered), *shares))
+    return max(leaks)[1:] if leaks else None
+
+
+def test_retrieval_loses_nothing_that_verifying_every_passage_finds(spark):
+    chance, texts = np.random.default_rng(5), []
+    sizes = [(30, 15), (26, 13), (40, 1), (3, 3), (5, 30), (0, 20), (20, 0), (12, 12), (200, 90)]
+    # Made-up items, quoted whole, in part, and in pieces scattered over made-up text.
+    pairs = [
+        ([f"q{item}x{n}" for n in range(asked)], [f"a{item}x{n % 17}" for n in range(answered)])
+        for item, (asked, answered) in enumerate(sizes)
+    ]
+
+    def filler(most: int) -> list[str]:
+        return [f"w{n}" for n in chance.integers(0, 500, chance.integers(0, most))]
+
+    for question, answer in pairs:
+        quotes = [answer, question[: len(question) // 2], question[:12], question + answer]
+        for part in [question, answer, question + answer] * 8:
+            pieces = [part[n : n + 4] for n in range(0, len(part), 4) if chance.random() < 0.7]
+            gap = chance.integers(1, 70)
+            quotes.append([word for piece in pieces for word in piece + filler(gap)])
+        texts += [filler(200) + quote + filler(200) for quote in quotes]
+    wanted = {
+        (doc, item): overlaps
+        for doc, text in enumerate(texts)
+        for item, parts in enumerate(pairs)
+        if (overlaps := overlaps_by_brute_force(text, parts))
+    }
+    assert (wanted[0, 0], wanted[1, 0]) == ((0, 1), (0.5, 0)) and (2, 0) not in wanted
+    rows = [(item, *map(" ".join, parts)) for item, parts in enumerate(pairs)]
+    items = spark.createDataFrame(rows, ["item_id", "question", "answer"])
+    found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), items).collect()
+    assert len(found) == len(wanted) and {row[:2]: row[3:] for row in found} == wanted
+
+
 @pytest.mark.parametrize("as_text", [False, True])
 def test_a_short_question_leaks_only_together_with_its_answer(spark, as_text):
     question, answer = "Which river runs through the town of Quellbach?", "The Amsel"

@@ -32,10 +32,10 @@ _ROUNDING = 1e-9
 
 
 def weigh_postings(units: DataFrame) -> DataFrame:
-    """One row per distinct `term` of each `unit`'s `terms`, with its `df` and BM25 `weight`.
+    """One row per distinct `term` of each `unit`'s `terms`: its `tf`, `df` and BM25 `weight`.
 
     Weights are divided by the unit's score against itself. A query that holds all of a unit's
-    terms thus scores 1, and one threshold suits units of any length. Other columns are kept.
+    terms thus scores 1, whatever the unit's length. Other columns are kept.
     """
     n_units, mean_length = units.agg(F.count("*"), F.avg(F.size("terms"))).first()
     keys = units.drop("terms").columns
@@ -47,23 +47,28 @@ def weigh_postings(units: DataFrame) -> DataFrame:
         frequencies.join(postings, "unit"),
         bm25=f"ln(1 + ({n_units} - df + 0.5D) / (df + 0.5D)) * tf / (tf + {damping})",
     )
-    return choose(scored, *keys, "term", "df", weight="bm25 / sum(bm25) OVER (PARTITION BY unit)")
+    weight = "bm25 / sum(bm25) OVER (PARTITION BY unit)"
+    return choose(scored, *keys, "term", "tf", "df", weight=weight)
 
 
 class Bm25Index:
-    """Postings from `weigh_postings`, arranged for search above one `threshold`."""
+    """Postings from `weigh_postings`, arranged for search above a positive `threshold`.
 
-    def __init__(self, postings: pa.Table, threshold: float):
+    That is one number, or one per unit in the order of their keys.
+    """
+
+    def __init__(self, postings: pa.Table, threshold: float | np.ndarray):
         columns = {name: postings[name].to_numpy() for name in ("unit", "term", "df", "weight")}
         self.unit_keys, units = np.unique(columns["unit"], return_inverse=True)
         hashes, terms = np.unique(columns["term"].view(np.uint64), return_inverse=True)
         self._lexicon, self._n_terms = HashIndex(hashes), max(1, len(hashes))
         self._n_blocks = len(self.unit_keys) // BLOCK_UNITS + 1
-        self._threshold = threshold - _ROUNDING
-        self._assumed = ASSUMED_SHARE * threshold
+        # Weights are held as shares of their unit's threshold, so that one bound suits all units.
+        self._scales = np.full(len(self.unit_keys), threshold)
+        self._threshold, self._assumed = 1 - _ROUNDING, ASSUMED_SHARE
 
         order = np.lexsort((units, terms))
-        self._units, self._weights = units[order], columns["weight"][order]
+        self._units, self._weights = units[order], (columns["weight"] / self._scales[units])[order]
         self._cells = terms[order] * self._n_blocks + self._units // BLOCK_UNITS
         cells, firsts, sizes = np.unique(self._cells, return_index=True, return_counts=True)
         self._block_maxima = np.repeat(np.maximum.reduceat(self._weights, firsts), sizes)
@@ -91,7 +96,7 @@ class Bm25Index:
         for query, block in zip(*self._live_blocks(queries, terms)):
             own = terms[slice(*np.searchsorted(queries, [query, query + 1]))]
             for unit, score in self._wand(own, block):
-                yield query, unit, score
+                yield query, unit, score * self._scales[unit]
 
     def _is_assumed(self, df: np.ndarray) -> np.ndarray:
         order = np.lexsort((-df, self._units))

@@ -1,10 +1,13 @@
 """Finding the training documents that leak a benchmark's test items.
 
-The items are indexed with BM25. Every passage of every document is a query, every item that
-scores above a threshold is retrieved, and each is verified by the overlap of its question and of
-its answer with the text around that passage. Case, punctuation and spacing do not matter.
+Questions and answers are indexed apart with BM25, their n-grams being the index terms. Every
+passage of every document is a query, every item that scores above its threshold is retrieved, and
+each is verified by the overlap of its question and of its answer with the text around that passage.
+The thresholds follow from the rules of verification, so retrieval loses nothing that those accept.
+Case, punctuation and spacing do not matter.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import choose, derive
+from zenithal.functions.formulas import derive
 from zenithal.llm import words
 from zenithal.llm.bm25 import Bm25Index, weigh_postings
 from zenithal.llm.tasks import (
@@ -38,12 +41,13 @@ from zenithal.operators.joins import Lookup
 from zenithal.operators.ordering import over_groups, running_sum
 from zenithal.workspace import stage
 
-# Items are indexed in units of at most this many terms. Passages are twice as long and start at
+# Items are indexed in units of at most this many n-grams. Passages are twice as long and start at
 # every multiple of it, so a quoted unit always lies whole in one of them.
 UNIT_TERMS = 64
 
 _ANSWER_START = re.compile(r"(?is)(.*)(?:\banswer\s*:|\nA:|\?)(?=.*\w)")
 
+_UNITS = "array<struct<terms: array<long>, width: long, least_shared: long>>"
 _MEASURES = ["bm25_score", "question_overlap", "answer_overlap"]
 _LEAKS = ", ".join(
     [f"{name} BIGINT" for name in ("doc_id", *ROW_KEY, "item_id")]
@@ -53,10 +57,8 @@ _LEAKS = ", ".join(
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What is retrieved, and what then counts as a leak."""
+    """What counts as a leak."""
 
-    least_score: float = 0.5
-    """The BM25 score, as a share of the score of an item against itself."""
     least_overlap: float = 0.5
     """The share of a question's or answer's terms that lie in n-grams which the text has too."""
     ngram_terms: int = 4
@@ -97,7 +99,7 @@ def drop_leaks(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = _sharded_items(benchmark, rules)
-    postings = stage(weigh_postings(_units(items)))
+    postings = stage(weigh_postings(_units(items, rules)))
     shards = [shard for (shard,) in items.select("shard").distinct().collect()] or [0]
     texts = docs.select(doc_id(), *row_key(), whole_text(docs).alias("text"))
 
@@ -144,13 +146,39 @@ def _question_and_answer(text: str) -> tuple[str, str]:
     return (marker[1], text[marker.end() :]) if marker else (text, "")
 
 
-def _units(items: DataFrame) -> DataFrame:
-    """Long items cut into near-equal units, so that no unit is too short to mean anything."""
-    counted = derive(items, size="bigint(size(terms))", n_units=f"ceil(size / {UNIT_TERMS})")
-    cut = derive(counted, nth="explode(sequence(0, n_units - 1))")
-    start, stop = "int(nth * size DIV n_units)", "int((nth + 1) * size DIV n_units)"
-    terms = f"slice(terms, {start} + 1, {stop} - {start})"
-    return choose(cut, "shard", "item", unit="xxhash64(item, nth)", terms=terms)
+def _units(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each `unit`'s n-grams of `width` as `terms`, of which `least_shared` retrieve its item."""
+    units = per_row(partial(_cut_items, rules), _UNITS, F.col("terms"), F.col("n_question"))
+    cut = items.select("shard", "item", F.posexplode(units).alias("nth", "cut"))
+    return stage(cut.selectExpr("shard", "item", "xxhash64(item, nth) AS unit", "cut.*"))
+
+
+def _cut_items(rules: LeakRules, terms: pa.Array, n_question: pa.Array) -> pa.Array:
+    items = zip((own.values.to_numpy().view(np.uint64) for own in terms), n_question.to_pylist())
+    return pa.array([list(_cut_item(rules, *item)) for item in items])
+
+
+def _cut_item(rules: LeakRules, terms: np.ndarray, n_question: int) -> Iterator[dict]:
+    """The near-equal units of an item's question and of its answer.
+
+    A part too short to leak alone is left out, unless it is the longer one. A part that overlaps
+    shares a least number of n-grams with the passages within reach, and however those are spread,
+    one pair of a unit and a passage has at least the average.
+    """
+    shorter, longer = sorted(np.split(terms, [n_question]), key=len)
+    for part in [longer, shorter] if len(shorter) >= max(1, rules.telling_terms) else [longer]:
+        width = min(rules.ngram_terms, len(part))
+        ngrams = words.window_hashes(part, width).view(np.int64)
+        n_units, n_passages = math.ceil(len(ngrams) / UNIT_TERMS), 2 * _reach(len(terms)) + 1
+        n_shared = math.floor(rules.least_overlap * len(part)) / width
+        least_shared = max(1, math.ceil(n_shared / (n_units * n_passages)))
+        for unit in np.array_split(ngrams, n_units):
+            yield {"terms": unit.tolist(), "width": width, "least_shared": least_shared}
+
+
+def _reach(n_terms: int) -> int:
+    """How many passages to either side hold the text that an item is verified against."""
+    return math.ceil(n_terms / UNIT_TERMS)
 
 
 class _LeakFinder:
@@ -158,8 +186,12 @@ class _LeakFinder:
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         items = items.sort_by("item")
-        self._rules, self._index = rules, Bm25Index(postings, rules.least_score)
-        _, firsts = np.unique(postings["unit"].to_numpy(), return_index=True)
+        _, firsts, units, _ = np.unique_all(postings["unit"].to_numpy())
+        lightest = np.full(len(firsts), np.inf)
+        np.minimum.at(lightest, units, postings["weight"].to_numpy() / postings["tf"].to_numpy())
+        thresholds = postings["least_shared"].to_numpy()[firsts] * lightest
+        self._rules, self._index = rules, Bm25Index(postings, thresholds)
+        self._widths = postings["width"].unique().to_pylist()
         item_keys = postings["item"].to_numpy()[firsts]
         self._item_of_unit = np.searchsorted(items["item"].to_numpy(), item_keys)
         terms = items["terms"].combine_chunks()
@@ -176,9 +208,14 @@ class _LeakFinder:
         text_starts, text_stops = found.offsets[owners], found.offsets[owners + 1]
         starts = text_starts + UNIT_TERMS * ranges(np.zeros_like(n_passages), n_passages)
         stops = np.minimum(starts + 2 * UNIT_TERMS, text_stops)
+        candidates = {}
+        for passage, item, score in self._retrieve(found.hashes, starts, stops, text_stops):
+            reach = _reach(self._offsets[item + 1] - self._offsets[item])
+            for near in range(max(0, passage - reach), min(len(owners), passage + reach + 1)):
+                if owners[near] == owners[passage]:
+                    candidates[near, item] = max(score, candidates.get((near, item), 0))
         best = {}
-        for passage, unit, score in self._index.search(found.hashes, starts, stops):
-            item = self._item_of_unit[unit]
+        for (passage, item), score in candidates.items():
             terms = self._terms[self._offsets[item] : self._offsets[item + 1]]
             low = max(text_starts[passage], starts[passage] - len(terms))
             high = min(text_stops[passage], stops[passage] + len(terms))
@@ -187,6 +224,16 @@ class _LeakFinder:
                 best[owners[passage], item] = max(leak, best.get((owners[passage], item), leak))
         return best
 
+    def _retrieve(
+        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, text_stops: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Every (passage, item, score), searching by the n-grams that begin in each passage."""
+        for width in self._widths:
+            ngrams = words.window_hashes(hashes, width)
+            ends = np.clip(text_stops - width + 1, starts, stops)
+            for passage, unit, score in self._index.search(ngrams, starts, ends):
+                yield passage, self._item_of_unit[unit], score
+
     def _verify(self, parts: list[np.ndarray], around: np.ndarray, score: float) -> tuple | None:
         rules = self._rules
         covered = [_n_covered(part, around, rules.ngram_terms) for part in parts]
