@@ -7,6 +7,7 @@ from fractions import Fraction
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparing import NO_BROADCASTS, settings_of
 from tests.llm.corpus import bag
 from zenithal.llm import queries
 from zenithal.llm.sharding import interleave, write_shards
@@ -57,12 +58,26 @@ def test_files_hold_a_shard_in_slot_order_even_without_broadcasts(
     assert len(files) > 1 and slots == list(range(1500))
 
 
-def test_odd_rows_all_arrive_whole_and_repeats_share_a_slot(odd_docs, tmp_path):
+def test_odd_rows_all_arrive_whole_in_slots_of_their_own(odd_docs, tmp_path):
     rows = write_shards(odd_docs, str(tmp_path / "out"), 50).collect()
     assert bag(row.document for row in rows) == bag(odd_docs.collect())
     assert {row.slot for row in rows} == {0}
-    shared = Counter(row.shard for row in rows)
-    assert [row.document.doc_id for row in rows if shared[row.shard] > 1] == [50, 50]
+    assert len({row.shard for row in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_repeated_rows_and_null_ids_keep_shards_equal_and_mixed(spark, settings):
+    docs = spark.range(900).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS doc_id",
+        "string(id % 3) AS source",
+        "IF(id % 3 = 1, 'same', string(id)) AS text",
+    )
+    with settings_of(spark, settings):
+        rows = interleave(docs, 6).collect()
+    assert bag(row.document for row in rows) == bag(docs.collect())
+    assert sorted(row[1:] for row in rows) == [(s, n) for s in range(6) for n in range(150)]
+    assert set(Counter((row.document.source, row.shard) for row in rows).values()) == {50}
+    assert bag(rows) == bag(interleave(docs.repartition(5, "text"), 6).collect())
 
 
 def test_no_documents_give_no_rows(no_docs, tmp_path):

@@ -16,20 +16,23 @@ from zenithal.operators.joins import Lookup
 from zenithal.operators.ordering import number_rows
 from zenithal.session import task_count
 
+_KEY = ["stratum", "draw"]
 _FRACTION = "(rank + 0.5D) / n_in_source"
 
 
 def interleave(docs: DataFrame, n_shards: int, seed: int = 0, by: str = "source") -> DataFrame:
     """Each row as the struct `document`, with its `shard` and its `slot` there, both from 0.
 
-    Shards differ by one slot at most. The result depends on the ids, sources and seed alone.
+    Every row has a slot of its own, and shards differ by one slot at most. The result depends on
+    the rows and the seed, not on how the rows are ordered or partitioned.
 
     All ranking is done on 16-byte keys by range-partitioned sorts, so one source may be any part
     of the corpus. It yields the hash range of each source that falls into each piece of the
     sequence. The documents themselves then move just once, straight to their piece.
 
     A null source is a source of its own. Rows of one source with the same `doc_id`, null
-    included, are all kept and share one slot. Equal fractions are ordered by a hash of the source.
+    included, are numbered by one more sort, and then placed independently like any others. Equal
+    fractions are ordered by a hash of the source.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -39,7 +42,8 @@ def interleave(docs: DataFrame, n_shards: int, seed: int = 0, by: str = "source"
         F.xxhash64(F.lit(seed), by).alias("stratum"),
         F.xxhash64(F.lit(seed), doc_id()).alias("draw"),
     )
-    sequence = _sequence(drawn.select("stratum", "draw").distinct())
+    drawn = _redraw_repeats(drawn)
+    sequence = _sequence(drawn.select(*_KEY))
     n_slots = max(1, sequence.count())
     routed = _route(drawn, sequence, n_pieces, n_slots).repartitionById(n_pieces, "piece")
 
@@ -68,9 +72,25 @@ def write_shards(
     return docs.sparkSession.read.schema(placed.schema).parquet(folder).select(*placed.columns)
 
 
+def _redraw_repeats(drawn: DataFrame) -> DataFrame:
+    """Give the rows that share a key new draws, until every key is one row's.
+
+    Such rows are numbered in the order of their content. The salt only orders equal rows, which
+    lets the sort share any number of them among tasks.
+    """
+    while (repeated := Lookup(drawn.groupBy(*_KEY).count().where("count > 1"), _KEY)).size:
+        salted = derive(drawn, salt="monotonically_increasing_id()")
+        single, copies = (repeated.join(salted, "salt", how) for how in ("left_anti", "left_semi"))
+        copies = derive(copies, content="xxhash64(to_json(document), string(document))")
+        numbered = number_rows(copies, [*_KEY, "content", "salt"], "copy")
+        redrawn = numbered.withColumn("draw", F.xxhash64("draw", "copy"))
+        drawn = single.select(*drawn.columns).union(redrawn.select(*drawn.columns))
+    return drawn
+
+
 def _sequence(keys: DataFrame) -> DataFrame:
     """Each key's `rank` in its source, from 0, and its `position` in the sequence, from 1."""
-    numbered = number_rows(keys, ["stratum", "draw"], "serial")
+    numbered = number_rows(keys, _KEY, "serial")
     sources = numbered.groupBy("stratum").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("n_in_source")
     )
