@@ -56,7 +56,8 @@ def test_counts_are_exact_on_odd_rows_and_the_filter_passes_whole_rows(odd_docs)
     assert bag(quality.keep_good_documents(odd_docs, references).collect()) == bag(wanted)
 
 
-def test_the_limits_on_length_and_repetition_are_exact(spark, references):
+def test_the_limits_on_length_and_repetition_are_exact(spark, no_docs):
+    references = quality.fit_references(no_docs)
     distinct = [f"w{n}" for n in range(50)]
     texts = [distinct[:49], distinct, distinct + ["x"] * 50, distinct + ["x"] * 51]
     found = verdicts(spark, references, [(" ".join(words), "rare") for words in texts])
@@ -69,13 +70,21 @@ def test_junk_that_the_plain_rules_let_through_diverges_and_prose_does_not(spark
     assert all(row.kept for row in verdicts(spark, references, clean))
 
 
-def test_a_null_language_is_guessed_and_a_short_text_or_rare_language_is_not_judged(
-    spark, references
-):
-    rows = [(JUNK[5], "de"), (JUNK[5], None), (JUNK[3], None), (JUNK[1], "rare"), ("#!#!", "en")]
-    declared, guessed, junk, rare, short = verdicts(spark, references, rows)
+def test_a_null_language_is_guessed_and_a_short_text_is_not_judged(spark, references):
+    rows = [(JUNK[5], "de"), (JUNK[5], None), (JUNK[3], None), ("#!#!", "en")]
+    declared, guessed, junk, short = verdicts(spark, references, rows)
     assert guessed[1:] == declared[1:] and guessed.kept and not junk.kept
-    assert rare.kept and rare[-2:] == short[-2:] == (None, None)
+    assert short[-2:] == (None, None)
+
+
+def test_a_language_without_a_reference_is_judged_by_the_nearest_one(spark):
+    rows = [(n, prose(n, 250), "en") for n in range(30)] + [(0, prose(0), "copied")] * 20
+    rows += [(n, prose(n, 250), "smaller") for n in range(40, 52)] + [(0, prose(1), "rare")]
+    references = quality.fit_references(documents(spark, rows), most_languages=2)
+    texts, names = [prose(60, 300), *JUNK[:5]], ["en", "copied", "smaller", "rare", "unseen"]
+    found = verdicts(spark, references, [(text, name) for name in names for text in texts])
+    assert [row.kept for row in found] == ([True] + [False] * 5) * len(names)
+    assert [row[1:] for row in found] == [row[1:] for row in found[: len(texts)]] * len(names)
 
 
 def test_the_distance_has_its_known_values():

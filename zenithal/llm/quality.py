@@ -133,9 +133,9 @@ def quality_report(
     `n_repeat_words` the words in three-word windows that occur twice or more. `base_failed` means
     too short or too repetitive, as a null or empty text is.
 
-    References are fitted to `docs` unless given. A text with a null `lang` is compared with the
-    language nearest to it. A distance is null, and rejects nothing, where the text is too short or
-    its language has no reference.
+    References are fitted to `docs` unless given. A text whose `lang` is null or has no reference is
+    compared with the language nearest to it. A distance is null, and rejects nothing, where the
+    text is too short or there is no reference at all.
     """
     verdicts = _verdict(docs, references, rules).alias("verdict")
     return docs.select(doc_id(), verdicts).select("doc_id", "verdict.*")
@@ -197,8 +197,9 @@ def _judge(
     base_failed = (counts["n_words"] < rules.least_words) | is_repetitive
 
     languages = histograms.language_numbers(names)
-    if names.null_count:
-        languages = np.where(names.is_null(), _nearest_languages(references, terms), languages)
+    strangers = np.flatnonzero(~references.terms.any(axis=1)[languages])
+    if len(strangers):
+        languages[strangers] = _nearest_languages(references, words.terms(texts.take(strangers)))
     characters = histograms.of_characters(spaced.texts)
     of_characters = jensen_shannon(characters, references.characters[languages])
     of_characters[characters.sum(axis=1) < rules.least_characters] = np.nan
