@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose
-from zenithal.llm import language_model, secret_scan, sharding, simhash, toxicity, warc
+from zenithal.llm import infilling, language_model, secret_scan, sharding, simhash, toxicity, warc
 from zenithal.llm.byte_bpe import ByteBpe
 from zenithal.llm.decontamination import find_leaks
+from zenithal.llm.packing import pack_documents
 from zenithal.llm.quality import quality_report
 from zenithal.llm.token_shards import write_token_store
 from zenithal.operators.joins import spread
@@ -37,6 +38,31 @@ SELECT page_id, payload_bytes,
 FROM copies
 """
 
+# What `fill_in_middle` returns, likewise.
+INFILLED_TEXTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), 1 + 8 * k, 8))::BIGINT FOR k IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT doc_id, whole, n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[cuts[2] + 1:n], ''), '') AS tail,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form,
+       IF(form = 'plain', NULL, length(head)) AS prefix_chars,
+       IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as seekable WARC bundles, and describe the records that are read back."""
@@ -136,5 +162,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", in_hex, "component_id")
 
 
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents beside their BM25 neighbours, and list each piece with its checksum."""
+    pieces = pack_documents(_documents(spark, data_dir))
+    piece = "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"
+    return pieces.selectExpr(*piece, "sequence_id", "offset", "score")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form, with digests of its output and of the text restored."""
+    examples = infilling.rearrange(_documents(spark, data_dir))
+    texts = {"output_sha256": F.col("output"), "restored_sha256": infilling.restored_text()}
+    digests = {name: F.sha2(text, 256) for name, text in texts.items()}
+    return examples.withColumns(digests).drop("output")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
