@@ -10,7 +10,7 @@ import pytest
 
 from tests.brute_force import sphere
 from tests.brute_force.model import components, grouped
-from tests.comparing import plan_of
+from tests.comparing import plan_of, settings_of
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.vectors import Vector
 from zenithal.operators import (
@@ -55,6 +55,13 @@ def test_window_measures_are_exact_across_the_slices_of_a_hot_group(spark, monke
     assert "_slice" in plan_of(measured)
 
 
+def test_the_plan_of_a_sliced_window_stays_small_on_a_large_cluster(spark):
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "300"}):
+        summed = ordering.over_groups(spark.range(50_000), [], "id", n=ordering.running_sum("1"))
+        assert len(plan_of(summed)) < 500_000
+        assert summed.where("n = id + 1").count() == 50_000
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 500])
 def test_rows_are_numbered_in_order_without_gaps(spark, n_rows):
     rows = choose(spark.range(n_rows), word="string(id * 7919 % 500)")

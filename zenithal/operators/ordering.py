@@ -9,7 +9,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import derive
+from zenithal.functions.formulas import derive, where_derived
 from zenithal.session import task_count
 from zenithal.workspace import freeze
 
@@ -164,18 +164,20 @@ def _sample_cuts(keyed: DataFrame, n_rows: int, slice_rows: int) -> list[tuple]:
 
 
 def _with_slices(keyed: DataFrame, cuts: list[tuple]) -> DataFrame:
-    """Add `_slice`, the number of cuts up to the row, by an unrolled binary search."""
+    """Add `_slice`, the number of cuts up to the row, by a binary search.
+
+    The search is one fold. As a chain of columns, Spark would paste each step into the next, and
+    the plan would grow sixfold whenever the tasks double.
+    """
     groups = _array([group for group, _ in cuts], "bigint")
     orders = _array([order for _, order in cuts], dict(keyed.dtypes)["_order"])
-    formulas, found = {}, "0"
-    for bit in reversed(range(len(cuts).bit_length())):
-        probe = f"{found} + {2**bit - 1}"
-        is_past = f"""get({groups}, {probe}) < _group
-            OR get({groups}, {probe}) = _group AND get({orders}, {probe}) <= _order"""
-        formulas[f"_search{bit}"] = f"{found} + IF({is_past}, {2**bit}, 0)"
-        found = f"_search{bit}"
+    strides = _array([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
+    probe = "_found + _stride - 1"
+    is_past = f"""get({groups}, {probe}) < _group
+        OR get({groups}, {probe}) = _group AND get({orders}, {probe}) <= _order"""
+    found = f"aggregate({strides}, 0, (_found, _stride) -> _found + IF({is_past}, _stride, 0))"
     is_cut = f"_group IN (get({groups}, _slice - 1), get({groups}, _slice))"
-    return derive(keyed, **formulas, _slice=found, _is_cut=is_cut)
+    return derive(keyed, _slice=found, _is_cut=is_cut)
 
 
 def _with_carries(
@@ -183,7 +185,7 @@ def _with_carries(
 ) -> DataFrame:
     """Add `_carry_<name>` per measure. There are at most two summaries per cut to broadcast."""
     summaries = (
-        sliced.where("_is_cut")
+        where_derived(sliced, "_is_cut")
         .groupBy("_is_cut", *keys, "_slice")
         .agg(*(measure.summarise.alias(name) for name, measure in measures.items()))
     )
