@@ -201,14 +201,16 @@ class GroupSizes:
         hot = groups.where(F.col(size) > self._share)
         self._hot_keys = choose(hot, *keys, n_parts="1", n_lanes=f"ceil({size} / {self._share})")
 
-    def join(self, rows: DataFrame, row_key: str, table: DataFrame) -> DataFrame:
+    def join(
+        self, rows: DataFrame, row_key: str, table: DataFrame, how: str = "inner"
+    ) -> DataFrame:
         """Join the groups' `rows`, told apart by `row_key`, to a `table` of one row per group.
 
         Groups with more than one share of all rows are salted; they are fewer than the shares.
         """
         if self.largest <= self._share:
-            return rows.join(table, self.keys)
-        return salted_join(rows, row_key, table, self.keys, self._hot_keys)
+            return rows.join(table, self.keys, how)
+        return salted_join(rows, row_key, table, self.keys, self._hot_keys, how)
 
 
 def _one_of(count: int | str, key: str) -> str:

@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark import cloudpickle
@@ -76,16 +76,28 @@ def stream_state_defaults(spark: SparkSession) -> Iterator[None]:
     purpose is respected.
     """
     sizing = {SHUFFLE_PARTITIONS_SETTING: task_count(spark)} if is_single_machine(spark) else {}
-    defaults = STATE_ON_DISK | sizing
-    with _starting_streams:
-        unset = [setting for setting in defaults if not spark.conf.get(setting, None)]
+    with _starting_streams, _defaults(spark, STATE_ON_DISK | sizing):
+        yield
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries in this block drop their shuffle files as they end, not at some garbage collection.
+
+    Use it around a loop whose steps store their results, so that it needs the disk of one step.
+    """
+    return _defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
+    unset = [setting for setting in settings if not spark.conf.get(setting, None)]
+    for setting in unset:
+        spark.conf.set(setting, settings[setting])
+    try:
+        yield
+    finally:
         for setting in unset:
-            spark.conf.set(setting, defaults[setting])
-        try:
-            yield
-        finally:
-            for setting in unset:
-                spark.conf.unset(setting)
+            spark.conf.unset(setting)
 
 
 def ship_with_tasks(module_name: str) -> None:
