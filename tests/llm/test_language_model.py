@@ -1,29 +1,43 @@
-"""Unigram scores against plain Python, and the laws of the maximum-entropy model."""
+"""Both scores against plain Python, and the laws of the maximum-entropy model."""
 
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, split_words
 from zenithal.llm import language_model, queries, words
 from zenithal.llm.language_model import Training, fit_language_model, score_documents
-from zenithal.llm.maxent import MaxEnt, histories_of
+from zenithal.llm.maxent import END_KEY, ClassTree, MaxEnt, band_edges, histories_at
+from zenithal.operators import joins
 
-SMALL = Training(head_tokens=40, width=4, hash_bits=8, n_steps=2)
+SMALL = Training(hash_bits=12, n_steps=2, cached_words=40)
 
 
 def tokens_of(text: str | None) -> list:
     return [*split_words(lower_ascii(text)), None]
 
 
-def in_context(symbols: np.ndarray, offsets) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of the texts between `offsets`, and their histories."""
-    return symbols, histories_of(words.mix(symbols.astype(np.uint64) + 1), np.array(offsets))
+def untrained(n_words: int, hash_bits: int) -> MaxEnt:
+    """A model of words whose frequencies fall with their rank."""
+    edges = band_edges(n_words)
+    masses = np.add.reduceat(1 / np.arange(1, n_words + 1), edges[:-1])
+    return MaxEnt(ClassTree(edges, masses.tolist()), hash_bits)
+
+
+def in_context(*texts) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of some texts' words end to end, and their histories."""
+    keys = np.concatenate([np.append(np.add(text, 1), END_KEY) for text in texts]).astype("u4")
+    places = np.flatnonzero(keys)
+    return keys[places].astype(int) - 1, histories_at(keys, places)
 
 
 def unigram_scores(training: list, rows: list) -> list[tuple]:
@@ -44,7 +58,74 @@ def assert_same_scores(rows: list, wanted: list) -> None:
         assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-10)
 
 
-def test_tokens_beyond_the_broadcast_head_are_scored_exactly(odd_docs, nothing_fits_a_broadcast):
+class PlainModel:
+    """The model word by word, with nested lists for classes and a dictionary in place of hashes."""
+
+    def __init__(self, rows: list[tuple], n_steps: int):
+        counts = Counter(token for _, text in rows for token in tokens_of(text))
+        spelt = [word for word in counts if word]
+        hashes = dict(zip(spelt, words.spaced_words(pa.array(spelt)).hashes.view(np.int64)))
+        ranked = sorted(counts, key=lambda word: (-counts[word], hashes.get(word, 0)))
+        bands = [ranked[low:high] for low, high in pairwise(band_edges(len(ranked)))]
+        nodes = [(sum(map(counts.get, band)) + 0.1 * len(band), self._even(band)) for band in bands]
+        nodes.append((0.1, "<unknown>"))
+        while len(nodes) > 1:
+            nodes.sort(key=lambda node: node[0])
+            n = 2 + (len(nodes) - 2) % 7
+            nodes = [*nodes[n:], (sum(mass for mass, _ in nodes[:n]), nodes[:n])]
+        self._paths = dict(self._walk(nodes[0][1], []))
+        self._weights, curvature = defaultdict(float), defaultdict(float)
+        for step in range(n_steps):
+            gradient = defaultdict(float)
+            for doc_id, text in rows:
+                if xxh64_intdigest(doc_id.to_bytes(8, "little"), 42) % n_steps == step:
+                    for features, chances, member in self._softmaxes(text):
+                        for feature in features:
+                            gradient[feature] += np.eye(len(chances))[member] - chances
+                            curvature[feature] += chances @ chances
+            for feature, slope in gradient.items():
+                self._weights[feature] += 0.5 * slope / (8 + curvature[feature] + abs(slope) / 2)
+
+    def score(self, text: str) -> float:
+        return sum(math.log10(chances[member]) for _, chances, member in self._softmaxes(text))
+
+    def _even(self, band: list):
+        size = len(band) // 8
+        return [(1, self._even(band[n * size :][:size])) for n in range(8)] if size else band[0]
+
+    def _walk(self, node, path: list):
+        if not isinstance(node, list):
+            yield node, path
+            return
+        name, masses = tuple(step[2] for step in path), np.array([mass for mass, _ in node])
+        for member, (_, below) in enumerate(node):
+            yield from self._walk(below, [*path, (name, masses, member)])
+
+    def _softmaxes(self, text: str):
+        padded = [None] * 3 + tokens_of(text)
+        for c, b, a, word in zip(padded, padded[1:], padded[2:], padded[3:]):
+            for name, masses, member in self._paths.get(word, self._paths["<unknown>"]):
+                features = [(name, *history) for history in enumerate([a, (a, b), b, c])]
+                odds = masses * np.exp(sum(self._weights[feature] for feature in features))
+                yield features, odds / odds.sum(), member
+
+
+@pytest.mark.parametrize("cached_words", [2**20, 5])
+def test_training_and_scores_equal_plain_python_whatever_is_cached(spark, cached_words):
+    chance = random.Random(1)
+    rows = [(n, " ".join(f"w{k}" for k in range(8 * n, 8 * n + 8))) for n in range(10)]
+    rows += [(n, " ".join(chance.choices(["the", "cat", "sat"], k=3))) for n in range(10, 40)]
+    rows += [(n, rows[n % 3][1]) for n in range(40, 60)]
+    training = Training(hash_bits=21, n_steps=2, cached_words=cached_words)
+    model, plain = fit_language_model(documents(spark, rows), training), PlainModel(rows, 2)
+    probes = [*rows, (60, "the dog sat w3 w4"), (61, "")]
+    found = sorted(score_documents(documents(spark, probes), model).collect())
+    wanted = [plain.score(text) for _, text in probes]
+    assert [row.score for row in found] == pytest.approx(wanted, rel=1e-4)
+    assert sum(row.score - row.base_score for row in found) > 100
+
+
+def test_words_that_must_be_looked_up_are_scored_exactly(odd_docs, nothing_fits_a_broadcast):
     model = fit_language_model(odd_docs.where("source != 'source1'"), SMALL)
     training = [row for row in ODD_ROWS if row[3] not in (None, "source1")]
     rows = score_documents(odd_docs, model).collect()
@@ -62,61 +143,50 @@ def test_the_query_learns_from_nine_tenths_and_beats_the_unigram_on_the_rest(spa
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-@pytest.mark.parametrize("n_symbols", [1, 5, 16, 17, 200])
-def test_the_chances_of_all_next_tokens_add_up_to_one(n_symbols):
-    chance = np.random.default_rng(0)
-    masses = chance.random(n_symbols)
-    model = MaxEnt(masses, width=4, hash_bits=5)
-    texts = np.array([[0, n_symbols // 2, 0, last] for last in range(n_symbols)])
-    offsets = 4 * np.arange(n_symbols + 1)
-    assert model.gains(*in_context(texts.ravel(), offsets)) == pytest.approx(0, abs=1e-5)
-    model.weights += chance.normal(size=model.weights.shape)
-    gains = model.gains(*in_context(texts.ravel(), offsets))[3::4]
-    assert masses @ 10**gains / masses.sum() == pytest.approx(1, abs=1e-5)
+@pytest.mark.parametrize("n_words", [1, 2, 5, 16, 17, 200, 5001])
+def test_every_word_has_its_own_chance_and_they_add_up_to_one(n_words):
+    model = untrained(n_words, hash_bits=12)
+    events = in_context(*([0, n_words // 2, 0, last] for last in range(n_words)))
+    unigram = 1 / np.arange(1, n_words + 1)
+    at_first = 10 ** model.log_chances(*events)[3::4]
+    assert at_first == pytest.approx(unigram / unigram.sum(), rel=0.07)
+    model.weights += np.random.default_rng(0).normal(size=model.weights.shape)
+    chances = 10 ** model.log_chances(*events)[3::4]
+    assert chances.sum() == pytest.approx(1, abs=1e-5) and len(set(chances)) > 0.999 * n_words
+
+
+def test_a_trillion_words_take_few_bands_and_still_part_ways():
+    edges = band_edges(10**12)
+    tree = ClassTree(edges, np.diff(np.log1p(edges)).tolist())
+    ranks = np.array([0, 1, 10**6, 10**6 + 1, 10**12 - 2, 10**12 - 1])
+    owners, classes, members = tree.choices(ranks)
+    paths = {frozenset(zip(classes[owners == n], members[owners == n])) for n in range(6)}
+    assert len(edges) < 800 and len(paths) == 6 and max(map(len, paths)) < 20
 
 
 def test_a_text_scores_the_same_alone_as_among_others():
-    chance, model = np.random.default_rng(3), MaxEnt(np.ones(300), width=4, hash_bits=9)
+    chance, model = np.random.default_rng(3), untrained(300, hash_bits=9)
     model.weights += chance.normal(size=model.weights.shape)
     texts = [chance.integers(0, 300, size) for size in (1, 0, 2, 3, 29_990, 40, 1, 0)]
-    alone = [model.gains(*in_context(text, [0, len(text)])) for text in texts]
-    together = model.gains(*in_context(np.concatenate(texts), np.cumsum([0, *map(len, texts)])))
-    assert together == pytest.approx(np.concatenate(alone), abs=1e-6)
+    alone = np.concatenate([model.log_chances(*in_context(text)) for text in texts])
+    assert model.log_chances(*in_context(*texts)) == pytest.approx(alone, abs=1e-6)
 
 
 def test_histories_spread_evenly_over_the_rows_of_weights():
-    symbols = np.random.default_rng(4).integers(0, 2**16, 100_000)
-    model = MaxEnt(np.ones(2**16), width=4, hash_bits=7)
-    tallies = np.zeros((2, *model.weights.shape))
-    model.tally(*in_context(symbols, [0, len(symbols)]), tallies)
-    assert tallies[0].sum(axis=-1) == pytest.approx(len(symbols) / 2**7, rel=0.25)
+    _, histories = in_context(np.random.default_rng(4).integers(0, 2**16, 100_000))
+    for of_feature in histories:
+        assert np.bincount(of_feature % 2**7) == pytest.approx(100_000 / 2**7, rel=0.25)
 
 
 def test_the_tallies_give_the_gradient_of_the_log_likelihood():
-    chance = np.random.default_rng(1)
-    model, text = MaxEnt(np.ones(9), 3, 3), in_context(chance.integers(0, 9, 50), [0, 20, 50])
-    tallies, nudge = np.zeros((2, *model.weights.shape)), chance.normal(size=model.weights.shape)
-    model.tally(*text, tallies)
+    chance, model = np.random.default_rng(1), untrained(90, hash_bits=3)
+    events = in_context(chance.integers(0, 90, 20), chance.integers(0, 90, 30))
+    gradient, nudge = model.gradient([events])[0], chance.normal(size=model.weights.shape)
     heights = []
     for sign in (1, -1):
         model.weights = (sign * 0.003 * nudge).astype(np.float32)
-        heights.append(model.gains(*text).sum() * math.log(10))
-    slope = ((tallies[0] - tallies[1]) * nudge).sum()
-    assert (heights[0] - heights[1]) / 0.006 == pytest.approx(slope, rel=0.01)
-
-
-@pytest.mark.parametrize("width", [3, 4])
-def test_an_untrained_model_expects_each_class_by_its_unigram_share(width):
-    chance, n_tokens = np.random.default_rng(2), 31_500
-    masses = chance.random(width * width)
-    model = MaxEnt(masses, width, hash_bits=6)
-    tallies = np.zeros((2, *model.weights.shape))
-    model.tally(*in_context(chance.integers(0, len(masses), n_tokens), [0, n_tokens]), tallies)
-    observed, expected = tallies
-    assert expected.sum(axis=-1) == pytest.approx(observed.sum(axis=-1), rel=1e-5)
-    shares = masses.reshape(width, width).sum(axis=1) / masses.sum()
-    for of_feature in expected[0]:
-        assert of_feature.sum(axis=0) == pytest.approx(n_tokens * shares, rel=1e-5)
+        heights.append(model.log_chances(*events).sum() * math.log(10))
+    assert (heights[0] - heights[1]) / 0.006 == pytest.approx((gradient * nudge).sum(), rel=0.01)
 
 
 def test_skip_features_are_learnt_and_the_number_of_tasks_changes_nothing(spark):
@@ -124,51 +194,41 @@ def test_skip_features_are_learnt_and_the_number_of_tasks_changes_nothing(spark)
     texts = [f"{pairs[n % 2][0]} a{n} b{n} {pairs[n % 2][1]}" for n in range(600)]
     probes = documents(spark, enumerate(["open x y shut", "open x y right"]))
     scores = []
-    for tokens_per_task in (10**9, 1):
+    for n_tasks, tokens_per_task in ((1, 10**9), (3, 1)):
         training = replace(SMALL, tokens_per_task=tokens_per_task)
-        model = fit_language_model(documents(spark, enumerate(texts)), training)
+        model = fit_language_model(documents(spark, enumerate(texts)).coalesce(n_tasks), training)
         scores.append([row.score for row in sorted(score_documents(probes, model).collect())])
     assert scores[0][0] > scores[0][1] + 0.3
     assert scores[0] == pytest.approx(scores[1], rel=1e-5)
 
 
-@pytest.mark.parametrize("head_tokens", [2**18, 40])
-def test_the_rarest_words_of_a_large_vocabulary_predict_each_other(spark, head_tokens):
+@pytest.mark.parametrize("cached_words", [2**20, 40])
+def test_the_rarest_words_of_a_large_vocabulary_predict_each_other(spark, cached_words):
     filler = [" ".join(f"w{n}" for n in range(start, 70_000, 50)) for start in range(50)] * 9
     pairs = [f"cue{n} reply{n}" for n in range(20)]
     docs = documents(spark, enumerate(filler + pairs * 8))
-    model = fit_language_model(docs, Training(head_tokens=head_tokens, hash_bits=15, n_steps=2))
+    model = fit_language_model(docs, Training(n_steps=2, cached_words=cached_words))
     crossed = [f"cue{n} reply{(n + 1) % 20}" for n in range(20)]
     rows = sorted(score_documents(documents(spark, enumerate(pairs + crossed)), model).collect())
     right, wrong = np.reshape([row.score for row in rows], (2, -1))
     assert (right - wrong).mean() > 0.05
+    assert len(model.maxent.value.weights) == 2**19
+    assert len(model.vocabulary.common.value.keys) <= cached_words + 1
 
 
-def test_head_tail_and_unknown_tokens_have_own_chances_that_add_up_to_one(spark, monkeypatch):
-    vocabulary = [f"w{n}" for n in range(150)]
-    texts = [f"cue {word} w{n % 7}" for n, word in enumerate(vocabulary)]
-    texts += [f"{word} cue" for word in vocabulary[::2]]
-    model = fit_language_model(documents(spark, enumerate(texts)), SMALL)
-    probes = [f"cue {word}" for word in [*vocabulary, "cue", "unseen"]] + ["cue"]
-    monkeypatch.setattr(language_model, "_CLASS_TOKENS", 4)
-    rows = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
-    tokens, offsets = language_model._tokenise(pa.array(probes))
-    ranks, symbols = model.head.rank(tokens)
-    gains = model.maxent.gains(symbols, histories_of(tokens, offsets))
-    endings = (model.head.scores[ranks] + gains)[offsets[1:] - 1]
-    *continued, cue = np.array([row.score for row in rows]) - endings
-    chances = 10 ** (np.array(continued) - cue)
-    assert chances.sum() + 10 ** endings[-1] == pytest.approx(1, abs=1e-5)
-
-
-def test_the_tables_grow_with_the_corpus(spark):
-    corpora = (documents(spark, [(0, "some words " * n)]) for n in (10, 10_000, 160_000))
-    sizes = [fit_language_model(docs, SMALL).maxent.weights.shape[2] for docs in corpora]
-    assert sizes == [2**8, 2**10, 2**12]
+def test_an_unknown_word_that_fills_the_scored_texts_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_HOT_SAMPLE", 2)
+    monkeypatch.setattr(joins, "LANE_ROWS", 10)
+    training, rows = [(0, "a few known words")], [(n, "known " + "hot " * 9) for n in range(60)]
+    model = fit_language_model(documents(spark, training), replace(SMALL, cached_words=0))
+    scored = score_documents(documents(spark, rows), model)
+    assert_same_scores(scored.collect(), unigram_scores(training, rows))
+    assert "_lane" in plan_of(scored)
 
 
 def test_without_training_text_only_the_unknown_token_exists(odd_docs, no_docs):
     model = fit_language_model(no_docs)
     assert score_documents(no_docs, model).collect() == []
+    assert len(model.maxent.value.weights) == 2**19
     for row in score_documents(odd_docs, model).collect():
         assert (row.n_known, row.base_score, row.score) == pytest.approx((0, 0, 0))

@@ -1,9 +1,11 @@
 """The vectorised splitting, hashing and counting that the operators stand on."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -32,6 +34,27 @@ def test_characters_are_counted_by_kind(texts):
         assert +Counter(dict(enumerate(counts))) == Counter(map(words.kind_of, text))
 
 
+@settings(database=None, deadline=None)
+@given(TEXTS)
+def test_a_long_text_has_the_same_words_in_pieces_as_whole(texts):
+    lone = pa.array(["", " ".join(texts)])[1:]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(words, "SLICE_BYTES", 3)
+        assert "".join(piece[0].as_py() for piece in words.pieces(lone)) == lone[0].as_py()
+        assert (words.kind_counts(lone) == words.TextBytes(lone).kind_counts()).all()
+        for split in (words.spaced_words, words.terms):
+            assert words.hashed(lone, split).hashes.tolist() == split(lone).hashes.tolist()
+
+
+def test_splitting_a_long_text_takes_little_more_memory_than_its_hashes():
+    lone = pa.array(["Zwölf Boxkämpfer jagen Viktor. " * 200_000])
+    tracemalloc.start()
+    found = words.hashed(lone, words.terms)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * found.hashes.nbytes
+
+
 def test_every_byte_and_its_place_enter_a_hash():
     alike = ["a" * n for n in range(1, 40)] + ["a" * n + "b" + "a" * (30 - n) for n in range(31)]
     alike += ["a\0", "a\0\0", "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]

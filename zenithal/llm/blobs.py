@@ -1,15 +1,21 @@
 """Binary files in a shared folder, written and read by the executors."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.llm.tasks import share
 from zenithal.sources.storage import exists, qualified
+from zenithal.workspace import fresh_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -50,6 +56,42 @@ def new_blob_folder(spark: SparkSession, path: str) -> BlobFolder:
     return blob_folder(spark, path)
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """A model that is built from a stored table of bounded size, once in each Python worker.
+
+    Tasks use it like a broadcast, but its rows never pass through the driver.
+    """
+
+    path: str
+    loader: Broadcast
+
+    @property
+    def value(self) -> object:
+        """The model."""
+        return self.loader.value.model
+
+
+def store_model(rows: DataFrame, build: Callable[[pa.Table], object]) -> StoredModel:
+    """Write `rows` to a fresh shared folder, for `build` to make a model of."""
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, "model")
+    rows.write.parquet(path)
+    return StoredModel(path, share(spark, _Loader(blob_folder(spark, path).uri, build)))
+
+
+@dataclass(frozen=True)
+class _Loader:
+    uri: str
+    build: Callable[[pa.Table], object]
+
+    @cached_property
+    def model(self) -> object:
+        file_system, folder = FileSystem.from_uri(self.uri)
+        model = self.build(pq.read_table(folder, filesystem=file_system, use_threads=False))
+        pa.default_memory_pool().release_unused()
+        return model
+
+
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
     """A tokenizer's file; without a path, `default_name` in the folder `$TOKENIZER_DIR`."""
     file = Path(path) if path else Path(os.environ[TOKENIZER_FOLDER_VARIABLE], default_name)

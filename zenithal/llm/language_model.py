@@ -1,178 +1,144 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it.
 
 A text's tokens are its words between ASCII white space, with A-Z lower-cased, and then one end
-token. Tokens are told apart by 64-bit hashes. The model refines a smoothed unigram model, and every
-token of the training texts is an output of its own.
+token. Tokens are told apart by 64-bit hashes. Every token of the training texts is an output of
+its own, and all others share one.
 
-Only the head of the vocabulary is broadcast. The tail is dealt by hash into classes, and the
-broadcast model predicts a head token, a tail class, or the unknown token. Each tail class has a
-model of its members, which is trained within one task and stays in a Spark table.
+The model has a fixed size and knows words by their rank. The vocabulary that gives the ranks is a
+Spark table. Tasks hold a copy of its top, and find any other word by a join; that changes where a
+token is worked on, but not what comes of it.
 """
 
 import math
-from collections.abc import Iterator
-from copy import copy
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.llm import words
-from zenithal.llm.maxent import FEATURES, MaxEnt, bits_for, histories_of, level_count
+from zenithal.llm.blobs import StoredModel, store_model
+from zenithal.llm.maxent import (
+    END_KEY,
+    FEATURES,
+    WIDTH,
+    ClassTree,
+    MaxEnt,
+    band_edges,
+    histories_at,
+)
 from zenithal.llm.tasks import (
     SLICE_BYTES,
+    binaries,
     doc_id,
     lengths_of,
     lists,
     per_row,
     run_sums,
-    share,
     slices,
     structs,
     whole_text,
 )
-from zenithal.llm.vocabulary import add_up, frequency_bands
-from zenithal.operators.joins import Lookup
-from zenithal.session import task_count
-from zenithal.workspace import stage
+from zenithal.llm.vocabulary import add_up
+from zenithal.operators.joins import GroupSizes, Lookup
+from zenithal.operators.ordering import over_groups, running_sum
+from zenithal.session import short_lived_shuffles, task_count
+from zenithal.sources.storage import read_folders, remove_own
+from zenithal.workspace import stage, temporary_staging
 
 SMOOTHING = 0.1
-END_TOKEN = 0
 
-# Tallies are added up in blocks of this many weights, and are fetched so many blocks at once.
-_BLOCK, _BLOCKS_AT_ONCE = 2**14, 2**7
+# Gradients are sent and added up in blocks of this many rows of weights.
+_BLOCK_ROWS = 2**11
+
+# A row's gradient over its curvature lies within the width, and travels in steps of this size.
+_SLOPE_STEP = WIDTH / 32_000
+
+_TOKENS_AT_ONCE = 2**16
 
-# A tail class is sized for at most about this many tokens, and scores about as many in one call.
-_CLASS_TOKENS = 2**18
+# One visit in so many is looked at to tell which words are hot enough to salt their join.
+_HOT_SAMPLE = 1000
 
+# A visit is one occurrence of a word that has to be looked up, with all that the model needs.
 _HISTORY = [f"history{number}" for number in range(len(FEATURES))]
-_VISIT = ", ".join(["tail_class INT", "token BIGINT", *(f"{name} INT" for name in _HISTORY)])
-_TAIL = "tail_class INT, tokens BINARY, counts BINARY, weights BINARY"
-_TAIL_SCORES = "row_no BIGINT, n BIGINT, gain DOUBLE"
-_SCORES = f"""struct<n_tokens: long, n_in_head: long, head_score: double, gain: double,
-    rare: array<struct<{_VISIT}, class_gain FLOAT>>>"""
+_VISITS = f"array<struct<token: long, {', '.join(f'{name}: int' for name in _HISTORY)}>>"
+_SCORES = f"""struct<n_tokens: long, n_known: long, log_counts: double, score: double,
+    visits: {_VISITS}>"""
+_GRADIENT = "block INT, touched BINARY, slopes BINARY, curvature BINARY"
+_WEIGHTS = "block INT, weights BINARY, curvature BINARY"
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how the corpus is fed to it."""
 
-    head_tokens: int = 2**18
-    """The most tokens whose counts are broadcast."""
-    width: int = 32
-    """The number of outputs of one softmax."""
-    hash_bits: int = 13
-    """Each broadcast feature has at least 2 ** hash_bits rows per level; see `table_bits`."""
-    n_steps: int = 6
+    hash_bits: int = 19
+    """The model has 2 ** hash_bits rows of 36 bytes, whatever the corpus. More collide less."""
+    n_steps: int = 4
     """The corpus is dealt into this many parts, and each makes one gradient update."""
-    tokens_per_task: int = 4_000_000
-    """A task reads at least about this many tokens for the gradient that it sends."""
-    rows_per_root: float = 6.0
-    """Broadcast rows per feature and level, over the square root of the training tokens."""
-
-    def table_bits(self, n_tokens: int) -> int:
-        """The hash bits of the broadcast model for a corpus of `n_tokens`.
-
-        Only histories that recur move their weights far. By Zipf's law those grow more slowly
-        than the corpus, and so do the rows.
-        """
-        return max(self.hash_bits, bits_for(self.rows_per_root * math.sqrt(n_tokens)))
+    cached_words: int = 2**18
+    """How many of the commonest words every task holds, at about 40 bytes each."""
+    tokens_per_task: int = 2_000_000
+    """Once all cores are busy, a task reads at least so many tokens for the gradient it sends."""
 
 
 DEFAULT_TRAINING = Training()
 
 
-class _Head:
-    """The broadcast symbols: frequent tokens by falling count, tail classes, the unknown token."""
-
-    def __init__(self, table: pa.Table, class_masses: np.ndarray, total_mass: float):
-        table = table.sort_by([("n", "descending"), ("token", "ascending")])
-        self._index = words.HashIndex(table["token"].to_numpy().view(np.uint64))
-        self._n_frequent, self._n_classes = len(table), len(class_masses)
-        self.total_mass, self.unknown = total_mass, len(table) + len(class_masses)
-        masses = table["n"].to_numpy() + SMOOTHING
-        self.scores = np.append(np.log10(masses / total_mass), 0)
-        self.symbol_masses = np.concatenate([masses, class_masses, [SMOOTHING]])
-
-    def rank(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1 beyond the head; and its symbol, if it was seen in training."""
-        ranks = self._index.find(tokens)
-        symbols, rare = ranks.copy(), np.flatnonzero(ranks < 0)
-        symbols[rare] = self._n_frequent + self._classes(tokens[rare])
-        return ranks, symbols
-
-    def visits(self, tokens: np.ndarray, histories: np.ndarray) -> dict[str, np.ndarray]:
-        """The `_VISIT` columns, which take tokens beyond the head to the model of their class."""
-        columns = {"tail_class": self._classes(tokens), "token": tokens.view(np.int64)}
-        return columns | dict(zip(_HISTORY, histories.view(np.int32)))
-
-    def _classes(self, tokens: np.ndarray) -> np.ndarray:
-        return (tokens.view(np.int64) % self._n_classes).astype(np.int32)
+class CommonWords:
+    """The top of a vocabulary: an `index` of ranks, and by rank the `keys` and `log_counts`.
 
+    Any other token gets the rank -1, for which both arrays have a blank last entry.
+    """
 
-class _SharedMaxEnt:
-    """A broadcast model. Its weights travel apart from its code, which spares copies of them."""
+    def __init__(self, top: pa.Table):
+        tokens, self.log_counts = np.zeros(len(top) + 1, np.uint64), np.zeros(len(top) + 1)
+        ranks = top["rank"].to_numpy()
+        tokens[ranks] = top["token"].to_numpy().view(np.uint64)
+        self.log_counts[ranks] = np.log10(top["n"].to_numpy() + SMOOTHING)
+        self.index, self.keys = words.HashIndex(tokens[:-1]), _keys(tokens)
 
-    def __init__(self, spark: SparkSession, maxent: MaxEnt):
-        shell = copy(maxent)
-        shell.weights = None
-        self._shell = share(spark, shell)
-        self._weights = spark.sparkContext.broadcast(maxent.weights)
 
-    @property
-    def value(self) -> MaxEnt:
-        """The model, within a task."""
-        self._shell.value.weights = self._weights.value
-        return self._shell.value
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `n_words` kinds among `n_tokens` tokens. The unknown word has the rank `n_words`."""
 
-    def destroy(self) -> None:
-        """Release the model everywhere."""
-        self._shell.destroy()
-        self._weights.destroy()
+    n_tokens: int
+    n_words: int
+    classes: ClassTree
+    common: StoredModel
+    """Its value is the `CommonWords`."""
+    rare: DataFrame
+    """The `token`, `rank` and count `n` of all other words."""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `fit_language_model` learnt from `n_tokens` tokens; `tail` has a row per class."""
+    """A vocabulary, and the `MaxEnt` that predicts its ranks."""
 
-    n_tokens: int
-    head: _Head
-    maxent: MaxEnt
-    tail: DataFrame
+    vocabulary: Vocabulary
+    maxent: StoredModel
 
 
 def fit_language_model(docs: DataFrame, training: Training = DEFAULT_TRAINING) -> LanguageModel:
     """Count every token of `docs`, and train on every one of them once.
 
-    In each step the tasks compute the gradient of their texts, a shuffle adds those up block by
-    block, and the broadcast weights are updated. Tokens beyond the head are also shuffled to their
-    class, which takes the same steps. With no documents there is only the unknown token, which is
-    then certain.
+    In each step the tasks send the touched rows of their gradient. A shuffle adds those up block
+    by block, and stores the updated weights for the next step. No text is shuffled.
+
+    Words of equal count are ranked by their hash, and a repeated row counts each time. With no
+    documents there is only the unknown token, which is then certain.
     """
-    spark, step = docs.sparkSession, F.pmod(F.xxhash64(doc_id()), F.lit(training.n_steps))
-    texts = docs.select(whole_text(docs).alias("text"), step.cast("int").alias("step"))
-    texts = stage(texts, partition_by=["step"])
-    partial_counts = texts.select("text").mapInArrow(
-        lambda batches: add_up(map(_count_tokens, batches)), "token BIGINT, n BIGINT"
-    )
-    counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-    n_tokens, head = _measure(counts, training.head_tokens)
-    maxent = MaxEnt(head.symbol_masses, training.width, training.table_bits(n_tokens))
-    shared_head = share(spark, head)
-    if n_tokens:
-        n_tasks = math.ceil(n_tokens / training.n_steps / training.tokens_per_task)
-        _train(maxent, texts, shared_head, training.n_steps, min(n_tasks, task_count(spark)))
-    visits = texts.mapInArrow(partial(_tail_visits, shared_head), f"{_VISIT}, step INT")
-    classes = visits.groupBy("tail_class")
-    tail = stage(classes.applyInArrow(lambda own: _fit_class(own, training.width), _TAIL))
-    shared_head.unpersist()
-    return LanguageModel(n_tokens, head, maxent, tail)
+    step = F.pmod(F.xxhash64(doc_id()), F.lit(training.n_steps)).cast("int")
+    texts = docs.select(whole_text(docs).alias("text"), step.alias("step"))
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = _count_vocabulary(texts.select("text"), training.cached_words)
+        return LanguageModel(vocabulary, _train(vocabulary, texts, training))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,27 +148,31 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     a token seen c times has (c + 0.1) / (N + 0.1 (V + 1)), for N tokens of V kinds in training.
     A null or empty text is just the end token.
     """
-    spark, texts = docs.sparkSession, whole_text(docs)
-    head, maxent = share(spark, model.head), _SharedMaxEnt(spark, model.maxent)
-    scores = per_row(lambda part: _score(head.value, maxent.value, part), _SCORES, texts)
+    vocabulary, maxent = model.vocabulary, model.maxent
+    scores = per_row(partial(_score, vocabulary.common, maxent), _SCORES, whole_text(docs))
     rows = docs.select(doc_id(), scores.alias("scores")).select("doc_id", "scores.*")
     rows = stage(derive(rows, row_no="monotonically_increasing_id()"))
 
-    known = _score_tail(rows.selectExpr("row_no", "inline(rare)"), model)
-    rare = known.groupBy("row_no").agg(
-        F.count("*").alias("n_rare_known"),
-        F.expr(f"sum(log10(1 + n / {double(SMOOTHING)})) AS above_unknown"),
-        F.sum("gain").alias("rare_gain"),
+    visits = rows.selectExpr("row_no", "inline(visits)")
+    sampled = visits.sample(1 / _HOT_SAMPLE, seed=0).groupBy("token")
+    sizes = stage(sampled.agg((_HOT_SAMPLE * F.count("*")).alias("size")))
+    found = GroupSizes(sizes, ["token"], "size").join(visits, "row_no", vocabulary.rare, "left")
+    rank = F.coalesce("rank", F.lit(vocabulary.n_words))
+    log_chance = F.arrow_udf(lambda *columns: _score_visits(maxent, *columns), "double")
+    scored = found.select("row_no", "n", log_chance(rank, *_HISTORY).alias("score"))
+    of_visits = scored.groupBy("row_no").agg(
+        F.count("n").alias("more_n_known"),
+        F.expr(f"sum(log10(coalesce(n, 0) + {double(SMOOTHING)})) AS more_log_counts"),
+        F.sum("score").alias("more_score"),
     )
-    unknown_score = double(math.log10(SMOOTHING / model.head.total_mass))
+    log_mass = double(math.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_words + 1)))
     return choose(
-        rows.join(rare, "row_no", "left"),
+        rows.join(of_visits, "row_no", "left"),
         "doc_id",
         "n_tokens",
-        n_known="n_in_head + coalesce(n_rare_known, 0)",
-        base_score=f"""head_score + (n_tokens - n_in_head) * {unknown_score}
-            + coalesce(above_unknown, 0)""",
-        score="base_score + gain + coalesce(rare_gain, 0)",
+        n_known="n_known + coalesce(more_n_known, 0)",
+        base_score=f"log_counts + coalesce(more_log_counts, 0) - n_tokens * {log_mass}",
+        score="score + coalesce(more_score, 0)",
     )
 
 
@@ -213,11 +183,15 @@ def is_held_out(n_folds: int = 10) -> Column:
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the tokens of some texts, and the offsets between the texts."""
-    found = words.spaced_words(pc.ascii_lower(texts))
-    tokens = np.insert(found.hashes, found.offsets[1:], END_TOKEN)
+    found = words.hashed(texts, lambda piece: words.spaced_words(pc.ascii_lower(piece)))
+    tokens = np.insert(found.hashes, found.offsets[1:], END_KEY)
     return tokens, found.offsets + np.arange(len(found.offsets))
 
 
+def _keys(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> 33).astype(np.uint32)
+
+
 def _count_tokens(batch: pa.RecordBatch) -> pa.Table:
     parts = slices(lengths_of(batch["text"]), SLICE_BYTES)
     tokens = np.concatenate([_tokenise(batch["text"][part])[0] for part in parts])
@@ -225,147 +199,166 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.Table:
     return pa.table({"token": distinct, "n": counts})
 
 
-def _measure(counts: DataFrame, head_tokens: int) -> tuple[int, _Head]:
-    n_tokens, n_distinct, is_in_head, tail_tokens, tail_kinds = 0, 0, F.lit(False), 0, 0
-    for band in frequency_bands(counts):
-        n_tokens, n_distinct = n_tokens + band.total, n_distinct + band.n_kinds
-        if n_distinct <= head_tokens:
-            is_in_head = F.col("n") >= band.least
-        else:
-            tail_tokens, tail_kinds = tail_tokens + band.total, tail_kinds + band.n_kinds
-    masses = np.zeros(math.ceil(max(1, math.sqrt(tail_kinds), tail_tokens / _CLASS_TOKENS)))
-    classes = counts.where(~is_in_head).groupBy(F.pmod("token", F.lit(len(masses))))
-    for number, total, n_kinds in classes.agg(F.sum("n"), F.count("*")).collect():
-        masses[number] = total + SMOOTHING * n_kinds
-    total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
-    return n_tokens, _Head(counts.where(is_in_head).toArrow(), masses, total_mass)
-
-
-def _train(maxent: MaxEnt, texts: DataFrame, head: Broadcast, n_steps: int, n_tasks: int) -> None:
-    curvature = np.zeros_like(maxent.weights)
-    n_parts = math.ceil(maxent.weights.size / _BLOCK / _BLOCKS_AT_ONCE)
-    for number in range(n_steps):
-        current = _SharedMaxEnt(texts.sparkSession, maxent)
-        part = texts.where(F.col("step") == number).select("text").coalesce(n_tasks)
-        blocks = part.mapInArrow(partial(_tally, head, current), "block INT, tallies BINARY")
-        dealt = blocks.repartition(max(n_parts, n_tasks), "block")
-        sums = dealt.mapInArrow(_add_blocks, blocks.schema).rdd.persist(StorageLevel.DISK_ONLY)
-        # Counting adds up all parts side by side; they are then fetched one at a time.
-        sums.count()
-        for block, tallies in sums.toLocalIterator():
-            maxent.climb(np.frombuffer(tallies, np.float32), curvature, _span(block))
-        sums.unpersist().cleanShuffleDependencies()
-        current.destroy()
-
-
-def _tally(
-    head: Broadcast, current: _SharedMaxEnt, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    maxent = current.value
-    tallies = np.zeros(maxent.weights.shape, np.uint32), np.zeros(maxent.weights.shape)
-    for batch in batches:
-        for part in slices(lengths_of(batch["text"]), SLICE_BYTES):
-            tokens, offsets = _tokenise(batch["text"][part])
-            maxent.tally(head.value.rank(tokens)[1], histories_of(tokens, offsets), tallies)
-    for block in range(math.ceil(maxent.weights.size / _BLOCK)):
-        own = np.array([side.reshape(-1)[_span(block)] for side in tallies], np.float32)
-        if own.any():
-            yield _pack_block(block, own)
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = {}
-    for batch in batches:
-        for block, tallies in zip(batch["block"].to_pylist(), batch["tallies"]):
-            sums[block] = sums.get(block, np.float64(0)) + _unpack(tallies, np.float32)
-    for block, tallies in sums.items():
-        yield _pack_block(block, tallies)
+def _count_vocabulary(texts: DataFrame, n_common: int) -> Vocabulary:
+    """Rank the words within their tier, and the tiers among each other.
 
+    A tier is the words with one count in one lane of hashes, so all tasks get equally many.
+    """
+    partial_counts = texts.mapInArrow(
+        lambda batches: add_up(map(_count_tokens, batches)), "token BIGINT, n BIGINT"
+    )
+    counts = stage(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
+    n_tasks = task_count(texts.sparkSession)
+    lane_bits = n_tasks.bit_length() + 1
+    counts = derive(counts, lane=f"shiftright(token, {64 - lane_bits})")
+    tiers = stage(counts.groupBy("n", "lane").agg(F.count("*").alias("size")))
+    reach = {"words_so_far": running_sum("size"), "tokens_so_far": running_sum("size * n")}
+    tiers = Lookup(over_groups(tiers, [], f"lane - n * {2**lane_bits}", **reach), ["n", "lane"])
+    n_words, n_tokens = (total or 0 for total in tiers.table.select(*map(F.max, reach)).first())
+
+    place = "row_number() OVER (PARTITION BY lane, n ORDER BY token)"
+    placed = tiers.join(derive(counts.repartition(n_tasks, "lane"), place=place), "lane")
+    ranked = stage(choose(placed, "token", "n", rank="words_so_far - size + place - 1"))
+    is_common, classes = F.col("rank") < n_common, _class_tree(tiers.table, n_words)
+    common = store_model(ranked.where(is_common).hint("rebalance"), CommonWords)
+    return Vocabulary(n_tokens, n_words, classes, common, ranked.where(~is_common))
+
+
+def _class_tree(tiers: DataFrame, n_words: int) -> ClassTree:
+    edges = band_edges(n_words)
+    all_edges = f"array({', '.join(f'{edge}L' for edge in edges)})"
+    in_tier = f"filter({all_edges}, at -> words_so_far - at BETWEEN 0 AND size - 1)"
+    at_edges = derive(tiers, edge=f"explode({in_tier})")
+    before = at_edges.selectExpr("tokens_so_far - (words_so_far - edge) * n").collect()
+    masses = np.diff([0, *sorted(total for (total,) in before)]) + SMOOTHING * np.diff(edges)
+    return ClassTree([*edges, n_words + 1], [*masses.tolist(), SMOOTHING])
+
+
+@temporary_staging()
+def _train(vocabulary: Vocabulary, texts: DataFrame, training: Training) -> StoredModel:
+    spark, common = texts.sparkSession, vocabulary.common
+    coded = per_row(partial(_encode, common), f"codes BINARY, visits {_VISITS}", F.col("text"))
+    coded = stage(texts.select("step", coded.alias("coded")).select("coded.*", "step"), ["step"])
+    # No key is hot in this join: each of the common words is more frequent than any of these.
+    visits = coded.selectExpr("step", "inline(visits)").join(vocabulary.rare, "token")
+    visits = stage(visits.select("rank", *_HISTORY, "step"), ["step"])
+
+    def n_tasks(n_tokens: int) -> int:
+        wanted = math.ceil(n_tokens / training.n_steps / training.tokens_per_task)
+        return min(max(1, wanted), task_count(spark))
+
+    n_text_tasks = max(n_tasks(vocabulary.n_tokens), spark.sparkContext.defaultParallelism)
+    n_visit_tasks = n_tasks(visits.count())
+    load = partial(_load_maxent, vocabulary.classes, training.hash_bits)
+    current = store_model(read_folders(spark, [], _WEIGHTS), load)
+    # An empty gradient for every block carries over those that a step does not touch.
+    blocks = spark.range(0, math.ceil(2**training.hash_bits / _BLOCK_ROWS), 1, 1)
+    blanks = blocks.selectExpr("int(id)", "X''", "X''", "X''")
+    for step in range(training.n_steps):
+        own_texts = coded.where(F.col("step") == step).select("codes").coalesce(n_text_tasks)
+        own_visits = visits.where(F.col("step") == step).drop("step").coalesce(n_visit_tasks)
+        of_texts = _gradients(own_texts, current, partial(_common_events, common))
+        of_visits = _gradients(own_visits, current, lambda batch: [_events(*batch.columns)])
+        by_block = of_texts.union(of_visits).union(blanks).repartition("block")
+        updated = store_model(by_block.mapInArrow(partial(_climb, current), _WEIGHTS), load)
+        remove_own(spark, current.path)
+        current = updated
+    return current
+
+
+def _load_maxent(classes: ClassTree, hash_bits: int, blocks: pa.Table) -> MaxEnt:
+    maxent = MaxEnt(classes, hash_bits)
+    for block, weights, curvature in zip(*(column.to_pylist() for column in blocks.columns)):
+        maxent.weights[_span(block)] = np.frombuffer(weights, np.float32).reshape(-1, WIDTH)
+        maxent.curvature[_span(block)] = np.frombuffer(curvature, np.float32)
+    return maxent
+
+
+def _encode(common: StoredModel, texts: pa.Array) -> pa.Array:
+    """Each token as its rank, or else as the complement of its key and a visit to look it up."""
+    tokens, offsets = _tokenise(texts)
+    ranks = common.value.index.find(tokens)
+    codes = np.where(ranks < 0, ~_keys(tokens).view(np.int32), ranks)
+    return structs(codes=binaries(codes, offsets), visits=_visits(tokens, offsets, ranks))
+
+
+def _visits(tokens: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> pa.Array:
+    rare = np.flatnonzero(ranks < 0)
+    histories = dict(zip(_HISTORY, histories_at(_keys(tokens), rare).view(np.int32)))
+    visits = structs(token=tokens[rare].view(np.int64), **histories)
+    return lists(visits, np.searchsorted(rare, offsets))
 
-def _span(block: int) -> slice:
-    return slice(block * _BLOCK, (block + 1) * _BLOCK)
 
+def _events(ranks: pa.Array, *histories: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return ranks.to_numpy(), np.array([column.to_numpy() for column in histories]).view(np.uint32)
 
-def _pack_block(block: int, tallies: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": np.int32([block]), "tallies": [np.float32(tallies).tobytes()]})
 
+def _common_places(ranks: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(ranks), _TOKENS_AT_ONCE):
+        yield start + np.flatnonzero(ranks[start : start + _TOKENS_AT_ONCE] >= 0)
 
-def _unpack(packed: pa.Scalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(packed.as_py(), dtype)
 
+def _common_events(common: StoredModel, batch: pa.RecordBatch) -> Iterator[tuple]:
+    codes = np.frombuffer(b"".join(batch["codes"].to_pylist()), np.int32)
+    keys = np.where(codes < 0, ~codes.view(np.uint32), common.value.keys.take(codes, mode="clip"))
+    return ((codes[places], histories_at(keys, places)) for places in _common_places(codes))
 
-def _tail_visits(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(lengths_of(batch["text"]), SLICE_BYTES):
-            tokens, offsets = _tokenise(batch["text"][part])
-            rare = np.flatnonzero(head.value.rank(tokens)[0] < 0)
-            histories = histories_of(tokens, offsets).take(rare, axis=1)
-            steps = np.repeat(batch["step"][part].to_numpy(), np.diff(offsets))[rare]
-            yield pa.record_batch(head.value.visits(tokens[rare], histories) | {"step": steps})
 
+def _gradients(rows: DataFrame, current: StoredModel, events: Callable) -> DataFrame:
+    """Each task's `_GRADIENT` for the (ranks, histories) that `events` finds in its batches."""
 
-def _visit_histories(visits: pa.Table) -> np.ndarray:
-    return np.array([visits[name].to_numpy() for name in _HISTORY]).view(np.uint32)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient, curvature = current.value.gradient(e for batch in batches for e in events(batch))
+        for block in np.unique(np.flatnonzero(curvature) // _BLOCK_ROWS):
+            touched = curvature[_span(block)] > 0
+            bends = curvature[_span(block)][touched]
+            slopes = gradient[_span(block)][touched] / (_SLOPE_STEP * bends[:, np.newaxis])
+            steps = np.rint(slopes).astype(np.int16)
+            yield _block_row(block, touched=np.packbits(touched), slopes=steps, curvature=bends)
 
+    return rows.mapInArrow(tally, _GRADIENT)
 
-def _class_model(counts: np.ndarray, width: int) -> MaxEnt:
-    """An untrained model of a tail class, with a weight per feature for each training token."""
-    n_rows = counts.sum() / (width * level_count(len(counts), width))
-    return MaxEnt(counts + SMOOTHING, width, bits_for(n_rows))
 
+def _climb(current: StoredModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for sent in (sent for batch in batches for sent in batch.to_pylist()):
+        if sent["block"] not in sums:
+            shape = current.value.weights[_span(sent["block"])].shape
+            sums[sent["block"]] = np.zeros(shape), np.zeros(shape[0])
+        gradient, curvature = sums[sent["block"]]
+        touched = np.flatnonzero(np.unpackbits(np.frombuffer(sent["touched"], np.uint8)))
+        bends = np.frombuffer(sent["curvature"], np.float32)
+        slopes = np.frombuffer(sent["slopes"], np.int16).reshape(-1, WIDTH)
+        gradient[touched] += slopes * (_SLOPE_STEP * bends[:, np.newaxis])
+        curvature[touched] += bends
+    for block, totals in sums.items():
+        weights, curvature = current.value.climbed(_span(block), *totals)
+        yield _block_row(block, weights=weights, curvature=curvature)
+
+
+def _block_row(block: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    packed = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.record_batch({"block": np.int32([block])} | packed)
 
-def _fit_class(visits: pa.Table, width: int) -> pa.Table:
-    tokens, _, members, counts = np.unique_all(visits["token"].to_numpy())
-    maxent, histories = _class_model(counts, width), _visit_histories(visits)
-    steps, curvature = visits["step"].to_numpy(), np.zeros_like(maxent.weights)
-    for step in np.unique(steps):
-        own, tallies = np.flatnonzero(steps == step), np.zeros((2, *maxent.weights.shape))
-        maxent.tally(members[own], histories.take(own, axis=1), tallies)
-        maxent.climb(tallies, curvature)
-    learnt = {"tokens": tokens, "counts": counts, "weights": maxent.weights}
-    packed = {name: [values.tobytes()] for name, values in learnt.items()}
-    return pa.table({"tail_class": visits["tail_class"][:1]} | packed)
+
+def _span(block: int) -> slice:
+    return slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
 
 
-def _score(head: _Head, maxent: MaxEnt, texts: pa.Array) -> pa.Array:
-    """Tokens beyond the head count as unknown here; `class_gain` corrects that for a known one."""
+def _score(common: StoredModel, maxent: StoredModel, texts: pa.Array) -> pa.Array:
+    """The sums over each text's common words, and the visits that are left to add."""
     tokens, offsets = _tokenise(texts)
-    (ranks, symbols), histories = head.rank(tokens), histories_of(tokens, offsets)
-    gains = maxent.gains(np.where(ranks < 0, head.unknown, symbols), histories)
-    rare = np.flatnonzero(ranks < 0)
-    before_rare = histories.take(rare, axis=1)
-    class_gains = (maxent.gains(symbols[rare], before_rare) - gains[rare]).astype(np.float32)
-    visits = structs(**head.visits(tokens[rare], before_rare), class_gain=class_gains)
+    ranks, keys, logs = common.value.index.find(tokens), _keys(tokens), np.zeros(len(tokens))
+    for places in _common_places(ranks):
+        logs[places] = maxent.value.log_chances(ranks[places], histories_at(keys, places))
     return structs(
         n_tokens=np.diff(offsets),
-        n_in_head=run_sums(ranks >= 0, offsets),
-        head_score=run_sums(head.scores[ranks], offsets, np.float64),
-        gain=run_sums(gains, offsets, np.float64),
-        rare=lists(visits, np.searchsorted(rare, offsets)),
-    )
-
-
-def _score_tail(visits: DataFrame, model: LanguageModel) -> DataFrame:
-    """The `_TAIL_SCORES` of the visits by known tokens. A busy class is shared among lanes."""
-    n_lanes = F.ceil(F.count("*") / _CLASS_TOKENS).alias("lanes")
-    lanes = Lookup(visits.groupBy("tail_class").agg(n_lanes), ["tail_class"])
-    dealt = derive(lanes.join(visits, "row_no"), lane="pmod(xxhash64(row_no), lanes)")
-    copies = derive(lanes.join(model.tail, "tail_class"), lane="explode(sequence(0L, lanes - 1))")
-    dealt, copies = (rows.drop("lanes").groupBy("tail_class", "lane") for rows in (dealt, copies))
-    width = model.maxent.weights.shape[-1]
-    return dealt.cogroup(copies).applyInArrow(
-        lambda own, learnt: _score_class(own, learnt, width), _TAIL_SCORES
+        n_known=run_sums(ranks >= 0, offsets),
+        log_counts=run_sums(common.value.log_counts.take(ranks), offsets, np.float64),
+        score=run_sums(logs, offsets, np.float64),
+        visits=_visits(tokens, offsets, ranks),
     )
 
 
-def _score_class(visits: pa.Table, learnt: pa.Table, width: int) -> pa.Table:
-    if not len(visits) or not len(learnt):
-        return pa.table({"row_no": np.int64([]), "n": np.int64([]), "gain": np.float64([])})
-    index = words.HashIndex(_unpack(learnt["tokens"][0], np.uint64))
-    members = index.find(visits["token"].to_numpy().view(np.uint64))
-    visits, members = visits.filter(members >= 0), members[members >= 0]
-    counts = _unpack(learnt["counts"][0], np.int64)
-    maxent = _class_model(counts, width)
-    maxent.weights = _unpack(learnt["weights"][0], np.float32).reshape(maxent.weights.shape)
-    gains = visits["class_gain"].to_numpy() + maxent.gains(members, _visit_histories(visits))
-    return pa.table({"row_no": visits["row_no"], "n": counts[members], "gain": gains})
+def _score_visits(maxent: StoredModel, *columns: pa.Array) -> pa.Array:
+    return pa.array(maxent.value.log_chances(*_events(*columns)))

@@ -1,151 +1,193 @@
-"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
-    P(symbol | history) = P(class | history) * P(member | class, history)
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | ...)
 
-Classes nest, in as many levels as it takes to make every symbol a member of its own. Each softmax
-adds weights, found by hashing n-gram and skip features of the history, to the log unigram
-probabilities (Goodman 2001, "Classes for fast maximum entropy training"; Mikolov et al. 2011,
-"Strategies for training large scale neural network language models"). So the model is normalised,
-and with zero weights it is the unigram model.
+Classes nest until every word is a member of its own. Each softmax adds weights, found by hashing
+n-gram and skip features of the history, to the log unigram shares of its members (Goodman 2001,
+"Classes for fast maximum entropy training"; Mikolov et al. 2011, "Strategies for training large
+scale neural network language models").
+
+Words are known by their rank in frequency, and a word's classes follow from that rank by
+arithmetic. So the model holds no vocabulary, and has one size however many words there are.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import chain, starmap
 
 import numpy as np
 
+from zenithal.llm.tasks import offsets_of, ranges
+
 # How far back the tokens of each feature lie: bigram, trigram, and two skip-grams.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
 
+# The key of the token that ends a text. It also stands for whatever lies before a text.
+END_KEY = 0
+
+# The members of a class.
+CLASS_BITS = 3
+WIDTH = 2**CLASS_BITS
+
 # Features that tell the same thing all move at once, so each takes only part of its own step.
 LEARNING_RATE = 2 / len(FEATURES)
 
-# Curvature that every weight starts with; it keeps rare histories close to the unigram model.
-PRIOR_CURVATURE = 30.0
+# Curvature that every row starts with; it keeps rare histories close to the unigram model.
+PRIOR_CURVATURE = 8.0
 
-# Features are hashed for many tokens at once, and softmaxes taken for as many as fit in the cache.
-_BATCH_TOKENS, _SOFTMAX_TOKENS = 30_000, 1000
+# No weight grows beyond this, so that odds stay within single precision.
+MOST_WEIGHT = 6
 
-# Hashes are 32 bits wide. The multiplier is a prime close to 2 ** 32 over the golden ratio.
-_BEFORE_TEXT, _MULTIPLIER = np.uint32(1), np.uint32(0x9E3779B1)
+# Softmaxes are taken for as many tokens at once as fit in the processor's cache.
+_BATCH_TOKENS = 2000
 
-# No sum of weights counts for more than this, so that odds stay within single precision.
-_MOST_WEIGHT = 48
+# A prime close to 2 ** 32 over the golden ratio.
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
+_ONES = np.ones(WIDTH, np.float32)
 
-class MaxEnt:
-    """The weights for symbols of the given unigram `masses`, in nested classes of `width`.
 
-    `weights[level, feature, row]` holds a weight per member of a class of that level. Where there
-    is room, the first symbols need no choice at the last level, so list the commonest first.
+def band_edges(n_words: int) -> list[int]:
+    """Cut the ranks into bands of words that are about equally frequent.
+
+    A band's size is the largest power of `WIDTH` within 1 / `WIDTH` of its first rank and within
+    the words left. A trillion words take fewer than 800 bands.
     """
+    edges = [0]
+    while (first := edges[-1]) < n_words:
+        most = min(max(1, first // WIDTH), n_words - first)
+        edges.append(first + WIDTH ** ((most.bit_length() - 1) // CLASS_BITS))
+    return edges
 
-    def __init__(self, masses: np.ndarray, width: int, hash_bits: int):
-        self._width, self._hash_bits = width, hash_bits
-        n_levels = level_count(len(masses), width)
-        self._n_alone = (width**n_levels - len(masses)) // (width - 1)
-        joint = np.bincount(self._paths(np.arange(len(masses))), masses, width**n_levels)
-        self._priors = []
-        for level in range(n_levels):
-            members = np.maximum(joint.reshape(width**level, width, -1).sum(axis=2), 1e-300)
-            self._priors.append(np.float32(members / members.sum(axis=1, keepdims=True)))
-        self.weights = np.zeros((n_levels, len(FEATURES), 2**hash_bits, width), np.float32)
-
-    def gains(self, symbols: np.ndarray, histories: np.ndarray) -> np.ndarray:
-        """Per symbol, log10 of its probability after its history over its unigram probability."""
-        gains = np.zeros(len(symbols))
-        for level, places, rows, given, targets in self._choices(symbols, histories):
-            factors = self._factors(level, rows)
-            totals = np.einsum("ij,ij->i", factors, self._priors[level].take(given, axis=0))
-            chosen = factors.take(np.arange(0, factors.size, self._width) + targets)
-            gains[places] += np.log10(chosen / totals.astype(np.float64))
-        return gains
-
-    def tally(
-        self, symbols: np.ndarray, histories: np.ndarray, tallies: Sequence[np.ndarray]
-    ) -> None:
-        """Add how often each weight's event happens to `tallies[0]`, and is expected to `[1]`.
-
-        The difference is the gradient of the log likelihood. With an even width, two outputs
-        travel as one complex number, which halves the scattered additions that take most time.
-        """
-        width, (observed, expected) = self._width, tallies
-        cell, n_cells = (np.float64, width) if width % 2 else (np.complex128, width // 2)
-        one, in_row = observed.dtype.type(1), np.tile(np.arange(n_cells), _SOFTMAX_TOKENS)
-        for level, _, rows, given, targets in self._choices(symbols, histories):
-            odds = self._factors(level, rows)
-            odds *= self._priors[level].take(given, axis=0)
-            odds /= np.einsum("ij->i", odds)[:, np.newaxis]
-            chances = odds.astype(np.float64).view(cell).reshape(-1)
-            for own, seen, foreseen in zip(rows, observed[level], expected[level]):
-                np.add.at(seen.reshape(-1), own * width + targets, one)
-                cells = np.repeat(own * n_cells, n_cells)
-                cells += in_row[: len(cells)]
-                np.add.at(foreseen.view(cell).reshape(-1), cells, chances)
-
-    def climb(self, tallies: np.ndarray, curvature: np.ndarray, part: slice = slice(None)) -> None:
-        """Take a gradient step, scaled per weight by the `curvature` gathered over all steps.
-
-        `tallies` are those of one `part` of the flattened weights.
+
+class ClassTree:
+    """Nested classes over the ranks, given the `edges` of their bands and each band's mass.
+
+    The bands are the leaves of a Huffman tree, so common words take few softmaxes. Within a band
+    the digits of a word's place name its further classes, whose members start out equally likely.
+    """
+
+    def __init__(self, edges: Sequence[int], masses: Sequence[float]):
+        shares, seats = _huffman_classes(masses)
+        self._shares = np.float32([*shares, [1 / WIDTH] * WIDTH])
+        # A step is (first class, fixed member, bits of the place that lie below its digit).
+        n_classes, paths = len(shares), []
+        for band, size in enumerate(np.diff(edges).tolist()):
+            path, member = [], band
+            while member in seats:
+                path.append((*seats[member], size.bit_length()))
+                member = len(masses) + seats[member][0]
+            for shift in reversed(range(0, size.bit_length() - 1, CLASS_BITS)):
+                path.append((n_classes, 0, shift))
+                n_classes += size >> shift >> CLASS_BITS
+            paths.append(path)
+        self._firsts, self._depths = np.array(edges[:-1]), np.array(list(map(len, paths)))
+        self._starts = offsets_of(self._depths)
+        self._steps = np.array(sum(paths, []), np.int64).reshape(-1, 3).T.copy()
+
+    def choices(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every softmax on the way to some words: the word, the class, the member chosen."""
+        bands = np.searchsorted(self._firsts, ranks, "right") - 1
+        depths = self._depths.take(bands)
+        owners = np.repeat(np.arange(len(ranks)), depths)
+        classes, members, shifts = self._steps.take(ranges(self._starts.take(bands), depths), 1)
+        places = (ranks - self._firsts.take(bands)).take(owners) >> shifts
+        return owners, classes + (places >> CLASS_BITS), members + (places & WIDTH - 1)
+
+    def shares(self, classes: np.ndarray) -> np.ndarray:
+        """The unigram shares of each class's members."""
+        return self._shares.take(classes, axis=0, mode="clip")
+
+
+def _huffman_classes(masses: Sequence[float]) -> tuple[list[list], dict[int, tuple[int, int]]]:
+    """Each class's shares, and the (class, member) of each band, and after those of each class."""
+    heap, shares, seats = sorted(zip(masses, range(len(masses)))), [], {}
+    n_members = 2 + (len(masses) - 2) % (WIDTH - 1)
+    while len(heap) > 1:
+        weights, members = zip(*(heapq.heappop(heap) for _ in range(n_members)))
+        seats |= {member: (len(shares), seat) for seat, member in enumerate(members)}
+        heapq.heappush(heap, (sum(weights), len(masses) + len(shares)))
+        shares.append([weight / sum(weights) for weight in weights] + [0] * (WIDTH - n_members))
+        n_members = WIDTH
+    return shares, seats
+
+
+class MaxEnt:
+    """A table of `weights`, in which each feature of a history and each class pick a row."""
+
+    def __init__(self, tree: ClassTree, hash_bits: int):
+        self.tree = tree
+        self.weights = np.zeros((2**hash_bits, WIDTH), np.float32)
+        self.curvature = np.zeros(2**hash_bits, np.float32)
+
+    def log_chances(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """Log10 of each word's probability after its history."""
+        logs = np.zeros(len(ranks))
+        for few, owners, _, odds, chosen in self._softmaxes(ranks, histories):
+            steps = np.log10(odds.take(chosen) / (odds @ _ONES))
+            logs[few] = np.bincount(owners, steps, len(logs[few]))
+        return logs
+
+    def gradient(self, events: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The log likelihood's gradient for batches of (ranks, histories), and its rows' curvature.
+
+        Scattered additions take most of the time, so two weights travel as one complex number. And
+        as a row's slopes add up to zero, the last one can leave its place to the curvature.
         """
-        observed, expected = tallies.reshape(2, -1)
-        weights, curvature = self.weights.reshape(-1)[part], curvature.reshape(-1)[part]
-        curvature += (observed + expected) / 2
-        weights += LEARNING_RATE * (observed - expected) / (curvature + PRIOR_CURVATURE)
-
-    def _paths(self, symbols: np.ndarray) -> np.ndarray:
-        """Each symbol's choices, as the digits of a number in base `width`."""
-        return symbols + np.minimum(symbols, self._n_alone) * (self._width - 1)
-
-    def _choices(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """Per level and few tokens: their places, rows in use, class given, and member chosen."""
-        last = len(self._priors) - 1
-        for start in range(0, len(symbols), _BATCH_TOKENS):
-            places = np.arange(start, min(start + _BATCH_TOKENS, len(symbols)))
-            paths = self._paths(symbols[places].astype(np.int64))
-            hashes = histories[:, start : start + _BATCH_TOKENS]
-            for level in range(last + 1):
-                if level == last:
-                    left = np.flatnonzero(paths >= self._n_alone * self._width)
-                    places, paths, hashes = places[left], paths[left], hashes.take(left, axis=1)
-                given, targets = np.divmod(paths // self._width ** (last - level), self._width)
-                rows = _extend(hashes, given.astype(np.uint32)) >> (32 - self._hash_bits)
-                rows = rows.astype(np.int64)
-                for first in range(0, len(places), _SOFTMAX_TOKENS):
-                    few = slice(first, first + _SOFTMAX_TOKENS)
-                    yield level, places[few], rows[:, few], given[few], targets[few]
-
-    def _factors(self, level: int, rows: np.ndarray) -> np.ndarray:
-        """For a few tokens, what the history multiplies each member's unigram odds by."""
-        sums = self.weights[level, 0].take(rows[0], axis=0)
-        for table, own in zip(self.weights[level, 1:], rows[1:]):
-            sums += table.take(own, axis=0)
-        return np.exp(sums.clip(-_MOST_WEIGHT, _MOST_WEIGHT, out=sums), out=sums)
-
-
-def level_count(n_symbols: int, width: int) -> int:
-    """How many choices among `width` it takes to tell all symbols apart."""
-    if width < 2:
-        raise ValueError("A class must have at least two members.")
-    return next(n_levels for n_levels in count(1) if width**n_levels >= n_symbols)
-
-
-def bits_for(n_rows: float) -> int:
-    """The `hash_bits` that give at least so many rows."""
-    return math.ceil(math.log2(max(2, n_rows)))
-
-
-def histories_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, for the hashed `tokens` of the texts between `offsets`."""
-    firsts, earlier = offsets[offsets < len(tokens)], [tokens.astype(np.uint32)]
-    for _ in range(max(map(max, FEATURES))):
-        earlier.append(np.roll(earlier[-1], 1))
-        earlier[-1][firsts] = _BEFORE_TEXT
-    return np.array([reduce(_extend, [earlier[back] for back in feature]) for feature in FEATURES])
+        sums, n_pairs = np.zeros(self.weights.shape, np.float32), WIDTH // 2
+        pairs = sums.view(np.complex64).reshape(-1)
+        for _, _, rows, odds, chosen in chain.from_iterable(starmap(self._softmaxes, events)):
+            slopes = odds.reshape(-1)
+            slopes *= np.repeat(-1 / (odds @ _ONES), WIDTH)
+            bends = np.square(odds) @ _ONES
+            slopes[chosen] += 1
+            odds[:, -1] = bends
+            in_row = np.arange(slopes.size // 2) & n_pairs - 1
+            for own in rows:
+                cells = np.repeat(own * n_pairs, n_pairs)
+                cells += in_row
+                np.add.at(pairs, cells, slopes.view(np.complex64))
+        curvature, sums[:, -1] = sums[:, -1].copy(), 0
+        sums[:, -1] = -(sums @ _ONES)
+        return sums, curvature
+
+    def climbed(
+        self, rows: slice, gradient: np.ndarray, curvature: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Some rows' weights and curvature after a step, which all curvature so far damps."""
+        gathered = self.curvature[rows] + curvature
+        damping = PRIOR_CURVATURE + gathered[:, np.newaxis] + np.abs(gradient) / 2
+        weights = self.weights[rows] + LEARNING_RATE * gradient / damping
+        return np.float32(weights.clip(-MOST_WEIGHT, MOST_WEIGHT)), np.float32(gathered)
+
+    def _softmaxes(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
+        """For a few words at a time, each softmax's word, rows, odds, and the odds chosen."""
+        for start in range(0, len(ranks), _BATCH_TOKENS):
+            few = slice(start, start + _BATCH_TOKENS)
+            owners, classes, members = self.tree.choices(ranks[few])
+            rows = histories[:, few].astype(np.int64).take(owners, axis=1)
+            rows += classes
+            rows &= len(self.weights) - 1
+            odds = self.weights.take(rows[0], axis=0)
+            for more in rows[1:]:
+                odds += self.weights.take(more, axis=0)
+            np.exp(odds, out=odds)
+            odds *= self.tree.shares(classes)
+            yield few, owners, rows, odds, np.arange(0, odds.size, WIDTH) + members
+
+
+def histories_at(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A row of hashes per feature, for `places` among the 32-bit `keys` of whole texts' tokens."""
+    earlier = {1: keys.take(places - 1)}
+    for back in range(2, max(map(max, FEATURES)) + 1):
+        in_text = earlier[back - 1] != END_KEY
+        earlier[back] = np.where(in_text, keys.take(places - back, mode="wrap"), END_KEY)
+    parts = ([earlier[back] for back in feature] for feature in FEATURES)
+    return np.array([reduce(_extend, part, np.uint32(n)) for n, part in enumerate(parts, 1)])
 
 
 def _extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The hashes of histories with one more number each; their top bits are the best mixed."""
-    return ((hashes ^ (hashes >> 15)) * _MULTIPLIER + following) * _MULTIPLIER
+    mixed = (hashes + following) * _MULTIPLIER
+    mixed = (mixed ^ (mixed >> 15)) * _MULTIPLIER
+    return mixed ^ (mixed >> 15)

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from zenithal.functions.formulas import choose, derive
 from zenithal.llm.blobs import read_vocabulary
 from zenithal.llm.bm25 import K1, B
-from zenithal.llm.tasks import doc_id, offsets_of, ranges, share, slices, whole_text
+from zenithal.llm.tasks import binaries, doc_id, offsets_of, ranges, share, slices, whole_text
 from zenithal.llm.token_shards import DEFAULT_TOKENIZER_FILE
 from zenithal.llm.word_encoder import WordEncoder
 from zenithal.llm.words import mix
@@ -169,12 +169,6 @@ def _id_type(n_terms: int) -> np.dtype:
     return np.dtype("<u2" if n_terms <= 2**16 else "<u4")
 
 
-def _as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-    offsets = (ids.itemsize * offsets_of(counts)).astype(np.int32)
-    buffers = None, pa.py_buffer(offsets), pa.py_buffer(ids)
-    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
-
-
 def _term_frequencies(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """How many distinct terms each document has, those terms in turn, and their frequencies."""
     offsets, bits, found = offsets_of(lengths), 8 * ids.itemsize, []
@@ -207,8 +201,8 @@ def _encode(
         for order in orders:
             least = np.minimum.reduceat(order.take(terms), offsets_of(n_distinct)[:-1])
             topics = topics << _TOPIC_BITS | least % 2**_TOPIC_BITS
-        content = {"n_tokens": counts + 1, "topic": topics, "ids": _as_binary(ids, counts + 1)}
-        yield rows(len(batch), doc_id=batch["doc_id"], **content)
+        content = {"n_tokens": counts + 1, "ids": binaries(ids, offsets_of(counts + 1))}
+        yield rows(len(batch), doc_id=batch["doc_id"], topic=topics, **content)
     yield rows(np.count_nonzero(df), term=np.flatnonzero(df), df=df[df > 0])
 
 
@@ -264,7 +258,7 @@ def _pack(
                 "sequence_id": sequence_ids,
                 "offset": offsets,
                 "score": pa.array(scores, mask=offsets == 0),
-                "token_ids": _as_binary(packed, counts),
+                "token_ids": binaries(packed, offsets_of(counts)),
             }
         )
 

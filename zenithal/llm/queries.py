@@ -132,7 +132,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

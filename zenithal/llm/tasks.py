@@ -96,6 +96,12 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the runs of `values` between `offsets` as an Arrow column."""
+    buffers = (values.itemsize * offsets).astype(np.int32), values
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one Arrow column."""
     return pa.record_batch(fields).to_struct_array()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zenithal.llm.tasks import SLICE_BYTES, lengths_of, slices, whole_text
-from zenithal.llm.words import Words, terms
+from zenithal.llm.words import Words, pieces, terms
 
 # A task holds about this many rows of partial counts before it adds them up.
 HELD_ROWS = 2**20
@@ -62,13 +62,15 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
 def _count_terms(batches: Iterator[pa.RecordBatch], split: Callable) -> Iterator[pa.Table]:
     for batch in batches:
         for rows in slices(lengths_of(batch["text"]), 4 * SLICE_BYTES):
-            found = split(batch["text"][rows])
-            words = found.strings().dictionary_encode()
             parts = batch["part"][rows].dictionary_encode(null_encoding="encode")
-            n_parts = len(parts.dictionary)
-            part_of_word = np.repeat(parts.indices.to_numpy(), found.counts())
-            pairs = words.indices.to_numpy().astype(np.int64) * n_parts + part_of_word
-            pairs, counts = np.unique(pairs, return_counts=True)
-            term = words.dictionary.take(pairs // n_parts).cast(pa.string())
-            part = parts.dictionary.take(pairs % n_parts).cast(pa.string())
-            yield pa.table({"part": part, "term": term, "n": counts})
+            yield from (_tally(split(piece), parts) for piece in pieces(batch["text"][rows]))
+
+
+def _tally(found: Words, parts: pa.DictionaryArray) -> pa.Table:
+    words, n_parts = found.strings().dictionary_encode(), len(parts.dictionary)
+    part_of_word = np.repeat(parts.indices.to_numpy(), found.counts())
+    pairs = words.indices.to_numpy().astype(np.int64) * n_parts + part_of_word
+    pairs, counts = np.unique(pairs, return_counts=True)
+    term = words.dictionary.take(pairs // n_parts).cast(pa.string())
+    part = parts.dictionary.take(pairs % n_parts).cast(pa.string())
+    return pa.table({"part": part, "term": term, "n": counts})

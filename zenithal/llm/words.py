@@ -1,13 +1,15 @@
 """Splitting a batch of texts into words and hashing them, without a Python object per word."""
 
+import re
 import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from zenithal.llm.tasks import offsets_of, ranges, run_sums
+from zenithal.llm.tasks import SLICE_BYTES, offsets_of, ranges, run_sums
 
 # Kinds of character. Those up to IDEOGRAPH make up terms; STOP is a full stop or a comma.
 LOWER, UPPER, CASELESS, DIGIT, IDEOGRAPH, SPACE, STOP, PUNCTUATION, SYMBOL, CONTROL = range(10)
@@ -16,6 +18,9 @@ N_KINDS = 10
 FAMILY_WORDS = 5
 
 _STOPS = ".,\u3001\u3002\uff0c"
+# What parts words in Tibetan, in Ethiopic, and (a space of no width) in Khmer or Thai.
+_SEPARATORS = "\u0f0b\u1361\u200b"
+_WHITE_SPACE = re.compile(rb"[\x09-\x0d ]")
 _KIND_OF_CATEGORY = {
     "Ll": LOWER,
     "Lu": UPPER,
@@ -36,7 +41,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def kind_of(character: str) -> int:
     """Which of the `N_KINDS` a character is."""
     category = unicodedata.category(character)
-    if character.isspace():
+    if character.isspace() or character in _SEPARATORS:
         return SPACE
     if character in _STOPS:
         return STOP
@@ -85,15 +90,11 @@ class TextBytes:
         return np.array([np.bincount(text, minlength=N_KINDS)[:N_KINDS] for text in texts])
 
 
-@dataclass(frozen=True)
-class Words:
-    """The words of a batch of texts as byte spans; text i has `offsets[i]:offsets[i + 1]`."""
+class HashedWords:
+    """The words of a batch of texts as `hashes`; text i has `offsets[i]:offsets[i + 1]`."""
 
-    texts: TextBytes
-    is_inside: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    offsets: np.ndarray
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        self.hashes, self.offsets = hashes, offsets
 
     def counts(self) -> np.ndarray:
         """How many words each text has."""
@@ -103,6 +104,29 @@ class Words:
         """Which text each word is in."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every `width` consecutive words of one text."""
+        firsts = ranges(self.offsets[:-1], np.maximum(self.counts() - width + 1, 0))
+        return firsts, window_hashes(self.hashes, width)[firsts]
+
+    def families(self) -> np.ndarray:
+        """A number per text that its copies share, and most of its near copies too."""
+        firsts, hashes = self.windows(FAMILY_WORDS)
+        families = run_sums(self.hashes, self.offsets, np.uint64)
+        np.minimum.at(families, self.owners()[firsts], hashes)
+        return families.view(np.int64)
+
+
+@dataclass(frozen=True)
+class Words(HashedWords):
+    """The words of a batch of texts as spans of its bytes."""
+
+    texts: TextBytes
+    is_inside: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
     def strings(self) -> pa.Array:
         """The words themselves."""
         buffers = offsets_of(self.lengths), self.texts.data.compress(self.is_inside)
@@ -120,17 +144,32 @@ class Words:
         np.add.at(hashes, word, chain(mix(more), skipped))
         return hashes
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every `width` consecutive words of one text."""
-        firsts = ranges(self.offsets[:-1], np.maximum(self.counts() - width + 1, 0))
-        return firsts, window_hashes(self.hashes, width)[firsts]
 
-    def families(self) -> np.ndarray:
-        """A number per text that its copies share, and most of its near copies too."""
-        firsts, hashes = self.windows(FAMILY_WORDS)
-        families = run_sums(self.hashes, self.offsets, np.uint64)
-        np.minimum.at(families, self.owners()[firsts], hashes)
-        return families.view(np.int64)
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Several texts as they are, or a lone one in pieces of about `SLICE_BYTES`.
+
+    Splitting takes many bytes of memory per byte of text. Pieces are cut before ASCII white space,
+    so that they hold the same words and terms as the whole.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    content, start = memoryview(texts[0].as_buffer()), 0
+    while gap := _WHITE_SPACE.search(content, start + SLICE_BYTES):
+        yield pa.array([bytes(content[start : gap.start()])], texts.type)
+        start = gap.start()
+    yield pa.array([bytes(content[start:])], texts.type)
+
+
+def hashed(texts: pa.Array, split: Callable[[pa.Array], Words]) -> HashedWords:
+    """Just the hashes of the words that `split` finds, a long text being worked in `pieces`."""
+    hashes, counts = zip(*((found.hashes, found.counts()) for found in map(split, pieces(texts))))
+    return HashedWords(np.concatenate(hashes), offsets_of(sum(counts)))
+
+
+def kind_counts(texts: pa.Array) -> np.ndarray:
+    """How many characters of each kind each text has, a long one being worked in `pieces`."""
+    return sum(TextBytes(piece).kind_counts() for piece in pieces(texts))
 
 
 def spaced_words(texts: pa.Array) -> Words:
