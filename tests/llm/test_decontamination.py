@@ -5,13 +5,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import plan_of
 from tests.llm.corpus import bag, documents, prose
 from zenithal.llm import queries, words
 from zenithal.llm.bm25 import Bm25Index, weigh_postings
-from zenithal.llm.decontamination import DEFAULT_RULES, drop_leaks, find_leaks
+from zenithal.llm.decontamination import DEFAULT_RULES, drop_leaks, find_leaks, index_shards
 
 ITEM_SCHEMA = "item_id BIGINT, text STRING"
 
@@ -73,8 +74,9 @@ def test_leaks_are_found_anywhere_in_a_text_and_in_any_guise(spark, items, shard
         (15, " ".join(quoted[:44])),
         (16, f"{prose(3, 33)} {ITEMS[16]} {prose(4)}"),
         (None, prose(1099, 30)),
+        (92, "The."),
     ]
-    clean = [*map(prose, range(40)), " ".join(sorted(quoted)), " ".join(quoted[:9]), "the"]
+    clean = [*map(prose, range(40)), " ".join(sorted(quoted)), " ".join(quoted[:9]), "the end"]
     docs = documents(spark, enumerate([text for _, text in leaks] + clean))
     found = find_leaks(docs, items, replace(DEFAULT_RULES, shard_terms=shard_terms))
     rows = found.collect()
@@ -83,19 +85,27 @@ def test_leaks_are_found_anywhere_in_a_text_and_in_any_guise(spark, items, shard
     assert "Exchange" not in plan_of(found)
 
 
-def overlaps_by_brute_force(text: list, parts: tuple[list, list]) -> tuple | None:
+def ngrams_of(terms: list, width: int) -> list[tuple]:
+    return list(zip(*(terms[skip:] for skip in range(width))))
+
+
+def overlaps_by_brute_force(text: list, parts: tuple, df: Counter, n_items: int) -> tuple | None:
     """The overlaps at the best passage that leaks the item, trying every passage."""
-    leaks, margin = [], sum(map(len, parts))
-    for start in range(0, max(1, len(text) - 64), 64):
-        around, covered = text[max(0, start - margin) : start + 128 + margin], []
+    leaks, stride = [], 64 * 2 ** max(0, math.ceil(math.log2(sum(map(len, parts)) / 64)))
+    for start in range(0, max(1, len(text)), stride):
+        passage, shares, counts = text[start : start + 4 * stride], [], []
         for part in parts:
             width = min(4, len(part))
-            ngrams = {tuple(around[n : n + width]) for n in range(len(around))}
-            found = [n for n in range(len(part) - width + 1) if tuple(part[n:][:width]) in ngrams]
-            covered.append(len({n + k for n in found for k in range(width)}))
-        shares = [n / len(part) if part else 1.0 for n, part in zip(covered, parts)]
-        if min(shares) >= 0.5 or any(s >= 0.5 and n >= 13 for s, n in zip(shares, covered)):
-            leaks.append((sum(covered), *shares))
+            own, present = ngrams_of(part, width), set(ngrams_of(passage, width))
+            around = [own[max(0, n - width + 1) : n + 1] for n in range(len(part))]
+            is_covered = np.array([bool(present.intersection(held)) for held in around], bool)
+            shared_by = np.array([max(map(df.get, held)) for held in around])
+            counted = np.minimum(1, 3 / shared_by)
+            weights = counted * np.log(1 + (n_items - shared_by + 0.5) / (shared_by + 0.5))
+            shares.append(round(weights[is_covered].sum() / weights.sum(), 11) if part else 1.0)
+            counts.append(round(counted[is_covered].sum(), 11))
+        if min(shares) >= 0.5 or any(s >= 0.5 and n >= 13 for s, n in zip(shares, counts)):
+            leaks.append((sum(shares), *shares))
     return max(leaks)[1:] if leaks else None
 
 
@@ -107,6 +117,10 @@ def test_retrieval_loses_nothing_that_verifying_every_passage_finds(spark):
         ([f"q{item}x{n}" for n in range(asked)], [f"a{item}x{n % 17}" for n in range(answered)])
         for item, (asked, answered) in enumerate(sizes)
     ]
+    instruction, variant = [f"i{n}" for n in range(15)], [f"v{n}" for n in range(20)]
+    pairs += [(instruction + [f"t{item}x{n}" for n in range(item)], ["yes"]) for item in range(7)]
+    pairs += [(variant, [f"b{item}", "c"]) for item in range(2)]
+    df = Counter(g for p in pairs for g in {g for t in p for g in ngrams_of(t, min(4, len(t)))})
 
     def filler(most: int) -> list[str]:
         return [f"w{n}" for n in chance.integers(0, 500, chance.integers(0, most))]
@@ -122,13 +136,57 @@ def test_retrieval_loses_nothing_that_verifying_every_passage_finds(spark):
         (doc, item): overlaps
         for doc, text in enumerate(texts)
         for item, parts in enumerate(pairs)
-        if (overlaps := overlaps_by_brute_force(text, parts))
+        if set(text) & {*parts[0], *parts[1]}
+        and (overlaps := overlaps_by_brute_force(text, parts, df, len(pairs)))
     }
     assert (wanted[0, 0], wanted[1, 0]) == ((0, 1), (0.5, 0)) and (2, 0) not in wanted
     rows = [(item, *map(" ".join, parts)) for item, parts in enumerate(pairs)]
     items = spark.createDataFrame(rows, ["item_id", "question", "answer"])
     found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), items).collect()
-    assert len(found) == len(wanted) and {row[:2]: row[3:] for row in found} == wanted
+    assert bag(row[:2] for row in found) == bag(wanted)
+    assert all(row[3:] == pytest.approx(wanted[row[:2]], abs=1e-10) for row in found)
+
+
+def test_a_short_item_leaks_where_it_stands_whole_and_in_order(spark):
+    short = [(1, "Who discovered penicillin? Alexander Fleming"), (2, "2 + 2? 4"), (3, "No way")]
+    texts = [
+        f"{prose(1)} WHO discovered penicillin - Alexander Fleming! {prose(2)}",
+        f"{prose(3)} 2+2=4",
+        "No way!",
+        "Alexander Fleming, who discovered penicillin, was born in Scotland.",
+        "There is no way of knowing who discovered penicillin. Alexander, 2 or 4?",
+    ]
+    items = spark.createDataFrame(short, ITEM_SCHEMA)
+    found = find_leaks(documents(spark, enumerate(texts)), items)
+    assert sorted(row[:2] for row in found.collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
+@pytest.mark.parametrize(("n_own_words", "n_others"), [(5, 0), (12, 0), (6, 1500)])
+def test_an_instruction_that_many_items_share_is_no_leak(spark, n_own_words, n_others):
+    instruction = prose(7000, 15)
+    texts = [f"{instruction} {prose(7001 + n, n_own_words)}" for n in range(50)]
+    texts += [prose(8000 + n, 20) for n in range(n_others)]
+    docs = documents(spark, [(0, f"{prose(1)} {instruction} {prose(2)}"), (1, texts[7])])
+    found = find_leaks(docs, spark.createDataFrame(enumerate(texts), ITEM_SCHEMA))
+    assert [row[:2] for row in found.collect()] == [(1, 7)]
+
+
+def test_one_text_under_many_ids_is_not_taken_for_an_instruction(spark):
+    items = spark.createDataFrame([(n, ITEMS[15]) for n in range(50)], ITEM_SCHEMA)
+    question_alone = documents(spark, [(0, " ".join(ITEMS[15].split()[:30]))])
+    assert find_leaks(question_alone, items).count() == 50
+
+
+def test_the_score_keeps_shared_phrases_and_stray_ngrams_from_verification(spark):
+    texts = [f"Which of the following {prose(n, 30)}" for n in range(2000)]
+    (finder,) = index_shards(spark.createDataFrame(enumerate(texts), ITEM_SCHEMA))
+
+    def n_retrieved(text: str) -> int:
+        found = words.hashed(pa.array([f"{prose(5000)} {text} {prose(5001)}"] * 20), words.terms)
+        return len({item for _, _, item in finder.retrieve(found)})
+
+    stray = " ".join(texts[9].split()[8:13])
+    assert [n_retrieved(text) for text in ("Which of the following", stray, texts[9])] == [0, 0, 1]
 
 
 @pytest.mark.parametrize("as_text", [False, True])

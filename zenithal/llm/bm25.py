@@ -31,24 +31,26 @@ ASSUMED_SHARE = 0.3
 _ROUNDING = 1e-9
 
 
-def weigh_postings(units: DataFrame) -> DataFrame:
-    """One row per distinct `term` of each `unit`'s `terms`: its `tf`, `df` and BM25 `weight`.
+def weigh_postings(units: DataFrame, owner: str = "unit") -> DataFrame:
+    """One row per distinct `term` of each `unit`'s `terms`: its `tf`, `df`, `idf` and `weight`.
 
-    Weights are divided by the unit's score against itself. A query that holds all of a unit's
-    terms thus scores 1, whatever the unit's length. Other columns are kept.
+    Units with the same value of `owner` count as one for `df`. BM25 weights are divided by the
+    unit's score against itself. A query that holds all of a unit's terms thus scores 1, whatever
+    the unit's length. Other columns are kept.
     """
-    n_units, mean_length = units.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    n_owners, mean_length = units.agg(F.count_distinct(owner), F.avg(F.size("terms"))).first()
     keys = units.drop("terms").columns
     occurrences = choose(units, *keys, length="size(terms)", term="explode(terms)")
     postings = occurrences.groupBy(*keys, "length", "term").agg(F.count("*").alias("tf"))
-    frequencies = Lookup(postings.groupBy("term").agg(F.count("*").alias("df")), ["term"])
+    frequencies = occurrences.groupBy("term").agg(F.count_distinct(owner).alias("df"))
     damping = f"{double(K1)} * ({double(1 - B)} + {double(B / (mean_length or 1))} * length)"
     scored = derive(
-        frequencies.join(postings, "unit"),
-        bm25=f"ln(1 + ({n_units} - df + 0.5D) / (df + 0.5D)) * tf / (tf + {damping})",
+        Lookup(frequencies, ["term"]).join(postings, "unit"),
+        idf=f"ln(1 + ({n_owners} - df + 0.5D) / (df + 0.5D))",
+        bm25=f"idf * tf / (tf + {damping})",
     )
     weight = "bm25 / sum(bm25) OVER (PARTITION BY unit)"
-    return choose(scored, *keys, "term", "tf", "df", weight=weight)
+    return choose(scored, *keys, "term", "tf", "df", "idf", weight=weight)
 
 
 class Bm25Index:

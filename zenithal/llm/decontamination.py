@@ -2,12 +2,14 @@
 
 Questions and answers are indexed apart with BM25, their n-grams being the index terms. Every
 passage of every document is a query, every item that scores above its threshold is retrieved, and
-each is verified by the overlap of its question and of its answer with the text around that passage.
-The thresholds follow from the rules of verification, so retrieval loses nothing that those accept.
-Case, punctuation and spacing do not matter.
+each is verified by the overlap of its question and of its answer with that passage.
+
+Overlap is weighed by how rare a phrase is among the items, so an instruction that many of them
+share neither retrieves them nor counts as a leak. An item's threshold is the least score that
+enough overlap can have, so retrieval loses nothing that verification would accept. Case,
+punctuation and spacing do not matter.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import derive
+from zenithal.functions.formulas import choose, derive
 from zenithal.llm import words
 from zenithal.llm.bm25 import Bm25Index, weigh_postings
 from zenithal.llm.tasks import (
@@ -32,6 +34,7 @@ from zenithal.llm.tasks import (
     per_row,
     ranges,
     row_key,
+    run_sums,
     share,
     slices,
     structs,
@@ -41,13 +44,15 @@ from zenithal.operators.joins import Lookup
 from zenithal.operators.ordering import over_groups, running_sum
 from zenithal.workspace import stage
 
-# Items are indexed in units of at most this many n-grams. Passages are twice as long and start at
-# every multiple of it, so a quoted unit always lies whole in one of them.
-UNIT_TERMS = 64
+# Passages start at every multiple of a stride, and are several strides long. An item's stride is
+# the shortest one, doubled until it is as long as the item.
+SHORTEST_STRIDE, PASSAGE_STRIDES = 64, 4
 
 _ANSWER_START = re.compile(r"(?is)(.*)(?:\banswer\s*:|\nA:|\?)(?=.*\w)")
 
-_UNITS = "array<struct<terms: array<long>, width: long, least_shared: long>>"
+_TERMS_AT_ONCE = 2**18
+_ROUNDING = 1e-10
+
 _MEASURES = ["bm25_score", "question_overlap", "answer_overlap"]
 _LEAKS = ", ".join(
     [f"{name} BIGINT" for name in ("doc_id", *ROW_KEY, "item_id")]
@@ -57,18 +62,31 @@ _LEAKS = ", ".join(
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak."""
+    """What counts as a leak.
+
+    A term of an item is covered if it lies in an n-gram that the passage has too. Its `df` is the
+    number of different items that have the commonest of its n-grams. It counts as
+    `min(1, sibling_items / df)` terms, and weighs that times the IDF of `df`.
+    """
 
     least_overlap: float = 0.5
-    """The share of a question's or answer's terms that lie in n-grams which the text has too."""
+    """The share of a question's or answer's weight that must be covered."""
     ngram_terms: int = 4
     telling_terms: int = 13
     """Both question and answer must overlap, unless one alone does so in this many terms."""
-    least_item_terms: int = 6
-    """A shorter item cannot be told from ordinary prose, and is not looked for."""
+    sibling_items: int = 3
+    """So many items may share a phrase, as variants of one question do, before it counts less."""
+    verbatim_terms: int = 6
+    """An item of fewer terms leaks only where it stands whole and in order."""
+    phrase_terms: int = 3
+    """One of fewer terms still is an ordinary phrase, and leaks only as a whole text."""
     shard_terms: int = 1_000_000
     """The terms in one broadcast shard of the index, give or take an item."""
 
+    def counted(self, df: np.ndarray) -> np.ndarray:
+        """What a term counts as if so many items share it."""
+        return np.minimum(1, self.sibling_items / df)
+
 
 DEFAULT_RULES = LeakRules()
 
@@ -82,8 +100,10 @@ def find_leaks(
     is divided at its last "Answer:" or question mark; failing that its last third is the answer.
     An item without an answer, or without a question, is judged by the part that it has.
 
-    The corpus is scanned once per shard of the index, and never shuffled. Null and empty texts
-    and items match nothing. Repeated items count once.
+    The best passage has the most overlap in all; ties go to the higher question overlap, and then
+    to the higher score. The corpus is scanned once per shard of the index, and never shuffled.
+    Texts and items that are null or have no letter or digit match nothing. Repeated items count
+    once, and one text under several ids is reported for each.
     """
     return _leaks(docs, benchmark, rules).drop(*ROW_KEY)
 
@@ -97,23 +117,29 @@ def drop_leaks(
     return leaking.join(rows, "id_hash", "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def index_shards(benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES) -> Iterator["LeakFinder"]:
+    """The benchmark's index, one shard at a time; the statistics are those of all shards."""
     items = _sharded_items(benchmark, rules)
-    postings = stage(weigh_postings(_units(items, rules)))
-    shards = [shard for (shard,) in items.select("shard").distinct().collect()] or [0]
-    texts = docs.select(doc_id(), *row_key(), whole_text(docs).alias("text"))
-
-    def scan(shard: int) -> tuple[DataFrame, Broadcast]:
+    both = per_row(partial(_ngrams, rules), "array<array<long>>", *map(F.col, _Parts.COLUMNS))
+    parts = items.select("shard", "item", "wording", F.posexplode(both).alias("nth", "terms"))
+    units = stage(derive(parts.where("size(terms) > 0"), unit="xxhash64(item, nth)"))
+    postings = stage(weigh_postings(units, owner="wording").drop("unit", "wording"))
+    for (shard,) in items.select("shard").distinct().collect() or [(0,)]:
         own = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, postings))
-        finder = share(docs.sparkSession, _LeakFinder(*own, rules))
-        return texts.mapInArrow(partial(_scan, finder), _LEAKS), finder
+        yield LeakFinder(*own, rules)
+
 
-    # All shards but one are worked off here, so that executors hold one at a time.
-    found = []
-    for leaks, finder in map(scan, shards[1:]):
-        found.append(stage(leaks))
-        finder.destroy()
-    return reduce(DataFrame.union, found, scan(shards[0])[0])
+def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    texts = docs.select(doc_id(), *row_key(), whole_text(docs).alias("text"))
+    found, shared = [], None
+    for finder in index_shards(benchmark, rules):
+        # All shards but the last are worked off here, so that executors hold one at a time.
+        if shared is not None:
+            found[-1] = stage(found[-1])
+            shared.destroy()
+        shared = share(docs.sparkSession, finder)
+        found.append(texts.mapInArrow(partial(_scan, shared), _LEAKS))
+    return reduce(DataFrame.union, found)
 
 
 def _sharded_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -122,8 +148,8 @@ def _sharded_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     columns = (whole_text(benchmark, name) for name in fields)
     parsed = per_row(_parse_items, "struct<terms: array<long>, n_question: long>", *columns)
     items = benchmark.select(F.col("item_id").cast("long"), F.inline(F.array(parsed))).distinct()
-    telling = items.where(F.size("terms") >= max(1, rules.least_item_terms))
-    keyed = stage(derive(telling, item="xxhash64(item_id, n_question, terms)"))
+    keys = {"wording": "xxhash64(terms)", "item": "xxhash64(item_id, n_question, terms)"}
+    keyed = stage(choose(items.where("size(terms) > 0"), "*", **keys))
     filled = over_groups(keyed, [], "item", n_terms=running_sum("size(terms)"))
     return stage(derive(filled, shard=f"(n_terms - 1) DIV {rules.shard_terms}"))
 
@@ -146,109 +172,152 @@ def _question_and_answer(text: str) -> tuple[str, str]:
     return (marker[1], text[marker.end() :]) if marker else (text, "")
 
 
-def _units(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each `unit`'s n-grams of `width` as `terms`, of which `least_shared` retrieve its item."""
-    units = per_row(partial(_cut_items, rules), _UNITS, F.col("terms"), F.col("n_question"))
-    cut = items.select("shard", "item", F.posexplode(units).alias("nth", "cut"))
-    return stage(cut.selectExpr("shard", "item", "xxhash64(item, nth) AS unit", "cut.*"))
-
-
-def _cut_items(rules: LeakRules, terms: pa.Array, n_question: pa.Array) -> pa.Array:
-    items = zip((own.values.to_numpy().view(np.uint64) for own in terms), n_question.to_pylist())
-    return pa.array([list(_cut_item(rules, *item)) for item in items])
-
+class _Parts:
+    """Items' terms end to end. Part 2i is item i's question, and part 2i + 1 its answer.
 
-def _cut_item(rules: LeakRules, terms: np.ndarray, n_question: int) -> Iterator[dict]:
-    """The near-equal units of an item's question and of its answer.
-
-    A part too short to leak alone is left out, unless it is the longer one. A part that overlaps
-    shares a least number of n-grams with the passages within reach, and however those are spread,
-    one pair of a unit and a passage has at least the average.
+    `ngrams` holds the n-gram that starts at each term where one does (`opens_ngram`). An item that
+    must be quoted verbatim is all question, and that is a single n-gram.
     """
-    shorter, longer = sorted(np.split(terms, [n_question]), key=len)
-    for part in [longer, shorter] if len(shorter) >= max(1, rules.telling_terms) else [longer]:
-        width = min(rules.ngram_terms, len(part))
-        ngrams = words.window_hashes(part, width).view(np.int64)
-        n_units, n_passages = math.ceil(len(ngrams) / UNIT_TERMS), 2 * _reach(len(terms)) + 1
-        n_shared = math.floor(rules.least_overlap * len(part)) / width
-        least_shared = max(1, math.ceil(n_shared / (n_units * n_passages)))
-        for unit in np.array_split(ngrams, n_units):
-            yield {"terms": unit.tolist(), "width": width, "least_shared": least_shared}
-
-
-def _reach(n_terms: int) -> int:
-    """How many passages to either side hold the text that an item is verified against."""
-    return math.ceil(n_terms / UNIT_TERMS)
-
 
-class _LeakFinder:
+    COLUMNS = ("terms", "n_question")
+
+    def __init__(self, rules: LeakRules, terms: pa.Array, n_question: pa.Array):
+        sizes, hashes = lengths_of(terms), terms.flatten().to_numpy().view(np.uint64)
+        is_verbatim = sizes < max(rules.verbatim_terms, rules.phrase_terms)
+        asked = np.where(is_verbatim, sizes, n_question.to_numpy())
+        self.item_sizes, self.sizes = sizes, np.column_stack([asked, sizes - asked]).ravel()
+        self.offsets = offsets_of(self.sizes)
+        widest = np.repeat(np.where(is_verbatim, sizes, rules.ngram_terms), 2)
+        self.widths = np.minimum(self.sizes, widest)
+        self.term_widths = np.repeat(self.widths, self.sizes)
+        stops = np.arange(len(hashes)) + self.term_widths
+        self.opens_ngram = stops <= np.repeat(self.offsets[1:], self.sizes)
+        self.ngrams = np.zeros_like(hashes)
+        for width in np.unique(self.term_widths):
+            places = np.flatnonzero(self.opens_ngram & (self.term_widths == width))
+            self.ngrams[places] = words.window_hashes(hashes, width)[places]
+
+    def least_around(self, of_ngrams: np.ndarray) -> np.ndarray:
+        """For each term, the least value of the n-grams that it lies in."""
+        starts, least = np.flatnonzero(self.opens_ngram), np.full(len(self.ngrams), np.inf)
+        widths = self.term_widths[starts]
+        np.minimum.at(least, ranges(starts, widths), np.repeat(of_ngrams, widths))
+        return least
+
+
+def _ngrams(rules: LeakRules, terms: pa.Array, n_question: pa.Array) -> pa.Array:
+    parts = _Parts(rules, terms, n_question)
+    offsets = offsets_of(parts.opens_ngram)[parts.offsets]
+    of_parts = lists(parts.ngrams[parts.opens_ngram].view(np.int64), offsets)
+    return lists(of_parts, 2 * np.arange(len(terms) + 1))
+
+
+class LeakFinder:
     """One shard of the index, with the items that it needs to verify what it retrieves."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         items = items.sort_by("item")
-        _, firsts, units, _ = np.unique_all(postings["unit"].to_numpy())
-        lightest = np.full(len(firsts), np.inf)
-        np.minimum.at(lightest, units, postings["weight"].to_numpy() / postings["tf"].to_numpy())
-        thresholds = postings["least_shared"].to_numpy()[firsts] * lightest
-        self._rules, self._index = rules, Bm25Index(postings, thresholds)
-        self._widths = postings["width"].unique().to_pylist()
-        item_keys = postings["item"].to_numpy()[firsts]
-        self._item_of_unit = np.searchsorted(items["item"].to_numpy(), item_keys)
-        terms = items["terms"].combine_chunks()
-        self._terms = terms.flatten().to_numpy().view(np.uint64)
-        self._offsets = offsets_of(lengths_of(terms))
-        self._n_question = items["n_question"].to_numpy()
-        self.item_ids = items["item_id"].combine_chunks()
+        self.item_ids, self._rules = items["item_id"].combine_chunks(), rules
+        self._parts = parts = _Parts(rules, *(items[c].combine_chunks() for c in _Parts.COLUMNS))
+        of = {name: postings[name].to_numpy() for name in postings.column_names}
+        counted = rules.counted(of["df"])
+        rarities = counted * of["idf"]
+        distinct, firsts = np.unique(of["term"].view(np.uint64), return_index=True)
+        posted = firsts[np.searchsorted(distinct, parts.ngrams[parts.opens_ngram])]
+        self._counts, self._weights = (parts.least_around(v[posted]) for v in (counted, rarities))
+        self._totals = run_sums(self._weights, parts.offsets, np.float64)
+
+        # A shared phrase is boosted down in BM25 as much as it counts less in the overlap.
+        owners = 2 * np.searchsorted(items["item"].to_numpy(), of["item"]) + of["nth"]
+        scores = of["weight"] * counted
+        scores /= np.bincount(owners, scores)[owners]
+        most_covered = of["tf"] * parts.widths[owners] * rarities
+        least_rates = np.full(len(parts.sizes), np.inf)
+        np.minimum.at(least_rates, owners, scores / most_covered)
+        least_rates[parts.sizes == 0] = 0
+        weighed = pa.table({"unit": owners, "term": of["term"], "df": of["df"], "weight": scores})
+        self._indexes = dict(self._index(weighed, rules.least_overlap * self._totals * least_rates))
+
+    def _index(self, postings: pa.Table, thresholds: np.ndarray) -> Iterator[tuple]:
+        """An index per (stride, width), of each item's heavier part and any that can leak alone."""
+        parts, rules, owners = self._parts, self._rules, postings["unit"].to_numpy()
+        n_counted = run_sums(self._counts, parts.offsets, np.float64)
+        is_needed = n_counted >= rules.telling_terms - _ROUNDING
+        is_needed[np.arange(0, len(is_needed), 2) + self._totals.reshape(-1, 2).argmax(1)] = True
+        doublings = np.ceil(np.log2(np.maximum(1, parts.item_sizes / SHORTEST_STRIDE))).astype(int)
+        strides = np.where(parts.item_sizes < rules.phrase_terms, 0, SHORTEST_STRIDE << doublings)
+        kinds = np.column_stack([np.repeat(strides, 2), parts.widths])
+        for kind in np.unique(kinds[is_needed & (parts.sizes > 0)], axis=0):
+            is_of_kind = is_needed & (kinds == kind).all(axis=1)
+            own = postings.filter(is_of_kind[owners])
+            yield tuple(kind.tolist()), Bm25Index(own, thresholds[is_of_kind])
+
+    def retrieve(self, found: words.HashedWords) -> dict[tuple[int, int, int], float]:
+        """The score of every (passage's start, passage's stop, item) that reaches its threshold."""
+        scores = {}
+        for (stride, width), index in self._indexes.items():
+            all_starts, all_stops = _passages(found, stride, width)
+            for few in slices(all_stops - all_starts, _TERMS_AT_ONCE):
+                starts, stops = all_starts[few], all_stops[few]
+                ngrams = words.window_hashes(found.hashes[starts[0] : stops[-1]], width)
+                spans = starts - starts[0], stops - starts[0] - width + 1
+                for passage, unit, score in index.search(ngrams, *spans):
+                    key = starts[passage], stops[passage], index.unit_keys[unit] // 2
+                    scores[key] = max(min(1.0, score), scores.get(key, 0))
+        return scores
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple]:
-        """For each (text, item) that is a leak: overlapping terms, score and the two overlaps."""
-        found = words.terms(texts)
-        n_passages = np.maximum(1, -(-found.counts() // UNIT_TERMS) - 1)
-        owners = np.repeat(np.arange(len(texts)), n_passages)
-        text_starts, text_stops = found.offsets[owners], found.offsets[owners + 1]
-        starts = text_starts + UNIT_TERMS * ranges(np.zeros_like(n_passages), n_passages)
-        stops = np.minimum(starts + 2 * UNIT_TERMS, text_stops)
-        candidates = {}
-        for passage, item, score in self._retrieve(found.hashes, starts, stops, text_stops):
-            reach = _reach(self._offsets[item + 1] - self._offsets[item])
-            for near in range(max(0, passage - reach), min(len(owners), passage + reach + 1)):
-                if owners[near] == owners[passage]:
-                    candidates[near, item] = max(score, candidates.get((near, item), 0))
-        best = {}
-        for (passage, item), score in candidates.items():
-            terms = self._terms[self._offsets[item] : self._offsets[item + 1]]
-            low = max(text_starts[passage], starts[passage] - len(terms))
-            high = min(text_stops[passage], stops[passage] + len(terms))
-            parts = np.split(terms, [self._n_question[item]])
-            if leak := self._verify(parts, found.hashes[low:high], score):
-                best[owners[passage], item] = max(leak, best.get((owners[passage], item), leak))
-        return best
-
-    def _retrieve(
-        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, text_stops: np.ndarray
-    ) -> Iterator[tuple[int, int, float]]:
-        """Every (passage, item, score), searching by the n-grams that begin in each passage."""
-        for width in self._widths:
-            ngrams = words.window_hashes(hashes, width)
-            ends = np.clip(text_stops - width + 1, starts, stops)
-            for passage, unit, score in self._index.search(ngrams, starts, ends):
-                yield passage, self._item_of_unit[unit], score
-
-    def _verify(self, parts: list[np.ndarray], around: np.ndarray, score: float) -> tuple | None:
-        rules = self._rules
-        covered = [_n_covered(part, around, rules.ngram_terms) for part in parts]
-        overlaps = [n / len(part) if len(part) else 1.0 for n, part in zip(covered, parts)]
-        overlapping = [n for n, overlap in zip(covered, overlaps) if overlap >= rules.least_overlap]
-        if len(overlapping) == len(parts) or max(overlapping, default=0) >= rules.telling_terms:
-            return sum(covered), min(1.0, score), *overlaps
-        return None
-
-
-def _n_covered(part: np.ndarray, around: np.ndarray, ngram_terms: int) -> int:
-    """How many terms of a question or answer lie in an n-gram that `around` has too."""
-    width = min(ngram_terms, len(part))
-    is_shared = np.isin(words.window_hashes(part, width), words.window_hashes(around, width))
-    return len(np.unique(np.flatnonzero(is_shared)[:, np.newaxis] + np.arange(width)))
+        """For each (text, item) that is a leak, the `_MEASURES` of its best passage."""
+        found, best = words.hashed(texts, words.terms), {}
+        retrieved = self.retrieve(found)
+        starts, stops, items = np.array(list(retrieved), np.int64).reshape(-1, 3).T
+        scores = np.array(list(retrieved.values()))
+        owners = np.searchsorted(found.offsets, starts, "right") - 1
+        for few in slices(stops - starts + self._parts.item_sizes[items], _TERMS_AT_ONCE):
+            is_leak, overlaps = self._verify(found.hashes, starts[few], stops[few], items[few])
+            leaks = (column[is_leak] for column in (owners[few], items[few], scores[few], overlaps))
+            for text, item, score, (asked, answered) in zip(*leaks):
+                merits = asked + answered, asked, score, answered
+                best[text, item] = max(merits, best.get((text, item), merits))
+        return {key: (score, asked, answered) for key, (_, asked, score, answered) in best.items()}
+
+    def _verify(
+        self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each passage leaks its item, and the overlaps of the question and the answer."""
+        parts, rules, pairs = self._parts, self._rules, np.arange(len(items))
+        lengths = stops - starts
+        passages = words.HashedWords(hashes[ranges(starts, lengths)], offsets_of(lengths))
+        places = ranges(parts.offsets[2 * items], parts.item_sizes[items])
+        wanted = words.chain(parts.ngrams[places], np.repeat(pairs, parts.item_sizes[items]))
+        widths, reach = parts.term_widths[places] * parts.opens_ngram[places], np.zeros_like(places)
+        for width in np.unique(widths[widths > 0]):
+            (firsts, ngrams), own = passages.windows(width), np.flatnonzero(widths == width)
+            shared = own[np.isin(wanted[own], words.chain(ngrams, passages.owners()[firsts]))]
+            reach[shared] = shared + width
+        is_covered = np.maximum.accumulate(reach) > np.arange(len(places))
+
+        both = 2 * items[:, np.newaxis] + [0, 1]
+        offsets, totals = offsets_of(parts.sizes[both].ravel()), self._totals[both]
+        weights, counts = (
+            run_sums(values[places] * is_covered, offsets, np.float64).reshape(-1, 2)
+            for values in (self._weights, self._counts)
+        )
+        overlaps = np.divide(weights, totals, out=np.ones_like(totals), where=totals > 0)
+        does_overlap = overlaps >= rules.least_overlap - _ROUNDING
+        is_telling = does_overlap & (counts >= rules.telling_terms - _ROUNDING)
+        return does_overlap.all(axis=1) | is_telling.any(axis=1), overlaps
+
+
+def _passages(found: words.HashedWords, stride: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the passages; with no stride, the texts of just `width` terms."""
+    counts = found.counts()
+    if stride == 0:
+        return found.offsets[:-1][counts == width], found.offsets[1:][counts == width]
+    n_passages = np.maximum(1, -(-counts // stride) - PASSAGE_STRIDES + 1) * (counts >= width)
+    owners = np.repeat(np.arange(len(counts)), n_passages)
+    starts = found.offsets[owners] + stride * ranges(np.zeros_like(n_passages), n_passages)
+    return starts, np.minimum(starts + PASSAGE_STRIDES * stride, found.offsets[owners + 1])
 
 
 def _scan(finder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,6 +326,6 @@ def _scan(finder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             if best := finder.value.leaks(batch["text"][part]):
                 rows, items = np.array(list(best)).T
                 keys = {name: batch[name][part].take(rows) for name in ("doc_id", *ROW_KEY)}
-                measures = dict(zip(_MEASURES, np.array(list(best.values())).T[1:]))
+                measures = dict(zip(_MEASURES, np.array(list(best.values())).T))
                 item_ids = finder.value.item_ids.take(items)
                 yield pa.record_batch(keys | {"item_id": item_ids} | measures)
