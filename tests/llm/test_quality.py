@@ -1,25 +1,32 @@
 """Quality counts against plain Python, and verdicts on made-up and on labelled junk."""
 
 import math
+import re
+import statistics
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, split_words
 from zenithal.llm import quality, queries
+from zenithal.llm.words import kind_of, spaced_words
 
-WORDS = prose(7, 300).split()
 
-# Deliberately spoilt for the test.
-JUNK = [
-    " ".join(f"{word.upper()}!!" for word in WORDS),
-    " | ".join(WORDS),
-    " ".join(f"{word}###" for word in WORDS),
-    " ".join(word for word in WORDS if len(word) > 5),
-    " ".join(str(n * 7919) for n in range(300)),
-    prose(8, 300, "de"),
-]
+def junk(lang: str) -> list[str]:
+    """Prose that is deliberately spoilt for the test."""
+    words = prose(7, 300, lang).split()
+    return [
+        " ".join(f"{word.upper()}!!" for word in words),
+        " | ".join(words),
+        " ".join(f"{word}###" for word in words),
+        " ".join(word for word in words if len(word) > 5),
+        " ".join(str(n * 7919) for n in range(300)),
+    ]
+
+
+JUNK = [*junk("en"), prose(8, 300, "de")]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +65,7 @@ def test_counts_are_exact_on_odd_rows_and_the_filter_passes_whole_rows(odd_docs)
 
 def test_the_limits_on_length_and_repetition_are_exact(spark, no_docs):
     references = quality.fit_references(no_docs)
-    distinct = [f"w{n}" for n in range(50)]
+    distinct = ["w" * (1 + n) for n in range(50)]
     texts = [distinct[:49], distinct, distinct + ["x"] * 50, distinct + ["x"] * 51]
     found = verdicts(spark, references, [(" ".join(words), "rare") for words in texts])
     assert [row.kept for row in found] == [False, True, True, False]
@@ -70,21 +77,110 @@ def test_junk_that_the_plain_rules_let_through_diverges_and_prose_does_not(spark
     assert all(row.kept for row in verdicts(spark, references, clean))
 
 
-def test_a_null_language_is_guessed_and_a_short_text_is_not_judged(spark, references):
-    rows = [(JUNK[5], "de"), (JUNK[5], None), (JUNK[3], None), ("#!#!", "en")]
-    declared, guessed, junk, short = verdicts(spark, references, rows)
-    assert guessed[1:] == declared[1:] and guessed.kept and not junk.kept
-    assert short[-2:] == (None, None)
-
-
-def test_a_language_without_a_reference_is_judged_by_the_nearest_one(spark):
-    rows = [(n, prose(n, 250), "en") for n in range(30)] + [(0, prose(0), "copied")] * 20
-    rows += [(n, prose(n, 250), "smaller") for n in range(40, 52)] + [(0, prose(1), "rare")]
-    references = quality.fit_references(documents(spark, rows), most_languages=2)
-    texts, names = [prose(60, 300), *JUNK[:5]], ["en", "copied", "smaller", "rare", "unseen"]
-    found = verdicts(spark, references, [(text, name) for name in names for text in texts])
-    assert [row.kept for row in found] == ([True] + [False] * 5) * len(names)
-    assert [row[1:] for row in found] == [row[1:] for row in found[: len(texts)]] * len(names)
+def test_a_null_language_is_judged_as_any_prose_and_a_short_text_not_at_all(spark, references):
+    rows = [(JUNK[5], "unseen"), (JUNK[5], None), (JUNK[3], None), ("#!#!", "en"), ("#!#!", None)]
+    unseen, unnamed, word_list, *short = verdicts(spark, references, rows)
+    assert unnamed[1:] == unseen[1:] and unnamed.kept and not word_list.kept
+    assert {row[-2:] for row in short} == {(None, None)}
+
+
+def test_prose_stays_and_junk_goes_at_any_size_of_its_language(spark):
+    good = [(prose(n), "en") for n in range(300)] + [(prose(0, lang="de"), "copied")] * 20
+    sizes = (1, 9, 10, 40)
+    good += [(prose(n, 60 + 9 * n, "de"), f"de{size}") for size in sizes for n in range(size)]
+    bad = [(text, lang) for lang in {lang for _, lang in good} for text in junk("de")]
+    found = verdicts(spark, None, good + bad)
+    assert [row.kept for row in found] == [True] * len(good) + [False] * len(bad)
+
+
+def test_other_scripts_need_no_reference(spark, references):
+    latin = "abcdefghijklmnopqrstuvwxyz"
+
+    def written_from(first_letter: int, **marks: str) -> str:
+        letters = {letter: chr(first_letter + n) for n, letter in enumerate(latin)}
+        gaps = {" ": marks.get("space", " "), ".": marks.get("stop", ".")}
+        return prose(1, 300).lower().translate(str.maketrans(letters | gaps))
+
+    # Made-up prose in Cyrillic, Devanagari, Chinese and Tibetan letters.
+    texts = [written_from(0x430), written_from(0x915), written_from(0x4E00, space="", stop="。")]
+    texts.append(written_from(0xF49, space="\u0f0b"))
+    docs = documents(spark, [(0, text, "rare") for text in texts])
+    spaceless = quality.QualityRules(least_words=1)
+    assert quality.keep_good_documents(docs, references, spaceless).count() == 4
+
+
+def test_every_one_of_very_many_languages_has_its_own_reference(spark, nothing_fits_a_broadcast):
+    samples = {lang: [prose(n, 120, lang) for n in range(10)] for lang in ("en", "de")}
+    rows = [(text, f"l{n}") for n in range(1100) for text in samples["de" if n % 7 else "en"]]
+    references = quality.fit_references(documents(spark, [(0, *row) for row in rows]))
+    probes = [(text, "l1098") for text in (prose(50, 300, "de"), prose(50, 300), *junk("de"))]
+    assert references.count() == 1100
+    assert [row.kept for row in verdicts(spark, references, probes)] == [True] + [False] * 6
+
+
+def distance(counts: list, reference: list) -> float:
+    p, q = ([value / sum(side) for value in side] for side in (counts, reference))
+    pairs = [*zip(p, q), *zip(q, p)]
+    return math.sqrt(max(0, sum(a * math.log2(2 * a / (a + b)) for a, b in pairs if a) / 2))
+
+
+class PlainText:
+    """One text's histograms, counted a character and a term at a time."""
+
+    def __init__(self, text: str):
+        self.text, self.kinds = text, Counter(map(kind_of, text))
+        spelt = re.findall(r"[^\W_]+", text.casefold())
+        self.terms = Counter(spaced_words(pa.array(spelt)).hashes.view(np.int64).tolist())
+        repeated = sorted((-n, term) for term, n in self.terms.items() if n > 1)
+        self.favourites = [term for _, term in repeated[:16]]
+
+    def histograms(self, common: list) -> tuple[list, list]:
+        classes = [sum(self.kinds[k] for k in held) for held in quality.CHARACTER_CLASSES.values()]
+        counts = [self.terms[term] for term in common]
+        return classes, [self.terms.total() - sum(counts), *counts]
+
+    def judged(self, reference: tuple | None) -> tuple:
+        n_terms = self.terms.total()
+        if reference:
+            of_characters, of_words = map(distance, self.histograms(reference[0]), reference[1])
+            most, n_common, least_terms = 0.16, 16, 50
+        else:
+            marks = [self.kinds[kind] / len(self.text) for kind in quality.PROSE_SHARES]
+            allowed = list(map(min, marks, quality.PROSE_SHARES.values()))
+            of_characters = distance([*marks, 1 - sum(marks)], [*allowed, 1 - sum(allowed)])
+            again = sum(self.terms[term] - 1 for term in self.favourites) / n_terms
+            of_words = distance([again, 1 - again], [max(again, 0.2), 1 - max(again, 0.2)])
+            most, n_common, least_terms = 0.12, 1, 100
+        of_words = of_words if n_terms >= least_terms else None
+        limit = math.sqrt(0.25**2 + 1.5 * n_common / (8 * math.log(2) * n_terms))
+        return of_characters <= most and (of_words or 0) <= limit, of_characters, of_words
+
+
+def plain_reference(texts: set[str]) -> tuple | None:
+    examples = [t for t in map(PlainText, texts) if t.terms.total() >= 50 and t.judged(None)[0]]
+    if len(examples) < 10:
+        return None
+    votes = Counter(term for example in examples for term in example.favourites)
+    common = sorted(votes, key=lambda term: (-votes[term], term))[:16]
+    typical = []
+    for histograms in zip(*(example.histograms(common) for example in examples)):
+        steps = [[round(2000 * (n / sum(counts))) for n in counts] for counts in histograms]
+        typical.append([statistics.median(column) / 2000 for column in zip(*steps)])
+    return common, typical
+
+
+def test_references_distances_and_verdicts_equal_plain_python(spark):
+    rows = [(prose(20 + n, 40 + 23 * n, lang), lang) for lang in ("en", "de") for n in range(15)]
+    rows += [(text, lang) for lang in ("en", "de", "rare") for text in JUNK] + rows[3:5] * 9
+    wanted = {lang: plain_reference({t for t, own in rows if own == lang}) for _, lang in rows}
+    references = quality.fit_references(documents(spark, [(0, *row) for row in rows]))
+    assert sorted(row.lang for row in references.collect()) == ["de", "en"] and not wanted["rare"]
+    for lang, common_terms, shares in references.collect():
+        assert common_terms == wanted[lang][0] and shares == pytest.approx(sum(wanted[lang][1], []))
+    for (text, lang), row in zip(rows, verdicts(spark, references, rows)):
+        is_near, *distances = PlainText(text).judged(wanted[lang])
+        assert row.kept == (is_near and not base_counts(text)[-1])
+        assert list(row[-2:]) == pytest.approx(distances, abs=1e-7)
 
 
 def test_the_distance_has_its_known_values():

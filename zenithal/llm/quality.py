@@ -3,20 +3,34 @@
 Two histograms are compared by Jensen-Shannon distance: that of character classes, which shows
 markup, tables and shouting; and that of the language's commonest words, which shows word lists and
 text in another language. Plain rules on length and repetition come first.
+
+A text is never held against another language. Where its own has too few documents for a reference,
+it is compared with what prose is like in any: mostly letters, and with words that keep coming back.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zenithal.llm import words
-from zenithal.llm.tasks import doc_id, lists, per_row, run_sums, share, structs, whole_text
-from zenithal.llm.vocabulary import term_counts
+from zenithal.llm.tasks import (
+    doc_id,
+    lengths_of,
+    lists,
+    offsets_of,
+    per_row,
+    ranges,
+    run_sums,
+    structs,
+    whole_text,
+)
+from zenithal.operators.joins import Lookup
+from zenithal.workspace import stage
 
 # Digits go with small letters: dates and identifiers are normal in prose, and a table of numbers
 # is given away by its lack of common words.
@@ -30,11 +44,27 @@ CHARACTER_CLASSES = {
     "symbol": [words.SYMBOL],
     "control": [words.CONTROL],
 }
+N_COMMON = 16
 MARKUP_SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 
+# In any script, prose has up to about these shares of characters other than letters and spaces.
+PROSE_SHARES = {
+    words.UPPER: 0.08,
+    words.DIGIT: 0.10,
+    words.STOP: 0.12,
+    words.PUNCTUATION: 0.04,
+    words.SYMBOL: 0.005,
+    words.CONTROL: 0.01,
+}
+
+# In any language, about this share of a text's terms, or more, repeat one of its commonest.
+PROSE_RECURRENCE = 0.2
+
 # Shares are rounded to this many steps, so that an exact median needs little memory.
-_SHARE_STEPS = 2000
+SHARE_STEPS = 2000
+
+_N_SHARES = len(CHARACTER_CLASSES) + 1 + N_COMMON
 
 _REPORT = """struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long,
     n_repeat_words: long, base_failed: boolean, kept: boolean,
@@ -48,104 +78,70 @@ class QualityRules:
     least_words: int = 50
     most_repeat_percent: int = 50
     most_character_distance: float = 0.16
+    most_distance_from_prose: float = 0.12
+    """The same without a reference; it is lower, as it measures only excess over `PROSE_SHARES`."""
     most_word_distance: float = 0.25
     """The limit for a long text; a short one is allowed what chance adds at its length."""
     least_characters: int = 100
     least_terms: int = 50
     """A histogram of fewer characters or terms says too little, and is not compared."""
+    least_terms_to_recur: int = 100
+    """The same without a reference: in a shorter text, no word needs to come back."""
 
 
 DEFAULT_RULES = QualityRules()
 
 
-class Histograms:
-    """Counts character classes, and each language's `common_words` against all its other terms."""
-
-    def __init__(self, common_words: dict[str, list[str]]):
-        self.common_words = common_words
-        self.n_common = max(map(len, common_words.values()), default=0)
-        vocabulary = sorted({word for listed in common_words.values() for word in listed})
-        place_of = {word: place for place, word in enumerate(vocabulary)}
-        self._index = words.HashIndex(words.spaced_words(pa.array(vocabulary, pa.string())).hashes)
-        self._bins = np.zeros((len(common_words) + 1, len(vocabulary) + 1), np.int16)
-        for bins, listed in zip(self._bins, common_words.values()):
-            bins[[place_of[word] for word in listed]] = 1 + np.arange(len(listed))
-
-    def language_numbers(self, names: pa.Array) -> np.ndarray:
-        """The number of each language; -1 for a null or unknown one."""
-        known = pa.array(list(self.common_words), names.type)
-        return pc.index_in(names, known).fill_null(-1).to_numpy().astype(np.int64)
-
-    def of_characters(self, texts: words.TextBytes) -> np.ndarray:
-        """A row of counts per text."""
-        kinds = texts.kind_counts()
-        return np.column_stack([kinds[:, held].sum(axis=1) for held in CHARACTER_CLASSES.values()])
-
-    def of_terms(self, terms: words.Words, languages: np.ndarray) -> np.ndarray:
-        """A row of counts per text: all other terms first, then its language's common words."""
-        owners, n_bins = terms.owners(), self.n_common + 1
-        cells = owners * n_bins + self._bins[languages[owners], self._index.find(terms.hashes)]
-        return np.bincount(cells, minlength=len(languages) * n_bins).reshape(-1, n_bins)
-
-
-@dataclass(frozen=True)
-class References:
-    """The typical histograms of each language of `histograms`, a row each."""
-
-    histograms: Histograms
-    characters: np.ndarray
-    terms: np.ndarray
-
-
 def fit_references(
-    docs: DataFrame, n_common: int = 16, least_documents: int = 10, most_languages: int = 1000
-) -> References:
-    """Learn each `lang`'s commonest words and typical histograms from all its documents.
+    docs: DataFrame, rules: QualityRules = DEFAULT_RULES, least_documents: int = 10
+) -> DataFrame:
+    """A table of every `lang` with `least_documents` examples: `common_terms` and typical `shares`.
 
-    A typical share is the median over documents, with near copies counted once, so neither junk
-    nor a huge group of copies can shift it. A language needs `least_documents` different
-    documents of judgeable length, and a place among the `most_languages` largest.
+    Examples are the texts that pass for prose without a reference, near copies counting once. So
+    neither junk nor a huge group of copies can shift a reference. The common terms (as hashes) are
+    those that most examples have among their own commonest; ties go to the smaller hash. A typical
+    share is the median over the examples. Rows with a null `lang` are not used.
     """
-    lang = F.col("lang").cast("string")
-    sizes = docs.where(lang.isNotNull()).groupBy(lang.alias("name")).count()
-    largest = sizes.where(F.col("count") >= least_documents).orderBy(F.desc("count"), "name")
-    common_words = {name: [] for name, _ in largest.take(most_languages)}
-    docs = docs.where(lang.isin(list(common_words)))
-    by_count = Window.partitionBy("part").orderBy(F.desc("n"), "term")
-    ranked = term_counts(docs, lang).withColumn("rank", F.row_number().over(by_count))
-    for row in sorted(ranked.where(F.col("rank") <= n_common).collect(), key=lambda row: row.rank):
-        common_words[row.part].append(row.term)
-
-    histograms, n_classes = Histograms(common_words), len(CHARACTER_CLASSES)
-    typical = np.zeros((len(common_words) + 1, n_classes + histograms.n_common + 1))
-    for row in _median_shares(docs, histograms).where(F.col("n") >= least_documents).collect():
-        typical[row.language, row.bin] = row.median
-    return References(histograms, *np.split(typical, [n_classes], axis=1))
+    texts = docs.select(*_inputs()).where("lang IS NOT NULL")
+    ballots = stage(_examples(texts, partial(_nominate, rules), "array<long>"))
+    sizes = ballots.groupBy("lang").count().where(F.col("count") >= least_documents)
+    votes = ballots.selectExpr("lang", "explode(found) AS term").groupBy("lang", "term").count()
+    by_votes = Window.partitionBy("lang").orderBy(F.desc("count"), "term")
+    ranked = votes.withColumn("rank", F.row_number().over(by_votes)).where(f"rank <= {N_COMMON}")
+    elected = ranked.groupBy("lang").agg(_listed("rank", "term").alias("common_terms"))
+    common = Lookup(elected.join(sizes, "lang", "left_semi"), ["lang"], "size(common_terms)")
+
+    known = common.join(texts, "doc_id")
+    profiles = _examples(known, partial(_profile, rules), "array<short>", "common_terms")
+    cells = profiles.selectExpr("lang", "posexplode(found) AS (bin, share)").groupBy("lang", "bin")
+    medians = cells.agg((F.median("share") / SHARE_STEPS).alias("share"))
+    typical = medians.groupBy("lang").agg(_listed("bin", "share").alias("shares"))
+    return stage(common.table.join(typical, "lang"))
 
 
 def quality_report(
-    docs: DataFrame, references: References | None = None, rules: QualityRules = DEFAULT_RULES
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each row's counts, its two distances, and whether it is `kept`.
 
     Words lie between ASCII white space. `word_chars` counts their code points, `n_symbols` the
     `MARKUP_SYMBOLS`, `n_dup_lines` the lines with a word that equal an earlier line, and
     `n_repeat_words` the words in three-word windows that occur twice or more. `base_failed` means
-    too short or too repetitive, as a null or empty text is.
+    too short or too repetitive, as a null or empty text is. Repeated rows are judged alike.
 
-    References are fitted to `docs` unless given. A text whose `lang` is null or has no reference is
-    compared with the language nearest to it. A distance is null, and rejects nothing, where the
-    text is too short or there is no reference at all.
+    References are fitted to `docs` unless given. A text whose `lang` is null or has no reference
+    gets its distances from the nearest histograms that prose of any language has. A distance is
+    null, and rejects nothing, where the text is too short.
     """
-    verdicts = _verdict(docs, references, rules).alias("verdict")
-    return docs.select(doc_id(), verdicts).select("doc_id", "verdict.*")
+    judged = _judged(docs, doc_id(), references, rules)
+    return judged.select(F.col("own").alias("doc_id"), "verdict.*")
 
 
 def keep_good_documents(
-    docs: DataFrame, references: References | None = None, rules: QualityRules = DEFAULT_RULES
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows that `quality_report` keeps. No text is shuffled."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+    """The rows that `quality_report` keeps. No text is shuffled while the references are few."""
+    return _judged(docs, F.struct("*"), references, rules).where("verdict.kept").select("own.*")
 
 
 def jensen_shannon(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -156,60 +152,138 @@ def jensen_shannon(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(bits.sum(axis=1) / 2, 0, 1))
 
 
-def _median_shares(docs: DataFrame, histograms: Histograms) -> DataFrame:
-    shared = share(docs.sparkSession, histograms)
-    profile = per_row(
-        lambda texts, names: _profile(shared.value, texts, names),
-        "struct<language: long, family: long, n_terms: long, shares: array<short>>",
-        whole_text(docs),
-        F.col("lang").cast("string"),
-    )
-    # A generator keeps the filter from being pushed below the profile, computing it twice.
-    profiles = docs.select(F.inline(F.array(profile)))
-    judgeable = profiles.where(F.col("n_terms") >= DEFAULT_RULES.least_terms)
-    distinct = judgeable.groupBy("language", "family").agg(F.min("shares").alias("shares"))
-    cells = distinct.selectExpr("language", "posexplode(shares) AS (bin, share)")
-    measures = F.median("share").alias("median"), F.count("*").alias("n")
-    return cells.groupBy("language", "bin").agg(*measures)
-
-
-def _profile(histograms: Histograms, texts: pa.Array, names: pa.Array) -> pa.Array:
-    terms, languages = words.terms(texts), histograms.language_numbers(names)
-    counts = histograms.of_characters(words.TextBytes(texts)), histograms.of_terms(terms, languages)
-    shares = np.hstack([c / np.maximum(1, c.sum(axis=1, keepdims=True)) for c in counts])
-    steps = np.rint(_SHARE_STEPS * shares).astype(np.int16)
-    rows = lists(steps.ravel(), steps.shape[1] * np.arange(len(steps) + 1))
-    return structs(language=languages, family=terms.families(), n_terms=terms.counts(), shares=rows)
+def _inputs() -> tuple[Column, ...]:
+    return doc_id(), F.col("text"), F.col("lang").cast("string").alias("lang")
+
+
+def _listed(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
+def _examples(texts: DataFrame, kernel: partial, kind: str, *more: str) -> DataFrame:
+    """What a kernel `found` in each language's examples; of near copies, the least is kept."""
+    fields = f"is_prose BOOLEAN, family BIGINT, found {kind}"
+    measured = per_row(kernel, fields, whole_text(texts), *map(F.col, more))
+    # A generator keeps the filter from being pushed below the kernel, computing it twice.
+    prose = texts.select("lang", F.inline(F.array(measured))).where("is_prose")
+    return prose.groupBy("lang", "family").agg(F.min("found").alias("found"))
+
+
+def _judged(
+    docs: DataFrame, own: Column, references: DataFrame | None, rules: QualityRules
+) -> DataFrame:
+    references = fit_references(docs, rules) if references is None else references
+    rows = docs.select(own.alias("own"), *_inputs())
+    rows = Lookup(references, ["lang"], "size(shares)").join(rows, "doc_id", "left")
+    columns = whole_text(rows), F.col("common_terms"), F.col("shares")
+    return rows.select("own", per_row(partial(_judge, rules), _REPORT, *columns).alias("verdict"))
+
 
+class _Histograms:
+    """The counts of some texts' characters and terms, and their distances from references."""
 
-def _verdict(docs: DataFrame, references: References | None, rules: QualityRules) -> Column:
-    shared = share(docs.sparkSession, references or fit_references(docs))
-    columns = whole_text(docs), F.col("lang").cast("string")
-    return per_row(lambda *arrays: _judge(shared.value, rules, *arrays), _REPORT, *columns)
+    def __init__(self, texts: pa.Array, rules: QualityRules):
+        self.terms, self._kinds = words.hashed(texts, words.terms), words.kind_counts(texts)
+        self._rules, self._owners = rules, self.terms.owners()
+        self._keys = words.chain(self.terms.hashes, self._owners)
+
+    def of_characters(self) -> np.ndarray:
+        """A row of counts per text."""
+        return np.column_stack([self._kinds[:, held].sum(1) for held in CHARACTER_CLASSES.values()])
+
+    def of_terms(self, common_terms: pa.ListArray) -> np.ndarray:
+        """A row of counts per text: all other terms first, then each of its `common_terms`."""
+        rows, bins = _cells(common_terms)
+        index = words.HashIndex(words.chain(common_terms.flatten().to_numpy().view("u8"), rows))
+        counts = np.zeros((len(common_terms), 1 + N_COMMON), np.int64)
+        counts[rows, 1 + bins] = np.bincount(index.find(self._keys) + 1, None, len(rows) + 1)[1:]
+        counts[:, 0] = self.terms.counts() - counts.sum(axis=1)
+        return counts
+
+    @cached_property
+    def favourites(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Up to `N_COMMON` terms that each text repeats most: their hashes, counts and offsets."""
+        order = np.argsort(self._keys)
+        firsts = np.flatnonzero(np.diff(self._keys[order], prepend=~self._keys[order[:1]]))
+        counts = np.diff(firsts, append=len(order))
+        places, counts = order[firsts[counts > 1]], counts[counts > 1]
+        hashes, owners = self.terms.hashes[places].view(np.int64), self._owners[places]
+        sizes = np.bincount(owners, minlength=len(self._kinds))
+        n_kept = np.minimum(sizes, N_COMMON)
+        kept = np.lexsort((hashes, -counts, owners))[ranges(offsets_of(sizes)[:-1], n_kept)]
+        return hashes[kept], counts[kept], offsets_of(n_kept)
+
+    def against(self, common_terms: pa.ListArray, shares: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """Both distances from each text's reference, and whether either is too great."""
+        typical = np.zeros((len(shares), _N_SHARES))
+        typical[_cells(shares)] = shares.flatten().to_numpy()
+        characters, terms = np.split(typical, [len(CHARACTER_CLASSES)], axis=1)
+        of_characters = jensen_shannon(self.of_characters(), characters)
+        of_words = jensen_shannon(self.of_terms(common_terms), terms)
+        of_words[self.terms.counts() < self._rules.least_terms] = np.nan
+        return self._verdict(of_characters, self._rules.most_character_distance, of_words, N_COMMON)
+
+    def against_any_prose(self) -> tuple[np.ndarray, ...]:
+        """The same, from the histograms nearest to each text that prose in any language has."""
+        n_terms, (_, counts, offsets) = self.terms.counts(), self.favourites
+        marks = self._kinds[:, list(PROSE_SHARES)] / np.maximum(1, self._kinds.sum(1))[:, None]
+        recurring = (run_sums(counts - 1, offsets) / np.maximum(1, n_terms))[:, None]
+        allowed = np.minimum(marks, list(PROSE_SHARES.values()))
+        of_characters = jensen_shannon(_with_rest(marks), _with_rest(allowed))
+        expected = np.maximum(recurring, PROSE_RECURRENCE)
+        of_words = jensen_shannon(_with_rest(recurring), _with_rest(expected))
+        of_words[n_terms < self._rules.least_terms_to_recur] = np.nan
+        return self._verdict(of_characters, self._rules.most_distance_from_prose, of_words, 1)
+
+    def as_examples(self, found: pa.Array) -> pa.Array:
+        """What was `found` in each text, beside its family and whether it passes for prose."""
+        is_prose = (self.terms.counts() >= self._rules.least_terms) & ~self.against_any_prose()[2]
+        return structs(is_prose=is_prose, family=self.terms.families(), found=found)
+
+    def _verdict(
+        self, of_characters: np.ndarray, most: float, of_words: np.ndarray, n_common: int
+    ) -> tuple[np.ndarray, ...]:
+        of_characters[self._kinds.sum(axis=1) < self._rules.least_characters] = np.nan
+        # Half as much again as the divergence that sampling alone is expected to cause.
+        chance = 1.5 * n_common / (8 * math.log(2) * np.maximum(1, self.terms.counts()))
+        has_odd_words = of_words**2 > self._rules.most_word_distance**2 + chance
+        return of_characters, of_words, (of_characters > most) | has_odd_words
+
+
+def _cells(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = lengths_of(rows)
+    return np.repeat(np.arange(len(rows)), sizes), ranges(np.zeros_like(sizes), sizes)
+
+
+def _with_rest(shares: np.ndarray) -> np.ndarray:
+    return np.column_stack([shares, np.maximum(0, 1 - shares.sum(axis=1))])
+
+
+def _nominate(rules: QualityRules, texts: pa.Array) -> pa.Array:
+    histograms = _Histograms(texts, rules)
+    hashes, _, offsets = histograms.favourites
+    return histograms.as_examples(lists(hashes, offsets))
+
+
+def _profile(rules: QualityRules, texts: pa.Array, common_terms: pa.Array) -> pa.Array:
+    histograms = _Histograms(texts, rules)
+    counts = histograms.of_characters(), histograms.of_terms(common_terms)
+    shares = np.hstack([c / np.maximum(1, c.sum(axis=1, keepdims=True)) for c in counts])
+    steps = np.rint(SHARE_STEPS * shares).astype(np.int16)
+    return histograms.as_examples(lists(steps.ravel(), _N_SHARES * np.arange(len(steps) + 1)))
 
 
 def _judge(
-    references: References, rules: QualityRules, texts: pa.Array, names: pa.Array
+    rules: QualityRules, texts: pa.Array, common_terms: pa.Array, shares: pa.Array
 ) -> pa.Array:
-    spaced, terms, histograms = words.spaced_words(texts), words.terms(texts), references.histograms
-    counts = _base_counts(texts, spaced)
+    counts, histograms = _base_counts(texts), _Histograms(texts, rules)
     is_repetitive = 100 * counts["n_repeat_words"] > rules.most_repeat_percent * counts["n_words"]
     base_failed = (counts["n_words"] < rules.least_words) | is_repetitive
-
-    languages = histograms.language_numbers(names)
-    strangers = np.flatnonzero(~references.terms.any(axis=1)[languages])
-    if len(strangers):
-        languages[strangers] = _nearest_languages(references, words.terms(texts.take(strangers)))
-    characters = histograms.of_characters(spaced.texts)
-    of_characters = jensen_shannon(characters, references.characters[languages])
-    of_characters[characters.sum(axis=1) < rules.least_characters] = np.nan
-    of_words = jensen_shannon(histograms.of_terms(terms, languages), references.terms[languages])
-    of_words[terms.counts() < rules.least_terms] = np.nan
-
-    # Half as much again as the divergence that sampling alone is expected to cause.
-    chance = 1.5 * histograms.n_common / (8 * math.log(2) * np.maximum(1, terms.counts()))
-    diverges = of_characters > rules.most_character_distance
-    diverges |= of_words**2 > rules.most_word_distance**2 + chance
+    measures = histograms.against(common_terms, shares)
+    if shares.null_count:
+        both = zip(measures, histograms.against_any_prose())
+        measures = [np.where(shares.is_valid(), own, general) for own, general in both]
+    of_characters, of_words, diverges = measures
     return structs(
         **counts,
         base_failed=base_failed,
@@ -219,32 +293,27 @@ def _judge(
     )
 
 
-def _nearest_languages(references: References, terms: words.Words) -> np.ndarray:
-    distances = []
-    for number, typical in enumerate(references.terms):
-        counts = references.histograms.of_terms(terms, np.full(len(terms.counts()), number))
-        distances.append(jensen_shannon(counts, typical[np.newaxis]))
-    return np.nan_to_num(distances, nan=2).argmin(axis=0)
-
-
-def _base_counts(texts: pa.Array, spaced: words.Words) -> dict[str, np.ndarray]:
+def _base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    spaced = words.hashed(texts, words.spaced_words)
     contents = texts.cast(pa.large_binary()).to_pylist()
     lines = ([line for line in content.split(b"\n") if line.strip()] for content in contents)
-    in_words = spaced.is_inside & spaced.texts.opens_character()
+    # A code point of a word is any byte but white space and those that carry on a character.
+    not_counted = b"\t\n\x0b\x0c\r " + bytes(range(0x80, 0xC0))
     return {
         "n_words": spaced.counts(),
-        "word_chars": run_sums(in_words, spaced.texts.offsets),
+        "word_chars": np.array([len(c.translate(None, not_counted)) for c in contents]),
         "n_symbols": np.array([len(c) - len(c.translate(None, MARKUP_SYMBOLS)) for c in contents]),
         "n_dup_lines": np.array([len(filled) - len(set(filled)) for filled in lines]),
         "n_repeat_words": run_sums(_is_in_repeat(spaced), spaced.offsets),
     }
 
 
-def _is_in_repeat(spaced: words.Words) -> np.ndarray:
+def _is_in_repeat(spaced: words.HashedWords) -> np.ndarray:
     firsts, hashes = spaced.windows(REPEAT_WORDS)
     keys = words.chain(hashes, spaced.owners()[firsts])
     in_order = np.sort(keys)
     repeated = words.HashIndex(np.unique(in_order[1:][in_order[1:] == in_order[:-1]]))
-    is_inside = np.zeros(len(spaced.starts), bool)
-    is_inside[firsts[repeated.find(keys) >= 0, np.newaxis] + np.arange(REPEAT_WORDS)] = True
+    starts, is_inside = firsts[repeated.find(keys) >= 0], np.zeros(len(spaced.hashes), bool)
+    for ahead in range(REPEAT_WORDS):
+        is_inside[starts + ahead] = True
     return is_inside
