@@ -2,15 +2,17 @@
 
 Every stretch that is a word, a date, a repeat or a keyboard walk gets a cost. Dynamic programming
 then finds the cheapest way to cover the value with such stretches and with brute force (after
-Wheeler 2016, "zxcvbn: low-budget password strength estimation"). Costs are log10 of guesses, and
-the work is linear in the length of the value.
+Wheeler 2016, "zxcvbn: low-budget password strength estimation"). Costs are log10 of guesses.
+Only places that can be reached below `MOST_COST` are carried on from, so a long value takes
+little more than a scan for its repeats and walks.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
-from math import inf, lgamma, log, log10
+from heapq import merge
+from itertools import chain, pairwise
+from math import lgamma, log, log10
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -32,6 +34,7 @@ LOOKALIKES = {"4": "a", "@": "a", "3": "e", "1": "i", "0": "o", "$": "s", "5": "
 
 BRUTE_FORCE_COST = 1.0
 JOIN_COST = log10(5)
+MOST_COST = 100.0
 SHORTEST_WORD, LONGEST_WORD = 2, 20
 YEARS = range(1920, 2040)
 
@@ -44,12 +47,19 @@ _KEYS = {
     for column, key in enumerate(keys)
 }
 _MOVES = {(0, -2), (0, 2), (-1, -1), (-1, 1), (1, -1), (1, 1)}
+_MOVE_BETWEEN = {
+    (a, b): move
+    for a, (row, place, _) in _KEYS.items()
+    for b, (next_row, next_place, _) in _KEYS.items()
+    if (move := (next_row - row, next_place - place)) in _MOVES
+}
 _REPEATS = re.compile(r"(.{1,32}?)\1++", re.DOTALL), re.compile(r"(.{2,32})\1++", re.DOTALL)
 
 _DAY, _MONTH = r"(?:[12]\d|3[01]|0?[1-9])", r"(?:1[0-2]|0?[1-9])"
 _YEAR = r"(?:19[2-9]\d|20[0-3]\d)"
+_LONE_YEAR = re.compile(_YEAR, re.ASCII)
 _DATES = [
-    re.compile(rf"(?=({first}([-./_]?){second}\2{third}))", re.ASCII)
+    re.compile(rf"{first}([-./_]?){second}\1{third}", re.ASCII)
     for year in (_YEAR, r"\d\d")
     for first, second, third in [(year, _MONTH, _DAY), (_DAY, _MONTH, year), (_MONTH, _DAY, year)]
 ]
@@ -72,71 +82,84 @@ class Guesser:
         self._word_costs = {word: log10(rank) for rank, word in enumerate(tried, start=2)}
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The least cost of a value and the segments that give it; each joint costs `JOIN_COST`."""
-        ending_at = defaultdict(list)
-        for segment in self.matches(value):
-            ending_at[segment.end].append(segment)
-        costs, lasts = [-JOIN_COST], [None]
-        brute_start, brute_saving = 0, inf
-        for end in range(1, len(value) + 1):
+        """The least cost of a value and the segments that give it; each joint costs `JOIN_COST`.
+
+        A value that costs `MOST_COST` or more is given that cost, and no segments.
+        """
+        runs, ending_at = _runs(value), defaultdict(list)
+        run, costs, lasts = next(runs, None), {0: -JOIN_COST}, {}
+        at = brute_start = 0
+        while at < len(value):
+            if costs[at] < MOST_COST:
+                for segment in chain(self._words(value, at), _dates(value, at)):
+                    ending_at[segment.end].append(segment)
+                while run and run[0] <= at:
+                    if run[0] == at:
+                        ending_at[run[1]].append(self._run_segment(value, *run))
+                    run = next(runs, None)
             # Brute force costs the same per character, so only its best start need be kept.
-            if (saving := costs[end - 1] - BRUTE_FORCE_COST * (end - 1)) < brute_saving:
-                brute_start, brute_saving = end - 1, saving
-            brute = Segment("brute_force", brute_start, end, BRUTE_FORCE_COST * (end - brute_start))
-            last = min([brute, *ending_at.pop(end, ())], key=lambda s: costs[s.start] + s.cost)
-            costs.append(costs[last.start] + JOIN_COST + last.cost)
-            lasts.append(last)
-        segments, end = [], len(value)
-        while end:
-            segments.append(lasts[end])
-            end = lasts[end].start
-        return max(0.0, costs[-1]), segments[::-1]
+            by_brute_force = costs[brute_start] + BRUTE_FORCE_COST * (at - brute_start)
+            brute_start = at if costs[at] < by_brute_force else brute_start
+            can_step = min(costs[at], by_brute_force) < MOST_COST
+            at = at + 1 if can_step else min(ending_at, default=len(value))
+            brute = Segment("brute_force", brute_start, at, BRUTE_FORCE_COST * (at - brute_start))
+            lasts[at] = min([brute, *ending_at.pop(at, ())], key=lambda s: costs[s.start] + s.cost)
+            costs[at] = costs[lasts[at].start] + JOIN_COST + lasts[at].cost
+        if (cost := costs[at]) >= MOST_COST:
+            return MOST_COST, []
+        segments = []
+        while at:
+            segments.append(lasts[at])
+            at = lasts[at].start
+        return max(0.0, cost), segments[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
         """Every stretch of a value that follows a pattern."""
-        return chain(self._words(value), _dates(value), self._repeats(value), _walks(value))
+        for start in range(len(value)):
+            yield from chain(self._words(value, start), _dates(value, start))
+        yield from (self._run_segment(value, *run) for run in _runs(value))
 
-    def _words(self, value: str) -> Iterator[Segment]:
+    def _words(self, value: str, start: int) -> Iterator[Segment]:
         """A word may be spelt with lookalikes, and take a hyphen or underscore after it."""
-        lowered = value.translate(_LOWER)
-        spellings = {lowered.translate(_PLAIN): log10(4), lowered: 0.0}
-        for spelling, disguise in spellings.items():
-            for start in range(len(value)):
-                for end in range(start + SHORTEST_WORD, min(len(value), start + LONGEST_WORD) + 1):
-                    if (cost := self._word_costs.get(spelling[start:end])) is not None:
-                        cost += disguise + _capitals_cost(value[start:end])
-                        yield Segment("word", start, end, cost)
-                        if value[end : end + 1] in ("-", "_", " "):
-                            yield Segment("word", start, end + 1, cost + log10(3))
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for repeat in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
-            n_copies = (repeat.end() - repeat.start()) / len(repeat[1])
-            yield Segment("repeat", *repeat.span(), self.cheapest(repeat[1])[0] + log10(n_copies))
-
-
-def _dates(value: str) -> Iterator[Segment]:
-    for year in re.finditer(f"(?=({_YEAR}))", value, re.ASCII):
-        yield Segment("date", *year.span(1), log10(len(YEARS)))
-    for date in chain.from_iterable(pattern.finditer(value) for pattern in _DATES):
-        yield Segment("date", *date.span(1), log10(365 * len(YEARS) * (4 if date[2] else 1)))
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """Three or more neighbouring keys: a first key, a length, and where and how the walk turns."""
-    keys = [_KEYS.get(character) for character in value]
-    moves = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
-    start = 0
-    for is_walk, run in groupby(moves, lambda move: move in _MOVES):
-        steps = list(run)
-        end = start + len(steps) + 1
-        if is_walk and len(steps) >= 2:
-            n_turns = sum(a != b for a, b in pairwise(steps))
-            turns = _log_choices(len(steps) - 1, n_turns) + n_turns * log10(len(_MOVES) - 1)
-            shifts = _variants_cost(sum(key[2] for key in keys[start:end]), end - start)
-            straight = log10(len(_KEYS) / 2 * len(_MOVES) * len(steps))
-            yield Segment("keyboard_walk", start, end, straight + turns + shifts)
-        start = end - 1
+        lowered = value[start : start + LONGEST_WORD].translate(_LOWER)
+        for spelling, disguise in {lowered.translate(_PLAIN): log10(4), lowered: 0.0}.items():
+            for end in range(start + SHORTEST_WORD, start + len(spelling) + 1):
+                if (cost := self._word_costs.get(spelling[: end - start])) is not None:
+                    cost += disguise + _capitals_cost(value[start:end])
+                    yield Segment("word", start, end, cost)
+                    if value[end : end + 1] in ("-", "_", " "):
+                        yield Segment("word", start, end + 1, cost + log10(3))
+
+    def _run_segment(self, value: str, start: int, end: int, period: int) -> Segment:
+        if not period:
+            return Segment("keyboard_walk", start, end, _walk_cost(value[start:end]))
+        once = self.cheapest(value[start : start + period])[0]
+        return Segment("repeat", start, end, once + log10((end - start) / period))
+
+
+def _dates(value: str, start: int) -> Iterator[Segment]:
+    if value[start].isdigit():
+        if year := _LONE_YEAR.match(value, start):
+            yield Segment("date", *year.span(), log10(len(YEARS)))
+        for date in filter(None, (pattern.match(value, start) for pattern in _DATES)):
+            yield Segment("date", *date.span(), log10(365 * len(YEARS) * (4 if date[1] else 1)))
+
+
+def _runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """In order, each repeat's (start, end, period), and (start, end, 0) for three or more keys."""
+    is_move = bytes(map(_MOVE_BETWEEN.__contains__, pairwise(value)))
+    walks = ((walk.start(), walk.end() + 1, 0) for walk in re.finditer(b"\x01{2,}", is_move))
+    repeats = (((*found.span(), len(found[1])) for found in r.finditer(value)) for r in _REPEATS)
+    return merge(walks, *repeats)
+
+
+def _walk_cost(keys: str) -> float:
+    """The cost of a first key, a length, and where and how the walk turns."""
+    steps = [_MOVE_BETWEEN[pair] for pair in pairwise(keys)]
+    n_turns = sum(a != b for a, b in pairwise(steps))
+    turns = _log_choices(len(steps) - 1, n_turns) + n_turns * log10(len(_MOVES) - 1)
+    shifts = _variants_cost(sum(_KEYS[key][2] for key in keys), len(keys))
+    return log10(len(_KEYS) / 2 * len(_MOVES) * len(steps)) + turns + shifts
 
 
 def _capitals_cost(word: str) -> float:

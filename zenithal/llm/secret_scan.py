@@ -3,7 +3,8 @@
 Three shapes are secrets whatever they say: long assignments to a credential's name (`assign`),
 cloud access key ids (`access`) and long hexadecimal strings (`hex`). Beyond those, any value that
 stands where a credential would is a `password` if it is costly to guess. That tells real ones from
-placeholders and ordinary words, at any length and in any alphabet.
+placeholders and ordinary words, at any length and in any alphabet. Where the context may be mere
+prose, as after "the token is", the value must also be quoted or be spelt unlike a word.
 """
 
 import re
@@ -42,10 +43,21 @@ _NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|se
 _LONGEST_NAME = 16
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;]))"""
 
-# Where a credential stands: after its name, after an option, in a header, or in a URL.
+# Where a credential stands: after its name, after an option, in a header, or in a URL. Prose says
+# "the secret is" and "bearer" too, so these are `loose`.
 _CONTEXTS = re.compile(
-    rf"""(?ai)(?:(?:{_NAMES})["']?[ \t]*+(?::=|=>|[:=]|is\b:?)|--(?:{_NAMES})(?= )|bearer(?= ))"""
-    rf"""[ \t]*+{_VALUE}|://[^\s/:@]*+:([^\s/@]++)@"""
+    rf"""(?aix) (?: (?:{_NAMES}) ["']? [ \t]*+ (?: := | => | [:=] | is: | (?P<loose_name> is\b) )
+                  | --(?:{_NAMES}) (?=[ ])
+                  | authorization ["':=, \t]++ bearer (?=[ ])
+                  | (?P<loose_bearer> bearer) (?=[ ])
+                ) [ \t]*+ {_VALUE}
+              | :// [^\s/:@]*+ : ([^\s/@]++) @"""
+)
+
+# A word as prose spells it: perhaps capitalised or compound, with the punctuation around it.
+_SPELLING = r"(?:[A-Z]?[a-z\x80-\U0010ffff]++|[A-Z]++)"
+_PROSE_WORD = re.compile(
+    rf"[(\[]?{_SPELLING}(?:(?:[-/]++|(?<=[\u2010-\u201f])){_SPELLING})*+[)\]!?:.,;]*+"
 )
 _REFERENCE = re.compile(r"<.*>|\$\{.*\}|\{\{.*\}\}|\$[A-Z_]+")
 
@@ -98,8 +110,11 @@ class Scanner:
         position = 0
         while context := _CONTEXTS.search(text, position):
             start, end = context.span(context.lastindex)
-            is_reference = _REFERENCE.fullmatch(text, start, end)
-            cost = 0 if is_reference else self.guesser.cheapest(text[start:end])[0]
+            is_loose = context["loose_name"] or context["loose_bearer"]
+            may_be_prose = is_loose and text[start - 1] not in "\"'"
+            is_prose = may_be_prose and _PROSE_WORD.fullmatch(text, start, end)
+            is_harmless = is_prose or _REFERENCE.fullmatch(text, start, end)
+            cost = 0 if is_harmless else self.guesser.cheapest(text[start:end])[0]
             if cost >= self.least_cost:
                 yield Span("password", start, end, cost)
             # A value may end in the next credential's name, as in "token=secret: ...".
@@ -111,7 +126,7 @@ def fit_scanner(docs: DataFrame, n_words: int = 30_000, least_count: int = 3) ->
     """A scanner whose attacker knows the `n_words` commonest words of the whole corpus.
 
     What follows a credential's name on its line is not counted, or a password would become a
-    common word by being copied often.
+    common word by being copied often. Words of equal count are ranked by their code points.
     """
     counts = term_counts(docs, split=_terms_outside_credentials)
     is_word = F.col("term").rlike(rf"^\p{{L}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$")
