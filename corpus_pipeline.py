@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of source tables, and works on
-all that the stage before it kept. All but the last return the columns of the documents.
+all that the stage before it kept. All but the last return the columns of the documents, extra ones
+included whatever their names. Texts are worked on whole, and an empty table stays empty.
 
     python corpus_pipeline.py <folder of tables> <new output folder>
 """
@@ -21,27 +22,46 @@ from zenithal.workspace import stage, temporary_staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or unlike the prose of their language."""
+    """Drop documents that are short, repetitive, or unlike the prose of their language.
+
+    Null and empty texts go. A null or rare `lang` is held against what all prose has in common.
+    Repeated rows share one verdict, and count once towards their language's reference.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids come last, ties are settled by a hash of the row, and of repeated rows one stays.
+    Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that leak an item of the benchmark."""
+    """Drop documents that leak an item of the benchmark.
+
+    Null and empty texts stay. Rows with one id, or none, are judged by their own texts. Null and
+    empty items match nothing, repeated ones count once, and without items every row stays.
+    """
     return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a marker."""
+    """Keep every document, with its secrets replaced by a marker.
+
+    Null and empty texts stay as they are, and `n_chars` follows a text that changed. Overlapping
+    secrets get one marker, and repeated rows are all redacted alike.
+    """
     return redact_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of the ids and of the bytes that they decode to."""
+    """Each document's token ids, with digests of the ids and of the bytes that they decode to.
+
+    Every row gives one, whatever its id. A null or empty text has no ids.
+    """
     return ByteBpe(spark).encode_with_digests(docs)
 
 
