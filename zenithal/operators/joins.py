@@ -23,6 +23,9 @@ SHARES_PER_TASK = 4
 # A group of at most this many rows is not worth sharing among tasks.
 LANE_ROWS = 100_000
 
+# Where groups have not been counted, one row in so many is looked at to find the hot ones.
+SAMPLE_ONE_IN = 1000
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan of a few small files among all cores; any other is left unshuffled."""
@@ -213,6 +216,18 @@ class GroupSizes:
         return salted_join(rows, row_key, table, self.keys, self._hot_keys, how)
 
 
+def even_join(
+    rows: DataFrame, row_key: str, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join staged `rows` to a `table` of one row per key, where both grow with the data.
+
+    Neither side is broadcast. A sample tells which keys to salt; the result does not depend on it.
+    """
+    sampled = rows.sample(1 / SAMPLE_ONE_IN, seed=0).groupBy(*keys)
+    sizes = stage(sampled.agg((SAMPLE_ONE_IN * F.count("*")).alias("_size")))
+    return GroupSizes(sizes, keys, "_size").join(rows, row_key, table.hint("merge"), how)
+
+
 def _one_of(count: int | str, key: str) -> str:
     return f"pmod(xxhash64({key}), {count})"
 
