@@ -8,6 +8,13 @@ J2000 = "TIMESTAMP_NTZ '2000-01-01 12:00:00'"
 # Terrestrial Time minus UTC since 2017. Using it back to 1972 moves a chart by under 0.0001".
 TT_MINUS_UTC_SECONDS = 69.184
 
+# The same before the first leap second, and by month the years whose first day followed one.
+TT_MINUS_UTC_IN_1972 = 42.184
+LEAP_SECONDS = {
+    1: [*range(1973, 1981), 1988, 1990, 1991, 1996, 1999, 2006, 2009, 2017],
+    7: [1972, 1981, 1982, 1983, 1985, 1992, 1993, 1994, 1997, 2012, 2015],
+}
+
 # A date from year 0001, alone or followed by a time after "T", one space or nothing.
 TYPED_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]?([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
@@ -35,6 +42,16 @@ def time_scales(utc: str, dut1_seconds: str) -> dict[str, str]:
     }
 
 
+def true_terrestrial_time(utc: str) -> dict[str, str]:
+    """`tt_minus_utc` in seconds, counting the leap seconds up to an instant, and its `d_tt`."""
+    midnights = (date(year, month, 1) for month, years in LEAP_SECONDS.items() for year in years)
+    n_leaps = " + ".join(f"int({utc} >= TIMESTAMP_NTZ '{day}')" for day in midnights)
+    return {
+        "tt_minus_utc": f"double({TT_MINUS_UTC_IN_1972} + ({n_leaps}))",
+        "d_tt": f"{micros_since_j2000(utc)} / 86400e6 + tt_minus_utc / 86400",
+    }
+
+
 def day_number(day: date) -> int:
     """The ephemeris `day_no` whose sample falls on that date."""
     return (day - DAY_ZERO).days

@@ -1,14 +1,22 @@
 """Daily positions of solar-system bodies, and positions between the days."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive, is_finite
 from zenithal.functions.vectors import Vector
+from zenithal.operators.joins import Lookup, fan_out
 from zenithal.operators.ordering import over_groups, running_sum
 
 POSITION = Vector("x_au", "y_au", "z_au")
 
+# A curved position follows the polynomial through so many samples, all within so many days.
+CURVE_SAMPLES, CURVE_DAYS = 8, 10
+
+_BLOCK_DAYS = 32
+
 
 def usable_samples(ephemeris: DataFrame) -> DataFrame:
     """The samples with three finite coordinates; the others count as missing days."""
@@ -48,6 +56,56 @@ def with_earth_position(instants: DataFrame, ephemeris: DataFrame) -> DataFrame:
     return placed.drop("next_day", *today, *tomorrow)
 
 
+def with_curved_position(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
+    """Add the `POSITION` of each row's `body` at `d_tt`, along the curve of its orbit.
+
+    It lies on the polynomial through the `CURVE_SAMPLES` nearest usable samples, ties going to the
+    earlier, and so bridges short gaps. It is null unless those surround the instant and all lie
+    within `CURVE_DAYS` of it.
+    """
+    windows = Lookup(_sample_windows(ephemeris), ["body", "half_day"], str(CURVE_SAMPLES))
+    met = windows.join(derive(instants, half_day="ceil(2 * d_tt)"), key, "left")
+    days = [f"days[{n}]" for n in range(CURVE_SAMPLES)]
+    lagrange = {
+        f"weight{n}": " * ".join(f"((d_tt - {b}) / ({a} - {b}))" for b in days if b != a)
+        for n, a in enumerate(days)
+    }
+    terms = (Vector(*(f"{c}[{n}]" for c in POSITION)) * name for n, name in enumerate(lagrange))
+    first, last = days[0], days[-1]
+    is_covered = f"""d_tt BETWEEN greatest({first}, {last} - {CURVE_DAYS})
+                              AND least({last}, {first} + {CURVE_DAYS})"""
+    values = (f"IF({is_covered}, {value}, NULL)" for value in reduce(Vector.__add__, terms))
+    placed = derive(derive(met, **lagrange), **dict(zip(POSITION, values)))
+    return placed.select(*instants.columns, *POSITION)
+
+
+def body_positions(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
+    """Every instant beside every `body` of the ephemeris, `with_curved_position`."""
+    bodies = ephemeris.select("body").distinct()
+    return with_curved_position(fan_out(instants, key, bodies, "body"), ephemeris, key)
+
+
+def _sample_windows(ephemeris: DataFrame) -> DataFrame:
+    """The nearest samples of each body for the `half_day` that ends at `half_day / 2`, as arrays.
+
+    A sample yields to a later one only past their midpoint, and that is a whole or a half day.
+    """
+    # Days too far off to be near any date would overflow.
+    samples = usable_samples(ephemeris).where(F.col("day_no").between(-(2**40), 2**40))
+    blocks = (f"floor((day_no + {days}) / {_BLOCK_DAYS})" for days in (-CURVE_DAYS, CURVE_DAYS))
+    blocked = derive(samples, block=f"explode(sequence({', '.join(blocks)}))")
+    in_order = F.sort_array(F.collect_set(F.struct("day_no", *POSITION))).alias("near")
+    gathered = blocked.groupBy("body", "block").agg(in_order)
+    halves = f"sequence({2 * _BLOCK_DAYS} * block, {2 * _BLOCK_DAYS} * (block + 1) - 1)"
+    enough = gathered.where(F.size("near") >= CURVE_SAMPLES)
+    halved = choose(enough, "body", "near", half_day=f"explode({halves})")
+    has_yielded = f"sample.day_no + get(near, n + {CURVE_SAMPLES}).day_no < half_day"
+    n_yielded = f"size(filter(near, (sample, n) -> {has_yielded}))"
+    chosen = derive(halved, near=f"slice(near, 1 + {n_yielded}, {CURVE_SAMPLES})")
+    axes = {axis: f"near.{axis}" for axis in POSITION}
+    return choose(chosen, "body", "half_day", days="near.day_no", **axes)
+
+
 def covered_days(ephemeris: DataFrame) -> DataFrame:
     """One row per body and unbroken run of days with usable samples."""
     days = usable_samples(ephemeris).select("body", "day_no")

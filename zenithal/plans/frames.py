@@ -13,10 +13,15 @@ from zenithal.functions.astrometry import INSTANT_COLUMNS
 from zenithal.functions.earth import PRECESSION, SIDEREAL_TIME, site_direction, to_celestial
 from zenithal.functions.formulas import derive, finite_or_null
 from zenithal.functions.projection import AXIS_COLUMNS, CENTRE, chart_axes
-from zenithal.functions.times import parse_utc, time_scales
+from zenithal.functions.times import parse_utc, time_scales, true_terrestrial_time
 from zenithal.functions.vectors import Vector
 from zenithal.operators.joins import deal
-from zenithal.plans.ephemeris import with_earth_position
+from zenithal.plans.ephemeris import (
+    POSITION,
+    body_samples,
+    with_curved_position,
+    with_earth_position,
+)
 from zenithal.workspace import stage
 
 FRAME_COLUMNS = [*INSTANT_COLUMNS, *AXIS_COLUMNS]
@@ -61,6 +66,19 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NULL")
 
 
+def with_true_time(rows: DataFrame) -> DataFrame:
+    """Add `tt_minus_utc` and give `d_tt` by the leap seconds, in place of today's fixed offset."""
+    return derive(rows.drop("d_tt"), **true_terrestrial_time("obs_utc"))
+
+
+def refined(instants: DataFrame, ephemeris: DataFrame, key: str) -> DataFrame:
+    """Accepted rows at their true time, with Earth on its curve wherever samples allow that."""
+    of_earth = derive(with_true_time(instants), body="'earth'")
+    placed = with_curved_position(of_earth, body_samples(ephemeris, "earth"), key)
+    best = {old: f"coalesce({new}, {old})" for old, new in zip(Vector.named("earth"), POSITION)}
+    return derive(placed, **best).select(*instants.columns)
+
+
 def rejected(checked: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
     """The checked rows that cannot be drawn: their raw values and the reason."""
     return checked.where("reject_reason IS NOT NULL").select(*raw_columns, "reject_reason")

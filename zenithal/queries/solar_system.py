@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.operators.joins import spread
-from zenithal.plans import solar_system
+from zenithal.operators.joins import deal, spread
+from zenithal.plans import ephemeris, frames, solar_system
 from zenithal.queries.sky import Sky
 
 
@@ -13,6 +13,15 @@ def solar_system_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return solar_system.body_points(sky.accepted_requests(), sky.ephemeris, "request_id")
 
 
+def precise_body_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every body's position on its curve at the true Terrestrial Time of each timed request."""
+    sky = Sky(spark, data_dir)
+    timed = frames.distinct_requests(sky.chart_requests).where("obs_utc IS NOT NULL")
+    instants = frames.with_true_time(deal(timed.select("request_id", "obs_utc"), "request_id"))
+    placed = ephemeris.body_positions(instants, sky.ephemeris, "request_id")
+    return placed.select("request_id", "body", "tt_minus_utc", "d_tt", *ephemeris.POSITION)
+
+
 def request_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether it is dark at each request's time, and for how much of the next 24 hours."""
     sky = Sky(spark, data_dir)
