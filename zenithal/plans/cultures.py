@@ -37,6 +37,21 @@ _STATUS = """CASE
         THEN 'bad_lines'
     ELSE 'ok' END"""
 
+# The JSON parser ignores whatever follows the first value. So a document is parsed as the first
+# element of an array, and is one whole value only if a seal comes out as the second.
+_SEALED = {
+    "seal": "xxhash64(doc_json)",
+    "sealed": "try_parse_json(concat('[', doc_json, ',', seal, ']'))",
+    "is_read": "try_variant_get(sealed, '$[1]', 'bigint') <=> seal",
+}
+
+# Valid JSON is turned down only for what VARIANT cannot hold, such as a repeated key, or beyond
+# the parser's limits on the length of names and strings, on depth, and on the length of numbers.
+_MAY_YET_BE_JSON = """json_array_length(concat('[', doc_json, ',0]')) = 2
+    OR octet_length(doc_json) >= 50000
+    OR length(doc_json) - length(translate(doc_json, '[{', '')) >= 999
+    OR doc_json RLIKE '[0-9.eE+-]{999}'"""
+
 
 def _member(path: str, kind: str) -> str:
     """A member of `entry`; null unless it has that type already, so 7 is not the text "7"."""
@@ -49,23 +64,23 @@ def _member(path: str, kind: str) -> str:
 def parse_cultures(cultures: DataFrame) -> DataFrame:
     """Add each document's typed `entries` and its `status`: 'ok', or the first fault found.
 
-    Only documents that Spark's parser turns down go to Python, where no limits apply.
+    Python starts only if Spark's parser turns down a document that may be valid all the same, and
+    then sees just the ones turned down. No limits apply there.
     """
     members = ", ".join(f"{_member(*shape)} AS {name}" for name, shape in ENTRY_MEMBERS.items())
-    # The JSON parser ignores whatever follows the first value. So the document is parsed as the
-    # first element of an array, and is one whole value only if a seal comes out as the second.
     parsed = derive(
         cultures,
-        seal="xxhash64(doc_json)",
-        sealed="try_parse_json(concat('[', doc_json, ',', seal, ']'))",
-        is_read="try_variant_get(sealed, '$[1]', 'bigint') <=> seal",
+        **_SEALED,
         read=f"""transform(try_variant_get(sealed, '$[0].constellations', 'array<variant>'),
                            entry -> struct({members}))""",
     )
-    read_again = F.arrow_udf(read_documents, from_arrow_type(READING))
+    reading = from_arrow_type(READING)
+    is_settled = parsed.where(f"IF(is_read, false, {_MAY_YET_BE_JSON})").isEmpty()
+    read_again = F.arrow_udf(read_documents, reading)
+    again = F.lit(None).cast(reading) if is_settled else read_again("unread")
     turned_down = derive(parsed.drop("seal", "sealed"), unread="IF(is_read, NULL, doc_json)")
     judged = derive(
-        turned_down.withColumn("again", read_again("unread")),
+        turned_down.withColumn("again", again),
         is_one_value="is_read OR again.is_json IS TRUE",
         entries="IF(is_read, read, again.entries)",
         status=_STATUS,
