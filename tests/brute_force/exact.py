@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise, permutations
 
 import numpy as np
@@ -125,6 +125,37 @@ def earth_positions(m: Model):
     return [(c.id, math.floor(c.d_tt), *c.earth) for c in m.requests]
 
 
+def curved_position(samples: dict[int, np.ndarray], d_tt: float) -> list:
+    days = np.array(sorted(samples, key=lambda day: (abs(day - d_tt), day))[:8])
+    if len(days) < 8 or abs(days - d_tt).max() > 10 or not days.min() <= d_tt <= days.max():
+        return [None] * 3
+    powers = np.vander((days - d_tt) / 4, increasing=True)
+    return np.linalg.solve(powers, [samples[day] for day in days])[0].tolist()
+
+
+@expected
+def precise_body_positions(m: Model):
+    """The odd requests lie before the first leap second or after the last."""
+    for body in {row.body for row in m.table("ephemeris")}:
+        samples = {day: at for (name, day), at in m.samples.items() if name == body}
+        for c in (c for c in m.all_requests if c.utc):
+            offset = 42.184 if c.utc.year < 1972 else 69.184
+            d_tt = ((c.utc - datetime(2000, 1, 1, 12)).total_seconds() + offset) / 86400
+            yield c.id, body, offset, d_tt, *curved_position(samples, d_tt)
+
+
+@expected
+def ingest_votable_sources(m: Model):
+    def listed(table: str) -> list:
+        rows = sorted(list(vars(row).values()) for row in m.table(table))
+        return [[None if value == "" or value != value else value for value in r] for r in rows]
+
+    for row_no, values in enumerate(listed("star_catalog"), start=1):
+        yield "star_catalog", row_no, *values, None, None, None
+    for row_no, (_, *labels, ra, dec) in enumerate(listed("boundary_points"), start=1):
+        yield "boundary_points", row_no, *[None] * 5, ra, dec, *[None] * 6, *labels
+
+
 @expected
 def stream_chart_frames(m: Model):
     for c in m.all_requests:

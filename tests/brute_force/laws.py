@@ -7,9 +7,11 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from tests.brute_force import exact, sphere, wkb
+from tests.brute_force import exact, plane, sphere, wkb
 from tests.brute_force.model import Chart, Model, finite, grouped
+from tests.comparing import assert_same_rows
 
 LAWS = {}
 
@@ -269,3 +271,30 @@ def encode_layer_geometry(m: Model, rows: list):
 @law
 def write_layers(m: Model, rows: list):
     encode_layer_geometry(m, rows)
+
+
+@law
+def publish_geoparquet_layers(m: Model, rows: list):
+    wanted = []
+    for feature, points in grouped(exact.export_geojson_layers(m), lambda row: row[:5]).items():
+        magnitude, kind, crs, _, _ = points[0][7:]
+        box = plane.extent([point[-2:] for point in points])
+        wanted.append((*feature, magnitude, len(points), *box, kind, crs))
+    own_columns = Row(*rows[0].__fields__[:13])
+    assert_same_rows([own_columns(*row[:13]) for row in rows], wanted)
+    for held in grouped(rows, lambda row: (row.layer, row.file_name)).values():
+        corners = [corner for row in held for corner in (row[7:9], row[9:11])]
+        assert {row[-4:] for row in held} == {plane.extent(corners)}
+
+
+@law
+def repair_boundary_polygons(m: Model, rows: list):
+    found = grouped(rows, lambda row: row[:3])
+    assert max(map(len, found.values())) > 1
+    for c in m.requests:
+        for labels, ring in c.polygons.items():
+            parts = sorted(found.pop((c.id, *labels), []))
+            assert [part.part_no for part in parts] == list(range(1, len(parts) + 1))
+            plane.assert_same_parts([part[4:] for part in parts], ring)
+            assert all(a.chart_area >= b.chart_area for a, b in zip(parts, parts[1:]))
+    assert not found

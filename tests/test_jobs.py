@@ -48,11 +48,12 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 
 def test_a_second_build_replaces_the_tables_and_keeps_the_ephemeris(spark, sky, model, stored):
-    ephemeris, stars = files_in(Path(stored[1])), files_in(Path(stored[0], STARS))
+    ephemeris, earlier = files_in(Path(stored[1])), load_catalog(spark, *stored).stars
     rebuilt = build_catalog(spark, sky.catalog_sources(), *stored)
     assert_same_rows(rebuilt.summary().collect(), exact.build_catalog(model))
     assert files_in(Path(stored[1])) == ephemeris
-    assert files_in(Path(stored[0], STARS)) != stars
+    assert set(load_catalog(spark, *stored).stars.inputFiles()).isdisjoint(earlier.inputFiles())
+    assert earlier.count() == len(model.stars)
 
 
 def test_a_bad_source_fails_the_build_before_anything_is_written(spark, sky, stored, tmp_path):

@@ -39,7 +39,9 @@ QUERIES = [
     "finder_charts",
     "fit_field_star_counts",
     "match_figures_to_standard",
+    "observe_sky",
     "ordered_layer_export",
+    "precise_body_positions",
     "simplify_boundaries",
     "star_history",
     "star_layer",

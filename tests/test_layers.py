@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import exact, sphere
-from tests.brute_force.wkb import MULTI_LINE, MULTI_POLYGON, POINT, decode
+from tests.brute_force.wkb import MULTI_LINE, MULTI_POLYGON, POINT, POLYGON, decode
 from tests.comparing import assert_same_rows, plan_of, settings_of
 from zenithal.functions import wkb
 from zenithal.functions.formulas import choose, derive
@@ -100,6 +100,10 @@ def test_a_ring_in_pieces_has_no_size_limit_and_is_still_left_out_whole(
     pieces = shapes.ring_pieces(derive(rings_of(spark, outlines), n_vertices="4"), edges)
     drawn = layers.boundary_vertices(layers.ring_lookup(pieces), chart_over_the_seam, "obs_id")
     assert sorted(drawn["iau_name", "vertex_order"].collect()) == [("AROUND", n) for n in range(4)]
+    lookup = layers.ring_lookup(shapes.ring_pieces(rings_of(spark, outlines), edges))
+    (polygon,) = layers.encoded_boundaries(lookup, chart_over_the_seam, "obs_id").collect()
+    points = [(row.x, row.y) for row in drawn.orderBy("vertex_order").collect()]
+    assert decode(polygon.wkb) == (POLYGON, [points])
 
 
 def test_a_star_underfoot_is_a_geojson_feature_with_a_null_geometry(stars, chart_over_the_seam):
@@ -119,6 +123,8 @@ def test_short_shapes_are_dropped_unless_strict(spark, stars):
         shapes.figure_shapes(edges, stars, strict=True).collect()
     with pytest.raises(Exception, match="Too few points in a ring of A"):
         shapes.ring_shapes(rings, edges, strict=True).collect()
+    with pytest.raises(Exception, match="Too few points in a ring of A"):
+        shapes.ring_pieces(rings, edges, strict=True).collect()
 
 
 def test_a_ring_too_long_for_one_row_is_reported(spark, monkeypatch):

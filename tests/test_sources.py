@@ -4,11 +4,13 @@ All faulty input here is made up for the tests.
 """
 
 import json
+from contextlib import suppress
 from dataclasses import replace
-from itertools import product
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,7 +34,7 @@ def test_neither_a_wrong_type_nor_a_crash_midway_harms_the_stored_catalogue(
 ):
     derive(sky.star_catalog, vmag="string(vmag)").write.parquet(f"{tmp_path}/typed")
     sky.star_catalog.where("hip < 9").write.parquet(f"{tmp_path}/few")
-    sources = sky.catalog_sources()
+    sources, versions = sky.catalog_sources(), set(Path(stored[0], storage.VERSIONS).iterdir())
     with pytest.raises(SourceError, match="vmag as STRING"):
         catalog.build_catalog(spark, replace(sources, star_catalog=f"{tmp_path}/typed"), *stored)
 
@@ -43,6 +45,29 @@ def test_neither_a_wrong_type_nor_a_crash_midway_harms_the_stored_catalogue(
     summary = catalog.load_catalog(spark, *stored).summary()
     assert_same_rows(summary.collect(), exact.build_catalog(model))
     assert not any(Path(stored[0], storage.DRAFTS).iterdir())
+    assert set(Path(stored[0], storage.VERSIONS).iterdir()) == versions
+
+
+def test_a_stop_at_any_step_of_a_release_leaves_all_tables_old_or_all_new(spark, tmp_path):
+    def release(version: int, *names: str) -> None:
+        with storage.Release(spark, str(tmp_path)) as tables:
+            for name in names:
+                tables.write(spark.range(version, version + 1, 1, 1), name)
+
+    def current() -> dict:
+        paths = storage.released_tables(spark, str(tmp_path))
+        return {name: pq.read_table(path)["id"][0].as_py() for name, path in paths.items()}
+
+    release(0, "a", "b", "untouched")
+    for n_steps in count():
+        # From some call on the file system is out of reach, as it is for a process that has died.
+        steps = iter([storage.locate] * n_steps)
+        with pytest.MonkeyPatch.context() as patch, suppress(StopIteration):
+            patch.setattr(storage, "locate", lambda *arguments: next(steps)(*arguments))
+            release(1, "a", "b")
+            break
+        assert current() == {"a": 0, "b": 0, "untouched": 0}
+    assert n_steps > 2 and current() == {"a": 1, "b": 1, "untouched": 0}
 
 
 def test_a_replaced_table_is_set_aside_and_stands_in_until_the_new_one_is_there(spark, tmp_path):
@@ -118,6 +143,21 @@ def test_valid_documents_beyond_the_limits_of_sparks_parser_keep_their_figures(s
     assert [(v.culture_id, v.hip) for v in vertices] == list(product((0, 1, 2, 5), (1, 2)))
 
 
+def test_sound_and_plainly_broken_documents_need_no_python(sky):
+    assert "Python" not in plan_of(cultures.parse_cultures(sky.sky_cultures))
+
+
+@pytest.mark.parametrize(
+    "member",
+    ['1, "about": 2', "[" * 1000 + "]" * 1000, "9" * 1001, f'{{"{"k" * 50_001}": 1}}'],
+    ids=["repeated-key", "deep", "long-number", "long-name"],
+)
+def test_each_reason_to_turn_valid_json_down_brings_the_second_reading(spark, tmp_path, member):
+    rows = [{"culture_id": 1, "doc_json": document().replace('"made up"', member)}]
+    table = read_source(spark, write_table(tmp_path, SKY_CULTURES, rows), SKY_CULTURES)
+    assert cultures.parse_cultures(table).first().status == "ok"
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(["[", "]", "{", "}", ",", '"k":', '"]\\""', "1", '"', " "])))
 def test_the_second_reading_accepts_just_what_is_json(pieces):

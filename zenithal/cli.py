@@ -6,10 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.jobs.catalog import CatalogSources, build_catalog, load_catalog
+from zenithal.jobs.catalog import CatalogSources, build_catalog, ingest_votables, load_catalog
 from zenithal.jobs.daily_layers import DailyLayers
 from zenithal.jobs.logged_run import run_all_stages
-from zenithal.jobs.observe import ALL_LAYERS, LayerOptions, observe_sky, read_and_quarantine
+from zenithal.jobs.observe import (
+    ALL_LAYERS,
+    LayerOptions,
+    observe_sky,
+    read_and_quarantine,
+    read_window,
+)
 from zenithal.jobs.plot import plot_sheets
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.stars import EPOCH_YEAR
@@ -43,16 +49,27 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     catalog.summary().show(truncate=False)
 
 
+def _votables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the catalogue's stars and boundaries from VOTable documents."""
+    ingest_votables(spark, options.stars, options.boundaries, options.catalog)
+
+
 def _observe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the star, figure and boundary layers for some times and places."""
-    layout = LayerOptions(
-        options.layers, options.ordered, options.by_observation, as_geojson=options.geojson
-    )
+    flags = "ordered", "by_observation", "clustered", "repaired", "precise"
+    chosen = {flag: getattr(options, flag) for flag in flags}
+    layout = LayerOptions(options.layers, as_geojson=options.geojson, **chosen)
     observations, strict = _observations(spark, options)
     paths = options.catalog, options.ephemeris, options.output
     observe_sky(observations, *paths, layout, strict, RunLog())
 
 
+def _window(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read the features of one stored chart that meet a window."""
+    wanted = options.layer, options.obs_id, options.bounds
+    _deliver(read_window(spark, options.layers_path, *wanted), options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and observe in one go, and store what each stage read, kept and lost."""
     paths = options.catalog, options.ephemeris, options.output
@@ -94,9 +111,12 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -144,8 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     streamed.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
 
     raw = argparse.ArgumentParser(add_help=False)
-    raw.add_argument("--stars", required=True, help="Parquet, .csv or .tsv")
-    raw.add_argument("--boundaries", required=True, help="Parquet, .csv or .tsv")
+    raw.add_argument("--stars", required=True, help="Parquet, .csv, .tsv or .vot")
+    raw.add_argument("--boundaries", required=True, help="Parquet, .csv, .tsv or .vot")
     raw.add_argument("--cultures", required=True, help="Parquet or .json")
     raw.add_argument("--positions", required=True, help="daily positions of Earth and others")
     raw.add_argument(
@@ -160,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_build, raw, stored).add_argument("--epoch-year", type=float, default=EPOCH_YEAR)
 
+    votables = add(_votables, stored)
+    votables.add_argument("--stars", required=True, help="a file, folder or glob")
+    votables.add_argument("--boundaries", required=True, help="a file, folder or glob")
+
     run = add(_run, raw, stored)
     run.add_argument("--observations", required=True, help="a table of times and places")
     run.add_argument("--output", default="output/layers")
@@ -170,6 +194,16 @@ def _parser() -> argparse.ArgumentParser:
     observe.add_argument("--ordered", action="store_true", help="sort and number the features")
     observe.add_argument("--by-observation", action="store_true", help="a folder for each chart")
     observe.add_argument("--geojson", action="store_true", help="a line of GeoJSON per feature")
+    observe.add_argument("--clustered", action="store_true", help="store for quick window reads")
+    observe.add_argument("--repaired", action="store_true", help="boundaries as valid polygons")
+    observe.add_argument("--precise", action="store_true", help="leap seconds and curved orbits")
+
+    window = add(_window)
+    window.add_argument("layer", choices=ALL_LAYERS)
+    window.add_argument("obs_id", type=int)
+    window.add_argument("bounds", nargs=4, type=float, help="min_x min_y max_x max_y")
+    window.add_argument("--layers-path", default="output/layers", help="what `observe` wrote")
+    window.add_argument("--output", help="a new folder for the result; without it, show a few rows")
 
     add(_plot, stored, charts).add_argument("--output", default="output/sheets")
 

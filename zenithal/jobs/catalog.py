@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
-from zenithal.functions.formulas import choose
+from zenithal.functions.formulas import choose, derive
 from zenithal.operators.joins import Lookup, spread
 from zenithal.plans import layers, shapes, tallies
 from zenithal.plans.boundaries import boundary_table, ring_points
@@ -19,7 +19,15 @@ from zenithal.progress import UNCOUNTED, Progress
 from zenithal.sources import schemas
 from zenithal.sources.readers import DEFAULT_CULTURE_ID, Delivery, SourceError, read_delivery
 from zenithal.sources.schemas import BOUNDARIES, CATALOG_SCHEMAS, EDGES, EPHEMERIS, STARS
-from zenithal.sources.storage import Edition, is_complete, newest_version, replace_table
+from zenithal.sources.storage import (
+    Edition,
+    Release,
+    is_complete,
+    newest_version,
+    released_tables,
+    replace_table,
+)
+from zenithal.sources.votable import read_votables
 from zenithal.workspace import stage, temporary_staging
 
 SOURCES = (schemas.STAR_CATALOG, schemas.BOUNDARY_POINTS, schemas.SKY_CULTURES, EPHEMERIS)
@@ -71,8 +79,8 @@ class Catalog:
         return layers.figure_lookup(shapes.figure_shapes(self.edges, self.stars))
 
     def ring_lookup(self) -> Lookup:
-        """All cultures' named rings, ready to be drawn on any number of charts."""
-        return layers.ring_lookup(shapes.ring_shapes(self.boundaries, self.edges))
+        """All cultures' named rings in pieces, ready to be drawn on any number of charts."""
+        return layers.ring_lookup(shapes.ring_pieces(self.boundaries, self.edges))
 
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` under their stored names."""
@@ -116,24 +124,24 @@ def build_catalog(
 ) -> Catalog:
     """Clean the sources and store them, replacing the three tables but never the ephemeris.
 
-    All sources are checked before the first write, and the tables are published together once all
-    are complete. So neither a bad delivery nor a stop harms the stored catalogue. Faulty culture
-    documents and bad lines of text go to `<catalog_path>/quarantine`.
+    All sources are checked before the first write, and the three tables are one `Release`. So
+    neither a bad delivery nor a stop harms the stored catalogue. Faulty culture documents and bad
+    lines of text go to `<catalog_path>/quarantine`.
     """
     deliveries = side_by_side(spark, *(partial(sources.open, spark, s) for s in SOURCES))
     stars, points, cultures, samples = (delivery.rows for delivery in deliveries)
-    with Edition(spark, catalog_path) as edition:
+    with Release(spark, catalog_path) as release, Edition(spark, catalog_path) as rejects:
         stages = {
             "catalog_stars": (
-                lambda: edition.write(clean_stars(stars, epoch_year=epoch_year), STARS),
+                lambda: release.write(clean_stars(stars, epoch_year=epoch_year), STARS),
                 partial(tallies.of_filter, stars),
             ),
             "catalog_boundaries": (
-                lambda: edition.write(boundary_table(points, epoch_year), BOUNDARIES),
+                lambda: release.write(boundary_table(points, epoch_year), BOUNDARIES),
                 partial(tallies.of_boundaries, points),
             ),
             "catalog_edges": (
-                lambda: _draft_edges(edition, cultures, epoch_year, progress),
+                lambda: _draft_edges(release, rejects, cultures, epoch_year, progress),
                 partial(tallies.of_edges, cultures),
             ),
             "cache_ephemeris": (
@@ -146,14 +154,14 @@ def build_catalog(
         for source, delivery in zip(SOURCES, deliveries):
             if delivery.bad_lines is not None:
                 name = f"quarantine/{source.name}_lines"
-                progress.quarantined(source.name, edition.write(delivery.bad_lines, name))
-    return Catalog(*map(edition.read, (STARS, BOUNDARIES, EDGES)), ephemeris)
+                progress.quarantined(source.name, rejects.write(delivery.bad_lines, name))
+    return Catalog(*map(release.read, (STARS, BOUNDARIES, EDGES)), ephemeris)
 
 
 def store_stars(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the stars table, unless no star has a position."""
     stars = clean_stars(require_content(raw, schemas.STAR_CATALOG), epoch_year=epoch_year)
-    return replace_table(stars, catalog_path, STARS)
+    return _release(catalog_path, {STARS: stars})[STARS]
 
 
 @temporary_staging()
@@ -162,27 +170,58 @@ def store_boundaries(
 ) -> DataFrame:
     """Replace the boundaries table, unless no point is usable."""
     boundaries = boundary_table(require_content(raw, schemas.BOUNDARY_POINTS), epoch_year)
-    return replace_table(boundaries, catalog_path, BOUNDARIES)
+    return _release(catalog_path, {BOUNDARIES: boundaries})[BOUNDARIES]
 
 
 @temporary_staging()
 def store_edges(raw: DataFrame, catalog_path: str, epoch_year: float = EPOCH_YEAR) -> DataFrame:
     """Replace the table of figure vertices, and quarantine the faulty documents."""
-    with Edition(raw.sparkSession, catalog_path) as edition:
-        _draft_edges(edition, raw, epoch_year, UNCOUNTED)
-    return edition.read(EDGES)
+    spark = raw.sparkSession
+    with Release(spark, catalog_path) as release, Edition(spark, catalog_path) as rejects:
+        return _draft_edges(release, rejects, raw, epoch_year, UNCOUNTED)
+
+
+def ingest_votables(
+    spark: SparkSession,
+    stars_path: str,
+    boundaries_path: str,
+    catalog_path: str,
+    epoch_year: float = EPOCH_YEAR,
+) -> dict[str, DataFrame]:
+    """Replace the stars and boundaries together from VOTable files, and return the rows read.
+
+    Each path is a file, folder or glob. All documents are read and checked before anything is
+    stored, and the order of the boundary rows is the order around each ring.
+    """
+    stars, points = side_by_side(
+        spark,
+        partial(read_votables, spark, stars_path, schemas.STAR_CATALOG),
+        partial(read_votables, spark, boundaries_path, schemas.BOUNDARY_POINTS),
+    )
+    in_order = require_content(derive(points, src_pos="row_no"), schemas.BOUNDARY_POINTS)
+    cleaned = clean_stars(require_content(stars, schemas.STAR_CATALOG), epoch_year=epoch_year)
+    with temporary_staging():
+        _release(catalog_path, {STARS: cleaned, BOUNDARIES: boundary_table(in_order, epoch_year)})
+    return {schemas.STAR_CATALOG.name: stars, schemas.BOUNDARY_POINTS.name: points}
+
+
+def _release(catalog_path: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    with Release(spark, catalog_path) as release:
+        writes = (partial(release.write, rows, name) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(spark, *writes)))
 
 
 def _draft_edges(
-    edition: Edition, raw: DataFrame, epoch_year: float, progress: Progress
+    release: Release, rejects: Edition, raw: DataFrame, epoch_year: float, progress: Progress
 ) -> DataFrame:
     documents = staged_documents(spread(raw, "culture_id"))
-    edges, rejects = side_by_side(
+    edges, faulty = side_by_side(
         raw.sparkSession,
-        lambda: edition.write(edge_table(documents, epoch_year), EDGES),
-        lambda: edition.write(rejected_cultures(documents), "quarantine/sky_cultures"),
+        lambda: release.write(edge_table(documents, epoch_year), EDGES),
+        lambda: rejects.write(rejected_cultures(documents), "quarantine/sky_cultures"),
     )
-    progress.quarantined(schemas.SKY_CULTURES.name, rejects)
+    progress.quarantined(schemas.SKY_CULTURES.name, faulty)
     return edges
 
 
@@ -210,16 +249,19 @@ def _body_folder(body: Column) -> Column:
 
 
 def load_catalog(spark: SparkSession, catalog_path: str, ephemeris_path: str) -> Catalog:
-    """Open what `build_catalog` stored, with the declared schemas."""
+    """Open what `build_catalog` stored, as of one release, with the declared schemas."""
+    released = released_tables(spark, catalog_path)
     stars, boundaries, edges = (
-        _load(spark, catalog_path, name, CATALOG_SCHEMAS[name])
+        _load(spark, catalog_path, name, CATALOG_SCHEMAS[name], released.get(name))
         for name in (STARS, BOUNDARIES, EDGES)
     )
     return Catalog(stars, boundaries, edges, load_ephemeris(spark, ephemeris_path))
 
 
-def _load(spark: SparkSession, home: str, name: str, schema: str) -> DataFrame:
-    path = newest_version(spark, home, name)
+def _load(
+    spark: SparkSession, home: str, name: str, schema: str, released: str | None = None
+) -> DataFrame:
+    path = released or newest_version(spark, home, name)
     if path is None:
         raise SourceError(f"{home}/{name} is absent or half-written; build the catalogue first")
     return spark.read.schema(schema).parquet(path)

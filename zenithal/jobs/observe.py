@@ -1,4 +1,4 @@
-"""Writing chart layers for GIS tools: Parquet with `wkb` and `crs`, or lines of GeoJSON."""
+"""Writing chart layers for GIS tools: GeoParquet with `wkb`, `crs` and `bbox`, or lines of GeoJSON."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,16 +13,19 @@ from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
 from zenithal.plans import frames, geojson, layers, shapes, tallies
 from zenithal.plans.boundaries import RING, closed_rings, ring_points
-from zenithal.plans.cultures import FIGURE
-from zenithal.plans.feature_order import numbered_shapes, numbered_star_points
+from zenithal.plans.cultures import FIGURE, LABELS
+from zenithal.plans.feature_order import clustered, numbered_shapes, numbered_star_points
+from zenithal.plans.repair import valid_polygons
 from zenithal.plans.stars import keep_positioned
 from zenithal.progress import UNCOUNTED, Progress, Tally
+from zenithal.sources import geoparquet
 from zenithal.sources.readers import read_delivery
 from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS, Source
 from zenithal.sources.storage import Edition, replace_table
 from zenithal.workspace import stage, temporary_staging
 
 ALL_LAYERS = (STARS, EDGES, BOUNDARIES)
+GEOMETRY_TYPES = {STARS: "Point", EDGES: "MultiLineString", BOUNDARIES: "Polygon"}
 
 
 @dataclass(frozen=True)
@@ -37,11 +40,21 @@ class LayerOptions:
     strict_shapes: bool = False
     """Fail on a line or ring with too few points, instead of dropping it."""
     as_geojson: bool = False
-    """Write a line of GeoJSON per feature instead of Parquet."""
+    """Write a line of GeoJSON per feature instead of GeoParquet."""
+    clustered: bool = False
+    """Store features that are near on their chart together, so that `read_window` reads little."""
+    repaired: bool = False
+    """Write boundaries as valid MultiPolygons, split where they cross themselves."""
+    precise: bool = False
+    """Count leap seconds, and follow the curve of Earth's orbit between its samples."""
 
     def __post_init__(self):
         if unknown := set(self.names) - set(ALL_LAYERS):
             raise ValueError(f"There is no layer {min(unknown)!r}; choose among {ALL_LAYERS}")
+        if self.ordered and self.clustered:
+            raise ValueError("Features can be ordered by key or clustered by place, not both.")
+        if self.as_geojson and (self.clustered or self.repaired):
+            raise ValueError("Only GeoParquet layers can be clustered or repaired.")
 
 
 DEFAULT_OPTIONS = LayerOptions()
@@ -67,13 +80,27 @@ def observe_sky(
 
     def frame_observations() -> DataFrame:
         checked = check_and_quarantine(observations, ephemeris, output_path, strict, progress)
-        return stage(frames.chart_frames(frames.accepted(checked), "obs_id", "culture_id"))
+        instants = frames.accepted(checked)
+        if options.precise:
+            instants = frames.refined(instants, ephemeris, "obs_id")
+        return stage(frames.chart_frames(instants, "obs_id", "culture_id"))
 
     tally = partial(tallies.of_filter, observations)
     chart_frames = progress.run("observations", frame_observations, tally)
     return write_layers(catalog, chart_frames, output_path, options, progress)
 
 
+def read_window(
+    spark: SparkSession, output_path: str, layer: str, obs_id: int, window: Sequence[float]
+) -> DataFrame:
+    """One observation's stored features whose box meets (min_x, min_y, max_x, max_y), edges too.
+
+    Of a `clustered` layer, only the row groups near the window are read.
+    """
+    features = spark.read.parquet(f"{output_path}/{layer}")
+    return features.where((features.obs_id == obs_id) & geoparquet.meets_window(*window))
+
+
 def read_and_quarantine(
     spark: SparkSession, path: str, source: Source, output_path: str, progress: Progress = UNCOUNTED
 ) -> DataFrame:
@@ -112,18 +139,36 @@ def draw_layer(
             return numbered_star_points(stars, chart_frames)
         return layers.star_points(stars, chart_frames, "obs_id")
 
-    wanted = chart_frames.select("culture_id").distinct()
-    edges = catalog.edges.join(wanted, "culture_id", "left_semi")
+    edges = _of_cultures_drawn(catalog.edges, chart_frames)
     if name == EDGES:
         figures = shapes.figure_shapes(edges, catalog.stars, options.strict_shapes)
         features = layers.figure_lines(layers.figure_lookup(figures), chart_frames, "obs_id")
     else:
-        boundaries = catalog.boundaries.join(wanted, "culture_id", "left_semi")
+        boundaries = _of_cultures_drawn(catalog.boundaries, chart_frames)
         rings = shapes.ring_shapes(boundaries, edges, options.strict_shapes)
         features = layers.boundary_polygons(layers.ring_lookup(rings), chart_frames, "obs_id")
     return numbered_shapes(features) if options.ordered else features
 
 
+def _of_cultures_drawn(rows: DataFrame, chart_frames: DataFrame) -> DataFrame:
+    return rows.join(chart_frames.select("culture_id").distinct(), "culture_id", "left_semi")
+
+
+def _storable_layer(
+    name: str, catalog: Catalog, chart_frames: DataFrame, options: LayerOptions
+) -> DataFrame:
+    """A layer as `write_geoparquet` takes it; that encodes points itself, after any shuffle."""
+    if name == STARS:
+        return derive(draw_layer(name, catalog, chart_frames, options), crs=f"'{layers.CHART_CRS}'")
+    if name == EDGES:
+        return layers.encode_features(name, draw_layer(name, catalog, chart_frames, options))
+    tables = (_of_cultures_drawn(t, chart_frames) for t in (catalog.boundaries, catalog.edges))
+    pieces = layers.ring_lookup(shapes.ring_pieces(*tables, options.strict_shapes))
+    features = layers.encoded_boundaries(pieces, chart_frames, "obs_id")
+    features = valid_polygons(features) if options.repaired else features
+    return numbered_shapes(features) if options.ordered else features
+
+
 def per_layer(
     spark: SparkSession, make: Callable[[str], DataFrame], names: Sequence[str] = ALL_LAYERS
 ) -> dict[str, DataFrame]:
@@ -148,15 +193,17 @@ def write_layers(
     }
 
     def write(name: str) -> DataFrame:
-        features = draw_layer(name, catalog, chart_frames, options)
-        if not options.as_geojson:
-            features = layers.encode_features(name, features)
-        if options.ordered and folders:
-            features = features.sortWithinPartitions(*folders, "feature_no")
+        make = draw_layer if options.as_geojson else _storable_layer
+        features = make(name, catalog, chart_frames, options)
+        if options.clustered:
+            features = clustered(features, *(["hip"] if name == STARS else LABELS))
+        elif folders:
+            features = features.sortWithinPartitions(*folders, *["feature_no"] * options.ordered)
         if options.as_geojson:
             lines = geojson.feature_lines(name, features, *folders)
             return edition.write(lines, name, folders, form="text")
-        return edition.write(features, name, folders)
+        kind = "MultiPolygon" if options.repaired and name == BOUNDARIES else GEOMETRY_TYPES[name]
+        return draft_geoparquet(edition, features, name, kind, *folders)
 
     def run(name: str) -> DataFrame:
         stage_name, tally = stages[name]
@@ -173,6 +220,17 @@ def write_layers(
     return {name: edition.read(name) for name in options.names}
 
 
+def draft_geoparquet(
+    edition: Edition, features: DataFrame, name: str, kind: str, partition_by: str | None = None
+) -> DataFrame:
+    """Add a GeoParquet layer of one geometry type to an edition."""
+
+    def save(path: str) -> None:
+        geoparquet.write_geoparquet(features, path, kind, partition_by)
+
+    return edition.write_with(save, name, geoparquet.stored_schema(features))
+
+
 @temporary_staging()
 def export_sky_geometry(
     star_catalog: DataFrame, boundary_points: DataFrame, edges: DataFrame, output_path: str

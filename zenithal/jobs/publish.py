@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.jobs.observe import draft_geoparquet
+from zenithal.operators.joins import Lookup
 from zenithal.plans.atlas import PAGE, assign_pages
 from zenithal.plans.clipping import visible_regions
-from zenithal.plans.layers import CHART_CRS
+from zenithal.plans.layers import CHART_CRS, encoded_boundaries
 from zenithal.plans.learning import Learned
 from zenithal.plans.overviews import tile_pyramid
+from zenithal.plans.repair import valid_polygons
 from zenithal.plans.ring_index import RingIndex
 from zenithal.progress import UNCOUNTED, Progress
 from zenithal.session import task_count
@@ -45,6 +48,17 @@ def write_visible_regions(
     return replace_table(regions, output_path, "visible_regions")
 
 
+@temporary_staging()
+def write_repaired_boundaries(
+    pieces: Lookup, frames: DataFrame, key: str, output_path: str
+) -> DataFrame:
+    """Store each chart's boundaries as a GeoParquet layer of valid MultiPolygons."""
+    features = valid_polygons(encoded_boundaries(pieces, frames, key))
+    with Edition(frames.sparkSession, output_path) as edition:
+        draft_geoparquet(edition, features, "repaired_boundaries", "MultiPolygon")
+    return edition.read("repaired_boundaries")
+
+
 def write_learned(learned: Learned, output_path: str, progress: Progress = UNCOUNTED) -> DataFrame:
     """Store a model's `predictions`, and beside them the `report` of its held-out errors."""
     with Edition(learned.predictions.sparkSession, output_path) as edition:

@@ -23,7 +23,7 @@ from zenithal.operators.joins import Lookup, fan_out
 from zenithal.plans.cultures import LABELS
 from zenithal.plans.frames import FRAME_COLUMNS
 from zenithal.plans.stars import star_states
-from zenithal.sources.schemas import EDGES, STARS
+from zenithal.sources.schemas import BOUNDARIES, EDGES, STARS
 
 # GIS tools want a planar coordinate system. This is only a label: chart units are not metres.
 CHART_CRS = "EPSG:3857"
@@ -135,15 +135,38 @@ def boundary_polygons(rings: Lookup, frames: DataFrame, key: str, *kept: str) ->
 
 def boundary_vertices(pieces: Lookup, frames: DataFrame, key: str) -> DataFrame:
     """The `polygon_vertices` of rings that come in pieces, so that no row holds a long ring."""
-    drawn = boundary_polygons(pieces, frames, key, "first_order")
-    if not (cut := pieces.table.where("is_cut")).isEmpty():
-        met = Lookup(cut, pieces.keys, pieces.weight).join(frames, key)
-        broken = where_derived(_with_wholeness(met), "NOT is_whole").select(key, *LABELS)
-        drawn = Lookup(broken, broken.columns).join(drawn, "first_order", "left_anti")
+    drawn = reduce(DataFrame.unionByName, _drawn_pieces(pieces, frames, key))
     placed = derive(polygon_vertices(drawn), vertex_order="first_order + vertex_order")
     return placed.drop("first_order")
 
 
+def encoded_boundaries(pieces: Lookup, frames: DataFrame, key: str, *kept: str) -> DataFrame:
+    """The boundary layer with `wkb` and `crs`, from rings that come in pieces.
+
+    A long ring's pieces are projected and encoded apart, and only their bytes are put together.
+    """
+    drawn = _drawn_pieces(pieces, frames, key, *kept)
+    short, *long = (encode_features(BOUNDARIES, polygons) for polygons in drawn)
+    features = short.drop("first_order")
+    for encoded in long:
+        whole = wkb.joined_polygon("wkb", "first_order").alias("wkb")
+        features = features.unionByName(encoded.groupBy(key, *kept, *LABELS, "crs").agg(whole))
+    return features
+
+
+def _drawn_pieces(pieces: Lookup, frames: DataFrame, key: str, *kept: str) -> list[DataFrame]:
+    """The polygons of one piece; and if there are longer ones, the pieces of the unbroken."""
+    drawn = boundary_polygons(pieces, frames, key, *kept, "first_order", "is_cut")
+    if (cut := pieces.table.where("is_cut")).isEmpty():
+        return [drawn.drop("is_cut")]
+    long = Lookup(cut, pieces.keys, pieces.weight)
+    broken = where_derived(_with_wholeness(long.join(frames, key)), "NOT is_whole")
+    unbroken = Lookup(broken.select(key, *LABELS), [key, *LABELS]).join(
+        boundary_polygons(long, frames, key, *kept, "first_order"), "first_order", "left_anti"
+    )
+    return [drawn.where("NOT is_cut").drop("is_cut"), unbroken]
+
+
 def _with_wholeness(drawn: DataFrame) -> DataFrame:
     is_placed = f"forall(ring, vertex -> 1 + {Vector.named('vertex.at').dot(CENTRE)} > 0)"
     return derive(drawn, is_whole=f"{_GAP_TO_NADIR} > {_NADIR_MARGIN} OR {is_placed}")

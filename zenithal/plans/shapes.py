@@ -20,7 +20,7 @@ LINE_VERTICES = 2
 # One geometry value holds at most 2 GB. A longer ring is reported before any task gathers it.
 MOST_RING_VERTICES = 2**25
 
-# Where no single value is needed, a ring is drawn in pieces of this many vertices.
+# For rows of vertices and for WKB, a ring is drawn in pieces of this many vertices.
 PIECE_VERTICES = 2**12
 
 
@@ -109,15 +109,23 @@ def ring_shapes(
     return named.select(*FIGURE, "ring")
 
 
-def ring_pieces(closed_rings: DataFrame, edges: DataFrame) -> DataFrame:
-    """`ring_shapes` for rings of any length: each `ring` is a piece from `first_order` on."""
-    full = closed_rings.where(f"n_vertices >= {FULL_RING_VERTICES}")
+def ring_pieces(closed_rings: DataFrame, edges: DataFrame, strict: bool = False) -> DataFrame:
+    """`ring_shapes` for rings of any length: each `ring` is a piece from `first_order` on.
+
+    The rings are counted first, unless their rows have `n_vertices` already.
+    """
+    is_counted = "n_vertices" in closed_rings.columns
+    keys = [*RING, "n_vertices"] if is_counted else RING
     first_order = F.expr(f"vertex_order - vertex_order % {PIECE_VERTICES} AS first_order")
-    is_cut = F.expr(f"n_vertices > {PIECE_VERTICES} AS is_cut")
-    vertices = directions(full, *RING, "vertex_order", "n_vertices")
-    pieces = vertices.groupBy(*RING, first_order, is_cut)
-    gathered = pieces.agg(_in_order("vertex_order", record("at_x", "at_y", "at_z")).alias("ring"))
-    return name_rings(gathered, edges).select(*FIGURE, "first_order", "is_cut", "ring")
+    vertices = directions(closed_rings, *keys, "vertex_order").groupBy(*keys, first_order)
+    pieces = vertices.agg(_in_order("vertex_order", record("at_x", "at_y", "at_z")).alias("ring"))
+    if not is_counted:
+        sizes = closed_rings.groupBy(*RING).agg(F.count("*").alias("n_vertices"))
+        pieces = pieces.join(sizes, RING)
+    is_full = f"n_vertices >= {FULL_RING_VERTICES}"
+    full = pieces.where(_required(is_full, "Too few points in a ring") if strict else is_full)
+    named = derive(name_rings(full, edges), is_cut=f"n_vertices > {PIECE_VERTICES}")
+    return named.select(*FIGURE, "first_order", "is_cut", "ring")
 
 
 def _in_order(position: str, value: str) -> Column:

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zenithal.concurrency import side_by_side
 from zenithal.jobs import catalog
 from zenithal.operators.joins import spread
-from zenithal.plans import cultures, ephemeris, exports, stars
+from zenithal.plans import cultures, ephemeris, exports, layers, stars
 from zenithal.queries.sky import Sky
 from zenithal.sources.files import land_exports, read_landed_exports
+from zenithal.sources.schemas import BOUNDARY_POINTS, STAR_CATALOG
+from zenithal.sources.votable import write_votables
 from zenithal.workspace import fresh_folder
 
 
@@ -58,6 +61,19 @@ def ingest_star_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.ingest_exports(read_landed_exports(spark, f"{home}/landing"), home)
 
 
+def ingest_votable_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land stars and boundary points as VOTables, store their tables, and list the rows read."""
+    sky, home = Sky(spark, data_dir), fresh_folder(spark, "votables")
+    stars_path, boundaries_path = f"{home}/stars", f"{home}/boundaries"
+    side_by_side(
+        spark,
+        lambda: write_votables(sky.star_catalog, STAR_CATALOG, stars_path),
+        lambda: write_votables(sky.boundary_points, BOUNDARY_POINTS, boundaries_path),
+    )
+    read = catalog.ingest_votables(spark, stars_path, boundaries_path, f"{home}/catalog")
+    return layers.stack(read, "source")
+
+
 def shift_catalog_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star's position moved along its proper motion to the year 2000."""
     return stars.shift_epoch(Sky(spark, data_dir).stars(), 2000.0)

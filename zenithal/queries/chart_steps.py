@@ -149,4 +149,4 @@ def _drawn_layers(sky: Sky, options: observe.LayerOptions) -> dict[str, DataFram
 
 
 def _listed(encoded: dict[str, DataFrame]) -> DataFrame:
-    return derive(layers.stack(encoded), wkb_hex="hex(wkb)").drop("wkb")
+    return derive(layers.stack(encoded), wkb_hex="hex(wkb)").drop("wkb", "bbox")

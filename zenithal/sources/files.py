@@ -1,7 +1,10 @@
-"""Whole text files with names of their own, written and read by the executors."""
+"""Files with names of their own, written and read by the executors."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from string import punctuation
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,6 +23,32 @@ PLAIN_BYTES = 4096
 MANIFEST_SCHEMA = "file_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ, stored_name STRING"
 
 
+def reach(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI as Spark spells it."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def new_file(target: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to the file `name` under the URI `target`; one ending in .gz is compressed.
+
+    The file gets its name only when complete, so a task can be lost or repeated at any point.
+    """
+    file_system, home = reach(target)
+    folder, _, own_name = f"{home}/{name}".rpartition("/")
+    file_system.create_dir(folder)
+    draft = f"{folder}/.{uuid4().hex}-{own_name}"
+    with file_system.open_output_stream(draft, compression="detect") as stream:
+        yield stream
+    file_system.move(draft, f"{folder}/{own_name}")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length`, `uri` and `file_name` of the files in a folder or glob, unopened."""
+    files = spark.read.load(path, "binaryFile")
+    return choose(files, "path", "length", "_metadata.file_name", uri="_metadata.file_path")
+
+
 def write_files(texts: DataFrame, folder: str) -> DataFrame:
     """Write each row's `text` as `<folder>/files/<stored_name>`, and return their manifest.
 
@@ -33,17 +62,12 @@ def write_files(texts: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_batches(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Files get their name only when complete, so a task can be lost or repeated at any point."""
-    file_system, folder = FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
-    file_system.create_dir(folder)
     for batch in batches:
         sizes = []
         for name, text in zip(batch["stored_name"].to_pylist(), batch["text"]):
             content = (text.as_py() or "").encode()
-            draft = f"{folder}/.{uuid4().hex}-{name}"
-            with file_system.open_output_stream(draft, compression="detect") as stream:
+            with new_file(target, name) as stream:
                 stream.write(content)
-            file_system.move(draft, f"{folder}/{name}")
             sizes.append(len(content))
         yield batch.drop_columns("text").append_column("n_bytes", pa.array(sizes, pa.int64()))
 

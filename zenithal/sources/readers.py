@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from zenithal.functions.formulas import choose, derive
 from zenithal.operators.ordering import number_rows
-from zenithal.sources.schemas import BOUNDARY_POINTS, SKY_CULTURES, Source
-
-# Text sources that name no culture describe this one, and it is the standard one by default.
-DEFAULT_CULTURE_ID = 1
+from zenithal.sources.schemas import (
+    BOUNDARY_POINTS,
+    DEFAULT_CULTURE_ID,
+    SKY_CULTURES,
+    Source,
+    SourceError,
+)
+from zenithal.sources.votable import read_votables
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -21,10 +25,6 @@ _WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 _STAND_INS = {"BIGINT": _WHOLE_NUMBERS, "DOUBLE": (*_WHOLE_NUMBERS, "float", "decimal")}
 
 
-class SourceError(ValueError):
-    """A source lacks a needed column, has one of a wrong type, or holds nothing usable."""
-
-
 @dataclass(frozen=True)
 class Delivery:
     """A source's sound rows and, if it is delimited text, its other lines with their reason."""
@@ -52,13 +52,17 @@ def read_delivery(
 
     Paths ending in .csv or .tsv, with or without .gz, are delimited text under a header. Sky
     cultures may also be .json documents, one per file; if there are several, `culture_ids` must
-    give the id of each by its file's name without the ending. Anything else is Parquet.
+    give the id of each by its file's name without the ending. Paths ending in .vot or .xml are
+    VOTable documents, in which a bad row is an error. Anything else is Parquet.
     """
-    ending = re.search(r"\.(csv|tsv|json)(\.gz)?\Z", path)
+    ending = re.search(r"\.(csv|tsv|json|vot|xml)(\.gz)?\Z", path)
     if ending is None:
         return Delivery(_read_parquet(spark, path, source))
     if ending[1] in SEPARATORS:
         return _read_delimited(spark, path, source, SEPARATORS[ending[1]])
+    if ending[1] in ("vot", "xml"):
+        in_order = derive(read_votables(spark, path, source), src_pos="row_no")
+        return Delivery(in_order.select(*source.columns))
     if source is not SKY_CULTURES:
         raise SourceError(f"{source.name} cannot be read from JSON documents: {path}")
     return Delivery(_read_culture_documents(spark, path, culture_ids, standard_culture_id))

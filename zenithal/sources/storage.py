@@ -1,6 +1,9 @@
 """Parquet tables on any file system that Spark can reach."""
 
+import json
+import re
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 from typing import Self
 from uuid import uuid4
@@ -15,50 +18,107 @@ COMPLETE_MARKER = "_SUCCESS"
 # Within a destination: the tables that are being written, and those that were replaced.
 DRAFTS, REPLACED = "_drafts", "_replaced"
 
+# Within a destination of releases: all versions of the tables, and the manifests that name them.
+VERSIONS, MANIFESTS = "versions", "manifests"
+
 
 class Edition:
-    """New versions of tables in one destination, published only when all of them are complete.
+    """New versions of tables that other tools open by path, each at `<destination>/<name>`.
 
-    Use it as a context manager. If the block fails, no stored table is touched. A table that is
-    replaced is not deleted, but moved to `<destination>/_replaced/<name>/<time>`.
+    Use it as a context manager. If the block fails, no stored table is touched; otherwise the
+    tables are swapped in one by one. A table that is replaced is not deleted, but moved to
+    `<destination>/_replaced/<name>/<time>`. Tables that must change together need a `Release`.
     """
 
+    folder = DRAFTS
+
     def __init__(self, spark: SparkSession, destination: str):
         self.spark, self.destination = spark, destination
         self._stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
-        self._drafts = f"{destination}/{DRAFTS}/{self._stamp}"
-        self._readers: dict[str, Callable[[str], DataFrame]] = {}
+        self._drafts = f"{destination}/{self.folder}/{self._stamp}"
+        self._forms: dict[str, tuple[str, StructType]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, failure: type | None, *_) -> None:
         if failure is None:
-            for name in self._readers:
-                path = f"{self.destination}/{name}"
-                if exists(self.spark, path):
-                    _move(self.spark, path, f"{self.destination}/{REPLACED}/{name}/{self._stamp}")
-                _move(self.spark, f"{self._drafts}/{name}", path)
-        remove_own(self.spark, self._drafts)
+            self._publish()
+        else:
+            remove_own(self.spark, self._drafts)
 
     def write(
         self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), form: str = "parquet"
     ) -> DataFrame:
         """Draft the table `name`, and return the draft, which can be read until the block ends."""
-        draft = f"{self._drafts}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).save(draft, form)
-
-        def read(path: str) -> DataFrame:
-            stored = self.spark.read.load(path, form, rows.schema)
-            return stored.select(*rows.columns) if partition_by else stored
+        save = writer.partitionBy(*partition_by).format(form).save
+        return self.write_with(save, name, rows.schema, form)
 
-        self._readers[name] = read
-        return read(draft)
+    def write_with(
+        self, save: Callable[[str], None], name: str, schema: StructType, form: str = "parquet"
+    ) -> DataFrame:
+        """Like `write`, where `save` fills the folder that it is given."""
+        save(f"{self._drafts}/{name}")
+        self._forms[name] = form, schema
+        return self._open(self._drafts, name)
 
     def read(self, name: str) -> DataFrame:
         """One of the tables, once the block has ended."""
-        return self._readers[name](f"{self.destination}/{name}")
+        return self._open(self.destination, name)
+
+    def _open(self, folder: str, name: str) -> DataFrame:
+        form, schema = self._forms[name]
+        return self.spark.read.load(f"{folder}/{name}", form, schema).select(*schema.names)
+
+    def _publish(self) -> None:
+        for name in self._forms:
+            path = f"{self.destination}/{name}"
+            if exists(self.spark, path):
+                _move(self.spark, path, f"{self.destination}/{REPLACED}/{name}/{self._stamp}")
+            _move(self.spark, f"{self._drafts}/{name}", path)
+        remove_own(self.spark, self._drafts)
+
+
+class Release(Edition):
+    """New versions of tables that belong together, which become current all at once.
+
+    Tables stay where they are written. The commit is one small manifest that names the current
+    folder of every table, so a stop at any step leaves all of them old or all new, also on an
+    object store, and whoever is reading the old ones can go on. Find them by `released_tables`.
+    There may be one writer at a time; versions that no manifest of interest names can be expired.
+    """
+
+    folder = VERSIONS
+
+    def read(self, name: str) -> DataFrame:
+        """One of the tables."""
+        return self._open(self._drafts, name)
+
+    def _publish(self) -> None:
+        serial, folders = _newest_manifest(self.spark, self.destination)
+        folders |= {name: f"{VERSIONS}/{self._stamp}/{name}" for name in self._forms}
+        draft = f"{self._drafts}/manifest.json"
+        file_system, location = locate(self.spark, draft)
+        with closing(file_system.create(location)) as stream:
+            stream.write(bytearray(json.dumps(folders, indent=2, sort_keys=True).encode()))
+        _move(self.spark, draft, f"{self.destination}/{MANIFESTS}/{serial + 1:010}.json")
+
+
+def released_tables(spark: SparkSession, destination: str) -> dict[str, str]:
+    """Where each table lies as of the newest `Release`; none before the first."""
+    _, folders = _newest_manifest(spark, destination)
+    return {name: f"{destination}/{folder}" for name, folder in folders.items()}
+
+
+def _newest_manifest(spark: SparkSession, destination: str) -> tuple[int, dict[str, str]]:
+    folder = f"{destination}/{MANIFESTS}"
+    names = [name for name in child_names(spark, folder) if re.fullmatch(r"\d{10}\.json", name)]
+    if not names:
+        return 0, {}
+    file_system, location = locate(spark, f"{folder}/{names[-1]}")
+    with closing(file_system.open(location)) as stream:
+        return int(names[-1].removesuffix(".json")), json.loads(stream.readAllBytes())
 
 
 def replace_table(
