@@ -14,9 +14,9 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, split_words
-from zenithal.llm import language_model, queries, words
+from zenithal.llm import queries, words
 from zenithal.llm.language_model import Training, fit_language_model, score_documents
-from zenithal.llm.maxent import END_KEY, ClassTree, MaxEnt, band_edges, histories_at
+from zenithal.llm.maxent import END_KEY, ClassTree, MaxEnt, band_edges, feature_hashes, histories_at
 from zenithal.operators import joins
 
 SMALL = Training(hash_bits=12, n_steps=2, cached_words=40)
@@ -174,7 +174,7 @@ def test_a_text_scores_the_same_alone_as_among_others():
 
 def test_histories_spread_evenly_over_the_rows_of_weights():
     _, histories = in_context(np.random.default_rng(4).integers(0, 2**16, 100_000))
-    for of_feature in histories:
+    for of_feature in feature_hashes(histories):
         assert np.bincount(of_feature % 2**7) == pytest.approx(100_000 / 2**7, rel=0.25)
 
 
@@ -217,7 +217,7 @@ def test_the_rarest_words_of_a_large_vocabulary_predict_each_other(spark, cached
 
 
 def test_an_unknown_word_that_fills_the_scored_texts_is_salted(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_HOT_SAMPLE", 2)
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 2)
     monkeypatch.setattr(joins, "LANE_ROWS", 10)
     training, rows = [(0, "a few known words")], [(n, "known " + "hot " * 9) for n in range(60)]
     model = fit_language_model(documents(spark, training), replace(SMALL, cached_words=0))

@@ -23,15 +23,7 @@ from pyspark.sql import functions as F
 from zenithal.functions.formulas import choose, derive, double
 from zenithal.llm import words
 from zenithal.llm.blobs import StoredModel, store_model
-from zenithal.llm.maxent import (
-    END_KEY,
-    FEATURES,
-    WIDTH,
-    ClassTree,
-    MaxEnt,
-    band_edges,
-    histories_at,
-)
+from zenithal.llm.maxent import END_KEY, WIDTH, ClassTree, MaxEnt, band_edges, histories_at
 from zenithal.llm.tasks import (
     SLICE_BYTES,
     binaries,
@@ -45,7 +37,7 @@ from zenithal.llm.tasks import (
     whole_text,
 )
 from zenithal.llm.vocabulary import add_up
-from zenithal.operators.joins import GroupSizes, Lookup
+from zenithal.operators.joins import even_join
 from zenithal.operators.ordering import over_groups, running_sum
 from zenithal.session import short_lived_shuffles, task_count
 from zenithal.sources.storage import read_folders, remove_own
@@ -61,12 +53,10 @@ _SLOPE_STEP = WIDTH / 32_000
 
 _TOKENS_AT_ONCE = 2**16
 
-# One visit in so many is looked at to tell which words are hot enough to salt their join.
-_HOT_SAMPLE = 1000
-
-# A visit is one occurrence of a word that has to be looked up, with all that the model needs.
-_HISTORY = [f"history{number}" for number in range(len(FEATURES))]
-_VISITS = f"array<struct<token: long, {', '.join(f'{name}: int' for name in _HISTORY)}>>"
+# A visit is one occurrence of a word that has to be looked up, with the keys of the three tokens
+# before it. The nearer two share a column, which makes a shuffled row a third smaller.
+_HISTORY = ["near", "far"]
+_VISITS = "array<struct<token: long, near: long, far: int>>"
 _SCORES = f"""struct<n_tokens: long, n_known: long, log_counts: double, score: double,
     visits: {_VISITS}>"""
 _GRADIENT = "block INT, touched BINARY, slopes BINARY, curvature BINARY"
@@ -154,9 +144,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = stage(derive(rows, row_no="monotonically_increasing_id()"))
 
     visits = rows.selectExpr("row_no", "inline(visits)")
-    sampled = visits.sample(1 / _HOT_SAMPLE, seed=0).groupBy("token")
-    sizes = stage(sampled.agg((_HOT_SAMPLE * F.count("*")).alias("size")))
-    found = GroupSizes(sizes, ["token"], "size").join(visits, "row_no", vocabulary.rare, "left")
+    found = even_join(visits, "row_no", vocabulary.rare, ["token"], "left")
     rank = F.coalesce("rank", F.lit(vocabulary.n_words))
     log_chance = F.arrow_udf(lambda *columns: _score_visits(maxent, *columns), "double")
     scored = found.select("row_no", "n", log_chance(rank, *_HISTORY).alias("score"))
@@ -202,7 +190,7 @@ def _count_tokens(batch: pa.RecordBatch) -> pa.Table:
 def _count_vocabulary(texts: DataFrame, n_common: int) -> Vocabulary:
     """Rank the words within their tier, and the tiers among each other.
 
-    A tier is the words with one count in one lane of hashes, so all tasks get equally many.
+    A tier is the words with one count in one lane of hashes, so none is more than a task's share.
     """
     partial_counts = texts.mapInArrow(
         lambda batches: add_up(map(_count_tokens, batches)), "token BIGINT, n BIGINT"
@@ -213,13 +201,13 @@ def _count_vocabulary(texts: DataFrame, n_common: int) -> Vocabulary:
     counts = derive(counts, lane=f"shiftright(token, {64 - lane_bits})")
     tiers = stage(counts.groupBy("n", "lane").agg(F.count("*").alias("size")))
     reach = {"words_so_far": running_sum("size"), "tokens_so_far": running_sum("size * n")}
-    tiers = Lookup(over_groups(tiers, [], f"lane - n * {2**lane_bits}", **reach), ["n", "lane"])
-    n_words, n_tokens = (total or 0 for total in tiers.table.select(*map(F.max, reach)).first())
+    tiers = stage(over_groups(tiers, [], f"lane - n * {2**lane_bits}", **reach))
+    n_words, n_tokens = (total or 0 for total in tiers.select(*map(F.max, reach)).first())
 
-    place = "row_number() OVER (PARTITION BY lane, n ORDER BY token)"
-    placed = tiers.join(derive(counts.repartition(n_tasks, "lane"), place=place), "lane")
+    tiered = counts.repartition(n_tasks, "n", "lane").join(tiers.hint("merge"), ["n", "lane"])
+    placed = derive(tiered, place="row_number() OVER (PARTITION BY n, lane ORDER BY token)")
     ranked = stage(choose(placed, "token", "n", rank="words_so_far - size + place - 1"))
-    is_common, classes = F.col("rank") < n_common, _class_tree(tiers.table, n_words)
+    is_common, classes = F.col("rank") < n_common, _class_tree(tiers, n_words)
     common = store_model(ranked.where(is_common).hint("rebalance"), CommonWords)
     return Vocabulary(n_tokens, n_words, classes, common, ranked.where(~is_common))
 
@@ -284,13 +272,15 @@ def _encode(common: StoredModel, texts: pa.Array) -> pa.Array:
 
 def _visits(tokens: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> pa.Array:
     rare = np.flatnonzero(ranks < 0)
-    histories = dict(zip(_HISTORY, histories_at(_keys(tokens), rare).view(np.int32)))
-    visits = structs(token=tokens[rare].view(np.int64), **histories)
+    last, second, third = histories_at(_keys(tokens), rare).astype(np.int64)
+    history = {"near": last << 32 | second, "far": np.int32(third)}
+    visits = structs(token=tokens[rare].view(np.int64), **history)
     return lists(visits, np.searchsorted(rare, offsets))
 
 
-def _events(ranks: pa.Array, *histories: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return ranks.to_numpy(), np.array([column.to_numpy() for column in histories]).view(np.uint32)
+def _events(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ranks, near, far = (column.to_numpy() for column in columns)
+    return ranks, np.array([near >> 32, near, far]).astype(np.uint32)
 
 
 def _common_places(ranks: np.ndarray) -> Iterator[np.ndarray]:

@@ -22,6 +22,7 @@ from zenithal.llm.tasks import offsets_of, ranges
 
 # How far back the tokens of each feature lie: bigram, trigram, and two skip-grams.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
+REACH = max(map(max, FEATURES))
 
 # The key of the token that ends a text. It also stands for whatever lies before a text.
 END_KEY = 0
@@ -163,10 +164,11 @@ class MaxEnt:
 
     def _softmaxes(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
         """For a few words at a time, each softmax's word, rows, odds, and the odds chosen."""
+        hashes = feature_hashes(histories)
         for start in range(0, len(ranks), _BATCH_TOKENS):
             few = slice(start, start + _BATCH_TOKENS)
             owners, classes, members = self.tree.choices(ranks[few])
-            rows = histories[:, few].astype(np.int64).take(owners, axis=1)
+            rows = hashes[:, few].astype(np.int64).take(owners, axis=1)
             rows += classes
             rows &= len(self.weights) - 1
             odds = self.weights.take(rows[0], axis=0)
@@ -178,12 +180,17 @@ class MaxEnt:
 
 
 def histories_at(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature, for `places` among the 32-bit `keys` of whole texts' tokens."""
-    earlier = {1: keys.take(places - 1)}
-    for back in range(2, max(map(max, FEATURES)) + 1):
-        in_text = earlier[back - 1] != END_KEY
-        earlier[back] = np.where(in_text, keys.take(places - back, mode="wrap"), END_KEY)
-    parts = ([earlier[back] for back in feature] for feature in FEATURES)
+    """The keys up to `REACH` back from `places` in whole texts' 32-bit `keys`, a row for each."""
+    earlier = [keys.take(places - 1)]
+    for back in range(2, REACH + 1):
+        in_text = earlier[-1] != END_KEY
+        earlier.append(np.where(in_text, keys.take(places - back, mode="wrap"), END_KEY))
+    return np.array(earlier)
+
+
+def feature_hashes(histories: np.ndarray) -> np.ndarray:
+    """A row of hashes for each of the `FEATURES`."""
+    parts = ([histories[back - 1] for back in feature] for feature in FEATURES)
     return np.array([reduce(_extend, part, np.uint32(n)) for n, part in enumerate(parts, 1)])
 
 
