@@ -17,10 +17,9 @@ from itertools import count, takewhile
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zenithal.concurrency import side_by_side
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.llm.tasks import doc_id
-from zenithal.operators.joins import Lookup
+from zenithal.operators.joins import Lookup, even_join
 from zenithal.operators.ordering import number_rows
 from zenithal.workspace import stage
 
@@ -86,26 +85,18 @@ class Manifest:
         Among entries with its id, null counting as one, a row takes the first that has its leaf,
         or else the first. A row with an unknown id has nulls, and is not verified.
         """
-        size, spark = self.shape.partition_leaves, docs.sparkSession
+        size = self.shape.partition_leaves
         slots = self.partitions.selectExpr("*", "posexplode(doc_ids) AS (slot, doc_id)")
         places = choose(slots, **_keys("levels[0][slot]"), place=f"first_leaf * {size} + slot")
-
-        def first_places(name: str, *keys: str) -> Lookup:
-            return Lookup(places.groupBy(*keys).agg(F.min("place").alias(name)), keys)
-
         hashed = docs.select(doc_id(), self.shape.leaf().alias("own_leaf"))
-        claims, by_leaf, by_id, partitions = side_by_side(
-            spark,
-            lambda: stage(derive(hashed, claim="monotonically_increasing_id()")),
-            lambda: first_places("same_leaf", "id_key", "leaf_key"),
-            lambda: first_places("same_id", "id_key"),
-            lambda: Lookup(self.partitions, ["first_leaf"], weight="size(flatten(levels))"),
-        )
-        keyed = derive(claims, **_keys("own_leaf"))
-        found = by_id.join(by_leaf.join(keyed, "claim", "left"), "claim", "left")
+        claims = derive(hashed, **_keys("own_leaf"), claim="monotonically_increasing_id()")
+        for name, keys in {"same_leaf": ["id_key", "leaf_key"], "same_id": ["id_key"]}.items():
+            firsts = places.groupBy(*keys).agg(F.min("place").alias(name))
+            claims = even_join(stage(claims), "claim", firsts, keys, "left")
         place = "coalesce(same_leaf, same_id)"
-        placed = derive(found, first_leaf=f"{place} DIV {size}", slot=f"int({place} % {size})")
-        met = partitions.join(placed, "claim", "left")
+        within = {"first_leaf": f"{place} DIV {size}", "slot": f"int({place} % {size})"}
+        placed = stage(choose(claims, "doc_id", "own_leaf", "claim", **within))
+        met = even_join(placed, "claim", self.partitions, ["first_leaf"], "left")
         proven = _with_proofs(met, self.shape, "doc_id", "own_leaf", "subroot", "root")
         folded = proven.withColumn("folded_root", fold_proof("own_leaf", "proof"))
         return derive(folded, verified="(folded_root = root) IS TRUE").drop("own_leaf")
