@@ -171,6 +171,14 @@ def test_an_instruction_that_many_items_share_is_no_leak(spark, n_own_words, n_o
     assert [row[:2] for row in found.collect()] == [(1, 7)]
 
 
+def test_of_two_passages_with_equal_overlap_that_with_the_question_is_reported(spark):
+    question, answer = prose(11, 20), prose(12, 20)
+    items = spark.createDataFrame([(1, question, answer)], ["item_id", "question", "answer"])
+    texts = [f"{a} {prose(13, 900)} {b}" for a, b in [(question, answer), (answer, question)]]
+    found = find_leaks(documents(spark, enumerate(texts)), items).collect()
+    assert [row[3:] for row in found] == [(1, 0)] * 2
+
+
 def test_one_text_under_many_ids_is_not_taken_for_an_instruction(spark):
     items = spark.createDataFrame([(n, ITEMS[15]) for n in range(50)], ITEM_SCHEMA)
     question_alone = documents(spark, [(0, " ".join(ITEMS[15].split()[:30]))])

@@ -1,13 +1,17 @@
 """Classifier chains on held-out documents. The offensive words here are made up."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from zenithal.llm import queries
+from zenithal.llm import queries, words
 from zenithal.llm.logistic import Design, fit_logistic, sigmoid
 from zenithal.llm.toxicity import Training, classify, fit_chain
 
@@ -39,6 +43,56 @@ def test_every_category_is_right_on_held_out_documents(labelled, chain):
     assert chain.held_out["severe"] == {"n_examples": 600, "precision": 1, "recall": 1}
 
 
+def plain_features(text: str) -> tuple[list[float], set[str]]:
+    """The traits and cues of an ASCII text."""
+    terms = re.findall("[a-z0-9]+", text.lower())
+    cues = {*terms, *(term[:7] + "-" for term in terms if len(term) >= 7)}
+    kinds = Counter(map(words.kind_of, text))
+    shares = (5 * math.sqrt(kinds[kind] / len(text)) for kind in range(words.N_KINDS))
+    return [5, math.log1p(len(terms)), math.log((1 + len(cues)) / (1 + len(terms))), *shares], cues
+
+
+def plain_chances(features: list, earlier: list, targets: np.ndarray, used: np.ndarray):
+    """Every row's probability under a model fitted to the rows `used`, by dense Newton steps."""
+    n, hits = (Counter(c for r in rows for c in features[r][1]) for rows in (used, used[targets]))
+
+    def evidence(cue: str) -> float:
+        cells = (hits[cue], targets.mean()), (n[cue] - hits[cue], 1 - targets.mean())
+        return sum(2 * seen * math.log(seen / n[cue] / share) for seen, share in cells if seen)
+
+    cues = [cue for cue in hits if hits[cue] > n[cue] * targets.mean() and evidence(cue) >= 12]
+    rows = [[*traits, *(cue in own for cue in cues)] for traits, own in features]
+    design = np.column_stack([rows, *earlier])
+    weights, seen = np.zeros(design.shape[1]), design[used]
+    for _ in range(40):
+        chances = 1 / (1 + np.exp(-seen @ weights))
+        hessian = seen.T * (chances * (1 - chances)) @ seen + 0.3 * np.eye(len(weights))
+        weights -= np.linalg.solve(hessian, seen.T @ (chances - targets) + 0.3 * weights)
+    return 1 / (1 + np.exp(-design @ weights))
+
+
+def test_the_chain_equals_one_fitted_in_plain_python_on_out_of_fold_inputs(labelled):
+    docs, labels = labelled
+    texts, truths = [row.text for row in sorted(docs.collect())], sorted(labels.collect())[:400]
+    seed = xxh64_intdigest(bytes(4), 42)
+    families = words.terms(pa.array(texts[:400])).families()
+    folds = np.array([xxh64_intdigest(family.tobytes(), seed) % 4 for family in families])
+    features, inputs, wanted = list(map(plain_features, texts)), [], {}
+    for category in CATEGORIES:
+        targets = np.array([row[category] for row in truths])
+        # Examples get the model that never saw them, and all other rows the final one.
+        chances = plain_chances(features, inputs, targets, np.arange(400))
+        for fold in range(4):
+            used, left_out = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+            chances[left_out] = plain_chances(features, inputs, targets[used], used)[left_out]
+        inputs.append(chances)
+        wanted[f"{category}_probability"] = chances[400:]
+    fitted = fit_chain(docs, labels.where("doc_id < 400"), CATEGORIES)
+    found = sorted(classify(docs.where("doc_id >= 400"), fitted).collect())
+    for name, chances in wanted.items():
+        assert [row[name] for row in found] == pytest.approx(chances, abs=0.005)
+
+
 def weights_of_earlier(chain, category: str) -> np.ndarray:
     link, n_earlier = chain.links[category], list(chain.links).index(category)
     return link.weights[: len(link.weights) - len(link.cues)][-n_earlier:]
@@ -78,6 +132,15 @@ def test_training_copes_with_missing_null_and_clashing_labels(spark, odd_docs, l
     assert n_examples or not any(row.toxic for row in classify(odd_docs, chain).collect())
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_near_copies_are_one_example_with_the_label_of_the_smallest_id(spark, label):
+    copies = documents(spark, [(n, f"{prose(1, 900)} {n}") for n in (3, 1, 2)])
+    labels = [(1, label), (2, 1 - label), (3, 1 - label)]
+    chain = fit_chain(copies, spark.createDataFrame(labels, ["doc_id", "toxic"]), ["toxic"])
+    assert chain.held_out["toxic"]["n_examples"] == 1
+    assert {row.toxic for row in classify(copies, chain).collect()} == {bool(label)}
+
+
 def test_the_solver_recovers_the_weights_behind_the_data():
     chance, truth = np.random.default_rng(0), np.array([-1, 0.5, 2, -2, 0])
     dense = np.column_stack([np.ones(40_000), chance.normal(size=40_000)])

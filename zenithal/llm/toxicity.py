@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from zenithal.functions.formulas import choose, derive, double, record
 from zenithal.llm import words
 from zenithal.llm.logistic import Design, fit_logistic, sigmoid
-from zenithal.llm.tasks import doc_id, lengths_of, lists, per_row, share, structs, whole_text
+from zenithal.llm.tasks import (
+    doc_id,
+    lengths_of,
+    lists,
+    offsets_of,
+    per_row,
+    share,
+    structs,
+    whole_text,
+)
 from zenithal.operators.joins import Lookup
 from zenithal.workspace import stage, temporary_staging
 
@@ -86,7 +95,8 @@ def fit_chain(
     example reaches the model that predicts it. Only the selected cues are fetched to be weighed.
 
     A label row with a null is not used, and rows of one id that disagree count as positive. Near
-    copies are one example. Without any examples, every probability is one half.
+    copies are one example, with the labels of the smallest id. Of cues with equal evidence the
+    smaller hash is chosen. Without any examples, every probability is one half.
     """
     examples = stage(_examples(docs, labels, categories, training))
     selected = _select_cues(examples, len(categories), training)
@@ -186,16 +196,13 @@ def _select_cues(
 
 def _features(texts: pa.Array) -> pa.StructArray:
     """Per text, a few dense `traits` and the distinct hashed terms and stems, its `cues`."""
-    terms = words.terms(texts)
-    owners, n_terms = terms.owners(), terms.counts()
-    long = np.flatnonzero(terms.lengths >= STEM_BYTES)
-    stems = words.mix(terms.texts.packed(terms.starts[long], np.full(len(long), STEM_BYTES)))
-    hashed = (np.append(terms.hashes, stems) >> (64 - CUE_BITS)).view(np.int64)
-    keys = np.sort(np.append(owners, owners[long]) << CUE_BITS | hashed)
+    hashes, counts, keys = zip(*map(_terms_and_cues, words.pieces(texts)))
+    n_terms, keys = sum(counts), np.sort(np.concatenate(keys))
+    terms = words.HashedWords(np.concatenate(hashes), offsets_of(n_terms))
     keys = keys[np.diff(keys, prepend=-1) > 0]
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << CUE_BITS)
 
-    kinds = words.TextBytes(texts).kind_counts()
+    kinds = words.kind_counts(texts)
     shares = np.sqrt(kinds / np.maximum(1, kinds.sum(axis=1, keepdims=True)))
     variety = np.log((1 + np.diff(offsets)) / (1 + n_terms))
     traits = np.column_stack([np.full(len(texts), 5.0), np.log1p(n_terms), variety, 5 * shares])
@@ -206,6 +213,15 @@ def _features(texts: pa.Array) -> pa.StructArray:
     )
 
 
+def _terms_and_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the terms, their number per text, and each cue behind its text's number."""
+    terms = words.terms(texts)
+    owners, long = terms.owners(), np.flatnonzero(terms.lengths >= STEM_BYTES)
+    stems = words.mix(terms.texts.packed(terms.starts[long], np.full(len(long), STEM_BYTES)))
+    hashed = (np.append(terms.hashes, stems) >> (64 - CUE_BITS)).view(np.int64)
+    return terms.hashes, terms.counts(), np.append(owners, owners[long]) << CUE_BITS | hashed
+
+
 def _positions(cues: pa.ListArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row of each cue that is wanted, and its position among the wanted."""
     places = words.HashIndex(_as_hashes(wanted)).find(_as_hashes(cues.flatten().to_numpy()))
