@@ -1,4 +1,4 @@
-"""Writing chart layers for GIS tools: GeoParquet with `wkb`, `crs` and `bbox`, or lines of GeoJSON."""
+"""Writing chart layers for GIS tools: GeoParquet files, or lines of GeoJSON."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
