@@ -13,7 +13,7 @@ arithmetic. So the model holds no vocabulary, and has one size however many word
 
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain, starmap
 
 import numpy as np
@@ -43,6 +43,9 @@ MOST_WEIGHT = 6
 # Softmaxes are taken for as many tokens at once as fit in the processor's cache.
 _BATCH_TOKENS = 2000
 
+# The bands of so many ranks are listed, which spares most words a binary search.
+_LISTED_RANKS = 2**16
+
 # A prime close to 2 ** 32 over the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -87,9 +90,14 @@ class ClassTree:
         self._starts = offsets_of(self._depths)
         self._steps = np.array(sum(paths, []), np.int64).reshape(-1, 3).T.copy()
 
+    @cached_property
+    def _bands(self) -> np.ndarray:
+        return np.searchsorted(self._firsts, np.arange(_LISTED_RANKS), "right") - 1
+
     def choices(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every softmax on the way to some words: the word, the class, the member chosen."""
-        bands = np.searchsorted(self._firsts, ranks, "right") - 1
+        bands, rare = self._bands.take(ranks, mode="clip"), np.flatnonzero(ranks >= _LISTED_RANKS)
+        bands[rare] = np.searchsorted(self._firsts, ranks[rare], "right") - 1
         depths = self._depths.take(bands)
         owners = np.repeat(np.arange(len(ranks)), depths)
         classes, members, shifts = self._steps.take(ranges(self._starts.take(bands), depths), 1)
@@ -136,19 +144,16 @@ class MaxEnt:
         Scattered additions take most of the time, so two weights travel as one complex number. And
         as a row's slopes add up to zero, the last one can leave its place to the curvature.
         """
-        sums, n_pairs = np.zeros(self.weights.shape, np.float32), WIDTH // 2
-        pairs = sums.view(np.complex64).reshape(-1)
+        sums = np.zeros(self.weights.shape, np.float32)
         for _, _, rows, odds, chosen in chain.from_iterable(starmap(self._softmaxes, events)):
             slopes = odds.reshape(-1)
             slopes *= np.repeat(-1 / (odds @ _ONES), WIDTH)
             bends = np.square(odds) @ _ONES
             slopes[chosen] += 1
             odds[:, -1] = bends
-            in_row = np.arange(slopes.size // 2) & n_pairs - 1
             for own in rows:
-                cells = np.repeat(own * n_pairs, n_pairs)
-                cells += in_row
-                np.add.at(pairs, cells, slopes.view(np.complex64))
+                for totals, more in zip(sums.view(np.complex64).T, odds.view(np.complex64).T):
+                    np.add.at(totals, own, more)
         curvature, sums[:, -1] = sums[:, -1].copy(), 0
         sums[:, -1] = -(sums @ _ONES)
         return sums, curvature
