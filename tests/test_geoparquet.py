@@ -7,11 +7,12 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import plane
+from tests.brute_force import exact, plane
 from tests.brute_force.wkb import decode
-from tests.comparing import plan_of, settings_of
+from tests.comparing import assert_same_rows, plan_of, settings_of
 from zenithal.jobs.observe import GEOMETRY_TYPES, LayerOptions, observe_sky, read_window
 from zenithal.plans.feature_order import clustered
+from zenithal.plans.layers import summarise_layers
 from zenithal.sources import geoparquet
 from zenithal.sources.geoparquet import read_footers, write_geoparquet
 
@@ -46,6 +47,13 @@ def test_every_file_declares_its_type_system_and_exact_extent(sky, stored, tmp_p
             assert column["covering"]["bbox"] == {n: ["bbox", n] for n in features[0]["bbox"]}
 
 
+def test_plain_parquet_holds_the_same_features_without_declarations(sky, model, stored, tmp_path):
+    plain = observe_sky(sky.observations, *stored, str(tmp_path), LayerOptions(plain_parquet=True))
+    summary = summarise_layers(plain, "obs_id").drop("n_points_up")
+    assert_same_rows(summary.collect(), exact.observe_sky(model))
+    assert b"geo" not in pq.read_schema(next(tmp_path.glob("stars/*.parquet"))).metadata
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 1, None, None)]])
 def test_a_file_without_any_geometry_declares_no_extent(spark, tmp_path, rows):
     write_geoparquet(spark.createDataFrame(rows, POINTS), f"{tmp_path}/stars", "Point")

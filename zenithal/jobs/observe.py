@@ -41,6 +41,8 @@ class LayerOptions:
     """Fail on a line or ring with too few points, instead of dropping it."""
     as_geojson: bool = False
     """Write a line of GeoJSON per feature instead of GeoParquet."""
+    plain_parquet: bool = False
+    """Leave out `bbox` and the footers' declarations, for a store that only Spark can reach."""
     clustered: bool = False
     """Store features that are near on their chart together, so that `read_window` reads little."""
     repaired: bool = False
@@ -202,6 +204,9 @@ def write_layers(
         if options.as_geojson:
             lines = geojson.feature_lines(name, features, *folders)
             return edition.write(lines, name, folders, form="text")
+        if options.plain_parquet:
+            encoded = layers.encode_features(name, features) if name == STARS else features
+            return edition.write(encoded, name, folders)
         kind = "MultiPolygon" if options.repaired and name == BOUNDARIES else GEOMETRY_TYPES[name]
         return draft_geoparquet(edition, features, name, kind, *folders)
 
