@@ -195,6 +195,17 @@ def test_components_join_up_a_long_chain_and_a_hub_across_blocks(spark, monkeypa
     assert sorted(connected.connected_components(rows).collect()) == sorted(lowest.items())
 
 
+def test_a_giant_component_is_relabelled_by_several_tasks(
+    spark, monkeypatch, nothing_fits_a_broadcast
+):
+    monkeypatch.setattr(connected, "BATCH_LINKS", 20)
+    links = [(1000, 1001 + n, 0) for n in range(600)] + [(n, n + 1, n) for n in range(900, 1000)]
+    found = connected.connected_components(spark.createDataFrame(links, ["a", "b", "block"]))
+    rows = found.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(node, 900) for node in range(900, 1601)]
+    assert max(Counter(row.task for row in rows).values()) < 500
+
+
 def test_routes_cross_blocks_and_the_fewest_hops_need_not_be_the_shortest(spark, monkeypatch):
     monkeypatch.setattr(routes, "BLOCK_LINKS", 20)
     monkeypatch.setattr(routes, "FOLD_EVERY", 2)

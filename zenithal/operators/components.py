@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.formulas import choose
+from zenithal.operators.joins import Lookup
 from zenithal.session import ship_with_tasks, task_count
 from zenithal.workspace import stage
 
@@ -23,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links with the same `block` are first merged within a task, in bounded batches. Any blocks give
     the right answer; blocks that keep most components whole leave little to join up afterwards.
+    A hub or a giant component is never gathered in one task: the joins that meet one are salted.
     """
     blocks = links.repartition(task_count(links.sparkSession), "block")
     pieces = stage(_merge_in_batches(blocks.sortWithinPartitions("block")))
@@ -42,10 +43,16 @@ def _join_up(nodes: DataFrame, seams: DataFrame, seed: int) -> DataFrame:
         merged = _merge_in_batches(seams.coalesce(1))
     else:
         groups = stage(_contract_randomly(seams, seed))
-        between = seams.join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b")
-        merged = _join_up(groups, choose(between, a="of_a", b="of_b"), seed + 1)
-    renamed = nodes.join(stage(merged).toDF("component", "merged"), "component", "left")
-    return choose(renamed, "node", component="coalesce(merged, component)")
+        halfway = _relabel(seams, "a", groups).distinct()
+        merged = _join_up(groups, _relabel(halfway, "b", groups), seed + 1)
+    return _relabel(nodes, "component", merged)
+
+
+def _relabel(pairs: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace one column of distinct pairs by (old, new) `labels`; values without one stay."""
+    (other,) = set(pairs.columns) - {column}
+    labelled = Lookup(labels.toDF(column, "label"), [column]).join(pairs, other, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(*pairs.columns)
 
 
 def _contract_randomly(links: DataFrame, seed: int) -> DataFrame:
@@ -56,8 +63,9 @@ def _contract_randomly(links: DataFrame, seed: int) -> DataFrame:
     """
     options = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, option)")
     picks = options.groupBy("node").agg(F.expr(f"min_by(option, xxhash64({seed}, option)) AS pick"))
-    lowest = picks.groupBy("pick").agg(F.min("node").alias("component"))
-    return picks.join(lowest, "pick").select("node", "component")
+    picks = stage(picks)
+    lowest = picks.groupBy("pick").agg(F.min("node"))
+    return _relabel(picks, "pick", lowest).toDF("node", "component")
 
 
 def _merge_in_batches(links: DataFrame) -> DataFrame:
