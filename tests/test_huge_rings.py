@@ -1,12 +1,17 @@
 """Boundaries in which one ring holds half of all points."""
 
 import math
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import plan_of
+from zenithal.jobs.catalog import load_catalog
+from zenithal.jobs.plot import plot_sheets
 from zenithal.operators import joins
+from zenithal.plans import shapes
 from zenithal.plans.boundaries import boundary_table, ring_points, ring_sides
 from zenithal.plans.ring_index import RingIndex
 from zenithal.workspace import stage
@@ -47,3 +52,18 @@ def test_the_one_crossing_of_a_huge_ring_is_found_once(circles):
     twisted = circles.replace({100: 101, 101: 100}, subset="src_pos")
     rings = RingIndex(ring_sides(ring_points(twisted))).validity().collect()
     assert Counter((row.n_vertices, row.n_crossings) for row in rings) == {(301, 1): 1, (6, 0): 60}
+
+
+def test_sheets_are_the_same_when_rings_are_traced_in_pieces(
+    spark, sky, stored, tmp_path, monkeypatch
+):
+    def outlines(folder: Path) -> dict[str, list[str]]:
+        plot_sheets(sky.observations, load_catalog(spark, *stored), str(folder))
+        sheets = folder.glob("files/*.svg")
+        return {s.name: re.findall('<path class="boundary".*?>', s.read_text()) for s in sheets}
+
+    whole = outlines(tmp_path / "whole")
+    assert any(whole.values())
+    monkeypatch.setattr(shapes, "MOST_RING_VERTICES", 3)
+    monkeypatch.setattr(shapes, "PIECE_VERTICES", 3)
+    assert outlines(tmp_path / "pieces") == whole

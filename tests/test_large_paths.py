@@ -33,6 +33,8 @@ QUERIES = [
     "declutter_labels",
     "densify_boundaries",
     "distinct_charts",
+    "export_geojson_layers",
+    "export_sky_geometry",
     "field_quality_report",
     "figure_join_losses",
     "figure_layer",
@@ -58,6 +60,7 @@ def results(spark, odd_dir, request):
         patch.setattr(ordering, "SLICE_ROWS", 8)
         patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
         patch.setattr(ordering, "SLICES_PER_TASK", 12)
+        patch.setattr(shapes, "MOST_RING_VERTICES", 3)
         patch.setattr(shapes, "PIECE_VERTICES", 3)
         patch.setattr(simplify, "TASK_VERTICES", 60)
         patch.setattr(star_labels, "BATCH_SAMPLES", 50)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.concurrency import side_by_side
 from zenithal.functions import wkb
-from zenithal.functions.formulas import choose, derive, record
+from zenithal.functions.formulas import derive, record
 from zenithal.jobs.catalog import Catalog, load_catalog
 from zenithal.operators.joins import spread
 from zenithal.plans import frames, geojson, layers, shapes, tallies
-from zenithal.plans.boundaries import RING, closed_rings, ring_points
+from zenithal.plans.boundaries import closed_rings, ring_points
 from zenithal.plans.cultures import FIGURE, LABELS
 from zenithal.plans.feature_order import clustered, numbered_shapes, numbered_star_points
 from zenithal.plans.repair import valid_polygons
@@ -134,7 +134,10 @@ def check_and_quarantine(
 def draw_layer(
     name: str, catalog: Catalog, chart_frames: DataFrame, options: LayerOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """One layer's features, not yet encoded, for frames keyed by `obs_id`."""
+    """One layer's features for frames keyed by `obs_id`.
+
+    Only the boundaries are encoded already, since a long ring is never whole in any other form.
+    """
     if name == STARS:
         stars = spread(catalog.stars, "hip")
         if options.ordered:
@@ -147,8 +150,10 @@ def draw_layer(
         features = layers.figure_lines(layers.figure_lookup(figures), chart_frames, "obs_id")
     else:
         boundaries = _of_cultures_drawn(catalog.boundaries, chart_frames)
-        rings = shapes.ring_shapes(boundaries, edges, options.strict_shapes)
-        features = layers.boundary_polygons(layers.ring_lookup(rings), chart_frames, "obs_id")
+        pieces = layers.ring_lookup(shapes.ring_pieces(boundaries, edges, options.strict_shapes))
+        encode = geojson.written_boundaries if options.as_geojson else layers.encoded_boundaries
+        features = encode(pieces, chart_frames, "obs_id")
+        features = valid_polygons(features) if options.repaired else features
     return numbered_shapes(features) if options.ordered else features
 
 
@@ -156,19 +161,11 @@ def _of_cultures_drawn(rows: DataFrame, chart_frames: DataFrame) -> DataFrame:
     return rows.join(chart_frames.select("culture_id").distinct(), "culture_id", "left_semi")
 
 
-def _storable_layer(
-    name: str, catalog: Catalog, chart_frames: DataFrame, options: LayerOptions
-) -> DataFrame:
+def _storable(name: str, drawn: DataFrame) -> DataFrame:
     """A layer as `write_geoparquet` takes it; that encodes points itself, after any shuffle."""
     if name == STARS:
-        return derive(draw_layer(name, catalog, chart_frames, options), crs=f"'{layers.CHART_CRS}'")
-    if name == EDGES:
-        return layers.encode_features(name, draw_layer(name, catalog, chart_frames, options))
-    tables = (_of_cultures_drawn(t, chart_frames) for t in (catalog.boundaries, catalog.edges))
-    pieces = layers.ring_lookup(shapes.ring_pieces(*tables, options.strict_shapes))
-    features = layers.encoded_boundaries(pieces, chart_frames, "obs_id")
-    features = valid_polygons(features) if options.repaired else features
-    return numbered_shapes(features) if options.ordered else features
+        return derive(drawn, crs=f"'{layers.CHART_CRS}'")
+    return layers.encode_features(name, drawn) if name == EDGES else drawn
 
 
 def per_layer(
@@ -195,8 +192,8 @@ def write_layers(
     }
 
     def write(name: str) -> DataFrame:
-        make = draw_layer if options.as_geojson else _storable_layer
-        features = make(name, catalog, chart_frames, options)
+        drawn = draw_layer(name, catalog, chart_frames, options)
+        features = drawn if options.as_geojson else _storable(name, drawn)
         if options.clustered:
             features = clustered(features, *(["hip"] if name == STARS else LABELS))
         elif folders:
@@ -247,14 +244,16 @@ def export_sky_geometry(
     star = record(x="ra_icrs", y="de_icrs")
     figures = shapes.multi_lines(shapes.drawn_lines(edges, keep_positioned(star_catalog), star))
     vertices = closed_rings(ring_points(boundary_points))
-    corners = choose(vertices, *RING, "vertex_order", x="ra_degrees", y="dec_degrees")
-    rings = shapes.name_rings(shapes.polygons(corners, "x", "y"), edges)
+    corners = derive(vertices, x="ra_degrees", y="dec_degrees")
+    rings = shapes.name_rings(shapes.polygon_pieces(corners, "x", "y"), edges)
     attributes, position = [*FIGURE, "n_points"], {"x": "vertex.x", "y": "vertex.y"}
     of_lines = layers.unnest_lines(derive(figures, n_points="bigint(size(flatten(lines)))"))
-    of_rings = layers.unnest_ring(derive(rings, n_points="bigint(size(ring))"))
+    of_rings = layers.unnest_ring(derive(rings, n_points="bigint(n_vertices)"))
+    pieces = wkb.polygons(derive(of_rings, **position), [*attributes, "first_order"])
+    whole = wkb.joined_polygon("wkb", "first_order").alias("wkb")
     encoded = {
         EDGES: wkb.multi_lines(derive(of_lines, **position), attributes),
-        BOUNDARIES: wkb.polygons(derive(of_rings, **position), attributes),
+        BOUNDARIES: pieces.groupBy(*attributes).agg(whole),
     }
 
     def write(name: str) -> DataFrame:

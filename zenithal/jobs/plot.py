@@ -48,5 +48,6 @@ def _curved_boundaries(catalog: Catalog, chart_frames: DataFrame) -> DataFrame:
     wanted = chart_frames.select("culture_id").distinct()
     boundaries = stage(catalog.boundaries.join(wanted, "culture_id", "left_semi"))
     curved = densify(keep_full(ring_sides(reopen_rings(boundaries))))
-    rings = shapes.ring_shapes(curved.withColumnRenamed("point_pos", "vertex_order"), catalog.edges)
-    return layers.boundary_polygons(layers.ring_lookup(rings), chart_frames, "obs_id")
+    vertices = stage(curved.withColumnRenamed("point_pos", "vertex_order"))
+    pieces = layers.ring_lookup(shapes.ring_pieces(vertices, catalog.edges))
+    return layers.boundary_vertices(pieces, chart_frames, "obs_id")

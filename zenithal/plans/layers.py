@@ -135,7 +135,7 @@ def boundary_polygons(rings: Lookup, frames: DataFrame, key: str, *kept: str) ->
 
 def boundary_vertices(pieces: Lookup, frames: DataFrame, key: str) -> DataFrame:
     """The `polygon_vertices` of rings that come in pieces, so that no row holds a long ring."""
-    drawn = reduce(DataFrame.unionByName, _drawn_pieces(pieces, frames, key))
+    drawn = reduce(DataFrame.unionByName, drawn_pieces(pieces, frames, key))
     placed = derive(polygon_vertices(drawn), vertex_order="first_order + vertex_order")
     return placed.drop("first_order")
 
@@ -145,7 +145,7 @@ def encoded_boundaries(pieces: Lookup, frames: DataFrame, key: str, *kept: str)
 
     A long ring's pieces are projected and encoded apart, and only their bytes are put together.
     """
-    drawn = _drawn_pieces(pieces, frames, key, *kept)
+    drawn = drawn_pieces(pieces, frames, key, *kept)
     short, *long = (encode_features(BOUNDARIES, polygons) for polygons in drawn)
     features = short.drop("first_order")
     for encoded in long:
@@ -154,7 +154,7 @@ def encoded_boundaries(pieces: Lookup, frames: DataFrame, key: str, *kept: str)
     return features
 
 
-def _drawn_pieces(pieces: Lookup, frames: DataFrame, key: str, *kept: str) -> list[DataFrame]:
+def drawn_pieces(pieces: Lookup, frames: DataFrame, key: str, *kept: str) -> list[DataFrame]:
     """The polygons of one piece; and if there are longer ones, the pieces of the unbroken."""
     drawn = boundary_polygons(pieces, frames, key, *kept, "first_order", "is_cut")
     if (cut := pieces.table.where("is_cut")).isEmpty():

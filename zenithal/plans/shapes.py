@@ -7,7 +7,7 @@ sorted. A shape is one row because the geometry made from it has to be one value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zenithal.functions.astrometry import STAR_STATE
+from zenithal.functions.astrometry import AT, CATALOG_DIRECTION, STAR_STATE
 from zenithal.functions.formulas import choose, derive, record
 from zenithal.operators.joins import Lookup, sift
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
@@ -20,7 +20,7 @@ LINE_VERTICES = 2
 # One geometry value holds at most 2 GB. A longer ring is reported before any task gathers it.
 MOST_RING_VERTICES = 2**25
 
-# For rows of vertices and for WKB, a ring is drawn in pieces of this many vertices.
+# A ring is drawn and encoded in pieces of this many vertices.
 PIECE_VERTICES = 2**12
 
 
@@ -109,22 +109,27 @@ def ring_shapes(
     return named.select(*FIGURE, "ring")
 
 
-def ring_pieces(closed_rings: DataFrame, edges: DataFrame, strict: bool = False) -> DataFrame:
-    """`ring_shapes` for rings of any length: each `ring` is a piece from `first_order` on.
+def polygon_pieces(vertices: DataFrame, *values: str, strict: bool = False) -> DataFrame:
+    """`polygons` for rings of any length: each `ring` is a piece from `first_order` on.
 
     The rings are counted first, unless their rows have `n_vertices` already.
     """
-    is_counted = "n_vertices" in closed_rings.columns
+    is_counted = "n_vertices" in vertices.columns
     keys = [*RING, "n_vertices"] if is_counted else RING
     first_order = F.expr(f"vertex_order - vertex_order % {PIECE_VERTICES} AS first_order")
-    vertices = directions(closed_rings, *keys, "vertex_order").groupBy(*keys, first_order)
-    pieces = vertices.agg(_in_order("vertex_order", record("at_x", "at_y", "at_z")).alias("ring"))
+    in_order = _in_order("vertex_order", record(*values)).alias("ring")
+    pieces = vertices.groupBy(*keys, first_order).agg(in_order)
     if not is_counted:
-        sizes = closed_rings.groupBy(*RING).agg(F.count("*").alias("n_vertices"))
+        sizes = vertices.groupBy(*RING).agg(F.count("*").alias("n_vertices"))
         pieces = pieces.join(sizes, RING)
     is_full = f"n_vertices >= {FULL_RING_VERTICES}"
-    full = pieces.where(_required(is_full, "Too few points in a ring") if strict else is_full)
-    named = derive(name_rings(full, edges), is_cut=f"n_vertices > {PIECE_VERTICES}")
+    return pieces.where(_required(is_full, "Too few points in a ring") if strict else is_full)
+
+
+def ring_pieces(closed_rings: DataFrame, edges: DataFrame, strict: bool = False) -> DataFrame:
+    """`ring_shapes` as `polygon_pieces`; a ring `is_cut` if it has more than one."""
+    pieces = polygon_pieces(derive(closed_rings, **CATALOG_DIRECTION), *AT, strict=strict)
+    named = derive(name_rings(pieces, edges), is_cut=f"n_vertices > {PIECE_VERTICES}")
     return named.select(*FIGURE, "first_order", "is_cut", "ring")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from zenithal.functions.brightness import FLUX, magnitude_of
 from zenithal.functions.formulas import choose, clamp, derive, double
 from zenithal.functions.projection import above_horizon, chart_square
+from zenithal.plans import shapes
 from zenithal.plans.clipping import visible_strokes
 from zenithal.plans.cultures import LABELS
 from zenithal.plans.figure_labels import LETTER_HEIGHT
-from zenithal.plans.layers import polygon_vertices
 
 # Sheet coordinates are printable dots: the chart spans this many, from the top left corner.
 DOTS = 1600
@@ -86,7 +86,7 @@ def compose_sheets(
     observations: DataFrame,
     points: DataFrame,
     figures: DataFrame,
-    polygons: DataFrame,
+    border_vertices: DataFrame,
     names: DataFrame,
     style: SheetStyle,
 ) -> DataFrame:
@@ -94,7 +94,7 @@ def compose_sheets(
     pieces = [
         _marks(observations.withColumn("opening", F.lit(style.opening())), OPENING, "opening"),
         _star_marks(points, style),
-        _boundary_marks(polygons),
+        _boundary_marks(border_vertices),
         _figure_marks(figures),
         _name_marks(names),
         _captions(observations),
@@ -153,15 +153,22 @@ def _star_marks(points: DataFrame, style: SheetStyle) -> DataFrame:
     return _marks(rows, depth, f"coalesce({path}, pieces)", "n_stars")
 
 
-def _boundary_marks(polygons: DataFrame) -> DataFrame:
-    """Outlines only, so that the ring around the nadir needs no care."""
-    rings = polygon_vertices(polygons).groupBy("obs_id", *LABELS)
-    traced = rings.agg(
-        F.expr("sort_array(collect_list((vertex_order, x, y))) AS ring"),
+def _boundary_marks(vertices: DataFrame) -> DataFrame:
+    """Outlines only, so that the ring around the nadir needs no care. They are traced in pieces."""
+    corners = derive(
+        vertices,
+        corner=f"concat({_across('x')}, ' ', {_down('y')})",
+        stretch=f"vertex_order DIV {shapes.PIECE_VERTICES}",
+    )
+    stretches = corners.groupBy("obs_id", *LABELS, "stretch").agg(
+        F.expr("listagg(corner, 'L') WITHIN GROUP (ORDER BY vertex_order) AS corners"),
         F.expr(f"any({above_horizon()}) AS is_shown"),
     )
-    corners = f"transform(ring, p -> concat({_across('p.x')}, ' ', {_down('p.y')}))"
-    outline = f"""concat('<path class="boundary" d="M', array_join({corners}, 'L'), '"/>')"""
+    traced = stretches.groupBy("obs_id", *LABELS).agg(
+        F.expr("listagg(corners, 'L') WITHIN GROUP (ORDER BY stretch) AS corners"),
+        F.expr("any(is_shown) AS is_shown"),
+    )
+    outline = """concat('<path class="boundary" d="M', corners, '"/>')"""
     return _marks(traced.where("is_shown"), BOUNDARIES, outline)
 
 

@@ -21,6 +21,7 @@ from zenithal.plans.ephemeris import with_earth_position
 from zenithal.plans.layers import SIGHT
 from zenithal.plans.stars import directions
 from zenithal.queries.sky import Sky
+from zenithal.sources.schemas import EDGES, STARS
 from zenithal.workspace import fresh_folder
 
 
@@ -116,15 +117,17 @@ def assemble_multilines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices of every full ring, read back from the polygon that they were gathered into."""
-    rings = shapes.polygons(Sky(spark, data_dir).ring_vertices(), "ra_hours", "dec_degrees")
-    return layers.unnest_ring(rings).select(*RING, "vertex_order", "vertex.*")
+    """The vertices of every full ring, read back from the pieces of its polygon."""
+    pieces = shapes.polygon_pieces(Sky(spark, data_dir).ring_vertices(), "ra_hours", "dec_degrees")
+    vertices = derive(layers.unnest_ring(pieces), vertex_order="first_order + vertex_order")
+    return vertices.select(*RING, "vertex_order", "vertex.*")
 
 
 def encode_layer_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the observations' three layers, with `crs` and hexadecimal WKB."""
     drawn = _drawn_layers(Sky(spark, data_dir), observe.DEFAULT_OPTIONS)
-    return _listed({name: layers.encode_features(name, rows) for name, rows in drawn.items()})
+    encoded = {name: layers.encode_features(name, drawn[name]) for name in (STARS, EDGES)}
+    return _listed(drawn | encoded)
 
 
 def order_layer_features(spark: SparkSession, data_dir: str) -> DataFrame:
