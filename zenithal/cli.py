@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zenithal.jobs.catalog import CatalogSources, build_catalog, ingest_votables, load_catalog
 from zenithal.jobs.daily_layers import DailyLayers
+from zenithal.jobs.locate import locate_stars
 from zenithal.jobs.logged_run import run_all_stages
 from zenithal.jobs.observe import (
     ALL_LAYERS,
@@ -83,6 +84,11 @@ def _plot(spark: SparkSession, options: argparse.Namespace) -> None:
     plot_sheets(observations, catalog, options.output, strict=strict).show(truncate=False)
 
 
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store which of a culture's constellations every star lies in."""
+    locate_stars(spark, options.catalog, options.culture, options.output).show()
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stars table current from the delimited export files that land in a folder."""
     exports = exports_from_files(spark.readStream.text(options.exports, wholetext=True))
@@ -208,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_plot, stored, charts).add_argument("--output", default="output/sheets")
 
+    locate = add(_locate, stored)
+    locate.add_argument("--culture", type=int, default=DEFAULT_CULTURE_ID, help="whose boundaries")
+    locate.add_argument("--output", default="output/located")
+
     daily = add(_daily, stored)
     daily.add_argument("requests", help="the log of chart requests")
     daily.add_argument("--output", default="output/daily")

@@ -1,10 +1,8 @@
 """A fixed grid of sky squares, in bands of declination and columns of right ascension."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from zenithal.functions.formulas import choose, double
+from zenithal.functions.formulas import choose, derive, double
 from zenithal.functions.vectors import Vector
 
 N_BANDS, N_COLUMNS = 270, 540
@@ -12,9 +10,6 @@ N_SQUARES = N_BANDS * N_COLUMNS
 SQUARE = ["band", "column"]
 SQUARE_DEGREES = double(180 / N_BANDS)
 
-# No point of a square lies farther than this from its middle: just under half a degree.
-SQUARE_RADIUS_DEGREES = 180 / N_BANDS / math.sqrt(2)
-
 
 def square_of(direction: Vector, prefix: str = "") -> dict[str, str]:
     """`<prefix>band` and `<prefix>column` of the square that holds a direction."""
@@ -26,14 +21,29 @@ def square_of(direction: Vector, prefix: str = "") -> dict[str, str]:
     }
 
 
+def with_squares_near(rows: DataFrame, direction: Vector, degrees: str) -> DataFrame:
+    """Repeat each row for every `band` and `column` that may be within `degrees` of a direction."""
+    sideways = "degrees(asin(least(1, sin(radians(_reach)) / cos(radians(_dec)))))"
+    spans = {
+        "_ra": direction.longitude(),
+        "_dec": direction.latitude(),
+        "_reach": degrees,
+        "_width": f"IF(abs(_dec) + _reach >= 90, 180, {sideways})",
+        "_west": f"floor((_ra - _width) / {SQUARE_DEGREES})",
+        "_east": f"least(floor((_ra + _width) / {SQUARE_DEGREES}), _west + {N_COLUMNS - 1})",
+        "_south": f"int(greatest(floor((_dec - _reach + 90) / {SQUARE_DEGREES}), 0))",
+        "_north": f"int(least(floor((_dec + _reach + 90) / {SQUARE_DEGREES}), {N_BANDS - 1}))",
+    }
+    banded = derive(derive(rows, **spans), band="explode(sequence(least(_south, _north), _north))")
+    turned = derive(banded, _turn="explode(sequence(_west, _east))")
+    return choose(turned, *rows.columns, "band", column=f"int(pmod(_turn, {N_COLUMNS}))")
+
+
 def middle_latitude(band: str) -> str:
     """The declination, in degrees, along the middle of a band."""
     return f"(({band} + 0.5D) * {SQUARE_DEGREES} - 90)"
 
 
-SQUARE_MIDDLE = Vector.towards(f"(column + 0.5D) * {SQUARE_DEGREES}", middle_latitude("band"))
-
-
 def all_squares(spark: SparkSession) -> DataFrame:
     """The `band` and `column` of every square."""
     numbers = spark.range(N_SQUARES)

@@ -4,82 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
-from zenithal.functions import squares
-from zenithal.functions.astrometry import AT
 from zenithal.functions.brightness import BRIGHTNESS_KEY
 from zenithal.functions.formulas import choose, derive
 from zenithal.functions.projection import CENTRE
-from zenithal.functions.squares import SQUARE
-from zenithal.functions.vectors import chord
-from zenithal.operators.joins import Lookup, deal, fan_out
-from zenithal.operators.proximity import Reach, around
+from zenithal.operators.joins import fan_out
 from zenithal.plans.boundaries import RING
+from zenithal.plans.constellation_map import locate, map_runs
 from zenithal.plans.ring_index import RingIndex
-from zenithal.plans.rings import densify
 from zenithal.plans.stars import directions
-from zenithal.workspace import stage
 
-# Borders are traced in steps of this many degrees to find the squares that they touch.
-TRACE_DEGREES = 0.2
 
-
-def assign_stars(
-    index: RingIndex, stars: DataFrame, cultures: DataFrame, *kept: str, keep_outside: bool = True
-) -> DataFrame:
+def assign_stars(index: RingIndex, stars: DataFrame, cultures: DataFrame, *kept: str) -> DataFrame:
     """Per star and each of the `cultures`: its first ring's `iau_abbreviation`, and `n_rings`.
 
-    A star in no ring has null and 0, or no row unless `keep_outside`; `kept` columns must not be
-    null. Stars away from all borders take their sky square's answer, and only the others are
-    shuffled.
+    A star in no ring has null and 0; `kept` columns must not be null. The stars look themselves
+    up in a map of sky squares, so they are not shuffled while that fits a broadcast.
     """
-    spark = stars.sparkSession
-    columns = ["culture_id", "hip", *kept, "iau_abbreviation", "n_rings"]
-    squared = derive(directions(stars, "hip", *kept), **squares.square_of(AT))
-    inland, points, _ = side_by_side(
-        spark,
-        lambda: Lookup(_inland_squares(index), SQUARE),
-        lambda: fan_out(squared, "hip", cultures, "culture_id"),
-        index.prepare,
+    runs, points = side_by_side(
+        stars.sparkSession,
+        lambda: map_runs(index),
+        lambda: fan_out(directions(stars, "hip", *kept), "hip", cultures, "culture_id"),
     )
-
-    def answer_squares() -> Lookup:
-        middles = derive(deal(inland.table, *SQUARE), **squares.SQUARE_MIDDLE.columns("at"))
-        asked = fan_out(middles, "column", cultures, "culture_id")
-        return Lookup(_first_rings(index, asked, "column", keep_outside), ["culture_id", *SQUARE])
-
-    answers, near_borders = side_by_side(
-        spark, answer_squares, lambda: stage(inland.join(points, "hip", "left_anti").drop(*SQUARE))
-    )
-    settled = answers.join(points, "hip")
-    tested = _first_rings(index, near_borders, "hip", keep_outside)
-    return settled.select(*columns).union(tested.select(*columns))
-
-
-def _first_rings(index: RingIndex, points: DataFrame, key: str, keep_outside: bool) -> DataFrame:
-    everyone = points.drop(*AT)
-    per_point = index.containing(points, key).groupBy(*everyone.columns)
-    inside = per_point.agg(
-        F.min("iau_abbreviation").alias("iau_abbreviation"), F.expr("int(count(*)) AS n_rings")
-    )
-    if not keep_outside:
-        return inside
-    return everyone.join(inside, everyone.columns, "left").fillna({"n_rings": 0})
-
-
-def _inland_squares(index: RingIndex) -> DataFrame:
-    """The sky squares that no side passes through."""
-    grid = squares.all_squares(index.sides.sparkSession)
-    middles = derive(grid, **squares.SQUARE_MIDDLE.columns("at"))
-    traced = directions(densify(index.sides, TRACE_DEGREES)).toDF(*CENTRE)
-    reach = Reach(tuple(AT), chord(squares.SQUARE_RADIUS_DEGREES + TRACE_DEGREES / 2))
-    touched = around(traced, list(CENTRE), middles, reach, "column").select(*SQUARE)
-    return grid.join(touched.distinct(), SQUARE, "left_anti")
+    located = locate(runs, points, "hip", lambda: index)
+    return located.select("culture_id", "hip", *kept, "iau_abbreviation", "n_rings")
 
 
 def census(index: RingIndex, stars: DataFrame, cultures: DataFrame) -> DataFrame:
     """Stars per constellation and whole magnitude, with running totals and their density."""
     measured = stars.where("magnitude IS NOT NULL")
-    assigned = assign_stars(index, measured, cultures, "magnitude", keep_outside=False)
+    assigned = assign_stars(index, measured, cultures, "magnitude")
     classes = assigned.groupBy(*RING, F.floor("magnitude").alias("magnitude_class")).agg(
         F.count("*").alias("n_stars"), F.expr(f"min({BRIGHTNESS_KEY}).hip AS brightest_hip")
     )
