@@ -9,12 +9,13 @@ little more than a scan for its repeats and walks.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from heapq import merge
 from itertools import chain, pairwise
 from math import lgamma, log, log10
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # Passwords and placeholders that are tried before any other word.
 FIRST_GUESSES = """password 123456 secret admin test example changeme letmein welcome default
@@ -80,6 +81,29 @@ class Guesser:
     def __init__(self, ranked_words: Iterable[str] = ()):
         tried = dict.fromkeys(chain(FIRST_GUESSES, ranked_words))
         self._word_costs = {word: log10(rank) for rank, word in enumerate(tried, start=2)}
+        self._later_rank = {}.get
+
+    def extended(self, later_rank: Callable[[str], int | None]) -> Self:
+        """An attacker who then goes on to other words of letters, which are ranked from 1."""
+        guesser = copy(self)
+        guesser._later_rank = later_rank
+        return guesser
+
+    def unknown_words(self, value: str, below: float = MOST_COST) -> list[str]:
+        """Every word that could help an `extended` attacker to a cost under `below`.
+
+        These are the words asked about when each proves to be the very next guess. No real
+        attacker is cheaper at any place, so none gets further into the value.
+        """
+        asked, least_cost = set(), self._later_cost(1)
+
+        def as_next_guess(word: str) -> int | None:
+            if not word.isalpha() or BRUTE_FORCE_COST * (len(word) + 1) <= least_cost:
+                return None
+            asked.add(word)
+            return 1
+
+        return sorted(asked) if self.extended(as_next_guess).cheapest(value)[0] < below else []
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least cost of a value and the segments that give it; each joint costs `JOIN_COST`.
@@ -124,12 +148,20 @@ class Guesser:
         lowered = value[start : start + LONGEST_WORD].translate(_LOWER)
         for spelling, disguise in {lowered.translate(_PLAIN): log10(4), lowered: 0.0}.items():
             for end in range(start + SHORTEST_WORD, start + len(spelling) + 1):
-                if (cost := self._word_costs.get(spelling[: end - start])) is not None:
+                if (cost := self._word_cost(spelling[: end - start])) is not None:
                     cost += disguise + _capitals_cost(value[start:end])
                     yield Segment("word", start, end, cost)
                     if value[end : end + 1] in ("-", "_", " "):
                         yield Segment("word", start, end + 1, cost + log10(3))
 
+    def _word_cost(self, word: str) -> float | None:
+        if word in self._word_costs:
+            return self._word_costs[word]
+        return self._later_cost(rank) if (rank := self._later_rank(word)) else None
+
+    def _later_cost(self, rank: int) -> float:
+        return log10(1 + len(self._word_costs) + rank)
+
     def _run_segment(self, value: str, start: int, end: int, period: int) -> Segment:
         if not period:
             return Segment("keyboard_walk", start, end, _walk_cost(value[start:end]))

@@ -5,24 +5,31 @@ cloud access key ids (`access`) and long hexadecimal strings (`hex`). Beyond tho
 stands where a credential would is a `password` if it is costly to guess. That tells real ones from
 placeholders and ordinary words, at any length and in any alphabet. Where the context may be mere
 prose, as after "the token is", the value must also be quoted or be spelt unlike a word.
+
+The attacker knows the words of the whole corpus, by frequency. Tasks hold the commonest; the others
+stay in a table, which is joined only to the few values that still look like passwords.
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zenithal.functions.formulas import choose, derive
 from zenithal.llm import words
-from zenithal.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, Guesser
-from zenithal.llm.tasks import doc_id, per_row, share, whole_text
-from zenithal.llm.vocabulary import frequency_bands, term_counts
-from zenithal.workspace import stage, temporary_staging
+from zenithal.llm.guess_cost import FIRST_GUESSES, LONGEST_WORD, MOST_COST, SHORTEST_WORD, Guesser
+from zenithal.llm.tasks import doc_id, per_row, row_key, share, whole_text
+from zenithal.llm.vocabulary import term_counts
+from zenithal.operators.joins import Lookup, deal
+from zenithal.operators.ordering import number_rows
+from zenithal.workspace import stage
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "password")
@@ -69,6 +76,7 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()}
 )
 _SPANS = "array<struct<kind: string, start: long, end: long, guess_cost: double>>"
+_VALUE_AT = pa.struct({"start": pa.int64(), "value": pa.string()})
 
 
 class Span(NamedTuple):
@@ -86,16 +94,21 @@ class Scanner:
 
     guesser: Guesser
     least_cost: float = 8.0
+    rare_words: DataFrame | None = None
+    """Each `term` that is tried after the guesser's own, with its `rank` among them from 1."""
+
+    def spans(self, text: str, costs: Mapping[int, float] | None = None) -> list[Span]:
+        """All spans by start, then in the order of `KINDS`. Different kinds may overlap.
 
-    def spans(self, text: str) -> list[Span]:
-        """All spans by start, then in the order of `KINDS`. Different kinds may overlap."""
-        found = [*self._shapes(text), *self._passwords(text)]
+        `costs` are those of the values that `rare_words` make cheaper, by their start.
+        """
+        found = [*self._shapes(text), *self.passwords(text, costs or {})]
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
-    def redact(self, text: str) -> str:
+    def redact(self, text: str, costs: Mapping[int, float] | None = None) -> str:
         """The text with one `REDACTION` in place of each group of overlapping spans."""
         pieces, done = [], 0
-        for span in self.spans(text):
+        for span in self.spans(text, costs):
             if span.start >= done:
                 pieces += [text[done : span.start], REDACTION]
             done = max(done, span.end)
@@ -106,7 +119,8 @@ class Scanner:
             matches = re.finditer(pattern, text)
             yield from (Span(kind, *m.span()) for m in matches if len(m[group]) >= least)
 
-    def _passwords(self, text: str) -> Iterator[Span]:
+    def passwords(self, text: str, costs: Mapping[int, float]) -> Iterator[Span]:
+        """The costly values that stand where a credential would; no two share a start."""
         position = 0
         while context := _CONTEXTS.search(text, position):
             start, end = context.span(context.lastindex)
@@ -115,44 +129,46 @@ class Scanner:
             is_prose = may_be_prose and _PROSE_WORD.fullmatch(text, start, end)
             is_harmless = is_prose or _REFERENCE.fullmatch(text, start, end)
             cost = 0 if is_harmless else self.guesser.cheapest(text[start:end])[0]
-            if cost >= self.least_cost:
+            if (cost := costs.get(start, cost)) >= self.least_cost:
                 yield Span("password", start, end, cost)
             # A value may end in the next credential's name, as in "token=secret: ...".
             position = max(start, end - _LONGEST_NAME)
 
 
-@temporary_staging()
 def fit_scanner(docs: DataFrame, n_words: int = 30_000, least_count: int = 3) -> Scanner:
-    """A scanner whose attacker knows the `n_words` commonest words of the whole corpus.
+    """A scanner whose attacker knows every word that the corpus has `least_count` times or more.
 
+    Tasks hold the `n_words` commonest, which changes no result of `find_secrets` or of redaction.
     What follows a credential's name on its line is not counted, or a password would become a
     common word by being copied often. Words of equal count are ranked by their code points.
     """
-    counts = term_counts(docs, split=_terms_outside_credentials)
-    is_word = F.col("term").rlike(rf"^\p{{L}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$")
-    common = stage(counts.where(F.col("n") >= least_count).where(is_word))
-    n_kinds = 0
-    for band in frequency_bands(common):
-        if n_kinds < n_words:
-            least_count, n_kinds = band.least, n_kinds + band.n_kinds
-    ranked = common.where(F.col("n") >= least_count).orderBy(F.desc("n"), "term").limit(n_words)
-    return Scanner(Guesser(ranked.toArrow()["term"].to_pylist()))
+    counts, term = term_counts(docs, split=_terms_outside_credentials), F.col("term")
+    is_word = term.rlike(rf"^\p{{L}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$")
+    known = counts.where(F.col("n") >= least_count).where(is_word & ~term.isin(FIRST_GUESSES))
+    ranked = number_rows(stage(choose(known, "term", rarity="-n")), ["rarity", "term"], "rank")
+    held = ranked.where(F.col("rank") <= n_words).toArrow().sort_by("rank")["term"].to_pylist()
+    rare = choose(ranked.where(F.col("rank") > n_words), "term", rank=f"rank - {n_words:d}")
+    return Scanner(Guesser(held), rare_words=rare if len(held) == n_words else None)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     """Each row's `doc_id` and its `spans`, an array of `Span`; empty for a null or empty text.
 
-    The scanner is fitted to `docs` unless given. No text is shuffled.
+    The scanner is fitted to `docs` unless given. Repeated rows each get their spans.
     """
-    shared = share(docs.sparkSession, scanner or fit_scanner(docs))
+    scanner = scanner or fit_scanner(docs)
+    shared = share(docs.sparkSession, replace(scanner, rare_words=None))
 
-    def kernel(texts: pa.Array) -> pa.Array:
+    def kernel(texts: pa.Array, costs: pa.Array) -> pa.Array:
         spans = [[]] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)):
-            spans[row] = [span._asdict() for span in shared.value.spans(texts[row].as_py())]
+            found = shared.value.spans(texts[row].as_py(), dict(costs[row].as_py() or ()))
+            spans[row] = [span._asdict() for span in found]
         return pa.array(spans, pa.list_(_SPAN))
 
-    return docs.select(doc_id(), per_row(kernel, _SPANS, whole_text(docs)).alias("spans"))
+    rows = _with_lower_costs(docs.select("doc_id", "text"), shared, scanner.rare_words, MOST_COST)
+    spans = per_row(kernel, _SPANS, whole_text(rows, "row.text"), F.col("costs"))
+    return rows.select("row.doc_id", spans.alias("spans")).select(doc_id(), "spans")
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
@@ -160,20 +176,84 @@ def redact_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame
 
     `n_chars`, if there is such a column, follows a text that changed. Null texts stay null.
     """
-    shared = share(docs.sparkSession, scanner or fit_scanner(docs))
+    scanner = scanner or fit_scanner(docs)
+    shared = share(docs.sparkSession, replace(scanner, rare_words=None))
 
-    def kernel(texts: pa.Array) -> pa.Array:
+    def kernel(texts: pa.Array, costs: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _HINT)):
-            if (redacted := shared.value.redact(text := texts[row].as_py())) != text:
+            text = texts[row].as_py()
+            if (redacted := shared.value.redact(text, dict(costs[row].as_py() or ()))) != text:
                 changed[row] = redacted
         return pa.array(changed, pa.string())
 
-    redacted = per_row(kernel, "string", whole_text(docs))
-    updates = {"text": F.coalesce(redacted, "text")}
+    rows = _with_lower_costs(docs, shared, scanner.rare_words, scanner.least_cost)
+    redacted = per_row(kernel, "string", whole_text(rows, "row.text"), F.col("costs"))
+    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if kind := dict(docs.dtypes).get("n_chars"):
-        updates["n_chars"] = F.coalesce(F.length(redacted).cast(kind), "n_chars")
-    return docs.withColumns(updates)
+        row = row.withField("n_chars", F.coalesce(F.length("redacted").cast(kind), "row.n_chars"))
+    return rows.withColumn("redacted", redacted).select(row.alias("row")).select("row.*")
+
+
+def _with_lower_costs(
+    docs: DataFrame, scanner: Broadcast, rare_words: DataFrame | None, below: float
+) -> DataFrame:
+    """Each `row`, with the `costs` of its values that rare words lower to under `below`.
+
+    A value is costed once however many texts hold it. Texts are shuffled only if those with such
+    a value are too many to broadcast.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *row_key())
+    unchanged = rows.withColumn("costs", F.lit(None).cast("map<long, double>"))
+    if rare_words is None:
+        return unchanged
+    passwords = stage(derive(_list_passwords(docs, scanner), value_hash="xxhash64(value)"))
+    values = deal(passwords.select("value_hash", "value").distinct(), "value_hash")
+    lowered = Lookup(_lower_costs(values, scanner, rare_words, below), ["value_hash"])
+    if not lowered.size:
+        return unchanged
+    places = lowered.join(passwords.drop("value").distinct(), "text_hash")
+    by_start = F.expr("sort_array(collect_list(struct(start, cost))) AS costs")
+    costs = Lookup(places.groupBy("text_hash").agg(by_start), ["text_hash"], "size(costs)")
+    return derive(costs.join(rows, "id_hash", "left"), costs="map_from_entries(costs)")
+
+
+def _list_passwords(docs: DataFrame, scanner: Broadcast) -> DataFrame:
+    """The `text_hash`, `start` and `value` of all that is costly without the rare words."""
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        values = [[]] * len(texts)
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _CREDENTIAL_HINT)):
+            spans = scanner.value.passwords(text := texts[row].as_py(), {})
+            values[row] = [(span.start, text[span.start : span.end]) for span in spans]
+        return pa.array(values, pa.list_(_VALUE_AT))
+
+    found = per_row(kernel, "array<struct<start: long, value: string>>", whole_text(docs))
+    return docs.select(*row_key(), found.alias("found")).selectExpr("text_hash", "inline(found)")
+
+
+def _lower_costs(
+    values: DataFrame, scanner: Broadcast, rare_words: DataFrame, below: float
+) -> DataFrame:
+    """The `value_hash` and new `cost` of each value that rare words lower to under `below`."""
+
+    def ask(values: pa.Array) -> pa.Array:
+        asked = [scanner.value.guesser.unknown_words(value, below) for value in values.to_pylist()]
+        return pa.array(asked, pa.list_(pa.string()))
+
+    def cost_again(values: pa.Array, ranks: pa.Array) -> pa.Array:
+        guesser, costs = scanner.value.guesser, []
+        for value, ranked in zip(values.to_pylist(), ranks.to_pylist()):
+            cost = guesser.extended(dict(ranked).get).cheapest(value)[0]
+            costs.append(cost if cost < min(below, guesser.cheapest(value)[0]) else None)
+        return pa.array(costs, pa.float64())
+
+    terms = F.explode(per_row(ask, "array<string>", F.col("value"))).alias("term")
+    known = Lookup(values.select("value_hash", terms), ["term"]).join(rare_words, "term")
+    ranks = F.expr("map_from_entries(collect_set(struct(term, rank))) AS ranks")
+    helped = values.join(known.groupBy("value_hash").agg(ranks).hint("merge"), "value_hash")
+    cost = per_row(cost_again, "double", F.col("value"), F.col("ranks")).alias("cost")
+    return stage(helped.select("value_hash", cost)).where("cost IS NOT NULL")
 
 
 def _terms_outside_credentials(texts: pa.Array) -> words.Words:
