@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from copy import copy
+from functools import cache
 from heapq import merge
 from itertools import chain, pairwise
 from math import lgamma, log, log10
@@ -37,6 +38,7 @@ BRUTE_FORCE_COST = 1.0
 JOIN_COST = log10(5)
 MOST_COST = 100.0
 SHORTEST_WORD, LONGEST_WORD = 2, 20
+SEPARATORS = ("-", "_", " ")
 YEARS = range(1920, 2040)
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -97,8 +99,14 @@ class Guesser:
         """
         asked, least_cost = set(), self._later_cost(1)
 
+        @cache
+        def may_beat_brute_force(word: str) -> bool:
+            saving = BRUTE_FORCE_COST * len(word) - least_cost
+            is_separated = (word + separator in value for separator in SEPARATORS)
+            return saving > 0 or (saving + BRUTE_FORCE_COST > 0 and any(is_separated))
+
         def as_next_guess(word: str) -> int | None:
-            if not word.isalpha() or BRUTE_FORCE_COST * (len(word) + 1) <= least_cost:
+            if not (word.isalpha() and may_beat_brute_force(word)):
                 return None
             asked.add(word)
             return 1
@@ -151,7 +159,7 @@ class Guesser:
                 if (cost := self._word_cost(spelling[: end - start])) is not None:
                     cost += disguise + _capitals_cost(value[start:end])
                     yield Segment("word", start, end, cost)
-                    if value[end : end + 1] in ("-", "_", " "):
+                    if value[end : end + 1] in SEPARATORS:
                         yield Segment("word", start, end + 1, cost + log10(3))
 
     def _word_cost(self, word: str) -> float | None:

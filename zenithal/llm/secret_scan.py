@@ -27,7 +27,7 @@ from zenithal.llm import words
 from zenithal.llm.guess_cost import FIRST_GUESSES, LONGEST_WORD, MOST_COST, SHORTEST_WORD, Guesser
 from zenithal.llm.tasks import doc_id, per_row, row_key, share, whole_text
 from zenithal.llm.vocabulary import term_counts
-from zenithal.operators.joins import Lookup, deal
+from zenithal.operators.joins import Lookup, deal, even_join
 from zenithal.operators.ordering import number_rows
 from zenithal.workspace import stage
 
@@ -249,7 +249,7 @@ def _lower_costs(
         return pa.array(costs, pa.float64())
 
     terms = F.explode(per_row(ask, "array<string>", F.col("value"))).alias("term")
-    known = Lookup(values.select("value_hash", terms), ["term"]).join(rare_words, "term")
+    known = even_join(stage(values.select("value_hash", terms)), "value_hash", rare_words, ["term"])
     ranks = F.expr("map_from_entries(collect_set(struct(term, rank))) AS ranks")
     helped = values.join(known.groupBy("value_hash").agg(ranks).hint("merge"), "value_hash")
     cost = per_row(cost_again, "double", F.col("value"), F.col("ranks")).alias("cost")
