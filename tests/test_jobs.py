@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from tests.brute_force import exact
 from tests.comparing import assert_same_rows, plan_of
 from tests.odd_sky import START, write_table
 from zenithal.functions.formulas import derive
-from zenithal.jobs import revisions
+from zenithal.jobs import observe, revisions
 from zenithal.jobs.catalog import (
     build_catalog,
     ingest_exports,
@@ -28,6 +29,7 @@ from zenithal.jobs.plot import plot_sheets
 from zenithal.plans.frames import InvalidTimeOrPlace
 from zenithal.plans.layers import star_points
 from zenithal.progress import RunLog
+from zenithal.queries.layers import export_geojson_layers
 from zenithal.sources import keyed_table
 from zenithal.sources.files import land_exports, read_landed_exports
 from zenithal.sources.readers import SourceError
@@ -133,6 +135,17 @@ def test_geojson_is_a_strict_self_describing_feature_per_line(sky, model, stored
     assert len(counted) == 4 and counted < set(exact.log_run_stages(model))
 
 
+def test_exported_geojson_is_gzipped_in_files_of_bounded_length(spark, odd_dir, model, monkeypatch):
+    monkeypatch.setitem(observe.GZIP_FEATURES, STARS, 100)
+    pairs = export_geojson_layers(spark, odd_dir)
+    paths = (Path(urlparse(uri).path) for uri in pairs.inputFiles())
+    files = {path: gzip.decompress(path.read_bytes()) for path in paths}
+    of_stars = [content.splitlines() for path, content in files.items() if STARS in path.parts]
+    assert max(map(len, of_stars)) == 100
+    assert {json.loads(line)["type"] for lines in of_stars for line in lines} == {"Feature"}
+    assert_same_rows(pairs.collect(), exact.export_geojson_layers(model))
+
+
 def test_rewriting_one_layer_leaves_the_others(spark, sky, stored, tmp_path):
     observe_sky(sky.observations, *stored, str(tmp_path))
     reasons = spark.read.parquet(f"{tmp_path}/quarantine/*").select("reject_reason")

@@ -59,7 +59,8 @@ def _observe(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the star, figure and boundary layers for some times and places."""
     flags = "ordered", "by_observation", "plain_parquet", "clustered", "repaired", "precise"
     chosen = {flag: getattr(options, flag) for flag in flags}
-    layout = LayerOptions(options.layers, as_geojson=options.geojson, **chosen)
+    form = {"as_geojson": options.geojson, "gzipped": options.gzip}
+    layout = LayerOptions(options.layers, **form, **chosen)
     observations, strict = _observations(spark, options)
     paths = options.catalog, options.ephemeris, options.output
     observe_sky(observations, *paths, layout, strict, RunLog())
@@ -200,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     observe.add_argument("--ordered", action="store_true", help="sort and number the features")
     observe.add_argument("--by-observation", action="store_true", help="a folder for each chart")
     observe.add_argument("--geojson", action="store_true", help="a line of GeoJSON per feature")
+    observe.add_argument("--gzip", action="store_true", help="compress the GeoJSON files")
     observe.add_argument("--plain-parquet", action="store_true", help="write through Spark alone")
     observe.add_argument("--clustered", action="store_true", help="store for quick window reads")
     observe.add_argument("--repaired", action="store_true", help="boundaries as valid polygons")
