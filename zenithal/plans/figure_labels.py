@@ -9,11 +9,14 @@ from zenithal.functions.projection import above_horizon
 from zenithal.plans.clipping import visible_strokes
 from zenithal.plans.cultures import LABELS
 from zenithal.plans.layers import position_of
-from zenithal.session import task_count
+from zenithal.session import tasks_for
 
 # The size of lettering in chart units, where the horizon has radius 1.
 LETTER_WIDTH, LETTER_HEIGHT = 0.012, 0.022
 
+# A task sorts the names, strokes and stars of about this many charts at most.
+TASK_CHARTS = 10_000
+
 
 def anchors(figures: DataFrame, key: str) -> DataFrame:
     """How much of each drawn figure is up, and the mean position of its visible stars."""
@@ -35,13 +38,19 @@ def anchors(figures: DataFrame, key: str) -> DataFrame:
     return counted.selectExpr("* EXCEPT (label_x, label_y)", visibility, "label_x", "label_y")
 
 
-def place_names(figures: DataFrame, stars: DataFrame, key: str) -> DataFrame:
+def place_names(
+    figures: DataFrame, stars: DataFrame, key: str, n_charts: int | None = None
+) -> DataFrame:
     """Move each visible figure's name to the nearest spot clear of stars, lines and other names.
 
     `figures` are drawn multi-lines and `stars` the points to keep clear; a task sees one chart's
     worth of them at a time. Each name is a `width` by `height` box centred on (`label_x`,
     `label_y`). One that finds no room stays at its anchor, with `is_clear` false.
+
+    `n_charts` only sizes the tasks. A caller who knows it spares a pass over the figures.
     """
+    if n_charts is None:
+        n_charts = figures.select(F.approx_count_distinct(key)).first()[0]
     names = choose(
         anchors(figures, key).where("n_visible > 0"),
         key,
@@ -59,7 +68,7 @@ def place_names(figures: DataFrame, stars: DataFrame, key: str) -> DataFrame:
     # Figures with the most visible stars choose first.
     charts = (
         names.unionByName(ink, allowMissingColumns=True)
-        .repartition(task_count(figures.sparkSession), key)
+        .repartition(tasks_for(figures.sparkSession, n_charts, TASK_CHARTS), key)
         .sortWithinPartitions(key, F.desc("n_visible"), *LABELS)
     )
     schema = f"{charts.schema.toDDL()}, label_x DOUBLE, label_y DOUBLE, is_clear BOOLEAN"

@@ -80,4 +80,4 @@ def place_figure_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stars = visibility.stars_above_horizon(bright, frames, "request_id")
     drawn = figure_lines(figures, frames, "request_id")
-    return figure_labels.place_names(drawn, stars, "request_id")
+    return figure_labels.place_names(drawn, stars, "request_id", frames.count())

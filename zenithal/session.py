@@ -1,5 +1,6 @@
 """Creating a Spark session, and the few settings that the library reads from one."""
 
+import math
 import sys
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -62,6 +63,12 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(configured)) if configured.isdigit() else cores
 
 
+def tasks_for(spark: SparkSession, amount: float, per_task: int) -> int:
+    """The least multiple of `task_count` that leaves each task at most `per_task` of an amount."""
+    at_once = task_count(spark)
+    return at_once * max(1, math.ceil(amount / (per_task * at_once)))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
     return spark.sparkContext.master.startswith("local")
