@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,15 @@ import pytest
 from tests.brute_force import exact, plane
 from tests.brute_force.wkb import decode
 from tests.comparing import assert_same_rows, plan_of, settings_of
+from zenithal.functions.formulas import derive
+from zenithal.jobs import observe
 from zenithal.jobs.observe import GEOMETRY_TYPES, LayerOptions, observe_sky, read_window
+from zenithal.operators import ordering
 from zenithal.plans.feature_order import clustered
-from zenithal.plans.layers import summarise_layers
+from zenithal.plans.layers import star_points, summarise_layers
 from zenithal.sources import geoparquet
 from zenithal.sources.geoparquet import read_footers, write_geoparquet
+from zenithal.workspace import stage
 
 POINTS = "obs_id BIGINT, hip BIGINT, x DOUBLE, y DOUBLE"
 
@@ -89,3 +94,27 @@ def test_a_window_read_equals_a_full_filter_and_skips_most_row_groups(spark, tmp
             if all(of[c]["min"] <= max(to) and of[c]["max"] >= min(to) for c, to in limits.items()):
                 n_read += group["num_rows"]
     assert len(paths) > 3 and 400 < n_read < 1500
+
+
+def test_stars_are_clustered_on_every_chart_by_shuffling_the_catalogue(sky, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "SORT_ROWS", 2000)
+    catalog, frames = sky.catalog_and_frames()
+    copies = derive(catalog.stars.limit(1), hip="explode(sequence(1L, 12000L))")
+    places = {"ra_hours": "24 * rand(1)", "dec_degrees": "degrees(asin(2 * rand(2) - 1))"}
+    catalog = replace(catalog, stars=stage(derive(copies, **places)))
+    options = LayerOptions(["stars"], clustered=True)
+    steps = plan_of(observe.draw_layer("stars", catalog, frames, options)).split("\n\n")
+    (shuffle,) = (step for step in steps if ") Exchange" in step)
+    assert "obs_id" not in shuffle
+
+    layer = observe.write_layers(catalog, frames, str(tmp_path), options)["stars"]
+    found = layer.select("obs_id", "hip", "magnitude", "bbox.xmin", "bbox.ymin").collect()
+    assert sorted(found) == sorted(star_points(catalog.stars, frames, "obs_id").collect())
+    n_read = 0
+    for footer in map(pq.read_metadata, tmp_path.glob("stars/*.parquet")):
+        for group in footer.to_dict()["row_groups"]:
+            of = {column["path_in_schema"]: column["statistics"] for column in group["columns"]}
+            assert of["obs_id"]["min"] == of["obs_id"]["max"]
+            if all(of[c]["min"] <= 0.3 and of[c]["max"] >= 0.2 for c in ("bbox.xmin", "bbox.ymin")):
+                n_read += group["num_rows"]
+    assert 0 < n_read < len(found) / 4
