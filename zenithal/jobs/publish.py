@@ -43,9 +43,12 @@ def write_atlas(stars: DataFrame, output_path: str) -> DataFrame:
 def write_visible_regions(
     index: RingIndex, frames: DataFrame, key: str, output_path: str
 ) -> DataFrame:
-    """Store each chart's boundaries cut at the horizon, as a layer of MultiPolygons."""
+    """Store each chart's boundaries cut at the horizon, as a layer of MultiPolygons.
+
+    Neighbours have nearly the same points along their border, which Zstandard makes good use of.
+    """
     regions = visible_regions(index, frames, key).withColumn("crs", F.lit(CHART_CRS))
-    return replace_table(regions, output_path, "visible_regions")
+    return replace_table(regions, output_path, "visible_regions", compression="zstd")
 
 
 @temporary_staging()

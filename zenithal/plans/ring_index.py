@@ -9,18 +9,18 @@ share a wedge. Both questions become equi-joins on (ring, wedge), whatever the s
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zenithal.concurrency import side_by_side
 from zenithal.functions.astrometry import AT
-from zenithal.functions.formulas import choose, derive, double
+from zenithal.functions.formulas import choose, derive, double, record
 from zenithal.functions.vectors import Vector
 from zenithal.operators.grid import cell_of, cubes, with_cells_near
 from zenithal.operators.joins import GroupSizes, Lookup
 from zenithal.plans.boundaries import FULL_RING_VERTICES, RING
 from zenithal.plans.rings import AREA_SQ_DEGREES, END, MIDDLE, NEXT, START
-from zenithal.session import task_count
+from zenithal.session import task_count, tasks_for
 from zenithal.workspace import stage
 
 # A ring's own frame, and the two ends of a side in it.
@@ -35,6 +35,12 @@ SLACK = "1e-9"
 # An end closer than this, in radians, to another side's great circle only touches it.
 TOUCHING = "2e-10"
 
+# The sides of a ring with at most this many are compared within one task.
+SHORT_RING_SIDES = 1024
+
+# A task compares about this many sides of short rings at most.
+TASK_SIDES = 500_000
+
 # Two sides may share many wedges. They are compared in just one: where the first of them starts
 # if the other is there too, else where the other starts.
 _IS_FIRST_SHARED_WEDGE = """wedge = first_wedge OR wedge = other_first_wedge
@@ -86,20 +92,8 @@ class RingIndex:
 
     def validity(self) -> DataFrame:
         """Each ring's counts of vertices, empty sides and crossings, and its `status`."""
-        normal = FROM.cross(TO - FROM)
-        sides = self._sides_by_wedge(
-            "vertex_order",
-            "n_wedges",
-            "first_wedge",
-            "span",
-            head=START,
-            tail=END,
-            **(normal / normal.length()).columns("normal"),
-        )
-        wedges = Lookup(sides.where("head != tail"), ["ring_id", "wedge"])
         crossings = (
-            wedges.join_itself("vertex_order")
-            .where("vertex_order < other_vertex_order")
+            self._pairs_in_wedges()
             .where(_IS_FIRST_SHARED_WEDGE)
             .where("head NOT IN (other_head, other_tail) AND tail NOT IN (other_head, other_tail)")
             .where(_sides_cross())
@@ -114,11 +108,43 @@ class RingIndex:
                             WHEN n_crossings > 0 THEN 'self_crossing' ELSE 'simple' END""",
         )
 
-    def _sides_by_wedge(self, *kept: str, **formulas: str) -> DataFrame:
+    def _pairs_in_wedges(self) -> DataFrame:
+        """Each side beside the later ones of its ring and wedge, whose columns are `other_*`.
+
+        Short rings are shuffled once and paired in a window. Only long ones, whose pairs may be
+        too many for one task, are stored by wedge and joined to themselves.
+        """
+        normal, keys = FROM.cross(TO - FROM), ["ring_id", "wedge"]
+
+        def by_wedge(sides: DataFrame) -> DataFrame:
+            kept = "vertex_order", "n_wedges", "first_wedge", "span"
+            normals = (normal / normal.length()).columns("normal")
+            sides = sides.where(f"{START} != {END}")
+            return self._sides_by_wedge(sides, *kept, head=START, tail=END, **normals)
+
+        n_tasks = tasks_for(self.sides.sparkSession, self.sides.count(), TASK_SIDES)
+        is_short = F.col("n_sides") <= SHORT_RING_SIDES
+        short = self.sides.where(is_short).repartition(n_tasks, "ring_id")
+        short = by_wedge(short.join(self.rings.select("ring_id", "n_wedges"), "ring_id"))
+        other = record(**{f"other_{name}": name for name in short.columns if name not in keys})
+        backwards = Window.partitionBy(*keys).orderBy(F.desc("vertex_order"))
+        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        listed = short.withColumn("others", F.collect_list(F.expr(other)).over(later))
+        pairs = listed.selectExpr("* EXCEPT (others)", "inline(others)")
+        if self._sizes.largest <= SHORT_RING_SIDES:
+            return pairs
+        long = Lookup(by_wedge(self._with_wedge_counts(self.sides.where(~is_short))), keys)
+        joined = long.join_itself("vertex_order")
+        return pairs.unionByName(joined.where("vertex_order < other_vertex_order"))
+
+    def _with_wedge_counts(self, sides: DataFrame) -> DataFrame:
+        return self._sizes.join(sides, "vertex_order", self.rings.select("ring_id", "n_wedges"))
+
+    @staticmethod
+    def _sides_by_wedge(sides: DataFrame, *kept: str, **formulas: str) -> DataFrame:
         """One row per side and `wedge` it passes through: `span` of them from `first_wedge`."""
-        sizes = GroupSizes(self.rings, ["ring_id"], "n_sides")
         spanned = derive(
-            sizes.join(self.sides, "vertex_order", self.rings.select("ring_id", "n_wedges")),
+            sides,
             lowest=_wedge(f"bearing + least(turn, 0) - {SLACK}"),
             highest=_wedge(f"bearing + greatest(turn, 0) + {SLACK}"),
             first_wedge="pmod(lowest, n_wedges)",
@@ -136,6 +162,10 @@ class RingIndex:
         looking = choose(looking, *points.columns, cell=cell_of(cubes(AT, "grid")))
         return caps.join(looking, key).where(f"{(AT - FRAME[2]).length()} <= cap")
 
+    @cached_property
+    def _sizes(self) -> GroupSizes:
+        return GroupSizes(self.rings, ["ring_id"], "n_sides")
+
     @cached_property
     def _caps(self) -> tuple[Lookup, list[float]]:
         """Each ring, filed in a grid of about its cap's size, and the sizes in use.
@@ -150,7 +180,8 @@ class RingIndex:
 
     @cached_property
     def _wedges(self) -> Lookup:
-        return Lookup(self._sides_by_wedge(), ["ring_id", "wedge"])
+        sides = self._sides_by_wedge(self._with_wedge_counts(self.sides))
+        return Lookup(sides, ["ring_id", "wedge"])
 
 
 def _in_ring_frames(sides: DataFrame) -> DataFrame:

@@ -130,14 +130,14 @@ def _newest_manifest(spark: SparkSession, destination: str) -> tuple[int, dict[s
 
 
 def replace_table(
-    rows: DataFrame, destination: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, destination: str, name: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Create or wholly replace the table `<destination>/<name>`, and return it as read back.
 
     This is an `Edition` of one table. Whatever else lies in the destination is left alone.
     """
     with Edition(rows.sparkSession, destination) as edition:
-        edition.write(rows, name, partition_by)
+        edition.write(rows, name, partition_by, **options)
     return edition.read(name)
 
 
