@@ -3,10 +3,11 @@
 import pytest
 
 from tests.brute_force import exact
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from zenithal.plans import ring_index
 from zenithal.plans.boundaries import ring_sides
 from zenithal.plans.ring_index import RingIndex
+from zenithal.queries.solar_system import body_constellations
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
 
@@ -23,3 +24,9 @@ def test_long_rings_are_validated_like_short_ones(sky, model, monkeypatch, most)
     monkeypatch.setattr(ring_index, "SHORT_RING_SIDES", most)
     validity = RingIndex(ring_sides(sky.ring_points())).validity()
     assert_same_rows(validity.collect(), exact.validate_boundary_rings(model))
+
+
+def test_points_are_matched_to_the_caps_of_rings_only_once(spark, odd_dir, model):
+    found = body_constellations(spark, odd_dir)
+    assert "cell#" not in plan_of(found)
+    assert_same_rows(found.collect(), exact.body_constellations(model))

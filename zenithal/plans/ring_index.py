@@ -84,6 +84,9 @@ class RingIndex:
             heading_y="IF(off_axis > 0, local_y / off_axis, 0)",
             wedge=f"coalesce(pmod({_wedge('atan2(heading_y, heading_x)')}, n_wedges), 0)",
         ).select(*kept, "ring_id", "wedge", "local_z", "off_axis", "heading_x", "heading_y")
+        # A salted join passes over its rows twice, which would repeat the shuffles behind them.
+        if not (self._wedges.is_small or self._caps[0].is_small):
+            placed = stage(placed)
         crossings = self._wedges.join(placed, key).where(_crosses_meridian_below())
         # One shuffle serves this count and whatever the caller does per point.
         by_point = crossings.repartition(task_count(points.sparkSession), *identity)
@@ -160,7 +163,8 @@ class RingIndex:
         listed = f"cast(array({', '.join(map(double, grids))}) AS ARRAY<DOUBLE>)"
         looking = derive(points, grid=f"explode({listed})")
         looking = choose(looking, *points.columns, cell=cell_of(cubes(AT, "grid")))
-        return caps.join(looking, key).where(f"{(AT - FRAME[2]).length()} <= cap")
+        within = caps.join(looking, key).where(f"{(AT - FRAME[2]).length()} <= cap")
+        return derive(within, **_axes_around_pole())
 
     @cached_property
     def _sizes(self) -> GroupSizes:
@@ -170,9 +174,11 @@ class RingIndex:
     def _caps(self) -> tuple[Lookup, list[float]]:
         """Each ring, filed in a grid of about its cap's size, and the sizes in use.
 
-        Those are powers of two from SLACK up, so there are at most 33.
+        Those are powers of two from SLACK up, so there are at most 33. A ring is filed in many
+        cells, so of its frame it takes along only the pole.
         """
-        rings = self.rings.where("has_middle").drop("n_sides", "area_sq_degrees", "n_empty_sides")
+        kept = "ring_id", *RING, *FRAME[2], "cap", "n_wedges"
+        rings = self.rings.where("has_middle").select(*kept)
         sized = derive(rings, grid="pow(2, ceil(log2(cap)))")
         filed = with_cells_near(sized, cubes(FRAME[2], "grid"), cubes(FRAME[2], "cap"))
         grids = [grid for (grid,) in sized.select("grid").distinct().collect()]
@@ -186,14 +192,12 @@ class RingIndex:
 
 def _in_ring_frames(sides: DataFrame) -> DataFrame:
     """Add each ring's frame, each side's ends in it, their `bearing` and the `turn` between."""
-    pole = FRAME[2]
     fallback = Vector(*(f"coalesce({axis}, {value})" for axis, value in zip(MIDDLE, (0, 0, 1))))
     return derive(
         sides,
         has_middle="middle_x IS NOT NULL",
         **fallback.columns("frame_z"),
-        **Vector.east_at(pole.longitude()).columns("frame_x"),
-        **pole.cross(FRAME[0]).columns("frame_y"),
+        **_axes_around_pole(),
         **_in_frame(AT).columns("from"),
         **_in_frame(NEXT).columns("to"),
         bearing="atan2(from_y, from_x)",
@@ -201,6 +205,14 @@ def _in_ring_frames(sides: DataFrame) -> DataFrame:
     )
 
 
+def _axes_around_pole() -> dict[str, str]:
+    pole = FRAME[2]
+    return {
+        **Vector.east_at(pole.longitude()).columns("frame_x"),
+        **pole.cross(FRAME[0]).columns("frame_y"),
+    }
+
+
 def _in_frame(vector: Vector) -> Vector:
     return Vector(*(vector.dot(axis) for axis in FRAME))
 
