@@ -3,6 +3,7 @@
 from base64 import b64decode
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents
 from zenithal.llm.blobs import read_vocabulary
-from zenithal.llm.byte_bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, safe_pieces
+from zenithal.llm.byte_bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, _Codec, safe_pieces
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,13 @@ def test_no_text_is_encoded_twice_and_digests_take_one_python_step(spark, odd_do
     assert plan_of(codec.encode_with_digests(odd_docs)).count("apply(") == 1
 
 
+def test_beside_the_ids_a_worker_returns_no_more_for_a_long_text_than_for_a_short_one():
+    codec = _Codec(read_vocabulary(None, DEFAULT_RANK_FILE), piece_characters=1000)
+    short, long = (codec.there_and_back(pa.array(["word " * n])) for n in (1, 20_000))
+    id_bytes = long.field("token_ids").nbytes - short.field("token_ids").nbytes
+    assert long.nbytes - short.nbytes == id_bytes > 0
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.text("ast'l1.;é日 \n\x1c\x85　"), st.integers(1, 5))
 def test_no_cut_changes_how_a_text_splits(text, size):

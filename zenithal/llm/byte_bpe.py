@@ -4,6 +4,7 @@ import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -75,15 +76,16 @@ class ByteBpe:
 
         `ids_sha256` is of the decimal ids joined by spaces. `decoded_sha256` is of the bytes that
         the ids decode to, so it equals the digest of the text. Both ways are one Python step, as a
-        second would double the workers that every executor keeps.
+        second would double the workers that every executor keeps. The decoded bytes are hashed
+        there, a few texts at a time, so no batch holds its texts twice.
         """
-        codec, kind = self._codec, "struct<token_ids: array<int>, decoded: binary>"
+        codec, kind = self._codec, "struct<token_ids: array<int>, decoded_sha256: string>"
         both = per_row(lambda texts: codec.value.there_and_back(texts), kind, whole_text(docs))
         return docs.select(doc_id(), F.inline(F.array(both))).selectExpr(
             "doc_id",
             "bigint(size(token_ids)) AS n_tokens",
             "sha2(concat_ws(' ', cast(token_ids AS array<string>)), 256) AS ids_sha256",
-            "sha2(decoded, 256) AS decoded_sha256",
+            "decoded_sha256",
             "token_ids",
         )
 
@@ -126,7 +128,8 @@ class _Codec:
 
     def there_and_back(self, texts: pa.Array) -> pa.StructArray:
         token_ids = self.encode(texts)
-        return structs(token_ids=token_ids, decoded=self.decode(token_ids))
+        digests = [sha256(decoded).hexdigest() for decoded in self.decode(token_ids).to_pylist()]
+        return structs(token_ids=token_ids, decoded_sha256=pa.array(digests, pa.string()))
 
     def _encode_pieces(self, text: str) -> Iterator[np.ndarray]:
         """A huge gap would overflow the stack of tiktoken's splitter, so it is merged directly."""

@@ -229,7 +229,9 @@ def _list_passwords(docs: DataFrame, scanner: Broadcast) -> DataFrame:
         return pa.array(values, pa.list_(_VALUE_AT))
 
     found = per_row(kernel, "array<struct<start: long, value: string>>", whole_text(docs))
-    return docs.select(*row_key(), found.alias("found")).selectExpr("text_hash", "inline(found)")
+    # Given a named column, the generator would add a filter that runs the kernel in a second
+    # Python worker. Executors keep their workers, and each loads the models of all later steps.
+    return docs.select(*row_key(), F.inline(found)).drop("id_hash")
 
 
 def _lower_costs(
